@@ -1,0 +1,90 @@
+"""A Parquet table of claims that takes upserts without being rewritten whole.
+
+A change writes the loss months it touches into a new folder, and then commits a numbered listing of
+the folder that holds each month. Readers follow the newest listing, so a change that stops half-way
+is invisible and can simply be run again. One writer works on a table at a time.
+"""
+
+from collections.abc import Callable, Collection
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lossrun.functions.dates import year_month
+from lossrun.sources import files
+from lossrun.sources.tables import constant_table
+
+UNDATED = "undated"
+
+
+def storage_month() -> Column:
+    """The month under which a claim is stored."""
+    return F.coalesce(year_month("loss_date"), F.lit(UNDATED))
+
+
+class MonthlyTable:
+    """One row per ``claim_id``, stored by the month of ``loss_date``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType) -> None:
+        self._spark = spark
+        self._folder = str(folder).rstrip("/")
+        self._schema = schema
+
+    def version(self) -> int:
+        """The number of committed changes."""
+        names = files.list_names(self._spark, f"{self._folder}/listings")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return max(numbers, default=0)
+
+    def month_folders(self) -> dict[str, str]:
+        """The folder of each month. Other folders under ``data`` only hold earlier versions."""
+        listing = self._listing(self.version())
+        return {month: self._month_folder(change, month) for month, change in listing.items()}
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of the given months."""
+        folders = self.month_folders()
+        paths = [path for month, path in folders.items() if months is None or month in months]
+        if not paths:
+            return constant_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def upsert(
+        self, updates: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Merge ``updates``, rewriting only the months that their claims leave or enter.
+
+        ``resolve(stored, updates)`` gets the stored rows of those months and returns their new
+        content, one row per claim. ``updates`` is read more than once.
+        """
+        version = self.version()
+        listing = self._listing(version)
+        touched = self._touched_months(updates) if listing else set()
+        merged = resolve(self.read(touched), updates).select(*self._schema.names)
+        kept = {month: change for month, change in listing.items() if month not in touched}
+        months = {**kept, **self._write_months(merged)}
+        files.commit_note(self._spark, self._listing_path(version + 1), months)
+
+    def _touched_months(self, updates: DataFrame) -> set[str]:
+        restated = self.read().join(updates, "claim_id", "left_semi")
+        days = restated.select("loss_date").union(updates.select("loss_date"))
+        return {month for (month,) in days.select(storage_month()).distinct().collect()}
+
+    def _write_months(self, rows: DataFrame) -> dict[str, str]:
+        change = uuid4().hex
+        path = f"{self._folder}/data/{change}"
+        dated = rows.withColumn("loss_month", storage_month())
+        dated.hint("rebalance", "loss_month").write.partitionBy("loss_month").parquet(path)
+        names = files.list_names(self._spark, path)
+        return {name.partition("=")[2]: change for name in names if name.startswith("loss_month=")}
+
+    def _month_folder(self, change: str, month: str) -> str:
+        return f"{self._folder}/data/{change}/loss_month={month}"
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self._folder}/listings/{version:08d}.json"
+
+    def _listing(self, version: int) -> dict[str, str]:
+        return files.read_note(self._spark, self._listing_path(version)) if version else {}
