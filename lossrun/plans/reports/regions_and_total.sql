@@ -1,0 +1,2 @@
+-- Every region label, and the caption of the whole portfolio.
+SELECT region FROM dim_region UNION ALL SELECT 'All'
