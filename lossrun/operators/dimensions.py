@@ -1,12 +1,19 @@
-"""The dimensions that are built instead of delivered."""
+"""Building dimensions: from the settings, or from the keys and labels of an extract."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT_CALENDAR, RISK_BANDS, SEVERITY_BANDS, Calendar
+from lossrun.functions.arithmetic import or_zero
+from lossrun.functions.cells import read_cell
 from lossrun.functions.dates import CALENDAR_COLUMNS, each_day
-from lossrun.operators.grouping import named
+from lossrun.functions.logic import first_match, rows_of
+from lossrun.functions.text import blank_to_null, strip
+from lossrun.operators.grouping import named, union_all
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
-from lossrun.schemas import RISK, SEVERITY, Dimension
+from lossrun.schemas import GOVERNED_DIMENSIONS, LONG, RISK, SEVERITY, Dimension
 from lossrun.sources.tables import constant_table
 
 BAND_DIMENSIONS = {SEVERITY.table: (SEVERITY, SEVERITY_BANDS), RISK.table: (RISK, RISK_BANDS)}
@@ -36,3 +43,47 @@ def band_vocabularies() -> Vocabularies:
         dimension.label: Vocabulary(dimension, dict(enumerate(bands.labels, 1)))
         for dimension, bands in BAND_DIMENSIONS.values()
     }
+
+
+def observed_members(extract: DataFrame) -> DataFrame:
+    """Each dimension key that the extract uses, with its rows and its most frequent label.
+
+    Cells are counted as they are, and only their distinct values are read and stripped.
+    """
+    pairs = rows_of(
+        {"table_name": each.table, "key": F.col(each.key), "label": F.col(each.label)}
+        for each in GOVERNED_DIMENSIONS
+    )
+    cells = extract.select(pairs).groupBy("table_name", "key", "label").count()
+    key, label = read_cell("key", LONG), blank_to_null(strip("label"))
+    spellings = cells.groupBy("table_name", key.alias("member_key"), label.alias("label")).agg(
+        F.sum("count").alias("uses")
+    )
+    commonest = F.min_by("label", F.struct(F.isnull("label"), -F.col("uses"), "label"))
+    return (
+        spellings.groupBy("table_name", "member_key")
+        .agg(commonest.alias("observed_label"), F.sum("uses").alias("extract_rows"))
+        .dropna(subset=["member_key"])
+    )
+
+
+def compare_members(observed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Observed and governed members side by side: each is new, unused, relabelled or known."""
+    governed = union_all(
+        tables[each.table].select(
+            F.lit(each.table).alias("table_name"),
+            F.col(each.key).alias("member_key"),
+            F.col(each.label).alias("governed_label"),
+        )
+        for each in GOVERNED_DIMENSIONS
+    )
+    state = first_match(
+        [
+            (F.isnull("governed_label"), "new"),
+            (F.isnull("extract_rows"), "unused"),
+            (F.col("observed_label") != F.col("governed_label"), "relabelled"),
+        ],
+        "known",
+    )
+    both = governed.join(observed, ["table_name", "member_key"], "full")
+    return both.withColumns({"extract_rows": or_zero("extract_rows"), "member_state": state})

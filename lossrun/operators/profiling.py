@@ -16,7 +16,7 @@ from lossrun.glossary import describe_column
 from lossrun.operators.corrections import DUPLICATE_ROW, text_columns
 from lossrun.operators.grouping import named, union_all
 from lossrun.operators.integrity import is_usual_issue_rate
-from lossrun.schemas import DATE, FACT_CLAIMS, MONEY, TEXT, schema_of
+from lossrun.schemas import DATE, DOUBLE, FACT_CLAIMS, LONG, MONEY, TEXT, schema_of
 from lossrun.sources.tables import constant_table
 
 # The reporting model's names for Spark's types.
@@ -28,6 +28,16 @@ _MODEL_TYPES = (
     ((T.DateType, T.TimestampType, T.TimestampNTZType), "dateTime"),
 )
 
+# The Spark type in which each of the model's types is loaded.
+_LOAD_TYPES = {
+    "int64": LONG,
+    "decimal": MONEY,
+    "double": DOUBLE,
+    "boolean": T.BooleanType(),
+    "dateTime": DATE,
+    "string": TEXT,
+}
+
 # Types that the model insists on, whatever an extract's cells look like.
 MODEL_OVERRIDES = {
     **{field.name: "dateTime" for field in FACT_CLAIMS if field.dataType == DATE},
@@ -82,6 +92,14 @@ def infer_types(extract: DataFrame, overrides: Mapping[str, str] = MODEL_OVERRID
     return union_all([kinds, every_column]).groupBy("column_name").agg(*named(figures))
 
 
+def inferred_schema(
+    extract: DataFrame, overrides: Mapping[str, str] = MODEL_OVERRIDES
+) -> T.StructType:
+    """The schema with which to load the extract's text columns."""
+    types = dict(infer_types(extract, overrides).select("column_name", "model_type").collect())
+    return schema_of(**{name: _LOAD_TYPES[types[name]] for name in text_columns(extract)})
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A data dictionary: each column's type, nulls, first example and documentation.
 

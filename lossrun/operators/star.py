@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossrun.config import DEFAULT_CALENDAR, Calendar
 from lossrun.functions.claims import band_label
 from lossrun.operators.dimensions import BAND_DIMENSIONS, build_band_dimension, build_calendar
-from lossrun.schemas import GOVERNED_DIMENSIONS, Dimension
+from lossrun.schemas import DIMENSIONS, GOVERNED_DIMENSIONS, Dimension
 from lossrun.sources.sizing import broadcast_if_small
 from lossrun.sources.tables import Tables
 
@@ -59,6 +59,10 @@ class Star:
         """The calendar dimension."""
         return build_calendar(self.spark, self.calendar)
 
+    def all_dimensions(self) -> dict[str, DataFrame]:
+        """The calendar and the nine other dimensions, by table name."""
+        return {"dim_date": self.days(), **{each.table: self.dimension(each) for each in DIMENSIONS}}
+
     def describe(self, rows: DataFrame, attributes: Iterable[str], how: str = "left") -> DataFrame:
         """Add dimension attributes to rows that carry the keys, joining only the dimensions needed.
 

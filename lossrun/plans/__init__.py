@@ -82,6 +82,7 @@ from lossrun.plans.reports.periods import (
     approx_severity_percentiles,
     calendar_activity,
     executive_attention,
+    monthly_flows,
     monthly_performance,
     period_to_date,
     rolling_twelve_months,
@@ -109,6 +110,7 @@ from lossrun.plans.review.scoring import (
     score_drift_monitor,
     score_threshold_curve,
 )
+from lossrun.plans.warehouse.dimensions import dimension_discovery
 from lossrun.plans.warehouse.publishing import claims_wide_export, star_schema_publish
 from lossrun.plans.warehouse.refresh import full_refresh
 from lossrun.plans.warehouse.upsert import fact_upsert
@@ -133,6 +135,7 @@ __all__ = [
     "data_qa_report",
     "defect_injection_recall",
     "detect_issues",
+    "dimension_discovery",
     "dimension_key_lookup",
     "dimension_violations",
     "executive_attention",
@@ -151,6 +154,7 @@ __all__ = [
     "kpi_subtotals",
     "lifecycle_as_of",
     "metric_reconciliation",
+    "monthly_flows",
     "monthly_performance",
     "orphan_keys",
     "period_to_date",

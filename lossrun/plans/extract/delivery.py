@@ -1,10 +1,16 @@
 """An extract and its manifest as CSV files, the form in which they are delivered."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.operators.profiling import describe_delivery, infer_types
+from lossrun.operators.profiling import (
+    MODEL_OVERRIDES,
+    describe_delivery,
+    infer_types,
+    inferred_schema,
+)
 from lossrun.operators.staging import coerce_types
 from lossrun.schemas import CLAIM_CORRECTIONS, CLAIMS_RAW, FACT_CLAIMS
 from lossrun.session import run_together
@@ -33,6 +39,14 @@ class Delivery(NamedTuple):
         return extract, corrections
 
 
+def read_inferred_csv(
+    spark: SparkSession, path: str, overrides: Mapping[str, str] = MODEL_OVERRIDES
+) -> DataFrame:
+    """Load a CSV file that has no declared schema, with types inferred from all its cells."""
+    cells = read_text_csv(spark, path)
+    return coerce_types(cells, inferred_schema(cells, overrides))
+
+
 def export_csv(tables: Tables, name: str, outputs: Outputs) -> str:
     """Write a stored table as CSV under its own name, and return the folder."""
     return outputs.write_csv(name, use_all_cores(tables[name]))

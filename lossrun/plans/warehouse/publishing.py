@@ -1,6 +1,5 @@
 """Storing the star for SQL users and other tools."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ALL
 from lossrun.operators.grouping import union_all
 from lossrun.operators.star import Star
-from lossrun.schemas import DIMENSIONS, TEXT, extended
+from lossrun.schemas import TEXT, extended
 from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
@@ -30,24 +29,25 @@ def publish_star(star: Star, outputs: Outputs) -> dict[str, DataFrame]:
         schema = extended(star.claims.schema, loss_month=TEXT)
         return outputs.read_table("fact_claims.parquet", schema)
 
-    dimensions = {"dim_date": star.days(), **{each.table: star.dimension(each) for each in DIMENSIONS}}
+    dimensions = star.all_dimensions()
     writes = [partial(outputs.save_table, f"{name}.parquet", rows) for name, rows in dimensions.items()]
     stored = run_together(outputs.spark, store_fact, *writes)
     return dict(zip(["fact_claims", *dimensions], stored, strict=True))
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
+def register_views(star: Star) -> None:
     """Expose a star's tables, and its monthly, handler and investigation views, to Spark SQL.
 
     The investigation view ranks the portfolio once, now, instead of on every query.
     """
-    star = Star(tables)
     views = {
+        "fact_claims": star.claims,
+        **star.all_dimensions(),
         "vw_monthly_claims_performance": monthly_figures(star.claims),
         "vw_handler_balanced_scorecard": handler_figures(star),
         "vw_investigation_priority": ranked_queue(star.claims),
     }
-    for name, rows in {**tables, **views}.items():
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
 
@@ -56,7 +56,7 @@ def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None
     sources = Tables(spark, folder)
     outputs = Outputs.for_job(spark, "star_schema_publish", out, map(sources.path, sources))
     stored = publish_star(Star(sources), outputs)
-    register_views(stored)
+    register_views(Star(stored))
 
     months = stored.pop("fact_claims").select(
         F.lit("fact_claims").alias("table_name"), "loss_month", "total_incurred"
