@@ -99,6 +99,7 @@ class Context:
         them. If the date filters are among those, a year before the chosen dates is kept as well.
         """
         needed = {*attributes, *self.attributes}
+        foreign = ISSUE_ATTRIBUTES.difference(rows.columns)
         rows = star.describe(rows, needed | {"region"} if ROLE_NAME in needed else needed)
         rows = with_date_attributes(rows, needed, self.date_column)
         if ROLE_NAME in needed:
@@ -110,7 +111,7 @@ class Context:
             if span := _date_span(name, choice):
                 first = span[0] - timedelta(days=366) if name in postponed else span[0]
                 rows = rows.where(F.col(self.date_column).between(first, span[1]))
-        applied = self.filters_on(set(self.filters) - set(postponed))
+        applied = self.filters_on(set(self.filters) - {*postponed, *foreign})
         return rows.where(matches(applied)) if applied else rows
 
 

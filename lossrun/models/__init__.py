@@ -1,4 +1,4 @@
-"""Small statistical models of claims, fitted with Spark ML.
+"""Small statistical models of claims.
 
 Every fit first sums the fact into cells of equal inputs. The fact is thus read once, and the
 iterations of the fit only see the cells.

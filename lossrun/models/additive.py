@@ -19,11 +19,8 @@ MAX_EFFECTS = 2_000
 # Each effect is pulled towards none as if by this many ordinary claims.
 SHRINKAGE_CLAIMS = 10
 
-# For unpenalized fits: too small to move an effect, it keeps them solvable when inputs coincide.
-NUMERICAL_RIDGE = 1e-12
 
-
-def category_tokens(inputs: Mapping[str, Column]) -> Column:
+def _tokens(inputs: Mapping[str, Column]) -> Column:
     """The row's categories as ``input=value`` texts; null is a category of its own."""
     return F.array(*[F.concat(F.lit(f"{name}="), caption(value)) for name, value in inputs.items()])
 
@@ -40,7 +37,7 @@ class AdditiveModel:
         """Add the expected outcome as column ``name``; it is never null."""
         if self.effects is None:
             return rows.withColumn(name, F.lit(self.constant))
-        scored = self.effects.transform(rows.withColumn("tokens", category_tokens(self.inputs)))
+        scored = self.effects.transform(rows.withColumn("tokens", _tokens(self.inputs)))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
@@ -52,7 +49,7 @@ def fit_additive(
         rows.where(outcome.isNotNull())
         .groupBy(*named(inputs))
         .agg(F.count("*").alias("claims"), F.avg(outcome).alias("label"))
-        .select(category_tokens({name: F.col(name) for name in inputs}).alias("tokens"), "claims", "label")
+        .select(_tokens({name: F.col(name) for name in inputs}).alias("tokens"), "claims", "label")
     )
     claims, lowest, highest = cells.agg(F.sum("claims"), F.min("label"), F.max("label")).first()
     if lowest == highest:

@@ -1,65 +1,77 @@
 """Separating the effects of product, claim type, region and year on claim size."""
 
-import math
-
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import ALL
-from lossrun.functions.arithmetic import or_zero, ratio
-from lossrun.functions.logic import look_up
-from lossrun.models.additive import NUMERICAL_RIDGE, category_tokens
 from lossrun.operators.star import Star
-from lossrun.sources.scratch import materialize
+from lossrun.schemas import DOUBLE, LONG, TEXT, schema_of
+from lossrun.sources.tables import constant_table
 
 FACTORS = ("product", "claim_type", "region", "loss_year")
 
+MAX_CELLS = 200_000
+MAX_SWEEPS = 1_000_000
+BALANCE_TOLERANCE = 1e-12
+
+_RESULT = schema_of(factor=TEXT, member_label=TEXT, claims=LONG, relativity=DOUBLE)
+
 
 def fit_relativities(star: Star) -> DataFrame:
     """A base amount, and one multiplier for each member of each factor.
 
-    For every member, the fitted amounts of its claims add up to what they claimed. These balance
-    equations are those of a Poisson regression with a logarithmic link, which is how they are
-    solved. In each factor the member with most claims has relativity 1.
+    For every member, the fitted amounts of its claims add up to what they claimed. In each factor
+    the member with most claims has relativity 1.
+
+    These equations only involve the count and sum of each combination of members. Spark reduces the
+    fact to those cells, whose number is set by the dimensions and years and not by the claims.
     """
-    priced = star.claims_with(*FACTORS, how="inner").where(F.col("claim_amount") > 0)
-    cells = materialize(
-        priced.withColumn("loss_year", F.year("loss_date"))
+    cells = (
+        star.claims_with(*FACTORS, how="inner")
+        .where(F.col("claim_amount") > 0)
+        .withColumn("loss_year", F.year("loss_date"))
         .groupBy(*FACTORS)
-        .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
+        .agg(F.count("*"), F.sum("claim_amount").cast("double"))
         .withColumn("loss_year", F.format_string("%04d", "loss_year"))
+        .orderBy(*FACTORS)
+        .take(MAX_CELLS + 1)
     )
-    by_size = Window.partitionBy("factor").orderBy(F.desc("claims"), "member_label")
-    members = (
-        cells.unpivot("claims", list(FACTORS), "factor", "member_label")
-        .groupBy("factor", "member_label")
-        .agg(F.sum("claims").alias("claims"))
-    )
-    token = F.concat_ws("=", "factor", "member_label")
-    ranked = members.select(token.alias("token"), F.row_number().over(by_size).alias("place"))
-    free_members = sorted(row.token for row in ranked.where(F.col("place") > 1).collect())
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"The factors {FACTORS} have over {MAX_CELLS} combinations")
+    if not cells:
+        return constant_table(star.spark, [("base", ALL, 0, None)], _RESULT)
 
-    base, multipliers = ratio(F.sum("amount"), F.sum("claims")), {}
-    if free_members:
-        intercept, *effects = _log_effects(cells, free_members)
-        base = F.lit(math.exp(intercept))
-        multipliers = dict(zip(free_members, map(math.exp, effects), strict=True))
-    relativity = F.coalesce(look_up(token, multipliers, "double"), F.lit(1.0))
-    whole = cells.agg(F.lit("base"), F.lit(ALL), or_zero(F.sum("claims")), base)
-    return members.withColumn("relativity", relativity).union(whole)
+    *columns, claims, amounts = map(np.array, zip(*cells, strict=True))
+    labels, members = zip(*[np.unique(each, return_inverse=True) for each in columns], strict=True)
+    multipliers = _balance(members, claims, amounts)
 
+    base, rows = 1.0, []
+    for factor, names, member, own in zip(FACTORS, labels, members, multipliers, strict=True):
+        counts = np.bincount(member, claims)
+        standard = own[counts.argmax()]
+        base *= standard
+        rows += [
+            (factor, str(name), int(count), float(multiplier / standard))
+            for name, count, multiplier in zip(names, counts, own, strict=True)
+        ]
+    return constant_table(star.spark, [*rows, ("base", ALL, int(claims.sum()), base)], _RESULT)
 
-def _log_effects(cells: DataFrame, free_members: list[str]) -> list[float]:
-    """The logarithm of the base, and then of each free member's relativity."""
-    observed = cells.select(
-        category_tokens({name: F.col(name) for name in FACTORS}).alias("tokens"),
-        ratio("amount", "claims").alias("label"),
-        "claims",
-    )
-    indicators = CountVectorizerModel.from_vocabulary(free_members, "tokens", "features")
-    fit = GeneralizedLinearRegression(
-        family="poisson", weightCol="claims", regParam=NUMERICAL_RIDGE, tol=1e-6
-    ).fit(indicators.transform(observed))
-    return [fit.intercept, *fit.coefficients.toArray().tolist()]
+
+def _balance(
+    members: tuple[np.ndarray, ...], claims: np.ndarray, amounts: np.ndarray
+) -> list[np.ndarray]:
+    """Bailey's minimum-bias iteration: rescale one factor at a time until all members balance."""
+    actual = [np.bincount(member, amounts) for member in members]
+    multipliers = [np.ones_like(sums) for sums in actual]
+    fitted = claims.astype(float)
+    for _ in range(MAX_SWEEPS):
+        imbalance = 0.0
+        for member, sums, own in zip(members, actual, multipliers, strict=True):
+            step = sums / np.bincount(member, fitted)
+            own *= step
+            fitted *= step[member]
+            imbalance = max(imbalance, np.abs(step - 1).max())
+        if imbalance < BALANCE_TOLERANCE:
+            return multipliers
+    raise RuntimeError("The relativities don't settle; two factors nearly coincide")

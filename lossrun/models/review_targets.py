@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.arithmetic import clip, ratio
 from lossrun.functions.claims import is_large_loss, is_target
-from lossrun.models.additive import NUMERICAL_RIDGE, AdditiveModel, fit_additive
+from lossrun.models.additive import AdditiveModel, fit_additive
 from lossrun.operators.enrichment import PRIOR_CLAIMS_CAP, risk_terms
 from lossrun.operators.grouping import named
 from lossrun.operators.star import Star
@@ -23,6 +23,9 @@ TARGET = "synthetic_fraud_target_flag"
 # A longer delay says no more about a claim than one of this many days.
 LONGEST_TELLING_DELAY = 24
 
+# Far too small to move a weight; it only keeps the fit solvable when two terms coincide.
+NUMERICAL_RIDGE = 1e-12
+
 
 def _with_outcome(claims: DataFrame) -> DataFrame:
     return claims.where(F.col(TARGET).isin(0, 1))

@@ -48,4 +48,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     Columns that the schema doesn't name stay text.
     """
-    return read_text_csv(spark, path).withColumns(read_cells(schema))
+    cells = read_text_csv(spark, path)
+    if missing := sorted(set(schema.names) - set(cells.columns)):
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return cells.withColumns(read_cells(schema))

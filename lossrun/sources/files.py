@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError``, naming ``what``, unless ``path`` exists."""
     if not exists(spark, path):

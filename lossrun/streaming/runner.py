@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from lossrun.session import temporary_settings
+from lossrun.sources import files
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
@@ -33,16 +34,13 @@ def stream_table(
     a single file between batches, so such a table is first copied into parts, in order of its ids.
     """
     table, path = tables[name], tables.path(name)
-    file_count = len(table.inputFiles())
-    source = outputs.read_note("source")
-    if not source:
-        if file_count < batches:
+    files_per_batch = max(1, ceil(len(table.inputFiles()) / batches))
+    if not files.is_folder(outputs.spark, path):
+        if not outputs.is_complete("parts"):
             outputs.write_table("parts", table.repartitionByRange(batches, table.columns[0]))
-            path, file_count = outputs.path("parts"), batches
-        source = {"path": path, "files_per_batch": ceil(file_count / batches)}
-        outputs.write_note("source", source)
+        path = outputs.path("parts")
     reader = outputs.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", source["files_per_batch"]).parquet(source["path"])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def catch_up(

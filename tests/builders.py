@@ -131,12 +131,13 @@ def star_of(
     return Star({name: frame(spark, name, rows) for name, rows in tables.items()}, calendar)
 
 
-def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all tables as Parquet: the given ones, the hand-made dimensions and the rest empty."""
+def write_tables(folder: Path, **tables: Iterable[Mapping] | None) -> str:
+    """Write the given tables, the hand-made dimensions and the rest empty; ``None`` skips one."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
         rows = tables.get(name, DIMENSION_ROWS.get(name, []))
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        if rows is not None:
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -28,7 +28,8 @@ def _sort_key(row: Sequence) -> tuple:
     return repr(exact), [round(value, 4) for value in row if isinstance(value, float)]
 
 
-def _is_close(left, right) -> bool:
+def is_close(left, right) -> bool:
+    """Equal, or for doubles equal to nine digits."""
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
@@ -38,7 +39,7 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -
     """The same rows in any order, with doubles equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(is_close, got, wanted)), f"{got} != {wanted}"
 
 
 def assert_meets_specification(result: DataFrame, name: str, folder: str | Path) -> None:
