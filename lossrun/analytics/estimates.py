@@ -6,35 +6,37 @@ from pyspark.sql import functions as F
 from lossrun.analytics.regions import by_region_and_overall, every_region
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.dates import each_month, in_calendar, month_start, year_month
-from lossrun.operators.grouping import cube_levels, spread_over_levels
+from lossrun.operators.grouping import cube_levels, named, spread_over_levels
 from lossrun.operators.star import Star
 
 SEVERITY_FRACTIONS = {"p50_severity": 0.5, "p90_severity": 0.9, "p99_severity": 0.99}
 
-# A percentile's rank is off by at most the group's size divided by this.
-PERCENTILE_ACCURACY = 1_000
+# A KLL sketch of this size is off by under 0.1% of rank in 99 runs of 100, and exact below it.
+QUANTILE_SKETCH_SIZE = 4_096
 
 # 2^15 registers give a standard error of about 0.6%.
 SKETCH_BITS = 15
 
 
-def estimated_size_percentiles(star: Star, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """The median and tail of the claimed amount by region and month, with subtotals, in one pass."""
+def estimated_size_percentiles(star: Star, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """The median and tail of the claimed amount by region and month, with subtotals.
+
+    Each region's month is sketched once, and the subtotals merge those sketches.
+    """
     keys = ["region", "loss_month"]
-    priced = star.claims_with("region").dropna(subset=["claim_amount"])
-    amounts = priced.select(
-        "region", year_month("loss_date").alias("loss_month"), F.col("claim_amount").cast("double")
-    )
-    estimates = F.percentile_approx("claim_amount", list(SEVERITY_FRACTIONS.values()), accuracy)
-    return (
-        spread_over_levels(amounts, cube_levels(keys))
+    priced = star.claims.dropna(subset=["claim_amount"]).withColumn("month", month_start("loss_date"))
+    sketch = F.kll_sketch_agg_double(F.col("claim_amount").cast("double"), size).alias("sketch")
+    cells = star.sum_by(priced, ["region", "month"], F.count("*").alias("claims"), sketch)
+    merged = (
+        spread_over_levels(cells.withColumn("loss_month", year_month("month")), cube_levels(keys))
         .groupBy("level", *keys)
-        .agg(
-            F.count("*").alias("claims"),
-            *[estimates[place].alias(name) for place, name in enumerate(SEVERITY_FRACTIONS)],
-        )
-        .drop("level")
+        .agg(F.sum("claims").alias("claims"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
+        for name, fraction in SEVERITY_FRACTIONS.items()
+    }
+    return merged.select(*keys, "claims", *named(estimates))
 
 
 def estimated_policy_counts(star: Star, months: int = 12) -> DataFrame:

@@ -40,7 +40,8 @@ def top_segments(star: Star, count: int = 10) -> DataFrame:
         "large_loss_exposure": or_zero(sum_where(is_large_loss(), "total_incurred")),
     }
     names = [F.col(label).alias(f"{label}_name") for label in labels]
-    segments = star.claims_with(*labels, how="inner").groupBy(*names).agg(*named(figures))
+    known = star.sum_by(star.claims, labels, *named(figures)).dropna(subset=labels)
+    segments = known.select(*names, *figures)
     totals = {
         "product_incurred": money_total(group_total("total_incurred", ["product_name"])),
         "portfolio_reserve": money_total(group_total("outstanding_reserve")),
@@ -58,10 +59,11 @@ def top_segments(star: Star, count: int = 10) -> DataFrame:
 
 def waterfall(star: Star, by: str = "claim_type", amount: str = "total_incurred") -> DataFrame:
     """Each loss year's ``amount`` built up in steps, largest category first."""
+    dated = star.claims.withColumn("loss_year", F.year("loss_date"))
     steps = (
-        star.claims_with(by)
-        .groupBy(F.year("loss_date").alias("loss_year"), caption(by).alias(by))
-        .agg(or_zero(F.sum(amount)).alias(amount))
+        star.sum_by(dated, ["loss_year", by], F.sum(amount).alias(amount))
+        .groupBy("loss_year", caption(by).alias(by))
+        .agg(money_total(or_zero(F.sum(amount))).alias(amount))
     )
     order = [F.desc(amount), F.asc(by)]
     end = running_total(amount, ["loss_year"], order)

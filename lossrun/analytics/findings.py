@@ -49,10 +49,8 @@ def profile(star: Star) -> DataFrame:
         **{name: F.sum(value) for name, value in values.items()},
         **{f"{name}_values": F.count(value) for name, value in values.items()},
     }
-    claims = star.claims_with(*_PROFILE_ATTRIBUTES, "open_status_flag")
     return (
-        claims.groupBy(*_PROFILE_ATTRIBUTES)
-        .agg(*named(sums))
+        star.sum_by(star.claims_with("open_status_flag"), _PROFILE_ATTRIBUTES, *named(sums))
         .unpivot(list(sums), _PROFILE_ATTRIBUTES, "attribute", "subject")
         .groupBy("attribute", "subject")
         .agg(*[F.sum(name).alias(name) for name in sums])

@@ -103,17 +103,19 @@ def stage_times(claims: DataFrame) -> DataFrame:
 
 def handler_figures(star: Star) -> DataFrame:
     """Each known handler's workload, claim value, speed and quality."""
-    claims = star.claims_with("handler", "team", "open_status_flag", how="inner")
+    figures = {
+        "claims_handled": F.count("*"),
+        "open_workload": F.count_if(is_open()),
+        "average_claim_value": mean("claim_amount"),
+        "settlement_days": mean("settlement_days"),
+        "sla_compliance": mean("sla_met_flag"),
+        "reopen_rate": mean("reopened_flag"),
+        "complaint_rate": mean("complaint_flag"),
+    }
+    claims = star.claims_with("open_status_flag", how="inner")
+    known = star.sum_by(claims, ["handler", "team"], *named(figures)).dropna(subset=["handler"])
     names = [F.col("handler").alias("handler_name"), F.col("team").alias("team_name")]
-    return claims.groupBy("handler_key", *names).agg(
-        F.count("*").alias("claims_handled"),
-        F.count_if(is_open()).alias("open_workload"),
-        mean("claim_amount").alias("average_claim_value"),
-        mean("settlement_days").alias("settlement_days"),
-        mean("sla_met_flag").alias("sla_compliance"),
-        mean("reopened_flag").alias("reopen_rate"),
-        mean("complaint_flag").alias("complaint_rate"),
-    )
+    return known.select("handler_key", *names, *figures)
 
 
 def handlers_against_peers(star: Star, within: str = "region") -> DataFrame:

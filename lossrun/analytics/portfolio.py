@@ -1,14 +1,24 @@
 """The portfolio in one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.functions.arithmetic import mean, ratio
+from lossrun.functions.arithmetic import money_total, or_zero, ratio
 from lossrun.functions.claims import has_status, is_high_risk, is_open
 from lossrun.operators.corrections import DUPLICATE_ROW
 from lossrun.operators.grouping import named
 from lossrun.operators.star import Star
 
+_SUMMED = ("paid_amount", "reserve_amount", "total_incurred")
+_AVERAGED = (
+    "claim_amount",
+    "settlement_days",
+    "sla_met_flag",
+    "fraud_referral_flag",
+    "reopened_flag",
+    "complaint_flag",
+)
+
 
 def snapshot(star: Star, raw_rows: int | None = None) -> DataFrame:
     """Volume, cost, service, risk and data quality of the whole fact.
@@ -16,61 +26,60 @@ def snapshot(star: Star, raw_rows: int | None = None) -> DataFrame:
     Rates here are means of the flags that are filled in. ``raw_rows`` is the size of the extract
     behind the fact; by default, one row for each claim and each logged duplicate.
     """
-    # The percentiles come from a count of claims by days, which keeps the main pass in generated code.
-    by_days = star.claims.groupBy("settlement_days").count()
-    days = by_days.agg(F.percentile("settlement_days", [0.5, 0.9], F.col("count"))).scalar()
-    is_duplicate = F.col("issue_type") == DUPLICATE_ROW
-    issues = star.issues.agg(F.array(F.count("*"), F.count_if(is_duplicate))).scalar()
-
-    totals = star.claims_with("claim_status", "open_status_flag").agg(
-        *named(
-            {
-                "claims": F.count("*"),
-                "open_claims": F.count_if(is_open()),
-                "settled_claims": F.count_if(has_status("Settled")),
-                "total_claim_amount": F.sum("claim_amount"),
-                "total_paid": F.sum("paid_amount"),
-                "outstanding_reserve": F.sum("reserve_amount"),
-                "total_incurred": F.sum("total_incurred"),
-                "average_severity": mean("claim_amount"),
-                "average_settlement_days": mean("settlement_days"),
-                "sla_compliance": mean("sla_met_flag"),
-                "high_risk_claims": F.count_if(is_high_risk()),
-                "fraud_referral_rate": mean("fraud_referral_flag"),
-                "reopen_rate": mean("reopened_flag"),
-                "complaint_rate": mean("complaint_flag"),
-                "date_min": F.min("loss_date"),
-                "date_max": F.max("loss_date"),
-            }
+    counts = {
+        "claims": F.count("*"),
+        "open_claims": F.count_if(is_open()),
+        "settled_claims": F.count_if(has_status("Settled")),
+        "high_risk_claims": F.count_if(is_high_risk()),
+    }
+    # With one row for each number of days, exact percentiles need no second pass over the fact.
+    by_days = (
+        star.claims_with("claim_status", "open_status_flag")
+        .groupBy(F.col("settlement_days").alias("days"))
+        .agg(
+            *named(counts),
+            *[F.sum(name).alias(name) for name in (*_SUMMED, *_AVERAGED)],
+            *[F.count(name).alias(f"{name}_values") for name in _AVERAGED],
+            F.min("loss_date").alias("date_min"),
+            F.max("loss_date").alias("date_max"),
         )
     )
-    detected, duplicates = F.col("issues")[0], F.col("issues")[1]
-    extract_rows = F.col("claims") + duplicates if raw_rows is None else F.lit(raw_rows).cast("long")
-    return totals.withColumns({"days": days, "issues": issues}).select(
-        F.lit(star.calendar.as_of).alias("as_of_date"),
-        "claims",
-        "open_claims",
-        "settled_claims",
-        "total_claim_amount",
-        "total_paid",
-        "outstanding_reserve",
-        "total_incurred",
-        "average_severity",
-        F.col("days")[0].alias("median_settlement_days"),
-        "average_settlement_days",
-        F.col("days")[1].alias("p90_settlement_days"),
-        "sla_compliance",
-        "high_risk_claims",
-        ratio("high_risk_claims", "claims").alias("high_risk_rate"),
-        "fraud_referral_rate",
-        "reopen_rate",
-        "complaint_rate",
-        extract_rows.alias("raw_rows"),
-        detected.alias("detected_issues"),
-        (1 - ratio(detected, extract_rows)).alias("data_quality_score"),
-        "date_min",
-        "date_max",
-    )
+
+    def count(name: str) -> Column:
+        return or_zero(F.sum(name))
+
+    def mean(name: str) -> Column:
+        return ratio(F.sum(name), F.sum(f"{name}_values"))
+
+    is_duplicate = F.col("issue_type") == DUPLICATE_ROW
+    issues, duplicates = star.issues.agg(F.count("*"), F.count_if(is_duplicate)).first()
+    extract_rows = count("claims") + duplicates if raw_rows is None else F.lit(raw_rows)
+    metrics = {
+        "as_of_date": F.lit(star.calendar.as_of),
+        "claims": count("claims"),
+        "open_claims": count("open_claims"),
+        "settled_claims": count("settled_claims"),
+        "total_claim_amount": money_total(F.sum("claim_amount")),
+        "total_paid": money_total(F.sum("paid_amount")),
+        "outstanding_reserve": money_total(F.sum("reserve_amount")),
+        "total_incurred": money_total(F.sum("total_incurred")),
+        "average_severity": mean("claim_amount"),
+        "median_settlement_days": F.percentile("days", 0.5, F.col("claims")),
+        "average_settlement_days": mean("settlement_days"),
+        "p90_settlement_days": F.percentile("days", 0.9, F.col("claims")),
+        "sla_compliance": mean("sla_met_flag"),
+        "high_risk_claims": count("high_risk_claims"),
+        "high_risk_rate": ratio(count("high_risk_claims"), count("claims")),
+        "fraud_referral_rate": mean("fraud_referral_flag"),
+        "reopen_rate": mean("reopened_flag"),
+        "complaint_rate": mean("complaint_flag"),
+        "raw_rows": extract_rows.cast("long"),
+        "detected_issues": F.lit(issues).cast("long"),
+        "data_quality_score": 1 - ratio(F.lit(issues), extract_rows),
+        "date_min": F.min("date_min"),
+        "date_max": F.max("date_max"),
+    }
+    return by_days.agg(*named(metrics))
 
 
 def with_scenarios(metrics: DataFrame, scenarios: DataFrame) -> DataFrame:

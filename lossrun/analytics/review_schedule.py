@@ -13,14 +13,15 @@ number of months and the logarithm of the number of claims.
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT_REVIEW_CAPACITY
 from lossrun.functions.dates import month_index
-from lossrun.functions.logic import any_of, first_match, look_up
+from lossrun.functions.logic import first_match, look_up
 from lossrun.operators.ranking import global_position, percent_of
 from lossrun.operators.review import QUEUE_ORDER
 
@@ -31,10 +32,14 @@ Waits = dict[tuple[int, int], float]
 
 
 class Stretch(NamedTuple):
-    """The queue positions from ``first`` to ``last``."""
+    """Consecutive queue positions. Stretches of one length tile the queue from its start."""
 
     first: int
-    last: int
+    length: int
+
+    @property
+    def last(self) -> int:
+        return self.first + self.length - 1
 
 
 @dataclass
@@ -79,7 +84,7 @@ def carryover_schedule(
     """
     reported = month_index("report_date")
     volumes = sorted(claims.groupBy(reported).count().collect())
-    capacity = {month: percent_of(count, percent) for month, count in volumes if percent}
+    capacity = {month: percent_of(volume, percent) for month, volume in volumes if percent}
 
     settled = F.coalesce(month_index("settlement_date"), F.lit(max(capacity, default=0)))
     waiting = claims.select(
@@ -91,13 +96,15 @@ def carryover_schedule(
     closing = _closing_positions(queue, total, capacity, parts)
 
     position = F.col("position")
-    chances = [
-        F.when(F.lit(month).between(queue.first_month, queue.last_month) & (position <= end), month)
-        for month, end in sorted(closing.items())
-    ]
+
+    def has_room(month: Column) -> Column:
+        is_waiting = month.between(F.col("first_month"), F.col("last_month"))
+        return is_waiting & (position <= look_up(month, closing, "bigint"))
+
+    months = F.lit(list(closing)).cast("array<int>")
     reviewed = (
         queue.where(position <= max(closing.values(), default=0))
-        .withColumn("month", F.coalesce(*chances, F.lit(None).cast("int")))
+        .withColumn("month", F.array_min(F.filter(months, has_room)))
         .dropna(subset=["month"])
         .select("claim_id", "first_month", "month", "position")
     )
@@ -118,9 +125,10 @@ def _closing_positions(
 ) -> dict[int, int]:
     """For each month, the queue position after which it takes no more claims."""
     counted: dict[Stretch, Waits] = {}
-    walk = _Walk({}, too_coarse={Stretch(1, total)} if capacity else set())
+    whole = Stretch(1, next(parts**power for power in count(1) if parts**power >= total))
+    walk = _Walk({}, too_coarse={whole})
     while walk.too_coarse:
-        kept = {stretch: waits for stretch, waits in counted.items() if stretch not in walk.too_coarse}
+        kept = {stretch: counted[stretch] for stretch in counted.keys() - walk.too_coarse}
         counted = {**kept, **_count_in_parts(queue, walk.too_coarse, parts)}
         walk = _Walk(dict(capacity))
         for stretch in sorted(counted):
@@ -133,18 +141,22 @@ def _count_in_parts(
 ) -> dict[Stretch, Waits]:
     """Cut the stretches into equal parts and count each part's claims by their wait."""
     position = F.col("position")
-    inside = {stretch: position.between(*stretch) for stretch in sorted(stretches)}
-    bounds = first_match((test, F.lit(list(stretch))) for stretch, test in inside.items())
-    first, last = F.col("bounds")[0], F.col("bounds")[1]
-    width = F.floor((last - first) / parts) + 1
-    start = position - (position - first) % width
+
+    def start_of(length: Column | int) -> Column:
+        return position - (position - 1) % length
+
+    starts = defaultdict(list)
+    for stretch in stretches:
+        starts[stretch.length].append(stretch.first)
+    part_length = first_match((start_of(n).isin(firsts), n // parts) for n, firsts in starts.items())
     counts = (
-        queue.where(any_of(inside.values()))
-        .withColumn("bounds", bounds)
-        .groupBy(start, F.least(start + width - 1, last), "first_month", "last_month")
+        queue.where(position.between(min(stretches).first, max(stretches).last))
+        .withColumn("length", part_length)
+        .dropna(subset=["length"])
+        .groupBy(start_of(F.col("length")), "length", "first_month", "last_month")
         .count()
     )
     counted: dict[Stretch, Waits] = defaultdict(dict)
-    for part_first, part_last, first_month, last_month, claims in counts.collect():
-        counted[Stretch(part_first, part_last)][first_month, last_month] = claims
+    for first, length, first_month, last_month, claims in counts.collect():
+        counted[Stretch(first, length)][first_month, last_month] = claims
     return counted

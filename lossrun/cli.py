@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.command(spark, args)
-    except (BuildRejected, StageNotReady, FileNotFoundError) as refusal:
+    except (BuildRejected, StageNotReady, FileNotFoundError, FileExistsError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     except ValueError as mistake:

@@ -14,7 +14,7 @@ from lossrun.functions.dates import (
     trailing_start,
 )
 from lossrun.functions.logic import holds
-from lossrun.measures.context import HANDLER_ATTRIBUTES, matches, with_date_attributes
+from lossrun.measures.context import HANDLER_ATTRIBUTES, matches, stored_attributes, with_attributes
 from lossrun.measures.totals import (
     AMOUNT_PERCENTILES,
     CLAIM_SUMS,
@@ -37,7 +37,7 @@ from lossrun.operators.grouping import (
 )
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.review import PERCENTILE_ORDER, SCORE_COLUMN, selection_tests
-from lossrun.operators.star import Star
+from lossrun.operators.star import Star, columns_behind
 
 POOLED_SCOPES = (Scope.CURRENT, Scope.PRIOR_YEAR, Scope.ALL_HANDLERS)
 
@@ -53,8 +53,8 @@ SPAN_STARTS: dict[Scope, Callable[[Column], Column]] = {
 def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The row's own sums, those of a year earlier and those of all handlers, from one scan.
 
-    Claims are first summed at the finest grain needed, and only those cells are copied to the
-    levels. Date and handler filters are applied to the cells, since comparisons look past them.
+    Claims are first summed by their integer keys, and only those cells are labelled and copied to
+    the levels. Date and handler filters are applied to the cells, since comparisons look past them.
     """
     keys = keys_of(levels)
     sums = _sums(star, totals)
@@ -110,7 +110,7 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
         *(HANDLER_ATTRIBUTES if Scope.ALL_HANDLERS in totals.requested else ()),
     }
     read = [each for name in sums if name in CLAIM_SUMS for each in CLAIM_SUMS[name].attributes]
-    claims = context.select(star, star.claims, [*keys, *read], postponed)
+    claims = context.select(star, star.claims, read, postponed)
 
     day = F.col(context.date_column)
     grain = {"_handler_chosen": holds(matches(context.filters_on(HANDLER_ATTRIBUTES)))}
@@ -123,18 +123,16 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
         grain["_handler_key"] = F.col("handler_key")
     if totals.wanted(DAY_PERCENTILES, *POOLED_SCOPES):
         grain["_settlement_days"] = F.col("settlement_days")
-    undated = [key for key in keys if key not in DATE_ATTRIBUTES]
-    cells = claims.groupBy(*undated, *named(grain)).agg(
+    cells = claims.groupBy(*columns_behind(stored_attributes(keys)), *named(grain)).agg(
         *[aggregate.alias(f"_cell_{name}") for name, aggregate in sums.items()]
     )
 
     years_back = F.explode(F.sequence(F.lit(0), "_recurs")) if compares_years else F.lit(0)
     cells = cells.withColumn("_years_back", years_back)
-    if not date_attributes:
-        return cells
-    moved = cells.withColumn("_day", F.add_months("_day", F.col("_years_back") * 12))
-    dated = with_date_attributes(moved, date_attributes, "_day")
-    return dated.where(matches(context.filters_on(DATE_ATTRIBUTES)))
+    if date_attributes and compares_years:
+        cells = cells.withColumn("_day", F.add_months("_day", F.col("_years_back") * 12))
+    described = with_attributes(star, cells, {*keys, *date_attributes}, "_day")
+    return described.where(matches(context.filters_on(DATE_ATTRIBUTES)))
 
 
 def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
@@ -147,7 +145,8 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     undated = [[key for key in level if key not in DATE_ATTRIBUTES] for level in levels]
 
     # At most 366 days for each period of the calendar, however large the fact is.
-    days = with_date_attributes(star.days(), {*keys, *context.filters}, "calendar_date")
+    date_attributes = DATE_ATTRIBUTES.keys() & {*keys, *context.filters}
+    days = with_attributes(star, star.days(), date_attributes, "calendar_date")
     chosen = days.where(matches(context.filters_on(DATE_ATTRIBUTES)))
     periods = (
         spread_over_levels(chosen.withColumn("_day", F.col("calendar_date")), dated)
@@ -159,10 +158,11 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     spans = periods.withColumn("_day", F.explode(F.sequence(earliest, last_day)))
 
     read = [attribute for name in names for attribute in CLAIM_SUMS[name].attributes]
+    grain = columns_behind(stored_attributes(keys))
     daily = (
-        context.select(star, star.claims, [*keys, *read], postponed=DATE_ATTRIBUTES)
+        context.select(star, star.claims, read, postponed=DATE_ATTRIBUTES)
         .where(in_calendar(context.date_column, star.calendar))
-        .groupBy(*keys_of(undated), F.col(context.date_column).alias("_day"))
+        .groupBy(*grain, F.col(context.date_column).alias("_day"))
         .agg(*[CLAIM_SUMS[name].aggregate().alias(f"_cell_{name}") for name in names])
     )
     aggregates = {
@@ -170,7 +170,8 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         for scope, start in starts.items()
         for name in totals.wanted(names, scope)
     }
-    in_spans = spread_over_levels(daily, undated).join(spans, ["level", "_day"])
+    described = with_attributes(star, daily, keys_of(undated), "_day")
+    in_spans = spread_over_levels(described, undated).join(spans, ["level", "_day"])
     return in_spans.groupBy("level", *keys).agg(*named(aggregates))
 
 

@@ -98,13 +98,8 @@ class Context:
         The filters on ``postponed`` attributes are left to the caller, for measures that look past
         them. If the date filters are among those, a year before the chosen dates is kept as well.
         """
-        needed = {*attributes, *self.attributes}
         foreign = ISSUE_ATTRIBUTES.difference(rows.columns)
-        rows = star.describe(rows, needed | {"region"} if ROLE_NAME in needed else needed)
-        rows = with_date_attributes(rows, needed, self.date_column)
-        if ROLE_NAME in needed:
-            viewers = F.array(*[F.when(is_visible_to(role), role) for role in ROLE_REGIONS])
-            rows = rows.withColumn(ROLE_NAME, F.explode(viewers)).dropna(subset=[ROLE_NAME])
+        rows = with_attributes(star, rows, {*attributes, *self.attributes}, self.date_column)
         if self.role is not None:
             rows = rows.where(is_visible_to(self.role))
         for name, choice in self.filters.items():
@@ -115,10 +110,22 @@ class Context:
         return rows.where(matches(applied)) if applied else rows
 
 
-def with_date_attributes(rows: DataFrame, attributes: Iterable[str], day: str) -> DataFrame:
-    """Add those of ``attributes`` that belong to the calendar, for the date in column ``day``."""
-    names = sorted(DATE_ATTRIBUTES.keys() & set(attributes))
-    return rows.withColumns({name: DATE_ATTRIBUTES[name](day) for name in names}) if names else rows
+def with_attributes(star: Star, rows: DataFrame, attributes: Iterable[str], day: str) -> DataFrame:
+    """Add attributes of the dimensions, of the date in column ``day``, and of the viewer."""
+    wanted = set(attributes)
+    rows = star.describe(rows, stored_attributes(wanted))
+    if dated := sorted(wanted & DATE_ATTRIBUTES.keys()):
+        rows = rows.withColumns({name: DATE_ATTRIBUTES[name](day) for name in dated})
+    if ROLE_NAME in wanted:
+        viewers = F.array(*[F.when(is_visible_to(role), role) for role in ROLE_REGIONS])
+        rows = rows.withColumn(ROLE_NAME, F.explode(viewers)).dropna(subset=[ROLE_NAME])
+    return rows
+
+
+def stored_attributes(attributes: Iterable[str]) -> list[str]:
+    """The fact columns and dimension attributes from which all but the calendar's follow."""
+    undated = [name for name in attributes if name not in DATE_ATTRIBUTES]
+    return ["region" if name == ROLE_NAME else name for name in undated]
 
 
 def _date_span(attribute: str, choice: Collection[Any] | Between) -> tuple[date, date] | None:

@@ -12,9 +12,14 @@ from lossrun.operators.corrections import patch_cells, text_columns
 from lossrun.operators.duplicates import with_later_copy_flag
 from lossrun.operators.labels import label_by_key, label_by_spelling
 from lossrun.operators.lifecycle import with_date_keys, with_stage_days
-from lossrun.operators.staging import admission_failures, as_fact_rows, delivered_batch
+from lossrun.operators.staging import (
+    admission_failures,
+    as_fact_rows,
+    computed_once,
+    delivered_batch,
+)
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
-from lossrun.schemas import CLEAN_FACT
+from lossrun.schemas import CLEAN_FACT, EXTRACT_CELLS
 
 LISTED_DUPLICATE = "listed_duplicate"
 OTHER_DUPLICATE = "other_duplicate"
@@ -25,10 +30,11 @@ PUBLISHED = "published"
 def screen_extract(
     extract: DataFrame, corrections: DataFrame, claim_types: Vocabulary, as_of: date = AS_OF
 ) -> DataFrame:
-    """Every extract row with its corrected text, ``disposition`` and ``failed_rules``.
+    """Every extract row, corrected and typed, with its ``disposition`` and ``failed_rules``.
 
     A row is a listed duplicate, a later copy of a remaining claim, held back by the gate, or
-    published. ``delivered_batch`` keeps the load batch from before any correction.
+    published. ``delivered_batch`` keeps the load batch from before any correction, and
+    ``held_cells`` the text of a held-back row.
     """
     delivered = extract.withColumn("delivered_batch", delivered_batch())
     patched = patch_cells(delivered, corrections, text_columns(extract))
@@ -45,25 +51,36 @@ def screen_extract(
         ],
         PUBLISHED,
     )
-    return (
+    judged = (
         with_later_copy_flag(patched, among=~F.col("is_removed"))
         .withColumn("failed_rules", names_where(gate))
         .withColumn("disposition", disposition)
-        .drop("is_removed", "is_later_copy")
     )
+    held_cells = F.when(F.col("disposition") == HELD_BACK, F.array(*EXTRACT_CELLS))
+    fact_cells = [name for name in EXTRACT_CELLS if name in CLEAN_FACT.names]
+    rows = judged.select(
+        "raw_row_id",
+        "delivered_batch",
+        "disposition",
+        "failed_rules",
+        held_cells.alias("held_cells"),
+        F.col("claim_status").alias("lifecycle_stage"),
+        *fact_cells,
+    )
+    return as_fact_rows(rows, fact_cells)
 
 
 def held_back_rows(screened: DataFrame) -> DataFrame:
     """The corrected text of the claims that the gate stopped, with the rules they fail."""
-    return screened.where(F.col("disposition") == HELD_BACK).drop("disposition", "delivered_batch")
+    cells = [f"held_cells[{place}] AS {name}" for place, name in enumerate(EXTRACT_CELLS)]
+    held = screened.where(F.col("disposition") == HELD_BACK)
+    return held.selectExpr("raw_row_id", "failed_rules", *cells)
 
 
 def build_fact(screened: DataFrame) -> DataFrame:
-    """The published rows as the typed claims fact, with date keys and stage durations."""
+    """The published rows as the claims fact, with date keys and stage durations."""
     published = screened.where(F.col("disposition") == PUBLISHED)
-    staged = published.withColumnRenamed("claim_status", "lifecycle_stage")
-    cells = staged.select(*[name for name in CLEAN_FACT.names if name in staged.columns])
-    return with_stage_days(with_date_keys(as_fact_rows(cells))).select(*CLEAN_FACT.names)
+    return with_stage_days(with_date_keys(published)).select(*CLEAN_FACT.names)
 
 
 def repair_by_rule(extract: DataFrame, vocabularies: Vocabularies, as_of: date = AS_OF) -> DataFrame:
@@ -82,11 +99,8 @@ def repair_by_rule(extract: DataFrame, vocabularies: Vocabularies, as_of: date =
         **admission_failures(as_of),
     }
     changed = any_of(~label.eqNullSafe(F.col(name)) for name, label in labels.items())
-    repaired = (
-        extract.withColumns(governed)
-        .withColumns({**labels, "was_repaired": changed, "failed_rules": names_where(failures)})
-        .drop(*governed)
-    )
+    checked = computed_once(extract.withColumns(governed), {"failed_rules": names_where(failures)})
+    repaired = checked.withColumns({**labels, "was_repaired": changed}).drop(*governed)
     is_sound = F.col("failed_rules") == ""
     outcome = first_match(
         [

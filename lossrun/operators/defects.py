@@ -114,16 +114,10 @@ def columns_to_verify(extract: DataFrame, corrections: DataFrame) -> list[str]:
 
 
 def verify_manifest(
-    extract: DataFrame,
-    corrections: DataFrame,
-    rules: Sequence[CellRule],
-    columns: Sequence[str] | None = None,
+    extract: DataFrame, corrections: DataFrame, rules: Sequence[CellRule]
 ) -> DataFrame:
-    """Every entry of the manifest, with ``confirmed`` if its rule holds for the cell it names.
-
-    ``columns`` is the result of ``columns_to_verify``, for a caller that has it already.
-    """
-    columns = columns or columns_to_verify(extract, corrections)
+    """Every entry of the manifest, with ``confirmed`` if its rule holds for the cell it names."""
+    columns = columns_to_verify(extract, corrections)
     entries = corrections.select(*DEFECT_KEY, F.struct("*").alias("entry"))
     rows = extract.select("raw_row_id", *columns, F.lit(True).alias("has_row"))
     cell = F.when(F.col("has_row"), named_cell(columns))

@@ -9,6 +9,8 @@ from lossrun.functions import ColumnOrName
 from lossrun.functions.logic import flag
 from lossrun.functions.text import or_empty
 from lossrun.operators.ranking import first_per_group
+from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import is_small
 
 # The most repeated keys are looked up by broadcast. No other key can then hold more than one
 # thousandth of the rows.
@@ -39,33 +41,36 @@ def with_copies(
     repeats: DataFrame | None = None,
     key: str = "claim_id",
     row_id: str = "raw_row_id",
-    hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
     """Add ``copies``, the number of rows with the row's key, and ``first_row_id``, their lowest id.
 
     ``repeats`` comes from ``repeated_keys`` and defaults to that of ``rows`` themselves.
 
-    A window or a plain join would send all copies of a key to one task. Instead, rows of the most
-    repeated keys get their answer from a broadcast, and pass through the join for the remaining
-    keys scattered by their own row id.
+    A window would send all copies of a key to one task. Here the repeated keys are counted with
+    partial aggregates and stored. If they turn out few they are broadcast, and ``rows`` don't move.
     """
-    if repeats is None:
-        repeats = repeated_keys(rows, key, row_id)
-    answer = F.struct("copies", "first_row_id")
-    hot = repeats.orderBy(F.desc("copies"), key).limit(hot_keys)
-    hot = hot.select(F.col(key).alias("_hot_key"), answer.alias("_hot"))
-    rest = repeats.select(F.col(key).alias("_rest_key"), answer.alias("_rest"))
-
-    route = F.when(F.col("_hot").isNull(), or_empty(key)).otherwise(F.col(row_id).cast("string"))
-    found = F.coalesce("_hot", "_rest")
+    repeats = repeated_keys(rows, key, row_id) if repeats is None else repeats
+    answer = F.struct("copies", "first_row_id").alias("_repeat")
+    stored = materialize(repeats.select(F.col(key).alias("_key"), answer))
+    if is_small(stored):
+        answered = rows.join(F.broadcast(stored), or_empty(key) == F.col("_key"), "left")
+    else:
+        answered = _join_around_hot_keys(rows, stored, key, row_id)
+    return answered.select(
+        *rows.columns,
+        F.coalesce("_repeat.copies", F.lit(1)).alias("copies"),
+        F.coalesce("_repeat.first_row_id", row_id).alias("first_row_id"),
+    )
+
+
+def _join_around_hot_keys(rows: DataFrame, repeats: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The hottest keys' rows are answered by broadcast, and cross the shuffle scattered by row id."""
+    hot = repeats.orderBy(F.desc("_repeat.copies"), "_key").limit(HOT_KEYS).toDF("_hot_key", "_hot")
+    route = F.when(F.isnull("_hot"), or_empty(key)).otherwise(F.col(row_id).cast("string"))
     return (
         rows.join(F.broadcast(hot), or_empty(key) == F.col("_hot_key"), "left")
-        .join(rest, route == F.col("_rest_key"), "left")
-        .select(
-            *rows.columns,
-            F.coalesce(found["copies"], F.lit(1)).alias("copies"),
-            F.coalesce(found["first_row_id"], row_id).alias("first_row_id"),
-        )
+        .join(repeats, route == F.col("_key"), "left")
+        .withColumn("_repeat", F.coalesce("_hot", "_repeat"))
     )
 
 

@@ -61,9 +61,7 @@ def find_orphans(star: Star) -> DataFrame:
     Claims without any such key are filtered out during the scan, and only the rest are shuffled.
     """
     vocabularies = {**load_vocabularies(star.tables, GOVERNED_DIMENSIONS), **band_vocabularies()}
-    is_orphan = {
-        each.dimension.key: ~each.has_key(each.dimension.key) for each in vocabularies.values()
-    }
+    is_orphan = {each.dimension.key: ~each.has_key() for each in vocabularies.values()}
     keys = rows_of(
         {"key_column": key, "key_value": caption(key), "is_orphan": test}
         for key, test in is_orphan.items()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossrun.config import AS_OF
 from lossrun.functions.logic import first_match, names_where
 from lossrun.operators.duplicates import keep_first
-from lossrun.operators.staging import admission_failures, as_fact_rows
+from lossrun.operators.staging import admission_failures, as_fact_rows, computed_once
 from lossrun.schemas import FACT_CLAIMS, TEXT, extended
 
 # A stored claim remembers the load that brought it and the load that last restated it.
@@ -17,7 +17,7 @@ STORED_FACT = extended(FACT_CLAIMS, first_load=TEXT, last_load=TEXT)
 
 def split_admissible(extract: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
     """Each claim's first valid row as a typed fact row, and the invalid rows with ``failed_rules``."""
-    judged = extract.withColumn("failed_rules", names_where(admission_failures(as_of)))
+    judged = computed_once(extract, {"failed_rules": names_where(admission_failures(as_of))})
     is_valid = F.col("failed_rules") == ""
     first = keep_first(judged.where(is_valid), "claim_id", ["raw_row_id"])
     return as_fact_rows(first.select(*FACT_CLAIMS.names)), judged.where(~is_valid)

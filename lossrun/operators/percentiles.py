@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.logic import all_of, any_of
 from lossrun.operators.grouping import group_total, running_total
+from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import broadcast_if_small
 
 # Each bucket spans 0.4% of its value, so all amounts of money fit in under 20,000 buckets.
 BUCKETS_PER_LOG_UNIT = 256
@@ -35,9 +37,9 @@ def exact_percentiles(
         }
     )
     neighbours = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
-    wanted = buckets.where(any_of(map(_covers, neighbours))).select(
-        *[F.col(key).alias(f"_wanted_{key}") for key in in_bucket], "value_count", "_before"
-    )
+    renamed = [F.col(key).alias(f"_wanted_{key}") for key in in_bucket]
+    holding = buckets.where(any_of(map(_covers, neighbours)))
+    wanted = broadcast_if_small(materialize(holding.select(*renamed, "value_count", "_before")))
 
     same_bucket = all_of(F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in in_bucket)
     tallies = (

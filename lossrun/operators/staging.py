@@ -1,6 +1,6 @@
 """First handling of a text extract: tidy it, type it and set doubtful rows aside."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,16 @@ def delivered_batch() -> Column:
     return caption(blank_to_null("ingestion_batch"))
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that a later filter looks at.
+
+    Spark would copy such an expression into the filter, once for each use. Passing the values
+    through a generator of one row keeps the filter above them.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def normalize_text(extract: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Strip the columns, turn empty text into null and remove control characters."""
     return extract.withColumns({name: normalize(name) for name in columns})
@@ -54,12 +64,12 @@ def coerce_types(
     return extract.withColumns({**texts, **values}).withColumn(count_as, sum(lost)).drop(*texts)
 
 
-def as_fact_rows(extract: DataFrame) -> DataFrame:
-    """The extract's cells as the fact would hold them: typed, and null for blank text."""
-    values = read_cells(FACT_CLAIMS)
-    texts = [field.name for field in extract.schema if field.dataType == TEXT]
-    return extract.withColumns(
-        {name: values[name] if name in values else blank_to_null(name) for name in texts}
+def as_fact_rows(cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Text columns, by default all, as the fact would hold them: typed, and null for blank text."""
+    not_text = {field.name for field in FACT_CLAIMS if field.dataType != TEXT}
+    names = columns or cells.columns
+    return cells.withColumns(
+        {name: typed(name) if name in not_text else blank_to_null(name) for name in names}
     )
 
 
@@ -70,13 +80,13 @@ def stage_raw(extract: DataFrame) -> DataFrame:
 
 def stage_clean(extract: DataFrame) -> DataFrame:
     """Each claim's first row with sound amounts and dates, typed, and its recomputed delay."""
-    rows = extract.select(
+    cells = extract.select(
         or_empty("claim_id").alias("claim_id"),
         "raw_row_id",
         or_empty("policy_id").alias("policy_id"),
-        *[typed(name).alias(name) for name in _STAGED_VALUES],
+        *_STAGED_VALUES,
     )
-    sound = rows.where(
+    sound = computed_once(cells, {name: typed(name) for name in _STAGED_VALUES}).where(
         (F.col("claim_amount") > 0)
         & (F.col("total_incurred") >= 0)
         & (F.col("report_date") >= F.col("loss_date"))

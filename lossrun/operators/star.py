@@ -1,10 +1,10 @@
 """The claims star: a fact, its issue log, its dimensions and its calendar."""
 
 from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lossrun.config import DEFAULT_CALENDAR, Calendar
 from lossrun.functions.claims import band_label
@@ -16,6 +16,13 @@ from lossrun.sources.tables import Tables
 # The fact column by which each role of the calendar dates a claim.
 DATE_ROLES = {"loss": "loss_date", "report": "report_date", "settlement": "settlement_date"}
 
+_ATTRIBUTE_KEYS = {name: each.key for each in DIMENSIONS for name in each.attributes}
+
+
+def columns_behind(attributes: Iterable[str]) -> list[str]:
+    """The fact columns that determine the attributes: a dimension's key, or the column itself."""
+    return list(dict.fromkeys(_ATTRIBUTE_KEYS.get(name, name) for name in attributes))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -81,6 +88,14 @@ class Star:
                     rows = rows.dropna(subset=[dimension.label])
         return rows
 
+    def sum_by(self, claims: DataFrame, attributes: Sequence[str], *sums: Column) -> DataFrame:
+        """Aggregate ``claims`` by the keys behind ``attributes``, and then add the attributes.
+
+        Integer keys group several times faster than labels. Unknown keys, and members that share an
+        attribute, still have rows of their own, which the caller adds up.
+        """
+        return self.describe(claims.groupBy(*columns_behind(attributes)).agg(*sums), attributes)
+
     def claims_with(self, *attributes: str, how: str = "left") -> DataFrame:
         """The fact with the named dimension attributes."""
         return self.describe(self.claims, attributes, how)

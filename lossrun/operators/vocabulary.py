@@ -22,9 +22,11 @@ class Vocabulary:
     dimension: Dimension
     members: Mapping[int, str]
 
-    def has_key(self, key: ColumnOrName) -> Column:
-        """True if a member has this key; never null."""
-        return holds(column(key).isin(list(self.members)))
+    def has_key(self) -> Column:
+        """True if the row's key of this dimension is a member's; never null."""
+        # As one SQL expression, because ``isin`` calls the JVM once for each of the keys.
+        keys = ", ".join(f"{key:d}" for key in self.members) or "NULL"
+        return holds(F.expr(f"{self.dimension.key} IN ({keys})"))
 
     def has_label(self, text: ColumnOrName) -> Column:
         """True if ``text`` is exactly a label; never null."""

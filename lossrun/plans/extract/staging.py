@@ -14,6 +14,7 @@ from lossrun.plans.extract.delivery import export_csv
 from lossrun.schemas import CLAIMS_RAW, REGION
 from lossrun.sources.csv import read_typed_csv
 from lossrun.sources.outputs import Outputs
+from lossrun.sources.scratch import materialize
 from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
@@ -21,7 +22,8 @@ from lossrun.sources.tables import Tables
 def stage_extract_file(spark: SparkSession, path: str) -> DataFrame:
     """The CSV extract at ``path`` with normalized categories and a duplicate count on every row."""
     extract = read_typed_csv(spark, path, CLAIMS_RAW)
-    return stage_raw(extract.select("raw_row_id", "claim_id", *CATEGORY_COLUMNS))
+    # Staging reads its input twice, and parsing the CSV again would cost more than this copy.
+    return stage_raw(materialize(extract.select("raw_row_id", "claim_id", *CATEGORY_COLUMNS)))
 
 
 def raw_staging(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -69,8 +69,12 @@ def validate_delivery(
     """Validate delivered CSV files against the dimension tables in folder ``dimensions``."""
     extract, corrections = delivery.read(spark)
     outputs = Outputs(spark, out, inputs=delivery)
-    entries = write_issue_log(extract, corrections, Tables(spark, dimensions), outputs, as_of)
-    return entries.select("correction_id", "claim_id", "issue_type", "severity", "confirmed", "issue_id")
+    # Validation reads a few columns twice, and parsing the CSV again would cost more than a copy.
+    cells = materialize(extract.select("raw_row_id", *defects.columns_to_verify(extract, corrections)))
+    entries = write_issue_log(cells, corrections, Tables(spark, dimensions), outputs, as_of)
+    return entries.select(
+        "correction_id", "claim_id", "issue_type", "severity", "confirmed", "issue_id"
+    )
 
 
 def extract_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lossrun.analytics.findings import all_findings
 from lossrun.config import DEFAULT_CALENDAR, Calendar
 from lossrun.functions.arithmetic import or_zero, sum_where
-from lossrun.functions.cells import typed
 from lossrun.operators.cleaning import (
     HELD_BACK,
     LISTED_DUPLICATE,
@@ -124,7 +123,7 @@ class Refresh:
             F.count_if(fate == HELD_BACK).alias("held_back"),
             F.count_if(fate == PUBLISHED).alias("published"),
             or_zero(F.sum("count")).alias("confirmed_issues"),
-            sum_where(fate == PUBLISHED, typed("total_incurred")).alias("total_incurred"),
+            sum_where(fate == PUBLISHED, "total_incurred").alias("total_incurred"),
         )
 
     def star(self) -> Star:

@@ -68,7 +68,7 @@ class MonthlyTable:
         files.commit_note(self._spark, self._listing_path(version + 1), months)
 
     def _touched_months(self, updates: DataFrame) -> set[str]:
-        restated = self.read().join(updates, "claim_id", "left_semi")
+        restated = self.read().join(updates.select("claim_id").distinct(), "claim_id", "left_semi")
         days = restated.select("loss_date").union(updates.select("loss_date"))
         return {month for (month,) in days.select(storage_month()).distinct().collect()}
 

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its named outputs."""
 
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -18,8 +19,8 @@ FAIL = "FAIL"
 class Outputs:
     """Named tables and documents inside one folder.
 
-    Saving replaces the earlier output of that name, so a rerun never doubles rows. Nothing else in
-    the folder is touched.
+    Saving replaces the earlier output of that name, so a rerun never doubles rows. A hidden marker
+    records each name that was written here, and a path without one is never replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str] = ()) -> None:
@@ -104,10 +105,16 @@ class Outputs:
         self.write_note("verdict", {"verdict": PASS if passed else FAIL, **evidence})
 
     def _target(self, name: str) -> str:
-        path = self.path(name)
-        if self._inputs:
-            target = f"{files.qualified(self.spark, path)}/"
-            for source in self._inputs:
-                if source.startswith(target) or target.startswith(source):
-                    raise ValueError(f"The output {path} overlaps the input {source}")
+        """The path for output ``name``, once it is certain that nothing else would be replaced."""
+        path, marker = self.path(name), self.path(f".{name}.output")
+        if not re.fullmatch(r"\w[\w.=-]*", name):
+            raise ValueError(f"{name!r} can't be the name of an output")
+        target = f"{files.qualified(self.spark, path)}/" if self._inputs else path
+        for source in self._inputs:
+            if source.startswith(target) or target.startswith(source):
+                raise ValueError(f"The output {path} overlaps the input {source}")
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} exists and isn't an earlier output of these jobs")
+            files.write_note(self.spark, marker, {})
         return path

@@ -2,36 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lossrun.functions.claims import REFERRAL_SCORE, is_referred
 from lossrun.operators.duplicates import keep_first
-from lossrun.schemas import extended
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import DEFAULT_BATCHES, catch_up, stream_table
+from lossrun.streaming.runner import DEFAULT_BATCHES, batch_time, catch_up, stream_table
 
 
-def raise_alerts(feed: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write each batch's new alerts, and return every claim's alert.
+def new_alerts(feed: DataFrame) -> DataFrame:
+    """An update stream with each claim's first qualifying message, in the batch that brings it.
 
-    If files come out of order, an earlier message can follow the one that raised the alert. It is
-    then written with ``is_amendment``, so that readers update the alert instead of raising another.
+    If files come out of order, an earlier message can follow the one that raised the alert. It then
+    has ``is_amendment``, so that readers update the alert instead of raising another.
     """
-    reason = F.when(F.col("fraud_risk_score") >= REFERRAL_SCORE, "score").otherwise("large_loss")
-    qualifying = feed.where(is_referred()).select(
-        "claim_id", "message_id", "fraud_risk_score", "claim_amount", reason.alias("reason")
+    qualifying = feed.where(is_referred()).withColumn("seen_at", batch_time())
+    sighting = F.struct("message_id", "seen_at", "fraud_risk_score", "claim_amount")
+    claims = qualifying.groupBy("claim_id").agg(
+        F.min(sighting).alias("first"),
+        F.min("seen_at").alias("raised_at"),
+        F.max("seen_at").alias("now"),
+    )
+    by_score = F.col("first.fraud_risk_score") >= REFERRAL_SCORE
+    return claims.where(F.col("first.seen_at") == F.col("now")).select(
+        "claim_id",
+        "first.message_id",
+        "first.fraud_risk_score",
+        "first.claim_amount",
+        F.when(by_score, "score").otherwise("large_loss").alias("reason"),
+        (F.col("raised_at") < F.col("now")).alias("is_amendment"),
     )
-    log = BatchLog(outputs.within("alerts"), extended(qualifying.schema, is_amendment=T.BooleanType()))
 
-    def write_new(batch: DataFrame, number: int) -> None:
-        raised = log.read(before=number).groupBy("claim_id").agg(F.min("message_id").alias("raised_by"))
-        candidates = keep_first(batch, "claim_id", ["message_id"]).join(raised, "claim_id", "left")
-        news = candidates.where(F.isnull("raised_by") | (F.col("message_id") < F.col("raised_by")))
-        log.save(number, news.select(*qualifying.columns, F.isnotnull("raised_by").alias("is_amendment")))
 
-    catch_up(qualifying, outputs, write_new)
+def raise_alerts(feed: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write each batch's new alerts, and return every claim's alert."""
+    alerts = new_alerts(feed)
+    log = BatchLog(outputs.within("alerts"), alerts.schema)
+    catch_up(alerts, outputs, lambda batch, number: log.save(number, batch), "update")
     return keep_first(log.read(), "claim_id", ["message_id"]).drop("is_amendment")
 
 

@@ -21,9 +21,9 @@ class BatchLog:
         """Store the output of batch ``number`` and return the stored rows."""
         return self._outputs.save_table(f"batch={number}", rows, partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before batch ``before``."""
-        return self._rows([number for number in self._numbers() if before is None or number < before])
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._rows(self._numbers())
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch that was written to its end."""

@@ -4,54 +4,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.functions.logic import rows_of
+from lossrun.schemas import DATE, LONG, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import DEFAULT_BATCHES, catch_up, stream_table
+from lossrun.streaming.runner import DEFAULT_BATCHES, batch_time, catch_up, stream_table
 
 LATE_SECONDS = 86_400
 
+_COUNTS = ("messages", "claims", "late_messages")
+_DAYS = schema_of(change_date=DATE, **dict.fromkeys(_COUNTS, LONG), longest_delay_seconds=LONG)
 
-def daily_intake(feed: DataFrame) -> DataFrame:
-    """Each day's distinct messages and claims, and how late they came. Takes a stream or a batch.
 
-    A stream can't count distinct values, so each message gives one sighting of itself and one of its
-    claim on that day, and only first sightings are counted. There is no watermark, because no
-    message may be dropped for being late.
+def first_sightings(feed: DataFrame) -> DataFrame:
+    """An update stream with each message, and each claim on each day, in the batch that first has it.
+
+    This aggregates instead of calling ``dropDuplicates``, so that the rows of a very busy claim
+    collapse before the shuffle. There is no watermark: no message may be dropped for being late.
     """
     seconds = (F.col("received_at") - F.col("changed_at")).cast("decimal(24,6)")
-    sightings = rows_of(
+    message_and_claim = rows_of(
         [
             {"is_message": True, "id": F.col("message_id").cast("string")},
             {"is_message": False, "id": F.col("claim_id")},
         ]
     )
-    first_sightings = feed.select(
+    sightings = feed.select(
         F.to_date("changed_at").alias("change_date"),
         F.floor(seconds).cast("long").alias("delay"),
-        sightings,
-    ).dropDuplicates(["change_date", "is_message", "id"])
-    delay = F.when(F.col("is_message"), F.col("delay"))
-    return first_sightings.groupBy("change_date").agg(
-        F.count_if("is_message").alias("messages"),
-        F.count_if(~F.col("is_message")).alias("claims"),
-        F.count_if(delay > LATE_SECONDS).alias("late_messages"),
-        F.max(delay).alias("longest_delay_seconds"),
+        batch_time().alias("seen_at"),
+        message_and_claim,
+    )
+    is_new = F.min("seen_at") == F.max("seen_at")
+    return (
+        sightings.groupBy("change_date", "is_message", "id")
+        .agg(F.max("delay").alias("delay"), is_new.alias("is_new"))
+        .where("is_new")
     )
 
 
 def track_daily_intake(feed: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the daily figures after every batch of a stream, and return the last."""
-    days = daily_intake(feed)
-    log = BatchLog(outputs.within("daily_intake"), days.schema)
-    catch_up(days, outputs, lambda figures, number: log.save(number, figures.repartition(1)), "complete")
-    return log.read_last()
+    """Store what each batch adds to each day's messages and claims, and return the totals."""
+    additions = BatchLog(outputs.within("daily_intake"), _DAYS)
+    delay = F.when(F.col("is_message"), F.col("delay"))
+
+    def add_up(sightings: DataFrame, number: int) -> None:
+        days = sightings.groupBy("change_date").agg(
+            F.count_if("is_message").alias("messages"),
+            F.count_if(~F.col("is_message")).alias("claims"),
+            F.count_if(delay > LATE_SECONDS).alias("late_messages"),
+            F.max(delay).alias("longest_delay_seconds"),
+        )
+        additions.save(number, days)
+
+    catch_up(first_sightings(feed), outputs, add_up, "update")
+    longest = F.max("longest_delay_seconds").alias("longest_delay_seconds")
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    return additions.read().groupBy("change_date").agg(*totals, longest)
 
 
 def stream_daily_intake(
     spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Track daily feed activity by event time, without resent rows, and show how late it arrives."""
+    """Track daily feed activity by event time, without resent rows, and how late it arrives."""
     outputs = Outputs.for_job(spark, "stream_daily_intake", out)
     feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
     return track_daily_intake(feed, outputs)

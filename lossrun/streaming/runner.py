@@ -7,7 +7,8 @@ folder, it repeats at most the batch that was under way, and then goes on with t
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lossrun.session import temporary_settings
 from lossrun.sources import files
@@ -31,18 +32,23 @@ def stream_table(
     """The table as a stream, with its declared schema, that needs about ``batches`` to catch up.
 
     A folder is read where it lies, and files added to it later are picked up. A stream can't divide
-    a single file between batches, so such a table is first copied into parts, in order of its ids.
+    a single file between batches, so such a table is first copied into parts.
     """
     table, path = tables[name], tables.path(name)
-    files_per_batch = max(1, ceil(len(table.inputFiles()) / batches))
     if not files.is_folder(outputs.spark, path):
         if not outputs.is_complete("parts"):
-            outputs.write_table("parts", table.repartitionByRange(batches, table.columns[0]))
-        path = outputs.path("parts")
+            outputs.write_table("parts", table, rows_per_file=ceil(table.count() / batches))
+        table, path = outputs.read_table("parts", table.schema), outputs.path("parts")
+    files_per_batch = max(1, ceil(len(table.inputFiles()) / batches))
     reader = outputs.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def batch_time() -> Column:
+    """The time at which the row's batch was planned. A batch that is repeated keeps its time."""
+    return F.current_timestamp()
+
+
 def catch_up(
     stream: DataFrame,
     outputs: Outputs,

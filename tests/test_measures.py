@@ -13,6 +13,7 @@ from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ROLE_REGIONS, Calendar
 from lossrun.functions.arithmetic import ratio
 from lossrun.measures import MEASURES, Between, Context, Measure, rollup_levels, summarize
+from lossrun.operators.injection import DEFECT_PLAN
 from lossrun.specifications import specification
 from tests.builders import by_key, claim, star_of
 from tests.comparison import assert_meets_specification, assert_same_rows, connect, is_close
@@ -238,7 +239,7 @@ class BruteForce:
         (
             ("risk_band", "issue_type"),
             Context(
-                {"calendar_year": [2025, 2026], "issue_type": ["Whitespace", "Missing Region"]},
+                {"calendar_year": [2025, 2026], "issue_type": list(DEFECT_PLAN)[2:-1]},
                 role="Regional Manager",
                 date_role="settlement",
                 capacities=[20],

@@ -55,7 +55,8 @@ def test_a_group_is_cut_to_its_first_rows_before_the_shuffle(spark, sample_folde
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == windows > 0
 
 
-def test_the_copies_of_a_hot_key_stay_spread_over_the_tasks(spark):
+def test_the_copies_of_a_hot_key_stay_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr("lossrun.sources.sizing.BROADCAST_BYTES", 0)
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.format_string("C%d", F.col("id") % 9_000))
     rows = spark.range(24_000).select(F.col("id").alias("raw_row_id"), key.alias("claim_id"))
     shuffle_joins = {

@@ -92,13 +92,15 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     }
 
 
-@pytest.mark.parametrize("hot_keys", [0, 1, 1_000])
-def test_copies_are_counted_alike_for_hot_and_other_keys(spark, hot_keys):
+@pytest.mark.parametrize(("broadcast_bytes", "hot_keys"), [(0, 0), (0, 1), (0, 9), (1 << 20, 1)])
+def test_copies_are_counted_alike_on_every_route(spark, monkeypatch, broadcast_bytes, hot_keys):
+    monkeypatch.setattr("lossrun.sources.sizing.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("lossrun.operators.duplicates.HOT_KEYS", hot_keys)
     ids = ["hot"] * 20 + ["3", "3", "pair", "pair", "single", "", None, " "]
     extract = frame(spark, "claims_raw", [raw_row(n, claim_id=text) for n, text in enumerate(ids)])
     keys = [text or "" for text in ids]
     expected = {n: (Counter(keys)[key], keys.index(key)) for n, key in enumerate(keys)}
-    counted = with_copies(extract, hot_keys=hot_keys)
+    counted = with_copies(extract)
     assert by_key(counted, "raw_row_id", "copies", "first_row_id") == expected
 
 

@@ -64,6 +64,17 @@ def test_an_output_may_not_replace_an_input(spark, tmp_path):
     assert source.exists()
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    for rows in (3, 2):
+        assert outputs.save_table("own", spark.range(rows)).count() == rows
+    (tmp_path / "foreign").mkdir()
+    with pytest.raises(FileExistsError):
+        outputs.write_table("foreign", spark.range(1))
+    with pytest.raises(ValueError, match="name of an output"):
+        outputs.write_table("own/..", spark.range(1))
+
+
 def test_intermediates_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     folder = shared_folder(spark).removeprefix("file:")
