@@ -24,13 +24,16 @@ def estimated_size_percentiles(star: Star, size: int = QUANTILE_SKETCH_SIZE) ->
     Each region's month is sketched once, and the subtotals merge those sketches.
     """
     keys = ["region", "loss_month"]
-    priced = star.claims.dropna(subset=["claim_amount"]).withColumn("month", month_start("loss_date"))
+    dated = star.claims.withColumn("month", month_start("loss_date"))
+    priced = dated.dropna(subset=["claim_amount"])
     sketch = F.kll_sketch_agg_double(F.col("claim_amount").cast("double"), size).alias("sketch")
     cells = star.sum_by(priced, ["region", "month"], F.count("*").alias("claims"), sketch)
     merged = (
         spread_over_levels(cells.withColumn("loss_month", year_month("month")), cube_levels(keys))
         .groupBy("level", *keys)
-        .agg(F.sum("claims").alias("claims"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .agg(
+            F.sum("claims").alias("claims"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+        )
     )
     estimates = {
         name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
@@ -60,9 +63,10 @@ def estimated_policy_counts(star: Star, months: int = 12) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("policies"),
         )
     )
-    wanted = every_region(star).withColumn("month", each_month(star.calendar.start, star.calendar.as_of))
     return (
-        wanted.join(windows, ["region", "month"], "left")
+        every_region(star)
+        .withColumn("month", each_month(star.calendar.start, star.calendar.as_of))
+        .join(windows, ["region", "month"], "left")
         .fillna(0, ["claims", "policies"])
         .select("region", year_month("month").alias("loss_month"), "claims", "policies")
         .withColumn("claims_per_policy", ratio("claims", "policies"))

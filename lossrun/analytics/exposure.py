@@ -47,7 +47,9 @@ def top_segments(star: Star, count: int = 10) -> DataFrame:
         "portfolio_reserve": money_total(group_total("outstanding_reserve")),
     }
     order = [F.desc_nulls_last("total_incurred")]
-    top = top_per_group(segments.withColumns(totals), ["product_name"], order, count, "exposure_rank")
+    top = top_per_group(
+        segments.withColumns(totals), ["product_name"], order, count, "exposure_rank"
+    )
     return top.select(
         *segments.columns,
         "exposure_rank",
@@ -78,7 +80,9 @@ def waterfall(star: Star, by: str = "claim_type", amount: str = "total_incurred"
     )
 
 
-def claim_size_percentiles(star: Star, path: Sequence[str] = ("product", "claim_type")) -> DataFrame:
+def claim_size_percentiles(
+    star: Star, path: Sequence[str] = ("product", "claim_type")
+) -> DataFrame:
     """The exact median and 90th percentile of the claimed amount at each depth of ``path``."""
     amounts = star.claims_with(*path).select(*path, "claim_amount")
     percentiles = exact_percentiles(

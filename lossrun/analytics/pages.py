@@ -1,7 +1,7 @@
 """The data behind the eight report pages.
 
-A page has one row for its cards (breakdown ``total``) and one for each category of each chart. Every
-page function takes a ``Context`` for slicers and role, and ``within``, further keys such as
+A page has one row for its cards (breakdown ``total``) and one for each category of each chart.
+Every page function takes a ``Context`` for slicers and role, and ``within``, further keys such as
 ``role_name`` that split the whole page without another pass over the fact.
 """
 
@@ -48,7 +48,13 @@ _BREAKDOWN_KEYS: Mapping[str, Sequence[str]] = {
 }
 
 # The columns that can identify a row of a page, with their value on pages that lack them.
-_ROW_KEYS = {"breakdown": None, "category": None, "series": ALL, "metric": None, "capacity_pct": None}
+_ROW_KEYS = {
+    "breakdown": None,
+    "category": None,
+    "series": ALL,
+    "metric": None,
+    "capacity_pct": None,
+}
 
 
 def _page(
@@ -109,7 +115,9 @@ def claims_operations(
     return _page(star, context, within, breakdowns, measures)
 
 
-def risk_review(star: Star, context: Context | None = None, within: Sequence[str] = ()) -> DataFrame:
+def risk_review(
+    star: Star, context: Context | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Risk mix, referrals and the review queue's yield at each what-if capacity.
 
     The queue is that of the whole portfolio: slicers and roles show their part of it.
@@ -166,7 +174,10 @@ def regional(star: Star, context: Context | None = None, within: Sequence[str] =
         "large_loss_exposure",
     ]
     places = star.dimension(REGION).select(
-        F.lit("region").alias("breakdown"), F.col("region").alias("category"), "latitude", "longitude"
+        F.lit("region").alias("breakdown"),
+        F.col("region").alias("category"),
+        "latitude",
+        "longitude",
     )
     page = _page(star, context, within, ["region"], measures)
     mapped = page.join(broadcast_if_small(places), ["breakdown", "category"], "left")
@@ -219,9 +230,18 @@ def root_cause(star: Star, context: Context | None = None, within: Sequence[str]
     )
 
 
-def data_quality(star: Star, context: Context | None = None, within: Sequence[str] = ()) -> DataFrame:
+def data_quality(
+    star: Star, context: Context | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Issue counts, completeness and the quality score by issue and claim attributes."""
-    breakdowns = ["issue_type", "severity", "resolution", "ingestion_batch", "stage_group", "region"]
+    breakdowns = [
+        "issue_type",
+        "severity",
+        "resolution",
+        "ingestion_batch",
+        "stage_group",
+        "region",
+    ]
     measures = [
         "issues",
         "invalid_claims",

@@ -1,4 +1,4 @@
-"""The review queue and the risk score behind it. The score orders human review and proves nothing."""
+"""The review queue and its risk score, which orders human review and proves nothing."""
 
 from collections.abc import Sequence
 
@@ -63,8 +63,9 @@ def capacity_lift(claims: DataFrame, capacities: Sequence[int] = REVIEW_CAPACITI
 def score_positions(claims: DataFrame, places: int = 6) -> DataFrame:
     """Each scored claim's position and percentile from the bottom, and its rank from the top.
 
-    Both orders break ties by claim id, so one sort serves both: a claim's place from the top follows
-    from where its run of equal scores begins and ends. The score's type bounds the number of runs.
+    Both orders break ties by claim id, so one sort serves both: a claim's place from the top
+    follows from where its run of equal scores begins and ends. The score's type bounds the number
+    of runs.
     """
     order = [F.asc_nulls_last(SCORE_COLUMN), "claim_id"]
     numbered = global_position(claims.select("claim_id", SCORE_COLUMN), order).rows
@@ -106,7 +107,7 @@ def _score_ladder(star: Star) -> DataFrame:
 
 
 def threshold_curve(star: Star) -> DataFrame:
-    """Workload, precision, recall and needless reviews at every threshold, overall and by region."""
+    """Workload, precision, recall and needless reviews at each threshold, overall and by region."""
     needless = F.col("selected_claims") - F.col("captured_targets")
     non_targets = F.col("scored_claims") - F.col("all_targets")
     return _score_ladder(star).select(
@@ -144,10 +145,14 @@ def score_cutoffs(star: Star, capacities: Sequence[int] = REVIEW_CAPACITIES) ->
 
 
 def score_drift(claims: DataFrame) -> DataFrame:
-    """Each load batch's referral rate and population stability index against all earlier batches."""
+    """Each load batch's referral rate and population stability index against all earlier ones."""
     score_bin = clip(F.floor(F.col(SCORE_COLUMN) * SCORE_BINS / 100), 0, SCORE_BINS - 1)
     bins = {f"bin_{number}": F.count_if(F.col("bin") == number) for number in range(SCORE_BINS)}
-    counts = {"claims": F.count("*"), "referrals": F.count_if(is_set("fraud_referral_flag")), **bins}
+    counts = {
+        "claims": F.count("*"),
+        "referrals": F.count_if(is_set("fraud_referral_flag")),
+        **bins,
+    }
     earlier = Window.orderBy("ingestion_batch").rowsBetween(Window.unboundedPreceding, -1)
     batches = (
         claims.dropna(subset=[SCORE_COLUMN, "ingestion_batch"])

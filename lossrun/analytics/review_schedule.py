@@ -148,7 +148,9 @@ def _count_in_parts(
     starts = defaultdict(list)
     for stretch in stretches:
         starts[stretch.length].append(stretch.first)
-    part_length = first_match((start_of(n).isin(firsts), n // parts) for n, firsts in starts.items())
+    part_length = first_match(
+        (start_of(n).isin(firsts), n // parts) for n, firsts in starts.items()
+    )
     counts = (
         queue.where(position.between(min(stretches).first, max(stretches).last))
         .withColumn("length", part_length)

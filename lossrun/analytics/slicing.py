@@ -73,8 +73,9 @@ def slicer_choices(star: Star) -> DataFrame:
         )
         for dimension in DIMENSIONS
     ]
-    each = each_month(star.calendar.start, star.calendar.as_of).alias("month")
-    months = star.spark.range(1, numPartitions=1).select(each).select(
+    first_days = each_month(star.calendar.start, star.calendar.as_of).alias("month")
+    calendar = star.spark.range(1, numPartitions=1).select(first_days)
+    months = calendar.select(
         F.lit("month").alias("slicer"),
         month_index("month").cast("long").alias("key"),
         year_month("month").alias("label"),
@@ -87,7 +88,9 @@ def slicer_choices(star: Star) -> DataFrame:
     return (
         union_all([*members, months])
         .join(counts, ["slicer", "key"], "left")
-        .select("slicer", "label", position.alias("display_position"), or_zero("count").alias("claims"))
+        .select(
+            "slicer", "label", position.alias("display_position"), or_zero("count").alias("claims")
+        )
     )
 
 
@@ -116,7 +119,9 @@ def hierarchy_subtotals(star: Star, path: Sequence[str] = HIERARCHY) -> DataFram
     return subtotals.withColumnRenamed("level", "depth")
 
 
-def decompose(star: Star, metric: str, path: Sequence[str] = ("product", "claim_type")) -> DataFrame:
+def decompose(
+    star: Star, metric: str, path: Sequence[str] = ("product", "claim_type")
+) -> DataFrame:
     """A selectable metric at each depth of a drill path."""
     value = {"metric_value": "selected_metric_value"}
     tree = summarize(star, value, rollup_levels(path), Context(metric=metric))

@@ -84,7 +84,7 @@ _DERIVATIONS = {
     "risk_key": "The band of fraud_risk_score.",
     "reserve_amount": "The unpaid part of approved_amount with an uplift, while the claim is open.",
     "total_incurred": "paid_amount plus reserve_amount.",
-    "fraud_risk_score": "A weighted rule on delay, history, cause, size, channel, tenure and region.",
+    "fraud_risk_score": "Weights on delay, history, cause, size, channel, tenure and region.",
     "fraud_referral_flag": "Limits on fraud_risk_score, lower for a large loss.",
     "sla_target_days": "Set by claim_complexity.",
     "settlement_days": "settlement_date minus report_date.",

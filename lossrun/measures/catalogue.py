@@ -84,7 +84,7 @@ def _yearly_growth(measure: str) -> Formula:
 
 
 def peer_index(formula: Formula) -> Formula:
-    """The row's figure over that of all handlers, pooled, under the row's other keys and filters."""
+    """The row's figure over that of all handlers, pooled, under its other keys and filters."""
     return lambda totals: ratio(formula(totals), formula(totals.over(Scope.ALL_HANDLERS)))
 
 
@@ -212,7 +212,9 @@ _REVIEW = (
     Measure("targets", "Synthetic Target Events", _total("targets")),
     Measure("review_precision", "Review Precision", _per("captured", "selected")),
     Measure("target_recall", "Synthetic Target Recall", _per("captured", "targets")),
-    Measure("non_target_review_rate", "Non-Target Review Rate", _complement(_of("review_precision"))),
+    Measure(
+        "non_target_review_rate", "Non-Target Review Rate", _complement(_of("review_precision"))
+    ),
     Measure("review_workload", "Review Workload", _of("selected_claims")),
     Measure("base_target_rate", "Base Synthetic Target Rate", _per("targets", "claims")),
     Measure("lift_vs_random", "Lift vs Random Review", _review_lift),

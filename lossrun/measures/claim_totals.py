@@ -188,7 +188,7 @@ def amount_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The exact percentiles of the claimed amount."""
     keys = keys_of(levels)
     claims = totals.context.select(star, star.claims, keys)
-    amounts = spread_over_levels(claims.select(*keys, F.col("claim_amount").alias("_amount")), levels)
+    amounts = spread_over_levels(claims.select(*keys, claims.claim_amount.alias("_amount")), levels)
     wanted = totals.wanted(AMOUNT_PERCENTILES)
     fractions = {total_name(name): AMOUNT_PERCENTILES[name] for name in wanted}
     return exact_percentiles(amounts, ["level", *keys], "_amount", fractions).drop("value_count")

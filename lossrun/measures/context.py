@@ -91,7 +91,11 @@ class Context:
         return {name: choice for name, choice in self.filters.items() if name in attributes}
 
     def select(
-        self, star: Star, rows: DataFrame, attributes: Iterable[str], postponed: Collection[str] = ()
+        self,
+        star: Star,
+        rows: DataFrame,
+        attributes: Iterable[str],
+        postponed: Collection[str] = (),
     ) -> DataFrame:
         """The visible rows that pass the filters, with ``attributes`` added.
 
@@ -129,7 +133,7 @@ def stored_attributes(attributes: Iterable[str]) -> list[str]:
 
 
 def _date_span(attribute: str, choice: Collection[Any] | Between) -> tuple[date, date] | None:
-    """Dates that enclose a choice of years or months. Parquet can skip data by these, not by labels."""
+    """Dates that enclose a choice of years or months, by which Parquet can skip data."""
     values = [choice.first, choice.last] if isinstance(choice, Between) else list(choice)
     periods = [re.fullmatch(r"([12]\d{3})(?:-(0[1-9]|1[0-2]))?", str(value)) for value in values]
     if attribute not in ("calendar_year", "year_month") or not periods or not all(periods):

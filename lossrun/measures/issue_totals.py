@@ -1,4 +1,4 @@
-"""Totals over the issue log. An issue takes its claim's attributes; a claim never takes an issue's."""
+"""Totals over the issue log. An issue takes its claim's attributes, never the other way."""
 
 from collections.abc import Collection, Iterable
 

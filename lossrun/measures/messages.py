@@ -8,7 +8,7 @@ from lossrun.config import AGED_DAYS
 RISE = "▲"
 FALL = "▼"
 
-# Differences beyond this decimal place come from floating point, and must not decide a sign or a tie.
+# Digits beyond this place come from floating point, and must not decide a sign or a tie.
 _TRUSTED_PLACES = 10
 
 

@@ -177,5 +177,7 @@ class Totals:
 
     def wanted(self, among: Collection[str], *scopes: Scope) -> list[str]:
         """Those of ``among`` that were asked for in the scopes, by default in the current one."""
-        asked = {name for scope in scopes or [Scope.CURRENT] for name in self.requested.get(scope, [])}
+        asked = {
+            name for scope in scopes or [Scope.CURRENT] for name in self.requested.get(scope, [])
+        }
         return [name for name in among if name in asked]

@@ -27,7 +27,7 @@ def _tokens(inputs: Mapping[str, Column]) -> Column:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. It has no ``effects`` if the outcome never varied, and predicts ``constant``."""
+    """A fitted model. If the outcome never varied it lacks ``effects`` and gives ``constant``."""
 
     inputs: Mapping[str, Column]
     effects: PipelineModel | None

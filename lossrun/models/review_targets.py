@@ -32,9 +32,12 @@ def _with_outcome(claims: DataFrame) -> DataFrame:
 
 
 def fit_target_model(claims: DataFrame) -> AdditiveModel:
-    """A logistic model of the review outcome, from facts that are known when a claim is reported."""
+    """A logistic model of the review outcome, from facts known when a claim is reported."""
     inputs = {
-        **{key: F.col(key) for key in ("product_key", "region_key", "claim_type_key", "channel_key")},
+        **{
+            key: F.col(key)
+            for key in ("product_key", "region_key", "claim_type_key", "channel_key")
+        },
         "is_large_loss": is_large_loss(),
         "delay_step": F.floor(clip(F.col("reporting_delay_days"), 0, LONGEST_TELLING_DELAY) / 3),
         "prior_claims": clip(F.col("prior_claims_count"), 0, PRIOR_CLAIMS_CAP),

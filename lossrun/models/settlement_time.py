@@ -29,7 +29,7 @@ def fit_settlement_model(claims: DataFrame) -> AdditiveModel:
 
 
 def forecast_newer_claims(claims: DataFrame, since: date) -> DataFrame:
-    """Each claim reported from ``since`` on, with its expected days and whether they miss its target."""
+    """Each claim reported from ``since`` on, with its expected days set against its target."""
     is_newer = F.col("report_date") >= since
     model = fit_settlement_model(claims.where(~is_newer))
     days = clip(F.expm1("log_days"), lowest=0.0)

@@ -83,7 +83,9 @@ def build_fact(screened: DataFrame) -> DataFrame:
     return with_stage_days(with_date_keys(published)).select(*CLEAN_FACT.names)
 
 
-def repair_by_rule(extract: DataFrame, vocabularies: Vocabularies, as_of: date = AS_OF) -> DataFrame:
+def repair_by_rule(
+    extract: DataFrame, vocabularies: Vocabularies, as_of: date = AS_OF
+) -> DataFrame:
     """Every extract row with governed labels, its ``outcome`` and its ``failed_rules``.
 
     A label is respelt if possible and otherwise taken from its key. Amounts and dates can't be

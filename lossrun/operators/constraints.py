@@ -82,7 +82,9 @@ def count_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
         *[("unique", name, repeated & F.isnotnull(name)) for name in constraints.unique],
     ]
     counts = [
-        rows.groupBy(name).count().select(_report([(kind, name, or_zero(sum_where(test, "count")))]))
+        rows.groupBy(name).count().select(
+            _report([(kind, name, or_zero(sum_where(test, "count")))])
+        )
         for kind, name, test in keys
     ]
     if broken:

@@ -52,7 +52,8 @@ def row_changes(corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each row named: ``is_removed``, and ``patches``, the winning entry for each column."""
     patched_column = F.when(~_is_removal(), F.col("column_name")).alias("patched_column")
     value = F.col("corrected_value")
-    patch = F.struct("correction_id", F.when(value != EMPTY_CELL, value).otherwise("").alias("text"))
+    text = F.when(value != EMPTY_CELL, value).otherwise("")
+    patch = F.struct("correction_id", text.alias("text"))
     cells = (
         corrections.where(_is_removal() | F.col("column_name").isin(list(columns)))
         .groupBy("raw_row_id", patched_column)
@@ -69,7 +70,8 @@ def patch_cells(extract: DataFrame, corrections: DataFrame, columns: Sequence[st
     """All rows, with ``columns`` patched, and ``is_removed`` on those listed as duplicates."""
     changed = extract.join(row_changes(corrections, columns), "raw_row_id", "left")
     patched = {name: F.coalesce(f"patches.`{name}`.text", name) for name in columns}
-    return changed.withColumns({**patched, "is_removed": holds(F.col("is_removed"))}).drop("patches")
+    is_removed = holds(F.col("is_removed"))
+    return changed.withColumns({**patched, "is_removed": is_removed}).drop("patches")
 
 
 def apply_corrections(extract: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def verify_manifest(
 
 
 def with_issue_ids(entries: DataFrame) -> DataFrame:
-    """Add ``issue_id``, which counts the confirmed entries in order of entry; null for the others."""
+    """Add ``issue_id``, which counts the confirmed entries in order of entry; else null."""
     numbered = global_position(entries, [F.desc("confirmed"), "correction_id"]).rows
     issue_id = F.when(F.col("confirmed"), F.format_string("DQ-%05d", "position"))
     return numbered.withColumn("issue_id", issue_id).drop("position")

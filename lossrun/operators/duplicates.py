@@ -64,7 +64,7 @@ def with_copies(
 
 
 def _join_around_hot_keys(rows: DataFrame, repeats: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The hottest keys' rows are answered by broadcast, and cross the shuffle scattered by row id."""
+    """Hot keys' rows are answered by broadcast, and cross the shuffle scattered by row id."""
     hot = repeats.orderBy(F.desc("_repeat.copies"), "_key").limit(HOT_KEYS).toDF("_hot_key", "_hot")
     route = F.when(F.isnull("_hot"), or_empty(key)).otherwise(F.col(row_id).cast("string"))
     return (
@@ -85,7 +85,9 @@ def with_later_copy_flag(rows: DataFrame, among: Column | None = None) -> DataFr
     return counted.withColumn("is_later_copy", is_later).drop("copies", "first_row_id")
 
 
-def flag_duplicates(rows: DataFrame, key: str = "claim_id", row_id: str = "raw_row_id") -> DataFrame:
+def flag_duplicates(
+    rows: DataFrame, key: str = "claim_id", row_id: str = "raw_row_id"
+) -> DataFrame:
     """Keep all rows, and add ``duplicate_row_count`` and ``duplicate_flag`` to every copy."""
     return with_copies(rows, key=key, row_id=row_id).select(
         *rows.columns,

@@ -86,10 +86,10 @@ def with_prior_claims(
     """
     order = order or [F.asc_nulls_last("loss_date"), "claim_id"]
     insured = claims.where(F.isnotnull("policy_id"))
-    earliest = first_per_group(insured, ["policy_id"], order, cap, "_nth").select("claim_id", "_nth")
+    earliest = first_per_group(insured, ["policy_id"], order, cap, "_nth")
     unranked = F.when(F.isnull("policy_id"), 0).otherwise(cap)
     return (
-        claims.join(earliest, "claim_id", "left")
+        claims.join(earliest.select("claim_id", "_nth"), "claim_id", "left")
         .withColumn("prior_claims_count", F.coalesce(F.col("_nth") - 1, unranked))
         .drop("_nth")
     )

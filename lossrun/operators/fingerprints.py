@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row with the table's ``row_count`` and ``fingerprint``, from a scan without a shuffle of rows.
+    """One row with the table's ``row_count`` and ``fingerprint``, from a single scan.
 
     Row hashes are added up exactly; with XOR, two copies of a row would cancel out. The hash passes
     over nulls, so each cell is followed by a marker that says whether it is null. This shows

@@ -70,7 +70,9 @@ def with_grand_totals(copies: DataFrame, levels: Levels) -> DataFrame:
         return copies
     captions = [F.lit(ALL).alias(key) for key in keys_of(levels)]
     single_row = copies.sparkSession.range(1, numPartitions=1)
-    return union_all([copies, single_row.select(F.explode(F.lit(numbers)).alias("level"), *captions)])
+    return union_all(
+        [copies, single_row.select(F.explode(F.lit(numbers)).alias("level"), *captions)]
+    )
 
 
 def group_total(value: ColumnOrName, within: Sequence[str] = ()) -> Column:

@@ -39,7 +39,7 @@ DEFECT_PLAN = {
 
 
 class Injection(NamedTuple):
-    """An extract before and after the planting, and the manifest that leads back from the latter."""
+    """An extract before and after the planting, and the manifest that undoes it."""
 
     clean: DataFrame
     corrupted: DataFrame
@@ -78,12 +78,15 @@ def inject_defects(
     rules = cell_rules(vocabularies, as_of)
     columns = {**{rule.issue_type: rule.column for rule in rules}, DUPLICATE_ROW: "claim_id"}
     planned = clean.withColumn(
-        "issue_type", first_match((row_id <= end, name) for name, end in zip(plan, ends, strict=True))
+        "issue_type", first_match(
+            (row_id <= end, name) for name, end in zip(plan, ends, strict=True)
+        )
     ).withColumns(
         {
             "column_name": look_up(issue_type, columns, "string"),
             "spoilt": first_match(
-                (issue_type == name, text) for name, text in _spoilt_cells(vocabularies, as_of).items()
+                (issue_type == name, text)
+                for name, text in _spoilt_cells(vocabularies, as_of).items()
             ),
         }
     )
@@ -116,12 +119,16 @@ def inject_defects(
 def _spoilt_cells(vocabularies: Vocabularies, as_of: date) -> dict[str, Column]:
     """The text that gives a sound row each defect and no other."""
     spread = F.col("raw_row_id")
-    alias = look_up(F.col("region"), {meant: alias for alias, meant in LABEL_ALIASES.items()}, "string")
+    alias = look_up(
+        F.col("region"), {meant: alias for alias, meant in LABEL_ALIASES.items()}, "string"
+    )
 
     def variant(vocabulary: Vocabulary, *preferred: Column) -> Column:
         label = F.col(vocabulary.dimension.label)
         spellings = [*preferred, F.lower(label), F.upper(label), F.concat(label, F.lit("?"))]
-        return first_match((text.isNotNull() & ~vocabulary.has_label(text), text) for text in spellings)
+        return first_match(
+            (text.isNotNull() & ~vocabulary.has_label(text), text) for text in spellings
+        )
 
     early_report = F.date_sub(typed("loss_date"), (spread % 5 + 1).cast("int"))
     late_settlement = F.date_add(F.lit(as_of), (spread % 90 + 1).cast("int"))

@@ -56,7 +56,7 @@ def failed_checks(claims: DataFrame) -> DataFrame:
 
 
 def find_orphans(star: Star) -> DataFrame:
-    """Each key value of the fact, null included, that its dimension lacks, with its claims and cost.
+    """Each key value, null included, that its dimension lacks, with its claims and cost.
 
     Claims without any such key are filtered out during the scan, and only the rest are shuffled.
     """
@@ -108,13 +108,15 @@ def reconcile_metrics(published: DataFrame, recomputed: DataFrame) -> DataFrame:
 
     both = listed(published, "published").join(listed(recomputed, "recomputed"), "metric")
     before, after = F.col("published"), F.col("recomputed")
-    allowed = F.greatest(F.abs(before) * METRIC_RELATIVE_TOLERANCE, F.lit(METRIC_ABSOLUTE_TOLERANCE))
+    allowed = F.greatest(
+        F.abs(before) * METRIC_RELATIVE_TOLERANCE, F.lit(METRIC_ABSOLUTE_TOLERANCE)
+    )
     agree = F.coalesce(F.abs(before - after) <= allowed, before.eqNullSafe(after))
     return both.withColumns({"allowed_difference": allowed, "reconciled": agree})
 
 
 def is_usual_issue_rate(issues: ColumnOrName, claims: ColumnOrName) -> Column:
-    """True if there are claims, and issues per claim lie in the expected range; exact at its ends."""
+    """True if there are claims, and issues per claim lie in the expected range, ends included."""
     lowest, highest = (column(claims) * percent for percent in EXPECTED_ISSUE_PERCENT)
     return (column(claims) > 0) & (100 * column(issues)).between(lowest, highest)
 

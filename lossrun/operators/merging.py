@@ -16,7 +16,7 @@ STORED_FACT = extended(FACT_CLAIMS, first_load=TEXT, last_load=TEXT)
 
 
 def split_admissible(extract: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Each claim's first valid row as a typed fact row, and the invalid rows with ``failed_rules``."""
+    """Each claim's first valid row, typed, and the invalid rows with their ``failed_rules``."""
     judged = computed_once(extract, {"failed_rules": names_where(admission_failures(as_of))})
     is_valid = F.col("failed_rules") == ""
     first = keep_first(judged.where(is_valid), "claim_id", ["raw_row_id"])
@@ -29,7 +29,7 @@ def stamp_load(claims: DataFrame, load: str) -> DataFrame:
 
 
 def replace_claims(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored claims that aren't restated, and all updates. A restated claim keeps ``first_load``."""
+    """The stored claims that aren't restated, and all updates, which keep their ``first_load``."""
     origins = stored.select("claim_id", F.col("first_load").alias("stored_load"))
     restated = updates.join(origins, "claim_id", "left").withColumn(
         "first_load", F.coalesce("stored_load", "first_load")

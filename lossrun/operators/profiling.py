@@ -157,7 +157,7 @@ def _observe(name: str, table: DataFrame) -> DataFrame:
 
 
 def describe_delivery(extract: DataFrame, corrections: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """One row on an extract and its manifest: their sizes, the issue rate and the span of losses."""
+    """One row on an extract and its manifest: their sizes, issue rate and span of losses."""
     loss = typed("loss_date")
     rows = extract.agg(
         F.count("*").alias("raw_rows"),
@@ -205,9 +205,14 @@ def summarize_validation(extract: DataFrame, entries: DataFrame) -> DataFrame:
     }
     breakdowns = (
         entries.where(confirmed)
-        .select(F.col("issue_type").alias("issues_by_type"), F.col("severity").alias("issues_by_severity"))
+        .select(
+            F.col("issue_type").alias("issues_by_type"),
+            F.col("severity").alias("issues_by_severity"),
+        )
         .unpivot([], None, "metric", "label")
         .groupBy("metric", "label")
         .agg(rows.cast("double").alias("metric_value"))
     )
-    return union_all([extract.select(overall(of_extract)), entries.select(overall(of_manifest)), breakdowns])
+    return union_all(
+        [extract.select(overall(of_extract)), entries.select(overall(of_manifest)), breakdowns]
+    )

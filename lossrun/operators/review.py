@@ -1,7 +1,8 @@
 """Choosing the top share of the portfolio by risk score, without sorting the portfolio.
 
-A score has two decimals and three whole digits, so a count of claims by score is small at any scale.
-It shows at which score a capacity runs out. Only the claims tied at that score have to be ranked.
+A score has two decimals and three whole digits, so a count of claims by score is small at any
+scale. It shows at which score a capacity runs out. Only the claims tied at that score have to be
+ranked.
 """
 
 from bisect import bisect_left

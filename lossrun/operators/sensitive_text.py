@@ -1,4 +1,4 @@
-"""Finding text that must not be published. Findings are named; the text itself is never returned."""
+"""Finding text that must not be published. The text itself is never returned."""
 
 from collections.abc import Sequence
 
@@ -18,7 +18,10 @@ CREDENTIAL = r"(?:ghp_|sk-)[A-Za-z0-9]{20}|github_pat_[A-Za-z0-9_]{20}"
 
 
 def scan_text(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], terms: Sequence[str] = DENIED_TERMS
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    terms: Sequence[str] = DENIED_TERMS,
 ) -> DataFrame:
     """One row for each distinct ``keys`` and kind of ``finding`` anywhere in the text columns."""
     texts = [F.col(name) for name in columns]

@@ -68,7 +68,10 @@ class Star:
 
     def all_dimensions(self) -> dict[str, DataFrame]:
         """The calendar and the nine other dimensions, by table name."""
-        return {"dim_date": self.days(), **{each.table: self.dimension(each) for each in DIMENSIONS}}
+        return {
+            "dim_date": self.days(),
+            **{each.table: self.dimension(each) for each in DIMENSIONS},
+        }
 
     def describe(self, rows: DataFrame, attributes: Iterable[str], how: str = "left") -> DataFrame:
         """Add dimension attributes to rows that carry the keys, joining only the dimensions needed.

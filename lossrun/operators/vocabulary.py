@@ -65,7 +65,7 @@ Vocabularies = Mapping[str, Vocabulary]
 def load_vocabularies(
     tables: Mapping[str, DataFrame], dimensions: Iterable[Dimension]
 ) -> Vocabularies:
-    """Read the dimensions' members in one job. A list too long to be governed by hand is refused."""
+    """Read the dimensions' members in one job. A list too long to govern by hand is refused."""
     by_label = {dimension.label: dimension for dimension in dimensions}
     listed = union_all(
         tables[dimension.table].select(

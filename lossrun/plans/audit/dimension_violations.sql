@@ -21,8 +21,10 @@ SELECT table_name, 'primary_key' AS constraint_type, key_name AS column_name,
     count(*) FILTER (key IS NULL OR same_key > 1) AS violations FROM counted GROUP BY ALL
 UNION ALL SELECT table_name, 'unique', label_name, count(*) FILTER (same_label > 1)
     FROM counted GROUP BY ALL
-UNION ALL SELECT table_name, 'not_null', label_name, count(*) - count(label) FROM counted GROUP BY ALL
-UNION ALL SELECT 'dim_product', 'not_null', 'portfolio', count(*) - count(portfolio) FROM dim_product
+UNION ALL SELECT table_name, 'not_null', label_name, count(*) - count(label)
+    FROM counted GROUP BY ALL
+UNION ALL SELECT 'dim_product', 'not_null', 'portfolio', count(*) - count(portfolio)
+    FROM dim_product
 UNION ALL SELECT 'dim_claim_type', 'not_null', 'cause_group', count(*) - count(cause_group)
     FROM dim_claim_type
 UNION ALL SELECT 'dim_handler', 'not_null', 'team', count(*) - count(team) FROM dim_handler

@@ -51,13 +51,13 @@ def write_release_checks(star: Star, outputs: Outputs) -> DataFrame:
 def data_qa_report(
     spark: SparkSession, folder: str, out: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Run the release checks on the fact and issue log, and record each verdict with its evidence."""
+    """Run the release checks on the fact and issue log, and record verdicts with evidence."""
     star = Star.open(spark, folder, Calendar(min(DEFAULT_CALENDAR.start, as_of), as_of))
     return write_release_checks(star, Outputs.for_job(spark, "data_qa_report", out))
 
 
 def metric_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Compare ten published metrics with the same figures recomputed from the exported CSV files."""
+    """Compare ten published metrics with the same figures recomputed from exported CSV files."""
     tables = Tables(spark, folder)
     outputs = Outputs.for_job(spark, "metric_reconciliation", out)
 
@@ -70,7 +70,9 @@ def metric_reconciliation(spark: SparkSession, folder: str, out: str | None = No
         partial(exported, "fact_claims"),
         partial(exported, "quality_issues"),
     )
-    files = Star({"fact_claims": claims, "quality_issues": issues, "dim_status": tables["dim_status"]})
+    files = Star(
+        {"fact_claims": claims, "quality_issues": issues, "dim_status": tables["dim_status"]}
+    )
     compared = reconcile_metrics(published, snapshot(files).select(*HEADLINE_METRICS))
     report = outputs.save_json("reconciliation", compared)
     unreconciled = sorted(row.metric for row in report.where(~F.col("reconciled")).collect())
@@ -95,6 +97,8 @@ def rebuild_fingerprints(spark: SparkSession, folder: str, out: str | None = Non
             after.alias("fingerprint_after"),
         )
 
-    digests = run_together(spark, *[partial(before_and_after, name) for name in FINGERPRINTED_TABLES])
+    digests = run_together(
+        spark, *[partial(before_and_after, name) for name in FINGERPRINTED_TABLES]
+    )
     is_stable = F.col("fingerprint_before") == F.col("fingerprint_after")
     return outputs.save_json("fingerprints", union_all(digests).withColumn("stable", is_stable))

@@ -51,7 +51,9 @@ def screen_and_report(
 ) -> DataFrame:
     """Store every row's fate, the held-back claims and the stray corrections; return the first."""
     claim_types = load_vocabularies(dimensions, [CLAIM_TYPE])["claim_type"]
-    screened = outputs.save_table(SCREENED_ROWS, screen_extract(extract, corrections, claim_types, as_of))
+    screened = outputs.save_table(
+        SCREENED_ROWS, screen_extract(extract, corrections, claim_types, as_of)
+    )
     stray = corrections_without_target(corrections, screened, text_columns(extract))
     fates = [F.count_if(F.col("disposition") == fate) for fate in (PUBLISHED, HELD_BACK)]
     (published, held_back), strays, _ = run_together(
@@ -77,7 +79,7 @@ def build_from_delivery(
     as_of: date = AS_OF,
     gate: Gate = LENIENT,
 ) -> DataFrame:
-    """Build the fact from delivered CSV files, write it as CSV to ``fact_claims``, and return it."""
+    """Build the fact from delivered CSV files, write it as CSV to ``fact_claims`` and return it."""
     extract, corrections = delivery.read(spark)
     outputs = Outputs(spark, out, inputs=delivery)
     tables = Tables(spark, dimensions)

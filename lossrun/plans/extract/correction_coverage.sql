@@ -7,6 +7,7 @@ SELECT
     logged - matched AS undetected,
     matched / nullif(detected, 0) AS coverage
 FROM (SELECT raw_row_id, column_name, issue_type, true AS found FROM (${detect_issues}))
-FULL JOIN (SELECT DISTINCT raw_row_id, column_name, issue_type, true AS listed FROM claim_corrections)
+FULL JOIN (SELECT DISTINCT raw_row_id, column_name, issue_type, true AS listed
+    FROM claim_corrections)
     USING (raw_row_id, column_name, issue_type)
 GROUP BY issue_type

@@ -70,10 +70,10 @@ def raw_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def typed_csv_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the extract as CSV and load it with the fact's types, counting the unreadable cells."""
+    """Export the extract as CSV and load it with the fact's types, counting unreadable cells."""
     outputs = Outputs.for_job(spark, "typed_csv_load", out)
-    extract = read_typed_csv(spark, export_csv(Tables(spark, folder), "claims_raw", outputs), CLAIMS_RAW)
-    cells = extract.select("raw_row_id", *FACT_CLAIMS.names)
+    path = export_csv(Tables(spark, folder), "claims_raw", outputs)
+    cells = read_typed_csv(spark, path, CLAIMS_RAW).select("raw_row_id", *FACT_CLAIMS.names)
     return coerce_types(cells, FACT_CLAIMS, count_as="unreadable_cells")
 
 

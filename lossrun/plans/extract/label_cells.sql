@@ -1,6 +1,7 @@
 -- Each category cell of the extract, with the label that its text means and that its key names.
 WITH members AS (
-    SELECT column_name, map(list(key), list(label)) AS by_keys FROM (${governed_labels}) GROUP BY ALL
+    SELECT column_name, map(list(key), list(label)) AS by_keys
+        FROM (${governed_labels}) GROUP BY ALL
 ), spellings AS (
     SELECT column_name, map(list(spelling), list(label)) AS by_spellings
     FROM (${label_spellings})

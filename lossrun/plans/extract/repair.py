@@ -52,8 +52,8 @@ def restore_labels(spark: SparkSession, folder: str, out: str | None = None) ->
 def rule_based_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Repair an extract that has no manifest: fix labels, quarantine the unfixable, drop repeats.
 
-    One write sorts the rows into the subfolders ``usable`` (clean and repaired), ``quarantined`` and
-    ``duplicate`` of ``rows``.
+    One write sorts the rows into the subfolders ``usable`` (clean and repaired), ``quarantined``
+    and ``duplicate`` of ``rows``.
     """
     tables = Tables(spark, folder)
     vocabularies = load_vocabularies(tables, CATEGORY_DIMENSIONS)

@@ -70,7 +70,9 @@ def validate_delivery(
     extract, corrections = delivery.read(spark)
     outputs = Outputs(spark, out, inputs=delivery)
     # Validation reads a few columns twice, and parsing the CSV again would cost more than a copy.
-    cells = materialize(extract.select("raw_row_id", *defects.columns_to_verify(extract, corrections)))
+    cells = materialize(
+        extract.select("raw_row_id", *defects.columns_to_verify(extract, corrections))
+    )
     entries = write_issue_log(cells, corrections, Tables(spark, dimensions), outputs, as_of)
     return entries.select(
         "correction_id", "claim_id", "issue_type", "severity", "confirmed", "issue_id"
@@ -85,7 +87,7 @@ def extract_validation(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def validation_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Summarize a validation for later stages: rows, duplicates, detection rate and issue counts."""
+    """Summarize a validation for later stages: rows, duplicates, detection rate and issues."""
     tables = Tables(spark, folder)
     extract = tables["claims_raw"]
     verified = defects.verify_manifest(extract, tables["claim_corrections"], _rules(tables))

@@ -7,7 +7,8 @@ SELECT
     )::DECIMAL(18, 2) AS reserve_amount,
     (paid + reserve_amount)::DECIMAL(18, 2) AS total_incurred
 FROM (
-    SELECT claim_id, folded_claim_status, coalesce(COLUMNS('^(.*)_amount$'), 0)::DECIMAL(28, 2) AS '\1'
+    SELECT claim_id, folded_claim_status, coalesce(COLUMNS('^(.*)_amount$'), 0)::DECIMAL(28, 2)
+        AS '\1'
     FROM (${latest_messages})
 )
 JOIN (${severity_and_complexity}) USING (claim_id)

@@ -24,7 +24,8 @@ def _vocabularies(spark: SparkSession, folder: str) -> Vocabularies:
 
 def severity_and_complexity(spark: SparkSession, folder: str) -> DataFrame:
     """Grade each incoming claim by size and by handling complexity."""
-    graded = enrichment.with_complexity(enrichment.with_severity_band(_current_claims(spark, folder)))
+    claims = _current_claims(spark, folder)
+    graded = enrichment.with_complexity(enrichment.with_severity_band(claims))
     return graded.select("claim_id", "severity_band", "complexity_points", "claim_complexity")
 
 
@@ -87,7 +88,9 @@ def risk_triage(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the labels of incoming claims with the dimensions' keys."""
-    keyed = enrichment.with_dimension_keys(_current_claims(spark, folder), _vocabularies(spark, folder))
+    keyed = enrichment.with_dimension_keys(
+        _current_claims(spark, folder), _vocabularies(spark, folder)
+    )
     return keyed.select("claim_id", *[each.key for each in (*LABELLED_DIMENSIONS, SEVERITY, RISK)])
 
 

@@ -9,7 +9,8 @@ SELECT
         AS claim_type_key,
     (SELECT key FROM spellings WHERE column_name = 'channel' AND spelling = folded_channel)
         AS channel_key,
-    (SELECT key FROM spellings WHERE column_name = 'claim_status' AND spelling = folded_claim_status)
+    (SELECT key FROM spellings WHERE column_name = 'claim_status'
+        AND spelling = folded_claim_status)
         AS status_key,
     list_position(['Low', 'Moderate', 'High', 'Large Loss'], severity_band) AS severity_key,
     list_position(['Low', 'Moderate', 'High', 'Critical'], risk_band) AS risk_key

@@ -7,7 +7,7 @@ SELECT
     avg(month_end - report_date) AS average_open_age
 FROM (
     SELECT DISTINCT region, last_day(calendar_date) AS month_end
-    FROM (${regions_and_total}), (${calendar_days})
+    FROM (${region_days})
 ) AS month_ends
 LEFT JOIN (
     SELECT

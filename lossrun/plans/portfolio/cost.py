@@ -33,7 +33,7 @@ def severity_relativities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def root_cause_drill(spark: SparkSession, folder: str) -> DataFrame:
-    """Drill, one dimension at a time, to the segment that adds most to the rise in incurred cost."""
+    """Drill, one dimension at a time, to the segment that adds most to the rise in cost."""
     return exposure.drill_to_largest_rise(Star.open(spark, folder))
 
 

@@ -3,8 +3,9 @@ WITH RECURSIVE months AS (
         handlers.handler_key, month, monthly_capacity, count(claim_id) AS assigned_claims,
         if(monthly_capacity > 0, monthly_capacity, NULL) AS usable
     FROM (
-        SELECT *, calendar_date AS month FROM dim_handler, (${calendar_days})
-        WHERE day(calendar_date) = 1
+        SELECT *, unnest(range(DATE '2024-01-01', DATE '2026-09-01', INTERVAL 1 MONTH))::DATE
+            AS month
+        FROM dim_handler
     ) AS handlers
     LEFT JOIN fact_claims ON fact_claims.handler_key = handlers.handler_key
         AND date_trunc('month', assignment_date) = month

@@ -21,7 +21,7 @@ def handler_peer_indices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def handler_capacity_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each handler's monthly assignments against their capacity, carrying the excess forward."""
+    """Set each handler's monthly assignments against capacity, carrying the excess forward."""
     return operations.capacity_load(Star.open(spark, folder))
 
 

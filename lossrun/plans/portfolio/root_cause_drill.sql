@@ -25,7 +25,8 @@ WITH RECURSIVE claims AS (
     )
 )
 SELECT
-    (len(path) - 1)::INTEGER AS depth, path[-1].driver AS driver, path[-1].label AS member_label, claims,
+    (len(path) - 1)::INTEGER AS depth, path[-1].driver AS driver, path[-1].label
+        AS member_label, claims,
     earlier::DECIMAL(28, 2) AS incurred_prior,
     later::DECIMAL(28, 2) AS incurred_current,
     (later - earlier)::DECIMAL(28, 2) AS incurred_change

@@ -14,7 +14,8 @@ SELECT
     own.*,
     (own.claims_current / whole.claims_current - own.claims_prior / whole.claims_prior)
         * coalesce(own.severity_prior, own.severity_current) AS mix_effect,
-    own.claims_current / whole.claims_current * coalesce(own.severity_current - own.severity_prior, 0)
+    own.claims_current / whole.claims_current
+        * coalesce(own.severity_current - own.severity_prior, 0)
         AS size_effect,
     whole.severity_current / nullif(whole.severity_prior, 0) - 1 AS region_change
 FROM figures AS own JOIN figures AS whole USING (region)

@@ -13,7 +13,9 @@ def write_metrics(
     star: Star, scenarios: DataFrame, outputs: Outputs, raw_rows: int | None = None
 ) -> DataFrame:
     """Store the snapshot as one JSON document with the capacity scenarios nested in it."""
-    return outputs.save_json("portfolio_metrics", with_scenarios(snapshot(star, raw_rows), scenarios))
+    return outputs.save_json(
+        "portfolio_metrics", with_scenarios(snapshot(star, raw_rows), scenarios)
+    )
 
 
 def portfolio_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

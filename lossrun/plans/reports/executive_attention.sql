@@ -24,9 +24,11 @@ SELECT
         'Severity comparison unavailable'
     ) AS severity_message,
     coalesce(
-        if(points >= 0, '▲ SLA compliance +', '▼ SLA compliance -') || round(abs(points), 1) || ' pp',
+        if(points >= 0, '▲ SLA compliance +', '▼ SLA compliance -') || round(abs(points), 1)
+            || ' pp',
         'SLA comparison unavailable'
     ) AS sla_message,
-    format('▲ 30+ day backlog: {:,} claims ({})', coalesce(aged, 0), coalesce(aged_percent || '%', ''))
+    format('▲ 30+ day backlog: {:,} claims ({})', coalesce(aged, 0), coalesce(aged_percent
+        || '%', ''))
         AS backlog_message
 FROM changes LEFT JOIN backlog USING (region, loss_year)

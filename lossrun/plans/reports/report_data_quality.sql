@@ -18,8 +18,10 @@ WITH categories AS (
         (${raw_row_count}) AS raw_rows,
         count(*) FILTER (issue_type = 'Duplicate Row') AS duplicates,
         count(*) FILTER (issue_type = 'Missing Region') AS regions,
-        count(*) FILTER (issue_type IN ('Missing Claim Amount', 'Negative Claim Amount')) AS amounts,
-        count(*) FILTER (issue_type IN ('Incorrect Date Ordering', 'Future Settlement Date')) AS dates,
+        count(*) FILTER (issue_type IN ('Missing Claim Amount', 'Negative Claim Amount'))
+            AS amounts,
+        count(*) FILTER (issue_type IN ('Incorrect Date Ordering', 'Future Settlement Date'))
+            AS dates,
         count(*) FILTER (issue_type IN ('Missing Region', 'Missing Claim Amount', 'Blank Channel'))
             AS gaps
     FROM categories

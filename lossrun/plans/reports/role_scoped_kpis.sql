@@ -17,4 +17,5 @@ WITH claims AS (${captioned_claims}), events AS (
         OR region IN ('Aldermark', 'Westhollow Coast', 'KirraVale-Tessock')
     GROUP BY role_name, ROLLUP (region)
 )
-SELECT *, 1 - issues / nullif(raw_rows, 0) AS data_quality_score FROM figures WHERE region IS NOT NULL
+SELECT *, 1 - issues / nullif(raw_rows, 0) AS data_quality_score
+    FROM figures WHERE region IS NOT NULL

@@ -4,7 +4,7 @@ WITH windows AS (
         date_trunc('month', calendar_date) - INTERVAL 11 MONTH,
         calendar_date - INTERVAL 1 YEAR + INTERVAL 1 DAY
     )::DATE) AS window_start
-    FROM (${regions_and_total}), (${calendar_days})
+    FROM (${region_days})
 )
 SELECT
     windows.*,

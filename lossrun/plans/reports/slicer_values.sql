@@ -6,7 +6,8 @@ WITH choices (slicer, label, place) AS (
     UNION ALL SELECT 'channel', channel, 0 FROM dim_channel
     UNION ALL SELECT 'supplier', supplier, 0 FROM dim_supplier
     UNION ALL SELECT 'claim_status', claim_status, status_order FROM dim_status
-    UNION ALL SELECT 'severity_band', unnest(['Low', 'Moderate', 'High', 'Large Loss']), unnest(range(4))
+    UNION ALL SELECT 'severity_band', unnest(['Low', 'Moderate', 'High', 'Large Loss']),
+        unnest(range(4))
     UNION ALL SELECT 'risk_band', unnest(['Low', 'Moderate', 'High', 'Critical']), unnest(range(4))
     UNION ALL SELECT DISTINCT 'month', strftime(calendar_date, '%Y-%m'), 0 FROM (${calendar_days})
 ), used AS (

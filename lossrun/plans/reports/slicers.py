@@ -34,7 +34,7 @@ def ad_hoc_measure_query(
     by: tuple[str, ...] = ("calendar_year", "region"),
     context: Context | None = None,
 ) -> DataFrame:
-    """Answer named measures at any grouping, with subtotals; by default all of them by year and region."""
+    """Answer named measures at any grouping, with subtotals; by default all, by year and region."""
     answer = summarize(Star.open(spark, folder), measures, rollup_levels(by), context)
     return answer.withColumnRenamed("level", "depth")
 
@@ -60,5 +60,5 @@ def slicer_combinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume, policy and handler measures down the zone, region, product and claim type hierarchy."""
+    """Volume, policy and handler measures with subtotals by zone, region, product and type."""
     return slicing.hierarchy_subtotals(Star.open(spark, folder))

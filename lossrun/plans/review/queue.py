@@ -20,7 +20,9 @@ def investigation_queue(spark: SparkSession, folder: str) -> DataFrame:
     return review.ranked_queue(Star.open(spark, folder).claims)
 
 
-def review_capacity_scenarios(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def review_capacity_scenarios(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Precision, recall and lift of the review queue at each capacity, stored as CSV."""
     outputs = Outputs.for_job(spark, "review_capacity_scenarios", out)
     return write_scenarios(Star.open(spark, folder).claims, outputs)

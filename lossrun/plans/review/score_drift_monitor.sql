@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT ingestion_batch, fraud_referral_flag, greatest(0, least(9, floor(fraud_risk_score / 10))) AS bin
+    SELECT ingestion_batch, fraud_referral_flag, greatest(0, least(9,
+        floor(fraud_risk_score / 10))) AS bin
     FROM fact_claims
     WHERE fraud_risk_score IS NOT NULL AND ingestion_batch IS NOT NULL
 ), bins AS (
@@ -7,11 +8,13 @@ WITH scored AS (
         batch,
         count(*) FILTER (ingestion_batch = batch) AS claims,
         count(*) FILTER (ingestion_batch < batch) AS baseline_claims,
-        count(*) FILTER (ingestion_batch = batch AND fraud_referral_flag = 1) / claims AS referral_rate,
+        count(*) FILTER (ingestion_batch = batch AND fraud_referral_flag = 1) / claims
+            AS referral_rate,
         count(*) FILTER (ingestion_batch < batch AND fraud_referral_flag = 1)
             / nullif(baseline_claims, 0) AS baseline_referral_rate,
         (count(*) FILTER (ingestion_batch = batch AND bin = number) + 1) / (claims + 10) AS a,
-        (count(*) FILTER (ingestion_batch < batch AND bin = number) + 1) / (baseline_claims + 10) AS b
+        (count(*) FILTER (ingestion_batch < batch
+            AND bin = number) + 1) / (baseline_claims + 10) AS b
     FROM (SELECT DISTINCT ingestion_batch AS batch, unnest(range(10)) AS number FROM scored)
     JOIN scored ON ingestion_batch <= batch
     GROUP BY batch, number

@@ -11,7 +11,7 @@ from lossrun.operators.star import Star
 
 
 def score_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Workload, precision, recall and needless reviews at every threshold, overall and by region."""
+    """Workload, precision, recall and needless reviews at each threshold, overall and by region."""
     return review.threshold_curve(Star.open(spark, folder))
 
 

@@ -12,5 +12,6 @@ SELECT
 FROM valid
 UNION ALL
 SELECT
-    claim_id, 'kept', loss_date, settlement_date, status_key, handler_key, claim_amount, total_incurred
+    claim_id, 'kept', loss_date, settlement_date, status_key, handler_key, claim_amount,
+        total_incurred
 FROM fact_claims ANTI JOIN valid USING (claim_id)

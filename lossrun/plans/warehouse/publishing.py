@@ -30,7 +30,9 @@ def publish_star(star: Star, outputs: Outputs) -> dict[str, DataFrame]:
         return outputs.read_table("fact_claims.parquet", schema)
 
     dimensions = star.all_dimensions()
-    writes = [partial(outputs.save_table, f"{name}.parquet", rows) for name, rows in dimensions.items()]
+    writes = [
+        partial(outputs.save_table, f"{name}.parquet", rows) for name, rows in dimensions.items()
+    ]
     stored = run_together(outputs.spark, store_fact, *writes)
     return dict(zip(["fact_claims", *dimensions], stored, strict=True))
 

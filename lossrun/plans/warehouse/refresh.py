@@ -1,8 +1,8 @@
 """The whole refresh, from an extract to a checked star, in stages that can be restarted.
 
-Each stage keeps its outputs in a subfolder of its own name and ends by writing a receipt. The receipt
-names what the stage was built from, so redoing a stage, or a new delivery, makes all later stages
-stale without anything being deleted.
+Each stage keeps its outputs in a subfolder of its own name and ends by writing a receipt. The
+receipt names what the stage was built from, so redoing a stage, or a new delivery, makes all later
+stages stale without anything being deleted.
 """
 
 from collections.abc import Callable, Mapping
@@ -67,12 +67,15 @@ class Refresh:
         calendar: Calendar = DEFAULT_CALENDAR,
         gate: Gate = LENIENT,
     ) -> "Refresh":
-        """A refresh with the dimensions in ``folder``, of CSV files or else of that folder's extract."""
+        """A refresh with the dimensions in ``folder``, of CSV files or else of its own extract."""
         tables = Tables(spark, folder)
-        stored = () if delivery else ("claims_raw", "claim_corrections")
-        extract, corrections = delivery.read(spark) if delivery else [tables[name] for name in stored]
-        read = [*stored, *[dimension.table for dimension in GOVERNED_DIMENSIONS]]
-        inputs = [*(delivery or ()), *map(tables.path, read)]
+        inputs = [tables.path(dimension.table) for dimension in GOVERNED_DIMENSIONS]
+        if delivery:
+            extract, corrections = delivery.read(spark)
+            inputs += delivery
+        else:
+            extract, corrections = tables["claims_raw"], tables["claim_corrections"]
+            inputs += [tables.path("claims_raw"), tables.path("claim_corrections")]
         stamps = [f"{path}: {files.stamp(spark, path)}" for path in inputs]
         outputs = Outputs.for_job(spark, "full_refresh", out, inputs)
         source = "; ".join([*stamps, str(calendar), str(gate)])
@@ -106,7 +109,7 @@ class Refresh:
         outputs.write_note("receipt", receipt)
 
     def is_complete(self, stage: str) -> bool:
-        """Whether the stage has finished on the current inputs and its outputs are all still there."""
+        """Whether the stage has finished on the current inputs and its outputs are still there."""
         return self._completed_run(stage) is not None
 
     def ledger(self) -> DataFrame:
@@ -141,7 +144,9 @@ class Refresh:
 
     def _build(self, outputs: Outputs) -> None:
         as_of = self.calendar.as_of
-        screen_and_report(self.extract, self.corrections, self.dimensions, outputs, as_of, self.gate)
+        screen_and_report(
+            self.extract, self.corrections, self.dimensions, outputs, as_of, self.gate
+        )
 
     def _publish(self, outputs: Outputs) -> None:
         fact = build_fact(self._read("build", SCREENED_ROWS))

@@ -52,7 +52,9 @@ class Outputs:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
     ) -> None:
         """Store ``rows`` as Parquet, with a subfolder for each value of ``partition_by``."""
-        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+        writer = rows.write.options(
+            partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file
+        )
         writer.parquet(self._target(name), mode="overwrite", partitionBy=list(partition_by))
 
     def write_by_loss_month(self, name: str, claims: DataFrame) -> None:

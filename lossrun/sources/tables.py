@@ -31,7 +31,8 @@ class Tables(Mapping[str, DataFrame]):
             schema = TABLE_SCHEMAS[name]
             table = self._spark.read.schema(schema).parquet(self.path(name))
             # A partitioned table comes with its partition columns last, declared or not.
-            self._opened[name] = table if table.columns == schema.names else table.select(schema.names)
+            is_as_declared = table.columns == schema.names
+            self._opened[name] = table if is_as_declared else table.select(schema.names)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -44,7 +45,7 @@ class Tables(Mapping[str, DataFrame]):
 def constant_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType
 ) -> DataFrame:
-    """A few rows as a literal in the plan. Unlike a parallelized list, it needs no Python worker."""
+    """A few rows as a literal in the plan. Unlike a parallelized list, it stays in the JVM."""
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
     parsed = F.from_json(F.lit(records), T.ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

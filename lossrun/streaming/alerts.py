@@ -48,4 +48,5 @@ def stream_referral_alerts(
 ) -> DataFrame:
     """Raise one review alert for each claim when its messages first meet the referral rule."""
     outputs = Outputs.for_job(spark, "stream_referral_alerts", out)
-    return raise_alerts(stream_table(Tables(spark, folder), "claim_feed", outputs, batches), outputs)
+    feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
+    return raise_alerts(feed, outputs)

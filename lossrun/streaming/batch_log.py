@@ -34,11 +34,13 @@ class BatchLog:
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self._outputs.spark, self._outputs.folder)
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return sorted(
+            int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")
+        )
 
     def _rows(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             return constant_table(self._outputs.spark, [], self._schema)
-        reader = self._outputs.spark.read.schema(self._schema).option("basePath", self._outputs.folder)
+        reader = self._outputs.spark.read.schema(self._schema)
         paths = [self._outputs.path(f"batch={number}") for number in numbers]
-        return reader.parquet(*paths).select(*self._schema.names)
+        return reader.parquet(*paths, basePath=self._outputs.folder).select(*self._schema.names)

@@ -1,8 +1,8 @@
 """Keeping each claim's current state, and the figures that follow from it, from a message feed.
 
 The state lives in a stored table instead of Spark's state store, so that other jobs can read it.
-Keeping the later of two messages gives the same table in any order and any number of times, which is
-what makes late messages, resent rows and repeated batches harmless.
+Keeping the later of two messages gives the same table in any order and any number of times, which
+is what makes late messages, resent rows and repeated batches harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,7 @@ def track_open_exposure(feed: DataFrame, star: Star, outputs: Outputs) -> DataFr
 def stream_claim_upsert(
     spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep a stored table of each claim's current state from a feed with late and resent messages."""
+    """Keep a table of each claim's current state from a feed with late and resent messages."""
     outputs = Outputs.for_job(spark, "stream_claim_upsert", out)
     feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
     return upsert_claims(feed.drop("note"), outputs).select(

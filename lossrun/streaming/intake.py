@@ -17,7 +17,7 @@ _DAYS = schema_of(change_date=DATE, **dict.fromkeys(_COUNTS, LONG), longest_dela
 
 
 def first_sightings(feed: DataFrame) -> DataFrame:
-    """An update stream with each message, and each claim on each day, in the batch that first has it.
+    """An update stream with each message, and each claim on each day, when it is first seen.
 
     This aggregates instead of calling ``dropDuplicates``, so that the rows of a very busy claim
     collapse before the shuffle. There is no watermark: no message may be dropped for being late.

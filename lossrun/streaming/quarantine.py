@@ -36,13 +36,14 @@ def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFr
         counts.save(number, by_load.agg(*named(tallies)))
 
     catch_up(judged, outputs, store)
-    return counts.read().groupBy("ingestion_batch").agg(*[F.sum(name).alias(name) for name in tallies])
+    totals = [F.sum(name).alias(name) for name in tallies]
+    return counts.read().groupBy("ingestion_batch").agg(*totals)
 
 
 def stream_quarantine(
     spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Route arriving extract rows to accepted or quarantined output, and count them by load batch."""
+    """Route arriving extract rows to accepted or quarantined output, counted by load batch."""
     tables = Tables(spark, folder)
     outputs = Outputs.for_job(spark, "stream_quarantine", out)
     regions = load_vocabularies(tables, [REGION])["region"]

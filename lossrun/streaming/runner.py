@@ -1,7 +1,8 @@
 """Reading a table as a stream, and running a stream until it has caught up.
 
 Every streaming job keeps its checkpoint beside its outputs. Started again with the same output
-folder, it repeats at most the batch that was under way, and then goes on with the files that are new.
+folder, it repeats at most the batch that was under way, and then goes on with the files that are
+new.
 """
 
 from collections.abc import Callable

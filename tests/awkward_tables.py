@@ -113,7 +113,9 @@ def _dates(draw: random.Random) -> dict:
         loss = loss.replace(month=7)
     report = loss + timedelta(draw.choice([-2, 0, 0, 1, 3, 30, 400]))
     later = ["assignment_date", "assessment_date", "decision_date", "settlement_date"]
-    steps = {name: _maybe(draw, report + timedelta(draw.randrange(-35, 120)), 0.3) for name in later}
+    steps = {
+        name: _maybe(draw, report + timedelta(draw.randrange(-35, 120)), 0.3) for name in later
+    }
     return {"loss_date": loss, "report_date": report, **steps}
 
 
@@ -166,8 +168,12 @@ def _raw_row(draw: random.Random, number: int) -> dict:
     values = _claim(draw, 600 + number)
     for name, vocabulary in VOCABULARIES.items():
         values[name] = draw.choice(list(vocabulary.members.values()))
-    values["claim_id"] = draw.choice([*[values["claim_id"]] * 6, "HOT", "HOT", f"C{number % 20:04d}"])
-    cells = {name: None if values.get(name) is None else str(values[name]) for name in EXTRACT_CELLS}
+    values["claim_id"] = draw.choice(
+        [*[values["claim_id"]] * 6, "HOT", "HOT", f"C{number % 20:04d}"]
+    )
+    cells = {
+        name: None if values.get(name) is None else str(values[name]) for name in EXTRACT_CELLS
+    }
     spoilt = {name: draw.choice(ODD_CELLS) for name in cells if draw.random() < 0.08}
     return {"raw_row_id": number, **cells, "risk_band": draw.choice(["true", " False"]), **spoilt}
 
@@ -175,7 +181,14 @@ def _raw_row(draw: random.Random, number: int) -> dict:
 def _correction(draw: random.Random, number: int, extract: list[dict]) -> dict:
     row = draw.choice(extract)
     odd = [name for name in EXTRACT_CELLS if row[name] in ODD_CELLS]
-    usual = ["claim_id", "region", "claim_amount", "report_date", "ingestion_batch", "total_incurred"]
+    usual = [
+        "claim_id",
+        "region",
+        "claim_amount",
+        "report_date",
+        "ingestion_batch",
+        "total_incurred",
+    ]
     column = draw.choice([*odd, *usual * 2, "Region", "raw_row_id", "old_region"])
     value = draw.choice(extract).get(column) if column in EXTRACT_CELLS else "1"
     row_id = draw.choice([*[row["raw_row_id"]] * 6, 11, 11, 9_999])
@@ -198,7 +211,10 @@ def _feed(draw: random.Random) -> list[dict]:
             {
                 **facts,
                 **{name: _maybe(draw, facts[name]) for name in ("loss_date", "report_date")},
-                **{name: _hot(draw, text and f"\xa0{text.upper()} ", text) for name, text in labels.items()},
+                **{
+                    name: _hot(draw, text and f"\xa0{text.upper()} ", text)
+                    for name, text in labels.items()
+                },
                 "message_id": number,
                 "claim_id": _hot(draw, "F0", str(draw.randrange(300))),
                 "changed_at": changed,

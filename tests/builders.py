@@ -33,7 +33,11 @@ _MEMBERS = {
         (4, "Desk 4", "Garnet", "Lead", 5),
     ],
     "dim_channel": [(1, "Agency", "Others"), (2, "Direct", "In Person"), (3, "Digital", "Remote")],
-    "dim_supplier": [(1, "Towing 1", "Towing", 1), (2, "Yard 2", None, None), (3, "Yard 3", None, 9)],
+    "dim_supplier": [
+        (1, "Towing 1", "Towing", 1),
+        (2, "Yard 2", None, None),
+        (3, "Yard 3", None, 9),
+    ],
     "dim_status": [
         (1, "Registered", "Notification", 1, 1),
         (2, "Settled", "Finished", 5, 0),

@@ -45,7 +45,11 @@ def test_a_fingerprint_ignores_order_and_sees_every_other_change(spark):
 
 def test_rewritten_tables_keep_their_fingerprints(spark, awkward_folder, tmp_path):
     result = plans.rebuild_fingerprints(spark, awkward_folder, str(tmp_path))
-    expected = {"claims_raw": (500, True), "quality_issues": (120, True), "fact_claims": (700, True)}
+    expected = {
+        "claims_raw": (500, True),
+        "quality_issues": (120, True),
+        "fact_claims": (700, True),
+    }
     assert by_key(result, "table_name", "row_count", "stable") == expected
     before = pq.read_table(f"{awkward_folder}/fact_claims.parquet")["claim_id"].to_pylist()
     after = pq.read_table(tmp_path / "fact_claims")["claim_id"].to_pylist()
@@ -87,7 +91,8 @@ def test_metrics_reconcile_only_within_their_tolerance(spark):
 def test_failed_release_checks_leave_a_failed_verdict(spark, awkward_folder, tmp_path):
     report = plans.data_qa_report(spark, awkward_folder, str(tmp_path))
     verdict = Outputs(spark, tmp_path).read_note("verdict")
-    assert (verdict["verdict"], verdict["checks_passed"], verdict["checks_failed"]) == ("FAIL", 1, 5)
+    assert verdict["verdict"] == "FAIL"
+    assert (verdict["checks_passed"], verdict["checks_failed"]) == (1, 5)
     assert report.count() == 6 and all(check["evidence"] for check in verdict["checks"])
 
 

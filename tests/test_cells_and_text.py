@@ -21,11 +21,17 @@ def evaluate(spark, function, cases: dict) -> dict:
     ("data_type", "cases"),
     [
         (INT, {"39.0": 39, " +7\t": 7, "007": 7, "7.5": None, "5.": None, "2147483648": None}),
-        (LONG, {"2147483648": 2**31, "1e3": None, "\N{ARABIC-INDIC DIGIT THREE}": None, None: None}),
+        (
+            LONG,
+            {"2147483648": 2**31, "1e3": None, "\N{ARABIC-INDIC DIGIT THREE}": None, None: None},
+        ),
         (MONEY, {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1.0049": Decimal("1.00")}),
         (MONEY, {"12,500.00": None, ".5": None, "9" * 17: None, "9" * 16 + ".995": None, "": None}),
         (DATE, {"\xa02024-02-29\n": date(2024, 2, 29), "2025-02-29": None, "2025-1-5": None}),
-        (DATE, {"2025": None, "2025-01-05 08:00": None, "0000-01-01": None, "\x012025-01-05": None}),
+        (
+            DATE,
+            {"2025": None, "2025-01-05 08:00": None, "0000-01-01": None, "\x012025-01-05": None},
+        ),
         (T.BooleanType(), {" TRUE": True, "false": False, "yes": None, "1": None}),
     ],
 )
@@ -34,7 +40,11 @@ def test_a_cell_reads_only_in_its_documented_shape(spark, data_type, cases):
 
 
 def test_all_unicode_white_space_is_blank_and_is_padding(spark):
-    blank = {**dict.fromkeys([*WHITE_SPACE, "", None], True), "\x1f": False, "\N{ZERO WIDTH SPACE}": False}
+    blank = {
+        **dict.fromkeys([*WHITE_SPACE, "", None], True),
+        "\x1f": False,
+        "\N{ZERO WIDTH SPACE}": False,
+    }
     assert evaluate(spark, is_blank, blank) == blank
     padded = {f"{space}5{space}": 5 for space in WHITE_SPACE}
     assert evaluate(spark, lambda cell: read_cell(cell, INT), padded) == padded

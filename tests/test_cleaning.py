@@ -36,9 +36,8 @@ def test_the_last_patch_wins_and_applying_it_again_changes_nothing(spark):
 
 def test_a_held_back_first_copy_is_not_replaced_by_a_later_one(spark):
     rows = [raw_row(1, claim_amount="0", region=" "), raw_row(2, claim_id="C0001"), raw_row(3)]
-    screened = screen_extract(
-        frame(spark, "claims_raw", rows), frame(spark, "claim_corrections", []), VOCABULARIES["claim_type"]
-    )
+    extract, corrections = frame(spark, "claims_raw", rows), frame(spark, "claim_corrections", [])
+    screened = screen_extract(extract, corrections, VOCABULARIES["claim_type"])
     assert by_key(screened, "raw_row_id", "disposition", "failed_rules") == {
         1: ("held_back", "invalid_amount;blank_region"),
         2: ("other_duplicate", ""),
@@ -95,7 +94,8 @@ def test_planting_repeats_for_a_seed_and_stops_when_claims_run_out(spark):
     claims = sound_claims_as_text(star_of(spark, [claim(number) for number in range(8)]))
 
     def planted(rows, seed):
-        return by_key(inject_defects(rows, VOCABULARIES, seed=seed).manifest, "issue_type", "claim_id")
+        manifest = inject_defects(rows, VOCABULARIES, seed=seed).manifest
+        return by_key(manifest, "issue_type", "claim_id")
 
     first = planted(claims, seed=1)
     assert set(first) == set(list(DEFECT_PLAN)[:8])
@@ -106,7 +106,8 @@ def test_planting_repeats_for_a_seed_and_stops_when_claims_run_out(spark):
 def test_a_cent_breaks_the_constraint_but_passes_both_reconciliations(spark):
     claims = frame(spark, "fact_claims", [claim(1, total_incurred="100.01", ingestion_batch="b")])
     checks = count_violations(claims, fact_constraints()).where("constraint_type = 'check'")
-    assert by_key(checks.where("violations > 0"), "column_name", "violations") == {"total_incurred": 1}
+    broken = checks.where("violations > 0")
+    assert by_key(broken, "column_name", "violations") == {"total_incurred": 1}
     assert failed_checks(claims).isEmpty()
     assert by_key(reconcile_financials(claims), "ingestion_batch", "reconciled") == {"b": True}
 

@@ -23,9 +23,9 @@ def test_a_job_s_result_can_be_stored(spark, sample_folder, tmp_path):
 
 def test_measures_take_filters_as_text(spark, tmp_path):
     claims = [claim(1), claim(2, region_key=4), claim(3, loss_date="2024-03-10")]
-    request = ["measure", "Total Claims", "claims_py", "--by", "region", "--where", "calendar_year=2025"]
-    target = str(tmp_path / "result")
-    assert main([*request, "--tables", write_tables(tmp_path, fact_claims=claims), "--save", target]) == 0
+    folder, target = write_tables(tmp_path, fact_claims=claims), str(tmp_path / "result")
+    request = ["Total Claims", "claims_py", "--by", "region", "--where", "calendar_year=2025"]
+    assert main(["measure", *request, "--tables", folder, "--save", target]) == 0
     expected = {"All": (2, 1), "Aldermark": (1, 1), "Sörvane": (1, 0)}
     assert by_key(spark.read.parquet(target), "region", "claims", "claims_py") == expected
 
@@ -40,4 +40,7 @@ def test_a_failed_verdict_or_a_refusal_is_the_exit_status(awkward_folder, tmp_pa
 
 def test_filters_are_lists_or_ranges():
     assert parse_filter("region=North Quill,Fennmoor") == ("region", ["North Quill", "Fennmoor"])
-    assert parse_filter("year_month=2024-11..2025-02") == ("year_month", Between("2024-11", "2025-02"))
+    assert parse_filter("year_month=2024-11..2025-02") == (
+        "year_month",
+        Between("2024-11", "2025-02"),
+    )

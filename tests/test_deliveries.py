@@ -63,7 +63,11 @@ def test_a_second_validation_replaces_the_log_and_the_verdict(spark, empty_folde
     delivery = deliver(tmp_path, ROWS, [*SOUND_ENTRIES, future])
 
     entries = validate_delivery(spark, delivery, empty_folder, str(out), as_of=date(2025, 5, 31))
-    assert by_key(entries, "correction_id", "issue_id") == {5: "DQ-00001", 10: "DQ-00002", 20: "DQ-00003"}
+    assert by_key(entries, "correction_id", "issue_id") == {
+        5: "DQ-00001",
+        10: "DQ-00002",
+        20: "DQ-00003",
+    }
     assert verdict(out) == "PASS"
 
     entries = validate_delivery(spark, delivery, empty_folder, str(out), as_of=date(2025, 6, 1))
@@ -78,7 +82,9 @@ def test_a_lenient_build_reports_what_it_left_out(spark, empty_folder, tmp_path)
     delivered = Path(delivery.extract).read_bytes()
     build_from_delivery(spark, delivery, empty_folder, str(out))
 
-    fact = sorted((row["claim_id"], row["settlement_date"]) for row in csv_rows(out / "fact_claims"))
+    fact = sorted(
+        (row["claim_id"], row["settlement_date"]) for row in csv_rows(out / "fact_claims")
+    )
     assert fact == [("C0001", ""), ("C0002", "2025-06-01")]
     assert [row["failed_rules"] for row in csv_rows(out / "held_back")] == ["invalid_amount"]
     stray = spark.read.parquet(str(out / "corrections_without_target"))
@@ -109,7 +115,9 @@ def test_a_strict_build_writes_only_a_flawless_fact(
     assert (tmp_path / "out" / "fact_claims").exists() == is_written
 
 
-def test_a_stopped_refresh_is_completed_without_doubling(spark, empty_folder, tmp_path, monkeypatch):
+def test_a_stopped_refresh_is_completed_without_doubling(
+    spark, empty_folder, tmp_path, monkeypatch
+):
     out = tmp_path / "out"
     delivery = deliver(tmp_path, ROWS, [*SOUND_ENTRIES, STRAY_ENTRY])
     refresh = Refresh.open(spark, empty_folder, str(out), delivery)
@@ -131,7 +139,7 @@ def test_a_stopped_refresh_is_completed_without_doubling(spark, empty_folder, tm
     assert (out / "build" / "receipt.json").read_text() == receipt
     assert (refresh.star().claims.count(), refresh.star().issues.count()) == (2, 2)
     assert len(list((out / "star").glob("dim_*"))) == 10
-    assert [row["correction_id"] for row in csv_rows(out / "validation" / "missed_entries")] == ["15"]
+    assert csv_rows(out / "validation" / "missed_entries") == [{"correction_id": "15"}]
     (metrics,) = json_rows(out / "metrics" / "portfolio_metrics")
     assert (metrics["claims"], metrics["raw_rows"], len(metrics["capacity_scenarios"])) == (2, 4, 4)
     assert len(csv_rows(out / "metrics" / "capacity_scenarios")) == 4

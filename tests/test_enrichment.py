@@ -13,12 +13,16 @@ from tests.builders import VOCABULARIES, by_key, frame, message
 
 
 def derived(spark, transform, cases: list[dict], *columns: str) -> list:
-    feed = frame(spark, "claim_feed", [message(n, f"F{n:02d}", **case) for n, case in enumerate(cases)])
+    feed = frame(
+        spark, "claim_feed", [message(n, f"F{n:02d}", **case) for n, case in enumerate(cases)]
+    )
     return [value for _, value in sorted(by_key(transform(feed), "claim_id", *columns).items())]
 
 
 def test_a_band_limit_belongs_to_the_lower_band(spark):
-    cases = [{"claim_amount": amount} for amount in (25_000, 100_000, 250_000, "250000.01", -1, None)]
+    cases = [
+        {"claim_amount": amount} for amount in (25_000, 100_000, 250_000, "250000.01", -1, None)
+    ]
     bands = derived(spark, enrichment.with_severity_band, cases, "severity_band")
     assert bands == ["Low", "Moderate", "High", "Large Loss", "Low", None]
 
@@ -47,7 +51,9 @@ def test_prior_claims_follow_the_loss_date_and_stop_at_the_cap(spark):
 
 def test_rejected_and_young_open_claims_meet_their_target(spark):
     def judge(feed):
-        return enrichment.with_sla(enrichment.with_complexity(with_lifecycle(feed, date(2025, 3, 31))))
+        return enrichment.with_sla(
+            enrichment.with_complexity(with_lifecycle(feed, date(2025, 3, 31)))
+        )
 
     cases = [
         {"claim_status": " rejected", "report_date": "2020-01-01"},

@@ -116,11 +116,15 @@ class BruteForce:
     def __init__(self, folder: str, context: Context):
         self.context = context
         with connect(folder) as database:
-            self.claims = database.sql(specification("labelled_claims")).to_arrow_table().to_pylist()
-            issues = database.sql("FROM quality_issues").to_arrow_table().to_pylist()
+            self.claims, issues = (
+                database.sql(statement).to_arrow_table().to_pylist()
+                for statement in (specification("labelled_claims"), "FROM quality_issues")
+            )
         scored = [row for row in self.claims if row["fraud_risk_score"] is not None]
         scored.sort(key=lambda row: (row["fraud_risk_score"], row["claim_id"]))
-        queue = {row["claim_id"] for row in scored[len(scored) * (100 - context.capacities[0]) // 100 :]}
+        queue = {
+            row["claim_id"] for row in scored[len(scored) * (100 - context.capacities[0]) // 100 :]
+        }
         for row in self.claims:
             row["in_queue"] = row["claim_id"] in queue
         by_id = {row["claim_id"]: row for row in self.claims}
@@ -176,7 +180,9 @@ class BruteForce:
             return plain_measures([row for row in dated if includes(row[column])])
 
         def a_year_on(day):
-            return date(day.year + 1, day.month, min(day.day, monthrange(day.year + 1, day.month)[1]))
+            return date(
+                day.year + 1, day.month, min(day.day, monthrange(day.year + 1, day.month)[1])
+            )
 
         def to_date(months):
             first = date(last.year, (last.month - 1) // months * months + 1, 1)
@@ -277,7 +283,9 @@ def test_an_empty_selection_has_zero_counts_and_no_ratios(awkward_star):
 
 
 def test_messages_round_half_up(spark):
-    earlier = [claim(n, loss_date="2024-03-10", claim_amount=2000, sla_met_flag=1) for n in range(2)]
+    earlier = [
+        claim(n, loss_date="2024-03-10", claim_amount=2000, sla_met_flag=1) for n in range(2)
+    ]
     later = [
         claim(n, claim_amount=2025, sla_met_flag=int(n % 16 > 0), open_claim_age_days=30 * (n % 16))
         for n in range(16, 1_616)
@@ -294,7 +302,8 @@ def test_measures_look_back_by_calendar_and_the_monthly_view_by_rows(spark):
     months = [date(2024 + index // 12, index % 12 + 1, 5) for index in range(14) if index != 5]
     days = [day for count, day in enumerate(months, 1) for _ in range(count)]
     star = star_of(spark, [claim(number, loss_date=day) for number, day in enumerate(days)])
-    assert summarize(star, ["claims_py"], context=Context({"year_month": ["2025-02"]})).first()[1] == 2
+    by_calendar = summarize(star, ["claims_py"], context=Context({"year_month": ["2025-02"]}))
+    assert by_calendar.first().claims_py == 2
     february = monthly_figures(star.claims).where("loss_year = 2025 AND loss_month = 2")
     assert february.first().claims_prior_year == 1
 
@@ -319,7 +328,11 @@ def test_callers_can_add_measures_and_choose_the_metric(spark):
     paid_share = Measure("paid_share", "Paid %", lambda of: ratio(of("paid"), of("incurred")))
     assert summarize(star, [paid_share]).first().paid_share == 0.125
     tree = decompose(star, "Average Severity", ["product"])
-    assert by_key(tree, "product", "metric_value") == {"All": 200, "Private Car": 100, "Agricultural": 300}
+    assert by_key(tree, "product", "metric_value") == {
+        "All": 200,
+        "Private Car": 100,
+        "Agricultural": 300,
+    }
 
 
 @pytest.mark.parametrize(
@@ -355,5 +368,6 @@ def test_slicers_reach_the_cards_and_charts_of_a_page(awkward_star):
     slicers = {"year_month": ["2024-02"], "product": ["Private Car"], "risk_band": ["High", "Low"]}
     page = pages.regional(awkward_star, Context({**slicers, "region": ["Aldermark"]}))
     chosen = "product_key = 1 AND region_key = 1 AND risk_key IN (1, 3)"
-    expected = awkward_star.claims.where(chosen).where("trunc(loss_date, 'MM') = '2024-02-01'").count()
+    february = awkward_star.claims.where("trunc(loss_date, 'MM') = '2024-02-01'")
+    expected = february.where(chosen).count()
     assert by_key(page, "category", "claims") == {"All": expected, "Aldermark": expected}

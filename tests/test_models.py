@@ -59,7 +59,9 @@ def test_newer_outcomes_never_reach_a_model(awkward_star, predict, column, outco
 @pytest.mark.parametrize(("flags", "expected"), [([], 0.0), ([1, 1], 1.0), ([0, 1], 0.5)])
 def test_without_anything_to_learn_a_model_predicts_the_mean(spark, flags, expected):
     rows = [claim(number, **{TARGET: flag}) for number, flag in enumerate(flags)]
-    claims = frame(spark, "fact_claims", [*rows, claim(9, report_date="2026-02-02", region_key=None)])
+    claims = frame(
+        spark, "fact_claims", [*rows, claim(9, report_date="2026-02-02", region_key=None)]
+    )
     assert score_newer_claims(claims, NEWER_CLAIMS_FROM).first().target_probability == expected
 
 

@@ -41,14 +41,17 @@ def test_top_fraction_rounds_up_in_exact_arithmetic(spark):
 
 
 def test_percent_rank_runs_from_zero_to_one(spark):
-    ranks = [by_key(global_percent_rank(spark.range(n), ["id"]), "id", "percent_rank") for n in (1, 3)]
+    ranks = [
+        by_key(global_percent_rank(spark.range(n), ["id"]), "id", "percent_rank") for n in (1, 3)
+    ]
     assert ranks == [{0: 0.0}, {0: 0.0, 1: 0.5, 2: 1.0}]
 
 
 def test_ties_at_the_last_rank_all_stay(spark):
     rows = spark.range(1).select(F.explode(F.lit([9, 8, 7, 7, 7, 6])).alias("value"), "id")
     assert top_per_group(rows, ["id"], [F.desc("value")], 3, "rank").count() == 5
-    assert by_key(top_values(rows, ["id"], "value", 4, "rank"), "value", "rank") == {9: 1, 8: 2, 7: 3}
+    leading = top_values(rows, ["id"], "value", 4, "rank")
+    assert by_key(leading, "value", "rank") == {9: 1, 8: 2, 7: 3}
 
 
 @pytest.mark.parametrize("ties_per_task", [0, 100_000])
@@ -82,7 +85,9 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
         "close": [round(1_000_000 + draw.random(), 2) for _ in range(50)],
         None: [-900, -0.01, 0, 0, 0.01, 10**15],
     }
-    rows = [claim(0, policy_id=key, claim_amount=a) for key, amounts in groups.items() for a in amounts]
+    rows = [
+        claim(0, policy_id=key, claim_amount=a) for key, amounts in groups.items() for a in amounts
+    ]
     claims = frame(spark, "fact_claims", [*rows, claim(0, policy_id="none", claim_amount=None)])
     fractions = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     result = exact_percentiles(claims, ["policy_id"], "claim_amount", fractions)
@@ -106,4 +111,5 @@ def test_copies_are_counted_alike_on_every_route(spark, monkeypatch, broadcast_b
 
 def test_the_lowest_row_id_is_kept_whatever_the_file_order(spark):
     extract = frame(spark, "claims_raw", [raw_row(number, claim_id="C") for number in (7, 2, 9)])
-    assert by_key(keep_first(extract, "claim_id", ["raw_row_id"]), "claim_id", "raw_row_id") == {"C": 2}
+    kept = keep_first(extract, "claim_id", ["raw_row_id"])
+    assert by_key(kept, "claim_id", "raw_row_id") == {"C": 2}

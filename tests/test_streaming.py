@@ -18,7 +18,9 @@ def growing_table(folder, name: str):
     parts.mkdir()
 
     def add(rows):
-        pq.write_table(arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+        pq.write_table(
+            arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet"
+        )
 
     return add
 
@@ -52,7 +54,9 @@ def test_a_claim_raises_one_alert_and_an_earlier_message_only_amends_it(spark, t
     add_file = growing_table(tmp_path / "tables", "claim_feed")
     for numbers in ([5], [5, 8], [2]):
         add_file([message(number, "F1", fraud_risk_score=90) for number in numbers])
-        alerts = streaming.stream_referral_alerts(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+        alerts = streaming.stream_referral_alerts(
+            spark, str(tmp_path / "tables"), str(tmp_path / "out")
+        )
     assert by_key(alerts, "claim_id", "message_id") == {"F1": 2}
     written = spark.read.parquet(str(tmp_path / "out" / "alerts"))
     assert by_key(written, "message_id", "is_amendment") == {5: False, 2: True}

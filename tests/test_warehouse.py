@@ -30,7 +30,8 @@ def test_a_second_publication_replaces_the_first_and_serves_sql(spark, awkward_f
     }
     for view, statement in views.items():
         assert_meets_specification(spark.sql(f"SELECT * FROM {view}"), statement, awkward_folder)
-    assert by_key(spark.table("dim_risk"), "risk_band", "definition")["High"] == "Above 55 and up to 75"
+    definitions = by_key(spark.table("dim_risk"), "risk_band", "definition")
+    assert definitions["High"] == "Above 55 and up to 75"
 
 
 def test_publishing_over_the_source_tables_is_refused(spark, tmp_path):
@@ -77,7 +78,10 @@ def test_a_listing_can_be_committed_only_once(spark, tmp_path):
 
 
 def test_accepted_and_quarantined_rows_are_stored_apart(spark, tmp_path):
-    rows = [raw_row(1), *[raw_row(n, claim_amount=text) for n, text in enumerate(["", "abc", "0"], 2)]]
+    rows = [
+        raw_row(1),
+        *[raw_row(n, claim_amount=text) for n, text in enumerate(["", "abc", "0"], 2)],
+    ]
     plans.quarantine_split(spark, write_tables(tmp_path, claims_raw=rows), str(tmp_path / "out"))
     accepted, quarantined = (
         spark.read.parquet(f"{tmp_path}/out/rows/validation_outcome={outcome}")
