@@ -1,6 +1,6 @@
 """Totals over claims. Each function gives one row for each level and combination of its keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ from lossrun.functions.dates import (
     trailing_start,
 )
 from lossrun.functions.logic import holds
-from lossrun.measures.context import HANDLER_ATTRIBUTES, matches, stored_attributes, with_attributes
+from lossrun.measures.context import (
+    HANDLER_ATTRIBUTES,
+    Context,
+    fact_columns,
+    matches,
+    with_attributes,
+)
 from lossrun.measures.totals import (
     AMOUNT_PERCENTILES,
     CLAIM_SUMS,
@@ -37,7 +43,7 @@ from lossrun.operators.grouping import (
 )
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.review import PERCENTILE_ORDER, SCORE_COLUMN, selection_tests
-from lossrun.operators.star import Star, columns_behind
+from lossrun.operators.star import Star
 
 POOLED_SCOPES = (Scope.CURRENT, Scope.PRIOR_YEAR, Scope.ALL_HANDLERS)
 
@@ -73,10 +79,6 @@ def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         for name in totals.wanted([DISTINCT_HANDLERS], scope):
             handler = F.when(is_member, F.col("_handler_key"))
             aggregates[total_name(name, scope)] = F.count_distinct(handler)
-        for name in totals.wanted(DAY_PERCENTILES, scope):
-            days = F.when(is_member, F.col("_settlement_days"))
-            percentile = F.percentile(days, DAY_PERCENTILES[name], F.col("_cell_claims"))
-            aggregates[total_name(name, scope)] = percentile
     pooled = cells.groupBy("level", *keys).agg(*named(aggregates))
 
     # A handler is in one row of its peer group, so even the count of handlers adds up over it.
@@ -113,28 +115,36 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
     claims = context.select(star, star.claims, read, postponed)
 
     day = F.col(context.date_column)
-    grain = {"_handler_chosen": holds(matches(context.filters_on(HANDLER_ATTRIBUTES)))}
-    if date_attributes:
-        grain["_day"] = month_start(day) if date_attributes <= MONTHLY_ATTRIBUTES else day
+    grain = {
+        "_day": _date_grain(context, date_attributes),
+        "_handler_chosen": holds(matches(context.filters_on(HANDLER_ATTRIBUTES))),
+    }
     if compares_years:
         a_year_later = in_calendar(F.add_months(day, 12), star.calendar)
         grain["_recurs"] = holds(in_calendar(day, star.calendar) & a_year_later).cast("int")
     if totals.wanted([DISTINCT_HANDLERS], *POOLED_SCOPES):
         grain["_handler_key"] = F.col("handler_key")
-    if totals.wanted(DAY_PERCENTILES, *POOLED_SCOPES):
-        grain["_settlement_days"] = F.col("settlement_days")
-    cells = claims.groupBy(*columns_behind(stored_attributes(keys)), *named(grain)).agg(
+    cells = claims.groupBy(*fact_columns(keys), *named(grain)).agg(
         *[aggregate.alias(f"_cell_{name}") for name, aggregate in sums.items()]
     )
 
     years_back = F.explode(F.sequence(F.lit(0), "_recurs")) if compares_years else F.lit(0)
     cells = cells.withColumn("_years_back", years_back)
-    if date_attributes and compares_years:
+    if compares_years:
         cells = cells.withColumn("_day", F.add_months("_day", F.col("_years_back") * 12))
     described = with_attributes(star, cells, {*keys, *date_attributes}, "_day")
     return described.where(matches(context.filters_on(DATE_ATTRIBUTES)))
 
 
+def _date_grain(context: Context, attributes: Iterable[str]) -> Column:
+    """The claim's date, as coarse as the calendar attributes among ``attributes`` allow."""
+    dated = DATE_ATTRIBUTES.keys() & set(attributes)
+    if not dated:
+        return F.lit(None).cast("date")
+    day = F.col(context.date_column)
+    return month_start(day) if dated <= MONTHLY_ATTRIBUTES else day
+
+
 def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """Sums over the to-date and twelve-month spans that end on each row's last chosen day."""
     context = totals.context
@@ -158,7 +168,7 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     spans = periods.withColumn("_day", F.explode(F.sequence(earliest, last_day)))
 
     read = [attribute for name in names for attribute in CLAIM_SUMS[name].attributes]
-    grain = columns_behind(stored_attributes(keys))
+    grain = fact_columns(keys)
     daily = (
         context.select(star, star.claims, read, postponed=DATE_ATTRIBUTES)
         .where(in_calendar(context.date_column, star.calendar))
@@ -184,6 +194,23 @@ def policy_counts(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     return policies.groupBy("level", *keys).agg(count)
 
 
+def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
+    """The exact percentiles of settlement time, from a count of claims by their number of days."""
+    context, keys = totals.context, keys_of(levels)
+    day = _date_grain(context, keys).alias("_day")
+    counts = (
+        context.select(star, star.claims, [])
+        .groupBy(*fact_columns(keys), day, F.col("settlement_days").alias("_days"))
+        .agg(F.count("*").alias("_claims"))
+    )
+    percentiles = {
+        total_name(name): F.percentile("_days", DAY_PERCENTILES[name], F.col("_claims"))
+        for name in totals.wanted(DAY_PERCENTILES)
+    }
+    copies = spread_over_levels(with_attributes(star, counts, keys, "_day"), levels)
+    return copies.groupBy("level", *keys).agg(*named(percentiles))
+
+
 def amount_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The exact percentiles of the claimed amount."""
     keys = keys_of(levels)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lossrun.config import DEFAULT_REVIEW_CAPACITY, ROLE_REGIONS
 from lossrun.functions.dates import DATE_ATTRIBUTES
 from lossrun.functions.logic import all_of
-from lossrun.operators.star import DATE_ROLES, Star
+from lossrun.operators.star import DATE_ROLES, Star, columns_behind
 from lossrun.schemas import HANDLER, QUALITY_ISSUES
 
 # Grouping by this attribute gives each role's view side by side.
@@ -117,7 +117,7 @@ class Context:
 def with_attributes(star: Star, rows: DataFrame, attributes: Iterable[str], day: str) -> DataFrame:
     """Add attributes of the dimensions, of the date in column ``day``, and of the viewer."""
     wanted = set(attributes)
-    rows = star.describe(rows, stored_attributes(wanted))
+    rows = star.describe(rows, {*wanted, "region"} if ROLE_NAME in wanted else wanted)
     if dated := sorted(wanted & DATE_ATTRIBUTES.keys()):
         rows = rows.withColumns({name: DATE_ATTRIBUTES[name](day) for name in dated})
     if ROLE_NAME in wanted:
@@ -126,10 +126,10 @@ def with_attributes(star: Star, rows: DataFrame, attributes: Iterable[str], day:
     return rows
 
 
-def stored_attributes(attributes: Iterable[str]) -> list[str]:
-    """The fact columns and dimension attributes from which all but the calendar's follow."""
+def fact_columns(attributes: Iterable[str]) -> list[str]:
+    """The fact columns that determine ``attributes``, leaving the calendar's aside."""
     undated = [name for name in attributes if name not in DATE_ATTRIBUTES]
-    return ["region" if name == ROLE_NAME else name for name in undated]
+    return columns_behind("region" if name == ROLE_NAME else name for name in undated)
 
 
 def _date_span(attribute: str, choice: Collection[Any] | Between) -> tuple[date, date] | None:

@@ -11,6 +11,7 @@ from lossrun.measures.claim_totals import (
     POOLED_SCOPES,
     SPAN_STARTS,
     amount_percentiles,
+    day_percentiles,
     policy_counts,
     pooled_totals,
     running_totals,
@@ -37,7 +38,7 @@ from lossrun.operators.star import Star
 # Measures by name or title. A mapping also says what each result column is called.
 Measures = Iterable[str | Measure] | Mapping[str, str | Measure]
 
-_POOLED_TOTALS = (*CLAIM_SUMS, *REVIEW_COUNTS, DISTINCT_HANDLERS, *DAY_PERCENTILES)
+_POOLED_TOTALS = (*CLAIM_SUMS, *REVIEW_COUNTS, DISTINCT_HANDLERS)
 
 
 def summarize(
@@ -73,6 +74,7 @@ def _all_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         pooled_totals: totals.wanted(_POOLED_TOTALS, *POOLED_SCOPES),
         running_totals: totals.wanted(CLAIM_SUMS, *SPAN_STARTS),
         policy_counts: totals.wanted([DISTINCT_POLICIES]),
+        day_percentiles: totals.wanted(DAY_PERCENTILES),
         amount_percentiles: totals.wanted(AMOUNT_PERCENTILES),
     }
     needs_issues = totals.wanted([*ISSUE_COUNTS, *ISSUE_TYPE_COUNTS]) or claim_keys != keys

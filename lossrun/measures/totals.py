@@ -143,6 +143,13 @@ _COUNTS = frozenset(
     }
 )
 
+# The running spans have the claim sums only.
+_AVAILABLE = {
+    Scope.CURRENT: {*CLAIM_SUMS, *_COUNTS, *DAY_PERCENTILES, *AMOUNT_PERCENTILES, RAW_ROWS},
+    Scope.PRIOR_YEAR: {*CLAIM_SUMS, DISTINCT_HANDLERS},
+    Scope.ALL_HANDLERS: {*CLAIM_SUMS, DISTINCT_HANDLERS},
+}
+
 
 def total_name(name: str, scope: Scope = Scope.CURRENT) -> str:
     """The working column that holds a total."""
@@ -167,6 +174,8 @@ class Totals:
     requested: dict[Scope, list[str]] = field(default_factory=dict)
 
     def __call__(self, name: str) -> Column:
+        if name not in _AVAILABLE.get(self.scope, CLAIM_SUMS):
+            raise ValueError(f"There is no total {name!r} over scope {self.scope.value}")
         self.requested.setdefault(self.scope, []).append(name)
         total = total_name(name, self.scope)
         return or_zero(total) if name in _COUNTS else F.col(total)

@@ -49,10 +49,7 @@ PERCENTILE_ORDER = (_BY_SCORE, SortKey("claim_id", True))
 
 
 def selection_tests(
-    claims: DataFrame,
-    order: Sequence[SortKey],
-    capacities: Sequence[int],
-    ties_per_task: int = TIES_PER_TASK,
+    claims: DataFrame, order: Sequence[SortKey], capacities: Sequence[int]
 ) -> dict[int, Column]:
     """For each capacity in percent, a condition that picks that share of ``claims``, rounded up.
 
@@ -79,7 +76,7 @@ def selection_tests(
     if ends:
         in_runs = any_of(F.col(SCORE_COLUMN).eqNullSafe(histogram[run][0]) for run in tied)
         ties = claims.where(in_runs).select(*[key.name for key in order])
-        ranked = _ranked(ties, order, in_one_task=sum(tied.values()) <= ties_per_task)
+        ranked = _ranked(ties, order, in_one_task=sum(tied.values()) <= TIES_PER_TASK)
         last = _rows_at(ranked, set(ends.values()))
         tests.update({capacity: _up_to(last[end], order) for capacity, end in ends.items()})
     return tests

@@ -6,6 +6,7 @@ from lossrun.operators.profiling import profile_columns
 from lossrun.operators.sensitive_text import scan_text
 from lossrun.schemas import GOVERNED_DIMENSIONS
 from lossrun.sources.outputs import Outputs
+from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 
@@ -13,7 +14,7 @@ def data_dictionary(spark: SparkSession, folder: str, out: str | None = None) ->
     """Profile every column of the star and the issue log, and store the dictionary as JSON."""
     tables = Tables(spark, folder)
     names = ["fact_claims", "quality_issues", *[each.table for each in GOVERNED_DIMENSIONS]]
-    dictionary = profile_columns({name: tables[name] for name in names})
+    dictionary = profile_columns({name: use_all_cores(tables[name]) for name in names})
     return Outputs.for_job(spark, "data_dictionary", out).save_json("data_dictionary", dictionary)
 
 

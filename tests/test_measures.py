@@ -13,6 +13,8 @@ from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ROLE_REGIONS, Calendar
 from lossrun.functions.arithmetic import ratio
 from lossrun.measures import MEASURES, Between, Context, Measure, rollup_levels, summarize
+from lossrun.measures.catalogue import over
+from lossrun.measures.totals import Scope
 from lossrun.operators.injection import DEFECT_PLAN
 from lossrun.specifications import specification
 from tests.builders import by_key, claim, star_of
@@ -176,7 +178,7 @@ class BruteForce:
         days = {day for day in DAYS if self.fits({column: day}, keys, DATE_PARTS.__contains__)}
         last = max(days, default=date.min)
 
-        def over(includes):
+        def dated_where(includes):
             return plain_measures([row for row in dated if includes(row[column])])
 
         def a_year_on(day):
@@ -186,14 +188,14 @@ class BruteForce:
 
         def to_date(months):
             first = date(last.year, (last.month - 1) // months * months + 1, 1)
-            return over(lambda day: first <= day <= last)
+            return dated_where(lambda day: first <= day <= last)
 
         def growth(name):
             quotient = divide(own[name] or 0, prior[name])
             return None if quotient is None else quotient - 1
 
-        prior = over(lambda day: a_year_on(day) in days)
-        trailing = over(lambda day: day <= last < a_year_on(day))
+        prior = dated_where(lambda day: a_year_on(day) in days)
+        trailing = dated_where(lambda day: day <= last < a_year_on(day))
         rates = (own["sla_compliance"], prior["sla_compliance"])
         return {
             "claims_mtd": to_date(1)["claims"],
@@ -342,10 +344,11 @@ def test_callers_can_add_measures_and_choose_the_metric(spark):
         lambda star: summarize(star, ["claims"], rollup_levels(["role_name"])),
         lambda star: summarize(star, ["selected_metric_value"], context=Context(metric="Mood")),
         lambda star: summarize(star, ["selected_claims"], context=Context(capacities=[101])),
+        lambda star: summarize(star, [Measure("m", "M", over(Scope.PRIOR_YEAR, "p90_severity"))]),
         lambda star: Context(role="Visitor"),
         lambda star: Context({"region": "Aldermark"}),
     ],
-    ids=["measure", "role subtotal", "metric", "capacity", "role", "filter"],
+    ids=["measure", "role subtotal", "metric", "capacity", "scope", "role", "filter"],
 )
 def test_a_senseless_request_is_refused(awkward_star, request_for):
     with pytest.raises(ValueError):

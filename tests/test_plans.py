@@ -24,7 +24,7 @@ def fact_scans(result) -> list[str]:
     [
         plans.segment_exposure,
         plans.report_executive_overview,
-        plans.report_claims_operations,
+        plans.report_regional,
         plans.report_handler_performance,
         plans.report_root_cause,
         plans.sliced_kpis,
@@ -39,6 +39,11 @@ def test_a_report_reads_few_columns_of_the_fact_once(spark, sample_folder, job):
     assert int(re.search(r"Output \[(\d+)\]", scan)[1]) <= 12
 
 
+def test_day_percentiles_cost_one_more_narrow_scan(spark, sample_folder):
+    scans = fact_scans(plans.report_claims_operations(spark, sample_folder))
+    assert sorted(int(re.search(r"Output \[(\d+)\]", scan)[1]) for scan in scans) == [4, 6]
+
+
 def test_only_the_needed_dimensions_are_joined_and_month_slicers_reach_the_scan(awkward_star):
     context = Context({"year_month": ["2025-02"]})
     result = summarize(awkward_star, ["claims_yoy"], [["region"]], context)

@@ -55,14 +55,16 @@ def test_ties_at_the_last_rank_all_stay(spark):
 
 
 @pytest.mark.parametrize("ties_per_task", [0, 100_000])
-def test_selection_picks_the_head_of_the_queue(awkward_star, ties_per_task):
+def test_selection_picks_the_head_of_the_queue(awkward_star, monkeypatch, ties_per_task):
+    monkeypatch.setattr("lossrun.operators.review.TIES_PER_TASK", ties_per_task)
+
     def place(row):
         numbers = (row.fraud_risk_score, row.claim_amount)
         return *[Decimal("inf") if number is None else -number for number in numbers], row.claim_id
 
     claims = awkward_star.claims
     queue = [row.claim_id for row in sorted(claims.collect(), key=place)]
-    tests = selection_tests(claims, QUEUE_ORDER, [0, 1, 20, 33, 98, 100], ties_per_task)
+    tests = selection_tests(claims, QUEUE_ORDER, [0, 1, 20, 33, 98, 100])
     picked = claims.agg(*[F.collect_set(F.when(test, claims.claim_id)) for test in tests.values()])
     for capacity, ids in zip(tests, picked.first()):
         assert set(ids) == set(queue[: len(queue) * capacity // 100])
