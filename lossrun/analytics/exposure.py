@@ -50,7 +50,7 @@ def top_segments(star: Star, count: int = 10) -> DataFrame:
     top = top_per_group(
         segments.withColumns(totals), ["product_name"], order, count, "exposure_rank"
     )
-    return top.select(
+    return top.orderBy("product_name", "exposure_rank").select(
         *segments.columns,
         "exposure_rank",
         *totals,

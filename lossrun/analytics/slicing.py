@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.analytics.pages import EXECUTIVE_CARDS
-from lossrun.config import ALL, ROLE_REGIONS
+from lossrun.config import ALL, BLANK, ROLE_REGIONS
 from lossrun.functions.arithmetic import or_zero, ratio
 from lossrun.functions.dates import each_month, month_index, year_month
 from lossrun.measures.catalogue import Measure
@@ -15,16 +15,18 @@ from lossrun.measures.issue_totals import raw_row_count
 from lossrun.measures.summary import summarize
 from lossrun.operators.grouping import cube_levels, rollup_levels, union_all
 from lossrun.operators.star import Star
-from lossrun.schemas import DIMENSIONS, INT, RISK, SEVERITY, STATUS, TEXT, schema_of
+from lossrun.schemas import DIMENSIONS, INT, TEXT, schema_of
 from lossrun.sources.tables import constant_table
 
 HIERARCHY = ("operating_zone", "region", "product", "claim_type")
 
-# Dimensions whose labels are shown in the order of a column instead of alphabetically.
+# Labels that are shown in the order of another column of their dimension, not alphabetically.
 DISPLAY_ORDER = {
-    STATUS.table: "status_order",
-    SEVERITY.table: "severity_order",
-    RISK.table: "risk_order",
+    "claim_status": "status_order",
+    "severity_band": "severity_order",
+    "risk_band": "risk_order",
+    "month_name": "month_number",
+    "month_short": "month_number",
 }
 
 _POLICIES = Measure("policies", "Claiming Policies", lambda totals: totals("policies"))
@@ -69,7 +71,7 @@ def slicer_choices(star: Star) -> DataFrame:
             F.lit(dimension.label).alias("slicer"),
             F.col(dimension.key).cast("long").alias("key"),
             F.col(dimension.label).alias("label"),
-            F.expr(DISPLAY_ORDER.get(dimension.table, "0")).alias("place"),
+            F.expr(DISPLAY_ORDER.get(dimension.label, "0")).alias("place"),
         )
         for dimension in DIMENSIONS
     ]
@@ -94,6 +96,19 @@ def slicer_choices(star: Star) -> DataFrame:
     )
 
 
+def in_display_order(star: Star, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort a summary for display: subtotals first, numbers by value, labels by their order."""
+    ordered, order = summary, []
+    for key in keys:
+        place = F.col(key).try_cast("double")
+        if key in DISPLAY_ORDER:
+            dimension = next(rows for rows in star.all_dimensions().values() if key in rows.columns)
+            places = dimension.groupBy(key).agg(F.min(DISPLAY_ORDER[key]).alias(f"_{key}_place"))
+            ordered, place = ordered.join(places, key, "left"), F.col(f"_{key}_place")
+        order += [F.col(key) != ALL, F.col(key) == BLANK, place.asc_nulls_last(), key]
+    return ordered.orderBy(*order, "level").select(*summary.columns)
+
+
 def slicer_cube(star: Star) -> DataFrame:
     """The executive cards for every single-choice setting of the four slicers that has claims."""
     levels = cube_levels(["year_month", "product", "region", "risk_band"])

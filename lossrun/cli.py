@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -9,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrun import plans, streaming
+from lossrun.analytics.slicing import in_display_order
 from lossrun.config import AS_OF, DEFAULT_CALENDAR, DEFAULT_REVIEW_CAPACITY, ROLE_REGIONS, Calendar
 from lossrun.measures import ANALYSIS_METRICS, MEASURES, Between, Context, rollup_levels, summarize
 from lossrun.operators.star import DATE_ROLES, Star
@@ -16,7 +18,7 @@ from lossrun.plans.extract.build import BuildRejected, Gate, build_from_delivery
 from lossrun.plans.extract.delivery import Delivery
 from lossrun.plans.extract.validation import validate_delivery
 from lossrun.plans.reports.pages import refresh_pages
-from lossrun.plans.warehouse.publishing import register_views
+from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
 from lossrun.session import build_session
 from lossrun.sources.outputs import FAIL, Outputs
@@ -34,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         _print_catalogue()
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lossrun").setLevel(logging.INFO)
     spark = build_session(args.master)
     try:
         result = args.command(spark, args)
@@ -98,12 +102,14 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute named measures, with subtotals."""
     context = Context(dict(args.where), args.role, args.date_role, args.capacity, args.metric)
     star = Star.open(spark, args.tables, _calendar(args))
-    return summarize(star, args.measures, rollup_levels(args.by), context).sort("level", *args.by)
+    summary = summarize(star, args.measures, rollup_levels(args.by), context)
+    return in_display_order(star, summary, args.by)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the star's tables and views in Spark SQL."""
-    register_views(Star.open(spark, args.tables, _calendar(args)))
+    star = Star.open(spark, args.tables, _calendar(args))
+    register_views(star, with_queue=QUEUE_VIEW in args.statement.lower())
     return spark.sql(args.statement)
 
 

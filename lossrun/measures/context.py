@@ -102,7 +102,7 @@ class Context:
         The filters on ``postponed`` attributes are left to the caller, for measures that look past
         them. If the date filters are among those, a year before the chosen dates is kept as well.
         """
-        foreign = ISSUE_ATTRIBUTES.difference(rows.columns)
+        issues_only = ISSUE_ATTRIBUTES.difference(rows.columns)
         rows = with_attributes(star, rows, {*attributes, *self.attributes}, self.date_column)
         if self.role is not None:
             rows = rows.where(is_visible_to(self.role))
@@ -110,7 +110,7 @@ class Context:
             if span := _date_span(name, choice):
                 first = span[0] - timedelta(days=366) if name in postponed else span[0]
                 rows = rows.where(F.col(self.date_column).between(first, span[1]))
-        applied = self.filters_on(set(self.filters) - {*postponed, *foreign})
+        applied = self.filters_on(set(self.filters) - {*postponed, *issues_only})
         return rows.where(matches(applied)) if applied else rows
 
 

@@ -52,7 +52,7 @@ def failed_checks(claims: DataFrame) -> DataFrame:
         }
         for name, rows in failing_rows.items()
     )
-    return per_id.select(checks).where(F.col("issue_count") > 0)
+    return per_id.select(checks).where(F.col("issue_count") > 0).orderBy(F.desc("issue_count"))
 
 
 def find_orphans(star: Star) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lossrun.functions.cells import read_cells, typed
 from lossrun.functions.logic import all_of, fails, flag, holds
-from lossrun.functions.text import blank_to_null, caption, is_blank, normalize, or_empty
+from lossrun.functions.text import blank_to_null, caption, is_blank, normalize, or_empty, strip
 from lossrun.operators.duplicates import flag_duplicates, keep_first
 from lossrun.operators.vocabulary import Vocabulary
 from lossrun.schemas import FACT_CLAIMS, TEXT
@@ -44,9 +44,12 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def normalize_text(extract: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Strip the columns, turn empty text into null and remove control characters."""
-    return extract.withColumns({name: normalize(name) for name in columns})
+def normalize_text(
+    extract: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, strip_only: bool = False
+) -> DataFrame:
+    """Strip the columns and, unless told not to, null empty text and remove control characters."""
+    tidy = strip if strip_only else normalize
+    return extract.withColumns({name: tidy(name) for name in columns})
 
 
 def coerce_types(
@@ -78,7 +81,7 @@ def stage_raw(extract: DataFrame) -> DataFrame:
     return normalize_text(flag_duplicates(extract.withColumn("claim_id", or_empty("claim_id"))))
 
 
-def stage_clean(extract: DataFrame) -> DataFrame:
+def stage_clean(extract: DataFrame, check_incurred: bool = True) -> DataFrame:
     """Each claim's first row with sound amounts and dates, typed, and its recomputed delay."""
     cells = extract.select(
         or_empty("claim_id").alias("claim_id"),
@@ -86,11 +89,10 @@ def stage_clean(extract: DataFrame) -> DataFrame:
         or_empty("policy_id").alias("policy_id"),
         *_STAGED_VALUES,
     )
-    sound = computed_once(cells, {name: typed(name) for name in _STAGED_VALUES}).where(
-        (F.col("claim_amount") > 0)
-        & (F.col("total_incurred") >= 0)
-        & (F.col("report_date") >= F.col("loss_date"))
-    )
+    rows = computed_once(cells, {name: typed(name) for name in _STAGED_VALUES})
+    sound = rows.where((F.col("claim_amount") > 0) & (F.col("report_date") >= F.col("loss_date")))
+    if check_incurred:
+        sound = sound.where(F.col("total_incurred") >= 0)
     first = keep_first(sound, "claim_id", ["raw_row_id"])
     return first.withColumn("reporting_delay_check", F.datediff("report_date", "loss_date"))
 

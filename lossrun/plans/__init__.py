@@ -7,10 +7,10 @@ folder under ``spark.checkpoint.dir``.
 from lossrun.plans.audit.disclosure import data_dictionary, sensitive_text_scan
 from lossrun.plans.audit.integrity import (
     constraint_violations,
-    dimension_violations,
     financial_reconciliation,
     orphan_keys,
     quality_scorecard,
+    star_violations,
 )
 from lossrun.plans.audit.release import data_qa_report, metric_reconciliation, rebuild_fingerprints
 from lossrun.plans.extract.build import clean_fact_build
@@ -137,7 +137,6 @@ __all__ = [
     "detect_issues",
     "dimension_discovery",
     "dimension_key_lookup",
-    "dimension_violations",
     "executive_attention",
     "executive_findings",
     "extract_summary",
@@ -205,6 +204,7 @@ __all__ = [
     "stage_durations",
     "standardize_labels",
     "star_schema_publish",
+    "star_violations",
     "supplier_scorecard",
     "typed_csv_load",
     "validation_summary",

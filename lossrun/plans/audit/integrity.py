@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.functions.text import blank_to_null
 from lossrun.operators.constraints import count_violations, dimension_constraints, fact_constraints
+from lossrun.operators.corrections import text_columns
 from lossrun.operators.grouping import union_all
 from lossrun.operators.integrity import failed_checks, find_orphans, reconcile_financials
 from lossrun.operators.staging import as_fact_rows
@@ -44,9 +46,12 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return count_violations(as_fact_rows(cells), fact_constraints())
 
 
-def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the members that break each constraint of the seven governed dimensions."""
+def star_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored claims and dimension members that break each constraint of their table."""
     tables = Tables(spark, folder)
+    claims = tables["fact_claims"]
+    filled = claims.withColumns({name: blank_to_null(name) for name in text_columns(claims)})
+    of_claims = _of_table("fact_claims", count_violations(filled, fact_constraints()))
     reports = [
         _of_table(each.table, count_violations(tables[each.table], dimension_constraints(each)))
         for each in GOVERNED_DIMENSIONS
@@ -57,7 +62,7 @@ def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("home_region_key").alias("column_name"),
         F.count("*").alias("violations"),
     )
-    return union_all([*reports, _of_table(SUPPLIER.table, unknown_homes)])
+    return union_all([of_claims, *reports, _of_table(SUPPLIER.table, unknown_homes)])
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,9 @@
-WITH members AS (
+WITH candidates AS (
+    SELECT *, coalesce(
+        trim(COLUMNS('^(claim_id|policy_id|claim_complexity|ingestion_batch)$'), ${white_space}), ''
+    ) = '' AS 'blank_\1'
+    FROM fact_claims
+), members AS (
     SELECT 'dim_product' AS table_name, 'product_key' AS key_name, 'product' AS label_name,
         product_key AS key, product AS label FROM dim_product
     UNION ALL SELECT 'dim_region', 'region_key', 'region', region_key, region FROM dim_region
@@ -39,3 +44,4 @@ UNION ALL SELECT 'dim_status', 'check', 'open_status_flag',
     count(*) FILTER (open_status_flag NOT IN (0, 1)) FROM dim_status
 UNION ALL SELECT 'dim_supplier', 'foreign_key', 'home_region_key', count(home_region_key)
     FROM dim_supplier ANTI JOIN dim_region ON home_region_key = region_key
+UNION ALL SELECT 'fact_claims', * FROM (${fact_row_violations})

@@ -17,6 +17,8 @@ from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
+QUEUE_VIEW = "vw_investigation_priority"
+
 
 def publish_star(star: Star, outputs: Outputs) -> dict[str, DataFrame]:
     """Store the fact by loss month and its ten dimensions, and return the stored tables.
@@ -37,18 +39,20 @@ def publish_star(star: Star, outputs: Outputs) -> dict[str, DataFrame]:
     return dict(zip(["fact_claims", *dimensions], stored, strict=True))
 
 
-def register_views(star: Star) -> None:
+def register_views(star: Star, with_queue: bool = True) -> None:
     """Expose a star's tables, and its monthly, handler and investigation views, to Spark SQL.
 
-    The investigation view ranks the portfolio once, now, instead of on every query.
+    The investigation view ranks the portfolio once, now, instead of on every query. Without
+    ``with_queue`` it is left out.
     """
     views = {
         "fact_claims": star.claims,
         **star.all_dimensions(),
         "vw_monthly_claims_performance": monthly_figures(star.claims),
         "vw_handler_balanced_scorecard": handler_figures(star),
-        "vw_investigation_priority": ranked_queue(star.claims),
     }
+    if with_queue:
+        views[QUEUE_VIEW] = ranked_queue(star.claims)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 

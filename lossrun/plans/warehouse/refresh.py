@@ -5,6 +5,7 @@ receipt names what the stage was built from, so redoing a stage, or a new delive
 stages stale without anything being deleted.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -40,6 +41,8 @@ STAGES = ("validation", "build", "star", "metrics", "checks")
 
 _CONFIRMED_ENTRIES = "confirmed_entries"
 
+log = logging.getLogger(__name__)
+
 
 class StageNotReady(RuntimeError):
     """A stage was asked for before its predecessor had finished on the same inputs."""
@@ -102,6 +105,7 @@ class Refresh:
             "checks": self._check,
         }
         outputs = self.outputs.within(stage)
+        log.info("Running stage %s into %s", stage, outputs.folder)
         outputs.write_note("receipt", {"state": "running"})
         work[stage](outputs)
         names = filter(outputs.is_complete, files.list_names(outputs.spark, outputs.folder))

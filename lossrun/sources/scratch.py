@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 from functools import cache
 from uuid import uuid4
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossrun.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -23,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path for the outputs of one run of ``job``."""
-    return f"{shared_folder(spark)}/runs/{job}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/runs/{job}-{uuid4().hex}"
+    log.info("The outputs of %s go to %s", job, folder)
+    return folder
 
 
 @cache

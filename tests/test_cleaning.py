@@ -12,6 +12,7 @@ from lossrun.operators.fingerprints import have_same_content
 from lossrun.operators.injection import DEFECT_PLAN, inject_defects, sound_claims_as_text
 from lossrun.operators.integrity import failed_checks, reconcile_financials
 from lossrun.operators.labels import restore_labels, standardize_labels
+from lossrun.operators.staging import normalize_text, stage_clean
 from lossrun.operators.vocabulary import Vocabulary, load_vocabularies
 from lossrun.schemas import HANDLER, REGION
 from tests.builders import VOCABULARIES, by_key, claim, correction, frame, raw_row, star_of
@@ -45,6 +46,18 @@ def test_a_held_back_first_copy_is_not_replaced_by_a_later_one(spark):
     }
 
 
+def test_staging_can_skip_control_characters_and_the_incurred_test(spark):
+    rows = [
+        raw_row(1, total_incurred="-1", region=" a\x01 "),
+        raw_row(2, claim_id="C0001", region=""),
+    ]
+    extract = frame(spark, "claims_raw", rows)
+    stripped = normalize_text(extract, strip_only=True)
+    assert by_key(stripped, "raw_row_id", "region") == {1: "a\x01", 2: ""}
+    assert stage_clean(extract).first().raw_row_id == 2
+    assert stage_clean(extract, check_incurred=False).first().raw_row_id == 1
+
+
 def test_each_cell_gets_its_first_fitting_rule_and_callers_can_add_rules(spark):
     rows = [
         raw_row(1, claim_type="fire"),

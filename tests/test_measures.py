@@ -8,7 +8,7 @@ import pytest
 
 from lossrun import plans
 from lossrun.analytics import pages
-from lossrun.analytics.slicing import decompose
+from lossrun.analytics.slicing import decompose, in_display_order
 from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ROLE_REGIONS, Calendar
 from lossrun.functions.arithmetic import ratio
@@ -337,6 +337,20 @@ def test_callers_can_add_measures_and_choose_the_metric(spark):
     }
 
 
+def test_summaries_sort_by_the_order_of_their_labels(spark):
+    cases = [(3, "2025-04-01"), (None, "2025-04-01"), (1, "2025-04-01"), (1, "2025-02-01")]
+    claims = [claim(n, risk_key=key, loss_date=day) for n, (key, day) in enumerate(cases)]
+    star, keys = star_of(spark, claims), ["risk_band", "month_short"]
+    summary = summarize(star, ["claims"], [[], keys])
+    assert [row[1:3] for row in in_display_order(star, summary, keys).collect()] == [
+        ("All", "All"),
+        ("Low", "Feb"),
+        ("Low", "Apr"),
+        ("High", "Apr"),
+        ("(Blank)", "Apr"),
+    ]
+
+
 @pytest.mark.parametrize(
     "request_for",
     [

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lossrun import plans
 from lossrun.measures import Context, summarize
+from lossrun.operators.corrections import audit_corrections, corrections_without_target
+from lossrun.operators.defects import cell_rules, verify_manifest
 from lossrun.operators.duplicates import with_copies
 from lossrun.session import temporary_settings
+from tests.builders import VOCABULARIES, correction, frame, raw_row
 
 
 def plan_of(result) -> str:
@@ -72,3 +75,27 @@ def test_the_copies_of_a_hot_key_stay_spread_over_the_tasks(spark, monkeypatch):
         placed = with_copies(rows).withColumn("task", F.spark_partition_id())
         tasks = placed.groupBy("task").agg(F.count("*").alias("size"), F.max("copies")).collect()
     assert len(tasks) == 8 and max(task.size for task in tasks) < 24_000 / 6
+
+
+@pytest.mark.parametrize(
+    "join_entries",
+    [
+        audit_corrections,
+        lambda extract, entries: verify_manifest(extract, entries, cell_rules(VOCABULARIES)),
+        lambda extract, entries: corrections_without_target(entries, extract, ["region"]),
+    ],
+    ids=["audit", "verification", "missing targets"],
+)
+def test_a_row_that_most_entries_name_is_split_between_tasks(spark, join_entries):
+    extract = frame(spark, "claims_raw", map(raw_row, range(200)))
+    named = [*range(200), *[7] * 3_000]
+    entries = [correction(n, row, "region", "Missing Region") for n, row in enumerate(named)]
+    at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, at_scale):
+        result = join_entries(extract, frame(spark, "claim_corrections", entries))
+        result.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
