@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lossrun.analytics.regions import by_region_and_overall, every_region
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.dates import each_month, in_calendar, month_start, year_month
-from lossrun.operators.grouping import cube_levels, named, spread_over_levels
+from lossrun.operators.frames import named
+from lossrun.operators.grouping import cube_levels, spread_over_levels
 from lossrun.operators.star import Star
 
 SEVERITY_FRACTIONS = {"p50_severity": 0.5, "p90_severity": 0.9, "p99_severity": 0.99}

@@ -10,9 +10,9 @@ from lossrun.functions.arithmetic import mean, money_total, or_zero, ratio, sum_
 from lossrun.functions.claims import is_large_loss, is_open
 from lossrun.functions.dates import in_year_to_date
 from lossrun.functions.text import caption
+from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     group_total,
-    named,
     rollup_levels,
     running_total,
     share_of_total,

@@ -17,7 +17,8 @@ from lossrun.functions.arithmetic import or_zero, ratio, sum_where
 from lossrun.functions.claims import is_aged, is_high_risk, is_open
 from lossrun.functions.dates import in_year_to_date
 from lossrun.functions.logic import look_up
-from lossrun.operators.grouping import named, share_of_total, union_all
+from lossrun.operators.frames import named, union_all
+from lossrun.operators.grouping import share_of_total
 from lossrun.operators.star import Star
 from lossrun.session import run_together
 from lossrun.sources.scratch import materialize

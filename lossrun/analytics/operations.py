@@ -12,7 +12,8 @@ from lossrun.functions.dates import each_month, month_start, year_month
 from lossrun.functions.text import caption
 from lossrun.measures.catalogue import Measure
 from lossrun.measures.summary import summarize
-from lossrun.operators.grouping import group_total, named, running_total
+from lossrun.operators.frames import named
+from lossrun.operators.grouping import group_total, running_total
 from lossrun.operators.lifecycle import STAGES, stage_days
 from lossrun.operators.ranking import top_values
 from lossrun.operators.star import Star

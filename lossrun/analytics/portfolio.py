@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossrun.functions.arithmetic import money_total, or_zero, ratio
 from lossrun.functions.claims import has_status, is_high_risk, is_open
 from lossrun.operators.corrections import DUPLICATE_ROW
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import named
 from lossrun.operators.star import Star
 
 _SUMMED = ("paid_amount", "reserve_amount", "total_incurred")

@@ -10,7 +10,8 @@ from lossrun.config import REVIEW_CAPACITIES
 from lossrun.functions.arithmetic import clip, or_zero, ratio, rounded_ratio
 from lossrun.functions.claims import is_set, is_target
 from lossrun.functions.logic import flag, rows_of
-from lossrun.operators.grouping import group_total, named, running_total
+from lossrun.operators.frames import named
+from lossrun.operators.grouping import group_total, running_total
 from lossrun.operators.ranking import global_position, percent_of, percent_rank
 from lossrun.operators.review import QUEUE_ORDER, SCORE_COLUMN, selection_tests
 from lossrun.operators.star import Star

@@ -13,7 +13,8 @@ from lossrun.measures.catalogue import Measure
 from lossrun.measures.context import ROLE_NAME, Context, Filters, matches
 from lossrun.measures.issue_totals import raw_row_count
 from lossrun.measures.summary import summarize
-from lossrun.operators.grouping import cube_levels, rollup_levels, union_all
+from lossrun.operators.frames import union_all
+from lossrun.operators.grouping import cube_levels, rollup_levels
 from lossrun.operators.star import Star
 from lossrun.schemas import DIMENSIONS, INT, TEXT, schema_of
 from lossrun.sources.tables import constant_table

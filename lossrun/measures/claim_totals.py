@@ -33,11 +33,11 @@ from lossrun.measures.totals import (
     at_capacity,
     total_name,
 )
+from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     Levels,
     group_total,
     keys_of,
-    named,
     spread_over_levels,
     with_grand_totals,
 )
@@ -72,6 +72,7 @@ def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         Scope.PRIOR_YEAR: ~is_current & is_chosen,
         Scope.ALL_HANDLERS: is_current,
     }
+    # The placeholder of a grand total has no choice, and keeps that total in the result.
     aggregates = {"_has_claims": F.bool_or(F.coalesce(is_chosen, F.lit(True)))}
     for scope, is_member in members.items():
         for name in sums if scope is Scope.CURRENT else totals.wanted(sums, scope):
@@ -128,10 +129,11 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
         *[aggregate.alias(f"_cell_{name}") for name, aggregate in sums.items()]
     )
 
-    years_back = F.explode(F.sequence(F.lit(0), "_recurs")) if compares_years else F.lit(0)
-    cells = cells.withColumn("_years_back", years_back)
     if compares_years:
+        cells = cells.withColumn("_years_back", F.explode(F.sequence(F.lit(0), "_recurs")))
         cells = cells.withColumn("_day", F.add_months("_day", F.col("_years_back") * 12))
+    else:
+        cells = cells.withColumn("_years_back", F.lit(0))
     described = with_attributes(star, cells, {*keys, *date_attributes}, "_day")
     return described.where(matches(context.filters_on(DATE_ATTRIBUTES)))
 

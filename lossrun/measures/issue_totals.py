@@ -10,12 +10,12 @@ from lossrun.functions.logic import holds
 from lossrun.measures.context import ISSUE_ATTRIBUTES, Context, matches
 from lossrun.measures.totals import ISSUE_TYPE_COUNTS, Totals, total_name
 from lossrun.operators.corrections import DUPLICATE_ROW
+from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     Levels,
     group_total,
     groups_by,
     keys_of,
-    named,
     spread_over_levels,
     with_grand_totals,
 )

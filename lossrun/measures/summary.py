@@ -32,7 +32,8 @@ from lossrun.measures.totals import (
     at_capacity,
     total_name,
 )
-from lossrun.operators.grouping import Levels, keys_of, named, union_all
+from lossrun.operators.frames import named, union_all
+from lossrun.operators.grouping import Levels, keys_of
 from lossrun.operators.star import Star
 
 # Measures by name or title. A mapping also says what each result column is called.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions.text import caption
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import named
 from lossrun.sources.scratch import materialize
 
 # Categories beyond the most common ones, like unseen ones, have no effect of their own.

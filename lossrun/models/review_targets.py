@@ -12,7 +12,7 @@ from lossrun.functions.arithmetic import clip, ratio
 from lossrun.functions.claims import is_large_loss, is_target
 from lossrun.models.additive import AdditiveModel, fit_additive
 from lossrun.operators.enrichment import PRIOR_CLAIMS_CAP, risk_terms
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import named
 from lossrun.operators.star import Star
 from lossrun.schemas import DOUBLE, TEXT, schema_of
 from lossrun.sources.scratch import materialize

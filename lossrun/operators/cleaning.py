@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from lossrun.config import AS_OF
 from lossrun.functions.logic import any_of, first_match, names_where
 from lossrun.functions.text import is_blank
-from lossrun.operators.corrections import patch_cells, text_columns
+from lossrun.operators.corrections import named_columns, patch_cells
 from lossrun.operators.duplicates import with_later_copy_flag
+from lossrun.operators.frames import computed_once
 from lossrun.operators.labels import label_by_key, label_by_spelling
 from lossrun.operators.lifecycle import with_date_keys, with_stage_days
-from lossrun.operators.staging import (
-    admission_failures,
-    as_fact_rows,
-    computed_once,
-    delivered_batch,
-)
+from lossrun.operators.staging import admission_failures, as_fact_rows, delivered_batch
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
 from lossrun.schemas import CLEAN_FACT, EXTRACT_CELLS
 
@@ -37,7 +33,7 @@ def screen_extract(
     ``held_cells`` the text of a held-back row.
     """
     delivered = extract.withColumn("delivered_batch", delivered_batch())
-    patched = patch_cells(delivered, corrections, text_columns(extract))
+    patched = patch_cells(delivered, corrections, named_columns(extract, corrections))
     gate = {
         **admission_failures(as_of),
         **{f"blank_{name}": is_blank(name) for name in ("region", "channel", "claim_status")},

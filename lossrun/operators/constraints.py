@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lossrun.functions.arithmetic import or_zero, sum_where
 from lossrun.functions.claims import incurred_difference
 from lossrun.functions.logic import rows_of
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.schemas import CHANNEL, CLAIM_TYPE, FACT_CLAIMS, HANDLER, PRODUCT, STATUS, Dimension
 
 _OPTIONAL_FACT_COLUMNS = (

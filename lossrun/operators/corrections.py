@@ -1,7 +1,7 @@
 """Applying the stewards' manifest of row removals and cell patches to an extract.
 
-The manifest grows with the extract, so the two are joined by row id and nothing is broadcast by
-force. Entries are reduced to one per cell and then one per row before they meet the extract.
+The manifest grows with the extract, so it is broadcast only while it is small. Entries are reduced
+to one per cell and then one per row before they meet the extract.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.logic import first_match, holds
 from lossrun.functions.text import or_empty
-from lossrun.schemas import TEXT
+from lossrun.operators.frames import text_columns
 from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import broadcast_if_small
 
 DUPLICATE_ROW = "Duplicate Row"
 
@@ -21,11 +22,6 @@ EMPTY_CELL = "<blank>"
 REMOVED_ROW = "<row removed>"
 
 
-def text_columns(extract: DataFrame) -> list[str]:
-    """The columns whose cells a manifest can name."""
-    return [field.name for field in extract.schema if field.dataType == TEXT]
-
-
 def manifest_text(cell: Column) -> Column:
     """A cell as a manifest writes it."""
     return F.when(cell != "", cell).otherwise(EMPTY_CELL)
@@ -38,6 +34,13 @@ def named_columns(extract: DataFrame, corrections: DataFrame) -> list[str]:
     return sorted(name for (name,) in known.collect())
 
 
+def named_rows(extract: DataFrame, corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those ``columns`` of the extract rows that some entry names, marked with ``has_row``."""
+    ids = broadcast_if_small(corrections.select("raw_row_id").distinct(), sized_like=corrections)
+    rows = extract.select("raw_row_id", *columns, F.lit(True).alias("has_row"))
+    return rows.join(ids, "raw_row_id", "left_semi")
+
+
 def named_cell(columns: Sequence[str]) -> Column:
     """The text of the row's cell in ``column_name``; null if that is none of ``columns``."""
     cells = [F.when(F.col("column_name") == name, or_empty(name)) for name in columns]
@@ -68,7 +71,8 @@ def row_changes(corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def patch_cells(extract: DataFrame, corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows, with ``columns`` patched, and ``is_removed`` on those listed as duplicates."""
-    changed = extract.join(row_changes(corrections, columns), "raw_row_id", "left")
+    changes = broadcast_if_small(row_changes(corrections, columns), sized_like=corrections)
+    changed = extract.join(changes, "raw_row_id", "left")
     patched = {name: F.coalesce(f"patches.`{name}`.text", name) for name in columns}
     is_removed = holds(F.col("is_removed"))
     return changed.withColumns({**patched, "is_removed": is_removed}).drop("patches")
@@ -76,7 +80,7 @@ def patch_cells(extract: DataFrame, corrections: DataFrame, columns: Sequence[st
 
 def apply_corrections(extract: DataFrame, corrections: DataFrame) -> DataFrame:
     """The extract without its listed duplicates and with the last patch of each cell in place."""
-    patched = patch_cells(extract, corrections, text_columns(extract))
+    patched = patch_cells(extract, corrections, named_columns(extract, corrections))
     return patched.where(~F.col("is_removed")).drop("is_removed")
 
 
@@ -87,9 +91,8 @@ def audit_corrections(extract: DataFrame, corrections: DataFrame) -> DataFrame:
     split a row that very many entries name, which it can't do on top of another join.
     """
     columns = named_columns(extract, corrections)
-    rows = extract.select("raw_row_id", *columns, F.lit(True).alias("has_row"))
-    named_rows = rows.join(corrections.select("raw_row_id").distinct(), "raw_row_id")
-    targets = materialize(named_rows.join(row_changes(corrections, columns), "raw_row_id", "left"))
+    rows = named_rows(extract, corrections, columns)
+    targets = materialize(rows.join(row_changes(corrections, columns), "raw_row_id", "left"))
     entries = corrections.select("correction_id", "raw_row_id", "column_name", "issue_type")
     winner = F.try_element_at("patches", "column_name")
     outcome = first_match(

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from lossrun.config import AS_OF
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.cells import read_cell, typed
-from lossrun.functions.logic import any_of, first_match, holds, look_up, rows_of
+from lossrun.functions.logic import first_match, holds, look_up, rows_of
 from lossrun.functions.text import is_blank, is_padded, or_empty
-from lossrun.operators.corrections import DUPLICATE_ROW, manifest_text, named_cell, named_columns
+from lossrun.operators.corrections import (
+    DUPLICATE_ROW,
+    manifest_text,
+    named_cell,
+    named_columns,
+    named_rows,
+)
 from lossrun.operators.duplicates import repeated_keys, with_copies, with_later_copy_flag
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import computed_once, named
 from lossrun.operators.ranking import global_position
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
 from lossrun.schemas import CLAIM_TYPE, DATE, MONEY, REGION, STATUS
+from lossrun.sources.scratch import materialize
 
 RULE_DIMENSIONS = (REGION, STATUS, CLAIM_TYPE)
 DEFECT_KEY = ("raw_row_id", "column_name", "issue_type")
@@ -83,21 +90,22 @@ def detect_issues(extract: DataFrame, rules: Sequence[CellRule]) -> DataFrame:
 
     The cell rules need no shuffle; only row and claim ids are shuffled to find the copies.
     """
-    columns = dict.fromkeys(rule.column for rule in rules)
+    columns = list(dict.fromkeys(rule.column for rule in rules))
     verdicts = {
-        name: first_match(
+        f"_{name}_issue": first_match(
             (rule.test(or_empty(name)), rule.issue_type) for rule in rules if rule.column == name
         )
         for name in columns
     }
     cells = rows_of(
-        {"column_name": name, "issue_type": verdict, "cell": F.col(name)}
-        for name, verdict in verdicts.items()
+        {"column_name": name, "issue_type": F.col(verdict), "cell": F.col(name)}
+        for name, verdict in zip(columns, verdicts, strict=True)
     )
     in_cells = (
-        extract.where(any_of(verdict.isNotNull() for verdict in verdicts.values()))
+        computed_once(extract, verdicts)
+        .dropna("all", subset=list(verdicts))
         .select("raw_row_id", cells)
-        .where(F.isnotnull("issue_type"))
+        .dropna(subset=["issue_type"])
     )
     copies = with_later_copy_flag(extract.select("raw_row_id", "claim_id")).where("is_later_copy")
     repeats = copies.select("raw_row_id", F.lit("claim_id"), F.lit(DUPLICATE_ROW), "claim_id")
@@ -114,22 +122,27 @@ def columns_to_verify(extract: DataFrame, corrections: DataFrame) -> list[str]:
 
 
 def verify_manifest(
-    extract: DataFrame, corrections: DataFrame, rules: Sequence[CellRule]
+    extract: DataFrame,
+    corrections: DataFrame,
+    rules: Sequence[CellRule],
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
-    """Every entry of the manifest, with ``confirmed`` if its rule holds for the cell it names."""
+    """Every entry of the manifest, with ``confirmed`` if its rule holds for the cell it names.
+
+    ``repeats`` is the extract's ``repeated_keys``, if the caller has them. The named rows are
+    stored first, so that adaptive execution can split a row that very many entries name.
+    """
     columns = columns_to_verify(extract, corrections)
+    rows = with_copies(named_rows(extract, corrections, columns), repeats or repeated_keys(extract))
     entries = corrections.select(*DEFECT_KEY, F.struct("*").alias("entry"))
-    rows = extract.select("raw_row_id", *columns, F.lit(True).alias("has_row"))
-    cell = F.when(F.col("has_row"), named_cell(columns))
-    located = entries.join(rows, "raw_row_id", "left").select(
-        "entry", "entry.correction_id", "issue_type", "claim_id", "loss_date", cell.alias("cell")
+    located = entries.join(materialize(rows), "raw_row_id", "left").withColumn(
+        "cell", F.when(F.col("has_row"), named_cell(columns))
     )
-    counted = with_copies(located, repeated_keys(extract), row_id="correction_id")
 
     tests = {rule.issue_type: rule.test(F.col("cell")) for rule in rules}
     tests[DUPLICATE_ROW] = F.col("copies") > 1
     verdict = first_match((F.col("issue_type") == name, test) for name, test in tests.items())
-    return counted.select("entry.*", holds(F.isnotnull("cell") & verdict).alias("confirmed"))
+    return located.select("entry.*", holds(F.isnotnull("cell") & verdict).alias("confirmed"))
 
 
 def with_issue_ids(entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lossrun.functions.cells import read_cell
 from lossrun.functions.dates import CALENDAR_COLUMNS, each_day
 from lossrun.functions.logic import first_match, rows_of
 from lossrun.functions.text import blank_to_null, strip
-from lossrun.operators.grouping import named, union_all
+from lossrun.operators.frames import named, union_all
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
 from lossrun.schemas import GOVERNED_DIMENSIONS, LONG, RISK, SEVERITY, Dimension
 from lossrun.sources.tables import constant_table

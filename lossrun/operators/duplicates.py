@@ -28,8 +28,11 @@ def latest_messages(feed: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: str = "claim_id", row_id: str = "raw_row_id") -> DataFrame:
-    """The text keys on several rows, with ``copies`` and ``first_row_id``. Null is empty text."""
-    return (
+    """The text keys on several rows, with ``copies`` and ``first_row_id``. Null is empty text.
+
+    The result is stored, so that its size is known when it is joined.
+    """
+    return materialize(
         rows.groupBy(or_empty(key).alias(key))
         .agg(F.count("*").alias("copies"), F.min(row_id).alias("first_row_id"))
         .where(F.col("copies") > 1)
@@ -47,15 +50,15 @@ def with_copies(
     ``repeats`` comes from ``repeated_keys`` and defaults to that of ``rows`` themselves.
 
     A window would send all copies of a key to one task. Here the repeated keys are counted with
-    partial aggregates and stored. If they turn out few they are broadcast, and ``rows`` don't move.
+    partial aggregates. If they turn out few they are broadcast, and ``rows`` don't move.
     """
     repeats = repeated_keys(rows, key, row_id) if repeats is None else repeats
     answer = F.struct("copies", "first_row_id").alias("_repeat")
-    stored = materialize(repeats.select(F.col(key).alias("_key"), answer))
-    if is_small(stored):
-        answered = rows.join(F.broadcast(stored), or_empty(key) == F.col("_key"), "left")
+    answers = repeats.select(F.col(key).alias("_key"), answer)
+    if is_small(repeats):
+        answered = rows.join(F.broadcast(answers), or_empty(key) == F.col("_key"), "left")
     else:
-        answered = _join_around_hot_keys(rows, stored, key, row_id)
+        answered = _join_around_hot_keys(rows, answers, key, row_id)
     return answered.select(
         *rows.columns,
         F.coalesce("_repeat.copies", F.lit(1)).alias("copies"),

@@ -1,7 +1,6 @@
 """Aggregating at several levels of detail in one pass."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,21 +10,12 @@ from lossrun.config import ALL
 from lossrun.functions import ColumnOrName
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.text import caption
+from lossrun.operators.frames import union_all
 
 # A level is the list of columns to group by; the empty level is the grand total.
 Levels = Sequence[Sequence[str]]
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns, each aliased by its key."""
-    return [value.alias(name) for name, value in columns.items()]
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
-
-
 def rollup_levels(keys: Sequence[str]) -> Levels:
     """The total and then one more key at each level, so a level's number is its depth."""
     return [tuple(keys[:depth]) for depth in range(len(keys) + 1)]

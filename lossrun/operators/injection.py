@@ -14,7 +14,7 @@ from lossrun.functions.logic import first_match, look_up
 from lossrun.functions.text import or_empty
 from lossrun.operators.corrections import DUPLICATE_ROW, REMOVED_ROW, manifest_text, named_cell
 from lossrun.operators.defects import cell_rules, severity_of
-from lossrun.operators.ranking import global_position
+from lossrun.operators.ranking import Numbered, global_position
 from lossrun.operators.staging import CATEGORY_COLUMNS
 from lossrun.operators.star import Star
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
@@ -37,11 +37,13 @@ DEFECT_PLAN = {
     DUPLICATE_ROW: 150,
 }
 
+# How many more claims than needed are drawn, so that one draw nearly always suffices.
+DRAW_MARGIN = 1.1
+
 
 class Injection(NamedTuple):
-    """An extract before and after the planting, and the manifest that undoes it."""
+    """An extract with planted defects, the manifest that undoes them, and its number of claims."""
 
-    clean: DataFrame
     corrupted: DataFrame
     manifest: DataFrame
     clean_claims: int
@@ -67,40 +69,40 @@ def inject_defects(
 ) -> Injection:
     """Corrupt an exact number of different claims for each defect type of ``plan``.
 
-    The claims, given as text, are numbered in the order of a seeded hash, and each type takes the
-    next range of numbers. The choice thus repeats whatever the partitioning.
+    The claims, given as text, are taken in the order of a seeded hash, and each type gets the next
+    ones. The choice thus repeats whatever the partitioning.
     """
-    shuffled = [F.xxhash64(F.lit(seed), "claim_id"), "claim_id"]
-    clean, total = global_position(claims, shuffled, "raw_row_id")
-    row_id, issue_type = F.col("raw_row_id"), F.col("issue_type")
+    total = claims.count()
     ends = list(accumulate(-(-total * count // PLAN_CLAIMS) for count in plan.values()))
+    (drawn, drawn_count), others = _draw(claims, total, ends[-1], seed)
 
+    row_id, issue_type = F.col("raw_row_id"), F.col("issue_type")
     rules = cell_rules(vocabularies, as_of)
     columns = {**{rule.issue_type: rule.column for rule in rules}, DUPLICATE_ROW: "claim_id"}
-    planned = clean.withColumn(
-        "issue_type", first_match(
-            (row_id <= end, name) for name, end in zip(plan, ends, strict=True)
-        )
-    ).withColumns(
+    allotted = first_match((row_id <= end, name) for name, end in zip(plan, ends, strict=True))
+    texts = _spoilt_cells(vocabularies, as_of)
+    planned = drawn.withColumn("issue_type", allotted).withColumns(
         {
             "column_name": look_up(issue_type, columns, "string"),
-            "spoilt": first_match(
-                (issue_type == name, text)
-                for name, text in _spoilt_cells(vocabularies, as_of).items()
-            ),
+            "spoilt": first_match((issue_type == name, text) for name, text in texts.items()),
         }
     )
 
+    # Row ids go to the drawn claims first, then to their copies, and then to all other claims.
+    is_copied = issue_type == DUPLICATE_ROW
+    row_ids = F.when(is_copied, F.array(row_id, row_id + drawn_count)).otherwise(F.array(row_id))
+    other_id = F.monotonically_increasing_id() + (2 * drawn_count + 1)
     touched = sorted(set(columns.values()))
     cells = {
         name: F.when(F.col("column_name") == name, F.col("spoilt")).otherwise(F.col(name))
         for name in touched
     }
-    is_copied = issue_type == DUPLICATE_ROW
-    row_ids = F.when(is_copied, F.array(row_id, row_id + total)).otherwise(F.array(row_id))
-    corrupted = planned.withColumns(cells).select(
-        F.explode(row_ids).alias("raw_row_id"), *claims.columns
+    corrupted = (
+        planned.withColumns(cells)
+        .select(F.explode(row_ids).alias("raw_row_id"), *claims.columns)
+        .union(others.select(other_id, "*"))
     )
+
     fix = F.when(is_copied, REMOVED_ROW).otherwise(manifest_text(named_cell(touched)))
     manifest = planned.where(row_id <= ends[-1]).select(
         row_id.alias("correction_id"),
@@ -113,7 +115,21 @@ def inject_defects(
         fix.alias("corrected_value"),
         F.lit("Planted to exercise the rules").alias("resolution"),
     )
-    return Injection(clean, corrupted, manifest, total)
+    return Injection(corrupted, manifest, total)
+
+
+def _draw(claims: DataFrame, total: int, wanted: int, seed: int) -> tuple[Numbered, DataFrame]:
+    """At least ``wanted`` claims with the lowest hashes, numbered, and all the other claims.
+
+    Only the hashes below a limit are sorted. Should too few fall there, the limit is doubled.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "claim_id"), 11) / 2**53
+    share = DRAW_MARGIN * (wanted + 100) / max(total, 1)
+    while True:
+        drawn = global_position(claims.where(lot < share), [lot, "claim_id"], "raw_row_id")
+        if drawn.total >= min(wanted, total):
+            return drawn, claims.where(lot >= share)
+        share *= 2
 
 
 def _spoilt_cells(vocabularies: Vocabularies, as_of: date) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from lossrun.functions.claims import incurred_difference
 from lossrun.functions.logic import any_of, fails, holds, rows_of
 from lossrun.functions.text import blank_to_null, caption
 from lossrun.operators.dimensions import band_vocabularies
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import named
 from lossrun.operators.star import Star
 from lossrun.operators.vocabulary import load_vocabularies
 from lossrun.schemas import GOVERNED_DIMENSIONS

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lossrun.config import AS_OF
 from lossrun.functions.logic import first_match, names_where
 from lossrun.operators.duplicates import keep_first
-from lossrun.operators.staging import admission_failures, as_fact_rows, computed_once
+from lossrun.operators.frames import computed_once
+from lossrun.operators.staging import admission_failures, as_fact_rows
 from lossrun.schemas import FACT_CLAIMS, TEXT, extended
 
 # A stored claim remembers the load that brought it and the load that last restated it.

@@ -13,8 +13,8 @@ from lossrun.functions.cells import BOOLEAN, NUMBER, typed
 from lossrun.functions.logic import first_match, look_up, rows_of
 from lossrun.functions.text import blank_to_null, or_empty, strip
 from lossrun.glossary import describe_column
-from lossrun.operators.corrections import DUPLICATE_ROW, text_columns
-from lossrun.operators.grouping import named, union_all
+from lossrun.operators.corrections import DUPLICATE_ROW
+from lossrun.operators.frames import named, text_columns, union_all
 from lossrun.operators.integrity import is_usual_issue_rate
 from lossrun.schemas import DATE, DOUBLE, FACT_CLAIMS, LONG, MONEY, TEXT, schema_of
 from lossrun.sources.tables import constant_table
@@ -180,10 +180,10 @@ def describe_delivery(extract: DataFrame, corrections: DataFrame, as_of: date =
     )
 
 
-def summarize_validation(extract: DataFrame, entries: DataFrame) -> DataFrame:
+def summarize_validation(extract: DataFrame, repeats: DataFrame, entries: DataFrame) -> DataFrame:
     """A validation run as ``metric``, ``label`` and ``metric_value`` rows.
 
-    ``entries`` is the manifest with its ``confirmed`` column.
+    ``repeats`` is the extract's ``repeated_keys``, and ``entries`` its verified manifest.
     """
 
     def overall(metrics: Mapping[str, Column]) -> Column:
@@ -192,10 +192,16 @@ def summarize_validation(extract: DataFrame, entries: DataFrame) -> DataFrame:
             for name, value in metrics.items()
         )
 
-    rows, ids = F.count("*"), F.count_distinct(or_empty("claim_id"))
-    of_extract = {"raw_rows": rows, "unique_claim_ids": ids, "duplicate_raw_rows": rows - ids}
+    sizes = extract.agg(F.count("*").alias("size")).withColumn(
+        "surplus", repeats.agg(or_zero(F.sum(F.col("copies") - 1))).scalar()
+    )
+    of_extract = {
+        "raw_rows": F.col("size"),
+        "unique_claim_ids": F.col("size") - F.col("surplus"),
+        "duplicate_raw_rows": F.col("surplus"),
+    }
 
-    confirmed = F.col("confirmed")
+    rows, confirmed = F.count("*"), F.col("confirmed")
     of_manifest = {
         "logged_issue_events": rows,
         "detected_issue_events": F.count_if(confirmed),
@@ -214,5 +220,5 @@ def summarize_validation(extract: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(rows.cast("double").alias("metric_value"))
     )
     return union_all(
-        [extract.select(overall(of_extract)), entries.select(overall(of_manifest)), breakdowns]
+        [sizes.select(overall(of_extract)), entries.select(overall(of_manifest)), breakdowns]
     )

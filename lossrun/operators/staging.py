@@ -1,6 +1,6 @@
 """First handling of a text extract: tidy it, type it and set doubtful rows aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from lossrun.functions.cells import read_cells, typed
 from lossrun.functions.logic import all_of, fails, flag, holds
 from lossrun.functions.text import blank_to_null, caption, is_blank, normalize, or_empty, strip
 from lossrun.operators.duplicates import flag_duplicates, keep_first
+from lossrun.operators.frames import computed_once
 from lossrun.operators.vocabulary import Vocabulary
 from lossrun.schemas import FACT_CLAIMS, TEXT
 
@@ -34,16 +35,6 @@ def delivered_batch() -> Column:
     return caption(blank_to_null("ingestion_batch"))
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for costly expressions that a later filter looks at.
-
-    Spark would copy such an expression into the filter, once for each use. Passing the values
-    through a generator of one row keeps the filter above them.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
-
-
 def normalize_text(
     extract: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, strip_only: bool = False
 ) -> DataFrame:

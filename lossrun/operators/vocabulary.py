@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lossrun.functions import ColumnOrName, column
 from lossrun.functions.logic import holds, look_up
 from lossrun.functions.text import fold, folded_spellings
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.schemas import Dimension
 
 MAX_MEMBERS = 10_000

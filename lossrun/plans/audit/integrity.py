@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.text import blank_to_null
 from lossrun.operators.constraints import count_violations, dimension_constraints, fact_constraints
-from lossrun.operators.corrections import text_columns
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import text_columns, union_all
 from lossrun.operators.integrity import failed_checks, find_orphans, reconcile_financials
 from lossrun.operators.staging import as_fact_rows
 from lossrun.operators.star import Star

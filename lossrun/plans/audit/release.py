@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lossrun.analytics.portfolio import snapshot
 from lossrun.config import AS_OF, DEFAULT_CALENDAR, Calendar
 from lossrun.operators.fingerprints import fingerprint
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.operators.integrity import reconcile_metrics, release_checks
 from lossrun.operators.star import Star
 from lossrun.plans.extract.delivery import export_csv

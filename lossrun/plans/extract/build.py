@@ -15,7 +15,8 @@ from lossrun.operators.cleaning import (
     held_back_rows,
     screen_extract,
 )
-from lossrun.operators.corrections import corrections_without_target, text_columns
+from lossrun.operators.corrections import corrections_without_target
+from lossrun.operators.frames import text_columns
 from lossrun.operators.vocabulary import load_vocabularies
 from lossrun.plans.extract.delivery import Delivery, export_delivery
 from lossrun.schemas import CLAIM_TYPE

@@ -12,7 +12,7 @@ from lossrun.operators.profiling import (
     inferred_schema,
 )
 from lossrun.operators.staging import coerce_types
-from lossrun.schemas import CLAIM_CORRECTIONS, CLAIMS_RAW, FACT_CLAIMS
+from lossrun.schemas import CLAIMS_RAW, CLAIM_CORRECTIONS, FACT_CLAIMS
 from lossrun.session import run_together
 from lossrun.sources import files
 from lossrun.sources.csv import read_text_csv, read_typed_csv

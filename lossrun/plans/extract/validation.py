@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lossrun.config import AS_OF
 from lossrun.operators import defects
 from lossrun.operators.corrections import apply_corrections
+from lossrun.operators.duplicates import repeated_keys
 from lossrun.operators.fingerprints import have_same_content
 from lossrun.operators.injection import DEFECT_PLAN, inject_defects, sound_claims_as_text
 from lossrun.operators.profiling import summarize_validation
@@ -19,45 +20,41 @@ from lossrun.schemas import QUALITY_ISSUES, TEXT, schema_of
 from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables, constant_table
 
 ISSUE_LOG = "issue_log"
 SUMMARY = "validation_summary"
 
 
-def _rules(dimensions: Mapping[str, DataFrame], as_of: date = AS_OF) -> list[defects.CellRule]:
+def load_rules(dimensions: Mapping[str, DataFrame], as_of: date = AS_OF) -> list[defects.CellRule]:
+    """The standing defect rules with the labels of these dimensions."""
     return defects.cell_rules(load_vocabularies(dimensions, defects.RULE_DIMENSIONS), as_of)
 
 
-def write_issue_log(
-    extract: DataFrame,
-    corrections: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    outputs: Outputs,
-    as_of: date = AS_OF,
-) -> DataFrame:
-    """Confirm the manifest, store the confirmed entries as the issue log, and return all entries.
+def write_issue_log(verified: DataFrame, outputs: Outputs) -> DataFrame:
+    """Number a verified manifest, store its confirmed entries as the issue log, and return it all.
 
     An unconfirmed entry gives a failed verdict but doesn't stop the run.
     """
-    entries = defects.with_issue_ids(
-        defects.verify_manifest(extract, corrections, _rules(dimensions, as_of))
-    )
+    entries = defects.with_issue_ids(verified)
     tally = Observation()
     counted = entries.observe(
         tally, F.count("*").alias("entries"), F.count_if(~F.col("confirmed")).alias("unconfirmed")
     )
     outputs.write_csv(ISSUE_LOG, counted.where("confirmed").select(*QUALITY_ISSUES.names))
-    outputs.record_verdict(tally.get["unconfirmed"] == 0, as_of=as_of, **tally.get)
+    outputs.record_verdict(tally.get["unconfirmed"] == 0, **tally.get)
     return entries
 
 
-def write_summary(extract: DataFrame, entries: DataFrame, outputs: Outputs) -> DataFrame:
+def write_summary(
+    extract: DataFrame, repeats: DataFrame, entries: DataFrame, outputs: Outputs
+) -> DataFrame:
     """Store a validation's summary as JSON and the ids of its missed entries as CSV."""
     missed = entries.where(~F.col("confirmed")).select("correction_id")
     summary, _ = run_together(
         outputs.spark,
-        lambda: outputs.save_json(SUMMARY, summarize_validation(extract, entries)),
+        lambda: outputs.save_json(SUMMARY, summarize_validation(extract, repeats, entries)),
         lambda: outputs.write_csv("missed_entries", missed),
     )
     return summary
@@ -69,11 +66,14 @@ def validate_delivery(
     """Validate delivered CSV files against the dimension tables in folder ``dimensions``."""
     extract, corrections = delivery.read(spark)
     outputs = Outputs(spark, out, inputs=delivery)
+    columns = defects.columns_to_verify(extract, corrections)
     # Validation reads a few columns twice, and parsing the CSV again would cost more than a copy.
-    cells = materialize(
-        extract.select("raw_row_id", *defects.columns_to_verify(extract, corrections))
+    cells, rules = run_together(
+        spark,
+        lambda: materialize(extract.select("raw_row_id", *columns)),
+        lambda: load_rules(Tables(spark, dimensions), as_of),
     )
-    entries = write_issue_log(cells, corrections, Tables(spark, dimensions), outputs, as_of)
+    entries = write_issue_log(defects.verify_manifest(cells, corrections, rules), outputs)
     return entries.select(
         "correction_id", "claim_id", "issue_type", "severity", "confirmed", "issue_id"
     )
@@ -90,15 +90,17 @@ def validation_summary(spark: SparkSession, folder: str, out: str | None = None)
     """Summarize a validation for later stages: rows, duplicates, detection rate and issues."""
     tables = Tables(spark, folder)
     extract = tables["claims_raw"]
-    verified = defects.verify_manifest(extract, tables["claim_corrections"], _rules(tables))
+    repeats, rules = run_together(spark, lambda: repeated_keys(extract), lambda: load_rules(tables))
+    verified = defects.verify_manifest(extract, tables["claim_corrections"], rules, repeats)
     entries = materialize(verified.select("correction_id", "issue_type", "severity", "confirmed"))
-    return write_summary(extract, entries, Outputs.for_job(spark, "validation_summary", out))
+    outputs = Outputs.for_job(spark, "validation_summary", out)
+    return write_summary(extract, repeats, entries, outputs)
 
 
 def detect_issues(spark: SparkSession, folder: str) -> DataFrame:
     """List every defective cell of the extract by rule, without a manifest."""
     tables = Tables(spark, folder)
-    return defects.detect_issues(tables["claims_raw"], _rules(tables))
+    return defects.detect_issues(tables["claims_raw"], load_rules(tables))
 
 
 def correction_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,14 +119,15 @@ def defect_injection_recall(
     """
     star = Star.open(spark, folder)
     vocabularies = load_vocabularies(star.tables, defects.RULE_DIMENSIONS)
-    planted = inject_defects(sound_claims_as_text(star), vocabularies, seed=seed)
+    clean = sound_claims_as_text(star.with_claims(use_all_cores(star.claims)))
+    planted = inject_defects(clean, vocabularies, seed=seed)
     outputs = Outputs.for_job(spark, "defect_injection_recall", out)
     corrupted, manifest = run_together(
         spark,
         lambda: outputs.save_table("corrupted_extract", planted.corrupted),
         lambda: outputs.save_table("manifest", planted.manifest),
     )
-    if not have_same_content(apply_corrections(corrupted, manifest), planted.clean):
+    if not have_same_content(apply_corrections(corrupted, manifest).drop("raw_row_id"), clean):
         raise RuntimeError(f"The manifest in {outputs.folder} doesn't restore the clean extract")
 
     found = defects.detect_issues(corrupted, defects.cell_rules(vocabularies))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossrun.analytics import pages
 from lossrun.measures.context import ROLE_NAME, Context, Filters
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.operators.star import Star
 from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs

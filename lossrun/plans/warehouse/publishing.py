@@ -10,7 +10,7 @@ from lossrun.analytics.review import ranked_queue
 from lossrun.analytics.slicing import flatten
 from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ALL
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.operators.star import Star
 from lossrun.schemas import TEXT, extended
 from lossrun.session import run_together

@@ -23,11 +23,13 @@ from lossrun.operators.cleaning import (
     PUBLISHED,
     build_fact,
 )
+from lossrun.operators.defects import verify_manifest
+from lossrun.operators.duplicates import repeated_keys
 from lossrun.operators.star import Star
 from lossrun.plans.audit.release import write_release_checks
 from lossrun.plans.extract.build import LENIENT, SCREENED_ROWS, Gate, screen_and_report
 from lossrun.plans.extract.delivery import Delivery
-from lossrun.plans.extract.validation import SUMMARY, write_issue_log, write_summary
+from lossrun.plans.extract.validation import SUMMARY, load_rules, write_issue_log, write_summary
 from lossrun.plans.portfolio.summary import write_metrics
 from lossrun.plans.review.queue import write_scenarios
 from lossrun.plans.warehouse.publishing import publish_star
@@ -138,11 +140,16 @@ class Refresh:
         return Star.open(self.outputs.spark, self.outputs.path("star"), self.calendar)
 
     def _validate(self, outputs: Outputs) -> None:
-        as_of = self.calendar.as_of
-        entries = write_issue_log(self.extract, self.corrections, self.dimensions, outputs, as_of)
+        repeats, rules = run_together(
+            outputs.spark,
+            lambda: repeated_keys(self.extract),
+            lambda: load_rules(self.dimensions, self.calendar.as_of),
+        )
+        verified = verify_manifest(self.extract, self.corrections, rules, repeats)
+        entries = write_issue_log(verified, outputs)
         run_together(
             outputs.spark,
-            lambda: write_summary(self.extract, entries, outputs),
+            lambda: write_summary(self.extract, repeats, entries, outputs),
             lambda: outputs.write_table(_CONFIRMED_ENTRIES, entries.where("confirmed")),
         )
 

@@ -22,8 +22,8 @@ def is_small(table: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Mark ``rows`` for broadcast if its size allows; otherwise leave it to a shuffle join.
 
-    ``sized_like`` is the table to measure instead, where ``rows`` has a fixed number of rows for
-    each of that table's.
+    ``sized_like`` is the table to measure instead, where ``rows`` has at most a few rows for each
+    of that table's.
     """
     return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
 

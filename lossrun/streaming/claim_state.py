@@ -66,7 +66,10 @@ def track_open_exposure(feed: DataFrame, star: Star, outputs: Outputs) -> DataFr
 def stream_claim_upsert(
     spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep a table of each claim's current state from a feed with late and resent messages."""
+    """Keep a table of each claim's current state from a feed with late and resent messages.
+
+    The handlers' notes are left out, since they are long and may hold text that isn't for sharing.
+    """
     outputs = Outputs.for_job(spark, "stream_claim_upsert", out)
     feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
     return upsert_claims(feed.drop("note"), outputs).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.operators.grouping import named
+from lossrun.operators.frames import named
 from lossrun.operators.staging import ACCEPT, delivered_batch, with_intake_verdicts
 from lossrun.operators.vocabulary import Vocabulary, load_vocabularies
 from lossrun.schemas import LONG, REGION, TEXT, schema_of

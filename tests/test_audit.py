@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lossrun import plans
 from lossrun.operators.fingerprints import fingerprint
-from lossrun.operators.grouping import union_all
+from lossrun.operators.frames import union_all
 from lossrun.operators.integrity import reconcile_metrics
 from lossrun.operators.sensitive_text import scan_text
 from lossrun.schemas import TEXT, schema_of

@@ -116,6 +116,15 @@ def test_planting_repeats_for_a_seed_and_stops_when_claims_run_out(spark):
     assert planted(claims.repartition(3), seed=1) == first != planted(claims, seed=2)
 
 
+def test_a_draw_that_falls_short_is_widened_to_the_same_choice(awkward_star, monkeypatch):
+    claims = sound_claims_as_text(awkward_star)
+    expected = by_key(inject_defects(claims, VOCABULARIES).manifest, "claim_id", "issue_type")
+    monkeypatch.setattr("lossrun.operators.injection.DRAW_MARGIN", 0.04)
+    planted = inject_defects(claims, VOCABULARIES)
+    assert by_key(planted.manifest, "claim_id", "issue_type") == expected
+    assert len(by_key(planted.corrupted, "raw_row_id", "claim_id")) == planted.clean_claims + 1
+
+
 def test_a_cent_breaks_the_constraint_but_passes_both_reconciliations(spark):
     claims = frame(spark, "fact_claims", [claim(1, total_incurred="100.01", ingestion_batch="b")])
     checks = count_violations(claims, fact_constraints()).where("constraint_type = 'check'")
