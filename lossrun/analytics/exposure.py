@@ -153,7 +153,8 @@ def drill_to_largest_rise(star: Star, attributes: Sequence[str] = DRILL_ATTRIBUT
         "incurred_current": sum_where(is_current, "total_incurred"),
     }
     cells = materialize(_comparable_claims(star, attributes).groupBy(*attributes).agg(*named(sums)))
-    prior, current = (money_total(or_zero(F.sum(name))) for name in list(sums)[1:])
+    prior = money_total(or_zero(F.sum("incurred_prior")))
+    current = money_total(or_zero(F.sum("incurred_current")))
     figures = named(
         {
             "claims": or_zero(F.sum("claims")),

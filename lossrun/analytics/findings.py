@@ -16,7 +16,7 @@ from lossrun.functions import ColumnOrName, column
 from lossrun.functions.arithmetic import or_zero, ratio, sum_where
 from lossrun.functions.claims import is_aged, is_high_risk, is_open
 from lossrun.functions.dates import in_year_to_date
-from lossrun.functions.logic import look_up
+from lossrun.functions.logic import first_match, look_up
 from lossrun.operators.frames import named, union_all
 from lossrun.operators.grouping import share_of_total
 from lossrun.operators.star import Star
@@ -244,25 +244,19 @@ def all_findings(star: Star, scenarios: DataFrame | None = None) -> DataFrame:
 
 def _worded() -> list[Column]:
     """The text columns, filled from each row's own templates."""
-    figures = [
-        F.coalesce(
-            *[
-                F.when(F.col("finding") == name, wording.formats[place](F.col(figure)))
-                for name, wording in _WORDING.items()
-            ],
-            F.lit("an unknown part"),
+    finding = F.col("finding")
+
+    def formatted(place: int, figure: str) -> Column:
+        by_finding = first_match(
+            (finding == name, wording.formats[place](F.col(figure)))
+            for name, wording in _WORDING.items()
         )
-        for place, figure in enumerate(("figure", "second_figure"))
-    ]
-    return [
-        F.printf(
-            look_up(
-                F.col("finding"),
-                {name: getattr(wording, part) for name, wording in _WORDING.items()},
-                "string",
-            ),
-            F.col("subject"),
-            *figures,
-        ).alias(part)
-        for part in _Wording._fields[:-1]
-    ]
+        return F.coalesce(by_finding, F.lit("an unknown part"))
+
+    def template(part: str) -> Column:
+        texts = {name: getattr(wording, part) for name, wording in _WORDING.items()}
+        return look_up(finding, texts, "string")
+
+    values = [F.col("subject"), formatted(0, "figure"), formatted(1, "second_figure")]
+    parts = ("title", "observation", "evidence", "business_implication", "possible_action")
+    return [F.printf(template(part), *values).alias(part) for part in parts]

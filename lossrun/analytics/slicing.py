@@ -84,9 +84,14 @@ def slicer_choices(star: Star) -> DataFrame:
         year_month("month").alias("label"),
     )
 
-    keys = [F.col(dimension.key).alias(dimension.label) for dimension in DIMENSIONS]
-    claim_keys = star.claims.select(*keys, month_index("loss_date").alias("month"))
-    counts = claim_keys.unpivot([], None, "slicer", "key").groupBy("slicer", "key").count()
+    # Slicers are counted by number, which is cheaper to group by than their names.
+    keys = {**{each.label: each.key for each in DIMENSIONS}, "month": month_index("loss_date")}
+    counts = (
+        star.claims.select(F.posexplode(F.array(*keys.values())).alias("number", "key"))
+        .groupBy("number", "key")
+        .count()
+        .withColumn("slicer", F.get(F.lit(list(keys)), "number"))
+    )
     position = F.row_number().over(Window.partitionBy("slicer").orderBy("place", "label"))
     return (
         union_all([*members, months])

@@ -116,7 +116,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _delivery(args: argparse.Namespace) -> Delivery:
     if not (args.extract and args.corrections):
         raise ValueError("Give both --extract and --corrections")
-    return Delivery(args.extract, args.corrections)
+    return Delivery(args.extract, args.corrections, args.line_breaks)
 
 
 def _calendar(args: argparse.Namespace) -> Calendar:
@@ -198,6 +198,12 @@ def _calendar_options(options: argparse.ArgumentParser) -> None:
 def _delivery_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--extract", help="CSV file or folder with the claims extract")
     options.add_argument("--corrections", help="CSV file or folder with the stewards' manifest")
+    options.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no cell of the extract spans lines, so its files can be split between tasks",
+    )
 
 
 def _gate_options(options: argparse.ArgumentParser) -> None:

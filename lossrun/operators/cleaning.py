@@ -47,14 +47,14 @@ def screen_extract(
         ],
         PUBLISHED,
     )
-    judged = (
+    assessed = (
         with_later_copy_flag(patched, among=~F.col("is_removed"))
         .withColumn("failed_rules", names_where(gate))
         .withColumn("disposition", disposition)
     )
     held_cells = F.when(F.col("disposition") == HELD_BACK, F.array(*EXTRACT_CELLS))
     fact_cells = [name for name in EXTRACT_CELLS if name in CLEAN_FACT.names]
-    rows = judged.select(
+    rows = assessed.select(
         "raw_row_id",
         "delivered_batch",
         "disposition",
@@ -108,5 +108,5 @@ def repair_by_rule(
         ],
         "clean",
     )
-    judged = with_later_copy_flag(repaired, among=is_sound).withColumn("outcome", outcome)
-    return judged.drop("was_repaired", "is_later_copy")
+    assessed = with_later_copy_flag(repaired, among=is_sound).withColumn("outcome", outcome)
+    return assessed.drop("was_repaired", "is_later_copy")

@@ -14,11 +14,12 @@ from lossrun.functions.logic import first_match, look_up
 from lossrun.functions.text import or_empty
 from lossrun.operators.corrections import DUPLICATE_ROW, REMOVED_ROW, manifest_text, named_cell
 from lossrun.operators.defects import cell_rules, severity_of
+from lossrun.operators.frames import named
 from lossrun.operators.ranking import Numbered, global_position
 from lossrun.operators.staging import CATEGORY_COLUMNS
 from lossrun.operators.star import Star
 from lossrun.operators.vocabulary import Vocabularies, Vocabulary
-from lossrun.schemas import FACT_CLAIMS
+from lossrun.schemas import EXTRACT_CELLS, FACT_CLAIMS
 
 # The defects planted in every PLAN_CLAIMS claims. If claims run out, later types get fewer.
 PLAN_CLAIMS = 75_000
@@ -50,14 +51,18 @@ class Injection(NamedTuple):
 
 
 def sound_claims_as_text(star: Star) -> DataFrame:
-    """The fact's claims that break no defect rule, as text with their category labels."""
+    """The fact's claims that break no defect rule, as the cells of an extract.
+
+    Labels that no rule looks at are left empty.
+    """
     sound = star.claims_with(*CATEGORY_COLUMNS, how="inner").where(
         (F.col("claim_amount") > 0)
         & (F.col("report_date") >= F.col("loss_date"))
         & (F.isnull("settlement_date") | (F.col("settlement_date") <= star.calendar.as_of))
     )
-    names = [*FACT_CLAIMS.names, *CATEGORY_COLUMNS]
-    return sound.select(*[or_empty(F.col(name).cast("string")).alias(name) for name in names])
+    filled = [*FACT_CLAIMS.names, *CATEGORY_COLUMNS]
+    texts = {name: or_empty(F.col(name).cast("string")) for name in filled}
+    return sound.select(*named({name: texts.get(name, F.lit("")) for name in EXTRACT_CELLS}))
 
 
 def inject_defects(

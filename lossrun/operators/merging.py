@@ -18,10 +18,10 @@ STORED_FACT = extended(FACT_CLAIMS, first_load=TEXT, last_load=TEXT)
 
 def split_admissible(extract: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
     """Each claim's first valid row, typed, and the invalid rows with their ``failed_rules``."""
-    judged = computed_once(extract, {"failed_rules": names_where(admission_failures(as_of))})
+    assessed = computed_once(extract, {"failed_rules": names_where(admission_failures(as_of))})
     is_valid = F.col("failed_rules") == ""
-    first = keep_first(judged.where(is_valid), "claim_id", ["raw_row_id"])
-    return as_fact_rows(first.select(*FACT_CLAIMS.names)), judged.where(~is_valid)
+    first = keep_first(assessed.where(is_valid), "claim_id", ["raw_row_id"])
+    return as_fact_rows(first.select(*FACT_CLAIMS.names)), assessed.where(~is_valid)
 
 
 def stamp_load(claims: DataFrame, load: str) -> DataFrame:

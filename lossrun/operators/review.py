@@ -5,10 +5,8 @@ scale. It shows at which score a capacity runs out. Only the claims tied at that
 ranked.
 """
 
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -58,39 +56,46 @@ def selection_tests(
     """
     if not all(0 <= capacity <= 100 for capacity in capacities):
         raise ValueError(f"Capacities are percentages from 0 to 100, not {capacities}")
-    histogram = claims.groupBy(SCORE_COLUMN).count().collect()
-    histogram.sort(key=lambda row: Decimal("inf") if row[0] is None else -row[0])
-    through = list(accumulate(count for _, count in histogram))
-    sizes = {capacity: percent_of(max(through, default=0), capacity) for capacity in capacities}
-
-    # The run of tied claims in which each queue ends, and that end's position among all such runs.
-    runs = {capacity: bisect_left(through, size) for capacity, size in sizes.items() if size}
-    tied = {run: histogram[run][1] for run in sorted(runs.values())}
-    tied_through = dict(zip(tied, accumulate(tied.values()), strict=True))
-    ends = {
-        capacity: tied_through[run] - (through[run] - sizes[capacity])
-        for capacity, run in runs.items()
+    counts = dict(claims.groupBy(SCORE_COLUMN).count().collect())
+    sizes = {capacity: percent_of(sum(counts.values()), capacity) for capacity in capacities}
+    last_claims = _claims_at(claims, order, counts, set(sizes.values()) - {0})
+    return {
+        capacity: _up_to(last_claims[size], order) if size else F.lit(False)
+        for capacity, size in sizes.items()
     }
 
-    tests = dict.fromkeys(capacities, F.lit(False))
-    if ends:
-        in_runs = any_of(F.col(SCORE_COLUMN).eqNullSafe(histogram[run][0]) for run in tied)
-        ties = claims.where(in_runs).select(*[key.name for key in order])
-        ranked = _ranked(ties, order, in_one_task=sum(tied.values()) <= TIES_PER_TASK)
-        last = _rows_at(ranked, set(ends.values()))
-        tests.update({capacity: _up_to(last[end], order) for capacity, end in ends.items()})
-    return tests
 
-
-def _ranked(ties: DataFrame, order: Sequence[SortKey], in_one_task: bool) -> DataFrame:
+def _claims_at(
+    claims: DataFrame,
+    order: Sequence[SortKey],
+    counts: Mapping[Decimal | None, int],
+    positions: set[int],
+) -> dict[int, Row]:
+    """The sort keys of the claims at these queue positions, given the count of claims by score."""
+    if not positions:
+        return {}
+
+    # The scores at which the positions lie, and each position counted among their claims alone.
+    tied_scores, places = [], {}
+    passed = skipped = 0
+    for score in sorted(counts, key=lambda score: Decimal("inf") if score is None else -score):
+        here = [position for position in positions if 0 < position - passed <= counts[score]]
+        passed += counts[score]
+        if here:
+            tied_scores.append(score)
+            places.update({position - skipped: position for position in here})
+        else:
+            skipped += counts[score]
+
+    is_tied = any_of(F.col(SCORE_COLUMN).eqNullSafe(score) for score in tied_scores)
+    ties = claims.where(is_tied).select(*[key.name for key in order])
     ordering = [key.ordering() for key in order]
-    if in_one_task:
-        return ties.withColumn("position", F.row_number().over(Window.orderBy(*ordering)))
-    return global_position(ties, ordering).rows
-
-
-def _rows_at(ranked: DataFrame, positions: set[int]) -> Mapping[int, Row]:
-    return {row.position: row for row in ranked.where(F.col("position").isin(positions)).collect()}
+    if passed - skipped <= TIES_PER_TASK:
+        ranked = ties.withColumn("place", F.row_number().over(Window.orderBy(*ordering)))
+    else:
+        ranked = global_position(ties, ordering, "place").rows
+    found = ranked.where(F.col("place").isin(list(places))).collect()
+    return {places[row.place]: row for row in found}
 
 
 def _up_to(last: Row, order: Sequence[SortKey]) -> Column:

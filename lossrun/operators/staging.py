@@ -98,11 +98,11 @@ def with_intake_verdicts(extract: DataFrame, regions: Vocabulary) -> DataFrame:
         "date_rule": typed("report_date") >= typed("loss_date"),
         "region_rule": regions.has_label(normalize("region")),
     }
-    judged = extract.withColumns(
+    assessed = extract.withColumns(
         {name: F.when(passed, "PASS").otherwise("FAIL") for name, passed in passes.items()}
     )
     accepted = all_of(F.col(name) == "PASS" for name in passes)
-    return judged.withColumn("validation_outcome", F.when(accepted, ACCEPT).otherwise(QUARANTINE))
+    return assessed.withColumn("validation_outcome", F.when(accepted, ACCEPT).otherwise(QUARANTINE))
 
 
 def admission_failures(as_of: date) -> dict[str, Column]:

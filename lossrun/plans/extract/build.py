@@ -82,7 +82,7 @@ def build_from_delivery(
 ) -> DataFrame:
     """Build the fact from delivered CSV files, write it as CSV to ``fact_claims`` and return it."""
     extract, corrections = delivery.read(spark)
-    outputs = Outputs(spark, out, inputs=delivery)
+    outputs = Outputs(spark, out, delivery.paths)
     tables = Tables(spark, dimensions)
     fact = build_fact(screen_and_report(extract, corrections, tables, outputs, as_of, gate))
     outputs.write_csv("fact_claims", fact)

@@ -1,7 +1,7 @@
 """An extract and its manifest as CSV files, the form in which they are delivered."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +21,20 @@ from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 
-class Delivery(NamedTuple):
-    """The paths of an extract and its manifest: each a headed CSV file, or a folder of them."""
+@dataclass(frozen=True)
+class Delivery:
+    """The paths of an extract and its manifest: each a headed CSV file, or a folder of them.
+
+    Without ``line_breaks`` inside its cells, even a single extract file is read by many tasks.
+    """
 
     extract: str
     corrections: str
+    line_breaks: bool = True
+
+    @property
+    def paths(self) -> list[str]:
+        return [self.extract, self.corrections]
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Both as text, padding included, but for their ids. Stops if either is missing."""
@@ -33,7 +42,7 @@ class Delivery(NamedTuple):
         files.require(spark, self.corrections, "corrections manifest")
         extract, corrections = run_together(
             spark,
-            lambda: read_typed_csv(spark, self.extract, CLAIMS_RAW),
+            lambda: read_typed_csv(spark, self.extract, CLAIMS_RAW, self.line_breaks),
             lambda: read_typed_csv(spark, self.corrections, CLAIM_CORRECTIONS),
         )
         return extract, corrections

@@ -9,7 +9,7 @@ WITH labels AS (
         bool_or(label <> cell) AS changed
     FROM (SELECT *, coalesce(by_spelling, by_key) AS label FROM (${label_cells}))
     GROUP BY raw_row_id
-), judged AS (
+), assessed AS (
     SELECT labels.*, claim_id, coalesce(
         known = 4 AND NOT blank_claim_id AND claim_amount > 0 AND report_date >= loss_date
             AND coalesce(settlement_date <= DATE '2026-08-31', true),
@@ -23,4 +23,4 @@ SELECT raw_row_id, region, channel, claim_type, claim_status, CASE
     WHEN changed THEN 'repaired'
     ELSE 'clean'
 END AS outcome
-FROM judged
+FROM assessed

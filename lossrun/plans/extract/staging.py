@@ -39,9 +39,9 @@ def quarantine_split(spark: SparkSession, folder: str, out: str | None = None) -
     """
     tables = Tables(spark, folder)
     regions = load_vocabularies(tables, [REGION])["region"]
-    judged = with_intake_verdicts(use_all_cores(tables["claims_raw"]), regions)
+    assessed = with_intake_verdicts(use_all_cores(tables["claims_raw"]), regions)
     outputs = Outputs.for_job(spark, "quarantine_split", out)
-    stored = outputs.save_table("rows", judged, ["validation_outcome"])
+    stored = outputs.save_table("rows", assessed, ["validation_outcome"])
     return stored.select("raw_row_id", *INTAKE_RULES, "validation_outcome")
 
 

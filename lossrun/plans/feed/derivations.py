@@ -61,8 +61,8 @@ def lifecycle_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def sla_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Set each claim's service target from its complexity, and decide whether it is met."""
     timed = with_cycle_days(censor_dates(_current_claims(spark, folder)))
-    judged = enrichment.with_sla(enrichment.with_complexity(timed))
-    return judged.select("claim_id", "sla_target_days", "observed_days", "sla_met_flag")
+    assessed = enrichment.with_sla(enrichment.with_complexity(timed))
+    return assessed.select("claim_id", "sla_target_days", "observed_days", "sla_met_flag")
 
 
 def case_reserves(spark: SparkSession, folder: str) -> DataFrame:

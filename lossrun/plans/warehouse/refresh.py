@@ -29,7 +29,13 @@ from lossrun.operators.star import Star
 from lossrun.plans.audit.release import write_release_checks
 from lossrun.plans.extract.build import LENIENT, SCREENED_ROWS, Gate, screen_and_report
 from lossrun.plans.extract.delivery import Delivery
-from lossrun.plans.extract.validation import SUMMARY, load_rules, write_issue_log, write_summary
+from lossrun.plans.extract.validation import (
+    SUMMARY,
+    copy_for_validation,
+    load_rules,
+    write_issue_log,
+    write_summary,
+)
 from lossrun.plans.portfolio.summary import write_metrics
 from lossrun.plans.review.queue import write_scenarios
 from lossrun.plans.warehouse.publishing import publish_star
@@ -61,6 +67,7 @@ class Refresh:
     source: str
     calendar: Calendar = DEFAULT_CALENDAR
     gate: Gate = LENIENT
+    from_csv: bool = False
 
     @classmethod
     def open(
@@ -77,14 +84,14 @@ class Refresh:
         inputs = [tables.path(dimension.table) for dimension in GOVERNED_DIMENSIONS]
         if delivery:
             extract, corrections = delivery.read(spark)
-            inputs += delivery
+            inputs += delivery.paths
         else:
             extract, corrections = tables["claims_raw"], tables["claim_corrections"]
             inputs += [tables.path("claims_raw"), tables.path("claim_corrections")]
         stamps = [f"{path}: {files.stamp(spark, path)}" for path in inputs]
         outputs = Outputs.for_job(spark, "full_refresh", out, inputs)
         source = "; ".join([*stamps, str(calendar), str(gate)])
-        return cls(extract, corrections, tables, outputs, source, calendar, gate)
+        return cls(extract, corrections, tables, outputs, source, calendar, gate, bool(delivery))
 
     def run(self) -> DataFrame:
         """Run, in order, the stages that aren't complete, and return the ledger."""
@@ -140,16 +147,19 @@ class Refresh:
         return Star.open(self.outputs.spark, self.outputs.path("star"), self.calendar)
 
     def _validate(self, outputs: Outputs) -> None:
+        extract = self.extract
+        if self.from_csv:
+            extract = copy_for_validation(extract, self.corrections)
         repeats, rules = run_together(
             outputs.spark,
-            lambda: repeated_keys(self.extract),
+            lambda: repeated_keys(extract),
             lambda: load_rules(self.dimensions, self.calendar.as_of),
         )
-        verified = verify_manifest(self.extract, self.corrections, rules, repeats)
+        verified = verify_manifest(extract, self.corrections, rules, repeats)
         entries = write_issue_log(verified, outputs)
         run_together(
             outputs.spark,
-            lambda: write_summary(self.extract, repeats, entries, outputs),
+            lambda: write_summary(extract, repeats, entries, outputs),
             lambda: outputs.write_table(_CONFIRMED_ENTRIES, entries.where("confirmed")),
         )
 

@@ -30,25 +30,28 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_text_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Read every cell as text; an empty cell is empty text, never null.
 
     The columns are those declared, or else those of the first file's header. A file with another
-    header fails the read instead of filling the wrong columns.
+    header fails the read instead of filling the wrong columns. A file that is known to have no
+    ``line_breaks`` inside cells is read by many tasks at once.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
     if columns is not None:
         reader = reader.schema(schema_of(**dict.fromkeys(columns, TEXT)))
     return reader.csv(path).fillna("")
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read the columns of ``schema`` by header name, with unreadable cells as null.
 
     Columns that the schema doesn't name stay text.
     """
-    cells = read_text_csv(spark, path)
+    cells = read_text_csv(spark, path, line_breaks=line_breaks)
     if missing := sorted(set(schema.names) - set(cells.columns)):
         raise ValueError(f"{path} lacks the columns {missing}")
     return cells.withColumns(read_cells(schema))

@@ -25,8 +25,8 @@ def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFr
             for rule in ("amount", "date", "region")
         },
     }
-    judged = with_intake_verdicts(rows, regions)
-    routed = BatchLog(outputs.within("rows"), judged.schema)
+    assessed = with_intake_verdicts(rows, regions)
+    routed = BatchLog(outputs.within("rows"), assessed.schema)
     count_schema = schema_of(ingestion_batch=TEXT, **dict.fromkeys(tallies, LONG))
     counts = BatchLog(outputs.within("counts"), count_schema)
 
@@ -35,7 +35,7 @@ def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFr
         by_load = stored.groupBy(delivered_batch().alias("ingestion_batch"))
         counts.save(number, by_load.agg(*named(tallies)))
 
-    catch_up(judged, outputs, store)
+    catch_up(assessed, outputs, store)
     totals = [F.sum(name).alias(name) for name in tallies]
     return counts.read().groupBy("ingestion_batch").agg(*totals)
 

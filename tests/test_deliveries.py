@@ -7,13 +7,19 @@ from pathlib import Path
 
 import pytest
 
+from lossrun.operators.defects import RULE_DIMENSIONS
+from lossrun.operators.injection import inject_defects, sound_claims_as_text
+from lossrun.operators.star import Star
+from lossrun.operators.vocabulary import load_vocabularies
 from lossrun.plans.extract.build import BuildRejected, Gate, build_from_delivery
 from lossrun.plans.extract.delivery import Delivery
 from lossrun.plans.extract.validation import validate_delivery
 from lossrun.plans.warehouse import refresh as refresh_module
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
 from lossrun.schemas import TABLE_SCHEMAS
+from lossrun.sources.outputs import Outputs
 from tests.builders import by_key, correction, raw_row
+from tests.comparison import assert_same_rows
 
 ROWS = [
     raw_row(1, channel=" Agency "),
@@ -52,7 +58,7 @@ def verdict(out: Path) -> str:
 
 
 def test_validation_stops_without_its_inputs(spark, empty_folder, tmp_path):
-    delivery = deliver(tmp_path, ROWS, [])._replace(corrections=str(tmp_path / "absent.csv"))
+    delivery = Delivery(deliver(tmp_path, ROWS, []).extract, str(tmp_path / "absent.csv"))
     with pytest.raises(FileNotFoundError, match="corrections manifest"):
         validate_delivery(spark, delivery, empty_folder, str(tmp_path / "out"))
 
@@ -115,6 +121,24 @@ def test_a_strict_build_writes_only_a_flawless_fact(
     assert (tmp_path / "out" / "fact_claims").exists() == is_written
 
 
+def test_planted_defects_are_all_confirmed_and_undone_through_csv(spark, sample_folder, tmp_path):
+    star = Star.open(spark, sample_folder)
+    sound = sound_claims_as_text(star)
+    planted = inject_defects(sound, load_vocabularies(star.tables, RULE_DIMENSIONS))
+    landing = Outputs(spark, tmp_path / "landing")
+    delivery = Delivery(
+        landing.write_csv("extract", planted.corrupted),
+        landing.write_csv("manifest", planted.manifest),
+    )
+
+    validate_delivery(spark, delivery, sample_folder, str(tmp_path / "validation"))
+    assert verdict(tmp_path / "validation") == "PASS"
+    gate = Gate(strict=True, expected_claims=planted.clean_claims)
+    fact = build_from_delivery(spark, delivery, sample_folder, str(tmp_path / "build"), gate=gate)
+    original = star.claims.join(sound, "claim_id", "left_semi")
+    assert_same_rows(fact.select(*original.columns).collect(), original.collect())
+
+
 def test_a_stopped_refresh_is_completed_without_doubling(
     spark, empty_folder, tmp_path, monkeypatch
 ):

@@ -50,7 +50,7 @@ def test_prior_claims_follow_the_loss_date_and_stop_at_the_cap(spark):
 
 
 def test_rejected_and_young_open_claims_meet_their_target(spark):
-    def judge(feed):
+    def assess(feed):
         return enrichment.with_sla(
             enrichment.with_complexity(with_lifecycle(feed, date(2025, 3, 31)))
         )
@@ -62,7 +62,7 @@ def test_rejected_and_young_open_claims_meet_their_target(spark):
         {"claim_status": "Registered", "report_date": "2025-06-01"},
         {"claim_status": "Registered"},
     ]
-    outcomes = derived(spark, judge, cases, "observed_days", "sla_met_flag")
+    outcomes = derived(spark, assess, cases, "observed_days", "sla_met_flag")
     assert outcomes == [(0, 1), (35, 1), (36, 0), (0, 1), (None, 0)]
 
 

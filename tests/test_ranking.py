@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lossrun.analytics.review import capacity_lift
+from lossrun.functions.logic import any_of
 from lossrun.operators.duplicates import keep_first, with_copies
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.ranking import (
@@ -18,6 +20,7 @@ from lossrun.operators.ranking import (
     top_values,
 )
 from lossrun.operators.review import PERCENTILE_ORDER, QUEUE_ORDER, selection_tests
+from lossrun.schemas import SCORE
 from lossrun.session import temporary_settings
 from tests.builders import by_key, claim, frame, raw_row
 
@@ -78,6 +81,27 @@ def test_the_two_queues_break_ties_differently(spark):
         assert [row.claim_id for row in selected.collect()] == [expected]
 
 
+def test_lift_of_a_portfolio_with_known_numbers_of_targets_at_the_top(spark):
+    place = F.col("id")
+    targets_from = {0: 644, 3_750: 488, 7_500: 434, 11_250: 450, 15_000: 4_668}
+    is_target = any_of(place.between(first, first + n - 1) for first, n in targets_from.items())
+    claims = spark.range(75_000).withColumns(
+        {
+            "claim_id": F.format_string("C%05d", place),
+            "fraud_risk_score": (99 - F.floor(place / 1_000)).cast(SCORE),
+            "claim_amount": F.lit(100),
+            "synthetic_fraud_target_flag": is_target.cast("int"),
+        }
+    )
+    scenarios = capacity_lift(claims).withColumn("lift", F.round("lift_vs_random", 2))
+    assert by_key(scenarios, "capacity_pct", "selected_claims", "captured_targets", "lift") == {
+        5: (3_750, 644, 1.93),
+        10: (7_500, 1_132, 1.69),
+        15: (11_250, 1_566, 1.56),
+        20: (15_000, 2_016, 1.51),
+    }
+
+
 def test_percentiles_equal_those_of_the_sorted_values(spark):
     draw = random.Random(3)
     groups = {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lossrun.plans.extract.delivery import read_inferred_csv
 from lossrun.schemas import DATE, INT, MONEY, TEXT, schema_of
+from lossrun.session import temporary_settings
 from lossrun.sources import sizing
 from lossrun.sources.csv import read_text_csv, read_typed_csv, write_csv
 from lossrun.sources.outputs import Outputs
@@ -39,6 +40,15 @@ def test_typed_columns_are_found_by_header_name(spark, tmp_path):
         read_typed_csv(spark, str(path), schema_of(amount=MONEY))
 
 
+def test_a_file_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("note,days\n" + "".join(f'" a,b",{days}\n' for days in range(500)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        loaded = read_typed_csv(spark, str(path), schema_of(days=INT), line_breaks=False)
+        tasks = dict(loaded.select("days", F.spark_partition_id()).collect())
+    assert sorted(tasks) == list(range(500)) and len(set(tasks.values())) > 1
+
+
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
