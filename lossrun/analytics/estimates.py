@@ -7,7 +7,7 @@ from lossrun.analytics.regions import by_region_and_overall, every_region
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.dates import each_month, in_calendar, month_start, year_month
 from lossrun.operators.frames import named
-from lossrun.operators.grouping import cube_levels, spread_over_levels
+from lossrun.operators.grouping import aggregate_by_level, cube_levels
 from lossrun.operators.star import Star
 
 SEVERITY_FRACTIONS = {"p50_severity": 0.5, "p90_severity": 0.9, "p99_severity": 0.99}
@@ -29,12 +29,11 @@ def estimated_size_percentiles(star: Star, size: int = QUANTILE_SKETCH_SIZE) ->
     priced = dated.dropna(subset=["claim_amount"])
     sketch = F.kll_sketch_agg_double(F.col("claim_amount").cast("double"), size).alias("sketch")
     cells = star.sum_by(priced, ["region", "month"], F.count("*").alias("claims"), sketch)
-    merged = (
-        spread_over_levels(cells.withColumn("loss_month", year_month("month")), cube_levels(keys))
-        .groupBy("level", *keys)
-        .agg(
-            F.sum("claims").alias("claims"), F.kll_merge_agg_double("sketch", size).alias("sketch")
-        )
+    merged = aggregate_by_level(
+        cells.withColumn("loss_month", year_month("month")),
+        cube_levels(keys),
+        F.sum("claims").alias("claims"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"),
     )
     estimates = {
         name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))

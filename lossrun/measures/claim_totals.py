@@ -36,10 +36,12 @@ from lossrun.measures.totals import (
 from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     Levels,
+    aggregate_by_level,
     group_total,
+    groups_by,
     keys_of,
     spread_over_levels,
-    with_grand_totals,
+    with_placeholder,
 )
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.review import PERCENTILE_ORDER, SCORE_COLUMN, selection_tests
@@ -64,7 +66,7 @@ def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """
     keys = keys_of(levels)
     sums = _sums(star, totals)
-    cells = with_grand_totals(spread_over_levels(_cells(star, keys, sums, totals), levels), levels)
+    cells = with_placeholder(_cells(star, keys, sums, totals))
 
     is_current, is_chosen = F.col("_years_back") == 0, F.col("_handler_chosen")
     members = {
@@ -72,22 +74,21 @@ def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         Scope.PRIOR_YEAR: ~is_current & is_chosen,
         Scope.ALL_HANDLERS: is_current,
     }
-    # The placeholder of a grand total has no choice, and keeps that total in the result.
-    aggregates = {"_has_claims": F.bool_or(F.coalesce(is_chosen, F.lit(True)))}
+    aggregates = {"_has_claims": F.bool_or(is_chosen)}
     for scope, is_member in members.items():
         for name in sums if scope is Scope.CURRENT else totals.wanted(sums, scope):
             aggregates[total_name(name, scope)] = sum_where(is_member, f"_cell_{name}")
         for name in totals.wanted([DISTINCT_HANDLERS], scope):
             handler = F.when(is_member, F.col("_handler_key"))
             aggregates[total_name(name, scope)] = F.count_distinct(handler)
-    pooled = cells.groupBy("level", *keys).agg(*named(aggregates))
+    pooled = aggregate_by_level(cells, levels, *named(aggregates))
 
     # A handler is in one row of its peer group, so even the count of handlers adds up over it.
     peer_group = ["level", *[key for key in keys if key not in HANDLER_ATTRIBUTES]]
     shared = totals.wanted([*CLAIM_SUMS, DISTINCT_HANDLERS], Scope.ALL_HANDLERS)
     if columns := [total_name(name, Scope.ALL_HANDLERS) for name in shared]:
         pooled = pooled.withColumns({name: group_total(name, peer_group) for name in columns})
-    return pooled.where("_has_claims").drop("_has_claims")
+    return pooled.where(F.col("_has_claims") | ~groups_by(levels, keys)).drop("_has_claims")
 
 
 def _sums(star: Star, totals: Totals) -> dict[str, Column]:
@@ -191,9 +192,9 @@ def policy_counts(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The exact number of distinct policies. Repeats of a policy collapse before the shuffle."""
     keys = keys_of(levels)
     claims = totals.context.select(star, star.claims, keys).where(F.isnotnull("policy_id"))
-    policies = spread_over_levels(claims.select(*keys, F.col("policy_id").alias("_policy")), levels)
+    policies = claims.select(*keys, F.col("policy_id").alias("_policy"))
     count = F.count_distinct("_policy").alias(total_name(DISTINCT_POLICIES))
-    return policies.groupBy("level", *keys).agg(count)
+    return aggregate_by_level(policies, levels, count)
 
 
 def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
@@ -209,8 +210,8 @@ def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         total_name(name): F.percentile("_days", DAY_PERCENTILES[name], F.col("_claims"))
         for name in totals.wanted(DAY_PERCENTILES)
     }
-    copies = spread_over_levels(with_attributes(star, counts, keys, "_day"), levels)
-    return copies.groupBy("level", *keys).agg(*named(percentiles))
+    described = with_attributes(star, counts, keys, "_day")
+    return aggregate_by_level(described, levels, *named(percentiles))
 
 
 def amount_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:

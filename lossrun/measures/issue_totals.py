@@ -13,11 +13,11 @@ from lossrun.operators.corrections import DUPLICATE_ROW
 from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     Levels,
+    aggregate_by_level,
     group_total,
     groups_by,
     keys_of,
-    spread_over_levels,
-    with_grand_totals,
+    with_placeholder,
 )
 from lossrun.operators.star import Star
 
@@ -68,8 +68,12 @@ def issue_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
         total_name(name): sum_where(F.col("_type").isin(*ISSUE_TYPE_COUNTS[name]), "_issues")
         for name in totals.wanted(ISSUE_TYPE_COUNTS)
     }
-    copies = with_grand_totals(spread_over_levels(issues, levels), levels)
-    counted = copies.groupBy("level", *keys).agg(*named(counts), *named(by_type))
+    present = F.count("_issues").alias("_present")
+    counted = (
+        aggregate_by_level(with_placeholder(issues), levels, present, *named(counts | by_type))
+        .where((F.col("_present") > 0) | ~groups_by(levels, keys))
+        .drop("_present")
+    )
     if "issue_type" not in keys:
         return counted
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lossrun.config import ALL
 from lossrun.functions import ColumnOrName
 from lossrun.functions.arithmetic import ratio
+from lossrun.functions.logic import look_up
 from lossrun.functions.text import caption
 from lossrun.operators.frames import union_all
 
@@ -38,11 +39,31 @@ def groups_by(levels: Levels, keys: Iterable[str]) -> Column:
     return F.col("level").isin(numbers)
 
 
+def aggregate_by_level(rows: DataFrame, levels: Levels, *aggregates: Column) -> DataFrame:
+    """Aggregate at all levels in one pass. ``level`` is each result row's index into ``levels``.
+
+    Keys become captions: the blank caption for null, and the subtotal caption where the level
+    doesn't group by them.
+    """
+    keys = keys_of(levels)
+    numbers: dict[int, list[int]] = {}
+    for number, level in enumerate(levels):
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)
+        numbers.setdefault(left_out, []).append(number)
+
+    if keys:
+        sets = [list(levels[first]) for first, *_ in numbers.values()]
+        grouped = rows.withColumns({key: caption(key) for key in keys}).groupingSets(sets, *keys)
+        result = grouped.agg(F.grouping_id().alias("level"), *aggregates).fillna(ALL, keys)
+    else:
+        result = rows.agg(F.lit(0).alias("level"), *aggregates)
+    return result.withColumn("level", F.explode(look_up(F.col("level"), numbers, "array<int>")))
+
+
 def spread_over_levels(rows: DataFrame, levels: Levels) -> DataFrame:
-    """One copy of each row for each level, numbered in ``level``, ready for one ``groupBy``.
+    """One copy of each row for each level, with ``level`` and keys as in ``aggregate_by_level``.
 
-    Keys become captions: the blank caption for null, the subtotal caption where the level doesn't
-    group by them. Unlike ``groupingSets``, the copies can also be joined and ranked.
+    This is for copies that must be joined before they are aggregated.
     """
     keys = keys_of(levels)
     copies = rows.withColumns({key: caption(key) for key in keys}).withColumn(
@@ -53,16 +74,9 @@ def spread_over_levels(rows: DataFrame, levels: Levels) -> DataFrame:
     )
 
 
-def with_grand_totals(copies: DataFrame, levels: Levels) -> DataFrame:
-    """Add a row of nulls to each level without keys, so that it has a result even without data."""
-    numbers = [number for number, level in enumerate(levels) if not level]
-    if not numbers:
-        return copies
-    captions = [F.lit(ALL).alias(key) for key in keys_of(levels)]
-    single_row = copies.sparkSession.range(1, numPartitions=1)
-    return union_all(
-        [copies, single_row.select(F.explode(F.lit(numbers)).alias("level"), *captions)]
-    )
+def with_placeholder(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls, because grouping sets give no grand total for an empty input."""
+    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])
 
 
 def group_total(value: ColumnOrName, within: Sequence[str] = ()) -> Column:
