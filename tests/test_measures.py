@@ -253,8 +253,9 @@ class BruteForce:
                 capacities=[20],
             ),
         ),
+        (("severity",), Context({"team": ["Garnet"]})),
     ],
-    ids=["unfiltered", "year turn and team", "days around a leap day", "role and issue type"],
+    ids=["unfiltered", "year turn and team", "leap day", "role and issue type", "issues only"],
 )
 def test_every_measure_matches_a_row_by_row_calculation(spark, awkward_folder, by, context):
     result = plans.ad_hoc_measure_query(spark, awkward_folder, by=by, context=context).collect()
@@ -267,7 +268,7 @@ def test_every_measure_matches_a_row_by_row_calculation(spark, awkward_folder, b
         assert all(row[name] for name in MESSAGES)
 
     present = {tuple(row[key] for key in by[: row.depth]) for row in result}
-    selected = brute.select(brute.issues if "issue_type" in by else brute.claims, {})
+    selected = brute.select(brute.issues if set(by) & set(ISSUE_PARTS) else brute.claims, {})
     paths = {tuple(brute.caption(row, key) for key in by) for row in selected}
     assert paths and len(present) == len(result)
     assert {path[:depth] for path in paths for depth in range(len(by) + 1)} <= present
