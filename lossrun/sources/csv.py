@@ -1,7 +1,7 @@
 """Headed, comma-separated UTF-8 CSV that keeps every character of a cell.
 
-Cells may hold line breaks, so a file can't be split between tasks. Exports are therefore written as
-many files of bounded length.
+Cells may hold line breaks, and a file with such cells can't be split between tasks. Exports are
+therefore written as many files of bounded length.
 """
 
 from collections.abc import Sequence

@@ -1,8 +1,7 @@
 """Reading a table as a stream, and running a stream until it has caught up.
 
 Every streaming job keeps its checkpoint beside its outputs. Started again with the same output
-folder, it repeats at most the batch that was under way, and then goes on with the files that are
-new.
+folder, it repeats at most the batch that was under way, and then goes on with the new files.
 """
 
 from collections.abc import Callable
@@ -33,7 +32,7 @@ def stream_table(
     """The table as a stream, with its declared schema, that needs about ``batches`` to catch up.
 
     A folder is read where it lies, and files added to it later are picked up. A stream can't divide
-    a single file between batches, so such a table is first copied into parts.
+    a single file between batches, so such a table is copied into parts, once, on the first run.
     """
     table, path = tables[name], tables.path(name)
     if not files.is_folder(outputs.spark, path):

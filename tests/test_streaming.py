@@ -60,3 +60,4 @@ def test_a_claim_raises_one_alert_and_an_earlier_message_only_amends_it(spark, t
     assert by_key(alerts, "claim_id", "message_id") == {"F1": 2}
     written = spark.read.parquet(str(tmp_path / "out" / "alerts"))
     assert by_key(written, "message_id", "is_amendment") == {5: False, 2: True}
+    assert any((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
