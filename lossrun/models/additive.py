@@ -4,17 +4,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.functions.logic import rows_of
 from lossrun.functions.text import caption
 from lossrun.operators.frames import named
 from lossrun.sources.scratch import materialize
 
-# Categories beyond the most common ones, like unseen ones, have no effect of their own.
-MAX_EFFECTS = 2_000
+# The vectorizer wants a size for its vocabulary; the longest that a vector can be leaves none out.
+_EVERY_CATEGORY = 2**31 - 1
 
 # Each effect is pulled towards none as if by this many ordinary claims.
 SHRINKAGE_CLAIMS = 10
@@ -38,13 +41,18 @@ class AdditiveModel:
         if self.effects is None:
             return rows.withColumn(name, F.lit(self.constant))
         scored = self.effects.transform(rows.withColumn("tokens", _tokens(self.inputs)))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        is_chance = "probability" in scored.columns
+        expected = vector_to_array(F.col("probability"))[1] if is_chance else F.col("prediction")
+        return scored.select(*rows.columns, expected.alias(name))
 
 
 def fit_additive(
     rows: DataFrame, inputs: Mapping[str, Column], outcome: Column, family: str
 ) -> AdditiveModel:
-    """Fit ``outcome`` on the categories of ``inputs``, over all rows that have an outcome."""
+    """Fit ``outcome`` on the categories of ``inputs``, over all rows that have an outcome.
+
+    Every category that occurs gets an effect. ``family`` is ``binomial`` or ``gaussian``.
+    """
     cells = materialize(
         rows.where(outcome.isNotNull())
         .groupBy(*named(inputs))
@@ -54,10 +62,13 @@ def fit_additive(
     claims, lowest, highest = cells.agg(F.sum("claims"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return AdditiveModel(inputs, None, lowest or 0.0)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_EFFECTS),
-        GeneralizedLinearRegression(
-            family=family, weightCol="claims", regParam=SHRINKAGE_CLAIMS / claims, tol=1e-3
-        ),
-    ]
-    return AdditiveModel(inputs, Pipeline(stages=stages).fit(cells))
+    settings = {"weightCol": "claims", "regParam": SHRINKAGE_CLAIMS / claims, "tol": 1e-5}
+    if family == "binomial":
+        shares = {0: 1 - F.col("label"), 1: F.col("label")}
+        sides = ({"label": side, "claims": F.col("claims") * shares[side]} for side in shares)
+        cells = cells.select("tokens", rows_of(sides)).where(F.col("claims") > 0)
+        regression = LogisticRegression(standardization=False, **settings)
+    else:
+        regression = LinearRegression(solver="l-bfgs", standardization=False, **settings)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_CATEGORY)
+    return AdditiveModel(inputs, Pipeline(stages=[encoder, regression]).fit(cells))

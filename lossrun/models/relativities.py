@@ -11,7 +11,6 @@ from lossrun.sources.tables import constant_table
 
 FACTORS = ("product", "claim_type", "region", "loss_year")
 
-MAX_CELLS = 200_000
 MAX_SWEEPS = 1_000_000
 BALANCE_TOLERANCE = 1e-12
 
@@ -35,10 +34,8 @@ def fit_relativities(star: Star) -> DataFrame:
         .agg(F.count("*"), F.sum("claim_amount").cast("double"))
         .withColumn("loss_year", F.format_string("%04d", "loss_year"))
         .orderBy(*FACTORS)
-        .take(MAX_CELLS + 1)
+        .collect()
     )
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"The factors {FACTORS} have over {MAX_CELLS} combinations")
     if not cells:
         return constant_table(star.spark, [("base", ALL, 0, None)], _RESULT)
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lossrun.functions.logic import any_of, holds
@@ -17,9 +17,6 @@ from lossrun.operators.ranking import global_position, percent_of
 
 SCORE_COLUMN = "fraud_risk_score"
 
-# Up to this many tied claims are ranked by one task; more are ranked across the cluster.
-TIES_PER_TASK = 100_000
-
 
 class SortKey(NamedTuple):
     """A column of a queue's order. Nulls come last in either direction."""
@@ -89,11 +86,7 @@ def _claims_at(
 
     is_tied = any_of(F.col(SCORE_COLUMN).eqNullSafe(score) for score in tied_scores)
     ties = claims.where(is_tied).select(*[key.name for key in order])
-    ordering = [key.ordering() for key in order]
-    if passed - skipped <= TIES_PER_TASK:
-        ranked = ties.withColumn("place", F.row_number().over(Window.orderBy(*ordering)))
-    else:
-        ranked = global_position(ties, ordering, "place").rows
+    ranked = global_position(ties, [key.ordering() for key in order], "place").rows
     found = ranked.where(F.col("place").isin(list(places))).collect()
     return {places[row.place]: row for row in found}
 

@@ -10,7 +10,6 @@ from lossrun.operators.integrity import failed_checks, find_orphans, reconcile_f
 from lossrun.operators.staging import as_fact_rows
 from lossrun.operators.star import Star
 from lossrun.schemas import FACT_CLAIMS, GOVERNED_DIMENSIONS, REGION, SUPPLIER
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 _CHECKED_COLUMNS = (
@@ -41,7 +40,7 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Count the extract rows that would break each constraint of the fact table."""
-    cells = use_all_cores(Tables(spark, folder)["claims_raw"]).select(*FACT_CLAIMS.names)
+    cells = Tables(spark, folder)["claims_raw"].select(*FACT_CLAIMS.names)
     return count_violations(as_fact_rows(cells), fact_constraints())
 
 

@@ -17,7 +17,6 @@ from lossrun.schemas import TABLE_SCHEMAS
 from lossrun.session import run_together
 from lossrun.sources.csv import read_typed_csv
 from lossrun.sources.outputs import PASS, Outputs
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 HEADLINE_METRICS = (
@@ -87,7 +86,7 @@ def rebuild_fingerprints(spark: SparkSession, folder: str, out: str | None = Non
 
     def before_and_after(name: str) -> DataFrame:
         table = tables[name]
-        reordered = use_all_cores(table).sortWithinPartitions(F.xxhash64(table.columns[0]))
+        reordered = table.sortWithinPartitions(F.xxhash64(table.columns[0]))
         outputs.write_table(name, reordered, rows_per_file=REWRITE_ROWS_PER_FILE)
         after = fingerprint(outputs.read_table(name, table.schema)).select("fingerprint").scalar()
         return fingerprint(table).select(

@@ -17,7 +17,6 @@ from lossrun.session import run_together
 from lossrun.sources import files
 from lossrun.sources.csv import read_text_csv, read_typed_csv
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 
@@ -58,7 +57,7 @@ def read_inferred_csv(
 
 def export_csv(tables: Tables, name: str, outputs: Outputs) -> str:
     """Write a stored table as CSV under its own name, and return the folder."""
-    return outputs.write_csv(name, use_all_cores(tables[name]))
+    return outputs.write_csv(name, tables[name])
 
 
 def export_delivery(tables: Tables, outputs: Outputs) -> Delivery:
@@ -88,7 +87,7 @@ def typed_csv_load(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each extract column's type from all its cells, and apply the model's overrides."""
-    return infer_types(use_all_cores(Tables(spark, folder)["claims_raw"]))
+    return infer_types(Tables(spark, folder)["claims_raw"])
 
 
 def extract_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from lossrun.operators.vocabulary import load_vocabularies
 from lossrun.schemas import CHANNEL, CLAIM_TYPE, REGION, STATUS
 from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 CATEGORY_DIMENSIONS = (REGION, CHANNEL, CLAIM_TYPE, STATUS)
@@ -22,7 +21,7 @@ def correction_merge(spark: SparkSession, folder: str, out: str | None = None) -
     tables = Tables(spark, folder)
     extract, corrections = tables["claims_raw"], tables["claim_corrections"]
     outputs = Outputs.for_job(spark, "correction_merge", out)
-    corrected = apply_corrections(use_all_cores(extract), corrections)
+    corrected = apply_corrections(extract, corrections)
     audit, _ = run_together(
         spark,
         lambda: audit_corrections(extract, corrections),
@@ -44,7 +43,7 @@ def restore_labels(spark: SparkSession, folder: str, out: str | None = None) ->
     tables = Tables(spark, folder)
     extract = tables["claims_raw"]
     vocabularies = load_vocabularies(tables, [REGION, CHANNEL, CLAIM_TYPE])
-    restored = labels.restore_labels(use_all_cores(extract), vocabularies)
+    restored = labels.restore_labels(extract, vocabularies)
     Outputs.for_job(spark, "restore_labels", out).write_table("restored_extract", restored)
     return labels.label_restorations(extract, vocabularies)
 
@@ -59,7 +58,7 @@ def rule_based_repair(spark: SparkSession, folder: str, out: str | None = None)
     vocabularies = load_vocabularies(tables, CATEGORY_DIMENSIONS)
     outcome = F.col("outcome")
     destination = F.when(outcome.isin("clean", "repaired"), "usable").otherwise(outcome)
-    repaired = repair_by_rule(use_all_cores(tables["claims_raw"]), vocabularies)
+    repaired = repair_by_rule(tables["claims_raw"], vocabularies)
     outputs = Outputs.for_job(spark, "rule_based_repair", out)
     stored = outputs.save_table("rows", repaired.withColumn("kept_as", destination), ["kept_as"])
     return stored.select("raw_row_id", *CATEGORY_COLUMNS, "outcome")

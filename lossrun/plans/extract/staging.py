@@ -15,7 +15,6 @@ from lossrun.schemas import CLAIMS_RAW, REGION
 from lossrun.sources.csv import read_typed_csv
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.scratch import materialize
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 
@@ -39,7 +38,7 @@ def quarantine_split(spark: SparkSession, folder: str, out: str | None = None) -
     """
     tables = Tables(spark, folder)
     regions = load_vocabularies(tables, [REGION])["region"]
-    assessed = with_intake_verdicts(use_all_cores(tables["claims_raw"]), regions)
+    assessed = with_intake_verdicts(tables["claims_raw"], regions)
     outputs = Outputs.for_job(spark, "quarantine_split", out)
     stored = outputs.save_table("rows", assessed, ["validation_outcome"])
     return stored.select("raw_row_id", *INTAKE_RULES, "validation_outcome")

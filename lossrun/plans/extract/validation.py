@@ -20,7 +20,6 @@ from lossrun.schemas import QUALITY_ISSUES, TEXT, schema_of
 from lossrun.session import run_together
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.scratch import materialize
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables, constant_table
 
 ISSUE_LOG = "issue_log"
@@ -123,7 +122,7 @@ def defect_injection_recall(
     """
     star = Star.open(spark, folder)
     vocabularies = load_vocabularies(star.tables, defects.RULE_DIMENSIONS)
-    clean = sound_claims_as_text(star.with_claims(use_all_cores(star.claims)))
+    clean = sound_claims_as_text(star)
     planted = inject_defects(clean, vocabularies, seed=seed)
     outputs = Outputs.for_job(spark, "defect_injection_recall", out)
     corrupted, manifest = run_together(

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrun.operators.dimensions import compare_members, observed_members
-from lossrun.sources.sizing import use_all_cores
 from lossrun.sources.tables import Tables
 
 
 def dimension_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Derive each dimension's members from the extract, and compare them with the governed ones."""
     tables = Tables(spark, folder)
-    return compare_members(observed_members(use_all_cores(tables["claims_raw"])), tables)
+    return compare_members(observed_members(tables["claims_raw"]), tables)

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
 
-# Below the first size a shuffle costs more than it saves; above the second, files split anyway.
-SPREAD_BYTES = (1 << 20, 128 << 20)
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which for a stored table comes from its files. Runs no job."""
@@ -26,16 +23,3 @@ def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) ->
     of that table's.
     """
     return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
-
-
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table that would be read by one task, ahead of expensive work on each row.
-
-    A table that is large enough to split by itself is left alone, so this adds no shuffle at scale.
-    """
-    if not SPREAD_BYTES[0] <= estimated_bytes(table) <= SPREAD_BYTES[1]:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])

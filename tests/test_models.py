@@ -134,3 +134,14 @@ def test_relativities_balance_every_member(request, spark, folder):
 def test_relativities_balance_on_degenerate_claims(spark, others):
     star = star_of(spark, [claim(0), *[claim(n, **values) for n, values in enumerate(others, 1)]])
     assert_balanced(star, fit_relativities(star))
+
+
+def test_each_of_five_thousand_handlers_gets_an_effect(spark):
+    template = frame(spark, "fact_claims", [claim(0), claim(1, report_date="2026-02-02")])
+    claims = template.withColumn("handler_key", F.explode(F.sequence(F.lit(1), F.lit(5_000))))
+    is_slow = F.col("handler_key") % 2 == 1
+    claims = claims.withColumn("settlement_days", F.when(is_slow, 99).otherwise(9))
+    forecasts = forecast_newer_claims(claims, NEWER_CLAIMS_FROM).groupBy("settlement_days")
+    spans = forecasts.agg(F.min("predicted_days").alias("low"), F.max("predicted_days").alias("high"))
+    days, without_effect = by_key(spans, "settlement_days", "low", "high"), 1000**0.5 - 1
+    assert days[9][1] < without_effect - 1 and days[99][0] > without_effect + 1

@@ -57,10 +57,7 @@ def test_ties_at_the_last_rank_all_stay(spark):
     assert by_key(leading, "value", "rank") == {9: 1, 8: 2, 7: 3}
 
 
-@pytest.mark.parametrize("ties_per_task", [0, 100_000])
-def test_selection_picks_the_head_of_the_queue(awkward_star, monkeypatch, ties_per_task):
-    monkeypatch.setattr("lossrun.operators.review.TIES_PER_TASK", ties_per_task)
-
+def test_selection_picks_the_head_of_the_queue(awkward_star):
     def place(row):
         numbers = (row.fraud_risk_score, row.claim_amount)
         return *[Decimal("inf") if number is None else -number for number in numbers], row.claim_id
