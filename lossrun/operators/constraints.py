@@ -6,11 +6,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.config import BLANK
 from lossrun.functions.arithmetic import or_zero, sum_where
 from lossrun.functions.claims import incurred_difference
 from lossrun.functions.logic import rows_of
 from lossrun.operators.frames import union_all
-from lossrun.schemas import CHANNEL, CLAIM_TYPE, FACT_CLAIMS, HANDLER, PRODUCT, STATUS, Dimension
+from lossrun.schemas import (
+    CHANNEL,
+    CLAIM_TYPE,
+    DIMENSIONS,
+    FACT_CLAIMS,
+    HANDLER,
+    PRODUCT,
+    STATUS,
+    Dimension,
+)
 
 _OPTIONAL_FACT_COLUMNS = (
     "assignment_date",
@@ -93,6 +103,16 @@ def count_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     return union_all(counts)
 
 
+def count_unknown_keys(orphans: DataFrame) -> DataFrame:
+    """One row for each of the fact's foreign keys, from ``find_orphans``. Null breaks none."""
+    is_given = F.col("key_value") != BLANK
+    claims = {
+        each.key: or_zero(sum_where(is_given & (F.col("key_column") == each.key), "claims"))
+        for each in DIMENSIONS
+    }
+    return orphans.select(_report([("foreign_key", key, count) for key, count in claims.items()]))
+
+
 def _report(tallies: Sequence[tuple[str, str, Column]]) -> Column:
     columns = ("constraint_type", "column_name", "violations")
     return rows_of(dict(zip(columns, tally, strict=True)) for tally in tallies)

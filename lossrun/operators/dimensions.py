@@ -12,7 +12,6 @@ from lossrun.functions.dates import CALENDAR_COLUMNS, each_day
 from lossrun.functions.logic import first_match, rows_of
 from lossrun.functions.text import blank_to_null, strip
 from lossrun.operators.frames import named, union_all
-from lossrun.operators.vocabulary import Vocabularies, Vocabulary
 from lossrun.schemas import GOVERNED_DIMENSIONS, LONG, RISK, SEVERITY, Dimension
 from lossrun.sources.tables import constant_table
 
@@ -37,14 +36,6 @@ def build_band_dimension(spark: SparkSession, dimension: Dimension) -> DataFrame
     return constant_table(spark, members, dimension.schema)
 
 
-def band_vocabularies() -> Vocabularies:
-    """The members of the severity and risk dimensions."""
-    return {
-        dimension.label: Vocabulary(dimension, dict(enumerate(bands.labels, 1)))
-        for dimension, bands in BAND_DIMENSIONS.values()
-    }
-
-
 def observed_members(extract: DataFrame) -> DataFrame:
     """Each dimension key that the extract uses, with its rows and its most frequent label.
 

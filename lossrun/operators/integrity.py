@@ -9,13 +9,12 @@ from lossrun.config import EXPECTED_ISSUE_PERCENT
 from lossrun.functions import ColumnOrName, column
 from lossrun.functions.arithmetic import money_total, or_zero, ratio
 from lossrun.functions.claims import incurred_difference
-from lossrun.functions.logic import any_of, fails, holds, rows_of
+from lossrun.functions.logic import fails, holds, rows_of
 from lossrun.functions.text import blank_to_null, caption
-from lossrun.operators.dimensions import band_vocabularies
-from lossrun.operators.frames import named
+from lossrun.operators.frames import named, union_all
 from lossrun.operators.star import Star
-from lossrun.operators.vocabulary import load_vocabularies
-from lossrun.schemas import GOVERNED_DIMENSIONS
+from lossrun.schemas import DIMENSIONS
+from lossrun.sources.sizing import broadcast_if_small
 
 # Amounts are whole cents, so both limits let a difference of one cent pass.
 SCORECARD_TOLERANCE = Decimal("0.01")
@@ -58,25 +57,24 @@ def failed_checks(claims: DataFrame) -> DataFrame:
 def find_orphans(star: Star) -> DataFrame:
     """Each key value, null included, that its dimension lacks, with its claims and cost.
 
-    Claims without any such key are filtered out during the scan, and only the rest are shuffled.
+    One scan sums the claims by each key's value. Only those sums meet the dimensions, which may
+    therefore be of any size.
     """
-    vocabularies = {**load_vocabularies(star.tables, GOVERNED_DIMENSIONS), **band_vocabularies()}
-    is_orphan = {each.dimension.key: ~each.has_key() for each in vocabularies.values()}
-    keys = rows_of(
-        {"key_column": key, "key_value": caption(key), "is_orphan": test}
-        for key, test in is_orphan.items()
-    )
-    return (
-        star.claims.where(any_of(is_orphan.values()))
-        .select("claim_id", "total_incurred", keys)
-        .where("is_orphan")
-        .groupBy("key_column", "key_value")
-        .agg(
-            F.count("*").alias("claims"),
-            F.sum("total_incurred").alias("total_incurred"),
-            F.min("claim_id").alias("first_claim_id"),
+    keys = [dimension.key for dimension in DIMENSIONS]
+    members = union_all(
+        star.dimension(dimension).select(
+            F.lit(dimension.key).alias("key_column"), F.col(dimension.key).alias("key_value")
         )
+        for dimension in DIMENSIONS
+    )
+    uses = star.claims.unpivot(["claim_id", "total_incurred"], keys, "key_column", "key_value")
+    by_value = uses.groupBy(*members.columns).agg(
+        F.count("*").alias("claims"),
+        F.sum("total_incurred").alias("total_incurred"),
+        F.min("claim_id").alias("first_claim_id"),
     )
+    orphans = by_value.join(broadcast_if_small(members), members.columns, "left_anti")
+    return orphans.withColumn("key_value", caption("key_value"))
 
 
 def reconcile_financials(

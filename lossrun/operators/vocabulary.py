@@ -1,18 +1,34 @@
 """The members of a governed dimension as constants, for rules that look at one row at a time."""
 
+import json
+import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions import ColumnOrName, column
-from lossrun.functions.logic import holds, look_up
 from lossrun.functions.text import fold, folded_spellings
 from lossrun.operators.frames import union_all
 from lossrun.schemas import Dimension
 
-MAX_MEMBERS = 10_000
+_ENTRIES_PER_BUCKET = 8
+
+
+def _look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
+    """The entry for ``key``, or null. Spark searches a map from end to end, so this hashes first."""
+    buckets: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_BUCKET + 1)]
+    for name, value in values.items():
+        buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+    text = key.cast("string")
+    return F.try_element_at(F.get(table, (F.crc32(text) % len(buckets)).cast("int")), text)
+
+
+def _is_among(text: Column, labels: Iterable[str]) -> Column:
+    return _look_up(text, dict.fromkeys(labels, True), "boolean").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -22,32 +38,26 @@ class Vocabulary:
     dimension: Dimension
     members: Mapping[int, str]
 
-    def has_key(self) -> Column:
-        """True if the row's key of this dimension is a member's; never null."""
-        # As one SQL expression, because ``isin`` calls the JVM once for each of the keys.
-        keys = ", ".join(f"{key:d}" for key in self.members) or "NULL"
-        return holds(F.expr(f"{self.dimension.key} IN ({keys})"))
-
     def has_label(self, text: ColumnOrName) -> Column:
         """True if ``text`` is exactly a label; never null."""
-        return holds(column(text).isin(list(self.members.values())))
+        return _is_among(column(text), self.members.values())
 
     def has_label_in_any_case(self, text: ColumnOrName) -> Column:
         """True if ``text`` is a label but for its case; never null."""
-        return holds(F.lower(text).isin([label.lower() for label in self.members.values()]))
+        return _is_among(F.lower(text), map(str.lower, self.members.values()))
 
     def label_of_key(self, key: ColumnOrName) -> Column:
         """The label of the member with this key, or null."""
-        return look_up(column(key), self.members, "string")
+        return _look_up(column(key), self.members, "string")
 
     def key_of_text(self, text: ColumnOrName) -> Column:
         """The key of the member that ``text`` means, whatever its case, padding or alias."""
-        return look_up(fold(text), self._keys_by_spelling(), "bigint")
+        return _look_up(fold(text), self._keys_by_spelling(), "bigint")
 
     def label_of_text(self, text: ColumnOrName) -> Column:
         """The governed spelling of ``text``, or null if it means no member."""
         labels = {spelling: self.members[key] for spelling, key in self._keys_by_spelling().items()}
-        return look_up(fold(text), labels, "string")
+        return _look_up(fold(text), labels, "string")
 
     def _keys_by_spelling(self) -> dict[str, int]:
         """Where members share a spelling, the lowest key is entered last and wins."""
@@ -65,7 +75,7 @@ Vocabularies = Mapping[str, Vocabulary]
 def load_vocabularies(
     tables: Mapping[str, DataFrame], dimensions: Iterable[Dimension]
 ) -> Vocabularies:
-    """Read the dimensions' members in one job. A list too long to govern by hand is refused."""
+    """Read all members of these dimensions, whose spellings stewards govern, in one job."""
     by_label = {dimension.label: dimension for dimension in dimensions}
     listed = union_all(
         tables[dimension.table].select(
@@ -75,9 +85,7 @@ def load_vocabularies(
         )
         for name, dimension in by_label.items()
     )
-    members = listed.orderBy("name", "key").take(MAX_MEMBERS + 1)
-    if len(members) > MAX_MEMBERS:
-        raise ValueError(f"The dimensions {sorted(by_label)} have over {MAX_MEMBERS} members")
+    members = sorted(listed.collect())
     return {
         name: Vocabulary(dimension, {row.key: row.label for row in members if row.name == name})
         for name, dimension in by_label.items()

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.functions.text import blank_to_null
-from lossrun.operators.constraints import count_violations, dimension_constraints, fact_constraints
+from lossrun.operators.constraints import (
+    count_unknown_keys,
+    count_violations,
+    dimension_constraints,
+    fact_constraints,
+)
 from lossrun.operators.frames import text_columns, union_all
 from lossrun.operators.integrity import failed_checks, find_orphans, reconcile_financials
 from lossrun.operators.staging import as_fact_rows
@@ -49,7 +54,9 @@ def star_violations(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     claims = tables["fact_claims"]
     filled = claims.withColumns({name: blank_to_null(name) for name in text_columns(claims)})
-    of_claims = _of_table("fact_claims", count_violations(filled, fact_constraints()))
+    unknown_keys = count_unknown_keys(find_orphans(Star(tables)))
+    broken = count_violations(filled, fact_constraints()).unionByName(unknown_keys)
+    of_claims = _of_table("fact_claims", broken)
     reports = [
         _of_table(each.table, count_violations(tables[each.table], dimension_constraints(each)))
         for each in GOVERNED_DIMENSIONS

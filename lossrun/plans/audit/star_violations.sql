@@ -45,3 +45,18 @@ UNION ALL SELECT 'dim_status', 'check', 'open_status_flag',
 UNION ALL SELECT 'dim_supplier', 'foreign_key', 'home_region_key', count(home_region_key)
     FROM dim_supplier ANTI JOIN dim_region ON home_region_key = region_key
 UNION ALL SELECT 'fact_claims', * FROM (${fact_row_violations})
+UNION ALL SELECT 'fact_claims', 'foreign_key', * FROM (
+    UNPIVOT (
+        SELECT
+            count(product_key) - count(product) AS product_key,
+            count(region_key) - count(region) AS region_key,
+            count(claim_type_key) - count(claim_type) AS claim_type_key,
+            count(handler_key) - count(handler) AS handler_key,
+            count(channel_key) - count(channel) AS channel_key,
+            count(supplier_key) - count(supplier) AS supplier_key,
+            count(status_key) - count(claim_status) AS status_key,
+            count(severity_key) - count(severity_band) AS severity_key,
+            count(risk_key) - count(risk_band) AS risk_key
+        FROM (${labelled_claims})
+    ) ON COLUMNS(*)
+)
