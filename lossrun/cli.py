@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrun import plans, streaming
-from lossrun.analytics.slicing import in_display_order
+from lossrun.analytics.slicing import decompose, in_display_order
 from lossrun.config import AS_OF, DEFAULT_CALENDAR, DEFAULT_REVIEW_CAPACITY, ROLE_REGIONS, Calendar
-from lossrun.measures import ANALYSIS_METRICS, MEASURES, Between, Context, rollup_levels, summarize
+from lossrun.measures import ANALYSIS_METRICS, MEASURES, Between, Context, summarize
+from lossrun.measures.summary import subtotal_levels
 from lossrun.operators.star import DATE_ROLES, Star
 from lossrun.plans.extract.build import BuildRejected, Gate, build_from_delivery
 from lossrun.plans.extract.delivery import Delivery
@@ -102,10 +103,16 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute named measures, with subtotals."""
     context = Context(dict(args.where), args.role, args.date_role, args.capacity, args.metric)
     star = Star.open(spark, args.tables, _calendar(args))
-    summary = summarize(star, args.measures, rollup_levels(args.by), context)
+    summary = summarize(star, args.measures, subtotal_levels(args.by), context)
     return in_display_order(star, summary, args.by)
 
 
+def _drill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Break one metric down along a path of attributes."""
+    star = Star.open(spark, args.tables, _calendar(args))
+    return in_display_order(star, decompose(star, args.metric, args.path), args.path)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the star's tables and views in Spark SQL."""
     star = Star.open(spark, args.tables, _calendar(args))
@@ -163,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, _out_option, _as_of_option)
     add(_pages, _out_option, _calendar_options, _filter_option)
     add(_sql, _calendar_options).add_argument("statement")
+    drill = add(_drill, _calendar_options)
+    drill.add_argument("metric", choices=ANALYSIS_METRICS)
+    drill.add_argument("path", nargs="+", metavar="ATTRIBUTE")
 
     measure = add(_measure, _calendar_options, _filter_option)
     measure.add_argument("measures", nargs="+", metavar="MEASURE", help="a name or a title")

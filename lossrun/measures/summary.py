@@ -1,6 +1,6 @@
 """Evaluating measures: compute the totals that their formulas use, then apply the formulas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from lossrun.measures.totals import (
     total_name,
 )
 from lossrun.operators.frames import named, union_all
-from lossrun.operators.grouping import Levels, keys_of
+from lossrun.operators.grouping import Levels, keys_of, rollup_levels
 from lossrun.operators.star import Star
 
 # Measures by name or title. A mapping also says what each result column is called.
@@ -42,6 +42,12 @@ Measures = Iterable[str | Measure] | Mapping[str, str | Measure]
 _POOLED_TOTALS = (*CLAIM_SUMS, *REVIEW_COUNTS, DISTINCT_HANDLERS)
 
 
+def subtotal_levels(by: Sequence[str]) -> Levels:
+    """The total and one more key at each level. Roles overlap, so the role is in all levels."""
+    role = [key for key in by if key == ROLE_NAME]
+    return [(*role, *level) for level in rollup_levels([key for key in by if key != ROLE_NAME])]
+
+
 def summarize(
     star: Star, measures: Measures, levels: Levels = ((),), context: Context | None = None
 ) -> DataFrame:
@@ -50,6 +56,7 @@ def summarize(
     The result has ``level``, the index into ``levels``; the keys as captions; ``capacity_pct`` if
     the context has several capacities; and one column for each measure. A grand total appears even
     if nothing is selected. Counts of nothing are 0, and sums, means and ratios of nothing are null.
+    A measure that is named like a key gets the ending ``_measure``.
     """
     keys = keys_of(levels)
     if not levels or (ROLE_NAME in keys and not all(ROLE_NAME in level for level in levels)):
@@ -57,7 +64,10 @@ def summarize(
     if not isinstance(measures, Mapping):
         measures = {find_measure(measure).name: measure for measure in measures}
     totals = Totals(context or Context())
-    values = {name: find_measure(measure).formula(totals) for name, measure in measures.items()}
+    values = {
+        f"{name}_measure" if name in keys else name: find_measure(measure).formula(totals)
+        for name, measure in measures.items()
+    }
 
     rows = _at_each_capacity(_all_totals(star, levels, totals), totals)
     if totals.wanted([RAW_ROWS]):

@@ -25,15 +25,19 @@ def build_calendar(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -
 
 
 def build_band_dimension(spark: SparkSession, dimension: Dimension) -> DataFrame:
-    """The severity or risk dimension, with definitions worded from the configured limits."""
+    """The severity or risk dimension."""
+    return constant_table(spark, band_members(dimension), dimension.schema)
+
+
+def band_members(dimension: Dimension) -> list[tuple]:
+    """A band dimension's rows from key 1 on, with definitions worded from the configured limits."""
     _, bands = BAND_DIMENSIONS[dimension.table]
     lower = [None, *[f"above {limit:,}" for limit in bands.limits]]
     upper = [*[f"up to {limit:,}" for limit in bands.limits], None]
-    members = [
+    return [
         (key, label, key, " and ".join(filter(None, limits)).capitalize())
         for key, (label, *limits) in enumerate(zip(bands.labels, lower, upper, strict=True), 1)
     ]
-    return constant_table(spark, members, dimension.schema)
 
 
 def observed_members(extract: DataFrame) -> DataFrame:

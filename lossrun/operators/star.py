@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lossrun.config import DEFAULT_CALENDAR, Calendar
-from lossrun.functions.claims import band_label
 from lossrun.operators.dimensions import BAND_DIMENSIONS, build_band_dimension, build_calendar
 from lossrun.schemas import DIMENSIONS, GOVERNED_DIMENSIONS, Dimension
 from lossrun.sources.sizing import broadcast_if_small
@@ -84,11 +83,12 @@ class Star:
             if names := [name for name in dimension.attributes if name in wanted]:
                 members = self.dimension(dimension).select(dimension.key, *names)
                 rows = rows.join(broadcast_if_small(members), dimension.key, how)
-        for dimension, bands in BAND_DIMENSIONS.values():
-            if dimension.label in wanted:
-                rows = rows.withColumn(dimension.label, band_label(dimension.key, bands))
+        for dimension, _ in BAND_DIMENSIONS.values():
+            values = dict(zip(dimension.schema.names, zip(*band_members(dimension)), strict=True))
+            for name in (name for name in dimension.attributes if name in wanted):
+                rows = rows.withColumn(name, F.get(F.lit([None, *values[name]]), dimension.key))
                 if how == "inner":
-                    rows = rows.dropna(subset=[dimension.label])
+                    rows = rows.dropna(subset=[name])
         return rows
 
     def sum_by(self, claims: DataFrame, attributes: Sequence[str], *sums: Column) -> DataFrame:

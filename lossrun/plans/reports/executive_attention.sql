@@ -2,7 +2,7 @@ WITH changes AS (
     SELECT
         region,
         period_label::INTEGER AS loss_year,
-        (100 * (severity / nullif(severity_py, 0) - 1))::DECIMAL(38, 9) AS growth,
+        (100 * severity_yoy)::DECIMAL(38, 9) AS growth,
         sla_variance_pp::DECIMAL(38, 9) AS points
     FROM (${year_over_year})
     WHERE length(period_label) = 4

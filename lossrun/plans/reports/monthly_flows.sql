@@ -6,9 +6,11 @@ WITH dated AS (
     ], recursive := true)
     FROM fact_claims
 ), months AS (
-    SELECT DISTINCT date_role, last_day(day) AS month_end
+    SELECT date_role, last_day(unnest(
+        generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH)
+    )) AS month_end
     FROM dated
-    WHERE day BETWEEN DATE '2024-01-01' AND DATE '2026-08-31'
+    GROUP BY date_role
 )
 SELECT
     date_role,
@@ -22,6 +24,13 @@ SELECT
 FROM (
     SELECT *, date_diff('month', day, month_end) AS back
     FROM months JOIN dated USING (date_role)
-    WHERE day BETWEEN DATE '2024-01-01' AND month_end
+    WHERE day <= month_end
 )
 GROUP BY date_role, month_end
+UNION ALL
+SELECT
+    date_role, '(Blank)', count(*), sum(paid_amount)::DECIMAL(28, 2),
+    sum(total_incurred)::DECIMAL(28, 2), NULL, NULL, NULL
+FROM dated
+WHERE day IS NULL
+GROUP BY date_role

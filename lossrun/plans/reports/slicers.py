@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossrun.analytics import slicing
 from lossrun.measures.catalogue import MEASURES
 from lossrun.measures.context import Between, Context, Filters
-from lossrun.measures.summary import Measures, summarize
-from lossrun.operators.grouping import rollup_levels
+from lossrun.measures.summary import Measures, subtotal_levels, summarize
 from lossrun.operators.star import Star
 
 _YEAR_TURN = {"year_month": Between("2024-11", "2025-02")}
@@ -35,7 +34,7 @@ def ad_hoc_measure_query(
     context: Context | None = None,
 ) -> DataFrame:
     """Answer named measures at any grouping, with subtotals; by default all, by year and region."""
-    answer = summarize(Star.open(spark, folder), measures, rollup_levels(by), context)
+    answer = summarize(Star.open(spark, folder), measures, subtotal_levels(by), context)
     return answer.withColumnRenamed("level", "depth")
 
 

@@ -193,10 +193,10 @@ STATUS = Dimension(
 )
 SEVERITY = Dimension(
     "dim_severity",
-    schema_of(severity_key=INT, severity_band=TEXT, severity_order=INT, definition=TEXT),
+    schema_of(severity_key=INT, severity_band=TEXT, severity_order=INT, severity_definition=TEXT),
 )
 RISK = Dimension(
-    "dim_risk", schema_of(risk_key=INT, risk_band=TEXT, risk_order=INT, definition=TEXT)
+    "dim_risk", schema_of(risk_key=INT, risk_band=TEXT, risk_order=INT, risk_definition=TEXT)
 )
 
 # Stewards maintain the governed dimensions; the two band dimensions follow from the settings.

@@ -12,12 +12,14 @@ from lossrun.analytics.slicing import decompose, in_display_order
 from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ROLE_REGIONS, Calendar
 from lossrun.functions.arithmetic import ratio
+from lossrun.functions.dates import DATE_ATTRIBUTES
 from lossrun.measures import MEASURES, Between, Context, Measure, rollup_levels, summarize
 from lossrun.measures.catalogue import over
 from lossrun.measures.totals import Scope
 from lossrun.operators.injection import DEFECT_PLAN
+from lossrun.schemas import DIMENSIONS
 from lossrun.specifications import specification
-from tests.builders import by_key, claim, star_of
+from tests.builders import by_key, claim, star_of, write_tables
 from tests.comparison import assert_meets_specification, assert_same_rows, connect, is_close
 
 DAYS = [date(2024, 1, 1) + timedelta(days) for days in range(974)]
@@ -389,3 +391,37 @@ def test_slicers_reach_the_cards_and_charts_of_a_page(awkward_star):
     february = awkward_star.claims.where("trunc(loss_date, 'MM') = '2024-02-01'")
     expected = february.where(chosen).count()
     assert by_key(page, "category", "claims") == {"All": expected, "Aldermark": expected}
+
+
+def test_every_declared_attribute_can_group_and_filter(spark):
+    others = {each.key: None for each in DIMENSIONS} | {"loss_date": "2024-12-31"}
+    star = star_of(spark, [claim(1, product_key=7), claim(2, **others)])
+    names = [*(name for each in DIMENSIONS for name in each.attributes), *DATE_ATTRIBUTES]
+    rows = summarize(star, ["claims"], [names]).orderBy("calendar_date").collect()
+    assert [(row.severity_order, row.risk_definition) for row in rows] == [
+        ("(Blank)", "(Blank)"),
+        ("1", "Up to 30"),
+    ]
+    context = Context({name: [rows[1][name]] for name in names})
+    assert summarize(star, ["claims"], context=context).first().claims == 1
+
+
+def test_a_request_may_group_by_role_and_by_a_measure_s_own_column(spark, tmp_path):
+    folder = write_tables(tmp_path, fact_claims=[claim(1), claim(2, region_key=4)])
+    by = ("total_incurred", "role_name")
+    answer = plans.ad_hoc_measure_query(spark, folder, ["total_incurred"], by)
+    assert sorted(answer.select(*by, "total_incurred_measure").collect()) == [
+        ("100.00", "Executive", 200),
+        ("100.00", "Regional Manager", 100),
+        ("All", "Executive", 200),
+        ("All", "Regional Manager", 100),
+    ]
+
+
+def test_a_year_without_amounts_has_one_severity_message(spark, tmp_path):
+    folder = write_tables(tmp_path, fact_claims=[claim(1, loss_date="2024-03-10")])
+    context = Context({"calendar_year": [2025]})
+    asked = plans.ad_hoc_measure_query(spark, folder, ["severity_message"], (), context)
+    headline = plans.executive_attention(spark, folder).where("loss_year = 2025 AND region = 'All'")
+    messages = {rows.first().severity_message for rows in (asked, headline)}
+    assert messages == {"▼ Severity 100.0% YoY"}

@@ -30,7 +30,7 @@ def test_a_second_publication_replaces_the_first_and_serves_sql(spark, awkward_f
     }
     for view, statement in views.items():
         assert_meets_specification(spark.sql(f"SELECT * FROM {view}"), statement, awkward_folder)
-    definitions = by_key(spark.table("dim_risk"), "risk_band", "definition")
+    definitions = by_key(spark.table("dim_risk"), "risk_band", "risk_definition")
     assert definitions["High"] == "Above 55 and up to 75"
 
 
