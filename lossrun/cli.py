@@ -62,11 +62,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job by name."""
     job = JOBS[args.job]
-    if args.out is None:
-        return job(spark, args.tables)
-    if "out" not in inspect.signature(job).parameters:
-        raise ValueError(f"{args.job} has no outputs of its own; store its result with --save")
-    return job(spark, args.tables, out=args.out)
+    given = {name: value for name in ("out", "load") if (value := getattr(args, name))}
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise ValueError(f"{args.job} takes no --{unknown[0]}; store its result with --save")
+    return job(spark, args.tables, **given)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -163,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--out", help="folder for the job's own outputs")
+    run.add_argument("--load", help="name under which fact_upsert records this extract")
     add(_validate, _out_option, _as_of_option, _delivery_options)
     add(_build, _out_option, _as_of_option, _delivery_options, _gate_options)
     refresh = add(_refresh, _out_option, _calendar_options, _delivery_options, _gate_options)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.config import AS_OF
@@ -11,6 +11,7 @@ from lossrun.operators.duplicates import keep_first
 from lossrun.operators.frames import computed_once
 from lossrun.operators.staging import admission_failures, as_fact_rows
 from lossrun.schemas import FACT_CLAIMS, TEXT, extended
+from lossrun.sources.claim_table import SEGMENT
 
 # A stored claim remembers the load that brought it and the load that last restated it.
 STORED_FACT = extended(FACT_CLAIMS, first_load=TEXT, last_load=TEXT)
@@ -29,13 +30,15 @@ def stamp_load(claims: DataFrame, load: str) -> DataFrame:
     return claims.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
 
 
-def replace_claims(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored claims that aren't restated, and all updates, which keep their ``first_load``."""
-    origins = stored.select("claim_id", F.col("first_load").alias("stored_load"))
-    restated = updates.join(origins, "claim_id", "left").withColumn(
-        "first_load", F.coalesce("stored_load", "first_load")
-    )
-    return stored.join(updates, "claim_id", "left_anti").unionByName(restated.drop("stored_load"))
+def last_statements(versions: DataFrame) -> DataFrame:
+    """Each claim's newest stored version, with the ``first_load`` of its oldest.
+
+    A claim has at most one version in each of a few segments, so no claim is a large group.
+    """
+    in_order = Window.partitionBy("claim_id").orderBy(SEGMENT)
+    marks = {"first_load": F.first("first_load"), "_next": F.lead(SEGMENT)}
+    marked = versions.withColumns({name: mark.over(in_order) for name, mark in marks.items()})
+    return marked.where(F.isnull("_next"))
 
 
 def merge_action(load: str) -> Column:

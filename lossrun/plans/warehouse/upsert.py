@@ -1,29 +1,30 @@
 """Bringing a stored claims fact up to date with a new extract."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrun.config import AS_OF
 from lossrun.operators.merging import (
     STORED_FACT,
+    last_statements,
     merge_action,
-    replace_claims,
     split_admissible,
     stamp_load,
 )
 from lossrun.session import run_together
-from lossrun.sources.monthly_table import MonthlyTable
+from lossrun.sources import files
+from lossrun.sources.claim_table import ClaimTable
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.scratch import materialize
 from lossrun.sources.tables import Tables
 
 OPENING_LOAD = "opening"
 
 
-def stored_fact(outputs: Outputs) -> MonthlyTable:
+def stored_fact(outputs: Outputs) -> ClaimTable:
     """The updatable fact that ``outputs`` holds."""
-    return MonthlyTable(outputs.spark, outputs.path("fact_claims"), STORED_FACT)
+    return ClaimTable(outputs.spark, outputs.path("fact_claims"), STORED_FACT, last_statements)
 
 
 def merge_extract(extract: DataFrame, outputs: Outputs, load: str, as_of: date = AS_OF) -> None:
@@ -32,26 +33,33 @@ def merge_extract(extract: DataFrame, outputs: Outputs, load: str, as_of: date =
     ``load`` names this extract. Merging it again under that name changes nothing.
     """
     claims, invalid = split_admissible(extract, as_of)
-    updates, _ = run_together(
+    run_together(
         outputs.spark,
-        lambda: materialize(stamp_load(claims, load)),
+        lambda: stored_fact(outputs).upsert(stamp_load(claims, load)),
         lambda: outputs.within("quarantine").write_table(f"load={load}", invalid),
     )
-    stored_fact(outputs).upsert(updates, replace_claims)
+
+
+def load_name(spark: SparkSession, path: str) -> str:
+    """A name that is the same for the same delivered files, and differs for any others."""
+    delivery = f"{files.qualified(spark, path)}: {files.stamp(spark, path)}"
+    return f"extract-{sha256(delivery.encode()).hexdigest()[:16]}"
 
 
 def fact_upsert(
-    spark: SparkSession, folder: str, out: str | None = None, load: str = "extract"
+    spark: SparkSession, folder: str, out: str | None = None, load: str | None = None
 ) -> DataFrame:
     """Merge the extract into the stored fact, replacing restated claims and adding new ones.
 
-    If ``out`` holds no fact yet, it starts as the folder's.
+    If ``out`` holds no fact yet, it starts as the folder's. Each ``load`` keeps its own quarantine,
+    and is by default named after the extract's files.
     """
     tables = Tables(spark, folder)
+    load = load or load_name(spark, tables.path("claims_raw"))
     outputs = Outputs.for_job(spark, "fact_upsert", out)
     fact = stored_fact(outputs)
     if fact.version() == 0:
-        fact.upsert(stamp_load(tables["fact_claims"], OPENING_LOAD), replace_claims)
+        fact.upsert(stamp_load(tables["fact_claims"], OPENING_LOAD))
     merge_extract(tables["claims_raw"], outputs, load)
     return fact.read().select(
         "claim_id",

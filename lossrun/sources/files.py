@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is replaced or grows."""
     file_system, location = _locate(spark, path)
@@ -90,3 +96,9 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that the caller itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

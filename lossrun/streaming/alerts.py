@@ -8,7 +8,7 @@ from lossrun.operators.duplicates import keep_first
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import DEFAULT_BATCHES, batch_time, catch_up, stream_table
+from lossrun.streaming.runner import FILES_PER_BATCH, batch_number, catch_up, stream_table
 
 
 def new_alerts(feed: DataFrame) -> DataFrame:
@@ -17,21 +17,21 @@ def new_alerts(feed: DataFrame) -> DataFrame:
     If files come out of order, an earlier message can follow the one that raised the alert. It then
     has ``is_amendment``, so that readers update the alert instead of raising another.
     """
-    qualifying = feed.where(is_referred()).withColumn("seen_at", batch_time())
-    sighting = F.struct("message_id", "seen_at", "fraud_risk_score", "claim_amount")
+    qualifying = feed.where(is_referred()).withColumn("seen_in", batch_number())
+    sighting = F.struct("message_id", "seen_in", "fraud_risk_score", "claim_amount")
     claims = qualifying.groupBy("claim_id").agg(
         F.min(sighting).alias("first"),
-        F.min("seen_at").alias("raised_at"),
-        F.max("seen_at").alias("now"),
+        F.min("seen_in").alias("raised_in"),
+        F.max("seen_in").alias("now"),
     )
     by_score = F.col("first.fraud_risk_score") >= REFERRAL_SCORE
-    return claims.where(F.col("first.seen_at") == F.col("now")).select(
+    return claims.where(F.col("first.seen_in") == F.col("now")).select(
         "claim_id",
         "first.message_id",
         "first.fraud_risk_score",
         "first.claim_amount",
         F.when(by_score, "score").otherwise("large_loss").alias("reason"),
-        (F.col("raised_at") < F.col("now")).alias("is_amendment"),
+        (F.col("raised_in") < F.col("now")).alias("is_amendment"),
     )
 
 
@@ -44,9 +44,9 @@ def raise_alerts(feed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stream_referral_alerts(
-    spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Raise one review alert for each claim when its messages first meet the referral rule."""
     outputs = Outputs.for_job(spark, "stream_referral_alerts", out)
-    feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
+    feed = stream_table(Tables(spark, folder), "claim_feed", outputs, files_per_batch)
     return raise_alerts(feed, outputs)

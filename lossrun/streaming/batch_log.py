@@ -21,6 +21,10 @@ class BatchLog:
         """Store the output of batch ``number`` and return the stored rows."""
         return self._outputs.save_table(f"batch={number}", rows, partition_by)
 
+    def has(self, number: int) -> bool:
+        """Whether batch ``number`` was written to its end."""
+        return self._outputs.is_complete(f"batch={number}")
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._rows(self._numbers())
@@ -28,7 +32,7 @@ class BatchLog:
     def read_last(self) -> DataFrame:
         """The rows of the newest batch that was written to its end."""
         for number in reversed(self._numbers()):
-            if self._outputs.is_complete(f"batch={number}"):
+            if self.has(number):
                 return self._rows([number])
         return self._rows([])
 

@@ -8,7 +8,7 @@ from lossrun.schemas import DATE, LONG, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import DEFAULT_BATCHES, batch_time, catch_up, stream_table
+from lossrun.streaming.runner import FILES_PER_BATCH, batch_number, catch_up, stream_table
 
 LATE_SECONDS = 86_400
 
@@ -21,6 +21,7 @@ def first_sightings(feed: DataFrame) -> DataFrame:
 
     This aggregates instead of calling ``dropDuplicates``, so that the rows of a very busy claim
     collapse before the shuffle. There is no watermark: no message may be dropped for being late.
+    The state thus keeps about 100 bytes for every message and every day of a claim, on disk.
     """
     seconds = (F.col("received_at") - F.col("changed_at")).cast("decimal(24,6)")
     message_and_claim = rows_of(
@@ -32,10 +33,10 @@ def first_sightings(feed: DataFrame) -> DataFrame:
     sightings = feed.select(
         F.to_date("changed_at").alias("change_date"),
         F.floor(seconds).cast("long").alias("delay"),
-        batch_time().alias("seen_at"),
+        batch_number().alias("seen_in"),
         message_and_claim,
     )
-    is_new = F.min("seen_at") == F.max("seen_at")
+    is_new = F.min("seen_in") == F.max("seen_in")
     return (
         sightings.groupBy("change_date", "is_message", "id")
         .agg(F.max("delay").alias("delay"), is_new.alias("is_new"))
@@ -64,9 +65,9 @@ def track_daily_intake(feed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stream_daily_intake(
-    spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Track daily feed activity by event time, without resent rows, and how late it arrives."""
     outputs = Outputs.for_job(spark, "stream_daily_intake", out)
-    feed = stream_table(Tables(spark, folder), "claim_feed", outputs, batches)
+    feed = stream_table(Tables(spark, folder), "claim_feed", outputs, files_per_batch)
     return track_daily_intake(feed, outputs)

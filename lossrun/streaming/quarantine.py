@@ -10,7 +10,7 @@ from lossrun.schemas import LONG, REGION, TEXT, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import DEFAULT_BATCHES, catch_up, stream_table
+from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
 
 
 def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFrame:
@@ -41,10 +41,11 @@ def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFr
 
 
 def stream_quarantine(
-    spark: SparkSession, folder: str, out: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Route arriving extract rows to accepted or quarantined output, counted by load batch."""
     tables = Tables(spark, folder)
     outputs = Outputs.for_job(spark, "stream_quarantine", out)
     regions = load_vocabularies(tables, [REGION])["region"]
-    return route_rows(stream_table(tables, "claims_raw", outputs, batches), regions, outputs)
+    rows = stream_table(tables, "claims_raw", outputs, files_per_batch)
+    return route_rows(rows, regions, outputs)

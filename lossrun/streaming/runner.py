@@ -7,6 +7,8 @@ folder, it repeats at most the batch that was under way, and then goes on with t
 from collections.abc import Callable
 from math import ceil
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ from lossrun.sources import files
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
-DEFAULT_BATCHES = 3
+# A batch takes at most this many files, however many wait. Raise it with the cluster.
+FILES_PER_BATCH = 8
+
+# A single file is copied into parts for at least this many batches, none with more rows than this.
+_BATCHES_PER_FILE = 3
+_ROWS_PER_PART = 1_000_000
 
 # State that grows with the stream belongs on disk, not on the executors' heaps.
 STATE_SETTINGS = {
@@ -27,26 +34,39 @@ STATE_SETTINGS = {
 
 
 def stream_table(
-    tables: Tables, name: str, outputs: Outputs, batches: int = DEFAULT_BATCHES
+    tables: Tables, name: str, outputs: Outputs, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The table as a stream, with its declared schema, that needs about ``batches`` to catch up.
+    """The table as a stream with its declared schema, in batches of ``files_per_batch`` files.
 
     A folder is read where it lies, and files added to it later are picked up. A stream can't divide
-    a single file between batches, so such a table is copied into parts, once, on the first run.
+    a single file between batches, so such a table is copied into parts on the first run, and is
+    refused if it has changed by a later one.
     """
     table, path = tables[name], tables.path(name)
     if not files.is_folder(outputs.spark, path):
+        source = {"stamp": files.stamp(outputs.spark, path)}
         if not outputs.is_complete("parts"):
-            outputs.write_table("parts", table, rows_per_file=ceil(table.count() / batches))
-        table, path = outputs.read_table("parts", table.schema), outputs.path("parts")
-    files_per_batch = max(1, ceil(len(table.inputFiles()) / batches))
+            outputs.write_note("source", source)
+            rows = ceil(table.count() / (_BATCHES_PER_FILE * files_per_batch))
+            outputs.write_table("parts", table, rows_per_file=min(rows, _ROWS_PER_PART))
+        elif outputs.read_note("source") != source:
+            raise ValueError(f"{path} has changed; deliver new rows as further files of a folder")
+        path = outputs.path("parts")
     reader = outputs.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def batch_time() -> Column:
-    """The time at which the row's batch was planned. A batch that is repeated keeps its time."""
-    return F.current_timestamp()
+def batch_number() -> Column:
+    """The number of the row's batch, which unlike the clock never repeats or steps back.
+
+    Spark tells it to tasks but has no SQL function for it, so it is asked once for each Arrow batch.
+    """
+
+    def ask_task(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(ask_task, "long")(F.lit(True))
 
 
 def catch_up(

@@ -30,7 +30,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monke
     name = "claims_raw" if job == "stream_quarantine" else "claim_feed"
     rows = awkward_tables.build(seed=11)[name]
     add_file = growing_table(tmp_path / "tables", name)
-    arguments = (spark, str(tmp_path / "tables"), str(tmp_path / "out"), 2)
+    arguments = (spark, str(tmp_path / "tables"), str(tmp_path / "out"), 1)
 
     def stop_after_second_batch(writer, handle, foreach_batch=DataStreamWriter.foreachBatch):
         def handle_and_stop(batch, number):
@@ -61,3 +61,41 @@ def test_a_claim_raises_one_alert_and_an_earlier_message_only_amends_it(spark, t
     written = spark.read.parquet(str(tmp_path / "out" / "alerts"))
     assert by_key(written, "message_id", "is_amendment") == {5: False, 2: True}
     assert any((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def stored_rows(folder) -> dict:
+    """The number of rows in each Parquet file below ``folder``."""
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("job", ["stream_claim_upsert", "stream_open_exposure"])
+@pytest.mark.parametrize("stored", [1_000, 10_000])
+def test_a_small_batch_writes_only_its_own_claims(spark, tmp_path, job, stored):
+    add_file = growing_table(tmp_path / "tables", "claim_feed")
+    arguments = (spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+    add_file([message(number, f"F{number}", handler_key=1) for number in range(stored)])
+    getattr(streaming, job)(*arguments)
+    before = stored_rows(tmp_path / "out" / "claims")
+
+    add_file([message(stored + n, f"F{n * 90}", handler_key=2) for n in range(10)])
+    assert_meets_specification(getattr(streaming, job)(*arguments), job, tmp_path / "tables")
+    written = stored_rows(tmp_path / "out" / "claims").items() - before.items()
+    assert sum(rows for _, rows in written) == 10
+
+
+def test_a_run_reclaims_the_segments_that_it_merges(spark, tmp_path):
+    add_file = growing_table(tmp_path / "tables", "claim_feed")
+    for number in range(6):
+        add_file([message(number, "F1")])
+    streaming.stream_claim_upsert(spark, str(tmp_path / "tables"), str(tmp_path / "out"), 1)
+    assert len(list((tmp_path / "out" / "claims" / "listings").glob("*.json"))) == 6
+    assert sum(stored_rows(tmp_path / "out" / "claims").values()) <= 2
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", claim_feed=[message(1, "F1")])
+    for _ in range(2):
+        assert streaming.stream_claim_upsert(spark, folder, str(tmp_path / "out")).count() == 1
+    write_tables(tmp_path / "tables", claim_feed=[message(1, "F1"), message(2, "F2")])
+    with pytest.raises(ValueError, match="has changed"):
+        streaming.stream_claim_upsert(spark, folder, str(tmp_path / "out"))

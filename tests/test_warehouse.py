@@ -41,10 +41,12 @@ def test_publishing_over_the_source_tables_is_refused(spark, tmp_path):
     assert Star.open(spark, folder).claims.count() == 1
 
 
-def test_an_upsert_survives_a_stop_and_rewrites_only_its_months(spark, tmp_path, monkeypatch):
+def test_an_upsert_survives_a_stop_and_leaves_the_stored_files_alone(spark, tmp_path, monkeypatch):
     stored = [claim(1, loss_date="2024-01-05"), claim(2, loss_date="2024-06-05", handler_key=2)]
     extract = [raw_row(2, handler_key=""), raw_row(3), raw_row(4, claim_amount="0")]
-    folder = write_tables(tmp_path / "tables", fact_claims=stored, claims_raw=extract)
+    others = [claim(number) for number in range(100, 3_000)]
+    folder = write_tables(tmp_path / "tables", fact_claims=stored + others, claims_raw=extract)
+    named = "claim_id < 'C0100'"
     out = str(tmp_path / "out")
     fact = stored_fact(Outputs(spark, out))
 
@@ -56,19 +58,33 @@ def test_an_upsert_survives_a_stop_and_rewrites_only_its_months(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "commit_note", stop_at_second_commit)
         plans.fact_upsert(spark, folder, out)
-    assert by_key(fact.read(), "claim_id", "handler_key") == {"C0001": 1, "C0002": 2}
-    january = fact.month_folders()["2024-01"]
+    assert by_key(fact.read().where(named), "claim_id", "handler_key") == {"C0001": 1, "C0002": 2}
+    (opening,) = fact.segments()
 
     expected = {"C0001": ("kept", 1), "C0002": ("updated", None), "C0003": ("inserted", 1)}
     for _ in range(2):
         merged = plans.fact_upsert(spark, folder, out)
-        assert by_key(merged, "claim_id", "merge_action", "handler_key") == expected
-    assert set(fact.month_folders()) == {"2024-01", "2025-03"}
-    assert fact.month_folders()["2024-01"] == january
+        assert by_key(merged.where(named), "claim_id", "merge_action", "handler_key") == expected
+    assert fact.segments()[0] == opening and merged.count() == len(others) + 3
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert by_key(quarantined, "raw_row_id", "failed_rules") == {4: "invalid_amount"}
 
 
+def test_each_extract_keeps_its_own_quarantine_and_actions(spark, tmp_path):
+    stored, out = [claim(1), claim(2)], str(tmp_path / "out")
+    first = [raw_row(1), raw_row(3), raw_row(8, claim_amount="0")]
+    second = [raw_row(2), raw_row(4), raw_row(9, claim_amount="")]
+    folders = [
+        write_tables(tmp_path / name, fact_claims=stored, claims_raw=rows)
+        for name, rows in (("first", first), ("second", second))
+    ]
+    for folder in (*folders, folders[1]):
+        merged = plans.fact_upsert(spark, folder, out)
+    actions = {"C0001": "kept", "C0002": "updated", "C0003": "kept", "C0004": "inserted"}
+    assert by_key(merged, "claim_id", "merge_action") == actions
+    assert set(by_key(spark.read.parquet(f"{out}/quarantine"), "raw_row_id", "load")) == {8, 9}
+
+
 def test_a_listing_can_be_committed_only_once(spark, tmp_path):
     path = str(tmp_path / "00000001.json")
     files.commit_note(spark, path, {"writer": 1})
