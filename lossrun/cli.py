@@ -22,10 +22,13 @@ from lossrun.plans.reports.pages import refresh_pages
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
 from lossrun.session import build_session
+from lossrun.sources.csv import BrokenFile
 from lossrun.sources.outputs import FAIL, Outputs
 
 JOBS = {name: getattr(module, name) for module in (plans, streaming) for name in module.__all__}
 
+_REFUSALS = (BrokenFile, BuildRejected, StageNotReady, FileNotFoundError, FileExistsError)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -42,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.command(spark, args)
-    except (BuildRejected, StageNotReady, FileNotFoundError, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     except ValueError as mistake:
@@ -212,7 +215,7 @@ def _delivery_options(options: argparse.ArgumentParser) -> None:
         "--no-line-breaks",
         dest="line_breaks",
         action="store_false",
-        help="no cell of the extract spans lines, so its files can be split between tasks",
+        help="no delivered cell spans lines, so the files can be split between tasks",
     )
 
 

@@ -15,7 +15,7 @@ from lossrun.operators.staging import coerce_types
 from lossrun.schemas import CLAIMS_RAW, CLAIM_CORRECTIONS, FACT_CLAIMS
 from lossrun.session import run_together
 from lossrun.sources import files
-from lossrun.sources.csv import read_text_csv, read_typed_csv
+from lossrun.sources.csv import land_csv, read_text_csv, read_typed_csv
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
@@ -24,7 +24,7 @@ from lossrun.sources.tables import Tables
 class Delivery:
     """The paths of an extract and its manifest: each a headed CSV file, or a folder of them.
 
-    Without ``line_breaks`` inside its cells, even a single extract file is read by many tasks.
+    Without ``line_breaks`` inside their cells, even single files are parsed by many tasks.
     """
 
     extract: str
@@ -36,13 +36,13 @@ class Delivery:
         return [self.extract, self.corrections]
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """Both as text, padding included, but for their ids. Stops if either is missing."""
+        """Both as stored text, padding included, but for their ids. Stops if either is unsound."""
         files.require(spark, self.extract, "claims extract")
         files.require(spark, self.corrections, "corrections manifest")
         extract, corrections = run_together(
             spark,
-            lambda: read_typed_csv(spark, self.extract, CLAIMS_RAW, self.line_breaks),
-            lambda: read_typed_csv(spark, self.corrections, CLAIM_CORRECTIONS),
+            lambda: land_csv(spark, self.extract, CLAIMS_RAW, self.line_breaks),
+            lambda: land_csv(spark, self.corrections, CLAIM_CORRECTIONS, self.line_breaks),
         )
         return extract, corrections
 

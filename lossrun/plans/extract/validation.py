@@ -31,12 +31,6 @@ def load_rules(dimensions: Mapping[str, DataFrame], as_of: date = AS_OF) -> list
     return defects.cell_rules(load_vocabularies(dimensions, defects.RULE_DIMENSIONS), as_of)
 
 
-def copy_for_validation(extract: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The few columns that validation reads, stored, so that CSV is parsed only once."""
-    columns = defects.columns_to_verify(extract, corrections)
-    return materialize(extract.select("raw_row_id", *columns))
-
-
 def write_issue_log(verified: DataFrame, outputs: Outputs) -> DataFrame:
     """Number a verified manifest, store its confirmed entries as the issue log, and return it all.
 
@@ -69,14 +63,11 @@ def validate_delivery(
     spark: SparkSession, delivery: Delivery, dimensions: str, out: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Validate delivered CSV files against the dimension tables in folder ``dimensions``."""
-    extract, corrections = delivery.read(spark)
     outputs = Outputs(spark, out, delivery.paths)
-    cells, rules = run_together(
-        spark,
-        lambda: copy_for_validation(extract, corrections),
-        lambda: load_rules(Tables(spark, dimensions), as_of),
+    (extract, corrections), rules = run_together(
+        spark, lambda: delivery.read(spark), lambda: load_rules(Tables(spark, dimensions), as_of)
     )
-    entries = write_issue_log(defects.verify_manifest(cells, corrections, rules), outputs)
+    entries = write_issue_log(defects.verify_manifest(extract, corrections, rules), outputs)
     return entries.select(
         "correction_id", "claim_id", "issue_type", "severity", "confirmed", "issue_id"
     )

@@ -8,6 +8,7 @@ stages stale without anything being deleted.
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,7 @@ from lossrun.operators.star import Star
 from lossrun.plans.audit.release import write_release_checks
 from lossrun.plans.extract.build import LENIENT, SCREENED_ROWS, Gate, screen_and_report
 from lossrun.plans.extract.delivery import Delivery
-from lossrun.plans.extract.validation import (
-    SUMMARY,
-    copy_for_validation,
-    load_rules,
-    write_issue_log,
-    write_summary,
-)
+from lossrun.plans.extract.validation import SUMMARY, load_rules, write_issue_log, write_summary
 from lossrun.plans.portfolio.summary import write_metrics
 from lossrun.plans.review.queue import write_scenarios
 from lossrun.plans.warehouse.publishing import publish_star
@@ -58,16 +53,17 @@ class StageNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class Refresh:
-    """One extract's way into ``outputs``. ``source`` is text that changes when the inputs do."""
+    """One extract's way into ``outputs``. ``source`` is text that changes when the inputs do.
+
+    ``read_delivery`` gives the extract and its manifest, and is called only if a stage needs them.
+    """
 
-    extract: DataFrame
-    corrections: DataFrame
+    read_delivery: Callable[[], tuple[DataFrame, DataFrame]]
     dimensions: Mapping[str, DataFrame]
     outputs: Outputs
     source: str
     calendar: Calendar = DEFAULT_CALENDAR
     gate: Gate = LENIENT
-    from_csv: bool = False
 
     @classmethod
     def open(
@@ -82,16 +78,17 @@ class Refresh:
         """A refresh with the dimensions in ``folder``, of CSV files or else of its own extract."""
         tables = Tables(spark, folder)
         inputs = [tables.path(dimension.table) for dimension in GOVERNED_DIMENSIONS]
-        if delivery:
-            extract, corrections = delivery.read(spark)
-            inputs += delivery.paths
-        else:
-            extract, corrections = tables["claims_raw"], tables["claim_corrections"]
-            inputs += [tables.path("claims_raw"), tables.path("claim_corrections")]
+        stored = ("claims_raw", "claim_corrections")
+        inputs += delivery.paths if delivery else map(tables.path, stored)
+
+        @cache
+        def read_once() -> tuple[DataFrame, DataFrame]:
+            return delivery.read(spark) if delivery else (tables[stored[0]], tables[stored[1]])
+
         stamps = [f"{path}: {files.stamp(spark, path)}" for path in inputs]
         outputs = Outputs.for_job(spark, "full_refresh", out, inputs)
         source = "; ".join([*stamps, str(calendar), str(gate)])
-        return cls(extract, corrections, tables, outputs, source, calendar, gate, bool(delivery))
+        return cls(read_once, tables, outputs, source, calendar, gate)
 
     def run(self) -> DataFrame:
         """Run, in order, the stages that aren't complete, and return the ledger."""
@@ -147,15 +144,13 @@ class Refresh:
         return Star.open(self.outputs.spark, self.outputs.path("star"), self.calendar)
 
     def _validate(self, outputs: Outputs) -> None:
-        extract = self.extract
-        if self.from_csv:
-            extract = copy_for_validation(extract, self.corrections)
+        extract, corrections = self.read_delivery()
         repeats, rules = run_together(
             outputs.spark,
             lambda: repeated_keys(extract),
             lambda: load_rules(self.dimensions, self.calendar.as_of),
         )
-        verified = verify_manifest(extract, self.corrections, rules, repeats)
+        verified = verify_manifest(extract, corrections, rules, repeats)
         entries = write_issue_log(verified, outputs)
         run_together(
             outputs.spark,
@@ -165,9 +160,7 @@ class Refresh:
 
     def _build(self, outputs: Outputs) -> None:
         as_of = self.calendar.as_of
-        screen_and_report(
-            self.extract, self.corrections, self.dimensions, outputs, as_of, self.gate
-        )
+        screen_and_report(*self.read_delivery(), self.dimensions, outputs, as_of, self.gate)
 
     def _publish(self, outputs: Outputs) -> None:
         fact = build_fact(self._read("build", SCREENED_ROWS))

@@ -7,16 +7,22 @@ therefore written as many files of bounded length.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.functions.cells import read_cells
 from lossrun.schemas import TEXT, schema_of
+from lossrun.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+class BrokenFile(RuntimeError):
+    """A delivered file's records can't be told apart, so none of it is used."""
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``rows`` with ISO dates and empty cells for nulls. Padding is kept."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(
@@ -55,3 +61,27 @@ def read_typed_csv(
     if missing := sorted(set(schema.names) - set(cells.columns)):
         raise ValueError(f"{path} lacks the columns {missing}")
     return cells.withColumns(read_cells(schema))
+
+
+def land_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Parse a file once into a stored table, which any number of tasks and stages can then read.
+
+    Columns are read as by ``read_typed_csv``, and the schema's first is the record's id. Raises
+    ``BrokenFile`` for a record with too few or too many cells, or a missing or repeated id.
+    """
+    header = read_typed_csv(spark, path, schema, line_breaks).columns
+    cells = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(
+        path,
+        schema_of(**dict.fromkeys([*header, "_broken"], TEXT)),
+        columnNameOfCorruptRecord="_broken",
+    )
+    landed = materialize(cells.fillna("", header).withColumns(read_cells(schema)))
+    key = schema.names[0]
+    by_id = landed.groupBy(key).agg(F.count("*").alias("rows"), F.count("_broken").alias("broken"))
+    faulty = by_id.where(F.isnull(key) | (F.col("rows") > 1) | (F.col("broken") > 0))
+    if faults := faulty.agg(F.sum("rows")).first()[0]:
+        hint = "" if line_breaks else "; its cells may hold line breaks after all"
+        raise BrokenFile(f"{path}: {faults} records are malformed or lack a unique {key}{hint}")
+    return landed.drop("_broken")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from lossrun.plans.extract.validation import validate_delivery
 from lossrun.plans.warehouse import refresh as refresh_module
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
 from lossrun.schemas import TABLE_SCHEMAS
+from lossrun.sources.csv import BrokenFile
 from lossrun.sources.outputs import Outputs
 from tests.builders import by_key, correction, raw_row
 from tests.comparison import assert_same_rows
@@ -63,6 +65,37 @@ def test_validation_stops_without_its_inputs(spark, empty_folder, tmp_path):
         validate_delivery(spark, delivery, empty_folder, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize(
+    ("rows", "entries", "file"),
+    [
+        ([raw_row(1, supplier="two\nlines")], [], "claims_raw"),
+        (ROWS, [{**STRAY_ENTRY, "resolution": "two\nlines"}], "claim_corrections"),
+    ],
+)
+def test_a_false_promise_of_no_line_breaks_is_refused(spark, tmp_path, rows, entries, file):
+    delivery = deliver(tmp_path, rows, entries)
+    assert [table.count() for table in delivery.read(spark)] == [len(rows), len(entries)]
+    with pytest.raises(BrokenFile, match=f"{file}.*line breaks"):
+        replace(delivery, line_breaks=False).read(spark)
+
+
+@pytest.mark.parametrize("row_id", [1, "", "x"])
+def test_a_repeated_or_missing_row_id_is_refused(spark, tmp_path, row_id):
+    with pytest.raises(BrokenFile, match="raw_row_id"):
+        deliver(tmp_path, [*ROWS, raw_row(9, raw_row_id=row_id)], []).read(spark)
+
+
+def test_a_refresh_parses_its_files_once(spark, empty_folder, tmp_path):
+    delivery = deliver(tmp_path, ROWS, SOUND_ENTRIES)
+    refresh = Refresh.open(spark, empty_folder, str(tmp_path / "out"), delivery)
+    refresh.read_delivery()
+    for path in delivery.paths:
+        Path(path).write_text("")
+    refresh.run_stage("validation")
+    refresh.run_stage("build")
+    assert refresh.ledger().collect() == [("2025-03", 4, 1, 0, 1, 2, 2, 200)]
+
+
 def test_a_second_validation_replaces_the_log_and_the_verdict(spark, empty_folder, tmp_path):
     out = tmp_path / "out"
     future = correction(5, 2, "settlement_date", "Future Settlement Date")
