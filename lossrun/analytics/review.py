@@ -12,17 +12,37 @@ from lossrun.functions.claims import is_set, is_target
 from lossrun.functions.logic import flag, rows_of
 from lossrun.operators.frames import named
 from lossrun.operators.grouping import group_total, running_total
-from lossrun.operators.ranking import global_position, percent_of, percent_rank
+from lossrun.operators.ranking import Numbered, global_position, percent_of, percent_rank
 from lossrun.operators.review import QUEUE_ORDER, SCORE_COLUMN, selection_tests
 from lossrun.operators.star import Star
 
 SCORE_BINS = 10
+PERCENTILE_PLACES = 6
+
+
+def queue_positions(claims: DataFrame) -> Numbered:
+    """Every claim with its ``queue_position`` in the investigators' order."""
+    shown = claims.select(*[key.name for key in QUEUE_ORDER], "synthetic_fraud_target_flag")
+    return global_position(shown, [key.ordering() for key in QUEUE_ORDER], "queue_position")
+
+
+def risk_ranking(claims: DataFrame) -> DataFrame:
+    """Every scored claim with its position and percentile from the bottom."""
+    scored = claims.select("claim_id", SCORE_COLUMN).dropna(subset=[SCORE_COLUMN])
+    ranked, total = global_position(scored, [SCORE_COLUMN, "claim_id"], "risk_position")
+    percentile = rounded_ratio("risk_position", F.lit(total), PERCENTILE_PLACES)
+    return ranked.withColumn("risk_rank_percentile", percentile)
 
 
 def ranked_queue(claims: DataFrame, capacities: Sequence[int] = REVIEW_CAPACITIES) -> DataFrame:
     """Every claim's place in the queue, once for each capacity, and whether it fits."""
-    shown = claims.select(*[key.name for key in QUEUE_ORDER], "synthetic_fraud_target_flag")
-    queue, total = global_position(shown, [key.ordering() for key in QUEUE_ORDER], "queue_position")
+    return at_capacities(*queue_positions(claims), capacities)
+
+
+def at_capacities(
+    queue: DataFrame, total: int, capacities: Sequence[int] = REVIEW_CAPACITIES
+) -> DataFrame:
+    """A numbered queue of ``total`` claims once for each capacity, with whether each claim fits."""
     scenarios = rows_of(
         {"capacity_pct": capacity, "places": F.lit(percent_of(total, capacity)).cast("long")}
         for capacity in capacities
@@ -61,7 +81,7 @@ def capacity_lift(claims: DataFrame, capacities: Sequence[int] = REVIEW_CAPACITI
     )
 
 
-def score_positions(claims: DataFrame, places: int = 6) -> DataFrame:
+def score_positions(claims: DataFrame, places: int = PERCENTILE_PLACES) -> DataFrame:
     """Each scored claim's position and percentile from the bottom, and its rank from the top.
 
     Both orders break ties by claim id, so one sort serves both: a claim's place from the top

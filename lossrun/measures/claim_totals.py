@@ -44,7 +44,7 @@ from lossrun.operators.grouping import (
     with_placeholder,
 )
 from lossrun.operators.percentiles import exact_percentiles
-from lossrun.operators.review import PERCENTILE_ORDER, SCORE_COLUMN, selection_tests
+from lossrun.operators.review import report_selections
 from lossrun.operators.star import Star
 
 POOLED_SCOPES = (Scope.CURRENT, Scope.PRIOR_YEAR, Scope.ALL_HANDLERS)
@@ -96,9 +96,7 @@ def _sums(star: Star, totals: Totals) -> dict[str, Column]:
     names = ["claims", *totals.wanted(CLAIM_SUMS, *POOLED_SCOPES)]
     sums = {name: CLAIM_SUMS[name].aggregate() for name in names}
     if review_counts := totals.wanted(REVIEW_COUNTS):
-        scored = star.claims.where(F.isnotnull(SCORE_COLUMN))
-        queues = selection_tests(scored, PERCENTILE_ORDER, totals.context.capacities)
-        for capacity, in_queue in queues.items():
+        for capacity, in_queue in report_selections(star, totals.context.capacities).items():
             for name in review_counts:
                 sums[at_capacity(name, capacity)] = REVIEW_COUNTS[name](in_queue)
     return sums
@@ -114,7 +112,7 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
         *(HANDLER_ATTRIBUTES if Scope.ALL_HANDLERS in totals.requested else ()),
     }
     read = [each for name in sums if name in CLAIM_SUMS for each in CLAIM_SUMS[name].attributes]
-    claims = context.select(star, star.claims, read, postponed)
+    claims = context.select(star, star.stored_claims, read, postponed)
 
     day = F.col(context.date_column)
     grain = {
@@ -173,7 +171,7 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     read = [attribute for name in names for attribute in CLAIM_SUMS[name].attributes]
     grain = fact_columns(keys)
     daily = (
-        context.select(star, star.claims, read, postponed=DATE_ATTRIBUTES)
+        context.select(star, star.stored_claims, read, postponed=DATE_ATTRIBUTES)
         .where(in_calendar(context.date_column, star.calendar))
         .groupBy(*grain, F.col(context.date_column).alias("_day"))
         .agg(*[CLAIM_SUMS[name].aggregate().alias(f"_cell_{name}") for name in names])
@@ -191,7 +189,7 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
 def policy_counts(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The exact number of distinct policies. Repeats of a policy collapse before the shuffle."""
     keys = keys_of(levels)
-    claims = totals.context.select(star, star.claims, keys).where(F.isnotnull("policy_id"))
+    claims = totals.context.select(star, star.stored_claims, keys).where(F.isnotnull("policy_id"))
     policies = claims.select(*keys, F.col("policy_id").alias("_policy"))
     count = F.count_distinct("_policy").alias(total_name(DISTINCT_POLICIES))
     return aggregate_by_level(policies, levels, count)
@@ -202,7 +200,7 @@ def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     context, keys = totals.context, keys_of(levels)
     day = _date_grain(context, keys).alias("_day")
     counts = (
-        context.select(star, star.claims, [])
+        context.select(star, star.stored_claims, [])
         .groupBy(*fact_columns(keys), day, F.col("settlement_days").alias("_days"))
         .agg(F.count("*").alias("_claims"))
     )
@@ -217,7 +215,7 @@ def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
 def amount_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """The exact percentiles of the claimed amount."""
     keys = keys_of(levels)
-    claims = totals.context.select(star, star.claims, keys)
+    claims = totals.context.select(star, star.stored_claims, keys)
     amounts = spread_over_levels(claims.select(*keys, claims.claim_amount.alias("_amount")), levels)
     wanted = totals.wanted(AMOUNT_PERCENTILES)
     fractions = {total_name(name): AMOUNT_PERCENTILES[name] for name in wanted}

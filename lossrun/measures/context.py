@@ -1,6 +1,7 @@
 """What a reader has chosen: slicers, a role, the date that counts, and what-if parameters."""
 
 import re
+from calendar import monthrange
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -110,6 +111,9 @@ class Context:
             if span := _date_span(name, choice):
                 first = span[0] - timedelta(days=366) if name in postponed else span[0]
                 rows = rows.where(F.col(self.date_column).between(first, span[1]))
+                if self.date_role == "loss" and "loss_month" in rows.columns:
+                    months = f"{first:%Y-%m}", f"{span[1]:%Y-%m}"
+                    rows = rows.where(F.col("loss_month").between(*months))
         applied = self.filters_on(set(self.filters) - {*postponed, *issues_only})
         return rows.where(matches(applied)) if applied else rows
 
@@ -140,4 +144,4 @@ def _date_span(attribute: str, choice: Collection[Any] | Between) -> tuple[date,
         return None
     first = min(date(int(period[1]), int(period[2] or 1), 1) for period in periods)
     last_month = max(date(int(period[1]), int(period[2] or 12), 1) for period in periods)
-    return first, last_month + timedelta(days=30)
+    return first, last_month.replace(day=monthrange(last_month.year, last_month.month)[1])

@@ -42,7 +42,7 @@ def issues_in_context(
     """
     needed = {*attributes, *context.attributes}
     if needed - set(issues.columns):
-        issues = issues.join(star.claims, "claim_id", "left")
+        issues = issues.join(star.stored_claims, "claim_id", "left")
     return context.select(star, issues, needed, postponed)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.logic import any_of, holds
 from lossrun.operators.ranking import global_position, percent_of
+from lossrun.operators.star import Star
 
 SCORE_COLUMN = "fraud_risk_score"
 
@@ -51,13 +52,38 @@ def selection_tests(
     ``order`` starts with the score, descending. Each condition compares a row with the last claim
     that fits, so it can be used under any later filter or grouping.
     """
+    counts = dict(claims.groupBy(SCORE_COLUMN).count().collect())
+    sizes = _queue_sizes(sum(counts.values()), capacities)
+    return _cut_after(_claims_at(claims, order, counts, set(sizes.values()) - {0}), sizes, order)
+
+
+def report_selections(star: Star, capacities: Sequence[int]) -> dict[int, Column]:
+    """``selection_tests`` for the reports' queue of scored claims.
+
+    A published star has that ranking stored, and the last claims are simply looked up there.
+    """
+    ranking = star.ranking("risk_ranking")
+    if ranking is None:
+        scored = star.claims.where(F.isnotnull(SCORE_COLUMN))
+        return selection_tests(scored, PERCENTILE_ORDER, capacities)
+    total = ranking.count()
+    sizes = _queue_sizes(total, capacities)
+    last = ranking.where(F.col("risk_position").isin([total + 1 - n for n in sizes.values()]))
+    by_place = {total + 1 - row.risk_position: row for row in last.collect()}
+    return _cut_after(by_place, sizes, PERCENTILE_ORDER)
+
+
+def _queue_sizes(claims: int, capacities: Sequence[int]) -> dict[int, int]:
     if not all(0 <= capacity <= 100 for capacity in capacities):
         raise ValueError(f"Capacities are percentages from 0 to 100, not {capacities}")
-    counts = dict(claims.groupBy(SCORE_COLUMN).count().collect())
-    sizes = {capacity: percent_of(sum(counts.values()), capacity) for capacity in capacities}
-    last_claims = _claims_at(claims, order, counts, set(sizes.values()) - {0})
+    return {capacity: percent_of(claims, capacity) for capacity in capacities}
+
+
+def _cut_after(
+    claim_at: Mapping[int, Row], sizes: Mapping[int, int], order: Sequence[SortKey]
+) -> dict[int, Column]:
     return {
-        capacity: _up_to(last_claims[size], order) if size else F.lit(False)
+        capacity: _up_to(claim_at[size], order) if size else F.lit(False)
         for capacity, size in sizes.items()
     }
 

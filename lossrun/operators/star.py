@@ -42,6 +42,16 @@ class Star:
         """The fact, with one row for each claim."""
         return self.tables["fact_claims"]
 
+    @property
+    def stored_claims(self) -> DataFrame:
+        """The fact, with ``loss_month`` if a filter on that can skip whole folders."""
+        is_stored = isinstance(self.tables, Tables)
+        return self.tables.with_partitions("fact_claims") if is_stored else self.claims
+
+    def ranking(self, name: str) -> DataFrame | None:
+        """The published ranking ``name`` of this very fact, if there is one."""
+        return self.tables.ranking(name) if isinstance(self.tables, Tables) else None
+
     @property
     def issues(self) -> DataFrame:
         """The issue log, with any number of rows for a claim."""

@@ -111,7 +111,11 @@ from lossrun.plans.review.scoring import (
     score_threshold_curve,
 )
 from lossrun.plans.warehouse.dimensions import dimension_discovery
-from lossrun.plans.warehouse.publishing import claims_wide_export, star_schema_publish
+from lossrun.plans.warehouse.publishing import (
+    claims_wide_export,
+    defect_exposure,
+    star_schema_publish,
+)
 from lossrun.plans.warehouse.refresh import full_refresh
 from lossrun.plans.warehouse.upsert import fact_upsert
 
@@ -133,6 +137,7 @@ __all__ = [
     "correction_merge",
     "data_dictionary",
     "data_qa_report",
+    "defect_exposure",
     "defect_injection_recall",
     "detect_issues",
     "dimension_discovery",

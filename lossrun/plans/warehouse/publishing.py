@@ -5,68 +5,101 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.analytics.defect_exposure import exposure_by_defect
 from lossrun.analytics.operations import handler_figures
-from lossrun.analytics.review import ranked_queue
+from lossrun.analytics.review import at_capacities, queue_positions, ranked_queue, risk_ranking
 from lossrun.analytics.slicing import flatten
 from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ALL
 from lossrun.operators.frames import union_all
 from lossrun.operators.star import Star
-from lossrun.schemas import TEXT, extended
+from lossrun.schemas import FACT_CLAIMS, RANKING_SCHEMAS, TEXT, extended
 from lossrun.session import run_together
+from lossrun.sources import files
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.tables import Tables
+from lossrun.sources.tables import RANKINGS_NOTE, Tables
 
 QUEUE_VIEW = "vw_investigation_priority"
 
+_RANKINGS = {
+    "risk_ranking": risk_ranking,
+    "review_queue": lambda claims: queue_positions(claims).rows,
+}
 
-def publish_star(star: Star, outputs: Outputs) -> dict[str, DataFrame]:
-    """Store the fact by loss month and its ten dimensions, and return the stored tables.
 
-    The folder has the layout that ``Star.open`` reads.
-    """
-
-    def store_fact() -> DataFrame:
-        outputs.write_by_loss_month("fact_claims.parquet", star.claims)
-        schema = extended(star.claims.schema, loss_month=TEXT)
-        return outputs.read_table("fact_claims.parquet", schema)
+def publish_star(star: Star, outputs: Outputs) -> Star:
+    """Store the fact by loss month, its rankings, any issue log and the ten dimensions.
 
-    dimensions = star.all_dimensions()
-    writes = [
-        partial(outputs.save_table, f"{name}.parquet", rows) for name, rows in dimensions.items()
-    ]
-    stored = run_together(outputs.spark, store_fact, *writes)
-    return dict(zip(["fact_claims", *dimensions], stored, strict=True))
+    Returns the stored star, as ``Star.open`` reads it in any later session.
+    """
+    spark, fact = outputs.spark, "fact_claims.parquet"
+
+    def store_ranking(name: str) -> None:
+        ranked = _RANKINGS[name](star.claims).select(*RANKING_SCHEMAS[name].names)
+        outputs.write_table(f"{name}.parquet", ranked)
+
+    tables = {**_issue_log(star), **star.all_dimensions()}
+    outputs.check_free(fact)
+    outputs.write_note(RANKINGS_NOTE, {})
+    run_together(
+        spark,
+        partial(outputs.write_by_loss_month, fact, star.claims),
+        *[partial(store_ranking, name) for name in _RANKINGS],
+        *[partial(outputs.write_table, f"{name}.parquet", rows) for name, rows in tables.items()],
+    )
+    outputs.write_note(RANKINGS_NOTE, {"fact": files.stamp(spark, outputs.path(fact))})
+    return Star.open(spark, outputs.folder, star.calendar)
 
 
 def register_views(star: Star, with_queue: bool = True) -> None:
     """Expose a star's tables, and its monthly, handler and investigation views, to Spark SQL.
 
-    The investigation view ranks the portfolio once, now, instead of on every query. Without
-    ``with_queue`` it is left out.
+    A published star brings its rankings. Any other is ranked once, now, for the investigation view;
+    without ``with_queue`` that view is left out.
     """
     views = {
-        "fact_claims": star.claims,
+        "fact_claims": star.stored_claims,
+        **_issue_log(star),
         **star.all_dimensions(),
         "vw_monthly_claims_performance": monthly_figures(star.claims),
         "vw_handler_balanced_scorecard": handler_figures(star),
     }
-    if with_queue:
+    if (queue := star.ranking("review_queue")) is not None:
+        views[QUEUE_VIEW] = at_capacities(queue, queue.count())
+        views["risk_ranking"] = star.ranking("risk_ranking")
+    elif with_queue:
         views[QUEUE_VIEW] = ranked_queue(star.claims)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
 
-def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Publish the star, expose it to SQL, and report what is stored by table and loss month."""
+def _issue_log(star: Star) -> dict[str, DataFrame]:
+    return {"quality_issues": star.issues} if "quality_issues" in star.tables else {}
+
+
+def _publish_for_sql(spark: SparkSession, folder: str, job: str, out: str | None) -> Outputs:
     sources = Tables(spark, folder)
-    outputs = Outputs.for_job(spark, "star_schema_publish", out, map(sources.path, sources))
-    stored = publish_star(Star(sources), outputs)
-    register_views(Star(stored))
+    outputs = Outputs.for_job(spark, job, out, map(sources.path, sources))
+    register_views(publish_star(Star(sources), outputs))
+    return outputs
 
-    months = stored.pop("fact_claims").select(
-        F.lit("fact_claims").alias("table_name"), "loss_month", "total_incurred"
-    )
+
+def defect_exposure(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the star, and show how much cost and review work each kind of defect touches."""
+    star = Star.open(spark, _publish_for_sql(spark, folder, "defect_exposure", out).folder)
+    return exposure_by_defect(star, star.ranking("risk_ranking"))
+
+
+def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the star, expose it to SQL, and report what is stored by table and loss month."""
+    outputs = _publish_for_sql(spark, folder, "star_schema_publish", out)
+    star = Star.open(spark, outputs.folder)
+    stored = {
+        name: outputs.read_table(f"{name}.parquet", rows.schema)
+        for name, rows in star.all_dimensions().items()
+    }
+    fact = outputs.read_table("fact_claims.parquet", extended(FACT_CLAIMS, loss_month=TEXT))
+    months = fact.select(F.lit("fact_claims").alias("table_name"), "loss_month", "total_incurred")
     members = [
         rows.select(F.lit(name).alias("table_name"), F.lit(ALL).alias("loss_month"))
         for name, rows in stored.items()

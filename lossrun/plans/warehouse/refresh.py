@@ -6,6 +6,7 @@ stages stale without anything being deleted.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
@@ -139,6 +140,14 @@ class Refresh:
             sum_where(fate == PUBLISHED, "total_incurred").alias("total_incurred"),
         )
 
+    def candidate(self) -> Star:
+        """The built fact with its confirmed issues, before it is published."""
+        built = {
+            "fact_claims": build_fact(self._read("build", SCREENED_ROWS)),
+            "quality_issues": self._read("validation", _CONFIRMED_ENTRIES)[QUALITY_ISSUES.names],
+        }
+        return Star(ChainMap(built, self.dimensions), self.calendar)
+
     def star(self) -> Star:
         """The published star, with its issue log."""
         return Star.open(self.outputs.spark, self.outputs.path("star"), self.calendar)
@@ -163,13 +172,7 @@ class Refresh:
         screen_and_report(*self.read_delivery(), self.dimensions, outputs, as_of, self.gate)
 
     def _publish(self, outputs: Outputs) -> None:
-        fact = build_fact(self._read("build", SCREENED_ROWS))
-        issues = self._read("validation", _CONFIRMED_ENTRIES).select(*QUALITY_ISSUES.names)
-        run_together(
-            outputs.spark,
-            lambda: publish_star(Star(self.dimensions, self.calendar).with_claims(fact), outputs),
-            lambda: outputs.write_table("quality_issues.parquet", issues),
-        )
+        publish_star(self.candidate(), outputs)
 
     def _measure(self, outputs: Outputs) -> None:
         star = self.star()

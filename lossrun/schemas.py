@@ -211,3 +211,13 @@ TABLE_SCHEMAS = {
     "claim_feed": CLAIM_FEED,
     **{dimension.table: dimension.schema for dimension in GOVERNED_DIMENSIONS},
 }
+
+# Orders of the whole portfolio that are published beside the fact, so that readers needn't sort.
+RANKING_SCHEMAS = {
+    "risk_ranking": schema_of(
+        claim_id=TEXT, fraud_risk_score=SCORE, risk_position=LONG, risk_rank_percentile=DOUBLE
+    ),
+    "review_queue": schema_of(
+        claim_id=TEXT, fraud_risk_score=SCORE, synthetic_fraud_target_flag=INT, queue_position=LONG
+    ),
+}

@@ -106,8 +106,8 @@ class Outputs:
         """Leave ``verdict.json`` for whoever decides whether the outputs may be released."""
         self.write_note("verdict", {"verdict": PASS if passed else FAIL, **evidence})
 
-    def _target(self, name: str) -> str:
-        """The path for output ``name``, once it is certain that nothing else would be replaced."""
+    def check_free(self, name: str) -> None:
+        """Raise unless output ``name`` would replace nothing but an earlier output."""
         path, marker = self.path(name), self.path(f".{name}.output")
         if not re.fullmatch(r"\w[\w.=-]*", name):
             raise ValueError(f"{name!r} can't be the name of an output")
@@ -115,8 +115,11 @@ class Outputs:
         for source in self._inputs:
             if source.startswith(target) or target.startswith(source):
                 raise ValueError(f"The output {path} overlaps the input {source}")
-        if not files.exists(self.spark, marker):
-            if files.exists(self.spark, path):
-                raise FileExistsError(f"{path} exists and isn't an earlier output of these jobs")
-            files.write_note(self.spark, marker, {})
-        return path
+        if files.exists(self.spark, path) and not files.exists(self.spark, marker):
+            raise FileExistsError(f"{path} exists and isn't an earlier output of these jobs")
+
+    def _target(self, name: str) -> str:
+        """The path for output ``name``, marked as an output of these jobs."""
+        self.check_free(name)
+        files.write_note(self.spark, self.path(f".{name}.output"), {})
+        return self.path(name)

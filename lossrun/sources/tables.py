@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lossrun.schemas import TABLE_SCHEMAS
+from lossrun.schemas import RANKING_SCHEMAS, TABLE_SCHEMAS
+from lossrun.sources import files
+from lossrun.sources.outputs import Outputs
+
+# The note that says for which files of the fact the stored rankings were made.
+RANKINGS_NOTE = "rankings"
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -26,15 +31,27 @@ class Tables(Mapping[str, DataFrame]):
         """Where table ``name`` is stored."""
         return f"{self._folder}/{name}.parquet"
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def with_partitions(self, name: str) -> DataFrame:
+        """Table ``name``, followed by any columns by which its files are partitioned."""
         if name not in self._opened:
-            schema = TABLE_SCHEMAS[name]
-            table = self._spark.read.schema(schema).parquet(self.path(name))
-            # A partitioned table comes with its partition columns last, declared or not.
-            is_as_declared = table.columns == schema.names
-            self._opened[name] = table if is_as_declared else table.select(schema.names)
+            reader = self._spark.read.schema(TABLE_SCHEMAS[name])
+            self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
+    def ranking(self, name: str) -> DataFrame | None:
+        """A ranking that was published with the fact, unless the fact has changed since."""
+        note = Outputs(self._spark, self._folder).read_note(RANKINGS_NOTE)
+        if not note or note["fact"] != files.stamp(self._spark, self.path("fact_claims")):
+            return None
+        return self._spark.read.schema(RANKING_SCHEMAS[name]).parquet(self.path(name))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table, declared = self.with_partitions(name), TABLE_SCHEMAS[name].names
+        return table if table.columns == declared else table.select(declared)
+
+    def __contains__(self, name: object) -> bool:
+        return name in TABLE_SCHEMAS and files.exists(self._spark, self.path(str(name)))
+
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_SCHEMAS)
 

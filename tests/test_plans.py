@@ -10,8 +10,11 @@ from lossrun.measures import Context, summarize
 from lossrun.operators.corrections import audit_corrections, corrections_without_target
 from lossrun.operators.defects import cell_rules, verify_manifest
 from lossrun.operators.duplicates import with_copies
+from lossrun.operators.star import Star
+from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.session import temporary_settings
 from tests.builders import VOCABULARIES, correction, frame, raw_row
+from tests.comparison import assert_meets_specification
 
 
 def plan_of(result) -> str:
@@ -35,6 +38,8 @@ def fact_scans(result) -> list[str]:
         plans.year_over_year,
         plans.rolling_twelve_months,
         plans.supplier_scorecard,
+        plans.monthly_flows,
+        plans.orphan_keys,
     ],
 )
 def test_a_report_reads_few_columns_of_the_fact_once(spark, sample_folder, job):
@@ -99,3 +104,41 @@ def test_a_row_that_most_entries_name_is_split_between_tasks(spark, join_entries
         result = join_entries(extract, frame(spark, "claim_corrections", entries))
         result.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
+@pytest.fixture(scope="module")
+def published_folder(spark, awkward_folder, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("published"))
+    plans.star_schema_publish(spark, awkward_folder, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("slicer", "measure", "months"),
+    [
+        ({"year_month": ["2025-02"]}, "claims", ["2025-02", "2025-02"]),
+        ({"year_month": ["2025-02"]}, "claims_py", ["2024-02", "2025-02"]),
+        ({"calendar_year": [2025]}, "total_paid", ["2025-01", "2025-12"]),
+        ({"calendar_year": [2025]}, "issues", ["2025-01", "2025-12"]),
+    ],
+)
+def test_date_slicers_skip_the_other_months_of_a_published_star(
+    spark, awkward_star, published_folder, slicer, measure, months
+):
+    result = summarize(Star.open(spark, published_folder), [measure], context=Context(slicer))
+    (scan,) = fact_scans(result)
+    assert re.findall(r"\d{4}-\d\d", re.search("PartitionFilters: .*", scan)[0]) == months
+    assert result.first() == summarize(awkward_star, [measure], context=Context(slicer)).first()
+
+
+def test_a_later_session_needs_no_ranking_of_its_own(
+    spark, awkward_folder, published_folder, monkeypatch
+):
+    monkeypatch.delattr("lossrun.operators.ranking.materialize")
+    later = spark.newSession()
+    register_views(Star.open(later, published_folder))
+    assert "Sort" not in plan_of(later.table(QUEUE_VIEW))
+    assert_meets_specification(later.table(QUEUE_VIEW), "investigation_queue", awkward_folder)
+    page = plans.report_risk_review(later, published_folder)
+    assert_meets_specification(page, "report_risk_review", awkward_folder)
+    assert not later.sql("FROM quality_issues JOIN risk_ranking USING (claim_id)").isEmpty()

@@ -9,7 +9,7 @@ from lossrun.operators.star import Star
 from lossrun.plans.warehouse.upsert import stored_fact
 from lossrun.sources import files
 from lossrun.sources.outputs import Outputs
-from tests.builders import by_key, claim, raw_row, write_tables
+from tests.builders import by_key, claim, frame, raw_row, write_tables
 from tests.comparison import assert_meets_specification
 
 
@@ -34,6 +34,15 @@ def test_a_second_publication_replaces_the_first_and_serves_sql(spark, awkward_f
     assert definitions["High"] == "Above 55 and up to 75"
 
 
+def test_rankings_of_a_fact_that_has_changed_are_not_used(spark, tmp_path):
+    folder, out = write_tables(tmp_path / "tables", fact_claims=[claim(1)]), str(tmp_path / "star")
+    plans.star_schema_publish(spark, folder, out)
+    assert Star.open(spark, out).ranking("review_queue").count() == 1
+    others = frame(spark, "fact_claims", [claim(2), claim(3)])
+    Outputs(spark, out).write_by_loss_month("fact_claims.parquet", others)
+    assert Star.open(spark, out).ranking("review_queue") is None
+
+
 def test_publishing_over_the_source_tables_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path, fact_claims=[claim(1)])
     with pytest.raises(ValueError, match="overlaps"):
