@@ -21,12 +21,21 @@ from lossrun.plans.extract.validation import validate_delivery
 from lossrun.plans.reports.pages import refresh_pages
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
+from lossrun.plans.warehouse.verdict import judge_and_release
 from lossrun.session import build_session
 from lossrun.sources.csv import BrokenFile
 from lossrun.sources.outputs import FAIL, Outputs
 
 JOBS = {name: getattr(module, name) for module in (plans, streaming) for name in module.__all__}
 
+_JUDGING_JOBS = (
+    "clean_fact_build",
+    "data_qa_report",
+    "extract_validation",
+    "full_refresh",
+    "metric_reconciliation",
+    "release_verdict",
+)
 _REFUSALS = (BrokenFile, BuildRejected, StageNotReady, FileNotFoundError, FileExistsError)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -55,16 +64,26 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(args.save)
     elif result is not None:
         result.show(args.show, truncate=False)
-    if args.command in (_validate, _build, _check):
-        verdict = Outputs(spark, args.out).read_note("verdict")["verdict"]
+    verdict = _recorded_verdict(spark, args)
+    if verdict:
         print(f"Verdict: {verdict}")
-        return int(verdict == FAIL)
-    return 0
+    return int(verdict == FAIL)
+
+
+def _recorded_verdict(spark: SparkSession, args: argparse.Namespace) -> str | None:
+    """The verdict of the command, or of its one stage, if it is of a kind that judges."""
+    judges = (_validate, _build, _refresh, _release, _check)
+    if args.command not in judges and getattr(args, "job", None) not in _JUDGING_JOBS:
+        return None
+    outputs, stage = Outputs(spark, args.out), getattr(args, "stage", None)
+    return (outputs.within(stage) if stage else outputs).read_note("verdict").get("verdict")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job by name."""
     job = JOBS[args.job]
+    if args.job in _JUDGING_JOBS:
+        args.out = Outputs.for_job(spark, args.job, args.out).folder
     given = {name: value for name in ("out", "load") if (value := getattr(args, name))}
     if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
         raise ValueError(f"{args.job} takes no --{unknown[0]}; store its result with --save")
@@ -84,12 +103,15 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run the refresh stages that aren't complete, or one chosen stage."""
-    delivery = _delivery(args) if args.extract or args.corrections else None
-    gate = Gate(args.strict, args.expected_claims)
-    refresh = Refresh.open(spark, args.tables, args.out, delivery, _calendar(args), gate)
+    refresh = _open_refresh(spark, args)
     return refresh.run_stage(args.stage) if args.stage else refresh.run()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Validate, build and check an extract, and release its star only if all checks pass."""
+    return judge_and_release(_open_refresh(spark, args))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the release checks on a fact and its issue log."""
     return plans.data_qa_report(spark, args.tables, args.out, args.as_of)
@@ -122,6 +144,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _open_refresh(spark: SparkSession, args: argparse.Namespace) -> Refresh:
+    delivery = _delivery(args) if args.extract or args.corrections else None
+    gate = Gate(args.strict, args.expected_claims)
+    return Refresh.open(spark, args.tables, args.out, delivery, _calendar(args), gate)
+
+
 def _delivery(args: argparse.Namespace) -> Delivery:
     if not (args.extract and args.corrections):
         raise ValueError("Give both --extract and --corrections")
@@ -170,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_build, _out_option, _as_of_option, _delivery_options, _gate_options)
     refresh = add(_refresh, _out_option, _calendar_options, _delivery_options, _gate_options)
     refresh.add_argument("--stage", choices=STAGES)
+    add(_release, _out_option, _calendar_options, _delivery_options, _gate_options)
     add(_check, _out_option, _as_of_option)
     add(_pages, _out_option, _calendar_options, _filter_option)
     add(_sql, _calendar_options).add_argument("statement")

@@ -1,7 +1,9 @@
 """Describing tables from all their rows: inferred types, a data dictionary and extract counts."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,23 @@ _LOAD_TYPES = {
     "string": TEXT,
 }
 
-# Types that the model insists on, whatever an extract's cells look like.
-MODEL_OVERRIDES = {
-    **{field.name: "dateTime" for field in FACT_CLAIMS if field.dataType == DATE},
-    **{field.name: "decimal" for field in FACT_CLAIMS if field.dataType == MONEY},
-    "fraud_risk_score": "double",
-    "settlement_days": "double",
+# Types that the model insists on for columns with these names, whatever their cells look like.
+_OVERRIDDEN_NAMES = {
+    "dateTime": ".*_date",
+    "decimal": ".*_amount|total_incurred",
+    "double": "fraud_risk_score|settlement_days|latitude|longitude",
 }
 
 
+def overrides_for(columns: Iterable[str]) -> dict[str, str]:
+    """The types that the model insists on among these columns."""
+    pairs = product(columns, _OVERRIDDEN_NAMES.items())
+    return {name: kind for name, (kind, pattern) in pairs if re.fullmatch(pattern, name)}
+
+
+MODEL_OVERRIDES = overrides_for(FACT_CLAIMS.names)
+
+
 def infer_types(extract: DataFrame, overrides: Mapping[str, str] = MODEL_OVERRIDES) -> DataFrame:
     """For each text column, its cells by kind, the type that they suggest and the type to load."""
     cell = F.col("cell")
@@ -100,6 +110,40 @@ def inferred_schema(
     return schema_of(**{name: _LOAD_TYPES[types[name]] for name in text_columns(extract)})
 
 
+def model_types(table: DataFrame) -> dict[str, str]:
+    """The reporting model's name for each column's type."""
+    return {field.name: _model_type(field.dataType) for field in table.schema}
+
+
+def control_totals(table: DataFrame) -> DataFrame:
+    """For each column, the figures by which a receiver can tell that it arrived whole.
+
+    All come from one count of each column's distinct values, so the table is scanned once.
+    """
+    types = model_types(table)
+    cells = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in types]
+    values = table.unpivot([], cells, "column_name", "cell").groupBy("column_name", "cell").count()
+    columns = constant_table(table.sparkSession, zip(types), schema_of(column_name=TEXT))
+    kind, uses = F.col("model_type"), F.col("count")
+
+    def cell_of(*kinds: str) -> Column:
+        return F.when(kind.isin(*kinds), F.col("cell"))
+
+    exact = F.sum(cell_of("int64", "decimal").cast("decimal(21,2)") * uses.cast("decimal(15,0)"))
+    figures = {
+        "row_count": or_zero(F.sum(uses)),
+        "filled_cells": or_zero(sum_where(F.isnotnull("cell"), uses)),
+        "distinct_values": F.count("cell"),
+        "number_sum": F.coalesce(exact.cast("double"), F.sum(cell_of("double").cast("double") * uses)),
+        "date_min": F.min(cell_of("dateTime").cast("date")),
+        "date_max": F.max(cell_of("dateTime").cast("date")),
+        "text_length": F.sum(F.length(cell_of("string")) * uses),
+    }
+    typed_as = look_up(F.col("column_name"), types, "string")
+    listed = union_all([values, columns]).withColumn("model_type", typed_as)
+    return listed.groupBy("column_name", "model_type").agg(*named(figures))
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A data dictionary: each column's type, nulls, first example and documentation.
 

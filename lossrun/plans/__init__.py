@@ -111,6 +111,7 @@ from lossrun.plans.review.scoring import (
     score_threshold_curve,
 )
 from lossrun.plans.warehouse.dimensions import dimension_discovery
+from lossrun.plans.warehouse.handover import star_csv_handover
 from lossrun.plans.warehouse.publishing import (
     claims_wide_export,
     defect_exposure,
@@ -118,6 +119,7 @@ from lossrun.plans.warehouse.publishing import (
 )
 from lossrun.plans.warehouse.refresh import full_refresh
 from lossrun.plans.warehouse.upsert import fact_upsert
+from lossrun.plans.warehouse.verdict import release_verdict
 
 __all__ = [
     "ad_hoc_measure_query",
@@ -170,6 +172,7 @@ __all__ = [
     "raw_csv_round_trip",
     "raw_staging",
     "rebuild_fingerprints",
+    "release_verdict",
     "report_claims_operations",
     "report_data_quality",
     "report_executive_overview",
@@ -208,6 +211,7 @@ __all__ = [
     "slicer_values",
     "stage_durations",
     "standardize_labels",
+    "star_csv_handover",
     "star_schema_publish",
     "star_violations",
     "supplier_scorecard",

@@ -10,6 +10,7 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,12 @@ from lossrun.plans.extract.delivery import Delivery
 from lossrun.plans.extract.validation import SUMMARY, load_rules, write_issue_log, write_summary
 from lossrun.plans.portfolio.summary import write_metrics
 from lossrun.plans.review.queue import write_scenarios
+from lossrun.plans.warehouse.handover import export_tables
 from lossrun.plans.warehouse.publishing import publish_star
 from lossrun.schemas import DOUBLE, GOVERNED_DIMENSIONS, QUALITY_ISSUES, TEXT, schema_of
 from lossrun.session import run_together
 from lossrun.sources import files
-from lossrun.sources.outputs import Outputs
+from lossrun.sources.outputs import FAIL, PASS, Outputs
 from lossrun.sources.tables import Tables
 
 STAGES = ("validation", "build", "star", "metrics", "checks")
@@ -92,11 +94,26 @@ class Refresh:
         return cls(read_once, tables, outputs, source, calendar, gate)
 
     def run(self) -> DataFrame:
-        """Run, in order, the stages that aren't complete, and return the ledger."""
-        for stage in STAGES:
+        """Complete all stages, record one verdict for the whole run, and return the ledger."""
+        self.run_through(STAGES[-1])
+        verdicts = {stage: self.verdict_of(stage).get("verdict", PASS) for stage in STAGES}
+        self.outputs.record_verdict(FAIL not in verdicts.values(), stages=verdicts)
+        return self.ledger()
+
+    def run_through(self, last: str) -> None:
+        """Run, in order, the stages up to ``last`` that aren't complete.
+
+        Until the caller records its own, the run's verdict is a failure, so that a run that stops
+        half-way isn't taken for the one before.
+        """
+        self.outputs.record_verdict(False, reason="The run hasn't finished")
+        for stage in STAGES[: STAGES.index(last) + 1]:
             if not self.is_complete(stage):
                 self.run_stage(stage)
-        return self.ledger()
+
+    def verdict_of(self, stage: str) -> dict[str, Any]:
+        """What the stage recorded, with its evidence; nothing if it judges nothing."""
+        return self.outputs.within(stage).read_note("verdict")
 
     def run_stage(self, stage: str) -> None:
         """Run one stage, replacing its earlier outputs."""
@@ -172,7 +189,8 @@ class Refresh:
         screen_and_report(*self.read_delivery(), self.dimensions, outputs, as_of, self.gate)
 
     def _publish(self, outputs: Outputs) -> None:
-        publish_star(self.candidate(), outputs)
+        star = publish_star(self.candidate(), outputs)
+        export_tables(star.all_dimensions(), outputs.within("csv"))
 
     def _measure(self, outputs: Outputs) -> None:
         star = self.star()

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from lossrun.cli import main
 from lossrun.operators.defects import RULE_DIMENSIONS
 from lossrun.operators.injection import inject_defects, sound_claims_as_text
 from lossrun.operators.star import Star
@@ -201,7 +202,26 @@ def test_a_stopped_refresh_is_completed_without_doubling(
     assert (metrics["claims"], metrics["raw_rows"], len(metrics["capacity_scenarios"])) == (2, 4, 4)
     assert len(csv_rows(out / "metrics" / "capacity_scenarios")) == 4
     assert all(finding["evidence"] for finding in json_rows(out / "metrics" / "findings"))
-    assert verdict(out / "checks") == "FAIL"
+    assert verdict(out / "checks") == verdict(out) == "FAIL"
+    for name, members in refresh.star().all_dimensions().items():
+        keys = [row[members.columns[0]] for row in csv_rows(out / "star" / "csv" / name)]
+        assert sorted(keys) == sorted(str(member[0]) for member in members.collect())
+    paths = ["--extract", delivery.extract, "--corrections", delivery.corrections]
+    assert main(["refresh", "--tables", empty_folder, "--out", str(out), *paths]) == 1
 
     redelivered = Refresh.open(spark, empty_folder, str(out), deliver(tmp_path, ROWS[:1], []))
     assert not any(map(redelivered.is_complete, STAGES))
+
+
+def test_only_a_run_that_passes_every_check_is_released(spark, empty_folder, tmp_path):
+    out = tmp_path / "out"
+    sound = [ROWS[0], *map(raw_row, range(10, 39))]
+    for rows, status in ((sound, 0), ([*sound, raw_row(40), ROWS[3]], 1)):
+        delivery = deliver(tmp_path, rows, SOUND_ENTRIES[:1])
+        paths = ["--extract", delivery.extract, "--corrections", delivery.corrections]
+        assert main(["release", "--tables", empty_folder, "--out", str(out), *paths]) == status
+        released = Star.open(spark, str(out / "release"))
+        assert (released.claims.count(), released.issues.count()) == (30, 1)
+    note = json.loads((out / "verdict.json").read_text())
+    failed = [check["check_name"] for check in note["checks"] if check["status"] == "FAIL"]
+    assert (note["checks_passed"], failed) == (8, ["held_back_claims"])
