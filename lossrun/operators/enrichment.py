@@ -18,8 +18,9 @@ from lossrun.config import (
 from lossrun.functions import ColumnOrName
 from lossrun.functions.arithmetic import clip, or_zero, sigmoid
 from lossrun.functions.claims import band_key, band_of, is_finished, is_large_loss, is_referred
-from lossrun.functions.logic import flag, look_up
+from lossrun.functions.logic import any_of, flag, look_up
 from lossrun.functions.text import is_one_of
+from lossrun.operators.frames import named
 from lossrun.operators.lifecycle import with_lifecycle
 from lossrun.operators.ranking import first_per_group
 from lossrun.operators.vocabulary import Vocabularies
@@ -142,15 +143,50 @@ def with_risk_score(claims: DataFrame, noise: ColumnOrName | None = None) -> Dat
     """
     weighted = (term * RISK_WEIGHTS[name] for name, term in risk_terms().items())
     log_odds = F.col("_log_odds")
-    shifted = log_odds + SCORE_SHIFT + (0 if noise is None else or_zero(noise))
     scores = {
         "propensity": clip(sigmoid(log_odds), *PROPENSITY_LIMITS),
-        "rule_score": F.round(clip(100 * sigmoid(shifted), *SCORE_LIMITS), 1).cast(SCORE),
+        "rule_score": _rule_score(log_odds if noise is None else log_odds + or_zero(noise)),
     }
     rated = claims.withColumn("_log_odds", sum(weighted, F.lit(RISK_INTERCEPT)))
     return rated.withColumns(scores).drop("_log_odds")
 
 
+def explain_risk_score(claims: DataFrame) -> DataFrame:
+    """One row for each claim and term that moves its score, strongest first; ``none`` without any.
+
+    Follows the same steps as ``with_risk_score``. A claim's terms are ranked within its own row.
+    """
+    parts = {
+        name: (term * Decimal(str(RISK_WEIGHTS[name]))).cast("decimal(12,3)")
+        for name, term in risk_terms().items()
+    }
+
+    def reason(name: str, part: Column) -> Column:
+        return F.struct((-part).alias("negated"), F.lit(name).alias("term"))
+
+    terms = F.array(*[reason(name, F.col(name)) for name in parts])
+    moving = F.sort_array(F.filter(terms, lambda each: each["negated"] != 0))
+    nothing = F.array(reason("none", F.lit(0).cast("decimal(12,3)")))
+    reasons = F.when(any_of(F.col(name) != 0 for name in parts), moving).otherwise(nothing)
+    log_odds = sum(map(F.col, parts), F.lit(Decimal(str(RISK_INTERCEPT))))
+    listed = claims.select("claim_id", *named(parts)).select(
+        "claim_id", log_odds.alias("log_odds"), F.posexplode(reasons).alias("place", "reason")
+    )
+    without_term = F.col("log_odds") + F.col("reason.negated")
+    return listed.select(
+        "claim_id",
+        "reason.term",
+        (-F.col("reason.negated")).alias("contribution"),
+        (F.col("place") + 1).alias("reason_rank"),
+        _rule_score(F.col("log_odds")).alias("rule_score"),
+        _rule_score(without_term).alias("score_without_term"),
+    )
+
+
+def _rule_score(log_odds: Column) -> Column:
+    return F.round(clip(100 * sigmoid(log_odds + SCORE_SHIFT), *SCORE_LIMITS), 1).cast(SCORE)
+
+
 def with_risk_triage(claims: DataFrame) -> DataFrame:
     """Add the score's ``risk_band``, ``review_priority`` and ``fraud_referral_flag``."""
     return claims.withColumns(

@@ -40,11 +40,13 @@ from lossrun.plans.feed.derivations import (
     feed_to_fact_build,
     lifecycle_as_of,
     prior_claims,
+    risk_score_reasons,
     risk_triage,
     rule_risk_score,
     severity_and_complexity,
     sla_outcome,
 )
+from lossrun.plans.feed.history import claim_status_history
 from lossrun.plans.portfolio.cost import (
     incurred_waterfall,
     policy_experience,
@@ -131,6 +133,7 @@ __all__ = [
     "backlog_history",
     "calendar_activity",
     "case_reserves",
+    "claim_status_history",
     "claims_wide_export",
     "clean_fact_build",
     "clean_staging",
@@ -187,6 +190,7 @@ __all__ = [
     "review_schedule_carryover",
     "review_target_model",
     "risk_percentile",
+    "risk_score_reasons",
     "risk_triage",
     "risk_weight_refit",
     "role_scoped_kpis",

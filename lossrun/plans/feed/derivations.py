@@ -78,6 +78,12 @@ def rule_risk_score(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("claim_id", "propensity", "rule_score")
 
 
+def risk_score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each claim's rule score: which signals moved it, and the score without each."""
+    claims = enrichment.with_prior_claims(_current_claims(spark, folder))
+    return enrichment.explain_risk_score(with_cycle_days(censor_dates(claims)))
+
+
 def risk_triage(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the sender's risk score into a band, a review priority and a referral flag."""
     triaged = enrichment.with_risk_triage(_current_claims(spark, folder))
