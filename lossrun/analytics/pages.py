@@ -63,12 +63,14 @@ def _page(
     within: Sequence[str],
     breakdowns: Sequence[str],
     measures: Sequence[str | Measure],
+    cells: DataFrame | None = None,
     rows_with: str = "claims",
 ) -> DataFrame:
     """The measures in total and by each breakdown, for categories that have ``rows_with``."""
     names = ["total", *breakdowns]
     groupings = [_BREAKDOWN_KEYS.get(name, (name,)) for name in names]
-    summary = summarize(star, [*measures, rows_with], [[*within, *by] for by in groupings], context)
+    levels = [[*within, *by] for by in groupings]
+    summary = summarize(star, [*measures, rows_with], levels, context, cells)
 
     def of_level(choices: Sequence[Column]) -> Column:
         return F.get(F.array(*choices), "level")
@@ -87,15 +89,21 @@ def _page(
 
 
 def executive_overview(
-    star: Star, context: Context | None = None, within: Sequence[str] = ()
+    star: Star,
+    context: Context | None = None,
+    within: Sequence[str] = (),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Volume, cost, service and risk by month, product, region and status."""
     breakdowns = ["month", "product", "region", "claim_status"]
-    return _page(star, context, within, breakdowns, EXECUTIVE_CARDS)
+    return _page(star, context, within, breakdowns, EXECUTIVE_CARDS, cells)
 
 
 def claims_operations(
-    star: Star, context: Context | None = None, within: Sequence[str] = ()
+    star: Star,
+    context: Context | None = None,
+    within: Sequence[str] = (),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Settlement times, service level, ageing and waiting queues."""
     breakdowns = ["month", "claim_complexity", "stage_group", "claim_status"]
@@ -112,7 +120,7 @@ def claims_operations(
         "median_settlement_days",
         "p90_settlement_days",
     ]
-    return _page(star, context, within, breakdowns, measures)
+    return _page(star, context, within, breakdowns, measures, cells)
 
 
 def risk_review(
@@ -142,7 +150,10 @@ def risk_review(
 
 
 def financial_performance(
-    star: Star, context: Context | None = None, within: Sequence[str] = ()
+    star: Star,
+    context: Context | None = None,
+    within: Sequence[str] = (),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Incurred, paid, reserves, large losses and growth on the prior year."""
     breakdowns = ["month", "claim_type", "product", "region", "severity_band"]
@@ -157,11 +168,16 @@ def financial_performance(
         "incurred_py",
         "incurred_yoy",
     ]
-    page = _page(star, context, within, breakdowns, measures)
+    page = _page(star, context, within, breakdowns, measures, cells)
     return page.withColumnRenamed("incurred_py", "incurred_prior_year")
 
 
-def regional(star: Star, context: Context | None = None, within: Sequence[str] = ()) -> DataFrame:
+def regional(
+    star: Star,
+    context: Context | None = None,
+    within: Sequence[str] = (),
+    cells: DataFrame | None = None,
+) -> DataFrame:
     """Volume, cost, service and risk by region, with coordinates for the map."""
     measures = [
         "claims",
@@ -179,7 +195,7 @@ def regional(star: Star, context: Context | None = None, within: Sequence[str] =
         "latitude",
         "longitude",
     )
-    page = _page(star, context, within, ["region"], measures)
+    page = _page(star, context, within, ["region"], measures, cells)
     mapped = page.join(broadcast_if_small(places), ["breakdown", "category"], "left")
     return mapped.select(*within, *places.columns, *measures)
 
@@ -202,14 +218,19 @@ def handler_performance(
     return _page(star, context, within, ["handler"], measures)
 
 
-def root_cause(star: Star, context: Context | None = None, within: Sequence[str] = ()) -> DataFrame:
+def root_cause(
+    star: Star,
+    context: Context | None = None,
+    within: Sequence[str] = (),
+    cells: DataFrame | None = None,
+) -> DataFrame:
     """Each selectable metric by product, claim type and other causes, against the prior year."""
     breakdowns = ["month", "product", "region", "channel", "severity_band", "product_claim_type"]
     earlier = [
         Measure(f"prior_{name}", f"{title} a year earlier", over(Scope.PRIOR_YEAR, name))
         for title, name in ANALYSIS_METRICS.items()
     ]
-    page = _page(star, context, within, breakdowns, [*ANALYSIS_METRICS.values(), *earlier])
+    page = _page(star, context, within, breakdowns, [*ANALYSIS_METRICS.values(), *earlier], cells)
     metrics = rows_of(
         {
             "metric": title,
@@ -267,6 +288,27 @@ PAGES = {
     "data_quality": data_quality,
 }
 
+# The pages that can take their sums from ``cells``, and the keys that those need. Handlers and
+# delays have too many values to be combined with the rest.
+SHARING_PAGES = (
+    "executive_overview",
+    "claims_operations",
+    "financial_performance",
+    "regional",
+    "root_cause",
+)
+SHARED_KEYS = (
+    "year_month",
+    "product",
+    "region",
+    "claim_type",
+    "channel",
+    "claim_status",
+    "stage_group",
+    "severity_band",
+    "claim_complexity",
+)
+
 
 def as_long_table(page: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A page with one row for each figure. All pages then share one schema."""

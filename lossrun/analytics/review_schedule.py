@@ -5,15 +5,16 @@ one order of priority, so the same schedule results from going down the queue on
 claim the first month of its wait that still has room. Each month then has a closing position, after
 which it is full, and a claim's month follows from its own position alone.
 
-The closing positions are found from counts of claims by wait in stretches of the queue. Only the
-stretches in which a month fills up are counted again in more detail, so the counts grow with the
-number of months and the logarithm of the number of claims.
+The closing positions are found from counts of claims by wait in stretches of the queue. A stretch in
+which no month fills up is settled in whole numbers and forgotten; the others are counted again in
+parts. One pass cuts a fixed number of stretches, so what it collects is bounded by the number of
+different waits, however many claims there are.
 """
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from itertools import count
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,11 @@ from lossrun.functions.logic import first_match, look_up
 from lossrun.operators.ranking import global_position, percent_of
 from lossrun.operators.review import QUEUE_ORDER
 
-PARTS_PER_STRETCH = 32
+PARTS_PER_STRETCH = 16
+STRETCHES_PER_PASS = 64
 
 # Numbers of claims by the first and last month in which they wait.
-Waits = dict[tuple[int, int], float]
+Waits = dict[tuple[int, int], int]
 
 
 class Stretch(NamedTuple):
@@ -42,38 +44,6 @@ class Stretch(NamedTuple):
         return self.first + self.length - 1
 
 
-@dataclass
-class _Walk:
-    """One pass down the queue. It is exact if no stretch turns out too coarse."""
-
-    room: dict[int, float]
-    closing: dict[int, int] = field(default_factory=dict)
-    too_coarse: set[Stretch] = field(default_factory=set)
-
-    def take(self, stretch: Stretch, waits: Waits) -> None:
-        """Place a stretch's claims, as if evenly mixed, closing the months that fill up."""
-        left = 1.0
-        while left > 0 and (demand := self._demand(waits)):
-            share = min(left, *(self.room[month] / claims for month, claims in demand.items()))
-            if share < 1:
-                self.too_coarse.add(stretch)
-            for month, claims in demand.items():
-                if self.room[month] / claims <= share:
-                    del self.room[month]
-                    self.closing[month] = stretch.last
-                else:
-                    self.room[month] -= share * claims
-            left -= share
-
-    def _demand(self, waits: Waits) -> Counter[int]:
-        demand: Counter[int] = Counter()
-        for (first, last), claims in waits.items():
-            month = next((month for month in self.room if first <= month <= last), None)
-            if month is not None:
-                demand[month] += claims
-        return demand
-
-
 def carryover_schedule(
     claims: DataFrame, percent: int = DEFAULT_REVIEW_CAPACITY, parts: int = PARTS_PER_STRETCH
 ) -> DataFrame:
@@ -86,7 +56,7 @@ def carryover_schedule(
     volumes = sorted(claims.groupBy(reported).count().collect())
     capacity = {month: percent_of(volume, percent) for month, volume in volumes if percent}
 
-    settled = F.coalesce(month_index("settlement_date"), F.lit(max(capacity, default=0)))
+    settled = F.least(month_index("settlement_date"), F.lit(max(capacity, default=0)))
     waiting = claims.select(
         *[key.name for key in QUEUE_ORDER],
         reported.alias("first_month"),
@@ -124,22 +94,60 @@ def _closing_positions(
     queue: DataFrame, total: int, capacity: Mapping[int, int], parts: int
 ) -> dict[int, int]:
     """For each month, the queue position after which it takes no more claims."""
+    room, closing = dict(capacity), {}
     counted: dict[Stretch, Waits] = {}
-    whole = Stretch(1, next(parts**power for power in count(1) if parts**power >= total))
-    walk = _Walk({}, too_coarse={whole})
-    while walk.too_coarse:
-        kept = {stretch: counted[stretch] for stretch in counted.keys() - walk.too_coarse}
-        counted = {**kept, **_count_in_parts(queue, walk.too_coarse, parts)}
-        walk = _Walk(dict(capacity))
+    coarse = [Stretch(1, next(parts**power for power in count(1) if parts**power >= total))]
+    while room:
+        kept = {stretch: counted[stretch] for stretch in counted.keys() - set(coarse)}
+        counted = kept | _count_in_parts(queue, coarse, parts, sorted(room))
         for stretch in sorted(counted):
-            walk.take(stretch, counted[stretch])
-    return walk.closing
+            demand = _demand(counted[stretch], sorted(room))
+            if stretch.length > 1 and any(room[month] <= n for month, n in demand.items()):
+                break
+            del counted[stretch]
+            for month, claims in demand.items():
+                room[month] -= claims
+                if not room[month]:
+                    del room[month]
+                    closing[month] = stretch.last
+        coarse = list(islice(_likely_to_close(counted, room), STRETCHES_PER_PASS))
+    return closing
+
+
+def _demand(waits: Waits, open_months: Sequence[int]) -> Counter[int]:
+    """How many of these claims have each month as the first with room in their wait."""
+    demand: Counter[int] = Counter()
+    for (first, last), claims in waits.items():
+        place = bisect_left(open_months, first)
+        if place < len(open_months) and open_months[place] <= last:
+            demand[open_months[place]] += claims
+    return demand
+
+
+def _likely_to_close(counted: Mapping[Stretch, Waits], room: Mapping[int, int]) -> Iterator[Stretch]:
+    """The stretches in which a month would fill up if their claims were evenly mixed.
+
+    This guess only saves passes, by cutting later stretches early. It decides no result.
+    """
+    left: dict[int, float] = dict(room)
+    for stretch in sorted(counted):
+        open_before, unplaced = len(left), 1.0
+        while unplaced > 0 and (demand := _demand(counted[stretch], sorted(left))):
+            share = min(unplaced, *(left[month] / claims for month, claims in demand.items()))
+            for month, claims in demand.items():
+                if left[month] / claims <= share:
+                    del left[month]
+                else:
+                    left[month] -= share * claims
+            unplaced -= share
+        if len(left) < open_before and stretch.length > 1:
+            yield stretch
 
 
 def _count_in_parts(
-    queue: DataFrame, stretches: Collection[Stretch], parts: int
+    queue: DataFrame, stretches: Collection[Stretch], parts: int, open_months: Sequence[int]
 ) -> dict[Stretch, Waits]:
-    """Cut the stretches into equal parts and count each part's claims by their wait."""
+    """Cut the stretches into equal parts, and count their claims by wait among the open months."""
     position = F.col("position")
 
     def start_of(length: Column | int) -> Column:
@@ -151,11 +159,15 @@ def _count_in_parts(
     part_length = first_match(
         (start_of(n).isin(firsts), n // parts) for n, firsts in starts.items()
     )
+    span = F.col("first_month"), F.col("last_month")
+    wait = F.filter(F.lit(list(open_months)), lambda month: month.between(*span))
     counts = (
         queue.where(position.between(min(stretches).first, max(stretches).last))
         .withColumn("length", part_length)
         .dropna(subset=["length"])
-        .groupBy(start_of(F.col("length")), "length", "first_month", "last_month")
+        .withColumn("wait", wait)
+        .where(F.size("wait") > 0)
+        .groupBy(start_of(F.col("length")), "length", F.array_min("wait"), F.array_max("wait"))
         .count()
     )
     counted: dict[Stretch, Waits] = defaultdict(dict)

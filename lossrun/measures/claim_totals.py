@@ -46,6 +46,7 @@ from lossrun.operators.grouping import (
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.review import report_selections
 from lossrun.operators.star import Star
+from lossrun.sources.scratch import materialize
 
 POOLED_SCOPES = (Scope.CURRENT, Scope.PRIOR_YEAR, Scope.ALL_HANDLERS)
 
@@ -58,7 +59,18 @@ SPAN_STARTS: dict[Scope, Callable[[Column], Column]] = {
 }
 
 
-def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
+def shared_cells(star: Star, keys: Iterable[str], context: Context) -> DataFrame:
+    """All claim sums by ``keys``, now and a year earlier, stored for several summaries to share.
+
+    They serve any levels over these keys under this context, but not handler or review measures.
+    """
+    totals = Totals(context, requested={Scope.PRIOR_YEAR: list(CLAIM_SUMS)})
+    return materialize(_cells(star, list(keys), _sums(star, totals), totals))
+
+
+def pooled_totals(
+    star: Star, levels: Levels, totals: Totals, cells: DataFrame | None = None
+) -> DataFrame:
     """The row's own sums, those of a year earlier and those of all handlers, from one scan.
 
     Claims are first summed by their integer keys, and only those cells are labelled and copied to
@@ -66,7 +78,7 @@ def pooled_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     """
     keys = keys_of(levels)
     sums = _sums(star, totals)
-    cells = with_placeholder(_cells(star, keys, sums, totals))
+    cells = with_placeholder(_cells(star, keys, sums, totals) if cells is None else cells)
 
     is_current, is_chosen = F.col("_years_back") == 0, F.col("_handler_chosen")
     members = {

@@ -1,6 +1,7 @@
 """Evaluating measures: compute the totals that their formulas use, then apply the formulas."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +50,19 @@ def subtotal_levels(by: Sequence[str]) -> Levels:
 
 
 def summarize(
-    star: Star, measures: Measures, levels: Levels = ((),), context: Context | None = None
+    star: Star,
+    measures: Measures,
+    levels: Levels = ((),),
+    context: Context | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The measures for each level and each combination of its keys that has data.
 
     The result has ``level``, the index into ``levels``; the keys as captions; ``capacity_pct`` if
     the context has several capacities; and one column for each measure. A grand total appears even
     if nothing is selected. Counts of nothing are 0, and sums, means and ratios of nothing are null.
-    A measure that is named like a key gets the ending ``_measure``.
+    A measure that is named like a key gets the ending ``_measure``. Given ``cells`` from
+    ``shared_cells``, the additive sums come from those instead of the fact.
     """
     keys = keys_of(levels)
     if not levels or (ROLE_NAME in keys and not all(ROLE_NAME in level for level in levels)):
@@ -69,20 +75,21 @@ def summarize(
         for name, measure in measures.items()
     }
 
-    rows = _at_each_capacity(_all_totals(star, levels, totals), totals)
+    rows = _at_each_capacity(_all_totals(star, levels, totals, cells), totals)
     if totals.wanted([RAW_ROWS]):
         rows = rows.withColumn(total_name(RAW_ROWS), raw_row_count(star))
     capacity = ["capacity_pct"] if len(totals.context.capacities) > 1 else []
     return rows.select("level", *keys, *capacity, *named(values))
 
 
-def _all_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
+def _all_totals(star: Star, levels: Levels, totals: Totals, cells: DataFrame | None) -> DataFrame:
     """Claims and issues are totalled apart, since a join would count a claim once per issue."""
     keys = keys_of(levels)
     claim_levels = [[key for key in level if key not in ISSUE_ATTRIBUTES] for level in levels]
     claim_keys = keys_of(claim_levels)
+    pooled = partial(pooled_totals, cells=cells)
     needs = {
-        pooled_totals: totals.wanted(_POOLED_TOTALS, *POOLED_SCOPES),
+        pooled: totals.wanted(_POOLED_TOTALS, *POOLED_SCOPES),
         running_totals: totals.wanted(CLAIM_SUMS, *SPAN_STARTS),
         policy_counts: totals.wanted([DISTINCT_POLICIES]),
         day_percentiles: totals.wanted(DAY_PERCENTILES),
@@ -90,7 +97,7 @@ def _all_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     }
     needs_issues = totals.wanted([*ISSUE_COUNTS, *ISSUE_TYPE_COUNTS]) or claim_keys != keys
     if not needs_issues or any(needs.values()):
-        needs[pooled_totals] = ["claims"]
+        needs[pooled] = ["claims"]
 
     of_claims = [compute(star, claim_levels, totals) for compute, names in needs.items() if names]
     of_issues = [issue_totals(star, levels, totals)] if needs_issues else []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.analytics import pages
+from lossrun.measures.claim_totals import shared_cells
 from lossrun.measures.context import ROLE_NAME, Context, Filters
 from lossrun.operators.frames import union_all
 from lossrun.operators.star import Star
@@ -56,12 +57,15 @@ def report_data_quality(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_pages(star: Star, outputs: Outputs, slicers: Filters | None = None) -> DataFrame:
     """Store each page with a subfolder for each role, and return all stored figures as one table.
 
-    The roles are computed together, so adding a role adds no pass over the fact.
+    The roles are computed together, so adding a role adds no pass over the fact, and five pages
+    share one pass for their sums.
     """
     context = Context(slicers or {})
+    cells = shared_cells(star, [ROLE_NAME, *pages.SHARED_KEYS], context)
 
     def refresh(name: str) -> DataFrame:
-        page = pages.PAGES[name](star, context, [ROLE_NAME])
+        shared = {"cells": cells} if name in pages.SHARING_PAGES else {}
+        page = pages.PAGES[name](star, context, [ROLE_NAME], **shared)
         stored = outputs.save_table(name, page, [ROLE_NAME])
         return pages.as_long_table(stored, [ROLE_NAME]).select(F.lit(name).alias("page"), "*")
 

@@ -1,11 +1,13 @@
 """Comparing a Spark result with DuckDB's, whatever the order of rows and columns."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lossrun.schemas import TABLE_SCHEMAS
 from lossrun.specifications import specification
@@ -54,3 +56,16 @@ def assert_meets_specification(result: DataFrame, name: str, folder: str | Path)
         for table in (actual, expected)
     ]
     assert_same_rows(*rows)
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Note every DataFrame that is written meanwhile, since a job's result shows only the last."""
+    frames: list[DataFrame] = []
+
+    def note(writer, rows, start=DataFrameWriter.__init__):
+        frames.append(rows)
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note):
+        yield frames

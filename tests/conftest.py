@@ -13,6 +13,12 @@ from tests.builders import write_tables
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def _sample(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -30,13 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The smallest sample portfolio."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_folder() -> str:
     """A sample portfolio that is large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ from lossrun.operators.star import Star
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.session import temporary_settings
 from tests.builders import VOCABULARIES, correction, frame, raw_row
-from tests.comparison import assert_meets_specification
+from tests.comparison import assert_meets_specification, written_frames
 
 
 def plan_of(result) -> str:
@@ -142,3 +142,10 @@ def test_a_later_session_needs_no_ranking_of_its_own(
     page = plans.report_risk_review(later, published_folder)
     assert_meets_specification(page, "report_risk_review", awkward_folder)
     assert not later.sql("FROM quality_issues JOIN risk_ranking USING (claim_id)").isEmpty()
+
+
+def test_refreshing_all_pages_reads_the_fact_s_columns_six_times(spark, published_folder, tmp_path):
+    with written_frames() as frames:
+        plans.report_refresh_all_pages(spark, published_folder, str(tmp_path))
+    scans = [scan for written in frames for scan in fact_scans(written)]
+    assert len([scan for scan in scans if "ReadSchema: struct<>" not in scan]) == 6

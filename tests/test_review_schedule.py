@@ -1,14 +1,20 @@
 """The review schedule against a month-by-month simulation."""
 
 import math
+import random
 from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 
 from lossrun import plans
-from lossrun.analytics.review_schedule import carryover_schedule
+from lossrun.analytics.review_schedule import (
+    PARTS_PER_STRETCH,
+    STRETCHES_PER_PASS,
+    carryover_schedule,
+)
 from lossrun.operators.star import Star
 from tests.builders import by_key, claim, frame
 
@@ -58,3 +64,24 @@ def test_a_claim_waits_until_it_settles(spark):
     ]
     schedule = carryover_schedule(frame(spark, "fact_claims", rows))
     assert by_key(schedule, *COLUMNS) == {"C0001": ("2025-01", 1, 0), "C0003": ("2025-04", 1, 3)}
+
+
+def test_ten_years_are_scheduled_from_a_bounded_number_of_counts(spark, monkeypatch):
+    draw, rows = random.Random(5), []
+    for number in range(20_000):
+        day = date(2016, 1, 1) + timedelta(draw.randrange(3_652))
+        dates = {"report_date": day, "settlement_date": draw.choice([None, day + timedelta(61)])}
+        rows.append(claim(number, fraud_risk_score=draw.randint(1, 99), **dates))
+    claims = frame(spark, "fact_claims", rows)
+    expected, sizes = month_by_month(claims.collect(), 10), []
+
+    def collect_and_note(table, collect=type(claims).collect):
+        sizes.append(len(result := collect(table)))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(claims), "collect", collect_and_note)
+        schedule = carryover_schedule(claims)
+    assert by_key(schedule, *COLUMNS) == expected
+    assert len({month for month, *_ in expected.values()}) == 120
+    assert max(sizes) <= 5 * STRETCHES_PER_PASS * PARTS_PER_STRETCH
