@@ -25,12 +25,14 @@ def exposure_by_defect(
             {"breakdown": "issue_type", "category": F.col("issue_type")},
         ]
     )
-    named_claims = star.issues.select("claim_id", groups).groupBy("claim_id", "breakdown", "category")
+    mentions = star.issues.select("claim_id", groups)
     claims = star.claims.select(
         "claim_id", "status_key", "total_incurred", "reserve_amount", F.lit(True).alias("loaded")
     )
-    affected = named_claims.count().join(claims, "claim_id", "left").join(ranking, "claim_id", "left")
+    counted = mentions.groupBy(*mentions.columns).count()
+    affected = counted.join(claims, "claim_id", "left").join(ranking, "claim_id", "left")
     scored = ranking.count()
+    is_selected = F.col("risk_position") > scored - percent_of(scored, capacity)
     figures = {
         "issues": F.sum("count"),
         "unloaded_issues": or_zero(sum_where(F.isnull("loaded"), "count")),
@@ -39,7 +41,7 @@ def exposure_by_defect(
         "incurred_share": F.sum("total_incurred"),
         "open_reserve": sum_where(is_open(), "reserve_amount"),
         "average_risk_percentile": mean(F.col("risk_rank_percentile").cast("decimal(7,6)")),
-        "selected_claims": F.count_if(F.col("risk_position") > scored - percent_of(scored, capacity)),
+        "selected_claims": F.count_if(is_selected),
     }
     described = star.describe(affected, ["open_status_flag"])
     portfolio = star.claims.agg(F.sum("total_incurred")).scalar()

@@ -5,9 +5,9 @@ one order of priority, so the same schedule results from going down the queue on
 claim the first month of its wait that still has room. Each month then has a closing position, after
 which it is full, and a claim's month follows from its own position alone.
 
-The closing positions are found from counts of claims by wait in stretches of the queue. A stretch in
-which no month fills up is settled in whole numbers and forgotten; the others are counted again in
-parts. One pass cuts a fixed number of stretches, so what it collects is bounded by the number of
+The closing positions are found from counts of claims by wait in stretches of the queue. A stretch
+in which no month fills up is settled in whole numbers and forgotten; the others are counted again
+in parts. One pass cuts a fixed number of stretches, so what it collects is bounded by the number of
 different waits, however many claims there are.
 """
 
@@ -124,7 +124,9 @@ def _demand(waits: Waits, open_months: Sequence[int]) -> Counter[int]:
     return demand
 
 
-def _likely_to_close(counted: Mapping[Stretch, Waits], room: Mapping[int, int]) -> Iterator[Stretch]:
+def _likely_to_close(
+    counted: Mapping[Stretch, Waits], room: Mapping[int, int]
+) -> Iterator[Stretch]:
     """The stretches in which a month would fill up if their claims were evenly mixed.
 
     This guess only saves passes, by cutting later stretches early. It decides no result.

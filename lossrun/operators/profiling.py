@@ -130,11 +130,12 @@ def control_totals(table: DataFrame) -> DataFrame:
         return F.when(kind.isin(*kinds), F.col("cell"))
 
     exact = F.sum(cell_of("int64", "decimal").cast("decimal(21,2)") * uses.cast("decimal(15,0)"))
+    inexact = F.sum(cell_of("double").cast("double") * uses)
     figures = {
         "row_count": or_zero(F.sum(uses)),
         "filled_cells": or_zero(sum_where(F.isnotnull("cell"), uses)),
         "distinct_values": F.count("cell"),
-        "number_sum": F.coalesce(exact.cast("double"), F.sum(cell_of("double").cast("double") * uses)),
+        "number_sum": F.coalesce(exact.cast("double"), inexact),
         "date_min": F.min(cell_of("dateTime").cast("date")),
         "date_max": F.max(cell_of("dateTime").cast("date")),
         "text_length": F.sum(F.length(cell_of("string")) * uses),

@@ -1,7 +1,8 @@
 """A claim's status history as spells: maximal runs of its messages with one status.
 
-A window over a whole claim would give a very busy claim to one task. Runs are therefore found within
-each day of a claim, and only one summary for each day is put in order to join and number them.
+A window over a whole claim would give a very busy claim to one task. Runs are therefore found
+within each day of a claim, and only one summary for each day is put in order to join and number
+them.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -5,9 +5,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT_CALENDAR, Calendar
-from lossrun.operators.dimensions import BAND_DIMENSIONS, build_band_dimension, build_calendar
+from lossrun.operators.dimensions import (
+    BAND_DIMENSIONS,
+    band_members,
+    build_band_dimension,
+    build_calendar,
+)
 from lossrun.schemas import DIMENSIONS, GOVERNED_DIMENSIONS, Dimension
 from lossrun.sources.sizing import broadcast_if_small
 from lossrun.sources.tables import Tables

@@ -18,7 +18,7 @@ _ENTRIES_PER_BUCKET = 8
 
 
 def _look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
-    """The entry for ``key``, or null. Spark searches a map from end to end, so this hashes first."""
+    """The entry for ``key``, or null. Spark searches a map linearly, so this hashes first."""
     buckets: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_BUCKET + 1)]
     for name, value in values.items():
         buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = value

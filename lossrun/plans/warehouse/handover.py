@@ -26,7 +26,7 @@ def export_tables(tables: Mapping[str, DataFrame], outputs: Outputs) -> None:
 
 
 def star_csv_handover(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the star as CSV, load it with inferred types, and give each column's control totals."""
+    """Export the star as CSV, load it with inferred types, and give its control totals."""
     sources = Tables(spark, folder)
     star = Star(sources)
     outputs = Outputs.for_job(spark, "star_csv_handover", out, map(sources.path, sources))

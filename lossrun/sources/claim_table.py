@@ -75,7 +75,7 @@ class ClaimTable:
         version = self.version()
         segments = [*self.segments(), self._write(updates)]
         sizes = [files.size(self._spark, self._path(name)) for name in segments]
-        outgrown = [place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])]
+        outgrown = [n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])]
         if outgrown:
             merged = self._resolved(self._versions(segments[outgrown[0] :]))
             segments[outgrown[0] :] = [self._write(merged)]

@@ -59,7 +59,8 @@ def stream_table(
 def batch_number() -> Column:
     """The number of the row's batch, which unlike the clock never repeats or steps back.
 
-    Spark tells it to tasks but has no SQL function for it, so it is asked once for each Arrow batch.
+    Spark tells it to tasks but has no SQL function for it, so it is asked once for each Arrow
+    batch.
     """
 
     def ask_task(rows: pa.Array) -> pa.Array:

@@ -142,6 +142,6 @@ def test_each_of_five_thousand_handlers_gets_an_effect(spark):
     is_slow = F.col("handler_key") % 2 == 1
     claims = claims.withColumn("settlement_days", F.when(is_slow, 99).otherwise(9))
     forecasts = forecast_newer_claims(claims, NEWER_CLAIMS_FROM).groupBy("settlement_days")
-    spans = forecasts.agg(F.min("predicted_days").alias("low"), F.max("predicted_days").alias("high"))
-    days, without_effect = by_key(spans, "settlement_days", "low", "high"), 1000**0.5 - 1
+    spans = forecasts.agg(F.array(F.min("predicted_days"), F.max("predicted_days")))
+    days, without_effect = dict(spans.collect()), 1000**0.5 - 1
     assert days[9][1] < without_effect - 1 and days[99][0] > without_effect + 1
