@@ -1,4 +1,4 @@
-"""Token ids by a byte-level BPE file of the ``tokenizers`` library, each distinct word encoded once."""
+"""Token ids by a byte-level BPE file of the ``tokenizers`` library, encoding each word once."""
 
 import json
 import re
@@ -55,7 +55,9 @@ class WordEncoder:
             for token, number in settings["model"]["vocab"].items()
             if token not in added
         }
-        self._quick = tiktoken.Encoding("", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._quick = tiktoken.Encoding(
+            "words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._definition, self._tokenizer = definition, None
         self._known: dict[str, bytes] = {}

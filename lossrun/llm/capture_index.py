@@ -77,7 +77,8 @@ def write_index(captures: DataFrame, uri: str, block_lines: int) -> None:
         folder, name, first_key = Folder(uri), f"index-{uuid4().hex}", block[0].partition("\t")[0]
         with folder.create(f"{name}.cdx.gz") as blocks, folder.create(f"{name}.idx") as directory:
             while block:
-                packed, key = gzip.compress("\n".join(block).encode(), 6), block[0].partition("\t")[0]
+                packed = gzip.compress("\n".join(block).encode(), 6)
+                key = block[0].partition("\t")[0]
                 directory.write(f"{key}\t{blocks.tell()}\t{len(packed)}\n".encode())
                 blocks.write(packed)
                 block = list(islice(lines, block_lines))

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         both = links.join(parents, "node").join(above, "root", "left")
         is_hook = F.col("root") == F.col("parent")
-        ends = F.when(is_hook, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
+        near_end = F.when(is_hook, F.col("node")).otherwise(F.col("parent"))
+        ends = near_end, F.coalesce("above", "root")
         moved = both.select(
             F.greatest(*ends).alias("node"),
             F.least(*ends).alias("root"),

@@ -1,7 +1,7 @@
 """HyperMinHash sketches (Yu and Weber, 2017) of sets of 64-bit hashes.
 
-A hash's first bits choose a bucket. Of a bucket's least hash, the 16-bit register keeps the count of
-leading zeros and the ten bits after the first one: a small floating-point number. 0 means empty.
+A hash's first bits choose a bucket. Of a bucket's least hash, the 16-bit register keeps the count
+of leading zeros and the ten bits after the first one: a small floating-point number. 0 means empty.
 """
 
 import numpy as np

@@ -1,8 +1,9 @@
 """Language identification with one interpolated Kneser-Ney character model for each language.
 
 Spark counts the n-grams of all labelled texts and derives continuation counts and discounts. Each
-model is then two sorted arrays of hashes with a weight for each, searched by bisection. A text takes
-the language that needs the fewest bits per character, and is rejected if that is still too many.
+model is then two sorted arrays of hashes with a weight for each, searched by bisection. A text
+takes the language that needs the fewest bits per character, and is rejected if that is still too
+many.
 
 Models see lower-case letters and marks; any run of other characters is one space.
 """
@@ -45,7 +46,7 @@ class HashArray(NamedTuple):
 
 
 class Language(NamedTuple):
-    """One language: P(gram) = direct[gram] + backoff[context] * P(gram without its first character).
+    """One language: P(gram) = direct[gram] + backoff[context] * P(gram[1:]).
 
     A text that needs over ``limit`` bits a character is rejected; ``typical`` is the usual need.
     """
@@ -99,9 +100,9 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Only ``text`` is read, and all of it. The score falls from near 1 for typical text to 0.5 at the
     language's limit, and towards 0 beyond. Tied languages go by name. A null text, or one without a
-    letter, is ``und`` with score 0 and is rejected. If no language was learned, every text is ``und``
-    but only those are rejected. Repeated rows agree, and other columns pass through unless named
-    like an added one. No rows give no rows.
+    letter, is ``und`` with score 0 and is rejected. If no language was learned, every text is
+    ``und`` but only those are rejected. Repeated rows agree, and other columns pass through unless
+    named like an added one. No rows give no rows.
     """
     names = pa.array([*(language.name for language in models.languages), UNDETERMINED])
     limits = np.array([language.limit for language in models.languages])
@@ -129,7 +130,7 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
-    """Models from the counts of the longest n-grams, with a guess at the alphabet as their limit."""
+    """Models from the counts of the longest n-grams, with limits guessed from the alphabets."""
     levels = [counts.select("lang", "gram", "n")]
     for _ in range(order - 1):
         shorter = levels[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram"))
@@ -163,10 +164,11 @@ def _language(name: str, grams: pa.Table) -> Language:
         characters = points[offsets[level, None] + np.arange(length)]
         hashes[level], contexts[level] = _hash_rows(characters), _hash_rows(characters[:, :-1])
     by_hash = np.argsort(hashes)
+    direct = HashArray(hashes[by_hash], weights[by_hash])
     contexts, context_of = np.unique(contexts, return_inverse=True)
     backoff = HashArray(contexts, 1 - np.bincount(context_of, weights))
     guess = math.log2(np.count_nonzero(lengths == 1) + 1)
-    return Language(name, HashArray(hashes[by_hash], weights[by_hash]), backoff, guess / 2, guess + 1)
+    return Language(name, direct, backoff, guess / 2, guess + 1)
 
 
 def _calibrate(

@@ -101,10 +101,11 @@ def fit_line_model(
 def label_lines(docs: DataFrame, model: ChainModel, min_content_share: float = 0.5) -> DataFrame:
     """Label the lines of each ``text`` and decide whether the document is ``kept``.
 
-    ``boilerplate_lines`` numbers lines from 0, and ``content_share`` is the share of word characters
-    in the others; a share at the limit passes. Whatever the share, a document is ``base_failed`` and
-    not kept if it has under ``MIN_WORDS`` words, or if over ``MAX_REPEAT_PERCENT`` percent of them
-    lie in a five-word window that it holds twice. The counts behind those rules are added too.
+    ``boilerplate_lines`` numbers lines from 0, and ``content_share`` is the share of word
+    characters in the others; a share at the limit passes. Whatever the share, a document is
+    ``base_failed`` and not kept if it has under ``MIN_WORDS`` words, or if over
+    ``MAX_REPEAT_PERCENT`` percent of them lie in a five-word window that it holds twice. The counts
+    behind those rules are added too.
 
     A null or empty text counts 0 everywhere and isn't kept. Long texts are labelled whole, and each
     row on its own, so repeated rows agree. Other columns pass through, null or not, unless named

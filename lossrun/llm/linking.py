@@ -1,9 +1,10 @@
 """Connecting the similar members of groups of any size, without listing their pairs.
 
-A task compares the members of one bounded *tile* and returns a spanning forest. A small group is one
-tile. A large one is cut into blocks that all get the same few pivots, and members that reach the
-pivots' main cluster are thereby connected to each other. Only the others, the *strays*, then visit
-every block. So a group of near copies costs linear work, and no link that connects anything is lost.
+A task compares the members of one bounded *tile* and returns a spanning forest. A small group is
+one tile. A large one is cut into blocks that all get the same few pivots, and members that reach
+the pivots' main cluster are thereby connected to each other. Only the others, the *strays*, then
+visit every block. So a group of near copies costs linear work, and no link that connects anything
+is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,16 +26,17 @@ def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison)
     """Links (node, root), root < node, that connect whatever ``compare`` links within a group.
 
     ``members`` has (group, node, load), where load is the share of a block that a member fills.
-    ``compare`` gets the rows of ``payloads`` (node, ...) for a tile, and returns a symmetric boolean
-    matrix. Both tables are read several times.
+    ``compare`` gets the rows of ``payloads`` (node, ...) for a tile, and returns a symmetric
+    boolean matrix. Both tables are read several times.
     """
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_link(tiles, compare) for tiles in whole_groups(batches, "tile"))
 
     def run(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")
-        return map_batches(tiles, link_tiles, "group long, node long, root long, stray boolean")
+        tiles = seats.join(payloads, "node").repartition("tile")
+        fields = "group long, node long, root long, stray boolean"
+        return map_batches(tiles.sortWithinPartitions("tile", "node"), link_tiles, fields)
 
     placed = _in_blocks(members)
     is_split = F.col("blocks") > 1

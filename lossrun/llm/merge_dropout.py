@@ -52,7 +52,7 @@ class PieceModel:
             or model.normalize("ﬁ  A") != " ﬁ  A".replace(" ", WORD_START)
             or any(" " in text.lstrip(" ") for text in self.ids)
         ):
-            raise ValueError(f"{path} must have byte fallback, keep text as it is and split at spaces")
+            raise ValueError(f"{path} must have byte fallback, not normalize, and split at spaces")
 
         surfaces = {number: text.encode() for text, number in self.ids.items()}
         surfaces |= {int(number): bytes([byte]) for byte, number in enumerate(self.byte_ids)}
@@ -78,11 +78,11 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the piece ``ids`` of each ``text``, and ``n_skipped``, the number of merges left out.
 
-    Without dropout the ids are SentencePiece's own, except that a literal U+2581 is spelled in bytes
-    so that it doesn't decode as a space. Choices are keyed by ``seed`` and ``doc_id``: repeated rows
-    agree, copies under other ids differ, and a null id is a key like any other. A null text has null
-    ids and an empty one no ids; long texts are encoded whole. Other columns pass through unless
-    named like an added one. No rows give no rows.
+    Without dropout the ids are SentencePiece's own, except that a literal U+2581 is spelled in
+    bytes so that it doesn't decode as a space. Choices are keyed by ``seed`` and ``doc_id``:
+    repeated rows agree, copies under other ids differ, and a null id is a key like any other. A
+    null text has null ids and an empty one no ids; long texts are encoded whole. Other columns pass
+    through unless named like an added one. No rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
@@ -90,7 +90,8 @@ def encode_pieces(
     def encode(texts: pa.Array, keys: pa.Array) -> Columns:
         points, offsets = code_points(texts)
         filled = np.diff(offsets) > 0
-        points, offsets = np.insert(points, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
+        points = np.insert(points, offsets[:-1][filled], _SPACE)
+        offsets = offsets + offsets_of(filled)
         merger = _Merger(model, points, mix(ranges(keys.to_numpy(), np.diff(offsets))), dropout)
         opens_word = (points == _SPACE) & (np.roll(points, 1) != _SPACE)
         opens_word[offsets[:-1][filled]] = True
@@ -127,7 +128,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class _Merger:
-    """The symbols of a slice. A merge puts its piece at the left place and absorbs the right one."""
+    """The symbols of a slice. A merge replaces its left symbol and absorbs the right one."""
 
     def __init__(self, model: PieceModel, points: np.ndarray, keys: np.ndarray, dropout: float):
         self.symbols = map_characters(points, lambda character: model.ids.get(character, _UNKNOWN))
@@ -200,7 +201,8 @@ class _Merger:
         def propose(left: int, right: int) -> None:
             if (pair := symbols[left] << 32 | symbols[right]) in model.pairs:
                 piece = int(model.products[model.pairs.get_loc(pair)])
-                heapq.heappush(agenda, (int(model.ranks[piece]), left, right, following[right], piece))
+                rank = int(model.ranks[piece])
+                heapq.heappush(agenda, (rank, left, right, following[right], piece))
 
         for place in range(length - 1):
             propose(place, place + 1)

@@ -36,9 +36,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id and kept.
 
-    Documents are linked if their sets of shingles, with A-Z in lower case, have a Jaccard similarity
-    of ``percent`` or more. ``component_id`` is the least id reachable, and that document is kept. A
-    task compares blocks of about ``block_rows`` documents, and fewer of long ones.
+    Documents are linked if their sets of shingles, with A-Z in lower case, have a Jaccard
+    similarity of ``percent`` or more. ``component_id`` is the least id reachable, and that document
+    is kept. A task compares blocks of about ``block_rows`` documents, and fewer of long ones.
 
     A text shorter than a shingle is one shingle, and long texts are used whole. A null text or one
     without words is linked with nothing, and so is a row with a null id, whose component is null.
@@ -161,7 +161,8 @@ def _confirmed_links(
     wanted = grouped.join(nodes.select("node", load.alias("load")), "node")
     named = texts.withColumnRenamed("doc_id", "node")
     members = store(named.join(wanted.hint("shuffle_hash"), "node"))
-    return spanning_links(members.drop("text"), members.select("node", "text").distinct(), is_similar)
+    payloads = members.select("node", "text").distinct()
+    return spanning_links(members.drop("text"), payloads, is_similar)
 
 
 def _register_rows(registers: pa.Array) -> np.ndarray:

@@ -29,8 +29,8 @@ def cut_into_pieces(
     """Tokenize each ``text``, add ``end_id``, and cut what is longer than ``capacity``.
 
     Returns doc_id, piece, start, length and ``ids``, as little-endian unsigned 32-bit numbers. All
-    of a document's pieces are full but the first. A null or empty text is just the end id. Every row
-    is a document, whether its id is null or repeated, and other columns are ignored.
+    of a document's pieces are full but the first. A null or empty text is just the end id. Every
+    row is a document, whether its id is null or repeated, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -46,7 +46,8 @@ def cut_into_pieces(
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return map_batches(texts, tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    fields = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(texts, tokenize, fields)
 
 
 def pack_documents(

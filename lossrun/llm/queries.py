@@ -42,7 +42,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_dropout(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document's piece ids with a tenth of the merges skipped, and whether they decode to it."""
+    """Each text's piece ids with a tenth of the merges skipped, and whether they decode to it."""
     model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizers))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decode_pieces(encode_pieces(docs, model), model).select(
@@ -64,7 +64,7 @@ def nearest_neighbours(
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    """How much of each text lies in repeated passages of 200 bytes, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     remaining = F.coalesce("remaining", F.lit(b""))
     return remove_repeats(docs).select(
@@ -79,7 +79,8 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of words, of greedy word pieces and of unknown words."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return count_tokens(docs, read_word_pieces(tokenizer_file(PIECE_MODEL, tokenizers))).drop("text")
+    pieces = read_word_pieces(tokenizer_file(PIECE_MODEL, tokenizers))
+    return count_tokens(docs, pieces).drop("text")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ are first divided so that equal windows of ``min_bytes`` always meet in one task
    windows with one anchor form a *run*. A run whose anchor occurs nowhere else can't repeat.
 2. Copies of a run are counted, and the bytes of one are cut out as a *segment*.
 3. A task deals the segments of its anchors into shards, transforms each, and merges the transforms.
-   An interval of the merge with a common prefix of ``min_bytes`` that weighs two or more is a repeat.
+   An interval with a common prefix of ``min_bytes`` is a repeat if, with copies, it holds two.
 4. An anchor with too many different segments for one task is divided again by whole windows.
 """
 
@@ -128,9 +128,9 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_bytes: int, limit: in
     if not rest.isEmpty():
         finer = _repeated_ranges(rest.select(*texts.columns), window, window, limit)
         found = found.unionByName(finer.join(rest, list(_TEXT_KEY)).select(*found.columns))
-    shift = F.col("shift")
+    shifted = [(F.col("shift") + F.col(end)).alias(end) for end in ("start", "stop")]
     placed = runs.withColumnRenamed("start", "shift").join(found, list(_RUN_KEY))
-    return placed.select(*_TEXT_KEY, *((shift + F.col(end)).alias(end) for end in ("start", "stop")))
+    return placed.select(*_TEXT_KEY, *shifted)
 
 
 def _shared_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -171,9 +171,11 @@ def _cut_segments(texts: DataFrame, runs: DataFrame, limit: int) -> DataFrame:
     def segment(order: Column) -> Column:
         return order.withField("data", F.substring("data", order["start"] + 1, order["length"]))
 
-    return wanted.select(*_TEXT_KEY, F.inline(F.transform("orders", segment))).withColumns(
-        {"origin": F.col("origin") + F.col("start"), "crowded": F.col("crowded").isNotNull()}
-    ).drop("start", "length")
+    return (
+        wanted.select(*_TEXT_KEY, F.inline(F.transform("orders", segment)))
+        .withColumns({"origin": F.expr("origin + start"), "crowded": F.isnotnull("crowded")})
+        .drop("start", "length")
+    )
 
 
 def _runs(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> dict[str, np.ndarray]:

@@ -28,11 +28,11 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, each row's place in it from 0. Counts are at most one apart.
 
-    Rows start in one of ``partitions`` by the hash of ``key``. A shard is permuted in lanes, so that
-    neither step gives a task over about ``1 / partitions`` of the rows at once; raise it with the
-    data. Equal texts are ordinary rows, and texts are never inspected. Rows with a null or repeated
-    key each get a place, in the order of their other columns' hash. All columns pass through unless
-    named like an added one. No rows give no rows.
+    Rows start in one of ``partitions`` by the hash of ``key``. A shard is permuted in lanes, so
+    that neither step gives a task over about ``1 / partitions`` of the rows at once; raise it with
+    the data. Equal texts are ordinary rows, and texts are never inspected. Rows with a null or
+    repeated key each get a place, in the order of their other columns' hash. All columns pass
+    through unless named like an added one. No rows give no rows.
     """
     if min(shards, partitions) < 1 or shards * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards times partitions must lie between 1 and {MAX_MATRIX_CELLS}")

@@ -35,8 +35,10 @@ class LongestMatchAutomaton:
         while waiting:
             parent = waiting.popleft()
             for character, node in self._edges[parent].items():
-                failure = (_CONTINUATION_ROOT, 1) if node in complete else self._fail(parent, character)
-                self._links[node], self._pops[node] = failure
+                if node in complete:
+                    self._links[node], self._pops[node] = _CONTINUATION_ROOT, 1
+                else:
+                    self._links[node], self._pops[node] = self._fail(parent, character)
                 waiting.append(node)
 
     def count(self, word: str) -> int:
@@ -77,8 +79,8 @@ class LongestMatchAutomaton:
 def read_word_pieces(path: str) -> list[str]:
     """The pieces of a text file with one on each line, or of a SentencePiece ``.model``.
 
-    A SentencePiece piece starts a word if it has the word-start mark, and else continues one. Single
-    characters may do both.
+    A SentencePiece piece starts a word if it has the word-start mark, and else continues one.
+    Single characters may do both.
     """
     if not path.endswith(".model"):
         return Path(path).read_text(encoding="utf-8").split("\n")
@@ -97,8 +99,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
 
     Words are split at ASCII white space. One that the pieces can't spell is a single unknown token.
     No word or text is too long, and a null or empty text counts 0. The longest match is unique, so
-    nothing ties, and repeated rows agree. Other columns pass through, null or not, unless named like
-    an added one. No rows give no rows.
+    nothing ties, and repeated rows agree. Other columns pass through, null or not, unless named
+    like an added one. No rows give no rows.
     """
     automaton = LongestMatchAutomaton(pieces)
 

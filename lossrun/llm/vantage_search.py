@@ -53,10 +53,11 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest found for each (vec_id, embedding): query_id, rank, vec_id and score.
 
-    Blocks of about ``block_rows`` queries visit every shard, so neither side is broadcast. The score
-    is the cosine in double precision, and ties go to the smaller id. A query never finds its own id
-    or a vector of another length, and gets fewer rows if there are fewer candidates. Queries are
-    screened like indexed rows, and those that share an id share one list. Other columns are ignored.
+    Blocks of about ``block_rows`` queries visit every shard, so neither side is broadcast. The
+    score is the cosine in double precision, and ties go to the smaller id. A query never finds its
+    own id or a vector of another length, and gets fewer rows if there are fewer candidates. Queries
+    are screened like indexed rows, and those that share an id share one list. Other columns are
+    ignored.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
@@ -83,9 +84,9 @@ def search(
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return vectors.where(
-        F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    ).select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("dimensions"))
+    usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
+    dimensions = F.size(vector).alias("dimensions")
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), dimensions)
 
 
 def _part_of(parts: int) -> Column:
@@ -175,7 +176,8 @@ class _Walk:
             home = at_home & leads_here
             bound = np.maximum(self._nearest[first] - distances, distances - self._farthest[first])
             radius = _chord(self._scores[queries, -1])
-            wanted = home if home_only else home | ((bound - _CHORD_SLACK) * self._relaxation <= radius)
+            in_reach = (bound - _CHORD_SLACK) * self._relaxation <= radius
+            wanted = home if home_only else home | in_reach
             if wanted.any():
                 self.descend(first, end, queries[wanted], home[wanted], home_only)
 

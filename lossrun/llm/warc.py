@@ -26,13 +26,16 @@ RESPONSE, REVISIT = "response", "revisit"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BREAK = b"\r\n\r\n"
+_PLACE_FIELDS = "file string, offset long, length long"
 _RECORD_FIELDS = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 
 def capture_key(url: Column, page_id: Column) -> Column:
     """A page's key in the index. The id lets a range sort split the captures of one URL."""
-    return F.concat(url_key(url), F.lit(" "), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(";"))
+    digits = F.coalesce(page_id.cast("string"), F.lit(""))
+    return F.concat(url_key(url), F.lit(" "), digits, F.lit(";"))
 
 
 def payload_digest(payload: Column) -> Column:
@@ -55,10 +58,11 @@ def write_archive(
 ) -> None:
     """Write a record for each row of (page_id, url, html) into ``folder``, and index them.
 
-    Of equal payloads with ``min_revisit_bytes`` or more, the greatest id has the response. Null html
-    is an empty payload, a null URL is ``about:blank``, and a null id is the least. Repeated rows get
-    a record each, long pages are stored whole, other columns are ignored, and no rows give an empty
-    archive. The archive exists once its index is committed; a folder that has one is refused.
+    Of equal payloads with ``min_revisit_bytes`` or more, the greatest id has the response. Null
+    html is an empty payload, a null URL is ``about:blank``, and a null id is the least. Repeated
+    rows get a record each, long pages are stored whole, other columns are ignored, and no rows give
+    an empty archive. The archive exists once its index is committed; a folder that has one is
+    refused.
     """
     spark = pages.sparkSession
     uri = qualified(spark, folder)
@@ -101,12 +105,13 @@ def write_archive(
             for batch in chain([first], batches):
                 offsets, lengths = [], []
                 for page in batch.to_pylist():
+                    member = gzip.compress(_record(page, captured_at), 1, mtime=0)
                     offsets.append(file.tell())
-                    lengths.append(file.write(gzip.compress(_record(page, captured_at), 1, mtime=0)))
+                    lengths.append(file.write(member))
                 names = pa.repeat(name, len(batch))
                 yield {"key": batch["key"], "file": names, "offset": offsets, "length": lengths}
 
-    captures = map_batches(records, write_records, "key string, file string, offset long, length long")
+    captures = map_batches(records, write_records, f"key string, {_PLACE_FIELDS}")
     write_index(store(captures), uri, block_lines)
 
 
@@ -136,20 +141,19 @@ def fetch(requests: DataFrame, folder: str, prefix: Column) -> DataFrame:
 
     prefixes = requests.select(prefix.alias("prefix")).dropna().distinct()
     ordered = prefixes.repartitionByRange("prefix").sortWithinPartitions("prefix")
-    places = map_batches(ordered, locate, "file string, offset long, length long")
+    places = map_batches(ordered, locate, _PLACE_FIELDS)
     stretch = F.floor(F.col("offset") / (1 << 16))
     spread = places.repartition(_tasks(requests), "file", stretch)
     return map_batches(spread.sortWithinPartitions("file", "offset"), read_records, _RECORD_FIELDS)
 
 
 def _tasks(rows: DataFrame) -> int:
-    """An explicit count, since Spark would merge partitions of small rows that cause large reads."""
+    """A fixed count, since Spark would merge partitions of small rows that cause large reads."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _record(page: dict[str, Any], captured_at: str) -> bytes:
-    status = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}"
-    block = status.encode() + _BREAK + (page["payload"] or b"")
+    block = _HTTP_HEAD % page["size"] + _BREAK + (page["payload"] or b"")
     digest = b32encode(page["sha1"]).decode()
     headers = {
         "WARC-Type": REVISIT if page["original_key"] else RESPONSE,
@@ -191,16 +195,19 @@ def _read_page(archive: Folder, index: CaptureIndex, place: tuple[str, int, int]
                 break
         else:
             raise LookupError(f"The archive lacks the response {headers['WARC-Refers-To']}")
-    page_id, refers_to = (int(h["Page-ID"]) if "Page-ID" in h else None for h in (headers, original))
     return {
-        "page_id": page_id,
+        "page_id": _page_id(headers),
         "url": headers["WARC-Target-URI"],
         "record_type": headers["WARC-Type"],
-        "refers_to": refers_to,
+        "refers_to": _page_id(original),
         "payload": payload,
     }
 
 
+def _page_id(headers: dict[str, str]) -> int | None:
+    return int(headers["Page-ID"]) if "Page-ID" in headers else None
+
+
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     """A record's headers, and what follows the HTTP headers in its block."""
     head, _, rest = record.partition(_BREAK)

@@ -45,7 +45,9 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
     return "".join(parts).rstrip()
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], fields: str, partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], fields: str, partitions: int = 3
+) -> DataFrame:
     """Rows spread over a few partitions."""
     return constant_table(spark, rows, T.StructType.fromDDL(fields)).repartition(partitions)
 

@@ -39,7 +39,8 @@ def models(spark):
 
 def test_cross_entropy_matches_the_definition_and_ties_go_by_name(spark):
     known = [prose(seed, 30) for seed in range(4)]
-    twins = fit_languages(table(spark, [(t, lang) for t in known for lang in "yx"], FIELDS), order=3)
+    rows = [(text, lang) for text in known for lang in "yx"]
+    twins = fit_languages(table(spark, rows, FIELDS), order=3)
     counts = Counter(gram for text in known for gram in grams_of(text))
     for row in identify_language(documents(spark, [prose(9, 15), " Zq, KAlo!"]), twins).collect():
         bits = [-math.log2(kneser_ney(counts, gram)) for gram in grams_of(row.text)]
@@ -52,7 +53,8 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, models)
     rows = by_id(identify_language(documents(spark, texts), models))
     assert [language.name for language in models.languages] == ["aa", "bb"]
     assert [row.lang_pred for row in rows[:2]] == ["aa", "bb"] and rows[2].lang_pred != "und"
-    assert [(row.rejected, row.score < 0.5) for row in rows] == [(False, False)] * 2 + [(True, True)]
+    assert [row.rejected for row in rows] == [False, False, True]
+    assert all(row.rejected == (row.score < 0.5) for row in rows)
 
 
 def test_odd_rows_have_their_defined_results(spark, models):

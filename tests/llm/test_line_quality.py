@@ -1,6 +1,6 @@
 """The chain model against enumeration, and the filter against SQL and held-out labels."""
 
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -30,7 +30,7 @@ def random_case(seed):
 
 def all_scores(model, features):
     return {
-        path: features @ model.weights @ path + sum(model.transitions[p] for p in zip(path, path[1:]))
+        path: features @ model.weights @ path + sum(model.transitions[p] for p in pairwise(path))
         for path in product((0, 1), repeat=len(features))
     }
 
@@ -58,7 +58,8 @@ def test_no_small_step_improves_a_fit():
         return likelihood + ((point - centre) ** 2).sum() / 2
 
     best = np.append(*crf.fit(features, labels, OFFSETS, prior, 1.0))
-    assert all(loss(best + size * step) > loss(best) for step in np.eye(7) for size in (-0.02, 0.02))
+    for step in 0.02 * np.eye(7):
+        assert loss(best - step) > loss(best) < loss(best + step)
 
 
 def test_counts_and_base_rules_by_hand(spark):

@@ -62,7 +62,8 @@ def test_the_job_places_every_document_without_python_or_a_global_sort(spark, sa
     result = queries.uniform_shards(spark, sample_folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "RDD", "rangepartitioning"))
-    texts = [doc.text.encode() for doc in by_id(queries.read_table(spark, sample_folder, "documents"))]
+    docs = by_id(queries.read_table(spark, sample_folder, "documents"))
+    texts = [doc.text.encode() for doc in docs]
     rows = by_id(result)
     assert_exact(rows, 16)
-    assert [row[1:4] for row in rows] == [(len(text) + 1, zlib.crc32(text), "rows") for text in texts]
+    assert [row[1:4] for row in rows] == [(len(t) + 1, zlib.crc32(t), "rows") for t in texts]

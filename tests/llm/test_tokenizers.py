@@ -96,7 +96,7 @@ def test_the_automaton_counts_what_greedy_matching_builds(pieces, words):
 
 
 def test_counts_of_odd_rows(spark):
-    rows = [(None, "ab"), (0, None), (1, " "), (2, "abab x\ta"), (2, "abab x\ta"), (3, "ab" * 10**5)]
+    rows = [(None, "ab"), (0, None), (1, " "), *[(2, "abab x\ta")] * 2, (3, "ab" * 10**5)]
     docs = with_clashes(table(spark, rows, "doc_id long, text string", 6), "n_tokens")
     counted = by_id(count_tokens(docs, ["a", "ab", "abac", "##a", "##b"]))
     expected = [(1, 1, 0), (0, 0, 0), (0, 0, 0), (3, 5, 1), (3, 5, 1), (1, 199_999, 0)]
@@ -113,7 +113,8 @@ def test_the_word_encoder_gives_the_tokenizers_ids(encoders, texts):
     quick, tokenizer = encoders
     ids, offsets = quick.encode(pa.array(texts, pa.string()))
     for text, start, stop in zip(texts, offsets, offsets[1:]):
-        assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+        expected = tokenizer.encode(text or "", add_special_tokens=False)
+        assert ids[start:stop].tolist() == expected.ids
 
 
 def test_a_tokenizer_that_changes_text_is_refused():
