@@ -2,6 +2,7 @@
 
 import json
 import operator
+import zlib
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ENTRIES_PER_BUCKET = 8
+
 
 def holds(condition: Column) -> Column:
     """``condition`` with null read as false."""
@@ -52,6 +55,16 @@ def look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
     return F.try_element_at(constant, key.cast("string"))
 
 
+def look_up_hashed(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
+    """``look_up`` for a mapping of any length. Spark searches a map linearly, so this hashes."""
+    buckets: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_BUCKET + 1)]
+    for name, value in values.items():
+        buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+    text = key.cast("string")
+    return F.try_element_at(F.get(table, (F.crc32(text) % len(buckets)).cast("int")), text)
+
+
 def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator of one row per record. All records name the same columns or constants."""
     structs = [

@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.functions.logic import rows_of
+from lossrun.functions.arithmetic import or_zero, sigmoid
+from lossrun.functions.logic import look_up_hashed, rows_of
 from lossrun.functions.text import caption
 from lossrun.operators.frames import named
 from lossrun.sources.scratch import materialize
@@ -23,27 +23,25 @@ _EVERY_CATEGORY = 2**31 - 1
 SHRINKAGE_CLAIMS = 10
 
 
-def _tokens(inputs: Mapping[str, Column]) -> Column:
+def _tokens(inputs: Mapping[str, Column]) -> list[Column]:
     """The row's categories as ``input=value`` texts; null is a category of its own."""
-    return F.array(*[F.concat(F.lit(f"{name}="), caption(value)) for name, value in inputs.items()])
+    return [F.concat(F.lit(f"{name}="), caption(value)) for name, value in inputs.items()]
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. If the outcome never varied it lacks ``effects`` and gives ``constant``."""
+    """A fitted model: ``base`` plus the effect of each of a row's categories that was seen."""
 
     inputs: Mapping[str, Column]
-    effects: PipelineModel | None
-    constant: float = 0.0
+    effects: Mapping[str, float]
+    base: float
+    in_log_odds: bool = False
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected outcome as column ``name``; it is never null."""
-        if self.effects is None:
-            return rows.withColumn(name, F.lit(self.constant))
-        scored = self.effects.transform(rows.withColumn("tokens", _tokens(self.inputs)))
-        is_chance = "probability" in scored.columns
-        expected = vector_to_array(F.col("probability"))[1] if is_chance else F.col("prediction")
-        return scored.select(*rows.columns, expected.alias(name))
+        parts = (look_up_hashed(token, self.effects, "double") for token in _tokens(self.inputs))
+        total = sum(map(or_zero, parts), F.lit(self.base))
+        return rows.withColumn(name, sigmoid(total) if self.in_log_odds else total)
 
 
 def fit_additive(
@@ -57,11 +55,11 @@ def fit_additive(
         rows.where(outcome.isNotNull())
         .groupBy(*named(inputs))
         .agg(F.count("*").alias("claims"), F.avg(outcome).alias("label"))
-        .select(_tokens({name: F.col(name) for name in inputs}).alias("tokens"), "claims", "label")
+        .withColumn("tokens", F.array(*_tokens({name: F.col(name) for name in inputs})))
     )
     claims, lowest, highest = cells.agg(F.sum("claims"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return AdditiveModel(inputs, None, lowest or 0.0)
+        return AdditiveModel(inputs, {}, lowest or 0.0)
     settings = {"weightCol": "claims", "regParam": SHRINKAGE_CLAIMS / claims, "tol": 1e-5}
     if family == "binomial":
         shares = {0: 1 - F.col("label"), 1: F.col("label")}
@@ -71,4 +69,6 @@ def fit_additive(
     else:
         regression = LinearRegression(solver="l-bfgs", standardization=False, **settings)
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_CATEGORY)
-    return AdditiveModel(inputs, Pipeline(stages=[encoder, regression]).fit(cells))
+    categories, fitted = Pipeline(stages=[encoder, regression]).fit(cells).stages
+    effects = dict(zip(categories.vocabulary, fitted.coefficients.toArray().tolist(), strict=True))
+    return AdditiveModel(inputs, effects, fitted.intercept, in_log_odds=family == "binomial")

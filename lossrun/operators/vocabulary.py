@@ -1,34 +1,20 @@
 """The members of a governed dimension as constants, for rules that look at one row at a time."""
 
-import json
-import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions import ColumnOrName, column
+from lossrun.functions.logic import look_up_hashed
 from lossrun.functions.text import fold, folded_spellings
 from lossrun.operators.frames import union_all
 from lossrun.schemas import Dimension
 
-_ENTRIES_PER_BUCKET = 8
-
-
-def _look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
-    """The entry for ``key``, or null. Spark searches a map linearly, so this hashes first."""
-    buckets: list[dict] = [{} for _ in range(len(values) // _ENTRIES_PER_BUCKET + 1)]
-    for name, value in values.items():
-        buckets[zlib.crc32(str(name).encode()) % len(buckets)][name] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-    text = key.cast("string")
-    return F.try_element_at(F.get(table, (F.crc32(text) % len(buckets)).cast("int")), text)
-
 
 def _is_among(text: Column, labels: Iterable[str]) -> Column:
-    return _look_up(text, dict.fromkeys(labels, True), "boolean").isNotNull()
+    return look_up_hashed(text, dict.fromkeys(labels, True), "boolean").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -48,16 +34,16 @@ class Vocabulary:
 
     def label_of_key(self, key: ColumnOrName) -> Column:
         """The label of the member with this key, or null."""
-        return _look_up(column(key), self.members, "string")
+        return look_up_hashed(column(key), self.members, "string")
 
     def key_of_text(self, text: ColumnOrName) -> Column:
         """The key of the member that ``text`` means, whatever its case, padding or alias."""
-        return _look_up(fold(text), self._keys_by_spelling(), "bigint")
+        return look_up_hashed(fold(text), self._keys_by_spelling(), "bigint")
 
     def label_of_text(self, text: ColumnOrName) -> Column:
         """The governed spelling of ``text``, or null if it means no member."""
         labels = {spelling: self.members[key] for spelling, key in self._keys_by_spelling().items()}
-        return _look_up(fold(text), labels, "string")
+        return look_up_hashed(fold(text), labels, "string")
 
     def _keys_by_spelling(self) -> dict[str, int]:
         """Where members share a spelling, the lowest key is entered last and wins."""
