@@ -9,9 +9,9 @@ from lossrun.config import EXPECTED_ISSUE_PERCENT
 from lossrun.functions import ColumnOrName, column
 from lossrun.functions.arithmetic import money_total, or_zero, ratio
 from lossrun.functions.claims import incurred_difference
-from lossrun.functions.logic import fails, holds, rows_of
+from lossrun.functions.logic import any_of, fails, holds, rows_of
 from lossrun.functions.text import blank_to_null, caption
-from lossrun.operators.frames import named, union_all
+from lossrun.operators.frames import named
 from lossrun.operators.star import Star
 from lossrun.schemas import DIMENSIONS
 from lossrun.sources.sizing import broadcast_if_small
@@ -57,24 +57,31 @@ def failed_checks(claims: DataFrame) -> DataFrame:
 def find_orphans(star: Star) -> DataFrame:
     """Each key value, null included, that its dimension lacks, with its claims and cost.
 
-    One scan sums the claims by each key's value. Only those sums meet the dimensions, which may
-    therefore be of any size.
+    The dimensions are joined, so they may be of any size. While they are small enough to broadcast,
+    only the claims with such a key are shuffled.
     """
-    keys = [dimension.key for dimension in DIMENSIONS]
-    members = union_all(
-        star.dimension(dimension).select(
-            F.lit(dimension.key).alias("key_column"), F.col(dimension.key).alias("key_value")
-        )
-        for dimension in DIMENSIONS
+    claims, is_orphan = star.claims, {}
+    for dimension in DIMENSIONS:
+        known = f"_known_{dimension.key}"
+        members = star.dimension(dimension).select(F.col(dimension.key).alias(known)).distinct()
+        is_member = F.col(dimension.key) == F.col(known)
+        claims = claims.join(broadcast_if_small(members), is_member, "left")
+        is_orphan[dimension.key] = F.isnull(known)
+    keys = rows_of(
+        {"key_column": key, "key_value": caption(key), "is_orphan": test}
+        for key, test in is_orphan.items()
     )
-    uses = star.claims.unpivot(["claim_id", "total_incurred"], keys, "key_column", "key_value")
-    by_value = uses.groupBy(*members.columns).agg(
-        F.count("*").alias("claims"),
-        F.sum("total_incurred").alias("total_incurred"),
-        F.min("claim_id").alias("first_claim_id"),
+    return (
+        claims.where(any_of(is_orphan.values()))
+        .select("claim_id", "total_incurred", keys)
+        .where("is_orphan")
+        .groupBy("key_column", "key_value")
+        .agg(
+            F.count("*").alias("claims"),
+            F.sum("total_incurred").alias("total_incurred"),
+            F.min("claim_id").alias("first_claim_id"),
+        )
     )
-    orphans = by_value.join(broadcast_if_small(members), members.columns, "left_anti")
-    return orphans.withColumn("key_value", caption("key_value"))
 
 
 def reconcile_financials(

@@ -77,7 +77,7 @@ def land_csv(
         schema_of(**dict.fromkeys([*header, "_broken"], TEXT)),
         columnNameOfCorruptRecord="_broken",
     )
-    landed = materialize(cells.fillna("", header).withColumns(read_cells(schema)))
+    landed = materialize(cells.fillna("", header).withColumns(read_cells(schema)).hint("rebalance"))
     key = schema.names[0]
     by_id = landed.groupBy(key).agg(F.count("*").alias("rows"), F.count("_broken").alias("broken"))
     faulty = by_id.where(F.isnull(key) | (F.col("rows") > 1) | (F.col("broken") > 0))
