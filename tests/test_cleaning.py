@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.operators import vocabulary
 from lossrun.operators.cleaning import screen_extract
 from lossrun.operators.constraints import count_violations, dimension_constraints, fact_constraints
 from lossrun.operators.corrections import apply_corrections
@@ -97,10 +96,8 @@ def test_only_invalid_labels_with_a_known_key_are_restored(spark):
     assert by_key(restored, "raw_row_id", "region") == expected
 
 
-def test_a_dimension_too_long_to_be_a_vocabulary_is_refused(awkward_star, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_MEMBERS", 4)
-    with pytest.raises(ValueError, match="over 4 members"):
-        load_vocabularies(awkward_star.tables, [REGION])
+def test_a_vocabulary_holds_all_members_of_its_dimension(awkward_star):
+    assert load_vocabularies(awkward_star.tables, [REGION]) == {"region": VOCABULARIES["region"]}
 
 
 def test_planting_repeats_for_a_seed_and_stops_when_claims_run_out(spark):
