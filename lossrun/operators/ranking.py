@@ -45,25 +45,11 @@ def percent_rank(rows_before: ColumnOrName, total: ColumnOrName) -> Column:
     return column(rows_before) / F.greatest(column(total) - 1, F.lit(1))
 
 
-def global_percent_rank(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "percent_rank"
-) -> DataFrame:
-    """Add each row's percent rank in ``order``, which must leave no ties."""
-    numbered, total = global_position(rows, order, name)
-    return numbered.withColumn(name, percent_rank(F.col(name) - 1, F.lit(total)))
-
-
 def percent_of(total: int, percent: int) -> int:
     """``percent`` of ``total``, rounded up. Floating point would make 7% of 100 into 8."""
     return -(-total * percent // 100)
 
 
-def top_fraction(rows: DataFrame, order: Sequence[ColumnOrName], percent: int) -> DataFrame:
-    """The first ``percent`` of the rows in ``order``, rounded up, with their ``position``."""
-    numbered, total = global_position(rows, order)
-    return numbered.where(F.col("position") <= percent_of(total, percent))
-
-
 def first_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:

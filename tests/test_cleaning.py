@@ -1,6 +1,5 @@
 """Corrections, defect rules and repairs on a few rows. The defects are made up for the tests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lossrun.operators.cleaning import screen_extract

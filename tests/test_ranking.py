@@ -13,9 +13,9 @@ from lossrun.functions.logic import any_of
 from lossrun.operators.duplicates import keep_first, with_copies
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.ranking import (
-    global_percent_rank,
     global_position,
-    top_fraction,
+    percent_of,
+    percent_rank,
     top_per_group,
     top_values,
 )
@@ -38,14 +38,13 @@ def test_positions_are_exact_when_one_value_spans_many_tasks(spark):
     assert numbered.where("value = 40").select(F.input_file_name()).distinct().count() > 1
 
 
-def test_top_fraction_rounds_up_in_exact_arithmetic(spark):
-    assert top_fraction(spark.range(100), ["id"], 7).count() == 7
-    assert top_fraction(spark.range(101), ["id"], 7).count() == 8
+def test_a_share_rounds_up_in_exact_arithmetic():
+    assert (percent_of(100, 7), percent_of(101, 7)) == (7, 8)
 
 
 def test_percent_rank_runs_from_zero_to_one(spark):
     ranks = [
-        by_key(global_percent_rank(spark.range(n), ["id"]), "id", "percent_rank") for n in (1, 3)
+        dict(spark.range(n).select("id", percent_rank("id", F.lit(n))).collect()) for n in (1, 3)
     ]
     assert ranks == [{0: 0.0}, {0: 0.0, 1: 0.5, 2: 1.0}]
 
