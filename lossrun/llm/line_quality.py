@@ -40,8 +40,8 @@ SENTENCE_ENDS = ".?!。"
 
 # Each line feature, with the weight towards content from which fitting starts.
 PRIOR_WEIGHTS = {
-    "bias": 1.5,
-    "log_words": 0.3,
+    "bias": 0.5,
+    "length": 1.5,
     "word_length": 0.0,
     "symbol_share": -15.0,
     "capital_share": -3.0,
@@ -177,9 +177,8 @@ def _describe(texts: pa.Array) -> _Lines:
         "n_repeat_words": sums(_in_repeated_window(words, owner), words.offsets),
     }
     last_characters = point_offsets[words.numbers[words.offsets[1:] - 1] + 1] - 1
-    features = {
-        "bias": np.ones(len(worded)),
-        "log_words": np.log(np.minimum(n_words, 200)),
+    wording = {
+        "length": 1,
         "word_length": np.minimum(chars / n_words, 20) / 10,
         "symbol_share": counts["n_symbols"] / chars,
         "capital_share": words.totals(per_word(_CAPITAL)) / chars,
@@ -188,6 +187,11 @@ def _describe(texts: pa.Array) -> _Lines:
         "letterless_word_share": words.totals(per_word(_LETTER) == 0) / n_words,
         "stutter_share": sums(stutters, words.offsets) / n_words,
         "repeated_word_share": counts["n_repeat_words"] / n_words,
+    }
+    # A paragraph says more about itself than a short line does, and yields less to its neighbours.
+    evidence = np.sqrt(np.minimum(n_words, 200) / 10)
+    features = {name: value * evidence for name, value in wording.items()} | {
+        "bias": np.ones(len(worded)),
         "ends_sentence": classes[last_characters] & _SENTENCE_END > 0,
         "repeats_earlier_line": is_repeat,
         "is_first": changes(owner),

@@ -100,6 +100,9 @@ def test_held_out_documents_are_judged_like_their_labels(spark, training_folder)
     kept = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(kept.collect())
     assert shares[1] > 0.98 and shares[0] < 0.1
+    framed = documents(spark, [f"Kalo minu pe.\n{prose(1, 120)}\nKalo minu pe."])
+    row = label_lines(framed, model).first()
+    assert row.kept and row.boilerplate_lines == [4]
 
 
 def test_the_job_matches_its_sql(spark, sample_folder):
