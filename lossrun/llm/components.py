@@ -1,32 +1,61 @@
 """Connected components of a graph that fits on no single machine."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.llm.batches import Columns, map_batches
 from lossrun.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links (node, root) with root < node, each node's least reachable ``root``.
+    """From links (node, root), each node's least reachable ``root``; that node itself has no row.
 
-    The least node of a component has no row. In every pass a node hooks to its least neighbour and
-    skips to that one's, and its other links move to those neighbours (Liu and Tarjan, 2019), so
-    paths halve. Neighbours are only ever aggregated, never listed, and each pass is stored.
+    In every pass, tasks first shrink their own links to stars, so a node is left with at most one
+    neighbour for each task. It then hooks to the least and skips to that one's, and its other links
+    move to those neighbours (Liu and Tarjan, 2019), which halves all paths. Each pass is stored.
     """
-    links = materialize(links.select("node", "root").distinct())
+    links = materialize(links)
     while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
-        both = links.join(parents, "node").join(above, "root", "left")
+        stars = map_batches(links.select("node", "root"), _shrink_to_stars, "node long, root long")
+        nodes = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        least = F.array_min("roots")
+        below = nodes.select("node", least.alias("parent"), F.explode("roots").alias("root"))
+        above = nodes.select(F.col("node").alias("root"), least.alias("above"))
         is_hook = F.col("root") == F.col("parent")
-        near_end = F.when(is_hook, F.col("node")).otherwise(F.col("parent"))
-        ends = near_end, F.coalesce("above", "root")
-        moved = both.select(
-            F.greatest(*ends).alias("node"),
-            F.least(*ends).alias("root"),
-            (~is_hook | F.col("above").isNotNull()).alias("moved"),
+        links = materialize(
+            below.join(above, "root", "left").select(
+                F.when(is_hook, F.col("node")).otherwise(F.col("parent")).alias("node"),
+                F.coalesce("above", "root").alias("root"),
+                (~is_hook | F.isnotnull("above")).alias("moved"),
+            )
         )
-        step = materialize(moved.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
-        links = step.where("node != root").drop("moved")
-        if step.where("moved").isEmpty():
-            return links
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
+
+
+def least_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least that the given links connect it with."""
+    labels = np.arange(count)
+    while len(ones):
+        np.minimum.at(labels, np.maximum(ones, others), np.minimum(ones, others))
+        while ((higher := labels[labels]) != labels).any():
+            labels = higher
+        apart = labels[ones] != labels[others]
+        ones, others = labels[ones[apart]], labels[others[apart]]
+    return labels
+
+
+def _shrink_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    batches = iter(batches)
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.stack(pa.concat_batches(held).columns)
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        roots = nodes[least_connected(len(nodes), *numbers.reshape(ends.shape))]
+        yield {"node": nodes[roots != nodes], "root": roots[roots != nodes]}

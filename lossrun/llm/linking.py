@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from lossrun.llm.arrays import changes
 from lossrun.llm.batches import Columns, map_batches, store, whole_groups
+from lossrun.llm.components import least_connected
+from lossrun.sources.scratch import materialize
 
 PIVOTS = 12
 
 Comparison = Callable[[pa.RecordBatch], np.ndarray]
 
+# What a member takes along to a tile, and brings back.
+_SEAT = {"group": "long", "node": "long", "load": "double", "blocks": "long"}
+
 
 def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
     """Links (node, root), root < node, that connect whatever ``compare`` links within a group.
@@ -33,56 +38,54 @@ def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison)
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_link(tiles, compare) for tiles in whole_groups(batches, "tile"))
 
-    def run(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(payloads, "node").repartition("tile")
-        fields = "group long, node long, root long, stray boolean"
-        return map_batches(tiles.sortWithinPartitions("tile", "node"), link_tiles, fields)
-
-    placed = _in_blocks(members)
-    is_split = F.col("blocks") > 1
+    def run(rows: DataFrame, tile: Column, is_pivot: Column, may_stray: Column) -> DataFrame:
+        marks = {"tile": tile, "is_pivot": is_pivot, "may_stray": may_stray}
+        seats = rows.withColumns(marks).select(*_SEAT, *marks).join(payloads, "node")
+        tiles = seats.repartition("tile").sortWithinPartitions("tile", "node")
+        fields = [*map(" ".join, _SEAT.items()), "root long", "may_stray boolean", "stray boolean"]
+        return map_batches(tiles, link_tiles, ", ".join(fields))
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _filled().alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"))
+    placed = members.join(large, "group", "left").fillna(1, "blocks")
+    is_split, block = F.col("blocks") > 1, _own("blocks")
     is_pivot = is_split & (F.pmod(F.xxhash64("node", "group"), F.col("size")) < PIVOTS)
-    visited = F.when(is_pivot, _below("blocks")).otherwise(F.array("block"))
-    seats = placed.withColumn("visited", F.explode(visited))
-    first = store(run(_seats(seats, F.xxhash64("group", "visited"), is_split, is_pivot)))
+    visited = F.explode(F.when(is_pivot, _every("blocks")).otherwise(F.array(block)))
+    at_home = is_split & (F.col("visited") == block)
+    tile = F.xxhash64("group", "visited")
+    first = store(run(placed.withColumn("visited", visited), tile, is_pivot, at_home))
     links = first.select("node", "root")
 
-    strays = first.where("stray").select("group", "node")
-    if not strays.isEmpty():
-        parties = _in_blocks(members.join(strays, ["group", "node"], "left_semi")).select(
-            "group", "node", F.col("block").alias("party"), F.col("blocks").alias("parties")
-        )
-        guests = parties.join(placed.select("group", "blocks").distinct(), "group")
-        hosts = placed.join(parties.select("group", "parties").distinct(), "group")
-        tile, no = F.xxhash64("group", "party", "block"), F.lit(False)
-        guest_seats = _seats(guests.withColumn("block", F.explode(_below("blocks"))), tile, no, no)
-        host_seats = _seats(hosts.withColumn("party", F.explode(_below("parties"))), tile, no, no)
-        second = run(guest_seats.unionByName(host_seats).distinct())
+    parties = materialize(first.where("stray").groupBy("group").agg(_filled().alias("parties")))
+    if not parties.isEmpty():
+        hosting = F.transform(_every("parties"), lambda party: F.xxhash64("group", party, block))
+        own_party = _own("parties")
+        visiting = F.transform(_every("blocks"), lambda host: F.xxhash64("group", own_party, host))
+        tiles = F.when(F.col("stray"), F.array_union(hosting, visiting)).otherwise(hosting)
+        meetings = first.where("may_stray").join(parties, "group")
+        second = run(meetings, F.explode(tiles), F.lit(False), F.lit(False))
         links = links.unionByName(second.select("node", "root"))
     return links.where("node != root")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Add each group's ``size`` and number of ``blocks``, and each member's ``block``."""
-    # Summed as decimals, the load doesn't depend on the order of the rows.
-    needed = F.ceil(F.sum(F.least("load", F.lit(1.0)).cast("decimal(8,6)"))).cast("long")
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), needed.alias("blocks"))
-    block = F.pmod(F.xxhash64("group", "node"), F.col("blocks"))
-    return members.join(groups, "group").withColumn("block", block)
+def _filled() -> Column:
+    """Aggregate: how many blocks the members fill. In decimals, any order gives one sum."""
+    return F.ceil(F.sum(F.least("load", F.lit(1.0)).cast("decimal(8,6)"))).cast("long")
 
 
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _own(count: str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), F.col(count))
 
 
-def _seats(rows: DataFrame, tile: Column, is_split: Column, is_pivot: Column) -> DataFrame:
-    flags = is_split.alias("is_split"), is_pivot.alias("is_pivot")
-    return rows.select(tile.alias("tile"), "group", "node", *flags)
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
 def _link(tiles: pa.RecordBatch, compare: Comparison) -> Columns:
     """Each member's least connected node within its tile, and whether it is a stray."""
     nodes, is_pivot = tiles["node"].to_numpy(), np.asarray(tiles["is_pivot"])
-    roots, stray = nodes.copy(), np.array(tiles["is_split"])
+    may_stray = np.asarray(tiles["may_stray"])
+    roots, stray = nodes.copy(), may_stray.copy()
     bounds = [*np.flatnonzero(changes(tiles["tile"].to_numpy())).tolist(), len(tiles)]
     for tile in map(slice, bounds, bounds[1:]):
         linked = compare(tiles[tile])
@@ -92,16 +95,11 @@ def _link(tiles: pa.RecordBatch, compare: Comparison) -> Columns:
             # Judged among the pivots alone, the main cluster is the same in every block.
             main = pivots[np.bincount(_clusters(linked[np.ix_(pivots, pivots)])).argmax()]
             stray[tile] &= cluster != cluster[main]
-    told = stray | (roots != nodes)
-    groups = tiles["group"].to_numpy()
-    return {"group": groups[told], "node": nodes[told], "root": roots[told], "stray": stray[told]}
+    told = may_stray | (roots != nodes)
+    findings = {"root": roots[told], "may_stray": may_stray[told], "stray": stray[told]}
+    return findings | {name: tiles[name].to_numpy()[told] for name in _SEAT}
 
 
 def _clusters(linked: np.ndarray) -> np.ndarray:
     """For each row of an adjacency matrix, the first row that it is connected with."""
-    labels = np.arange(len(linked))
-    while True:
-        lower = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if (lower == labels).all():
-            return labels
-        labels = lower[lower]
+    return least_connected(len(linked), *np.nonzero(linked))

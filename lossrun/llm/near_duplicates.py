@@ -131,11 +131,12 @@ def _plausible_links(nodes: DataFrame, threshold: float, block_rows: int) -> Dat
         return estimates + 1 / filled >= least
 
     banded = annotate(nodes, band_sketches, "bands array<long>", F.col("registers"))
-    entries = banded.select("node", F.explode("bands").alias("band"))
+    entries = store(banded.select("node", "bands")).select("node", F.explode("bands").alias("band"))
     # Named after its members, a bucket that recurs in many bands is compared once.
     name = F.bit_xor(F.xxhash64("node")).alias("group")
     buckets = entries.groupBy("band").agg(name, F.count("*").alias("size")).where("size > 1")
-    members = store(entries.join(buckets, "band").select("group", "node").distinct())
+    # Joined from storage, a crowded bucket can be split between tasks by adaptive execution.
+    members = store(entries.join(store(buckets), "band").select("group", "node").distinct())
     payloads = nodes.select("node", "n_shingles", "registers")
     return spanning_links(members.withColumn("load", F.lit(1 / block_rows)), payloads, is_plausible)
 
