@@ -61,11 +61,6 @@ class ClaimTable:
         untouched = oldest.join(restated, "claim_id", "left_anti").select(*self._schema.names)
         return untouched.unionByName(self._resolved(contested))
 
-    def look_up(self, claims: DataFrame) -> DataFrame:
-        """The current rows with the ids of ``claims``."""
-        wanted = broadcast_if_small(claims.select("claim_id"))
-        return self._resolved(self._versions(self.segments()).join(wanted, "claim_id", "left_semi"))
-
     def upsert(self, updates: DataFrame) -> None:
         """Add ``updates``, which has one row for each claim.
 

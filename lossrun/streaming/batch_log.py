@@ -1,5 +1,6 @@
 """A stream's output as one subfolder for each batch."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,18 +22,14 @@ class BatchLog:
         """Store the output of batch ``number`` and return the stored rows."""
         return self._outputs.save_table(f"batch={number}", rows, partition_by)
 
-    def has(self, number: int) -> bool:
-        """Whether batch ``number`` was written to its end."""
-        return self._outputs.is_complete(f"batch={number}")
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._rows(self._numbers())
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest batch that was written to its end."""
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the newest batch, below number ``before``, that was written to its end."""
         for number in reversed(self._numbers()):
-            if self.has(number):
+            if number < before and self._outputs.is_complete(f"batch={number}"):
                 return self._rows([number])
         return self._rows([])
 

@@ -1,31 +1,18 @@
-"""Keeping each claim's current state, and the figures that follow from it, from a message feed.
+"""Keeping each claim's current state from a message feed.
 
 The state lives in a stored table instead of Spark's state store, so that other jobs can read it.
 Keeping the later of two messages gives the same table in any order and any number of times, which
 is what makes late messages, resent rows and repeated batches harmless.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.functions.arithmetic import money_total, or_zero
-from lossrun.functions.claims import is_finished, is_large_loss
-from lossrun.functions.logic import flag
-from lossrun.functions.text import caption
 from lossrun.operators.duplicates import latest_messages
-from lossrun.operators.frames import union_all
-from lossrun.operators.star import Star
-from lossrun.schemas import LONG, MONEY_TOTAL, schema_of
 from lossrun.sources.claim_table import ClaimTable
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
-from lossrun.streaming.batch_log import BatchLog
 from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
 
-_EXPOSURE = schema_of(
-    handler_key=LONG, open_claims=LONG, large_losses=LONG, unpaid_amount=MONEY_TOTAL
-)
-
 
 def upsert_claims(feed: DataFrame, outputs: Outputs) -> DataFrame:
     """Merge a stream of messages into the stored table ``claims``, and return that table."""
@@ -34,55 +21,6 @@ def upsert_claims(feed: DataFrame, outputs: Outputs) -> DataFrame:
     return claims.read()
 
 
-def track_open_exposure(feed: DataFrame, star: Star, outputs: Outputs) -> DataFrame:
-    """Store each handler's open claims and unpaid amount after every batch, and return the last.
-
-    A batch takes its claims' old states off the previous figures, and adds their new ones.
-    """
-    states = feed.select(
-        "claim_id",
-        "changed_at",
-        "message_id",
-        "handler_key",
-        (~is_finished()).alias("is_open"),
-        is_large_loss().alias("is_large_loss"),
-        (or_zero("claim_amount") - or_zero("paid_amount")).alias("unpaid"),
-    )
-    claims = ClaimTable(outputs.spark, outputs.path("claims"), states.schema, latest_messages)
-    exposure = BatchLog(outputs.within("exposure"), _EXPOSURE)
-
-    def update(batch: DataFrame, number: int) -> None:
-        arrivals = latest_messages(batch).persist()
-        # The figures are stored first, so a repeated batch never finds its own claims as old ones.
-        if not exposure.has(number):
-            before = claims.look_up(arrivals).persist()
-            after = latest_messages(before.unionByName(arrivals))
-            moves = union_all([exposure.read_last(), _signed(before, -1), _signed(after, 1)])
-            exposure.save(number, _add_up(moves, F.col("handler_key")))
-            before.unpersist()
-        claims.upsert(arrivals)
-        arrivals.unpersist()
-
-    catch_up(states, outputs, update)
-    labelled = star.describe(exposure.read_last(), ["handler"])
-    return _add_up(labelled, caption("handler").alias("handler"))
-
-
-def _signed(states: DataFrame, sign: int) -> DataFrame:
-    return states.where("is_open").select(
-        "handler_key",
-        F.lit(sign).alias("open_claims"),
-        (sign * flag(F.col("is_large_loss"))).alias("large_losses"),
-        (sign * F.col("unpaid")).alias("unpaid_amount"),
-    )
-
-
-def _add_up(figures: DataFrame, by: Column) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in ("open_claims", "large_losses")]
-    unpaid = money_total(F.sum("unpaid_amount")).alias("unpaid_amount")
-    return figures.groupBy(by).agg(*counts, unpaid).where(F.col("open_claims") > 0)
-
-
 def stream_claim_upsert(
     spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -105,13 +43,3 @@ def stream_claim_upsert(
         "approved_amount",
         "paid_amount",
     )
-
-
-def stream_open_exposure(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Keep each handler's open caseload and unpaid exposure current as claims change."""
-    tables = Tables(spark, folder)
-    outputs = Outputs.for_job(spark, "stream_open_exposure", out)
-    feed = stream_table(tables, "claim_feed", outputs, files_per_batch)
-    return track_open_exposure(feed, Star(tables), outputs)

@@ -65,22 +65,32 @@ def test_a_claim_raises_one_alert_and_an_earlier_message_only_amends_it(spark, t
 
 def stored_rows(folder) -> dict:
     """The number of rows in each Parquet file below ``folder``."""
-    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.snappy.parquet")}
 
 
-@pytest.mark.parametrize("job", ["stream_claim_upsert", "stream_open_exposure"])
-@pytest.mark.parametrize("stored", [1_000, 10_000])
-def test_a_small_batch_writes_only_its_own_claims(spark, tmp_path, job, stored):
-    add_file = growing_table(tmp_path / "tables", "claim_feed")
-    arguments = (spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+def after_a_small_batch(spark, folder, job: str, stored: int) -> set:
+    """The files that ten changed claims add to the outputs of a run over ``stored`` claims."""
+    add_file = growing_table(folder / "tables", "claim_feed")
+    arguments = (spark, str(folder / "tables"), str(folder / "out"))
     add_file([message(number, f"F{number}", handler_key=1) for number in range(stored)])
     getattr(streaming, job)(*arguments)
-    before = stored_rows(tmp_path / "out" / "claims")
+    before = set((folder / "out").rglob("*"))
 
     add_file([message(stored + n, f"F{n * 90}", handler_key=2) for n in range(10)])
-    assert_meets_specification(getattr(streaming, job)(*arguments), job, tmp_path / "tables")
-    written = stored_rows(tmp_path / "out" / "claims").items() - before.items()
-    assert sum(rows for _, rows in written) == 10
+    assert_meets_specification(getattr(streaming, job)(*arguments), job, folder / "tables")
+    return set((folder / "out").rglob("*")) - before
+
+
+@pytest.mark.parametrize("stored", [1_000, 10_000])
+def test_a_small_batch_writes_only_its_own_claims(spark, tmp_path, stored):
+    added = after_a_small_batch(spark, tmp_path, "stream_claim_upsert", stored)
+    assert sum(rows for path, rows in stored_rows(tmp_path).items() if path in added) == 10
+
+
+def test_a_small_batch_moves_exposure_through_its_own_states(spark, tmp_path):
+    added = after_a_small_batch(spark, tmp_path, "stream_open_exposure", 2_000)
+    assert sum(rows for path, rows in stored_rows(tmp_path).items() if path in added) == 2
+    assert 0 < sum(path.stat().st_size for path in added if path.suffix == ".changelog") < 3_000
 
 
 def test_a_run_reclaims_the_segments_that_it_merges(spark, tmp_path):
