@@ -11,19 +11,20 @@ Models see lower-case letters and marks; any run of other characters is one spac
 import math
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lossrun.llm.arrays import code_points, factorize, map_characters, mix, offsets_of, ranges, sums
 from lossrun.llm.batches import Columns, annotate, map_batches, slices, store, valid_text
 from lossrun.llm.words import window_hashes
+from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import broadcast_if_small
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 10
@@ -31,6 +32,10 @@ CALIBRATION_FOLDS = 10
 _SPACE = ord(" ")
 _CHARACTERS = 0x110000
 _GRAMS_PER_TASK = 1 << 19
+_SLICE_BYTES = 1 << 19
+
+# Counts over all texts, and over those that aren't withheld for calibration.
+_COUNTS = ("n", "n_fit")
 
 
 class HashArray(NamedTuple):
@@ -77,6 +82,8 @@ def fit_languages(
     limit rejects at most ``false_rejections`` of its own texts, and is at least halfway from their
     median to what the best other language needs for them, as an unknown language would.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         valid_text().alias("text"),
@@ -87,12 +94,13 @@ def fit_languages(
         return _count_grams(batches, order)
 
     partial = map_batches(labelled, count_grams, "lang string, gram string, n long, n_fit long")
-    totals = (F.sum(name).alias(name) for name in ("n", "n_fit"))
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
     counts = store(partial.groupBy("lang", "gram").agg(*totals))
-    trial = _estimate(counts.withColumn("n", F.col("n_fit")).where("n > 0"), order, max_grams)
+    weights = _weigh_grams(counts, order, max_grams)
+    final, trial = (_models(weights, name, order) for name in _COUNTS)
     limits = _calibrate(labelled.where("withheld"), trial, false_rejections)
-    languages = _estimate(counts, order, max_grams).languages
-    return LanguageModels([each._replace(**limits.get(each.name, {})) for each in languages], order)
+    calibrated = [each._replace(**limits.get(each.name, {})) for each in final.languages]
+    return LanguageModels(calibrated, order)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -126,33 +134,45 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
         }
 
     fields = "lang_pred string, score double, rejected boolean, cross_entropy double"
-    return annotate(docs, choose_language, fields, valid_text())
+    return annotate(docs, choose_language, fields, valid_text(), slice_bytes=_SLICE_BYTES)
 
 
-def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
-    """Models from the counts of the longest n-grams, with limits guessed from the alphabets."""
-    levels = [counts.select("lang", "gram", "n")]
-    for _ in range(order - 1):
-        shorter = levels[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram"))
-        levels.append(shorter.agg(F.count("*").alias("n")))
-    grams = store(reduce(DataFrame.unionByName, levels).withColumn("level", F.length("gram")))
+def _weigh_grams(counts: DataFrame, order: int, max_grams: int) -> pa.Table:
+    """The direct weights, by both counts, of the n-grams of all lengths that matter most.
 
-    n = F.col("n")
-    once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 1
-    by_level = grams.groupBy("lang", "level").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum(n).alias("level_total")
+    A shorter n-gram counts the different characters that it follows.
+    """
+    tails = F.array(*[F.substring("gram", start, order) for start in range(1, order)])
+    seen = counts.withColumn("gram", F.explode(tails)).groupBy("lang", "gram")
+    shorter = (
+        seen.agg(*[F.max(name).alias(name) for name in _COUNTS])
+        .groupBy("lang", F.substring("gram", 2, order).alias("gram"))
+        .agg(*[F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS])
     )
-    context = W.partitionBy("lang", F.substring("gram", 1, F.col("level") - 1))
-    weighted = grams.join(by_level, ["lang", "level"]).select(
-        "lang",
-        "gram",
-        ((n - F.col("discount")) / F.sum(n).over(context)).alias("weight"),
-        (n / F.col("level_total")).alias("share"),
+    grams = counts.unionByName(materialize(shorter)).withColumn("level", F.length("gram"))
+
+    def discount(name: str) -> Column:
+        once, twice = (F.count_if(F.col(name) == times) + 1 for times in (1, 2))
+        return (once / (once + 2 * twice)).alias(f"{name}_discount")
+
+    def weight(name: str) -> Column:
+        context = W.partitionBy("lang", F.substring("gram", 1, F.col("level") - 1))
+        discounted = F.when(F.col(name) > 0, F.col(name) - F.col(f"{name}_discount"))
+        return F.try_divide(discounted, F.sum(name).over(context)).alias(name)
+
+    levels = grams.groupBy("lang", "level").agg(F.sum("n").alias("total"), *map(discount, _COUNTS))
+    weighted = grams.join(broadcast_if_small(materialize(levels)), ["lang", "level"]).select(
+        "lang", "gram", (F.col("n") / F.col("total")).alias("share"), *map(weight, _COUNTS)
     )
-    kept = weighted.orderBy(F.desc("share"), "lang", "gram").limit(max_grams).toArrow()
-    names = sorted(kept["lang"].unique().to_pylist())
-    tables = (kept.filter(pc.field("lang") == name) for name in names)
-    return LanguageModels([_language(*each) for each in zip(names, tables)], order)
+    return weighted.orderBy(F.desc("share"), "lang", "gram").limit(max_grams).toArrow()
+
+
+def _models(weights: pa.Table, count: str, order: int) -> LanguageModels:
+    """The models by one of the counts, with limits guessed from their alphabets."""
+    grams = weights.filter(weights[count].is_valid()).rename_columns({count: "weight"})
+    names = sorted(grams["lang"].unique().to_pylist())
+    languages = [_language(name, grams.filter(pc.field("lang") == name)) for name in names]
+    return LanguageModels(languages, order)
 
 
 def _language(name: str, grams: pa.Table) -> Language:
@@ -187,7 +207,8 @@ def _calibrate(
         return {side: pa.array(bits, mask=np.isinf(bits)) for side, bits in lowest.items()}
 
     fields = "own double, rival double"
-    scored = annotate(withheld, compare_languages, fields, F.col("text"), F.col("lang"))
+    inputs = F.col("text"), F.col("lang")
+    scored = annotate(withheld, compare_languages, fields, *inputs, slice_bytes=_SLICE_BYTES)
     own, rival = (F.ceil(F.col(side) * 100) / 100 for side in ("own", "rival"))
     halfway = F.coalesce((F.median(own) + F.median(rival)) / 2, F.median(own) * 2)
     limits = scored.where(own.isNotNull()).groupBy("lang").agg(
@@ -214,7 +235,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Colu
         for lang in batch["lang"].unique().to_pylist():
             docs = batch.filter(pc.equal(batch["lang"], lang))
             tallies = [held[lang]] if lang in held else []
-            for part in slices(docs["text"]):
+            for part in slices(docs["text"], _SLICE_BYTES):
                 grams, numbers, offsets, _ = _distinct_grams(docs["text"][part], order)
                 fitted = np.repeat(~np.asarray(docs["withheld"][part]), np.diff(offsets))
                 tallies.append((grams, [np.bincount(numbers), np.bincount(numbers, fitted)]))
