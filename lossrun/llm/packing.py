@@ -76,7 +76,7 @@ def pack_documents(
         odd_ids = 2 * (sequences * pools + pool["pool"][0].as_py()) + 1
         return pa.table({"number": pool["number"], "sequence_id": odd_ids, "offset": offsets})
 
-    pool = F.pmod(F.xxhash64(F.coalesce("doc_id", "number")), F.lit(pools)).alias("pool")
+    pool = F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool")
     places = (
         short.select(pool, "number", "doc_id", "length")
         .groupBy("pool")
