@@ -1,7 +1,6 @@
 """Token ids by a byte-level BPE file of the ``tokenizers`` library, encoding each word once."""
 
 import json
-import re
 from array import array
 from pathlib import Path
 
@@ -11,14 +10,16 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from lossrun.llm.arrays import binary_array, flat_bytes
+from lossrun.llm.arrays import binary_array, flat_bytes, offsets_of
 
 ID_BYTES = 4
 
 # How the byte-level pre-tokenizer splits text.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHORT_WORD = 64
-_REMEMBERED_WORDS = 400_000
+
+# The bytes with which white space beyond ASCII begins.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def read_definition(path: str) -> str:
@@ -40,27 +41,27 @@ def read_definition(path: str) -> str:
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` several times as fast.
 
-    Texts are cut before spaces where the pre-tokenizer cuts too. Short words go to tiktoken's
-    quicker loop with the same merges; long ones and those with an added token go to the tokenizer.
+    Texts are cut before spaces where the pre-tokenizer cuts too, and each distinct word is encoded
+    once. Plain short words go to tiktoken's quicker loop with the same merges, all in one string.
     """
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        added = [token["content"] for token in settings["added_tokens"]]
+        self._added = [token["content"] for token in settings["added_tokens"]]
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = sorted(set(range(256)) - set(printable))
         to_byte = {256 + place: byte for place, byte in enumerate(others)}
         ranks = {
             token.translate(to_byte).encode("latin-1"): number
             for token, number in settings["model"]["vocab"].items()
-            if token not in added
+            if token not in self._added
         }
         self._quick = tiktoken.Encoding(
             "words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._definition, self._tokenizer = definition, None
-        self._known: dict[str, bytes] = {}
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._tokenizer = Tokenizer.from_str(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` and their offsets. A null text has none."""
@@ -72,16 +73,24 @@ class WordEncoder:
         opens[offsets] = True
         cuts = np.flatnonzero(opens)
         words = pc.dictionary_encode(binary_array(data, cuts))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        spellings = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(word) or self._learn(word) for word in spellings]
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _learn(self, word: str) -> bytes:
-        if len(word) <= _SHORT_WORD and not self._added.search(word):
-            ids = self._known[word] = array("I", self._quick.encode_ordinary(word)).tobytes()
-            return ids
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. A plain word opens with one space and always splits off."""
+        data, offsets = flat_bytes(words)
+        lengths, second = np.diff(offsets), data.take(offsets[:-1] + 1, mode="clip")
+        plain = (lengths > 1) & (lengths <= _SHORT_WORD) & (data[offsets[:-1]] == 0x20)
+        plain &= (second > 0x20) & ~np.isin(second, _WIDE_SPACE_LEADS)
+        for token in self._added:
+            plain &= ~np.asarray(pc.match_substring(words, token))
+
+        joined, bounds = flat_bytes(words.filter(plain))
+        ids = self._quick.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        quick = binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+        others = [
+            array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            for word in words.filter(~plain).cast(pa.string()).to_pylist()
+        ]
+        places = np.where(plain, np.cumsum(plain), len(quick) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([quick, pa.array(others, pa.large_binary())]).take(places)
