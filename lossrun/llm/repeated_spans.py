@@ -44,6 +44,9 @@ from lossrun.llm.batches import (
     whole_groups,
 )
 from lossrun.llm.bwt import END, merge, transform
+from lossrun.operators.frames import union_all
+from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import broadcast_if_small
 
 SEGMENTS_PER_ANCHOR = 1024
 _SCAN_BYTES = 1 << 16
@@ -89,9 +92,7 @@ def remove_repeats(
     )
     covered = _repeated_ranges(texts, min_bytes, max(min_bytes // 3, 1), segments_per_anchor)
     found = unused_name(docs, "found")
-    by_row = store(
-        covered.groupBy("id", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    ).select(F.struct("*").alias(found))
+    by_row = store(covered).select(F.struct("*").alias(found))
     match = (F.col(found)["id"] == row_id) & (F.col(found)["tag"] == tag)
 
     def cut_spans(texts: pa.Array, covered: pa.Array) -> Columns:
@@ -108,36 +109,41 @@ def removed_bytes() -> Column:
 
 
 def _repeated_ranges(texts: DataFrame, window: int, anchor_bytes: int, limit: int) -> DataFrame:
-    """Byte ranges (text key, start, stop) that together cover the repeated windows of ``texts``."""
+    """For each text with repeated windows, its key and byte ``ranges`` that just cover them."""
     runs = store(_shared_runs(texts, window, anchor_bytes))
-    segments = store(_cut_segments(texts, runs, limit))
+    segments = store(_cut_segments(texts, runs))
+    parts = []
     # Anchored by whole windows, an anchor has one segment, so that division is the last.
-    crowded = F.col("crowded") & F.lit(anchor_bytes < window)
+    if anchor_bytes < window:
+        crowds = materialize(segments.groupBy("anchor").count().where(F.col("count") > limit))
+        if not crowds.isEmpty():
+            crowds = broadcast_if_small(crowds)
+            crowded = segments.join(crowds, "anchor", "left_semi")
+            finer = _repeated_ranges(crowded.select(*texts.columns), window, window, limit)
+            parts.append(finer.join(crowded, list(_TEXT_KEY)).select(*_RUN_KEY, "ranges"))
+            segments = segments.join(crowds, "anchor", "left_anti")
 
     def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch[part] for batch in batches for part in slices(batch["data"], _MERGE_BYTES))
-        return (_search_segments(unit, window) for unit in whole_groups(parts, "anchor"))
-
-    together = segments.where(~crowded).select(*_RUN_KEY, "data", "copied").repartition("anchor")
-    found = map_batches(
-        together.sortWithinPartitions("anchor"),
-        merge_shards,
-        "anchor long, fingerprint long, start int, stop int",
-    )
-    rest = segments.where(crowded)
-    if not rest.isEmpty():
-        finer = _repeated_ranges(rest.select(*texts.columns), window, window, limit)
-        found = found.unionByName(finer.join(rest, list(_TEXT_KEY)).select(*found.columns))
-    shifted = [(F.col("shift") + F.col(end)).alias(end) for end in ("start", "stop")]
-    placed = runs.withColumnRenamed("start", "shift").join(found, list(_RUN_KEY))
-    return placed.select(*_TEXT_KEY, *shifted)
+        cut = (batch[part] for batch in batches for part in slices(batch["data"], _MERGE_BYTES))
+        return (_search_segments(unit, window) for unit in whole_groups(cut, "anchor"))
+
+    together = segments.select(*_RUN_KEY, "data", "copied").repartition("anchor")
+    fields = f"anchor long, fingerprint long, ranges {_SPANS}"
+    parts.append(map_batches(together.sortWithinPartitions("anchor"), merge_shards, fields))
+
+    def within_text(found: Column) -> Column:
+        return F.struct(*[(F.col("start") + found[end]).alias(end) for end in ("start", "stop")])
+
+    by_text = runs.join(union_all(parts), list(_RUN_KEY)).groupBy(*_TEXT_KEY)
+    return by_text.agg(F.flatten(F.collect_set(F.transform("ranges", within_text))).alias("ranges"))
 
 
 def _shared_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The runs whose anchor occurs more than once.
 
     Each batch sends one run of an anchor to meet the other batches'. Its further runs are known to
-    be shared already, and are salted so that a frequent anchor is spread over all tasks.
+    be shared already, and are salted so that a frequent anchor is spread over all tasks. Texts are
+    sorted first, so that a retried task forms the same batches and sends each run the same way.
     """
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -152,28 +158,33 @@ def _shared_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
             yield runs
 
     meeting = F.count("*").over(W.partitionBy("anchor", "salt"))
-    runs = map_batches(texts, find_runs, _RUN_FIELDS).withColumn("meeting", meeting)
+    ordered = texts.sortWithinPartitions(*_TEXT_KEY)
+    runs = map_batches(ordered, find_runs, _RUN_FIELDS).withColumn("meeting", meeting)
     return runs.where(F.col("shared") | (F.col("meeting") > 1)).drop("shared", "salt", "meeting")
 
 
-def _cut_segments(texts: DataFrame, runs: DataFrame, limit: int) -> DataFrame:
-    """The bytes of each distinct run, whether it has copies, and whether its anchor is crowded."""
+def _cut_segments(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of each distinct run, and whether it has copies."""
     place = F.struct(*_TEXT_KEY, "start", "length")
     distinct = runs.groupBy(*_RUN_KEY).agg(
         F.min(place).alias("place"), ((F.count("*") > 1) | F.bool_or("copied")).alias("copied")
     )
-    crowds = distinct.groupBy("anchor").agg((F.count("place") > limit).alias("crowded"))
-    marked = distinct.join(crowds.where("crowded"), "anchor", "left").select("*", "place.*")
-    order = F.struct(*_RUN_KEY, "start", "length", "copied", "crowded")
-    orders = marked.groupBy(*_TEXT_KEY).agg(F.collect_list(order).alias("orders"))
+    order = F.struct(*_RUN_KEY, "start", "length", "copied")
+    by_text = distinct.select("*", "place.*").groupBy(*_TEXT_KEY)
+    orders = by_text.agg(F.collect_list(order).alias("orders"))
     wanted = texts.drop("copied").join(orders.hint("shuffle_hash"), list(_TEXT_KEY))
 
-    def segment(order: Column) -> Column:
-        return order.withField("data", F.substring("data", order["start"] + 1, order["length"]))
+    def segments_of(data: Column) -> Column:
+        def cut(order: Column) -> Column:
+            return order.withField("data", F.substring(data, order["start"] + 1, order["length"]))
 
+        return F.transform("orders", cut)
+
+    # Bound to a variable, the text is read from its row once, instead of once for each segment.
+    segments = F.transform(F.array("data"), segments_of)[0]
     return (
-        wanted.select(*_TEXT_KEY, F.inline(F.transform("orders", segment)))
-        .withColumns({"origin": F.expr("origin + start"), "crowded": F.isnotnull("crowded")})
+        wanted.select(*_TEXT_KEY, F.inline(segments))
+        .withColumn("origin", F.col("origin") + F.col("start"))
         .drop("start", "length")
     )
 
@@ -254,8 +265,15 @@ def _search_segments(segments: pa.RecordBatch, window: int) -> Columns:
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     starts, stops = edges[::2], edges[1::2] + window - 1
     owner = np.searchsorted(offsets, starts, "right") - 1
-    found = {name: segments[name].take(owner) for name in _RUN_KEY}
-    return found | {"start": starts - offsets[owner], "stop": stops - offsets[owner]}
+    firsts = np.flatnonzero(changes(owner))
+    found = {name: segments[name].take(owner[firsts]) for name in _RUN_KEY}
+    bounds = np.append(firsts, len(owner))
+    return found | {"ranges": _span_lists(starts - offsets[owner], stops - offsets[owner], bounds)}
+
+
+def _span_lists(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
+    return pa.ListArray.from_arrays(offsets, spans)
 
 
 def _cut(texts: pa.Array, covered: pa.Array, whole_characters: bool) -> Columns:
@@ -276,9 +294,7 @@ def _cut(texts: pa.Array, covered: pa.Array, whole_characters: bool) -> Columns:
     kept = np.ones(len(data), bool)
     kept[ranges(starts, stops - starts)] = False
     remaining = binary_array(data[kept], offsets - offsets_of(stops - starts)[span_offsets])
-    ends = [starts - offsets[owner], stops - offsets[owner]]
-    spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
     return {
-        "spans": pa.ListArray.from_arrays(span_offsets, spans),
+        "spans": _span_lists(starts - offsets[owner], stops - offsets[owner], span_offsets),
         "remaining": pc.if_else(texts.is_valid(), remaining, None),
     }
