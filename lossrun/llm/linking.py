@@ -4,7 +4,8 @@ A task compares the members of one bounded *tile* and returns a spanning forest.
 one tile. A large one is cut into blocks that all get the same few pivots, and members that reach
 the pivots' main cluster are thereby connected to each other. Only the others, the *strays*, then
 visit every block. So a group of near copies costs linear work, and no link that connects anything
-is lost.
+is lost. A group with many strays is a *crowd*: those visits would grow with its square, so the
+caller may connect it in another way.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,18 +22,27 @@ from lossrun.sources.scratch import materialize
 
 PIVOTS = 12
 
+# A group is a crowd if its strays fill more blocks than this.
+STRAY_BLOCKS = 4
+
 Comparison = Callable[[pa.RecordBatch], np.ndarray]
 
 # What a member takes along to a tile, and brings back.
 _SEAT = {"group": "long", "node": "long", "load": "double", "blocks": "long"}
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparison,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (node, root), root < node, that connect whatever ``compare`` links within a group.
 
     ``members`` has (group, node, load), where load is the share of a block that a member fills.
     ``compare`` gets the rows of ``payloads`` (node, ...) for a tile, and returns a symmetric
-    boolean matrix. Both tables are read several times.
+    boolean matrix. Both tables are read several times. A node that a group is named after is one
+    of its pivots. ``link_crowds`` gets (group, node) for all members of crowds, and links them.
     """
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -49,7 +59,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison)
     large = materialize(sizes.where("blocks > 1"))
     placed = members.join(large, "group", "left").fillna(1, "blocks")
     is_split, block = F.col("blocks") > 1, _own("blocks")
-    is_pivot = is_split & (F.pmod(F.xxhash64("node", "group"), F.col("size")) < PIVOTS)
+    is_drawn = F.pmod(F.xxhash64("node", "group"), F.col("size")) < PIVOTS
+    is_pivot = is_split & (is_drawn | (F.col("node") == F.col("group")))
     visited = F.explode(F.when(is_pivot, _every("blocks")).otherwise(F.array(block)))
     at_home = is_split & (F.col("visited") == block)
     tile = F.xxhash64("group", "visited")
@@ -57,7 +68,13 @@ def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison)
     links = first.select("node", "root")
 
     parties = materialize(first.where("stray").groupBy("group").agg(_filled().alias("parties")))
-    if not parties.isEmpty():
+    fewest, most = parties.agg(F.min("parties"), F.max("parties")).first()
+    if link_crowds and most and most > STRAY_BLOCKS:
+        is_crowd = F.col("parties") > STRAY_BLOCKS
+        crowds = members.join(parties.where(is_crowd), "group", "left_semi")
+        links = links.unionByName(link_crowds(store(crowds.select("group", "node"))))
+        parties = parties.where(~is_crowd)
+    if fewest and (fewest <= STRAY_BLOCKS or not link_crowds):
         hosting = F.transform(_every("parties"), lambda party: F.xxhash64("group", party, block))
         own_party = _own("parties")
         visiting = F.transform(_every("blocks"), lambda host: F.xxhash64("group", own_party, host))
@@ -68,6 +85,12 @@ def spanning_links(members: DataFrame, payloads: DataFrame, compare: Comparison)
     return links.where("node != root")
 
 
+def link_whole_groups(members: DataFrame) -> DataFrame:
+    """Links (node, root) from each of (group, node) to its group's least, without comparing."""
+    roots = materialize(members.groupBy("group").agg(F.min("node").alias("root")))
+    return members.join(roots, "group").select("node", "root")
+
+
 def _filled() -> Column:
     """Aggregate: how many blocks the members fill. In decimals, any order gives one sum."""
     return F.ceil(F.sum(F.least("load", F.lit(1.0)).cast("decimal(8,6)"))).cast("long")

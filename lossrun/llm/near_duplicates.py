@@ -5,6 +5,9 @@
 3. In each bucket, the collision-corrected estimate joins plausible nodes into neighbourhoods.
 4. In each neighbourhood, links are confirmed on the full sets, and connected into components.
 
+Texts that share a template crowd the same buckets without being near duplicates. Such a crowd stays
+together in step 3, and is divided by its rarest shingles in step 4, which loses no link.
+
 Shingles are compared by 64-bit hash.
 """
 
@@ -20,7 +23,8 @@ from lossrun.llm.arrays import binary_array, changes, factorize, flat_bytes, off
 from lossrun.llm.batches import Columns, annotate, store, unused_name, valid_text
 from lossrun.llm.components import connected_components
 from lossrun.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
-from lossrun.llm.linking import spanning_links
+from lossrun.llm.linking import link_whole_groups, spanning_links
+from lossrun.llm.rare_shingles import possible_links
 from lossrun.llm.words import split_words, window_hashes
 
 # A pair at the threshold misses all bands, or is estimated too low, about once in a million times.
@@ -138,7 +142,8 @@ def _plausible_links(nodes: DataFrame, threshold: float, block_rows: int) -> Dat
     # Joined from storage, a crowded bucket can be split between tasks by adaptive execution.
     members = store(entries.join(store(buckets), "band").select("group", "node").distinct())
     payloads = nodes.select("node", "n_shingles", "registers")
-    return spanning_links(members.withColumn("load", F.lit(1 / block_rows)), payloads, is_plausible)
+    seated = members.withColumn("load", F.lit(1 / block_rows))
+    return spanning_links(seated, payloads, is_plausible, link_whole_groups)
 
 
 def _confirmed_links(
@@ -156,14 +161,36 @@ def _confirmed_links(
         shared, sizes = _intersections(hashes, offsets), np.diff(offsets)
         return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
 
-    ends = F.explode(F.array("node", "root")).alias("node")
-    grouped = neighbourhoods.select(F.col("root").alias("group"), ends).distinct()
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)) / block_rows
-    wanted = grouped.join(nodes.select("node", load.alias("load")), "node")
+    def list_shingles(texts: pa.Array) -> Columns:
+        hashes, offsets = shingle_sets(texts, shingle_words)
+        return {"shingles": pa.ListArray.from_arrays(offsets, hashes.view(np.int64))}
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        crowded = payloads.join(crowds, "node", "left_semi")
+        sets = annotate(crowded, list_shingles, "shingles array<long>", F.col("text")).drop("text")
+        parts = _seated(connected_components(possible_links(sets, percent)), nodes, block_rows)
+        return spanning_links(_named_after_smallest(store(parts)), payloads, is_similar)
+
+    wanted = _seated(neighbourhoods, nodes, block_rows).drop("n_shingles")
     named = texts.withColumnRenamed("doc_id", "node")
     members = store(named.join(wanted.hint("shuffle_hash"), "node"))
     payloads = members.select("node", "text").distinct()
-    return spanning_links(members.drop("text"), payloads, is_similar)
+    return spanning_links(members.drop("text"), payloads, is_similar, link_crowds)
+
+
+def _seated(components: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The members of each component, roots too: (node, group, n_shingles, load)."""
+    ends = F.explode(F.array("node", "root")).alias("node")
+    grouped = components.select(F.col("root").alias("group"), ends).distinct()
+    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)) / block_rows
+    return grouped.join(nodes.select("node", "n_shingles", load.alias("load")), "node")
+
+
+def _named_after_smallest(members: DataFrame) -> DataFrame:
+    """Make each group's smallest set a pivot: adding least to a template, it has the most links."""
+    smallest = F.min(F.struct("n_shingles", "node"))["node"].alias("smallest")
+    named = members.join(store(members.groupBy("group").agg(smallest)), "group")
+    return store(named.select(F.col("smallest").alias("group"), "node", "load"))
 
 
 def _register_rows(registers: pa.Array) -> np.ndarray:

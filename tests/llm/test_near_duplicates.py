@@ -2,14 +2,16 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from lossrun.llm import hyperminhash, queries
+from lossrun.llm import hyperminhash, near_duplicates, queries
 from lossrun.llm.arrays import offsets_of
 from lossrun.llm.components import connected_components
 from lossrun.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from lossrun.llm.rare_shingles import possible_links
 from tests.llm.samples import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -101,6 +103,41 @@ def test_no_link_is_lost_in_groups_of_many_blocks(spark):
     assert by_id(find_near_duplicates(documents(spark, texts), block_rows=16)) == brute_force(texts)
 
 
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_rare_shingles_connect_every_similar_pair(spark, percent):
+    draw = random.Random(percent)
+    families = [range(12 * family, 12 * family + 12) for family in range(400)]
+    sets = [set(draw.sample(each, draw.randint(6, 11))) for each in families for _ in range(3)]
+    rows = table(spark, list(enumerate(map(sorted, sets))), "node long, shingles array<long>")
+    roots = least_reachable(len(sets), possible_links(rows, percent).collect())
+    similar = [
+        roots[i] == roots[j]
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if 100 * len(a & b) >= percent * len(a | b)
+    ]
+    assert similar and all(similar)
+
+
+def test_a_template_connects_only_the_sets_that_add_little_enough_to_it(spark):
+    own_sizes = [5, 25, 26, *[30] * 200]
+    sets = [[*range(90), *range(100 * n, 100 * n + own)] for n, own in enumerate(own_sizes, 1)]
+    rows = table(spark, list(enumerate(sets)), "node long, shingles array<long>")
+    assert possible_links(rows, 75).collect() == [(1, 0)]
+
+
+def test_a_crowd_around_templates_is_divided_and_loses_no_link(spark):
+    draw, texts = random.Random(6), []
+    for template, fewest_words in ((prose(6, 100), 20), (prose(7, 100), 8)):
+        for _ in range(120):
+            own = [f"own{len(texts)}x{n}" for n in range(draw.randint(fewest_words, 60))]
+            texts.append(" ".join([template, *own]))
+    texts += [f"{text} again" for text in texts[::9]]
+    draw.shuffle(texts)
+    with patch.object(near_duplicates, "possible_links", wraps=possible_links) as division:
+        rows = by_id(find_near_duplicates(documents(spark, texts), block_rows=6))
+    assert division.called and rows == brute_force(texts)
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_without_an_id(spark):
     one, other = prose(4, 50), prose(5, 50)
     rows = [(1, one), (1, one), (2, one), (None, one), (None, one), (3, other), (4, None)]
