@@ -26,6 +26,7 @@ from lossrun.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketc
 from lossrun.llm.linking import link_whole_groups, spanning_links
 from lossrun.llm.rare_shingles import possible_links
 from lossrun.llm.words import split_words, window_hashes
+from lossrun.sources.scratch import materialize
 
 # A pair at the threshold misses all bands, or is estimated too low, about once in a million times.
 MISS_CHANCE = 2e-6
@@ -46,7 +47,8 @@ def find_near_duplicates(
 
     A text shorter than a shingle is one shingle, and long texts are used whole. A null text or one
     without words is linked with nothing, and so is a row with a null id, whose component is null.
-    Rows that share an id share a component. Other columns are ignored. No rows give no rows.
+    Other rows that share an id share a component. Further columns are ignored, and no rows give no
+    rows.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must lie between 1 and 100, and shingle_words be positive")
@@ -63,13 +65,12 @@ def find_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     fields = "n_shingles long, digest binary, registers binary"
     sketches = store(annotate(texts, sketch_shingles, fields, F.col("text")).drop("text"))
-    nodes = store(
-        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers"))
-    )
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = linkable.groupBy("digest", "n_shingles")
+    nodes = store(sets.agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers")))
     neighbourhoods = connected_components(_plausible_links(nodes, percent / 100, block_rows))
     links = _confirmed_links(texts, nodes, neighbourhoods, percent, shingle_words, block_rows)
+    links = links.unionByName(_links_by_id(linkable, nodes))
     roots = nodes.select("digest", "node").join(connected_components(links), "node", "left")
 
     doc_id = F.col("doc_id")
@@ -178,6 +179,13 @@ def _confirmed_links(
     return spanning_links(members.drop("text"), payloads, is_similar, link_crowds)
 
 
+def _links_by_id(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links from each repeated id to the nodes of all its texts, which may bear other ids."""
+    repeated = materialize(sketches.groupBy("doc_id").count().where("count > 1"))
+    texts = sketches.join(repeated, "doc_id", "left_semi").join(nodes, "digest")
+    return texts.select(F.col("doc_id").alias("node"), F.col("node").alias("root"))
+
+
 def _seated(components: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
     """The members of each component, roots too: (node, group, n_shingles, load)."""
     ends = F.explode(F.array("node", "root")).alias("node")

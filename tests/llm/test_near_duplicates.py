@@ -145,6 +145,12 @@ def test_dropping_keeps_one_of_repeated_rows_and_all_without_an_id(spark):
     assert [row.doc_id for row in kept] == [None, None, 1, 3, 4] and keeps_clashes(kept)
 
 
+def test_an_id_with_two_texts_joins_the_copies_of_both(spark):
+    one, other = prose(8, 50), prose(9, 50)
+    docs = table(spark, [(3, one), (4, other), (5, one), (5, other)], "doc_id long, text string")
+    assert [row.component_id for row in find_near_duplicates(docs).collect()] == [3] * 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
