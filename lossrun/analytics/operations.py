@@ -18,6 +18,7 @@ from lossrun.operators.lifecycle import STAGES, stage_days
 from lossrun.operators.ranking import top_values
 from lossrun.operators.star import Star
 from lossrun.schemas import HANDLER, SUPPLIER
+from lossrun.sources.scratch import materialize
 from lossrun.sources.sizing import broadcast_if_small
 
 _AGED_RESERVE_SHARE = Measure(
@@ -154,19 +155,18 @@ def largest_aged_reserves(star: Star, count: int = 10, days: int = AGED_DAYS) ->
     """Each handler's aged open claims with the largest reserves; ties share a rank.
 
     The ranking finds at most ``count`` reserve amounts for each handler, and the claims are then
-    matched with those, so that even a great many tied claims never meet in one task.
+    matched with those, so that even a great many tied claims never meet in one task. The aged
+    claims are set aside first, so that the fact is read once.
     """
     described = star.claims_with("handler", "claim_status", "open_status_flag", how="inner")
-    aged = described.where(is_aged(days) & F.isnotnull("reserve_amount"))
+    shown = ["claim_id", "handler", "claim_status", "open_claim_age_days", "reserve_amount"]
+    reserved = described.where(is_aged(days) & F.isnotnull("reserve_amount"))
+    aged = materialize(reserved.select("handler_key", *shown))
     totals = aged.groupBy("handler_key").agg(F.sum("reserve_amount").alias("aged_reserve"))
     leading = top_values(aged, ["handler_key"], "reserve_amount", count, "reserve_rank")
     limits = broadcast_if_small(leading.join(totals, "handler_key"), star.dimension(HANDLER))
     return aged.join(limits, ["handler_key", "reserve_amount"]).select(
-        "claim_id",
-        "handler",
-        "claim_status",
-        "open_claim_age_days",
-        "reserve_amount",
+        *shown,
         "reserve_rank",
         ratio("reserve_amount", "aged_reserve").alias("share_of_aged_reserve"),
     )

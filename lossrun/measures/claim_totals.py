@@ -1,4 +1,4 @@
-"""Totals over claims. Each function gives one row for each level and combination of its keys."""
+"""Totals over claims. Each frame has one row for each level and combination of its keys."""
 
 from collections.abc import Callable, Iterable
 
@@ -65,21 +65,32 @@ def shared_cells(star: Star, keys: Iterable[str], context: Context) -> DataFrame
     They serve any levels over these keys under this context, but not handler or review measures.
     """
     totals = Totals(context, requested={Scope.PRIOR_YEAR: list(CLAIM_SUMS)})
-    return materialize(_cells(star, list(keys), _sums(star, totals), totals))
+    keys = list(keys)
+    return materialize(_cells(star, _summed(star, keys, _sums(star, totals), totals), keys, totals))
 
 
-def pooled_totals(
+def additive_totals(
     star: Star, levels: Levels, totals: Totals, cells: DataFrame | None = None
-) -> DataFrame:
-    """The row's own sums, those of a year earlier and those of all handlers, from one scan.
+) -> list[DataFrame]:
+    """The sums over every scope from one scan: those of running spans in a frame of their own.
 
     Claims are first summed by their integer keys, and only those cells are labelled and copied to
     the levels. Date and handler filters are applied to the cells, since comparisons look past them.
     """
     keys = keys_of(levels)
     sums = _sums(star, totals)
-    cells = with_placeholder(_cells(star, keys, sums, totals) if cells is None else cells)
+    summed = _summed(star, keys, sums, totals)
+    if _spans(totals) and cells is None:
+        summed = materialize(summed)
+    if cells is None:
+        cells = _cells(star, summed, keys, totals)
+    running = [_running_totals(star, summed, levels, totals)] if _spans(totals) else []
+    return [_pooled_totals(with_placeholder(cells), list(sums), levels, totals), *running]
 
+
+def _pooled_totals(cells: DataFrame, sums: list[str], levels: Levels, totals: Totals) -> DataFrame:
+    """The row's own sums, those of a year earlier and those of all handlers."""
+    keys = keys_of(levels)
     is_current, is_chosen = F.col("_years_back") == 0, F.col("_handler_chosen")
     members = {
         Scope.CURRENT: is_current & is_chosen,
@@ -105,7 +116,7 @@ def pooled_totals(
 
 def _sums(star: Star, totals: Totals) -> dict[str, Column]:
     """The additive aggregates that the formulas need, with review counts for each capacity."""
-    names = ["claims", *totals.wanted(CLAIM_SUMS, *POOLED_SCOPES)]
+    names = ["claims", *totals.wanted(CLAIM_SUMS, *Scope)]
     sums = {name: CLAIM_SUMS[name].aggregate() for name in names}
     if review_counts := totals.wanted(REVIEW_COUNTS):
         for capacity, in_queue in report_selections(star, totals.context.capacities).items():
@@ -114,13 +125,18 @@ def _sums(star: Star, totals: Totals) -> dict[str, Column]:
     return sums
 
 
-def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals) -> DataFrame:
-    """The sums by all keys. A cell appears again, a year later, where that comparison is needed."""
+def _spans(totals: Totals) -> dict[Scope, Callable[[Column], Column]]:
+    """The running spans that the formulas need."""
+    return {scope: start for scope, start in SPAN_STARTS.items() if scope in totals.requested}
+
+
+def _summed(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals) -> DataFrame:
+    """The sums by the fact columns behind all keys, and by whatever tells the scopes apart."""
     context = totals.context
     date_attributes = DATE_ATTRIBUTES.keys() & {*keys, *context.filters}
     compares_years = Scope.PRIOR_YEAR in totals.requested
     postponed = {
-        *(DATE_ATTRIBUTES if compares_years else ()),
+        *(DATE_ATTRIBUTES if compares_years or _spans(totals) else ()),
         *(HANDLER_ATTRIBUTES if Scope.ALL_HANDLERS in totals.requested else ()),
     }
     read = [each for name in sums if name in CLAIM_SUMS for each in CLAIM_SUMS[name].attributes]
@@ -136,11 +152,28 @@ def _cells(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals)
         grain["_recurs"] = holds(in_calendar(day, star.calendar) & a_year_later).cast("int")
     if totals.wanted([DISTINCT_HANDLERS], *POOLED_SCOPES):
         grain["_handler_key"] = F.col("handler_key")
-    cells = claims.groupBy(*fact_columns(keys), *named(grain)).agg(
+    if _spans(totals):
+        stretch = _stretch_start(day, star) if date_attributes <= MONTHLY_ATTRIBUTES else day
+        grain["_span_day"] = F.when(in_calendar(day, star.calendar), stretch)
+    return claims.groupBy(*fact_columns(keys), *named(grain)).agg(
         *[aggregate.alias(f"_cell_{name}") for name, aggregate in sums.items()]
     )
 
-    if compares_years:
+
+def _stretch_start(day: Column, star: Star) -> Column:
+    """The last day up to ``day`` on which a span can start that ends with a month or the calendar.
+
+    That is the first of the month, unless the calendar's last twelve months start within it.
+    """
+    start = SPAN_STARTS[Scope.TWELVE_MONTHS](F.lit(star.calendar.as_of))
+    return F.greatest(month_start(day), F.when(start <= day, start))
+
+
+def _cells(star: Star, cells: DataFrame, keys: list[str], totals: Totals) -> DataFrame:
+    """The chosen sums, labelled. Each appears again a year later, if that comparison is needed."""
+    context = totals.context
+    date_attributes = DATE_ATTRIBUTES.keys() & {*keys, *context.filters}
+    if Scope.PRIOR_YEAR in totals.requested:
         cells = cells.withColumn("_years_back", F.explode(F.sequence(F.lit(0), "_recurs")))
         cells = cells.withColumn("_day", F.add_months("_day", F.col("_years_back") * 12))
     else:
@@ -158,12 +191,11 @@ def _date_grain(context: Context, attributes: Iterable[str]) -> Column:
     return month_start(day) if dated <= MONTHLY_ATTRIBUTES else day
 
 
-def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
+def _running_totals(star: Star, summed: DataFrame, levels: Levels, totals: Totals) -> DataFrame:
     """Sums over the to-date and twelve-month spans that end on each row's last chosen day."""
     context = totals.context
     keys = keys_of(levels)
-    starts = {scope: start for scope, start in SPAN_STARTS.items() if scope in totals.requested}
-    names = totals.wanted(CLAIM_SUMS, *starts)
+    starts = _spans(totals)
     dated = [[key for key in level if key in DATE_ATTRIBUTES] for level in levels]
     undated = [[key for key in level if key not in DATE_ATTRIBUTES] for level in levels]
 
@@ -178,23 +210,15 @@ def running_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
     )
     last_day = F.col("_last_day")
     earliest = F.least(last_day, *[start(last_day) for start in starts.values()])
-    spans = periods.withColumn("_day", F.explode(F.sequence(earliest, last_day)))
-
-    read = [attribute for name in names for attribute in CLAIM_SUMS[name].attributes]
-    grain = fact_columns(keys)
-    daily = (
-        context.select(star, star.stored_claims, read, postponed=DATE_ATTRIBUTES)
-        .where(in_calendar(context.date_column, star.calendar))
-        .groupBy(*grain, F.col(context.date_column).alias("_day"))
-        .agg(*[CLAIM_SUMS[name].aggregate().alias(f"_cell_{name}") for name in names])
-    )
+    spans = periods.withColumn("_span_day", F.explode(F.sequence(earliest, last_day)))
+
     aggregates = {
-        total_name(name, scope): sum_where(F.col("_day") >= start(last_day), f"_cell_{name}")
+        total_name(name, scope): sum_where(F.col("_span_day") >= start(last_day), f"_cell_{name}")
         for scope, start in starts.items()
-        for name in totals.wanted(names, scope)
+        for name in totals.wanted(CLAIM_SUMS, scope)
     }
-    described = with_attributes(star, daily, keys_of(undated), "_day")
-    in_spans = spread_over_levels(described, undated).join(spans, ["level", "_day"])
+    described = with_attributes(star, summed.where("_handler_chosen"), keys_of(undated), "_day")
+    in_spans = spread_over_levels(described, undated).join(spans, ["level", "_span_day"])
     return in_spans.groupBy("level", *keys).agg(*named(aggregates))
 
 

@@ -1,7 +1,6 @@
 """Evaluating measures: compute the totals that their formulas use, then apply the formulas."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,10 @@ from pyspark.sql import functions as F
 from lossrun.functions.logic import rows_of
 from lossrun.measures.catalogue import Measure, find_measure
 from lossrun.measures.claim_totals import (
-    POOLED_SCOPES,
-    SPAN_STARTS,
+    additive_totals,
     amount_percentiles,
     day_percentiles,
     policy_counts,
-    pooled_totals,
-    running_totals,
 )
 from lossrun.measures.context import ISSUE_ATTRIBUTES, ROLE_NAME, Context
 from lossrun.measures.issue_totals import issue_totals, raw_row_count
@@ -29,6 +25,7 @@ from lossrun.measures.totals import (
     ISSUE_TYPE_COUNTS,
     RAW_ROWS,
     REVIEW_COUNTS,
+    Scope,
     Totals,
     at_capacity,
     total_name,
@@ -40,7 +37,7 @@ from lossrun.operators.star import Star
 # Measures by name or title. A mapping also says what each result column is called.
 Measures = Iterable[str | Measure] | Mapping[str, str | Measure]
 
-_POOLED_TOTALS = (*CLAIM_SUMS, *REVIEW_COUNTS, DISTINCT_HANDLERS)
+_ADDITIVE_TOTALS = (*CLAIM_SUMS, *REVIEW_COUNTS, DISTINCT_HANDLERS)
 
 
 def subtotal_levels(by: Sequence[str]) -> Levels:
@@ -87,19 +84,16 @@ def _all_totals(star: Star, levels: Levels, totals: Totals, cells: DataFrame | N
     keys = keys_of(levels)
     claim_levels = [[key for key in level if key not in ISSUE_ATTRIBUTES] for level in levels]
     claim_keys = keys_of(claim_levels)
-    pooled = partial(pooled_totals, cells=cells)
     needs = {
-        pooled: totals.wanted(_POOLED_TOTALS, *POOLED_SCOPES),
-        running_totals: totals.wanted(CLAIM_SUMS, *SPAN_STARTS),
         policy_counts: totals.wanted([DISTINCT_POLICIES]),
         day_percentiles: totals.wanted(DAY_PERCENTILES),
         amount_percentiles: totals.wanted(AMOUNT_PERCENTILES),
     }
     needs_issues = totals.wanted([*ISSUE_COUNTS, *ISSUE_TYPE_COUNTS]) or claim_keys != keys
-    if not needs_issues or any(needs.values()):
-        needs[pooled] = ["claims"]
 
     of_claims = [compute(star, claim_levels, totals) for compute, names in needs.items() if names]
+    if of_claims or not needs_issues or totals.wanted(_ADDITIVE_TOTALS, *Scope):
+        of_claims = [*additive_totals(star, claim_levels, totals, cells), *of_claims]
     of_issues = [issue_totals(star, levels, totals)] if needs_issues else []
     if claim_keys == keys or not of_claims:
         return _side_by_side([*of_claims, *of_issues], keys)

@@ -321,6 +321,15 @@ def test_a_calendar_that_ends_mid_month_is_compared_with_the_same_days(spark):
     assert by_month == {"2024-03": 0, "2025-03": 1}
 
 
+def test_twelve_months_start_mid_month_if_the_calendar_ends_so(spark):
+    days = ["2024-02-29", "2024-03-15", "2024-03-16", "2025-02-28", "2025-03-15", "2025-03-16"]
+    claims = [claim(number, loss_date=day) for number, day in enumerate(days)]
+    star = star_of(spark, claims, calendar=Calendar(date(2024, 1, 1), date(2025, 3, 15)))
+    result = summarize(star, {"rolling": "Rolling 12M Claims"}, [["year_month"]])
+    by_month = by_key(result, "year_month", "rolling")
+    assert (by_month["2025-01"], by_month["2025-02"], by_month["2025-03"]) == (3, 3, 3)
+
+
 def test_a_handler_filter_leaves_the_baseline_alone(spark):
     star = star_of(spark, [claim(number, handler_key=1 if number else 2) for number in range(10)])
     context = Context({"handler": ["Desk 1"]})

@@ -47,6 +47,19 @@ def test_a_report_reads_few_columns_of_the_fact_once(spark, sample_folder, job):
     assert int(re.search(r"Output \[(\d+)\]", scan)[1]) <= 12
 
 
+def test_current_earlier_and_running_sums_share_one_scan(awkward_star):
+    measures = ["Total Claims", "Claims PY", "Incurred YTD", "Rolling 12M Claims"]
+    with written_frames() as frames:
+        frames.append(summarize(awkward_star, measures, [["calendar_year", "region"]]))
+    assert sum(len(fact_scans(each)) for each in frames) == 1
+
+
+def test_the_reserve_worklist_reads_the_fact_once(spark, sample_folder):
+    with written_frames() as frames:
+        frames.append(plans.aged_reserve_worklist(spark, sample_folder))
+    assert sum(len(fact_scans(each)) for each in frames) == 1
+
+
 def test_day_percentiles_cost_one_more_narrow_scan(spark, sample_folder):
     scans = fact_scans(plans.report_claims_operations(spark, sample_folder))
     assert sorted(int(re.search(r"Output \[(\d+)\]", scan)[1]) for scan in scans) == [4, 6]
