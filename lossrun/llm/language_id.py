@@ -1,73 +1,40 @@
 """Language identification with one interpolated Kneser-Ney character model for each language.
 
-Spark counts the n-grams of all labelled texts and derives continuation counts and discounts. Each
-model is then two sorted arrays of hashes with a weight for each, searched by bisection. A text
-takes the language that needs the fewest bits per character, and is rejected if that is still too
-many.
-
-Models see lower-case letters and marks; any run of other characters is one space.
+A text takes the language that needs the fewest bits per character, and is rejected if that is still
+more than the language's limit, which is calibrated on texts that the models haven't seen.
 """
 
 import math
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import code_points, factorize, map_characters, mix, offsets_of, ranges, sums
-from lossrun.llm.batches import Columns, annotate, map_batches, slices, store, valid_text
-from lossrun.llm.words import window_hashes
-from lossrun.sources.scratch import materialize
-from lossrun.sources.sizing import broadcast_if_small
+from lossrun.llm.batches import unused_name, valid_text
+from lossrun.llm.kneser_ney import CharacterModels, Language, fit_models, with_cross_entropies
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 10
 
-_SPACE = ord(" ")
-_CHARACTERS = 0x110000
-_GRAMS_PER_TASK = 1 << 19
-_SLICE_BYTES = 1 << 19
-
-# Counts over all texts, and over those that aren't withheld for calibration.
-_COUNTS = ("n", "n_fit")
-
-
-class HashArray(NamedTuple):
-    """Weights by hash, sorted for binary search."""
-
-    hashes: np.ndarray
-    weights: np.ndarray
 
-    def find(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        """The weight of each hash, or ``default`` for one that is absent."""
-        places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.weights[places], default)
+class Calibration(NamedTuple):
+    """The bits a character that a language's texts typically need, and the most that they may."""
 
-
-class Language(NamedTuple):
-    """One language: P(gram) = direct[gram] + backoff[context] * P(gram[1:]).
-
-    A text that needs over ``limit`` bits a character is rejected; ``typical`` is the usual need.
-    """
-
-    name: str
-    direct: HashArray
-    backoff: HashArray
     typical: float
     limit: float
 
 
 class LanguageModels(NamedTuple):
-    """The languages in order of name, and the length of their longest n-grams."""
+    """The character models, and a calibration for each of their languages."""
+
+    characters: CharacterModels
+    calibrations: Sequence[Calibration]
 
-    languages: Sequence[Language]
-    order: int
+    @property
+    def languages(self) -> Sequence[Language]:
+        """The languages in order of name."""
+        return self.characters.languages
 
 
 def fit_languages(
@@ -75,32 +42,22 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from every row with a ``lang`` and a ``text`` that has a letter; repeated rows count.
 
-    The models keep the ``max_grams`` n-grams that matter most to their languages, which bounds what
-    tasks are sent; the weight of the others goes to the lower orders.
+    Every n-gram is kept. ``max_grams`` bounds how many of them tasks are sent, and changes no
+    result: the others stay in a table, which lasts as long as the application.
 
     Limits are calibrated on a tenth of the texts, with models that haven't seen them. A language's
     limit rejects at most ``false_rejections`` of its own texts, and is at least halfway from their
-    median to what the best other language needs for them, as an unknown language would.
+    median to what the best other language needs for them, as an unknown language would. A language
+    without such texts gets a limit guessed from its alphabet.
     """
-    if order < 2:
-        raise ValueError("order must be at least 2")
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         valid_text().alias("text"),
         (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("withheld"),
     )
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _count_grams(batches, order)
-
-    partial = map_batches(labelled, count_grams, "lang string, gram string, n long, n_fit long")
-    totals = (F.sum(name).alias(name) for name in _COUNTS)
-    counts = store(partial.groupBy("lang", "gram").agg(*totals))
-    weights = _weigh_grams(counts, order, max_grams)
-    final, trial = (_models(weights, name, order) for name in _COUNTS)
-    limits = _calibrate(labelled.where("withheld"), trial, false_rejections)
-    calibrated = [each._replace(**limits.get(each.name, {})) for each in final.languages]
-    return LanguageModels(calibrated, order)
+    final, trial = fit_models(labelled, order, max_grams)
+    measured = _calibrate(labelled.where("withheld"), trial, false_rejections)
+    return LanguageModels(final, [measured.get(one.name, _guess(one)) for one in final.languages])
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -112,189 +69,43 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     ``und`` but only those are rejected. Repeated rows agree, and other columns pass through unless
     named like an added one. No rows give no rows.
     """
-    names = pa.array([*(language.name for language in models.languages), UNDETERMINED])
-    limits = np.array([language.limit for language in models.languages])
-    spreads = np.array([max(each.limit - each.typical, 0.1) / 4 for each in models.languages])
-
-    def choose_language(texts: pa.Array) -> Columns:
-        entropies, has_letter = _cross_entropies(texts, models)
-        decided = has_letter & bool(models.languages)
-        choice, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        lowest = entropies.min(axis=1, initial=np.inf)
-        rejected = ~has_letter
-        if decided.any():
-            choice[decided] = best = entropies[decided].argmin(axis=1)
-            score[decided] = (1 + np.tanh((limits[best] - lowest[decided]) / spreads[best] / 2)) / 2
-            rejected[decided] = lowest[decided] > limits[best]
-        return {
-            "lang_pred": names.take(choice),
-            "score": score,
-            "rejected": rejected,
-            "cross_entropy": pa.array(lowest, mask=~decided),
-        }
-
-    fields = "lang_pred string, score double, rejected boolean, cross_entropy double"
-    return annotate(docs, choose_language, fields, valid_text(), slice_bytes=_SLICE_BYTES)
-
-
-def _weigh_grams(counts: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """The direct weights, by both counts, of the n-grams of all lengths that matter most.
-
-    A shorter n-gram counts the different characters that it follows.
-    """
-    tails = F.array(*[F.substring("gram", start, order) for start in range(1, order)])
-    seen = counts.withColumn("gram", F.explode(tails)).groupBy("lang", "gram")
-    shorter = (
-        seen.agg(*[F.max(name).alias(name) for name in _COUNTS])
-        .groupBy("lang", F.substring("gram", 2, order).alias("gram"))
-        .agg(*[F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS])
-    )
-    grams = counts.unionByName(materialize(shorter)).withColumn("level", F.length("gram"))
+    entropies = unused_name(docs, "entropies")
+    lowest = F.array_min(entropies)
+    best = F.array_position(entropies, lowest).cast("int") - 1
 
-    def discount(name: str) -> Column:
-        once, twice = (F.count_if(F.col(name) == times) + 1 for times in (1, 2))
-        return (once / (once + 2 * twice)).alias(f"{name}_discount")
+    def of_best(values: list, kind: str = "double") -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), best)
 
-    def weight(name: str) -> Column:
-        context = W.partitionBy("lang", F.substring("gram", 1, F.col("level") - 1))
-        discounted = F.when(F.col(name) > 0, F.col(name) - F.col(f"{name}_discount"))
-        return F.try_divide(discounted, F.sum(name).over(context)).alias(name)
+    name = of_best([language.name for language in models.languages], "string")
+    limit = of_best([each.limit for each in models.calibrations])
+    spread = of_best([max(each.limit - each.typical, 0.1) / 4 for each in models.calibrations])
+    verdict = {
+        "lang_pred": F.coalesce(name, F.lit(UNDETERMINED)),
+        "score": F.coalesce((1 + F.tanh((limit - lowest) / spread / 2)) / 2, F.lit(0.0)),
+        "rejected": F.coalesce(lowest > limit, F.isnull(entropies)),
+        "cross_entropy": lowest,
+    }
+    scored = with_cross_entropies(docs, models.characters, entropies)
+    return scored.withColumns(verdict).drop(entropies)
 
-    levels = grams.groupBy("lang", "level").agg(F.sum("n").alias("total"), *map(discount, _COUNTS))
-    weighted = grams.join(broadcast_if_small(materialize(levels)), ["lang", "level"]).select(
-        "lang", "gram", (F.col("n") / F.col("total")).alias("share"), *map(weight, _COUNTS)
-    )
-    return weighted.orderBy(F.desc("share"), "lang", "gram").limit(max_grams).toArrow()
 
-
-def _models(weights: pa.Table, count: str, order: int) -> LanguageModels:
-    """The models by one of the counts, with limits guessed from their alphabets."""
-    grams = weights.filter(weights[count].is_valid()).rename_columns({count: "weight"})
-    names = sorted(grams["lang"].unique().to_pylist())
-    languages = [_language(name, grams.filter(pc.field("lang") == name)) for name in names]
-    return LanguageModels(languages, order)
-
-
-def _language(name: str, grams: pa.Table) -> Language:
-    points, offsets = code_points(grams["gram"].combine_chunks())
-    lengths, weights = np.diff(offsets), grams["weight"].to_numpy()
-    hashes, contexts = np.empty((2, len(lengths)), np.uint64)
-    for length in np.unique(lengths):
-        level = np.flatnonzero(lengths == length)
-        characters = points[offsets[level, None] + np.arange(length)]
-        hashes[level], contexts[level] = _hash_rows(characters), _hash_rows(characters[:, :-1])
-    by_hash = np.argsort(hashes)
-    direct = HashArray(hashes[by_hash], weights[by_hash])
-    contexts, context_of = np.unique(contexts, return_inverse=True)
-    backoff = HashArray(contexts, 1 - np.bincount(context_of, weights))
-    guess = math.log2(np.count_nonzero(lengths == 1) + 1)
-    return Language(name, direct, backoff, guess / 2, guess + 1)
+def _guess(language: Language) -> Calibration:
+    uniform = math.log2(language.alphabet + 1)
+    return Calibration(uniform / 2, uniform + 1)
 
 
 def _calibrate(
-    withheld: DataFrame, models: LanguageModels, false_rejections: float
-) -> dict[str, dict[str, float]]:
+    withheld: DataFrame, models: CharacterModels, false_rejections: float
+) -> dict[str, Calibration]:
     """Each language's typical cross-entropy and limit, from counts by hundredth of a bit."""
-    names = np.array([language.name for language in models.languages], object)
-
-    def compare_languages(texts: pa.Array, langs: pa.Array) -> Columns:
-        entropies, has_letter = _cross_entropies(texts, models)
-        is_own = np.asarray(langs)[:, None] == names
-        lowest = {
-            side: entropies.min(axis=1, initial=np.inf, where=among & has_letter[:, None])
-            for side, among in (("own", is_own), ("rival", ~is_own))
-        }
-        return {side: pa.array(bits, mask=np.isinf(bits)) for side, bits in lowest.items()}
-
-    fields = "own double, rival double"
-    inputs = F.col("text"), F.col("lang")
-    scored = annotate(withheld, compare_languages, fields, *inputs, slice_bytes=_SLICE_BYTES)
-    own, rival = (F.ceil(F.col(side) * 100) / 100 for side in ("own", "rival"))
+    names = F.lit([language.name for language in models.languages]).cast("array<string>")
+    place = F.array_position(names, F.col("lang")).cast("int") - 1
+    others = F.filter("entropies", lambda _, other: other != place)
+    sides = F.get("entropies", place), F.array_min(others)
+    own, rival = (F.ceil(bits * 100) / 100 for bits in sides)
     halfway = F.coalesce((F.median(own) + F.median(rival)) / 2, F.median(own) * 2)
-    limits = scored.where(own.isNotNull()).groupBy("lang").agg(
+    scored = with_cross_entropies(withheld, models, "entropies").where(own.isNotNull())
+    limits = scored.groupBy("lang").agg(
         F.median(own), F.greatest(F.percentile(own, 1 - false_rejections), halfway)
     )
-    return {name: {"typical": typical, "limit": limit} for name, typical, limit in limits.collect()}
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
-    """Count a task's n-grams by language, with and without the withheld texts."""
-    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-    def release() -> Iterator[Columns]:
-        while held:
-            lang, (grams, counts) = held.popitem()
-            yield {
-                "lang": pa.repeat(lang, len(grams)),
-                "gram": np.ascontiguousarray(grams, "<i4").view(f"<U{order}").ravel(),
-                "n": counts[0].astype(np.int64),
-                "n_fit": counts[1].astype(np.int64),
-            }
-
-    for batch in batches:
-        for lang in batch["lang"].unique().to_pylist():
-            docs = batch.filter(pc.equal(batch["lang"], lang))
-            tallies = [held[lang]] if lang in held else []
-            for part in slices(docs["text"], _SLICE_BYTES):
-                grams, numbers, offsets, _ = _distinct_grams(docs["text"][part], order)
-                fitted = np.repeat(~np.asarray(docs["withheld"][part]), np.diff(offsets))
-                tallies.append((grams, [np.bincount(numbers), np.bincount(numbers, fitted)]))
-            grams = np.concatenate([grams for grams, _ in tallies])
-            counts = np.concatenate([counts for _, counts in tallies], axis=1)
-            numbers, places = factorize(_hash_rows(grams))
-            held[lang] = grams[places], np.array([np.bincount(numbers, row) for row in counts])
-        if sum(len(grams) for grams, _ in held.values()) > _GRAMS_PER_TASK:
-            yield from release()
-    yield from release()
-
-
-def _cross_entropies(texts: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
-    """Bits a character by text and language, and whether each text has a letter."""
-    grams, numbers, offsets, has_letter = _distinct_grams(texts, models.order)
-    levels = [
-        [np.unique(_hash_rows(part), return_inverse=True) for part in (tail, tail[:, :-1])]
-        for tail in (grams[:, -length:] for length in range(1, models.order + 1))
-    ]
-    bits = np.empty((len(texts), len(models.languages)))
-    for column, language in enumerate(models.languages):
-        chance = np.full(len(grams), 1 / _CHARACTERS)
-        for (hashes, hash_of), (contexts, context_of) in levels:
-            chance *= language.backoff.find(contexts, 1.0)[context_of]
-            chance += language.direct.find(hashes, 0.0)[hash_of]
-        bits[:, column] = sums(-np.log2(chance).take(numbers), offsets)
-    return bits / np.maximum(np.diff(offsets), 1)[:, None], has_letter
-
-
-def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
-    """The distinct n-grams, each text's as numbers with offsets, and which texts have a letter.
-
-    A text has one n-gram for each character, being led by spaces; without a letter it has none.
-    """
-    points, offsets = code_points(texts)
-    folded = map_characters(points, _fold_character)
-    has_letter = sums(folded > _SPACE, offsets) > 0
-    repeats_space = folded == _SPACE
-    leads = offsets[:-1][np.diff(offsets) > 0]
-    after_space = np.roll(repeats_space, 1)
-    after_space[leads] = True
-    kept = ~(repeats_space & after_space) & np.repeat(has_letter, np.diff(offsets))
-    lengths = sums(kept, offsets)
-    offsets = offsets_of(lengths)
-    padded = np.insert(np.abs(folded[kept]), np.repeat(offsets[:-1], order - 1), _SPACE)
-    starts = ranges(offsets[:-1] + np.arange(len(texts)) * (order - 1), lengths)
-    numbers, places = factorize(window_hashes(padded, order).take(starts))
-    return padded[starts[places, None] + np.arange(order)], numbers, offsets, has_letter
-
-
-def _fold_character(character: str) -> int:
-    """A letter in lower case, a combining mark negated, and a space for anything else."""
-    if character.isalpha():
-        return ord(character.lower()[0])
-    return -ord(character) if unicodedata.category(character)[0] == "M" else _SPACE
-
-
-def _hash_rows(characters: np.ndarray) -> np.ndarray:
-    hashes = np.full(len(characters), 1 << 32, np.uint64)
-    for column in characters.T:
-        hashes = mix(hashes + column.astype(np.uint64))
-    return hashes
+    return {name: Calibration(typical, limit) for name, typical, limit in limits.collect()}

@@ -31,16 +31,22 @@ def kneser_ney(counts, gram):
 
 
 @pytest.fixture(scope="module")
-def models(spark):
+def training(spark):
     rows = [(prose(seed, 60, lang), lang) for seed in range(60) for lang in ("aa", "bb")]
     odd = [(None, "aa"), ("", "zz"), (prose(1, 60, "cc"), None), rows[0]]
-    return fit_languages(with_clashes(table(spark, rows + odd, FIELDS), "gram", "n"))
+    return with_clashes(table(spark, rows + odd, FIELDS), "gram", "n")
 
 
-def test_cross_entropy_matches_the_definition_and_ties_go_by_name(spark):
+@pytest.fixture(scope="module")
+def models(training):
+    return fit_languages(training)
+
+
+@pytest.mark.parametrize("max_grams", [500_000, 0], ids=["in arrays", "in the table"])
+def test_cross_entropy_matches_the_definition_and_ties_go_by_name(spark, max_grams):
     known = [prose(seed, 30) for seed in range(4)]
     rows = [(text, lang) for text in known for lang in "yx"]
-    twins = fit_languages(table(spark, rows, FIELDS), order=3)
+    twins = fit_languages(table(spark, rows, FIELDS), order=3, max_grams=max_grams)
     counts = Counter(gram for text in known for gram in grams_of(text))
     for row in identify_language(documents(spark, [prose(9, 15), " Zq, KAlo!"]), twins).collect():
         bits = [-math.log2(kneser_ney(counts, gram)) for gram in grams_of(row.text)]
@@ -67,11 +73,18 @@ def test_odd_rows_have_their_defined_results(spark, models):
     assert rows[-1].lang_pred == "bb"
 
 
-def test_pruned_models_stay_within_their_bound_and_still_tell_languages_apart(spark):
-    rows = [(prose(seed, 60, lang), lang) for seed in range(10) for lang in ("aa", "bb")]
-    small = fit_languages(table(spark, rows, FIELDS), max_grams=200)
-    assert sum(len(language.direct.hashes) for language in small.languages) == 200
-    assert identify_language(table(spark, rows, FIELDS), small).where("lang != lang_pred").isEmpty()
+def test_models_beyond_the_bound_of_a_task_give_the_same_results(spark, training, models):
+    divided = fit_languages(training, max_grams=600)
+    sent, whole = (sum(len(one.direct.hashes) for one in m.languages) for m in (divided, models))
+    assert 500 < sent <= 600 < whole == divided.characters.stored.count()
+    assert divided.calibrations == models.calibrations
+
+    texts = [*ODD_TEXTS, *(prose(99, 400, lang) for lang in ("aa", "bb", "cc", "aa"))]
+    docs = with_clashes(documents(spark, texts), "number", "more", "entropies", "gram", "n")
+    rows, expected = (by_id(identify_language(docs, each)) for each in (divided, models))
+    assert [row.asDict() for row in rows] == [pytest.approx(row.asDict()) for row in expected]
+    assert rows[0].__fields__ == expected[0].__fields__ and rows[0].entropies == "entropies"
+    assert identify_language(documents(spark, []), divided).collect() == []
 
 
 def test_nothing_learned_rejects_only_texts_without_letters(spark, models):
