@@ -6,7 +6,8 @@ comes if a hash of the seed, the document and the candidate's place falls under
 seed gives another segmentation, while a retried task repeats its own.
 
 No piece reaches into the next word, so the agendas of all short words advance together as columns
-of a matrix. A long word has a heap.
+of a matrix. A long word, such as a line of a script without spaces, is cut between characters that
+are neighbours in no piece. Only a part that is still long has a heap.
 """
 
 import heapq
@@ -67,11 +68,17 @@ class PieceModel:
         }
         self.pairs = pd.Index(np.array([*merges], np.int64))
         self.products = np.array([*merges.values(), _UNKNOWN], np.int32)
+        neighbours = {ord(a) << 32 | ord(b) for text in self.ids for a, b in zip(text, text[1:])}
+        self.neighbours = pd.Index(np.array([*neighbours], np.int64))
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of symbols forms, or a negative number."""
         return self.products.take(self.pairs.get_indexer(left.astype(np.int64) << 32 | right))
 
+    def never_joins(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of code points stands side by side in no piece."""
+        return self.neighbours.get_indexer(left.astype(np.int64) << 32 | right) < 0
+
 
 def encode_pieces(
     docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0
@@ -95,7 +102,7 @@ def encode_pieces(
         merger = _Merger(model, points, mix(ranges(keys.to_numpy(), np.diff(offsets))), dropout)
         opens_word = (points == _SPACE) & (np.roll(points, 1) != _SPACE)
         opens_word[offsets[:-1][filled]] = True
-        merger.merge_words(np.append(np.flatnonzero(opens_word), len(points)))
+        merger.merge_words(_cut_long_words(model, points, np.append(opens_word, True)))
         ids, id_offsets = _spell_unknown(model, merger.symbols, points, offsets)
         return {
             "ids": pa.ListArray.from_arrays(id_offsets, ids, mask=texts.is_null()),
@@ -127,6 +134,15 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return annotate(rows, decode, "decoded string", F.col("ids"), slice_bytes=None)
 
 
+def _cut_long_words(model: PieceModel, points: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The offsets of the words that ``opens`` marks, with long ones cut where no merge crosses."""
+    offsets = np.flatnonzero(opens)
+    long_words = np.flatnonzero(np.diff(offsets) > _WIDTHS[-1])
+    inner = ranges(offsets[long_words] + 1, np.diff(offsets)[long_words] - 1)
+    cuts = inner[model.never_joins(points[inner - 1], points[inner])]
+    return np.insert(offsets, np.searchsorted(offsets, cuts), cuts)
+
+
 class _Merger:
     """The symbols of a slice. A merge replaces its left symbol and absorbs the right one."""
 

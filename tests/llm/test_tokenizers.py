@@ -1,5 +1,6 @@
 """Merge dropout, word-piece counts and the word encoder, against the public tokenizers."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,16 @@ from lossrun.llm.byte_pairs import WordEncoder, read_definition
 from lossrun.llm.merge_dropout import PieceModel, decode_pieces, encode_pieces
 from lossrun.llm.token_counts import LongestMatchAutomaton, count_tokens, read_word_pieces
 from lossrun.llm.vocabularies import tokenizer_file
-from tests.llm.samples import ODD_TEXTS, by_id, documents, keeps_clashes, prose, table, with_clashes
+from tests.llm.samples import (
+    ODD_TEXTS,
+    SYLLABLES,
+    by_id,
+    documents,
+    keeps_clashes,
+    prose,
+    table,
+    with_clashes,
+)
 
 TEXTS = [*ODD_TEXTS, prose(1, 300), prose(2, 300, "bb").replace(" ", ""), " " * 90 + "indented"]
 
@@ -78,6 +88,15 @@ def test_the_heap_and_the_matrix_skip_the_same_merges(spark, model, monkeypatch)
     assert by_id(encode_pieces(docs, model, 0.3)) == expected
 
 
+def test_cutting_long_words_changes_no_segmentation(spark, model, library, monkeypatch):
+    texts = ["漢字かな交じり文2024年" * 200, *("".join(prose(5, 400, n).split()) for n in SYLLABLES)]
+    docs = documents(spark, texts)
+    assert [row.ids for row in by_id(encode_pieces(docs, model, 0))] == library.encode(texts)
+    expected = by_id(encode_pieces(docs, model, 0.3))
+    monkeypatch.setattr(merge_dropout, "_cut_long_words", lambda *given: np.flatnonzero(given[-1]))
+    assert by_id(encode_pieces(docs, model, 0.3)) == expected
+
+
 def test_ids_that_spell_nothing_are_passed_over(spark, model, library):
     ids = [1, *library.encode("word"), None, -5, 10**6, library.piece_to_id("<0xFF>"), 2]
     assert decode_pieces(table(spark, [(ids,)], "ids array<int>"), model).first().decoded == "word�"
