@@ -22,18 +22,29 @@ from lossrun.sources.tables import constant_table
 # The matrix, and the table of lanes that is about as large, are broadcast.
 MAX_MATRIX_CELLS = 1 << 22
 
+ROWS_PER_PARTITION = 100_000
+MIN_PARTITIONS = 1024
+
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int = 16, seed: int = 0, key: str = "doc_id", partitions: int = 1024
+    rows: DataFrame,
+    shards: int = 16,
+    seed: int = 0,
+    key: str = "doc_id",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, each row's place in it from 0. Counts are at most one apart.
 
     Rows start in one of ``partitions`` by the hash of ``key``. A shard is permuted in lanes, so
-    that neither step gives a task over about ``1 / partitions`` of the rows at once; raise it with
-    the data. Equal texts are ordinary rows, and texts are never inspected. Rows with a null or
-    repeated key each get a place, in the order of their other columns' hash. All columns pass
-    through unless named like an added one. No rows give no rows.
+    that neither step gives a task over about ``1 / partitions`` of the rows at once. By default
+    their number grows with the rows, as ``partitions_for`` says.
+
+    Equal texts are ordinary rows, and texts are never inspected. Rows with a null or repeated key
+    each get a place, in the order of their other columns' hash. All columns pass through unless
+    named like an added one. No rows give no rows.
     """
+    if partitions is None:
+        partitions = partitions_for(rows.count(), shards)
     if min(shards, partitions) < 1 or shards * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards times partitions must lie between 1 and {MAX_MATRIX_CELLS}")
     lanes = math.ceil(partitions / shards)
@@ -80,6 +91,12 @@ def shuffle_into_shards(
     )
 
 
+def partitions_for(count: int, shards: int) -> int:
+    """One partition for each ``ROWS_PER_PARTITION`` rows; larger ones once the matrix is full."""
+    wanted = max(math.ceil(count / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    return min(wanted, MAX_MATRIX_CELLS // max(shards, 1))
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Store shuffled rows in a new folder with a subfolder for each shard, files in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.llm import queries
+from lossrun.llm import queries, sharding
 from lossrun.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.samples import ODD_TEXTS, by_id, documents, keeps_clashes, table, with_clashes
 
@@ -45,6 +45,16 @@ def test_the_order_is_random_but_fixed_by_the_seed(spark):
     assert together == pytest.approx(1 / 4, abs=0.03)
 
 
+def test_partitions_grow_with_the_rows_as_far_as_the_matrix_allows(spark, monkeypatch):
+    counts = [sharding.partitions_for(rows, 16) for rows in (0, 10**10, 10**13)]
+    assert counts == [1024, 100_000, sharding.MAX_MATRIX_CELLS // 16]
+    monkeypatch.setattr(sharding, "ROWS_PER_PARTITION", 2)
+    docs = spark.range(3001).toDF("doc_id")
+    rows = by_id(shuffle_into_shards(docs, 4))
+    assert_exact(rows, 4)
+    assert rows == by_id(shuffle_into_shards(docs, 4, partitions=1501))
+
+
 def test_odd_rows_each_get_a_place_and_can_be_stored(spark, tmp_path):
     given = [*enumerate([*ODD_TEXTS, "long " * 10**5]), (3, "one"), (3, "two"), (None, "no id")]
     docs = with_clashes(table(spark, given, "doc_id long, text string"), "slot")
