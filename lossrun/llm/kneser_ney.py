@@ -29,6 +29,7 @@ from lossrun.sources.sizing import broadcast_if_small
 _SPACE = ord(" ")
 _GRAMS_PER_TASK = 1 << 19
 _SLICE_BYTES = 1 << 19
+_GRADES_PER_DOUBLING = 32
 
 # Counts over all texts, and over those that aren't withheld.
 _COUNTS = ("n", "n_fit")
@@ -99,17 +100,15 @@ def fit_models(
     totals = (F.sum(name).alias(name) for name in _COUNTS)
     grams = _with_shorter_grams(store(partial.groupBy("lang", "gram").agg(*totals)), order)
     levels = materialize(_describe_levels(grams))
-    alphabets = sorted(levels.where("level = 1").collect())
+    figures = sorted(levels.collect())
     weights = _weigh_grams(grams, levels)
 
-    head = weights.orderBy(F.desc("use"), "context").limit(max_grams + 1).toArrow()
-    held = stored = None
-    if len(head) > max_grams:
-        head = head.filter(pc.not_equal(head["context"], head["context"][-1]))
-        held, stored = HashArray.of(head["context"], np.ones(len(head))), store(weights)
+    stored = store(weights) if sum(row.n_grams for row in figures) > max_grams else None
+    head = (weights if stored is None else _most_used(stored, max_grams)).drop("use").toArrow()
+    held = None if stored is None else HashArray.of(head["context"], np.ones(len(head)))
 
     def by_count(count: str) -> CharacterModels:
-        sizes = {row.lang: row[f"{count}_grams"] for row in alphabets}
+        sizes = {row.lang: row[f"{count}_grams"] for row in figures if row.level == 1}
         languages = [_language(head, count, name, size) for name, size in sizes.items() if size]
         table = stored and stored.select("lang", "gram", "context", f"{count}.*").dropna()
         return CharacterModels(languages, order, held, table)
@@ -175,6 +174,16 @@ def _weigh_grams(grams: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
+def _most_used(weights: DataFrame, max_grams: int) -> DataFrame:
+    """The rows of the most used contexts that fit. A logarithmic histogram finds the cutoff."""
+    grade = F.floor(F.log2("use") * _GRADES_PER_DOUBLING)
+    for too_rare, grams in sorted(weights.groupBy(grade).count().collect(), reverse=True):
+        max_grams -= grams
+        if max_grams < 0:
+            return weights.where(grade > too_rare)
+    return weights
+
+
 def _language(weights: pa.Table, count: str, name: str, alphabet: int) -> Language:
     own = weights.filter((pc.field("lang") == name) & pc.field(count).is_valid()).flatten()
     direct = HashArray.of(own["gram"], own[f"{count}.direct"].to_numpy())
