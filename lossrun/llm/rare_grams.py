@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.batches import store, unused_name
+from lossrun.sources.sizing import broadcast_if_small
 
 # Below the shortest n-grams, every Unicode code point is equally likely.
 CHARACTERS = 0x110000
 
+# Bits are added up as whole numbers of these units, so any order of the rows gives one sum.
+_UNITS_PER_BIT = 1 << 24
+
 
 def add_rare_bits(
     rows: DataFrame, score: str, weights: DataFrame, languages: Sequence[str], order: int
@@ -23,24 +27,28 @@ def add_rare_bits(
 
     ``weights`` has (lang, gram, context, direct, backoff), and ``bits`` follows ``languages``.
     """
-    number, more = unused_name(rows, "number"), unused_name(rows, "more")
-    numbered = store(rows.withColumn(number, F.monotonically_increasing_id()))
-    uses = numbered.select(number, F.inline(F.col(score)["rare"]))
-    chances = store(_chances(store(uses.select("gram").distinct()), weights, languages, order))
+    number, rare, more = (unused_name(rows, wish) for wish in ("number", "rare", "more"))
+    apart = {
+        number: F.monotonically_increasing_id(),
+        rare: F.col(score)["rare"],
+        score: F.col(score).dropFields("rare"),
+    }
+    numbered = store(rows.withColumns(apart))
+    uses = numbered.select(number, F.inline(rare))
+    chances = _chances(store(uses.select("gram").distinct()), weights, languages, order)
+    units = F.transform("chances", lambda p: F.rint(-F.log2(p) * _UNITS_PER_BIT).cast("long"))
+    costs = store(chances.select("gram", units.alias("units")))
 
     def total_bits(place: int) -> Column:
-        """In decimals, any order of the rows gives one sum."""
-        bits = -F.col("n") * F.log2(F.col("chances")[place])
-        return F.sum(bits.cast("decimal(24,12)")).cast("double")
+        return F.sum(F.col("n") * F.col("units")[place]) / _UNITS_PER_BIT
 
     def with_more(bits: Column, place: Column) -> Column:
         return bits + F.coalesce(F.col(more)[place], F.lit(0.0))
 
     totals = F.array(*map(total_bits, range(len(languages)))).alias(more)
-    by_row = uses.join(chances, "gram").groupBy(number).agg(totals)
+    by_row = uses.join(broadcast_if_small(costs), "gram").groupBy(number).agg(totals)
     whole = F.col(score).withField("bits", F.transform(F.col(score)["bits"], with_more))
-    slim = numbered.withColumn(score, F.col(score).dropFields("rare"))
-    return slim.join(by_row, number, "left").withColumn(score, whole).drop(number, more)
+    return numbered.join(by_row, number, "left").withColumn(score, whole).drop(number, rare, more)
 
 
 def _chances(
