@@ -2,8 +2,10 @@
 
 import logging
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from lossrun.sources import files
 
 log = logging.getLogger(__name__)
 
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -36,13 +40,23 @@ def _intermediates_folder(spark: SparkSession) -> str:
     return files.make_session_folder(spark, f"{shared_folder(spark)}/intermediates")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, and read from there.
 
     The table outlives any executor, later readers prune its columns, and Spark knows its true size
-    when it chooses a join. It is removed when the application ends.
+    when it chooses a join. It is removed by ``discard``, or else when the application ends.
     """
     spark = rows.sparkSession
     path = f"{_intermediates_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for stored in tables:
+        files.remove_own_folder(stored.sparkSession, _stored_at.pop(stored))
