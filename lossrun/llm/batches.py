@@ -35,13 +35,13 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and free the shuffles that led to it.
 
     Spark drops a shuffle's files only once the plan that owned it is garbage collected. Without a
     collection here, a job of several steps would hold the shuffles of all of them on disk.
     """
-    stored = materialize(rows)
+    stored = materialize(rows, compression=compression)
     rows.sparkSession._jvm.System.gc()
     return stored
 

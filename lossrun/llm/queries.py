@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.llm.alignment import align_tokens
 from lossrun.llm.batches import valid_text
+from lossrun.llm.collocations import find_collocations
 from lossrun.llm.crf import ChainModel
+from lossrun.llm.first_fit import pack_first_fit
+from lossrun.llm.id_pairs import score_links
 from lossrun.llm.language_id import fit_languages, identify_language
 from lossrun.llm.line_quality import PRIOR_MODEL, fit_line_model, label_lines
 from lossrun.llm.merge_dropout import PieceModel, decode_pieces, encode_pieces
@@ -13,6 +17,7 @@ from lossrun.llm.packing import pack_documents
 from lossrun.llm.repeated_spans import remove_repeats, removed_bytes
 from lossrun.llm.sharding import shuffle_into_shards
 from lossrun.llm.token_counts import count_tokens, read_word_pieces
+from lossrun.llm.tokenizer_pair import TokenizerPair
 from lossrun.llm.vantage_search import build_index, search
 from lossrun.llm.vocabularies import tokenizer_file
 from lossrun.llm.warc import capture_key, fetch, payload_digest, write_archive
@@ -21,6 +26,7 @@ from lossrun.sources.scratch import new_run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+WORD_END_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +138,37 @@ def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None =
     packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most closely bound phrases of two or three words."""
+    return find_collocations(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each text's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    paths = (tokenizer_file(name, tokenizers) for name in (PACKING_TOKENIZER, PIECE_MODEL))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(docs, TokenizerPair(*paths)).withColumn("groups_sha256", digest)
+    return score_links(aligned.drop("text", "groups")).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+        "n_group_links",
+    )
+
+
+def first_fit_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents")
+    packed = pack_first_fit(docs, tokenizer_file(WORD_END_TOKENIZER, tokenizers))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

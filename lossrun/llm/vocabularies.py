@@ -7,6 +7,10 @@ from sentencepiece import SentencePieceProcessor
 # How SentencePiece writes a space.
 WORD_START = "▁"
 
+# Byte-level vocabularies write these bytes as themselves, and the others in order from U+0100.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_STAND_INS = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), 256))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of file ``name`` in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -16,6 +20,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def byte_level_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_STAND_INS).encode("latin-1")
+
+
 def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     """The ids of the pieces that stand for their own text."""
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
