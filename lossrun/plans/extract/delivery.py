@@ -24,7 +24,7 @@ from lossrun.sources.tables import Tables
 class Delivery:
     """The paths of an extract and its manifest: each a headed CSV file, or a folder of them.
 
-    Without ``line_breaks`` inside their cells, even single files are parsed by many tasks.
+    Without ``line_breaks`` inside their cells, large files are read once instead of twice.
     """
 
     extract: str

@@ -1,22 +1,31 @@
 """Headed, comma-separated UTF-8 CSV that keeps every character of a cell.
 
-Cells may hold line breaks, and a file with such cells can't be split between tasks. Exports are
-therefore written as many files of bounded length.
+Cells may hold line breaks, and Spark gives a whole file with such cells to one task. Files that are
+larger than ``spark.sql.files.maxPartitionBytes`` are therefore first cut into records by many tasks.
+Spark's parser reads the cells either way, with the same result.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.functions.cells import read_cells
 from lossrun.schemas import TEXT, schema_of
+from lossrun.sources.csv_ranges import can_seek, split_records
 from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import estimated_bytes
 
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_BROKEN = "_broken"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+log = logging.getLogger(__name__)
 
 
 class BrokenFile(RuntimeError):
@@ -41,13 +50,10 @@ def read_text_csv(
     """Read every cell as text; an empty cell is empty text, never null.
 
     The columns are those declared, or else those of the first file's header. A file with another
-    header fails the read instead of filling the wrong columns. A file that is known to have no
-    ``line_breaks`` inside cells is read by many tasks at once.
+    header fails the read instead of filling the wrong columns. A large file that is known to have
+    no ``line_breaks`` inside cells is spared the search for its records.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    if columns is not None:
-        reader = reader.schema(schema_of(**dict.fromkeys(columns, TEXT)))
-    return reader.csv(path).fillna("")
+    return _cells(spark, path, columns, line_breaks).fillna("")
 
 
 def read_typed_csv(
@@ -72,16 +78,65 @@ def land_csv(
     ``BrokenFile`` for a record with too few or too many cells, or a missing or repeated id.
     """
     header = read_typed_csv(spark, path, schema, line_breaks).columns
-    cells = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(
-        path,
-        schema_of(**dict.fromkeys([*header, "_broken"], TEXT)),
-        columnNameOfCorruptRecord="_broken",
-    )
-    landed = materialize(cells.fillna("", header).withColumns(read_cells(schema)).hint("rebalance"))
+    cells = _cells(spark, path, [*header, _BROKEN], line_breaks)
+    landed = materialize(cells.fillna("", header).withColumns(read_cells(schema)))
     key = schema.names[0]
-    by_id = landed.groupBy(key).agg(F.count("*").alias("rows"), F.count("_broken").alias("broken"))
+    by_id = landed.groupBy(key).agg(F.count("*").alias("rows"), F.count(_BROKEN).alias("broken"))
     faulty = by_id.where(F.isnull(key) | (F.col("rows") > 1) | (F.col("broken") > 0))
     if faults := faulty.agg(F.sum("rows")).first()[0]:
         hint = "" if line_breaks else "; its cells may hold line breaks after all"
         raise BrokenFile(f"{path}: {faults} records are malformed or lack a unique {key}{hint}")
-    return landed.drop("_broken")
+    return landed.drop(_BROKEN)
+
+
+def _cells(
+    spark: SparkSession, path: str, columns: Sequence[str] | None, line_breaks: bool
+) -> DataFrame:
+    """The cells of all files, with empty ones as null."""
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    declared = None if columns is None else schema_of(**dict.fromkeys(columns, TEXT))
+    by_file = reader.csv(path, declared, columnNameOfCorruptRecord=_BROKEN)
+    range_bytes = spark._jconf.filesMaxPartitionBytes()
+    if not line_breaks or estimated_bytes(by_file) <= range_bytes:
+        return by_file
+
+    file = F.col("_metadata")
+    is_large = (file["file_size"] > range_bytes) & ~file["file_name"].rlike(_COMPRESSED)
+    listed = spark.read.load(path, "binaryFile").where(is_large)
+    large = listed.select(file["file_path"].alias("uri"), file["file_size"].alias("size"))
+    uri, size = large.agg(F.min("uri"), F.sum("size")).first()
+    if uri is None:
+        return by_file
+    if not can_seek(uri):
+        log.warning("PyArrow can't open %s, so each file is read by a single task", uri)
+        return by_file
+    records = split_records(large, range_bytes, tasks=math.ceil(size / range_bytes))
+    return by_file.where(~is_large).union(_parse(records, by_file.schema))
+
+
+def _parse(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The cells of the records. A header that doesn't name the schema's columns fails the read."""
+    # ``from_csv`` takes U+FFFF for the end of a line, so that character is escaped on its way.
+    escapes = [("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1")]
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+    options["columnNameOfCorruptRecord"] = _BROKEN
+    names = [name for name in schema.names if name != _BROKEN]
+    checked = schema_of(**dict.fromkeys([*names, _BROKEN], TEXT))
+    cells = F.from_csv(_replaced(F.col("record"), escapes), checked.toDDL(), options)
+
+    # The generator keeps Spark from copying the parser into the filter and into every column.
+    parsed = records.select("*", F.explode(F.array(cells)).alias("cells"))
+    header = F.array(*[F.lower(F.col("cells")[name]) for name in checked.names])
+    mistake = F.concat(F.lit("CSV header does not conform to the schema: "), "record")
+    conforms = F.isnull(F.assert_true(header == F.lit([*map(str.lower, names), None]), mistake))
+    data = parsed.where(F.when(F.col("is_header"), ~conforms).otherwise(True))
+    unescapes = [(escaped, plain) for plain, escaped in reversed(escapes)]
+    return data.select(
+        *[_replaced(F.col("cells")[name], unescapes).alias(name) for name in schema.names]
+    )
+
+
+def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
