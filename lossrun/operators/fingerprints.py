@@ -1,20 +1,24 @@
 """A digest of a table's content that is blind to row order and file layout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all cells, which shows accidental change and is no defence against forgery.
+
+    The hash passes over nulls, so each cell is followed by a marker that says whether it is null.
+    """
+    return F.xxhash64(*[part for name in sorted(rows.columns) for part in (name, F.isnull(name))])
+
+
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row with the table's ``row_count`` and ``fingerprint``, from a single scan.
 
-    Row hashes are added up exactly; with XOR, two copies of a row would cancel out. The hash passes
-    over nulls, so each cell is followed by a marker that says whether it is null. This shows
-    accidental change and is no defence against deliberate forgery.
+    Row hashes are added up exactly; with XOR, two copies of a row would cancel out.
     """
-    names = sorted(rows.columns)
-    row_hash = F.xxhash64(*[part for name in names for part in (name, F.isnull(name))])
-    count, total = F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))
-    digest = F.sha2(F.concat_ws("|", F.lit(",".join(names)), count, total), 256)
+    count, total = F.count("*"), F.sum(row_hash(rows).cast("decimal(28,0)"))
+    digest = F.sha2(F.concat_ws("|", F.lit(",".join(sorted(rows.columns))), count, total), 256)
     return rows.agg(count.alias("row_count"), digest.alias("fingerprint"))
 
 

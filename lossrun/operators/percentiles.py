@@ -1,4 +1,9 @@
-"""Exact, interpolated percentiles of a column with any number of distinct values."""
+"""Exact, interpolated percentiles of a column with any number of distinct values.
+
+A percentile lies at position ``fraction * (n - 1)`` of the sorted values. Spark's own ``percentile``
+holds all distinct values of a group in one task. Here a first pass counts values in logarithmic
+buckets, and a second looks only into the buckets that hold a wanted position.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -13,47 +18,61 @@ from lossrun.sources.sizing import broadcast_if_small
 # Each bucket spans 0.4% of its value, so all amounts of money fit in under 20,000 buckets.
 BUCKETS_PER_LOG_UNIT = 256
 
+Fractions = Mapping[str, float]
+
 
 def exact_percentiles(
-    rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame, by: Sequence[str], value: str, fractions: Fractions
 ) -> DataFrame:
-    """For each group with values: ``value_count``, and the named percentiles as doubles.
-
-    A percentile lies at position ``fraction * (n - 1)`` of the sorted values. Spark's own
-    ``percentile`` holds all distinct values of a group in one task. Here a first pass counts values
-    in logarithmic buckets, and a second looks only into the buckets that hold a wanted position.
-    """
-    amount = F.col(value)
-    bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BUCKETS_PER_LOG_UNIT)
-    values = rows.where(amount.isNotNull()).select(*by, value, bucket.alias("_bucket"))
+    """For each group with values: ``value_count``, and the named percentiles as doubles."""
+    values = rows.where(F.isnotnull(value)).select(*by, value, bucket_of(value).alias("_bucket"))
     in_bucket = [*by, "_bucket"]
-    positions = {name: (F.col("value_count") - 1) * share for name, share in fractions.items()}
+    holding = deciding_buckets(values.groupBy(*in_bucket).count(), by, fractions)
+    renamed = [F.col(key).alias(f"_wanted_{key}") for key in in_bucket]
+    wanted = broadcast_if_small(materialize(holding.select(*renamed, "value_count", "_before")))
+    same_bucket = all_of(F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in in_bucket)
+    deciding = values.join(wanted, same_bucket).withColumn("count", F.lit(1))
+    return percentiles_from(deciding, by, value, fractions)
+
+
+def bucket_of(value: str) -> Column:
+    """The number of a value's bucket, which never falls as the value grows."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
+
+
+def deciding_buckets(histogram: DataFrame, by: Sequence[str], fractions: Fractions) -> DataFrame:
+    """From each group's ``count`` by ``_bucket``, the buckets on which its percentiles depend.
 
-    histogram = values.groupBy(*in_bucket).count()
+    They come with the group's ``value_count``, and the number of values ``_before`` them.
+    """
     buckets = histogram.withColumns(
         {
             "value_count": group_total("count", by),
             "_before": running_total("count", by, ["_bucket"]) - F.col("count"),
         }
     )
-    neighbours = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
-    renamed = [F.col(key).alias(f"_wanted_{key}") for key in in_bucket]
-    holding = buckets.where(any_of(map(_covers, neighbours)))
-    wanted = broadcast_if_small(materialize(holding.select(*renamed, "value_count", "_before")))
+    neighbours = [side(each) for each in _positions(fractions).values() for side in (F.floor, F.ceil)]
+    return buckets.where(any_of(map(_covers, neighbours))).drop("count")
 
-    same_bucket = all_of(F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in in_bucket)
-    tallies = (
-        values.join(wanted, same_bucket)
-        .groupBy(*in_bucket, "value_count", "_before", value)
-        .count()
-    )
+
+def percentiles_from(
+    deciding: DataFrame, by: Sequence[str], value: str, fractions: Fractions
+) -> DataFrame:
+    """The percentiles, from ``deciding_buckets`` joined to all their values with a ``count``."""
+    in_bucket = [*by, "_bucket"]
+    values = deciding.groupBy(*in_bucket, "value_count", "_before", value)
+    tallies = values.agg(F.sum("count").alias("count"))
     earlier_in_bucket = running_total("count", in_bucket, [value]) - F.col("count")
     placed = tallies.withColumn("_before", F.col("_before") + earlier_in_bucket)
     return placed.groupBy(*by, "value_count").agg(
-        *[_interpolate(amount, position).alias(name) for name, position in positions.items()]
+        *[_interpolate(F.col(value), each).alias(name) for name, each in _positions(fractions).items()]
     )
 
 
+def _positions(fractions: Fractions) -> dict[str, Column]:
+    return {name: (F.col("value_count") - 1) * share for name, share in fractions.items()}
+
+
 def _covers(index: Column) -> Column:
     """True if the sorted value at ``index`` is one of the row's ``count`` values."""
     return (index >= F.col("_before")) & (index < F.col("_before") + F.col("count"))
