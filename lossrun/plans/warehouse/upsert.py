@@ -30,19 +30,19 @@ def stored_fact(outputs: Outputs) -> ClaimTable:
 def merge_extract(extract: DataFrame, outputs: Outputs, load: str, as_of: date = AS_OF) -> None:
     """Upsert the extract's valid claims into the stored fact, and quarantine its invalid rows.
 
-    ``load`` names this extract. Merging it again under that name changes nothing.
+    ``load`` names this extract. Merging it again under that name changes nothing, also after others.
     """
     claims, invalid = split_admissible(extract, as_of)
     run_together(
         outputs.spark,
-        lambda: stored_fact(outputs).upsert(stamp_load(claims, load)),
+        lambda: stored_fact(outputs).upsert(stamp_load(claims, load), load),
         lambda: outputs.within("quarantine").write_table(f"load={load}", invalid),
     )
 
 
-def load_name(spark: SparkSession, path: str) -> str:
+def load_name(spark: SparkSession, *paths: str) -> str:
     """A name that is the same for the same delivered files, and differs for any others."""
-    delivery = f"{files.qualified(spark, path)}: {files.stamp(spark, path)}"
+    delivery = "; ".join(f"{files.qualified(spark, p)}: {files.stamp(spark, p)}" for p in paths)
     return f"extract-{sha256(delivery.encode()).hexdigest()[:16]}"
 
 

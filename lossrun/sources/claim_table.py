@@ -46,8 +46,7 @@ class ClaimTable:
 
     def segments(self) -> list[str]:
         """The folders in use under ``data``, oldest first. Any others there can be deleted."""
-        version = self.version()
-        return files.read_note(self._spark, self._listing(version))["segments"] if version else []
+        return self._listed(self.version(), "segments")
 
     def read(self) -> DataFrame:
         """The current rows. Those of the oldest segment that were never restated aren't sorted."""
@@ -61,20 +60,29 @@ class ClaimTable:
         untouched = oldest.join(restated, "claim_id", "left_anti").select(*self._schema.names)
         return untouched.unionByName(self._resolved(contested))
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Add ``updates``, which has one row for each claim.
+    def versions_of(self, claims: DataFrame) -> DataFrame:
+        """All stored versions of a stored table's claims. If those are few, no other row moves."""
+        wanted = broadcast_if_small(claims.select("claim_id"))
+        return self._versions(self.segments()).join(wanted, "claim_id", "left_semi").drop(SEGMENT)
+
+    def upsert(self, updates: DataFrame, load: str | None = None) -> None:
+        """Add ``updates``, which has one row for each claim, unless that ``load`` is in already.
 
         Segments that this object wrote are removed once they are merged. Those of earlier runs may
         still have readers, and are left in place.
         """
         version = self.version()
-        segments = [*self.segments(), self._write(updates)]
+        loads = self._listed(version, "loads")
+        if load in loads:
+            return
+        segments = [*self._listed(version, "segments"), self._write(updates)]
         sizes = [files.size(self._spark, self._path(name)) for name in segments]
         outgrown = [n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])]
         if outgrown:
             merged = self._resolved(self._versions(segments[outgrown[0] :]))
             segments[outgrown[0] :] = [self._write(merged)]
-        files.commit_note(self._spark, self._listing(version + 1), {"segments": segments})
+        listing = {"segments": segments, "loads": [*loads, load] if load else loads}
+        files.commit_note(self._spark, self._listing(version + 1), listing)
         for name in self._written_here - set(segments):
             files.remove_own_folder(self._spark, self._path(name))
         self._written_here &= set(segments)
@@ -97,5 +105,9 @@ class ClaimTable:
     def _path(self, segment: str) -> str:
         return f"{self._folder}/data/{segment}"
 
+    def _listed(self, version: int, entry: str) -> list[str]:
+        listing = files.read_note(self._spark, self._listing(version)) if version else {}
+        return listing.get(entry, [])
+
     def _listing(self, version: int) -> str:
         return f"{self._folder}/listings/{version:08d}.json"

@@ -1,81 +1,80 @@
 """Each handler's open caseload and unpaid exposure, kept current from a message feed.
 
-Spark's state store holds what each claim now contributes. A newer message takes that off its old
-handler and adds its own, so a batch costs what it holds, however many claims came before.
+A stored table holds what each claim now contributes. A batch is reduced to each claim's latest
+message, which takes the stored contribution off its old handler and adds its own. So a batch writes
+and shuffles only its own claims, however many came before.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lossrun.functions.arithmetic import money_total, or_zero
 from lossrun.functions.claims import is_finished, is_large_loss
-from lossrun.functions.logic import flag
+from lossrun.functions.logic import flag, rows_of
 from lossrun.functions.text import caption
-from lossrun.operators.frames import named
+from lossrun.operators.duplicates import latest_messages
 from lossrun.operators.star import Star
-from lossrun.schemas import LONG, MONEY_TOTAL, TEXT, extended, schema_of
+from lossrun.schemas import LONG, MONEY_TOTAL, schema_of
+from lossrun.sources.claim_table import ClaimTable
 from lossrun.sources.outputs import Outputs
+from lossrun.sources.scratch import discard, materialize
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
 from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
 
-# A claim's state sorts by age, and has no nulls or decimals, which pandas would turn into floats.
-_STATE = schema_of(
-    microsecond=LONG, message_id=LONG, handler=TEXT, is_open=LONG, is_large=LONG, cents=LONG
-)
-_MOVE = extended(_STATE, sign=LONG)
 _EXPOSURE = schema_of(
     handler_key=LONG, open_claims=LONG, large_losses=LONG, unpaid_amount=MONEY_TOTAL
 )
 
 
-def exposure_moves(feed: DataFrame) -> DataFrame:
-    """A stream of signed changes to the handlers' figures. Late and resent messages cause none."""
-    seconds = (F.col("changed_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(24,6)")
-    parts = {
-        "microsecond": seconds * 1_000_000,
-        "message_id": F.col("message_id"),
-        "handler": caption("handler_key"),
-        "is_open": flag(~is_finished()),
-        "is_large": flag(is_large_loss()),
-        "cents": (or_zero("claim_amount") - or_zero("paid_amount")) * 100,
-    }
-    typed = {field.name: parts[field.name].cast(field.dataType) for field in _STATE}
-
-    def replace_state(_, messages: Iterator[pd.DataFrame], state: GroupState):
-        newest = max(max(zip(*[rows[name].tolist() for name in _STATE.names])) for rows in messages)
-        earlier = [state.get] if state.exists else []
-        if all(newest > old for old in earlier):
-            state.update(newest)
-            signed = [(*newest, 1), *[(*old, -1) for old in earlier]]
-            yield pd.DataFrame(signed, columns=_MOVE.names)
-
-    by_claim = feed.select("claim_id", *named(typed)).groupBy("claim_id")
-    moves = by_claim.applyInPandasWithState(
-        replace_state, _MOVE, _STATE, "append", GroupStateTimeout.NoTimeout
+def contributions(feed: DataFrame) -> DataFrame:
+    """What each message's claim adds to its handler's figures while that message is its latest."""
+    is_open = ~is_finished()
+    unpaid = F.when(is_open, or_zero("claim_amount") - or_zero("paid_amount")).otherwise(0)
+    return feed.select(
+        "claim_id",
+        "changed_at",
+        "message_id",
+        "handler_key",
+        flag(is_open).cast("long").alias("open_claims"),
+        flag(is_open & is_large_loss()).cast("long").alias("large_losses"),
+        money_total(unpaid).alias("unpaid_amount"),
+    )
+
+
+def exposure_moves(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The signed changes to the handlers' figures. Those of late and resent messages cancel out."""
+    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(arriving, True)
+    version = F.struct("changed_at", "message_id", *_EXPOSURE.names)
+    claims = versions.groupBy("claim_id").agg(
+        F.max(version).alias("new"), F.max(F.when(F.col("is_stored"), version)).alias("old")
     )
-    sign = F.col("sign")
-    return moves.where("is_open = 1").select(
-        F.col("handler").try_cast("long").alias("handler_key"),
-        sign.alias("open_claims"),
-        (sign * F.col("is_large")).alias("large_losses"),
-        money_total(money_total(sign * F.col("cents")) / 100).alias("unpaid_amount"),
+    key, *figures = _EXPOSURE.names
+    return claims.select(
+        rows_of(
+            {key: F.col(side)[key], **{name: sign * F.col(side)[name] for name in figures}}
+            for side, sign in (("new", 1), ("old", -1))
+        )
     )
 
 
 def track_open_exposure(feed: DataFrame, star: Star, outputs: Outputs) -> DataFrame:
     """Store each handler's open claims and unpaid amount after every batch, and return the last."""
+    stream = contributions(feed)
+    states = ClaimTable(outputs.spark, outputs.path("claims"), stream.schema, latest_messages)
     exposure = BatchLog(outputs.within("exposure"), _EXPOSURE)
 
-    def update(moves: DataFrame, number: int) -> None:
-        moved = moves.unionByName(exposure.read_last(before=number))
-        exposure.save(number, _add_up(moved, F.col("handler_key")))
-
-    catch_up(exposure_moves(feed), outputs, update)
+    def update(batch: DataFrame, number: int) -> None:
+        """The figures are stored first, and only once: after the upsert nothing would move."""
+        arriving = materialize(latest_messages(batch))
+        if not exposure.has(number):
+            moves = exposure_moves(states.versions_of(arriving), arriving)
+            moved = moves.unionByName(exposure.read_last(before=number))
+            exposure.save(number, _add_up(moved, F.col("handler_key")))
+        states.upsert(arriving)
+        discard(arriving)
+
+    catch_up(stream, outputs, update)
     labelled = star.describe(exposure.read_last(), ["handler"])
     return _add_up(labelled, caption("handler").alias("handler"))
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lossrun import streaming
 from tests import awkward_tables
 from tests.builders import arrow_table, by_key, message, write_tables
-from tests.comparison import assert_meets_specification
+from tests.comparison import assert_meets_specification, written_frames
+from tests.physical_plans import plan_of
 
 
 def growing_table(folder, name: str):
@@ -89,8 +90,19 @@ def test_a_small_batch_writes_only_its_own_claims(spark, tmp_path, stored):
 
 def test_a_small_batch_moves_exposure_through_its_own_states(spark, tmp_path):
     added = after_a_small_batch(spark, tmp_path, "stream_open_exposure", 2_000)
-    assert sum(rows for path, rows in stored_rows(tmp_path).items() if path in added) == 2
-    assert 0 < sum(path.stat().st_size for path in added if path.suffix == ".changelog") < 3_000
+    for name, expected in (("exposure", 2), ("claims", 10)):
+        written = stored_rows(tmp_path / "out" / name)
+        assert sum(rows for path, rows in written.items() if path in added) == expected
+
+
+def test_exposure_needs_no_python_and_reduces_a_busy_claim_before_the_shuffle(spark, tmp_path):
+    add_file = growing_table(tmp_path, "claim_feed")
+    add_file([message(n, "busy" if n % 3 == 0 else f"F{n}", handler_key=n % 4) for n in range(900)])
+    with written_frames() as frames:
+        result = streaming.stream_open_exposure(spark, str(tmp_path))
+    assert_meets_specification(result, "stream_open_exposure", tmp_path)
+    assert "row_number(), 1, Partial" in plan_of(frames[0])
+    assert not any(node in plan_of(each) for each in frames for node in ("Python", "Pandas"))
 
 
 def test_a_run_reclaims_the_segments_that_it_merges(spark, tmp_path):
