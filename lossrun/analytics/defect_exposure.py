@@ -12,13 +12,15 @@ from lossrun.operators.ranking import percent_of
 from lossrun.operators.star import Star
 
 
-def exposure_by_defect(
-    star: Star, ranking: DataFrame, capacity: int = DEFAULT_REVIEW_CAPACITY
-) -> DataFrame:
+def exposure_by_defect(star: Star, capacity: int = DEFAULT_REVIEW_CAPACITY) -> DataFrame:
     """For all issues and each type: the claims named, each once, with their cost and risk rank.
 
-    ``ranking`` is the whole portfolio's stored ``risk_ranking``.
+    The star must be a published one. Its fact and ranking are joined in their stored buckets, to
+    which only the issues move, after those of one claim have been counted.
     """
+    ranking, scored = star.ranking("risk_ranking"), star.stored_rows("risk_ranking")
+    if ranking is None:
+        raise ValueError("Publish the star first, so that it has its risk ranking")
     groups = rows_of(
         [
             {"breakdown": "total", "category": ALL},
@@ -31,7 +33,6 @@ def exposure_by_defect(
     )
     counted = mentions.groupBy(*mentions.columns).count()
     affected = counted.join(claims, "claim_id", "left").join(ranking, "claim_id", "left")
-    scored = ranking.count()
     is_selected = F.col("risk_position") > scored - percent_of(scored, capacity)
     figures = {
         "issues": F.sum("count"),

@@ -26,12 +26,12 @@ def queue_positions(claims: DataFrame) -> Numbered:
     return global_position(shown, [key.ordering() for key in QUEUE_ORDER], "queue_position")
 
 
-def risk_ranking(claims: DataFrame) -> DataFrame:
+def risk_ranking(claims: DataFrame) -> Numbered:
     """Every scored claim with its position and percentile from the bottom."""
     scored = claims.select("claim_id", SCORE_COLUMN).dropna(subset=[SCORE_COLUMN])
     ranked, total = global_position(scored, [SCORE_COLUMN, "claim_id"], "risk_position")
     percentile = rounded_ratio("risk_position", F.lit(total), PERCENTILE_PLACES)
-    return ranked.withColumn("risk_rank_percentile", percentile)
+    return Numbered(ranked.withColumn("risk_rank_percentile", percentile), total)
 
 
 def ranked_queue(claims: DataFrame, capacities: Sequence[int] = REVIEW_CAPACITIES) -> DataFrame:

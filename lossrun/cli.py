@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,20 +16,26 @@ from lossrun.config import AS_OF, DEFAULT_CALENDAR, DEFAULT_REVIEW_CAPACITY, ROL
 from lossrun.measures import ANALYSIS_METRICS, MEASURES, Between, Context, summarize
 from lossrun.measures.summary import subtotal_levels
 from lossrun.operators.star import DATE_ROLES, Star
+from lossrun.plans.audit.builds import BUILT_TABLES, StoredBuild, compare_builds
 from lossrun.plans.extract.build import BuildRejected, Gate, build_from_delivery
 from lossrun.plans.extract.delivery import Delivery
 from lossrun.plans.extract.validation import validate_delivery
 from lossrun.plans.reports.pages import refresh_pages
+from lossrun.plans.warehouse.drill_through import Selection, drill_through
+from lossrun.plans.warehouse.incremental import load_extract
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.plans.warehouse.refresh import STAGES, Refresh, StageNotReady
+from lossrun.plans.warehouse.sql_access import SCRIPT, sql_session
 from lossrun.plans.warehouse.verdict import judge_and_release
 from lossrun.session import build_session
 from lossrun.sources.csv import BrokenFile
 from lossrun.sources.outputs import FAIL, Outputs
+from lossrun.sources.releases import Releases
 
 JOBS = {name: getattr(module, name) for module in (plans, streaming) for name in module.__all__}
 
 _JUDGING_JOBS = (
+    "build_diff",
     "clean_fact_build",
     "data_qa_report",
     "extract_validation",
@@ -112,6 +119,36 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return judge_and_release(_open_refresh(spark, args))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge an extract into the released star, which starts as the fact among the tables."""
+    opening = Star.open(spark, args.tables, _calendar(args))
+    return load_extract(_open_refresh(spark, args), opening, args.load)
+
+
+def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a published star's releases, or make an earlier one current again."""
+    releases = Releases(spark, args.tables)
+    if args.restore:
+        releases.restore(args.restore)
+    for release in map(releases.__getitem__, range(1, releases.count() + 1)):
+        claims, loads = release.notes["rows"]["fact_claims"], len(release.notes["loads"])
+        print(f"{release.number}: {claims:,} claims, {loads} loads, {release.outputs.path(SCRIPT)}")
+    for folder in releases.unused_versions(args.keep):
+        print(f"Not needed by the last {args.keep} releases: {folder}")
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Name the rows and cells in which a stored build differs from an earlier one."""
+    earlier = StoredBuild.open(spark, args.earlier or args.tables, args.table, args.earlier_release)
+    return compare_builds(earlier, StoredBuild.open(spark, args.tables, args.table))
+
+
+def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List a published star's claims by region, status or score, with their context."""
+    selection = Selection(args.region, args.status, args.score_above)
+    return drill_through(sql_session(spark, args.tables), {"": selection}).drop("selection")
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the release checks on a fact and its issue log."""
     return plans.data_qa_report(spark, args.tables, args.out, args.as_of)
@@ -193,12 +230,17 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--out", help="folder for the job's own outputs")
-    run.add_argument("--load", help="name under which fact_upsert records this extract")
+    run.add_argument("--load", help="name under which the job records this extract")
     add(_validate, _out_option, _as_of_option, _delivery_options)
     add(_build, _out_option, _as_of_option, _delivery_options, _gate_options)
     refresh = add(_refresh, _out_option, _calendar_options, _delivery_options, _gate_options)
     refresh.add_argument("--stage", choices=STAGES)
     add(_release, _out_option, _calendar_options, _delivery_options, _gate_options)
+    load = add(_load, _out_option, _calendar_options, _delivery_options, _gate_options)
+    load.add_argument("--load", help="name under which the release records this extract")
+    add(_releases, _release_options)
+    add(_diff, _diff_options)
+    add(_claims, _selection_options)
     add(_check, _out_option, _as_of_option)
     add(_pages, _out_option, _calendar_options, _filter_option)
     add(_sql, _calendar_options).add_argument("statement")
@@ -244,7 +286,7 @@ def _delivery_options(options: argparse.ArgumentParser) -> None:
         "--no-line-breaks",
         dest="line_breaks",
         action="store_false",
-        help="no delivered cell spans lines, so the files can be split between tasks",
+        help="no delivered cell spans lines, which saves a pass over large files",
     )
 
 
@@ -253,6 +295,24 @@ def _gate_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--expected-claims", type=int)
 
 
+def _release_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--restore", type=int, metavar="NUMBER", help="release to go back to")
+    options.add_argument("--keep", type=int, default=2, help="releases whose folders are needed")
+
+
+def _diff_options(options: argparse.ArgumentParser) -> None:
+    earlier = options.add_mutually_exclusive_group(required=True)
+    earlier.add_argument("--earlier", help="folder of the earlier build")
+    earlier.add_argument("--earlier-release", type=int, help="earlier release of the same star")
+    options.add_argument("--table", choices=BUILT_TABLES, default="fact_claims")
+
+
+def _selection_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--region", nargs="+", default=[])
+    options.add_argument("--status", nargs="+", default=[])
+    options.add_argument("--score-above", type=Decimal)
+
+
 def _filter_option(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--where", type=parse_filter, action="append", default=[], metavar="NAME=A,B|NAME=A..B"

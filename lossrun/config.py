@@ -20,6 +20,11 @@ class Calendar:
         if self.start > self.as_of:
             raise ValueError(f"The calendar starts on {self.start}, after its end {self.as_of}")
 
+    @property
+    def months(self) -> int:
+        """The number of months that the calendar touches."""
+        return 12 * (self.as_of.year - self.start.year) + self.as_of.month - self.start.month + 1
+
 
 @dataclass(frozen=True)
 class Bands:

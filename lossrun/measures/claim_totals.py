@@ -24,15 +24,14 @@ from lossrun.measures.context import (
 from lossrun.measures.totals import (
     AMOUNT_PERCENTILES,
     CLAIM_SUMS,
-    DAY_PERCENTILES,
     DISTINCT_HANDLERS,
-    DISTINCT_POLICIES,
     REVIEW_COUNTS,
     Scope,
     Totals,
     at_capacity,
     total_name,
 )
+from lossrun.measures.value_counts import ValueCounts
 from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
     Levels,
@@ -43,7 +42,6 @@ from lossrun.operators.grouping import (
     spread_over_levels,
     with_placeholder,
 )
-from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.review import report_selections
 from lossrun.operators.star import Star
 from lossrun.sources.scratch import materialize
@@ -66,26 +64,29 @@ def shared_cells(star: Star, keys: Iterable[str], context: Context) -> DataFrame
     """
     totals = Totals(context, requested={Scope.PRIOR_YEAR: list(CLAIM_SUMS)})
     keys = list(keys)
-    return materialize(_cells(star, _summed(star, keys, _sums(star, totals), totals), keys, totals))
+    values = ValueCounts(star, [keys], totals, with_issues=False)
+    summed = _summed(star, keys, _sums(star, totals, values), totals, values)
+    return materialize(_cells(star, summed, keys, totals))
 
 
-def additive_totals(
-    star: Star, levels: Levels, totals: Totals, cells: DataFrame | None = None
+def claim_totals(
+    star: Star, levels: Levels, totals: Totals, values: ValueCounts, cells: DataFrame | None = None
 ) -> list[DataFrame]:
-    """The sums over every scope from one scan: those of running spans in a frame of their own.
+    """The sums over every scope from one scan, and the totals that ``values`` are needed for.
 
     Claims are first summed by their integer keys, and only those cells are labelled and copied to
     the levels. Date and handler filters are applied to the cells, since comparisons look past them.
     """
     keys = keys_of(levels)
-    sums = _sums(star, totals)
-    summed = _summed(star, keys, sums, totals)
-    if _spans(totals) and cells is None:
+    sums = _sums(star, totals, values)
+    summed = _summed(star, keys, sums, totals, values)
+    if cells is None and (_spans(totals) or totals.wanted(AMOUNT_PERCENTILES)):
         summed = materialize(summed)
     if cells is None:
         cells = _cells(star, summed, keys, totals)
     running = [_running_totals(star, summed, levels, totals)] if _spans(totals) else []
-    return [_pooled_totals(with_placeholder(cells), list(sums), levels, totals), *running]
+    pooled = _pooled_totals(with_placeholder(cells), list(sums), levels, totals)
+    return [pooled, *running, *values.by_level(summed)]
 
 
 def _pooled_totals(cells: DataFrame, sums: list[str], levels: Levels, totals: Totals) -> DataFrame:
@@ -114,12 +115,13 @@ def _pooled_totals(cells: DataFrame, sums: list[str], levels: Levels, totals: To
     return pooled.where(F.col("_has_claims") | ~groups_by(levels, keys)).drop("_has_claims")
 
 
-def _sums(star: Star, totals: Totals) -> dict[str, Column]:
+def _sums(star: Star, totals: Totals, values: ValueCounts) -> dict[str, Column]:
     """The additive aggregates that the formulas need, with review counts for each capacity."""
     names = ["claims", *totals.wanted(CLAIM_SUMS, *Scope)]
     sums = {name: CLAIM_SUMS[name].aggregate() for name in names}
     if review_counts := totals.wanted(REVIEW_COUNTS):
-        for capacity, in_queue in report_selections(star, totals.context.capacities).items():
+        queues = report_selections(star, totals.context.capacities, values.scores)
+        for capacity, in_queue in queues.items():
             for name in review_counts:
                 sums[at_capacity(name, capacity)] = REVIEW_COUNTS[name](in_queue)
     return sums
@@ -130,7 +132,9 @@ def _spans(totals: Totals) -> dict[Scope, Callable[[Column], Column]]:
     return {scope: start for scope, start in SPAN_STARTS.items() if scope in totals.requested}
 
 
-def _summed(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals) -> DataFrame:
+def _summed(
+    star: Star, keys: list[str], sums: dict[str, Column], totals: Totals, values: ValueCounts
+) -> DataFrame:
     """The sums by the fact columns behind all keys, and by whatever tells the scopes apart."""
     context = totals.context
     date_attributes = DATE_ATTRIBUTES.keys() & {*keys, *context.filters}
@@ -141,10 +145,11 @@ def _summed(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals
     }
     read = [each for name in sums if name in CLAIM_SUMS for each in CLAIM_SUMS[name].attributes]
     claims = context.select(star, star.stored_claims, read, postponed)
+    claims, watched = values.watch_amounts(claims, matches(context.filters_on(postponed)))
 
     day = F.col(context.date_column)
     grain = {
-        "_day": _date_grain(context, date_attributes),
+        "_day": context.date_grain(date_attributes),
         "_handler_chosen": holds(matches(context.filters_on(HANDLER_ATTRIBUTES))),
     }
     if compares_years:
@@ -155,7 +160,7 @@ def _summed(star: Star, keys: list[str], sums: dict[str, Column], totals: Totals
     if _spans(totals):
         stretch = _stretch_start(day, star) if date_attributes <= MONTHLY_ATTRIBUTES else day
         grain["_span_day"] = F.when(in_calendar(day, star.calendar), stretch)
-    return claims.groupBy(*fact_columns(keys), *named(grain)).agg(
+    return claims.groupBy(*fact_columns(keys), *named(grain), *watched).agg(
         *[aggregate.alias(f"_cell_{name}") for name, aggregate in sums.items()]
     )
 
@@ -182,15 +187,6 @@ def _cells(star: Star, cells: DataFrame, keys: list[str], totals: Totals) -> Dat
     return described.where(matches(context.filters_on(DATE_ATTRIBUTES)))
 
 
-def _date_grain(context: Context, attributes: Iterable[str]) -> Column:
-    """The claim's date, as coarse as the calendar attributes among ``attributes`` allow."""
-    dated = DATE_ATTRIBUTES.keys() & set(attributes)
-    if not dated:
-        return F.lit(None).cast("date")
-    day = F.col(context.date_column)
-    return month_start(day) if dated <= MONTHLY_ATTRIBUTES else day
-
-
 def _running_totals(star: Star, summed: DataFrame, levels: Levels, totals: Totals) -> DataFrame:
     """Sums over the to-date and twelve-month spans that end on each row's last chosen day."""
     context = totals.context
@@ -220,39 +216,3 @@ def _running_totals(star: Star, summed: DataFrame, levels: Levels, totals: Total
     described = with_attributes(star, summed.where("_handler_chosen"), keys_of(undated), "_day")
     in_spans = spread_over_levels(described, undated).join(spans, ["level", "_span_day"])
     return in_spans.groupBy("level", *keys).agg(*named(aggregates))
-
-
-def policy_counts(star: Star, levels: Levels, totals: Totals) -> DataFrame:
-    """The exact number of distinct policies. Repeats of a policy collapse before the shuffle."""
-    keys = keys_of(levels)
-    claims = totals.context.select(star, star.stored_claims, keys).where(F.isnotnull("policy_id"))
-    policies = claims.select(*keys, F.col("policy_id").alias("_policy"))
-    count = F.count_distinct("_policy").alias(total_name(DISTINCT_POLICIES))
-    return aggregate_by_level(policies, levels, count)
-
-
-def day_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
-    """The exact percentiles of settlement time, from a count of claims by their number of days."""
-    context, keys = totals.context, keys_of(levels)
-    day = _date_grain(context, keys).alias("_day")
-    counts = (
-        context.select(star, star.stored_claims, [])
-        .groupBy(*fact_columns(keys), day, F.col("settlement_days").alias("_days"))
-        .agg(F.count("*").alias("_claims"))
-    )
-    percentiles = {
-        total_name(name): F.percentile("_days", DAY_PERCENTILES[name], F.col("_claims"))
-        for name in totals.wanted(DAY_PERCENTILES)
-    }
-    described = with_attributes(star, counts, keys, "_day")
-    return aggregate_by_level(described, levels, *named(percentiles))
-
-
-def amount_percentiles(star: Star, levels: Levels, totals: Totals) -> DataFrame:
-    """The exact percentiles of the claimed amount."""
-    keys = keys_of(levels)
-    claims = totals.context.select(star, star.stored_claims, keys)
-    amounts = spread_over_levels(claims.select(*keys, claims.claim_amount.alias("_amount")), levels)
-    wanted = totals.wanted(AMOUNT_PERCENTILES)
-    fractions = {total_name(name): AMOUNT_PERCENTILES[name] for name in wanted}
-    return exact_percentiles(amounts, ["level", *keys], "_amount", fractions).drop("value_count")

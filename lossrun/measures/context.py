@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import DEFAULT_REVIEW_CAPACITY, ROLE_REGIONS
-from lossrun.functions.dates import DATE_ATTRIBUTES
+from lossrun.functions.dates import DATE_ATTRIBUTES, MONTHLY_ATTRIBUTES, month_start
 from lossrun.functions.logic import all_of
 from lossrun.operators.star import DATE_ROLES, Star, columns_behind
 from lossrun.schemas import HANDLER, QUALITY_ISSUES
@@ -87,6 +87,14 @@ class Context:
         """The attributes that the filters and the role look at."""
         return {*self.filters, *(["region"] if ROLE_REGIONS.get(self.role) is not None else [])}
 
+    def date_grain(self, attributes: Iterable[str]) -> Column:
+        """The claim's date, as coarse as the calendar attributes among ``attributes`` allow."""
+        dated = DATE_ATTRIBUTES.keys() & set(attributes)
+        if not dated:
+            return F.lit(None).cast("date")
+        day = F.col(self.date_column)
+        return month_start(day) if dated <= MONTHLY_ATTRIBUTES else day
+
     def filters_on(self, attributes: Collection[str]) -> Filters:
         """The filters on these attributes."""
         return {name: choice for name, choice in self.filters.items() if name in attributes}
@@ -104,6 +112,10 @@ class Context:
         them. If the date filters are among those, a year before the chosen dates is kept as well.
         """
         issues_only = ISSUE_ATTRIBUTES.difference(rows.columns)
+        slicers = [item for item in self.filters.items() if item[0] not in postponed]
+        for name, choice in [*slicers, ("region", ROLE_REGIONS.get(self.role))]:
+            if isinstance(choice, Between) or (choice is not None and None not in choice):
+                rows = star.skip_to(rows, name, matches({name: choice}))
         rows = with_attributes(star, rows, {*attributes, *self.attributes}, self.date_column)
         if self.role is not None:
             rows = rows.where(is_visible_to(self.role))

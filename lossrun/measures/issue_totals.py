@@ -9,6 +9,7 @@ from lossrun.functions.arithmetic import sum_where
 from lossrun.functions.logic import holds
 from lossrun.measures.context import ISSUE_ATTRIBUTES, Context, matches
 from lossrun.measures.totals import ISSUE_TYPE_COUNTS, Totals, total_name
+from lossrun.measures.value_counts import ValueCounts
 from lossrun.operators.corrections import DUPLICATE_ROW
 from lossrun.operators.frames import named
 from lossrun.operators.grouping import (
@@ -22,10 +23,15 @@ from lossrun.operators.grouping import (
 from lossrun.operators.star import Star
 
 
-def raw_row_count(star: Star) -> Column:
-    """The rows of the extracts behind the fact: one for each claim and each logged duplicate."""
-    duplicates = star.issues.where(F.col("issue_type") == DUPLICATE_ROW)
-    return star.claims.select().union(duplicates.select()).agg(F.count("*")).scalar()
+def raw_row_count(star: Star, claims: int | None = None) -> Column:
+    """The rows of the extracts behind the fact: one for each claim and each logged duplicate.
+
+    The fact isn't read if the caller or the release knows the number of ``claims``.
+    """
+    duplicates = star.issues.where(F.col("issue_type") == DUPLICATE_ROW).select()
+    claims = star.stored_rows("fact_claims") if claims is None else claims
+    uncounted = star.claims.select().union(duplicates) if claims is None else duplicates
+    return uncounted.agg(F.count("*") + (claims or 0)).scalar()
 
 
 def issues_in_context(
@@ -37,8 +43,8 @@ def issues_in_context(
 ) -> DataFrame:
     """The issues whose claims pass the context's filters, with ``attributes`` of those claims.
 
-    An issue of an absent claim has blank attributes. Both tables grow, so they are joined by a
-    shuffle, and only if a claim attribute is needed at all.
+    An issue of an absent claim has blank attributes. The tables are joined only if a claim
+    attribute is needed at all. A published fact stays in its buckets, and only the issues move.
     """
     needed = {*attributes, *context.attributes}
     if needed - set(issues.columns):
@@ -46,13 +52,19 @@ def issues_in_context(
     return context.select(star, issues, needed, postponed)
 
 
-def issue_totals(star: Star, levels: Levels, totals: Totals) -> DataFrame:
+def issue_totals(star: Star, levels: Levels, totals: Totals, values: ValueCounts) -> DataFrame:
     """Issue counts for each level and combination of its keys."""
     context = totals.context
     keys = keys_of(levels)
     own = sorted(ISSUE_ATTRIBUTES & {"issue_type", *keys, *context.filters})
     per_claim = star.issues.groupBy("claim_id", *own).agg(F.count("*").alias("_issues"))
-    issues = issues_in_context(star, per_claim, context, keys, postponed=["issue_type"]).select(
+    if (claims := values.claims_with_issues()) is None:
+        chosen = issues_in_context(star, per_claim, context, keys, postponed=["issue_type"])
+    else:
+        passing = per_claim.where(matches(context.filters_on(ISSUE_ATTRIBUTES - {"issue_type"})))
+        chosen = passing.withColumnRenamed("claim_id", "_claim").join(claims, "_claim")
+        chosen = chosen.withColumn("claim_id", F.col("_claim"))
+    issues = chosen.select(
         *keys,
         "_issues",
         F.col("claim_id").alias("_claim"),

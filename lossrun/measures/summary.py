@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.logic import rows_of
 from lossrun.measures.catalogue import Measure, find_measure
-from lossrun.measures.claim_totals import (
-    additive_totals,
-    amount_percentiles,
-    day_percentiles,
-    policy_counts,
-)
+from lossrun.measures.claim_totals import claim_totals
 from lossrun.measures.context import ISSUE_ATTRIBUTES, ROLE_NAME, Context
 from lossrun.measures.issue_totals import issue_totals, raw_row_count
 from lossrun.measures.totals import (
-    AMOUNT_PERCENTILES,
     CLAIM_SUMS,
-    DAY_PERCENTILES,
     DISTINCT_HANDLERS,
-    DISTINCT_POLICIES,
     ISSUE_COUNTS,
     ISSUE_TYPE_COUNTS,
     RAW_ROWS,
@@ -30,6 +22,7 @@ from lossrun.measures.totals import (
     at_capacity,
     total_name,
 )
+from lossrun.measures.value_counts import ValueCounts
 from lossrun.operators.frames import named, union_all
 from lossrun.operators.grouping import Levels, keys_of, rollup_levels
 from lossrun.operators.star import Star
@@ -73,8 +66,6 @@ def summarize(
     }
 
     rows = _at_each_capacity(_all_totals(star, levels, totals, cells), totals)
-    if totals.wanted([RAW_ROWS]):
-        rows = rows.withColumn(total_name(RAW_ROWS), raw_row_count(star))
     capacity = ["capacity_pct"] if len(totals.context.capacities) > 1 else []
     return rows.select("level", *keys, *capacity, *named(values))
 
@@ -84,20 +75,20 @@ def _all_totals(star: Star, levels: Levels, totals: Totals, cells: DataFrame | N
     keys = keys_of(levels)
     claim_levels = [[key for key in level if key not in ISSUE_ATTRIBUTES] for level in levels]
     claim_keys = keys_of(claim_levels)
-    needs = {
-        policy_counts: totals.wanted([DISTINCT_POLICIES]),
-        day_percentiles: totals.wanted(DAY_PERCENTILES),
-        amount_percentiles: totals.wanted(AMOUNT_PERCENTILES),
-    }
-    needs_issues = totals.wanted([*ISSUE_COUNTS, *ISSUE_TYPE_COUNTS]) or claim_keys != keys
+    needs_issues = bool(totals.wanted([*ISSUE_COUNTS, *ISSUE_TYPE_COUNTS])) or claim_keys != keys
+    values = ValueCounts(star, claim_levels, totals, needs_issues)
 
-    of_claims = [compute(star, claim_levels, totals) for compute, names in needs.items() if names]
-    if of_claims or not needs_issues or totals.wanted(_ADDITIVE_TOTALS, *Scope):
-        of_claims = [*additive_totals(star, claim_levels, totals, cells), *of_claims]
-    of_issues = [issue_totals(star, levels, totals)] if needs_issues else []
+    needs_claims = values.is_needed or not needs_issues or totals.wanted(_ADDITIVE_TOTALS, *Scope)
+    of_claims = claim_totals(star, claim_levels, totals, values, cells) if needs_claims else []
+    of_issues = [issue_totals(star, levels, totals, values)] if needs_issues else []
     if claim_keys == keys or not of_claims:
-        return _side_by_side([*of_claims, *of_issues], keys)
-    return of_issues[0].join(_side_by_side(of_claims, claim_keys), ["level", *claim_keys], "left")
+        rows = _side_by_side([*of_claims, *of_issues], keys)
+    else:
+        rows = of_issues[0].join(_side_by_side(of_claims, claim_keys), ["level", *claim_keys], "left")
+    if totals.wanted([RAW_ROWS]):
+        counted = None if values.scores is None else sum(values.scores.values())
+        rows = rows.withColumn(total_name(RAW_ROWS), raw_row_count(star, counted))
+    return rows
 
 
 def _side_by_side(parts: list[DataFrame], keys: list[str]) -> DataFrame:

@@ -29,6 +29,7 @@ from lossrun.sources.scratch import materialize
 RULE_DIMENSIONS = (REGION, STATUS, CLAIM_TYPE)
 DEFECT_KEY = ("raw_row_id", "column_name", "issue_type")
 DUPLICATE_SEVERITY = "High"
+ISSUE_ID = "DQ-%05d"
 
 
 @dataclass(frozen=True)
@@ -148,10 +149,20 @@ def verify_manifest(
 def with_issue_ids(entries: DataFrame) -> DataFrame:
     """Add ``issue_id``, which counts the confirmed entries in order of entry; else null."""
     numbered = global_position(entries, [F.desc("confirmed"), "correction_id"]).rows
-    issue_id = F.when(F.col("confirmed"), F.format_string("DQ-%05d", "position"))
+    issue_id = F.when(F.col("confirmed"), F.format_string(ISSUE_ID, "position"))
     return numbered.withColumn("issue_id", issue_id).drop("position")
 
 
+def continue_issue_ids(issues: DataFrame, log: DataFrame) -> DataFrame:
+    """Renumber one validation's issues to follow the highest number in a stored log.
+
+    Stored ids of any other form can't equal a new one, and are passed over.
+    """
+    number = F.regexp_extract("issue_id", r"^DQ-(\d{1,18})$", 1).try_cast("long")
+    highest = log.agg(F.max(number)).first()[0] or 0
+    return issues.withColumn("issue_id", F.format_string(ISSUE_ID, number + highest))
+
+
 def compare_defects(detected: DataFrame, logged: DataFrame) -> DataFrame:
     """For each defect type, how the distinct defects of two lists overlap."""
     sides = detected.select(*DEFECT_KEY, F.lit(True).alias("was_detected")).union(

@@ -1,39 +1,23 @@
 """Choosing the top share of the portfolio by risk score, without sorting the portfolio.
 
 A score has two decimals and three whole digits, so a count of claims by score is small at any
-scale. It shows at which score a capacity runs out. Only the claims tied at that score have to be
-ranked.
+scale. It shows at which score a capacity runs out, and selection finds the last claim among those
+tied there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lossrun.functions.logic import any_of, holds
-from lossrun.operators.ranking import global_position, percent_of
+from lossrun.operators.ranking import percent_of
+from lossrun.operators.selection import SortKey, Stretch, rows_at, up_to
 from lossrun.operators.star import Star
 
 SCORE_COLUMN = "fraud_risk_score"
 
-
-class SortKey(NamedTuple):
-    """A column of a queue's order. Nulls come last in either direction."""
-
-    name: str
-    descending: bool
-
-    def ordering(self) -> Column:
-        return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
-
-    def comes_before(self, value: Any) -> Column:
-        own = F.col(self.name)
-        if value is None:
-            return own.isNotNull()
-        return holds(own > value if self.descending else own < value)
-
+ScoreCounts = Mapping[Decimal | None, int]
 
 _BY_SCORE = SortKey(SCORE_COLUMN, descending=True)
 
@@ -45,19 +29,26 @@ PERCENTILE_ORDER = (_BY_SCORE, SortKey("claim_id", True))
 
 
 def selection_tests(
-    claims: DataFrame, order: Sequence[SortKey], capacities: Sequence[int]
+    claims: DataFrame,
+    order: Sequence[SortKey],
+    capacities: Sequence[int],
+    counts: ScoreCounts | None = None,
 ) -> dict[int, Column]:
     """For each capacity in percent, a condition that picks that share of ``claims``, rounded up.
 
     ``order`` starts with the score, descending. Each condition compares a row with the last claim
-    that fits, so it can be used under any later filter or grouping.
+    that fits, so it can be used under any later filter or grouping. The claims' ``counts`` by score
+    save a scan if the caller has them.
     """
-    counts = dict(claims.groupBy(SCORE_COLUMN).count().collect())
+    counts = dict(claims.groupBy(SCORE_COLUMN).count().collect()) if counts is None else counts
     sizes = _queue_sizes(sum(counts.values()), capacities)
-    return _cut_after(_claims_at(claims, order, counts, set(sizes.values()) - {0}), sizes, order)
+    positions = set(sizes.values())
+    return _cut_after(rows_at(claims, order, positions, [*_ties(counts, positions)]), sizes, order)
 
 
-def report_selections(star: Star, capacities: Sequence[int]) -> dict[int, Column]:
+def report_selections(
+    star: Star, capacities: Sequence[int], counts: ScoreCounts | None = None
+) -> dict[int, Column]:
     """``selection_tests`` for the reports' queue of scored claims.
 
     A published star has that ranking stored, and the last claims are simply looked up there.
@@ -65,8 +56,9 @@ def report_selections(star: Star, capacities: Sequence[int]) -> dict[int, Column
     ranking = star.ranking("risk_ranking")
     if ranking is None:
         scored = star.claims.where(F.isnotnull(SCORE_COLUMN))
-        return selection_tests(scored, PERCENTILE_ORDER, capacities)
-    total = ranking.count()
+        counts = counts and {score: n for score, n in counts.items() if score is not None}
+        return selection_tests(scored, PERCENTILE_ORDER, capacities, counts)
+    total = star.stored_rows("risk_ranking")
     sizes = _queue_sizes(total, capacities)
     last = ranking.where(F.col("risk_position").isin([total + 1 - n for n in sizes.values()]))
     by_place = {total + 1 - row.risk_position: row for row in last.collect()}
@@ -83,44 +75,15 @@ def _cut_after(
     claim_at: Mapping[int, Row], sizes: Mapping[int, int], order: Sequence[SortKey]
 ) -> dict[int, Column]:
     return {
-        capacity: _up_to(claim_at[size], order) if size else F.lit(False)
+        capacity: up_to(claim_at[size], order) if size else F.lit(False)
         for capacity, size in sizes.items()
     }
 
 
-def _claims_at(
-    claims: DataFrame,
-    order: Sequence[SortKey],
-    counts: Mapping[Decimal | None, int],
-    positions: set[int],
-) -> dict[int, Row]:
-    """The sort keys of the claims at these queue positions, given the count of claims by score."""
-    if not positions:
-        return {}
-
-    # The scores at which the positions lie, and each position counted among their claims alone.
-    tied_scores, places = [], {}
-    passed = skipped = 0
+def _ties(counts: ScoreCounts, positions: set[int]) -> Iterator[Stretch]:
+    """The runs of equal scores in which these queue positions lie."""
+    before = 0
     for score in sorted(counts, key=lambda score: Decimal("inf") if score is None else -score):
-        here = [position for position in positions if 0 < position - passed <= counts[score]]
-        passed += counts[score]
-        if here:
-            tied_scores.append(score)
-            places.update({position - skipped: position for position in here})
-        else:
-            skipped += counts[score]
-
-    is_tied = any_of(F.col(SCORE_COLUMN).eqNullSafe(score) for score in tied_scores)
-    ties = claims.where(is_tied).select(*[key.name for key in order])
-    ranked = global_position(ties, [key.ordering() for key in order], "place").rows
-    found = ranked.where(F.col("place").isin(list(places))).collect()
-    return {places[row.place]: row for row in found}
-
-
-def _up_to(last: Row, order: Sequence[SortKey]) -> Column:
-    """True for the rows that sort no later than ``last``."""
-    no_later = F.lit(True)
-    for key in reversed(order):
-        value = last[key.name]
-        no_later = key.comes_before(value) | (F.col(key.name).eqNullSafe(value) & no_later)
-    return no_later
+        if any(0 < position - before <= counts[score] for position in positions):
+            yield Stretch(F.col(SCORE_COLUMN).eqNullSafe(score), before, counts[score])
+        before += counts[score]

@@ -15,7 +15,8 @@ from lossrun.operators.dimensions import (
     build_calendar,
 )
 from lossrun.schemas import DIMENSIONS, GOVERNED_DIMENSIONS, Dimension
-from lossrun.sources.sizing import broadcast_if_small
+from lossrun.sources.releases import Release
+from lossrun.sources.sizing import broadcast_if_small, is_small
 from lossrun.sources.tables import Tables
 
 # The fact column by which each role of the calendar dates a claim.
@@ -40,7 +41,7 @@ class Star:
     def open(
         cls, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
     ) -> "Star":
-        """The star whose Parquet tables lie in ``folder``."""
+        """The star whose Parquet tables lie in ``folder``, or that was last published there."""
         return cls(Tables(spark, folder), calendar)
 
     @property
@@ -54,9 +55,33 @@ class Star:
         is_stored = isinstance(self.tables, Tables)
         return self.tables.with_partitions("fact_claims") if is_stored else self.claims
 
+    @property
+    def release(self) -> Release | None:
+        """The release from which a published star is read."""
+        return self.tables.release if isinstance(self.tables, Tables) else None
+
     def ranking(self, name: str) -> DataFrame | None:
         """The published ranking ``name`` of this very fact, if there is one."""
-        return self.tables.ranking(name) if isinstance(self.tables, Tables) else None
+        return self.tables.ranking(name) if self.release else None
+
+    def stored_rows(self, name: str) -> int | None:
+        """The number of rows of the fact or of a ranking, if it was published with them."""
+        return self.tables.stored_rows(name) if self.release else None
+
+    def skip_to(self, claims: DataFrame, attribute: str, is_chosen: Column) -> DataFrame:
+        """Leave out claims whose member isn't chosen, if the stored fact is sorted by its key.
+
+        A filter on a label applies only after the join. The same choice as a list of keys reaches
+        the Parquet reader, which then skips the row groups of all other members.
+        """
+        sorted_by = self.release.tables["fact_claims"].layout.sort_by if self.release else ()
+        for dimension in DIMENSIONS:
+            if attribute in dimension.attributes and dimension.key in sorted_by:
+                members = self.dimension(dimension)
+                if is_small(members):
+                    keys = [member[dimension.key] for member in members.where(is_chosen).collect()]
+                    return claims.where(F.col(dimension.key).isin(keys))
+        return claims
 
     @property
     def issues(self) -> DataFrame:
@@ -82,7 +107,10 @@ class Star:
         return build_calendar(self.spark, self.calendar)
 
     def all_dimensions(self) -> dict[str, DataFrame]:
-        """The calendar and the nine other dimensions, by table name."""
+        """The calendar and the nine other dimensions by table name; as stored, if published."""
+        if self.release:
+            names = ["dim_date", *(each.table for each in DIMENSIONS)]
+            return {name: self.tables.with_partitions(name) for name in names}
         return {
             "dim_date": self.days(),
             **{each.table: self.dimension(each) for each in DIMENSIONS},

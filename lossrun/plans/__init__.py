@@ -4,6 +4,7 @@ A job that stores outputs also takes ``out``, the folder for them. Without it, t
 folder under ``spark.checkpoint.dir``.
 """
 
+from lossrun.plans.audit.builds import build_diff
 from lossrun.plans.audit.disclosure import data_dictionary, sensitive_text_scan
 from lossrun.plans.audit.integrity import (
     constraint_violations,
@@ -83,6 +84,7 @@ from lossrun.plans.reports.periods import (
     approx_distinct_policies,
     approx_severity_percentiles,
     calendar_activity,
+    claims_development,
     executive_attention,
     monthly_flows,
     monthly_performance,
@@ -113,7 +115,9 @@ from lossrun.plans.review.scoring import (
     score_threshold_curve,
 )
 from lossrun.plans.warehouse.dimensions import dimension_discovery
+from lossrun.plans.warehouse.drill_through import sql_drill_through
 from lossrun.plans.warehouse.handover import star_csv_handover
+from lossrun.plans.warehouse.incremental import incremental_refresh
 from lossrun.plans.warehouse.publishing import (
     claims_wide_export,
     defect_exposure,
@@ -131,9 +135,11 @@ __all__ = [
     "approx_severity_percentiles",
     "backlog_ageing",
     "backlog_history",
+    "build_diff",
     "calendar_activity",
     "case_reserves",
     "claim_status_history",
+    "claims_development",
     "claims_wide_export",
     "clean_fact_build",
     "clean_staging",
@@ -158,6 +164,7 @@ __all__ = [
     "handler_capacity_load",
     "handler_peer_indices",
     "handler_scorecard",
+    "incremental_refresh",
     "incurred_waterfall",
     "investigation_queue",
     "kpi_subtotals",
@@ -213,6 +220,7 @@ __all__ = [
     "sliced_kpis",
     "slicer_combinations",
     "slicer_values",
+    "sql_drill_through",
     "stage_durations",
     "standardize_labels",
     "star_csv_handover",

@@ -1,5 +1,7 @@
 """Storing the star for SQL users and other tools."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,44 +13,90 @@ from lossrun.analytics.review import at_capacities, queue_positions, ranked_queu
 from lossrun.analytics.slicing import flatten
 from lossrun.analytics.trends import monthly_figures
 from lossrun.config import ALL
+from lossrun.functions.dates import year_month
 from lossrun.operators.frames import union_all
 from lossrun.operators.star import Star
-from lossrun.schemas import FACT_CLAIMS, RANKING_SCHEMAS, TEXT, extended
+from lossrun.plans.warehouse.layout import ISSUE_LAYOUT, fact_layout, ranking_layout
+from lossrun.plans.warehouse.sql_access import write_catalog_script
+from lossrun.schemas import RANKING_SCHEMAS
 from lossrun.session import run_together
-from lossrun.sources import files
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.tables import RANKINGS_NOTE, Tables
+from lossrun.sources.releases import Layout, Release, Releases
+from lossrun.sources.tables import Tables
 
 QUEUE_VIEW = "vw_investigation_priority"
 
 _RANKINGS = {
-    "risk_ranking": risk_ranking,
-    "review_queue": lambda claims: queue_positions(claims).rows,
+    "risk_ranking": (risk_ranking, "risk_position"),
+    "review_queue": (queue_positions, "queue_position"),
 }
 
 
 def publish_star(star: Star, outputs: Outputs) -> Star:
-    """Store the fact by loss month, its rankings, any issue log and the ten dimensions.
+    """``publish_release``, and return the stored star as ``Star.open`` reads it in any session."""
+    return Star(Tables.of(publish_release(star, outputs)), star.calendar)
 
-    Returns the stored star, as ``Star.open`` reads it in any later session.
+
+def publish_release(star: Star, outputs: Outputs) -> Release:
+    """Release the fact, its rankings, any issue log and the ten dimensions in one commit.
+
+    Until then, and for good if any write fails, readers of the folder get the earlier release.
     """
-    spark, fact = outputs.spark, "fact_claims.parquet"
-
-    def store_ranking(name: str) -> None:
-        ranked = _RANKINGS[name](star.claims).select(*RANKING_SCHEMAS[name].names)
-        outputs.write_table(f"{name}.parquet", ranked)
-
-    tables = {**_issue_log(star), **star.all_dimensions()}
-    outputs.check_free(fact)
-    outputs.write_note(RANKINGS_NOTE, {})
-    run_together(
-        spark,
-        partial(outputs.write_by_loss_month, fact, star.claims),
-        *[partial(store_ranking, name) for name in _RANKINGS],
-        *[partial(outputs.write_table, f"{name}.parquet", rows) for name, rows in tables.items()],
-    )
-    outputs.write_note(RANKINGS_NOTE, {"fact": files.stamp(spark, outputs.path(fact))})
-    return Star.open(spark, outputs.folder, star.calendar)
+    outputs.check_free("fact_claims.parquet")
+    layout = fact_layout(star.claims.count(), star.calendar.months)
+    dated = star.claims.withColumn("loss_month", year_month("loss_date"))
+    with new_release(Releases(outputs.spark, outputs.folder)) as release:
+        run_together(
+            outputs.spark,
+            partial(release.write, "fact_claims", dated, layout),
+            partial(write_rankings, release, star.claims, layout),
+            partial(write_dimensions, release, star),
+            *[partial(write_issues, release, issues) for issues in _issue_log(star).values()],
+        )
+    return release
+
+
+def publish_folder(spark: SparkSession, folder: str, job: str, out: str | None) -> Release:
+    """Publish the star in ``folder`` to the outputs of ``job``."""
+    sources = Tables(spark, folder)
+    outputs = Outputs.for_job(spark, job, out, map(sources.path, sources))
+    return publish_release(Star(sources), outputs)
+
+
+@contextmanager
+def new_release(releases: Releases, after: int | None = None) -> Iterator[Release]:
+    """A draft for the block to fill with a star's tables, committed with their SQL definitions."""
+    with releases.draft(after) as release:
+        release.notes.update(rows={}, loads={})
+        yield release
+        release.notes["rows"]["fact_claims"] = release.notes["rows"]["review_queue"]
+        release.notes["fact"] = release.stamp("fact_claims")
+        write_catalog_script(release)
+
+
+def write_rankings(release: Release, claims: DataFrame, layout: Layout) -> None:
+    """Add both orders of the whole portfolio to a draft, in the buckets of the fact's layout."""
+
+    def write(name: str) -> None:
+        rank, position = _RANKINGS[name]
+        ranked, release.notes["rows"][name] = rank(claims)
+        release.write(name, ranked[RANKING_SCHEMAS[name].names], ranking_layout(layout, position))
+
+    run_together(release.spark, *[partial(write, name) for name in _RANKINGS])
+
+
+def write_dimensions(release: Release, star: Star) -> None:
+    """Add the star's ten dimensions to a draft."""
+    writes = [partial(release.write, *table) for table in star.all_dimensions().items()]
+    run_together(release.spark, *writes)
+
+
+def write_issues(
+    release: Release, issues: DataFrame, shared: Mapping[str, str] | None = None
+) -> None:
+    """Add the issue log to a draft: these issues, and the ``shared`` ones of earlier releases."""
+    marked = issues.withColumn(ISSUE_LAYOUT.partition_by, F.lit(release.number))
+    release.write("quality_issues", marked, ISSUE_LAYOUT, shared)
 
 
 def register_views(star: Star, with_queue: bool = True) -> None:
@@ -65,7 +113,7 @@ def register_views(star: Star, with_queue: bool = True) -> None:
         "vw_handler_balanced_scorecard": handler_figures(star),
     }
     if (queue := star.ranking("review_queue")) is not None:
-        views[QUEUE_VIEW] = at_capacities(queue, queue.count())
+        views[QUEUE_VIEW] = at_capacities(queue, star.stored_rows("review_queue"))
         views["risk_ranking"] = star.ranking("risk_ranking")
     elif with_queue:
         views[QUEUE_VIEW] = ranked_queue(star.claims)
@@ -77,32 +125,25 @@ def _issue_log(star: Star) -> dict[str, DataFrame]:
     return {"quality_issues": star.issues} if "quality_issues" in star.tables else {}
 
 
-def _publish_for_sql(spark: SparkSession, folder: str, job: str, out: str | None) -> Outputs:
-    sources = Tables(spark, folder)
-    outputs = Outputs.for_job(spark, job, out, map(sources.path, sources))
-    register_views(publish_star(Star(sources), outputs))
-    return outputs
+def _publish_for_sql(spark: SparkSession, folder: str, job: str, out: str | None) -> Star:
+    star = Star(Tables.of(publish_folder(spark, folder, job, out)))
+    register_views(star)
+    return star
 
 
 def defect_exposure(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the star, and show how much cost and review work each kind of defect touches."""
-    star = Star.open(spark, _publish_for_sql(spark, folder, "defect_exposure", out).folder)
-    return exposure_by_defect(star, star.ranking("risk_ranking"))
+    return exposure_by_defect(_publish_for_sql(spark, folder, "defect_exposure", out))
 
 
 def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the star, expose it to SQL, and report what is stored by table and loss month."""
-    outputs = _publish_for_sql(spark, folder, "star_schema_publish", out)
-    star = Star.open(spark, outputs.folder)
-    stored = {
-        name: outputs.read_table(f"{name}.parquet", rows.schema)
-        for name, rows in star.all_dimensions().items()
-    }
-    fact = outputs.read_table("fact_claims.parquet", extended(FACT_CLAIMS, loss_month=TEXT))
-    months = fact.select(F.lit("fact_claims").alias("table_name"), "loss_month", "total_incurred")
+    star = _publish_for_sql(spark, folder, "star_schema_publish", out)
+    fact = F.lit("fact_claims").alias("table_name")
+    months = star.stored_claims.select(fact, "loss_month", "total_incurred")
     members = [
         rows.select(F.lit(name).alias("table_name"), F.lit(ALL).alias("loss_month"))
-        for name, rows in stored.items()
+        for name, rows in star.all_dimensions().items()
     ]
     return (
         union_all([months, *members])

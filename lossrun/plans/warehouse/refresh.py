@@ -8,7 +8,7 @@ stages stale without anything being deleted.
 import logging
 from collections import ChainMap
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -37,10 +37,12 @@ from lossrun.plans.portfolio.summary import write_metrics
 from lossrun.plans.review.queue import write_scenarios
 from lossrun.plans.warehouse.handover import export_tables
 from lossrun.plans.warehouse.publishing import publish_star
+from lossrun.plans.warehouse.upsert import load_name
 from lossrun.schemas import DOUBLE, GOVERNED_DIMENSIONS, QUALITY_ISSUES, TEXT, schema_of
 from lossrun.session import run_together
 from lossrun.sources import files
 from lossrun.sources.outputs import FAIL, PASS, Outputs
+from lossrun.sources.releases import Releases
 from lossrun.sources.tables import Tables
 
 STAGES = ("validation", "build", "star", "metrics", "checks")
@@ -59,6 +61,7 @@ class Refresh:
     """One extract's way into ``outputs``. ``source`` is text that changes when the inputs do.
 
     ``read_delivery`` gives the extract and its manifest, and is called only if a stage needs them.
+    ``delivery_name`` depends on the files of those two alone.
     """
 
     read_delivery: Callable[[], tuple[DataFrame, DataFrame]]
@@ -67,6 +70,7 @@ class Refresh:
     source: str
     calendar: Calendar = DEFAULT_CALENDAR
     gate: Gate = LENIENT
+    delivery_name: str = "extract"
 
     @classmethod
     def open(
@@ -82,7 +86,8 @@ class Refresh:
         tables = Tables(spark, folder)
         inputs = [tables.path(dimension.table) for dimension in GOVERNED_DIMENSIONS]
         stored = ("claims_raw", "claim_corrections")
-        inputs += delivery.paths if delivery else map(tables.path, stored)
+        delivered = delivery.paths if delivery else [*map(tables.path, stored)]
+        inputs += delivered
 
         @cache
         def read_once() -> tuple[DataFrame, DataFrame]:
@@ -91,7 +96,11 @@ class Refresh:
         stamps = [f"{path}: {files.stamp(spark, path)}" for path in inputs]
         outputs = Outputs.for_job(spark, "full_refresh", out, inputs)
         source = "; ".join([*stamps, str(calendar), str(gate)])
-        return cls(read_once, tables, outputs, source, calendar, gate)
+        return cls(read_once, tables, outputs, source, calendar, gate, load_name(spark, *delivered))
+
+    def into(self, outputs: Outputs) -> "Refresh":
+        """The same refresh with its stages in another folder."""
+        return replace(self, outputs=outputs)
 
     def run(self) -> DataFrame:
         """Complete all stages, record one verdict for the whole run, and return the ledger."""
@@ -132,8 +141,11 @@ class Refresh:
         log.info("Running stage %s into %s", stage, outputs.folder)
         outputs.write_note("receipt", {"state": "running"})
         work[stage](outputs)
-        names = filter(outputs.is_complete, files.list_names(outputs.spark, outputs.folder))
-        receipt = {"state": "complete", "basis": basis, "run": uuid4().hex, "outputs": list(names)}
+        names = files.list_names(outputs.spark, outputs.folder)
+        if release := Releases(outputs.spark, outputs.folder).current():
+            names += [release.path(name).removeprefix(f"{release.root}/") for name in release.tables]
+        written = list(filter(outputs.is_complete, names))
+        receipt = {"state": "complete", "basis": basis, "run": uuid4().hex, "outputs": written}
         outputs.write_note("receipt", receipt)
 
     def is_complete(self, stage: str) -> bool:

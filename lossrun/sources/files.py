@@ -60,16 +60,31 @@ def stamp(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {changed}"
 
 
-def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON file, replacing the content of an earlier one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing the content of an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON file, replacing the content of an earlier one."""
+    write_text(spark, path, json.dumps(content, indent=2, default=str))
+
+
 def commit_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Make a new JSON file appear whole or not at all. Fails if ``path`` is already taken."""
     draft = f"{path}.{uuid4().hex}.draft"
@@ -81,12 +96,13 @@ def commit_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any that are missing above it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    file_system.mkdirs(location)
 
 
 def make_session_folder(spark: SparkSession, parent: str) -> str:

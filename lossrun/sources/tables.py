@@ -2,48 +2,64 @@
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lossrun.schemas import RANKING_SCHEMAS, TABLE_SCHEMAS
+from lossrun.schemas import TABLE_SCHEMAS
 from lossrun.sources import files
-from lossrun.sources.outputs import Outputs
-
-# The note that says for which files of the fact the stored rankings were made.
-RANKINGS_NOTE = "rankings"
+from lossrun.sources.releases import Release, Releases
 
 
 class Tables(Mapping[str, DataFrame]):
-    """The tables of a folder by name, each opened on first use with its declared schema.
+    """The tables of a folder by name, each opened on first use with its declared columns.
 
-    Table ``name`` is the Parquet file or folder ``name.parquet``.
+    Table ``name`` is the Parquet file or folder ``name.parquet``. Where stars are published, the
+    tables are those of ``release``: by default the current one, whatever is published later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, release: Release | None = None) -> None:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self.release = release or Releases(spark, folder).current()
+
+    @classmethod
+    def of(cls, release: Release) -> "Tables":
+        """The tables of one release."""
+        return cls(release.spark, release.root, release)
 
     def path(self, name: str) -> str:
-        """Where table ``name`` is stored."""
-        return f"{self._folder}/{name}.parquet"
+        """Where table ``name`` is stored, but for partitions that releases share."""
+        return self.release.path(name) if self.release else f"{self._folder}/{name}.parquet"
 
     def with_partitions(self, name: str) -> DataFrame:
         """Table ``name``, followed by any columns by which its files are partitioned."""
         if name not in self._opened:
-            reader = self._spark.read.schema(TABLE_SCHEMAS[name])
-            self._opened[name] = reader.parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def ranking(self, name: str) -> DataFrame | None:
         """A ranking that was published with the fact, unless the fact has changed since."""
-        note = Outputs(self._spark, self._folder).read_note(RANKINGS_NOTE)
-        if not note or note["fact"] != files.stamp(self._spark, self.path("fact_claims")):
-            return None
-        return self._spark.read.schema(RANKING_SCHEMAS[name]).parquet(self.path(name))
+        return self.with_partitions(name) if self._is_as_published else None
+
+    def stored_rows(self, name: str) -> int | None:
+        """The published number of rows of the fact or a ranking, on the same condition."""
+        return self.release.notes["rows"][name] if self._is_as_published else None
+
+    @cached_property
+    def _is_as_published(self) -> bool:
+        release = self.release
+        return release is not None and release.notes["fact"] == release.stamp("fact_claims")
+
+    def _open(self, name: str) -> DataFrame:
+        if self.release is None or name not in self.release.tables:
+            return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        stored, partition_by = self.release.read(name), self.release.tables[name].layout.partition_by
+        return stored.select(*TABLE_SCHEMAS[name].names, partition_by) if partition_by else stored
 
     def __getitem__(self, name: str) -> DataFrame:
         table, declared = self.with_partitions(name), TABLE_SCHEMAS[name].names

@@ -196,7 +196,7 @@ def test_a_stopped_refresh_is_completed_without_doubling(
     assert ledger.collect() == [("2025-03", 4, 1, 0, 1, 2, 2, 200)]
     assert (out / "build" / "receipt.json").read_text() == receipt
     assert (refresh.star().claims.count(), refresh.star().issues.count()) == (2, 2)
-    assert len(list((out / "star").glob("dim_*"))) == 10
+    assert len(list((out / "star").glob("versions/00000002-*/dim_*"))) == 10
     assert csv_rows(out / "validation" / "missed_entries") == [{"correction_id": "15"}]
     (metrics,) = json_rows(out / "metrics" / "portfolio_metrics")
     assert (metrics["claims"], metrics["raw_rows"], len(metrics["capacity_scenarios"])) == (2, 4, 4)

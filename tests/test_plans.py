@@ -6,23 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun import plans
-from lossrun.measures import Context, summarize
+from lossrun.measures import MEASURES, Context, rollup_levels, summarize
 from lossrun.operators.corrections import audit_corrections, corrections_without_target
 from lossrun.operators.defects import cell_rules, verify_manifest
 from lossrun.operators.duplicates import with_copies
 from lossrun.operators.star import Star
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
+from lossrun.plans.warehouse.sql_access import sql_session
 from lossrun.session import temporary_settings
 from tests.builders import VOCABULARIES, correction, frame, raw_row
 from tests.comparison import assert_meets_specification, written_frames
-
-
-def plan_of(result) -> str:
-    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-
-
-def fact_scans(result) -> list[str]:
-    return [part for part in plan_of(result).split("\n\n") if "fact_claims.parquet" in part]
+from tests.physical_plans import executed_frames, fact_scans, plan_of
 
 
 @pytest.mark.parametrize(
@@ -157,6 +151,37 @@ def test_a_later_session_needs_no_ranking_of_its_own(
     assert not later.sql("FROM quality_issues JOIN risk_ranking USING (claim_id)").isEmpty()
 
 
+def test_the_stored_views_equal_the_jobs_of_the_same_figures(spark, awkward_folder, published_folder):
+    later = sql_session(spark, published_folder)
+    views = {
+        "vw_monthly_claims_performance": "monthly_performance",
+        "vw_handler_balanced_scorecard": "handler_scorecard",
+        QUEUE_VIEW: "investigation_queue",
+    }
+    for view, statement in views.items():
+        assert_meets_specification(later.sql(f"SELECT * FROM {view}"), statement, awkward_folder)
+
+
+@pytest.mark.parametrize(
+    ("folder", "context", "scans"),
+    [("awkward_folder", Context(), 3), ("published_folder", Context({"region": ["Fennmoor"]}), 2)],
+)
+def test_all_measures_together_take_at_most_three_scans(spark, request, folder, context, scans):
+    star = Star.open(spark, request.getfixturevalue(folder))
+    with executed_frames() as frames:
+        frames.append(summarize(star, MEASURES, rollup_levels(["calendar_year", "region"]), context))
+    assert sum(len(fact_scans(each)) for each in frames) == scans
+
+
+def test_subtotals_of_policies_merge_bitmaps_instead_of_shuffling_copies(awkward_star):
+    levels = rollup_levels(["operating_zone", "region", "product"])
+    result = summarize(awkward_star, ["Claims per Policy"], levels)
+    exchanges = [part for part in plan_of(result).split("\n\n") if ") Exchange\n" in part]
+    with_policies = [part for part in exchanges if "_policy#" in part]
+    assert "bitmap_or_agg" in plan_of(result) and not any("_bits" in part for part in exchanges)
+    assert len(with_policies) == 2 and not any("level#" in part for part in with_policies)
+
+
 def test_refreshing_all_pages_reads_the_fact_s_columns_six_times(spark, published_folder, tmp_path):
     with written_frames() as frames:
         plans.report_refresh_all_pages(spark, published_folder, str(tmp_path))

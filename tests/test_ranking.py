@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lossrun.analytics.review import capacity_lift
 from lossrun.functions.logic import any_of
+from lossrun.operators import distinct, selection
 from lossrun.operators.duplicates import keep_first, with_copies
+from lossrun.operators.grouping import aggregate_by_level, cube_levels
 from lossrun.operators.percentiles import exact_percentiles
 from lossrun.operators.ranking import (
     global_position,
@@ -20,9 +22,12 @@ from lossrun.operators.ranking import (
     top_values,
 )
 from lossrun.operators.review import PERCENTILE_ORDER, QUEUE_ORDER, selection_tests
+from lossrun.operators.selection import SortKey, rows_at
 from lossrun.schemas import SCORE
 from lossrun.session import temporary_settings
 from tests.builders import by_key, claim, frame, raw_row
+from tests.comparison import written_frames
+from tests.physical_plans import executed_frames, plan_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -69,6 +74,45 @@ def test_selection_picks_the_head_of_the_queue(awkward_star):
         assert set(ids) == set(queue[: len(queue) * capacity // 100])
 
 
+@pytest.mark.parametrize("sample_rows", [40, 10_000])
+def test_selected_rows_are_those_of_a_sort_also_among_nulls_and_copies(
+    spark, monkeypatch, sample_rows
+):
+    monkeypatch.setattr(selection, "SAMPLE_ROWS", sample_rows)
+    rows = spark.range(1_500).selectExpr(
+        "if(id % 3 = 0, 40, nullif(id * 7 % 101, 5)) AS number",
+        "if(id % 6 = 0, NULL, concat(char(200 + id % 9), id)) AS text",
+    )
+    order = [SortKey("number", False), SortKey("text", True)]
+    expected = rows.orderBy(*[key.ordering() for key in order]).collect()
+    found = rows_at(rows, order, [0, 1, 500, 800, 1_500, 1_501])
+    assert {n: row[:2] for n, row in found.items()} == {
+        n: expected[n - 1] for n in (1, 500, 800, 1_500)
+    }
+
+
+def test_a_cutoff_within_a_third_of_all_claims_takes_few_passes_and_no_sort_or_write(spark):
+    claims = spark.range(300_000).selectExpr(
+        "format_string('C%d', id * 7919 % 300000) AS claim_id",
+        "CAST(if(id % 3 = 0, 95, id % 100) AS decimal(5,2)) AS fraud_risk_score",
+        "CAST(id % 5 AS decimal(18,2)) AS claim_amount",
+    )
+    with executed_frames() as passes, written_frames() as written:
+        tests = selection_tests(claims, QUEUE_ORDER, [10, 20])
+    assert not written and 3 < len(passes) < 7 and not any("Sort" in plan_of(each) for each in passes)
+    assert claims.agg(*map(F.count_if, tests.values())).first() == (30_000, 60_000)
+
+
+@pytest.mark.parametrize("levels", [cube_levels(["a", "b"]), [["a"], [], ["b"], ["a"]], [[]]])
+def test_merged_bitmaps_count_like_a_plain_distinct(spark, monkeypatch, levels):
+    monkeypatch.setattr(distinct, "PAGE_BITS", 16)
+    value = "nullif(if(id % 3 = 0, 0, id % 1009), 7) AS value"
+    rows = spark.range(5_000).selectExpr("nullif(id % 4, 1) AS a", "id % 7 AS b", value)
+    counted = distinct.count_distinct_by_level(rows, levels, "value", "values")
+    expected = aggregate_by_level(rows, levels, F.count_distinct("value").alias("values"))
+    assert sorted(counted.collect()) == sorted(expected.select(counted.columns).collect())
+
+
 def test_the_two_queues_break_ties_differently(spark):
     rows = [claim(number, fraud_risk_score=50, claim_amount=100 - number) for number in range(10)]
     claims = frame(spark, "fact_claims", rows)

@@ -19,9 +19,11 @@ def test_a_second_publication_replaces_the_first_and_serves_sql(spark, awkward_f
     plans.star_schema_publish(spark, earlier, str(out))
     plans.star_schema_publish(spark, awkward_folder, str(out))
 
-    assert Star.open(spark, str(out)).claims.count() == 700
-    assert not (out / "fact_claims.parquet" / "loss_month=2019-05").exists()
-    one_month = spark.read.parquet(str(out / "fact_claims.parquet" / "loss_month=2023-12"))
+    star = Star.open(spark, str(out))
+    fact = star.release.path("fact_claims")
+    assert star.claims.count() == 700
+    assert not files.exists(spark, f"{fact}/loss_month=2019-05")
+    one_month = spark.read.parquet(f"{fact}/loss_month=2023-12")
     assert {row.loss_date for row in one_month.collect()} == {date(2023, 12, 31)}
     views = {
         "vw_monthly_claims_performance": "monthly_performance",
@@ -39,7 +41,8 @@ def test_rankings_of_a_fact_that_has_changed_are_not_used(spark, tmp_path):
     plans.star_schema_publish(spark, folder, out)
     assert Star.open(spark, out).ranking("review_queue").count() == 1
     others = frame(spark, "fact_claims", [claim(2), claim(3)])
-    Outputs(spark, out).write_by_loss_month("fact_claims.parquet", others)
+    fact = Star.open(spark, out).release.path("fact_claims")
+    others.write.parquet(f"{fact}/loss_month=2025-03", mode="append")
     assert Star.open(spark, out).ranking("review_queue") is None
 
 
@@ -94,6 +97,16 @@ def test_each_extract_keeps_its_own_quarantine_and_actions(spark, tmp_path):
     assert set(by_key(spark.read.parquet(f"{out}/quarantine"), "raw_row_id", "load")) == {8, 9}
 
 
+def test_an_earlier_load_that_comes_again_undoes_nothing(spark, tmp_path):
+    first, second = (
+        write_tables(tmp_path / key, claims_raw=[raw_row(1, handler_key=key)]) for key in "23"
+    )
+    for folder in (first, second, first):
+        merged = plans.fact_upsert(spark, folder, str(tmp_path / "out"))
+    assert by_key(merged, "claim_id", "handler_key") == {"C0001": 3}
+    assert stored_fact(Outputs(spark, tmp_path / "out")).version() == 3
+
+
 def test_a_listing_can_be_committed_only_once(spark, tmp_path):
     path = str(tmp_path / "00000001.json")
     files.commit_note(spark, path, {"writer": 1})
