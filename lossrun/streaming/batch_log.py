@@ -22,6 +22,10 @@ class BatchLog:
         """Store the output of batch ``number`` and return the stored rows."""
         return self._outputs.save_table(f"batch={number}", rows, partition_by)
 
+    def has(self, number: int) -> bool:
+        """Whether the output of batch ``number`` was written to its end."""
+        return self._outputs.is_complete(f"batch={number}")
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._rows(self._numbers())
@@ -29,7 +33,7 @@ class BatchLog:
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the newest batch, below number ``before``, that was written to its end."""
         for number in reversed(self._numbers()):
-            if number < before and self._outputs.is_complete(f"batch={number}"):
+            if number < before and self.has(number):
                 return self._rows([number])
         return self._rows([])
 
