@@ -30,11 +30,16 @@ def development_triangle(star: Star, by: Sequence[str] = ("product",)) -> DataFr
         "_reported_at": reported_at,
         "_settled_at": F.when(has_both, settled_at),
     }
-    sums = {"_claims": F.count("*"), "_claimed": F.sum("claim_amount"), "_paid": F.sum("paid_amount")}
+    sums = {
+        "_claims": F.count("*"),
+        "_claimed": F.sum("claim_amount"),
+        "_paid": F.sum("paid_amount"),
+    }
     cells = star.sum_by(star.claims.withColumns(ages), [*by, *ages], *named(sums))
 
     stages = {"lost": 0, "reported": F.col("_reported_at"), "settled": F.col("_settled_at")}
-    events = cells.select("*", rows_of({"_stage": name, "_age": age} for name, age in stages.items()))
+    each_stage = rows_of({"_stage": name, "_age": age} for name, age in stages.items())
+    events = cells.select("*", each_stage)
     is_reported, is_settled = F.col("_stage") == "reported", F.col("_stage") == "settled"
     increases = {
         "reported_claims": sum_where(is_reported, "_claims"),
@@ -48,7 +53,8 @@ def development_triangle(star: Star, by: Sequence[str] = ("product",)) -> DataFr
 
     # A step holds until the next one, or until the first month that hasn't ended.
     cohort = ["level", *by, "_cohort"]
-    unfinished = month_index(F.lit(star.calendar.as_of + timedelta(days=1))) - month_index("_cohort")
+    next_day = F.lit(star.calendar.as_of + timedelta(days=1))
+    unfinished = month_index(next_day) - month_index("_cohort")
     next_step = F.lead("_age").over(Window.partitionBy(*cohort).orderBy("_age"))
     totals = {name: or_zero(running_total(name, cohort, ["_age"])) for name in increases}
     held = steps.withColumns({**totals, "_until": F.least(next_step, unfinished)})

@@ -164,7 +164,8 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute named measures, with subtotals."""
     context = Context(dict(args.where), args.role, args.date_role, args.capacity, args.metric)
     star = Star.open(spark, args.tables, _calendar(args))
-    summary = summarize(star, args.measures, subtotal_levels(args.by), context)
+    levels = subtotal_levels(args.by)
+    summary = summarize(star, args.measures, levels, context, as_text=args.as_text)
     return in_display_order(star, summary, args.by)
 
 
@@ -251,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     measure = add(_measure, _calendar_options, _filter_option)
     measure.add_argument("measures", nargs="+", metavar="MEASURE", help="a name or a title")
     measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
+    measure.add_argument("--as-text", action="store_true", help="format values as reports do")
     measure.add_argument("--role", choices=ROLE_REGIONS)
     measure.add_argument("--date-role", choices=DATE_ROLES, default="loss")
     measure.add_argument("--capacity", nargs="+", type=int, default=[DEFAULT_REVIEW_CAPACITY])

@@ -79,3 +79,6 @@ DENIED_TERMS = ("Brindlewock Mutual", "Oxcombe & Thrale")
 # Report captions for a subtotal and for a missing or unknown category.
 ALL = "All"
 BLANK = "(Blank)"
+
+# The sign that reports put before amounts of money.
+CURRENCY = "R"

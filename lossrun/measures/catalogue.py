@@ -7,6 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lossrun.functions.arithmetic import growth, money_total, or_zero, ratio
+from lossrun.measures.display import (
+    AMOUNT,
+    CENTS,
+    COUNT,
+    INDEX,
+    NUMBER,
+    POINTS,
+    SHARE,
+    TENTHS,
+    TIMES,
+    WHOLE,
+    Display,
+)
 from lossrun.measures.messages import backlog_message, severity_message, sla_message
 from lossrun.measures.totals import ISSUE_TYPE_COUNTS, Scope, Totals
 
@@ -33,11 +46,12 @@ ANALYSIS_METRICS = {
 
 @dataclass(frozen=True)
 class Measure:
-    """``name`` is the result column, and ``title`` what the business calls it."""
+    """``name`` is the result column, ``title`` its business name. Text needs no ``display``."""
 
     name: str
     title: str
     formula: Formula
+    display: Display | None = NUMBER
 
 
 def find_measure(name_or_title: "str | Measure") -> Measure:
@@ -129,115 +143,131 @@ def _worded(message: Callable[..., Column], *measures: str) -> Formula:
 
 
 _VOLUME = (
-    Measure("claims", "Total Claims", _total("claims")),
-    Measure("open_claims", "Open Claims", _total("open_claims")),
-    Measure("settled_claims", "Settled Claims", _total("settled")),
-    Measure("rejected_claims", "Rejected Claims", _total("rejected")),
-    Measure("claims_per_policy", "Claims per Policy", _per("claims", "policies")),
+    Measure("claims", "Total Claims", _total("claims"), COUNT),
+    Measure("open_claims", "Open Claims", _total("open_claims"), COUNT),
+    Measure("settled_claims", "Settled Claims", _total("settled"), COUNT),
+    Measure("rejected_claims", "Rejected Claims", _total("rejected"), COUNT),
+    Measure("claims_per_policy", "Claims per Policy", _per("claims", "policies"), INDEX),
 )
 
 _COST = (
-    Measure("total_claim_amount", "Total Claim Amount", _money("claimed")),
-    Measure("total_approved", "Total Approved", _money("approved")),
-    Measure("total_paid", "Total Paid", _money("paid")),
-    Measure("outstanding_reserve", "Outstanding Reserve", _money("reserve")),
-    Measure("total_incurred", "Total Incurred", _money("incurred")),
-    Measure("average_severity", "Average Severity", _mean("claimed")),
-    Measure("median_severity", "Median Severity", _total("median_amount")),
-    Measure("p90_severity", "P90 Severity", _total("p90_amount")),
+    Measure("total_claim_amount", "Total Claim Amount", _money("claimed"), AMOUNT),
+    Measure("total_approved", "Total Approved", _money("approved"), AMOUNT),
+    Measure("total_paid", "Total Paid", _money("paid"), AMOUNT),
+    Measure("outstanding_reserve", "Outstanding Reserve", _money("reserve"), AMOUNT),
+    Measure("total_incurred", "Total Incurred", _money("incurred"), AMOUNT),
+    Measure("average_severity", "Average Severity", _mean("claimed"), CENTS),
+    Measure("median_severity", "Median Severity", _total("median_amount"), AMOUNT),
+    Measure("p90_severity", "P90 Severity", _total("p90_amount"), AMOUNT),
 )
 
 _SERVICE = (
-    Measure("average_settlement_days", "Average Settlement Days", _mean("settlement_days")),
-    Measure("median_settlement_days", "Median Settlement Days", _total("median_days")),
-    Measure("p90_settlement_days", "90th Percentile Settlement Days", _total("p90_days")),
-    Measure("sla_compliance", "SLA Compliance %", _per("sla_met", "claims")),
-    Measure("reopen_rate", "Reopen Rate %", _per("reopened", "claims")),
-    Measure("complaint_rate", "Complaint Rate %", _per("complaints", "claims")),
+    Measure("average_settlement_days", "Average Settlement Days", _mean("settlement_days"), TENTHS),
+    Measure("median_settlement_days", "Median Settlement Days", _total("median_days"), WHOLE),
+    Measure("p90_settlement_days", "90th Percentile Settlement Days", _total("p90_days"), WHOLE),
+    Measure("sla_compliance", "SLA Compliance %", _per("sla_met", "claims"), SHARE),
+    Measure("reopen_rate", "Reopen Rate %", _per("reopened", "claims"), SHARE),
+    Measure("complaint_rate", "Complaint Rate %", _per("complaints", "claims"), SHARE),
 )
 
 _RISK = (
-    Measure("referral_rate", "Fraud Referral Rate %", _per("referrals", "claims")),
-    Measure("high_risk_claims", "High Risk Claims", _total("high_risk")),
-    Measure("high_risk_share", "High Risk Claims %", _per("high_risk", "claims")),
+    Measure("referral_rate", "Fraud Referral Rate %", _per("referrals", "claims"), SHARE),
+    Measure("high_risk_claims", "High Risk Claims", _total("high_risk"), COUNT),
+    Measure("high_risk_share", "High Risk Claims %", _per("high_risk", "claims"), SHARE),
 )
 
 _WORKLOAD = (
-    Measure("active_handlers", "Active Handlers", _total("handlers")),
-    Measure("claims_per_handler", "Claims Per Handler", _per("claims", "handlers")),
-    Measure("open_per_handler", "Open Claims Per Handler", _per("open_claims", "handlers")),
-    Measure("average_reporting_delay", "Average Reporting Delay", _mean("reporting_delay")),
-    Measure("average_open_age", "Average Open Age", _mean("open_age")),
+    Measure("active_handlers", "Active Handlers", _total("handlers"), COUNT),
+    Measure("claims_per_handler", "Claims Per Handler", _per("claims", "handlers"), TENTHS),
+    Measure("open_per_handler", "Open Claims Per Handler", _per("open_claims", "handlers"), TENTHS),
+    Measure("average_reporting_delay", "Average Reporting Delay", _mean("reporting_delay"), TENTHS),
+    Measure("average_open_age", "Average Open Age", _mean("open_age"), TENTHS),
 )
 
 _TIME = (
-    Measure("claims_mtd", "Claims MTD", over(Scope.MONTH_TO_DATE, "claims")),
-    Measure("claims_qtd", "Claims QTD", over(Scope.QUARTER_TO_DATE, "claims")),
-    Measure("claims_ytd", "Claims YTD", over(Scope.YEAR_TO_DATE, "claims")),
-    Measure("claims_py", "Claims PY", over(Scope.PRIOR_YEAR, "claims")),
-    Measure("claims_yoy", "Claims YoY %", _yearly_growth("claims")),
-    Measure("incurred_mtd", "Incurred MTD", over(Scope.MONTH_TO_DATE, "total_incurred")),
-    Measure("incurred_ytd", "Incurred YTD", over(Scope.YEAR_TO_DATE, "total_incurred")),
-    Measure("incurred_py", "Incurred PY", over(Scope.PRIOR_YEAR, "total_incurred")),
-    Measure("incurred_yoy", "Incurred YoY %", _yearly_growth("total_incurred")),
-    Measure("severity_py", "Severity PY", over(Scope.PRIOR_YEAR, "average_severity")),
-    Measure("severity_yoy", "Severity YoY %", _yearly_growth("average_severity")),
-    Measure("sla_py", "SLA Compliance PY", over(Scope.PRIOR_YEAR, "sla_compliance")),
-    Measure("sla_variance_pp", "SLA Variance vs PY", _sla_variance),
-    Measure("rolling_12m_claims", "Rolling 12M Claims", over(Scope.TWELVE_MONTHS, "claims")),
+    Measure("claims_mtd", "Claims MTD", over(Scope.MONTH_TO_DATE, "claims"), COUNT),
+    Measure("claims_qtd", "Claims QTD", over(Scope.QUARTER_TO_DATE, "claims"), COUNT),
+    Measure("claims_ytd", "Claims YTD", over(Scope.YEAR_TO_DATE, "claims"), COUNT),
+    Measure("claims_py", "Claims PY", over(Scope.PRIOR_YEAR, "claims"), COUNT),
+    Measure("claims_yoy", "Claims YoY %", _yearly_growth("claims"), SHARE),
+    Measure("incurred_mtd", "Incurred MTD", over(Scope.MONTH_TO_DATE, "total_incurred"), AMOUNT),
+    Measure("incurred_ytd", "Incurred YTD", over(Scope.YEAR_TO_DATE, "total_incurred"), AMOUNT),
+    Measure("incurred_py", "Incurred PY", over(Scope.PRIOR_YEAR, "total_incurred"), AMOUNT),
+    Measure("incurred_yoy", "Incurred YoY %", _yearly_growth("total_incurred"), SHARE),
+    Measure("severity_py", "Severity PY", over(Scope.PRIOR_YEAR, "average_severity"), AMOUNT),
+    Measure("severity_yoy", "Severity YoY %", _yearly_growth("average_severity"), SHARE),
+    Measure("sla_py", "SLA Compliance PY", over(Scope.PRIOR_YEAR, "sla_compliance"), SHARE),
+    Measure("sla_variance_pp", "SLA Variance vs PY", _sla_variance, POINTS),
+    Measure("rolling_12m_claims", "Rolling 12M Claims", over(Scope.TWELVE_MONTHS, "claims"), COUNT),
     Measure(
-        "rolling_12m_incurred", "Rolling 12M Incurred", over(Scope.TWELVE_MONTHS, "total_incurred")
+        "rolling_12m_incurred",
+        "Rolling 12M Incurred",
+        over(Scope.TWELVE_MONTHS, "total_incurred"),
+        AMOUNT,
     ),
 )
 
 _LARGE_LOSSES = (
-    Measure("large_loss_count", "Large Loss Count", _total("large_losses")),
-    Measure("large_loss_exposure", "Large Loss Exposure", _money("large_loss_incurred")),
+    Measure("large_loss_count", "Large Loss Count", _total("large_losses"), COUNT),
+    Measure("large_loss_exposure", "Large Loss Exposure", _money("large_loss_incurred"), AMOUNT),
 )
 
 _BACKLOG = (
-    Measure("open_30_plus", "30+ Day Open Claims", _total("aged_claims")),
-    Measure("open_60_plus", "60+ Day Open Claims", _total("overdue_claims")),
-    Measure("backlog_share", "Backlog %", _per("aged_claims", "open_claims")),
-    Measure("awaiting_documents", "Awaiting Documents Claims", _total("awaiting_documents")),
-    Measure("awaiting_supplier", "Awaiting Supplier Claims", _total("awaiting_supplier")),
-    Measure("under_investigation", "Under Investigation Claims", _total("under_investigation")),
-    Measure("reserve_per_open_claim", "Reserve per Open Claim", _per("reserve", "open_claims")),
+    Measure("open_30_plus", "30+ Day Open Claims", _total("aged_claims"), COUNT),
+    Measure("open_60_plus", "60+ Day Open Claims", _total("overdue_claims"), COUNT),
+    Measure("backlog_share", "Backlog %", _per("aged_claims", "open_claims"), SHARE),
+    Measure("awaiting_documents", "Awaiting Documents Claims", _total("awaiting_documents"), COUNT),
+    Measure("awaiting_supplier", "Awaiting Supplier Claims", _total("awaiting_supplier"), COUNT),
+    Measure(
+        "under_investigation", "Under Investigation Claims", _total("under_investigation"), COUNT
+    ),
+    Measure(
+        "reserve_per_open_claim", "Reserve per Open Claim", _per("reserve", "open_claims"), AMOUNT
+    ),
 )
 
 _REVIEW = (
-    Measure("investigation_capacity", "Investigation Capacity %", _capacity_share),
-    Measure("selected_claims", "Claims Selected for Review", _total("selected")),
-    Measure("captured_targets", "Synthetic Targets Captured", _total("captured")),
-    Measure("targets", "Synthetic Target Events", _total("targets")),
-    Measure("review_precision", "Review Precision", _per("captured", "selected")),
-    Measure("target_recall", "Synthetic Target Recall", _per("captured", "targets")),
+    Measure("investigation_capacity", "Investigation Capacity %", _capacity_share, SHARE),
+    Measure("selected_claims", "Claims Selected for Review", _total("selected"), COUNT),
+    Measure("captured_targets", "Synthetic Targets Captured", _total("captured"), COUNT),
+    Measure("targets", "Synthetic Target Events", _total("targets"), COUNT),
+    Measure("review_precision", "Review Precision", _per("captured", "selected"), SHARE),
+    Measure("target_recall", "Synthetic Target Recall", _per("captured", "targets"), SHARE),
     Measure(
-        "non_target_review_rate", "Non-Target Review Rate", _complement(_of("review_precision"))
+        "non_target_review_rate",
+        "Non-Target Review Rate",
+        _complement(_of("review_precision")),
+        SHARE,
     ),
-    Measure("review_workload", "Review Workload", _of("selected_claims")),
-    Measure("base_target_rate", "Base Synthetic Target Rate", _per("targets", "claims")),
-    Measure("lift_vs_random", "Lift vs Random Review", _review_lift),
+    Measure("review_workload", "Review Workload", _of("selected_claims"), COUNT),
+    Measure("base_target_rate", "Base Synthetic Target Rate", _per("targets", "claims"), SHARE),
+    Measure("lift_vs_random", "Lift vs Random Review", _review_lift, TIMES),
 )
 
 _DATA_QUALITY = (
-    Measure("issues", "Detected Data Quality Issues", _total("issues")),
-    Measure("invalid_claims", "Invalid Row Count", _total("claims_with_issues")),
-    Measure("raw_rows", "Raw Rows", _total("raw_rows")),
-    Measure("duplicate_rate", "Duplicate Rate", _per("duplicate_issues", "raw_rows")),
-    Measure("missing_region_rate", "Missing Region %", _per("region_gaps", "raw_rows")),
-    Measure("invalid_amounts", "Invalid Amount Count", _total("amount_issues")),
-    Measure("invalid_dates", "Invalid Date Count", _total("date_issues")),
-    Measure("completeness", "Completeness %", _complement(_required_gap_rate)),
-    Measure("data_quality_score", "Data Quality Score", _complement(_per("issues", "raw_rows"))),
+    Measure("issues", "Detected Data Quality Issues", _total("issues"), COUNT),
+    Measure("invalid_claims", "Invalid Row Count", _total("claims_with_issues"), COUNT),
+    Measure("raw_rows", "Raw Rows", _total("raw_rows"), COUNT),
+    Measure("duplicate_rate", "Duplicate Rate", _per("duplicate_issues", "raw_rows"), SHARE),
+    Measure("missing_region_rate", "Missing Region %", _per("region_gaps", "raw_rows"), SHARE),
+    Measure("invalid_amounts", "Invalid Amount Count", _total("amount_issues"), COUNT),
+    Measure("invalid_dates", "Invalid Date Count", _total("date_issues"), COUNT),
+    Measure("completeness", "Completeness %", _complement(_required_gap_rate), SHARE),
+    Measure(
+        "data_quality_score", "Data Quality Score", _complement(_per("issues", "raw_rows")), SHARE
+    ),
 )
 
 _HANDLERS = (
-    Measure("throughput_index", "Handler Throughput Index", peer_index(_of("claims_per_handler"))),
-    Measure("service_index", "Handler Service Index", peer_index(_of("sla_compliance"))),
-    Measure("quality_index", "Handler Quality Index", peer_index(_untroubled_share)),
-    Measure("complexity_index", "Handler Complexity Index", peer_index(_of("average_severity"))),
-    Measure("balanced_score", "Balanced Effectiveness Score", _balanced_score),
+    Measure(
+        "throughput_index", "Handler Throughput Index", peer_index(_of("claims_per_handler")), INDEX
+    ),
+    Measure("service_index", "Handler Service Index", peer_index(_of("sla_compliance")), INDEX),
+    Measure("quality_index", "Handler Quality Index", peer_index(_untroubled_share), INDEX),
+    Measure(
+        "complexity_index", "Handler Complexity Index", peer_index(_of("average_severity")), INDEX
+    ),
+    Measure("balanced_score", "Balanced Effectiveness Score", _balanced_score, INDEX),
 )
 
 _EXECUTIVE = (
@@ -245,14 +275,18 @@ _EXECUTIVE = (
         "severity_message",
         "Executive Attention — Severity",
         _worded(severity_message, "severity_yoy"),
+        None,
+    ),
+    Measure(
+        "sla_message", "Executive Attention — SLA", _worded(sla_message, "sla_variance_pp"), None
     ),
-    Measure("sla_message", "Executive Attention — SLA", _worded(sla_message, "sla_variance_pp")),
     Measure(
         "backlog_message",
         "Executive Attention — Backlog",
         _worded(backlog_message, "open_30_plus", "backlog_share"),
+        None,
     ),
-    Measure("selected_metric_value", "Selected Metric Value", _selected_metric),
+    Measure("selected_metric_value", "Selected Metric Value", _selected_metric, NUMBER),
 )
 
 MEASURES = (

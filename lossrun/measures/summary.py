@@ -45,6 +45,7 @@ def summarize(
     levels: Levels = ((),),
     context: Context | None = None,
     cells: DataFrame | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """The measures for each level and each combination of its keys that has data.
 
@@ -52,7 +53,8 @@ def summarize(
     the context has several capacities; and one column for each measure. A grand total appears even
     if nothing is selected. Counts of nothing are 0, and sums, means and ratios of nothing are null.
     A measure that is named like a key gets the ending ``_measure``. Given ``cells`` from
-    ``shared_cells``, the additive sums come from those instead of the fact.
+    ``shared_cells``, the additive sums come from those instead of the fact. With ``as_text``, the
+    values are formatted as reports show them.
     """
     keys = keys_of(levels)
     if not levels or (ROLE_NAME in keys and not all(ROLE_NAME in level for level in levels)):
@@ -60,10 +62,11 @@ def summarize(
     if not isinstance(measures, Mapping):
         measures = {find_measure(measure).name: measure for measure in measures}
     totals = Totals(context or Context())
-    values = {
-        f"{name}_measure" if name in keys else name: find_measure(measure).formula(totals)
-        for name, measure in measures.items()
-    }
+    values = {}
+    for name, measure in zip(measures, map(find_measure, measures.values())):
+        value = measure.formula(totals)
+        shown = measure.display.text(value) if as_text and measure.display else value
+        values[f"{name}_measure" if name in keys else name] = shown
 
     rows = _at_each_capacity(_all_totals(star, levels, totals, cells), totals)
     capacity = ["capacity_pct"] if len(totals.context.capacities) > 1 else []
@@ -84,7 +87,8 @@ def _all_totals(star: Star, levels: Levels, totals: Totals, cells: DataFrame | N
     if claim_keys == keys or not of_claims:
         rows = _side_by_side([*of_claims, *of_issues], keys)
     else:
-        rows = of_issues[0].join(_side_by_side(of_claims, claim_keys), ["level", *claim_keys], "left")
+        claim_rows = _side_by_side(of_claims, claim_keys)
+        rows = of_issues[0].join(claim_rows, ["level", *claim_keys], "left")
     if totals.wanted([RAW_ROWS]):
         counted = None if values.scores is None else sum(values.scores.values())
         rows = rows.withColumn(total_name(RAW_ROWS), raw_row_count(star, counted))

@@ -1,9 +1,9 @@
 """The totals that can't be added up, from one scan that counts the claims by their values.
 
 Claims are counted once, in the finest *cells* that any level needs: by policy, by settlement days,
-by a bucket of their amount, by score, and one by one if they have issues. Every level is then rolled
-up from those counts. Amount percentiles also need the amounts in a few buckets, which the scan for
-the additive sums picks up on its way.
+by a bucket of their amount, by score, and one by one if they have issues. Every level is then
+rolled up from those counts. Amount percentiles also need the amounts in a few buckets, which the
+scan for the additive sums picks up on its way.
 """
 
 from collections.abc import Iterable
@@ -47,7 +47,7 @@ class ValueCounts:
 
         # These would cost scans of their own, so they come along if there is one anyway.
         is_portfolio = self._context.attributes <= ISSUE_ATTRIBUTES
-        ranks = totals.wanted([*REVIEW_COUNTS, RAW_ROWS]) and star.stored_rows("fact_claims") is None
+        ranks = totals.wanted([*REVIEW_COUNTS, RAW_ROWS]) and not star.stored_rows("fact_claims")
         needed["_claim"] = self.is_needed and with_issues and (self._keys or not is_portfolio)
         needed["_score"] = self.is_needed and ranks and is_portfolio
         self._values = [name for name, is_needed in needed.items() if is_needed]

@@ -8,9 +8,8 @@ so after the numbering only counts are shuffled, however many levels there are.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossrun.config import ALL
 from lossrun.functions.logic import look_up
-from lossrun.operators.grouping import Levels, groups_by, keys_of, spread_over_levels
+from lossrun.operators.grouping import Levels, captions_by_level, keys_of, spread_over_levels
 
 # Spark's bitmaps have 32,768 bits. Shorter pages waste less on groups with few values.
 PAGE_BITS = 2048
@@ -45,7 +44,7 @@ def count_distinct_by_level(rows: DataFrame, levels: Levels, value: str, name: s
         .groupBy(*page)
         .agg(bits.alias("_bits"))
         .withColumn("level", F.explode(look_up(F.col("level"), merged_into, "array<int>")))
-        .withColumns({key: F.when(groups_by(levels, [key]), F.col(key)).otherwise(ALL) for key in keys})
+        .withColumns(captions_by_level(levels))
     )
     counts = pages.groupBy(*page).agg(F.bitmap_count(F.bitmap_or_agg("_bits")).alias(name))
     return counts.groupBy("level", *keys).agg(F.sum(name).alias(name))

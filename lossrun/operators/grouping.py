@@ -69,9 +69,13 @@ def spread_over_levels(rows: DataFrame, levels: Levels) -> DataFrame:
     copies = rows.withColumns({key: caption(key) for key in keys}).withColumn(
         "level", F.explode(F.lit(list(range(len(levels)))))
     )
-    return copies.withColumns(
-        {key: F.when(groups_by(levels, [key]), F.col(key)).otherwise(ALL) for key in keys}
-    )
+    return copies.withColumns(captions_by_level(levels))
+
+
+def captions_by_level(levels: Levels) -> dict[str, Column]:
+    """Each key as it is where the row's ``level`` groups by it, and else the subtotal caption."""
+    keys = keys_of(levels)
+    return {key: F.when(groups_by(levels, [key]), F.col(key)).otherwise(ALL) for key in keys}
 
 
 def with_placeholder(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact, interpolated percentiles of a column with any number of distinct values.
 
-A percentile lies at position ``fraction * (n - 1)`` of the sorted values. Spark's own ``percentile``
-holds all distinct values of a group in one task. Here a first pass counts values in logarithmic
-buckets, and a second looks only into the buckets that hold a wanted position.
+A percentile lies at position ``fraction * (n - 1)`` of the sorted values. Spark's own
+``percentile`` holds all distinct values of a group in one task. Here a first pass counts values in
+logarithmic buckets, and a second looks only into the buckets that hold a wanted position.
 """
 
 from collections.abc import Mapping, Sequence
@@ -51,7 +51,8 @@ def deciding_buckets(histogram: DataFrame, by: Sequence[str], fractions: Fractio
             "_before": running_total("count", by, ["_bucket"]) - F.col("count"),
         }
     )
-    neighbours = [side(each) for each in _positions(fractions).values() for side in (F.floor, F.ceil)]
+    positions = _positions(fractions).values()
+    neighbours = [side(position) for position in positions for side in (F.floor, F.ceil)]
     return buckets.where(any_of(map(_covers, neighbours))).drop("count")
 
 
@@ -65,7 +66,7 @@ def percentiles_from(
     earlier_in_bucket = running_total("count", in_bucket, [value]) - F.col("count")
     placed = tallies.withColumn("_before", F.col("_before") + earlier_in_bucket)
     return placed.groupBy(*by, "value_count").agg(
-        *[_interpolate(F.col(value), each).alias(name) for name, each in _positions(fractions).items()]
+        *[_interpolate(F.col(value), at).alias(name) for name, at in _positions(fractions).items()]
     )
 
 

@@ -39,8 +39,8 @@ class SortKey(NamedTuple):
 
     def sort(self, rows: list[Row]) -> None:
         """Put collected rows in this order, leaving ties as they are."""
-        name, descending = self
-        rows.sort(key=lambda row: ((row[name] is None) != descending, row[name]), reverse=descending)
+        name, reverse = self
+        rows.sort(key=lambda row: ((row[name] is None) != reverse, row[name]), reverse=reverse)
 
 
 class Stretch(NamedTuple):
@@ -109,10 +109,10 @@ def _samples(
 
 
 def _pivots(sample: Sequence[Row], shares: Sequence[float]) -> list[Row]:
-    """Rows of the sample, in order, that very likely enclose each of these shares of its stretch."""
+    """Rows of the sample, in order, that very likely enclose these shares of its stretch."""
     size = len(sample)
     places = {
-        min(max(round(share * size + steps * math.sqrt(share * (1 - share) * size + 1)), 0), size - 1)
+        round(share * size + steps * math.sqrt(share * (1 - share) * size + 1))
         for share in shares
         for steps in _PIVOT_DEVIATIONS
     }

@@ -32,7 +32,11 @@ class StoredBuild:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, table: str = "fact_claims", release: int | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        table: str = "fact_claims",
+        release: int | None = None,
     ) -> "StoredBuild":
         """The table in a folder of Parquet tables, in a CSV build, or in a published star.
 
@@ -93,7 +97,8 @@ def build_diff(spark: SparkSession, folder: str, out: str | None = None) -> Data
         for stage in ("validation", "build"):
             run.run_stage(stage)
         built = run.candidate().tables
-        run_together(spark, *[partial(store_with_tree, built[n], n, run.outputs) for n in BUILT_TABLES])
+        writes = [partial(store_with_tree, built[each], each, run.outputs) for each in BUILT_TABLES]
+        run_together(spark, *writes)
 
     def compare(earlier: str, later: str, table: str) -> DataFrame:
         builds = (StoredBuild.open(spark, outputs.path(name), table) for name in (earlier, later))

@@ -43,7 +43,7 @@ LEFT JOIN vw_monthly_claims_performance AS months
 
 @dataclass(frozen=True)
 class Selection:
-    """Claims in any of the regions and any of the statuses, above a score. Each part is optional."""
+    """Claims in any of the regions and statuses, and above a score. Each part is optional."""
 
     regions: Sequence[str] = ()
     statuses: Sequence[str] = ()

@@ -104,11 +104,10 @@ def _merge_claims(earlier: Release, incoming: Star, release: Release) -> None:
     """Stored claims are joined in their buckets, so only the incoming ones move for the joins."""
     stored, table = earlier.read(_FACT), earlier.tables[_FACT]
     release.write("claim_movements", claim_movements(stored, incoming.claims))
-    old_months, new_months, added = (
-        release.read("claim_movements")
-        .agg(F.collect_set("old_month"), F.collect_set("new_month"), F.count_if(F.isnull("old_month")))
-        .first()
-    )
+    movements = release.read("claim_movements")
+    old_months, new_months, added = movements.agg(
+        F.collect_set("old_month"), F.collect_set("new_month"), F.count_if(F.isnull("old_month"))
+    ).first()
     touched, layout = {*old_months, *new_months}, table.layout
 
     # Months can be shared only while the buckets stay, so those change when they have to double.

@@ -1,4 +1,4 @@
-"""How a published star's large tables are stored, so that readers skip data and joins don't move it.
+"""How a star's large tables are stored, so that readers skip data and joins don't move it.
 
 The fact has a folder for each loss month, and there a file for each bucket of claim ids. The
 rankings have the same buckets, so joins by claim leave all three where they are. Within a file,

@@ -143,7 +143,8 @@ class Refresh:
         work[stage](outputs)
         names = files.list_names(outputs.spark, outputs.folder)
         if release := Releases(outputs.spark, outputs.folder).current():
-            names += [release.path(name).removeprefix(f"{release.root}/") for name in release.tables]
+            paths = map(release.path, release.tables)
+            names += [path.removeprefix(f"{release.root}/") for path in paths]
         written = list(filter(outputs.is_complete, names))
         receipt = {"state": "complete", "basis": basis, "run": uuid4().hex, "outputs": written}
         outputs.write_note("receipt", receipt)

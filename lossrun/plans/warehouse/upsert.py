@@ -30,7 +30,8 @@ def stored_fact(outputs: Outputs) -> ClaimTable:
 def merge_extract(extract: DataFrame, outputs: Outputs, load: str, as_of: date = AS_OF) -> None:
     """Upsert the extract's valid claims into the stored fact, and quarantine its invalid rows.
 
-    ``load`` names this extract. Merging it again under that name changes nothing, also after others.
+    ``load`` names this extract. Merging it again under that name changes nothing, however many
+    other loads have come since.
     """
     claims, invalid = split_admissible(extract, as_of)
     run_together(

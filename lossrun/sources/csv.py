@@ -1,8 +1,8 @@
 """Headed, comma-separated UTF-8 CSV that keeps every character of a cell.
 
 Cells may hold line breaks, and Spark gives a whole file with such cells to one task. Files that are
-larger than ``spark.sql.files.maxPartitionBytes`` are therefore first cut into records by many tasks.
-Spark's parser reads the cells either way, with the same result.
+larger than ``spark.sql.files.maxPartitionBytes`` are therefore first cut into records by many
+tasks. Spark's parser reads the cells either way, with the same result.
 """
 
 import logging

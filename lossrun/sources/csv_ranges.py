@@ -71,7 +71,8 @@ def _with_start_states(summaries: DataFrame) -> DataFrame:
     flipped = summaries.withColumn("flips", F.count_if(if_outside & ~if_inside).over(earlier))
     setting = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("flips"))
     last_setting = or_zero(F.last(setting, ignorenulls=True).over(earlier))
-    return flipped.select("uri", "start", ((last_setting + F.col("flips")) % 2 == 1).alias("inside"))
+    inside = (last_setting + F.col("flips")) % 2 == 1
+    return flipped.select("uri", "start", inside.alias("inside"))
 
 
 class _Text:

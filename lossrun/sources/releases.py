@@ -99,7 +99,7 @@ class Release:
         return [files.stamp(self.spark, self.path(name, version)) for version in versions]
 
     def definitions(self, *names: str) -> Iterator[str]:
-        """Statements that make the tables known to a catalog. They can be run again, and drop none."""
+        """Statements that make the tables known to a catalog, and can safely be run again."""
         home = _literal(self.outputs.path("database"))
         yield f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}"
         for name in names:

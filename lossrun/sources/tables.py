@@ -58,7 +58,8 @@ class Tables(Mapping[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         if self.release is None or name not in self.release.tables:
             return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
-        stored, partition_by = self.release.read(name), self.release.tables[name].layout.partition_by
+        stored = self.release.read(name)
+        partition_by = self.release.tables[name].layout.partition_by
         return stored.select(*TABLE_SCHEMAS[name].names, partition_by) if partition_by else stored
 
     def __getitem__(self, name: str) -> DataFrame:

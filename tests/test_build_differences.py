@@ -10,6 +10,7 @@ from lossrun.operators.differences import cell_differences
 from lossrun.operators.hash_tree import ROWS_PER_LEAF, differing_leaves
 from lossrun.plans.audit import builds
 from lossrun.plans.audit.builds import StoredBuild, compare_builds, store_with_tree
+from lossrun.schemas import CLEAN_FACT, FACT_CLAIMS
 from lossrun.sources.outputs import Outputs
 from tests.builders import claim, correction, frame, raw_row, write_tables
 from tests.physical_plans import fact_scans
@@ -64,6 +65,17 @@ def test_the_tree_of_replaced_files_is_not_trusted(spark, tmp_path):
     assert compare_builds(earlier, later).collect() == [("C3", "All", "added", None, None)]
 
 
+def test_builds_that_were_written_as_csv_can_be_compared(spark, tmp_path):
+    absent = {name: F.lit("") for name in CLEAN_FACT.names if name not in FACT_CLAIMS.names}
+    for name, paid in (("earlier", 5), ("later", 7.5)):
+        fact = frame(spark, "fact_claims", [claim(1), claim(2, paid_amount=paid)])
+        Outputs(spark, tmp_path / name).write_csv("fact_claims", fact.withColumns(absent))
+    earlier, later, saved = (str(tmp_path / name) for name in ("earlier", "later", "saved"))
+    assert main(["diff", "--earlier", earlier, "--tables", later, "--save", saved]) == 0
+    changed = ("C0002", "paid_amount", "changed", "5.00", "7.50")
+    assert spark.read.parquet(saved).collect() == [changed]
+
+
 def test_cells_compare_exactly_and_are_shown_as_text(spark):
     earlier = [claim(1, policy_id=None), claim(2, policy_id="p "), claim(3), claim(4)]
     later = [claim(1, policy_id=""), claim(2, policy_id="P", decision_date="2025-04-01"), claim(4)]

@@ -43,7 +43,8 @@ def test_any_ranges_find_the_records_of_a_plain_parser(text, range_bytes, chunk_
     file, inside, records = csv_ranges._Text(pa.BufferReader(text.encode())), False, []
     with patch.object(csv_ranges, "CHUNK_BYTES", chunk_bytes):
         for start in range(0, len(text), range_bytes):
-            records += [r for each in file.records(start, range_bytes, inside) for r in each.to_pylist()]
+            for batch in file.records(start, range_bytes, inside):
+                records += batch.to_pylist()
             inside = file.states_after(start, start + range_bytes)[inside]
     parsed = [list(csv.reader(io.StringIO(each["record"].decode() + "\n"))) for each in records]
     assert parsed == [[row] for row in csv.reader(io.StringIO(text)) if row]
@@ -55,7 +56,7 @@ def test_any_ranges_find_the_records_of_a_plain_parser(text, range_bytes, chunk_
     [("\n", "", "\n"), ("\r\n", "\N{BYTE ORDER MARK}", ""), ("\r", "", "\r")],
     ids=["line feeds", "marked, both and unfinished", "carriage returns"],
 )
-def test_one_file_is_read_by_several_tasks_with_the_same_result(spark, tmp_path, newline, start, end):
+def test_several_tasks_read_one_file_with_the_same_result(spark, tmp_path, newline, start, end):
     path = write_file(tmp_path / "an export.csv", newline, start, end)
     whole = read_text_csv(spark, path).collect()
     with temporary_settings(spark, SMALL_RANGES):
@@ -84,5 +85,5 @@ def test_a_broken_record_of_a_large_file_is_refused(spark, tmp_path, end):
 @pytest.mark.parametrize("header", ["id,right,left", "id,left,right,more"])
 def test_a_large_file_with_another_header_fails_the_read(spark, tmp_path, header):
     path = write_file(tmp_path / "export.csv", header=header)
-    with temporary_settings(spark, SMALL_RANGES), pytest.raises(Exception, match="does not conform"):
+    with temporary_settings(spark, SMALL_RANGES), pytest.raises(Exception, match="not conform"):
         read_text_csv(spark, path, ["id", "left", "right"]).collect()

@@ -256,8 +256,12 @@ class BruteForce:
             ),
         ),
         (("severity",), Context({"team": ["Garnet"]})),
+        (("product",), Context({"region": ["Aldermark", None], "severity": ["High"]})),
+    ],
+    ids=[
+        *("unfiltered", "year turn and team", "leap day", "role and issue type", "issues only"),
+        "blank region and issue severity",
     ],
-    ids=["unfiltered", "year turn and team", "leap day", "role and issue type", "issues only"],
 )
 def test_every_measure_matches_a_row_by_row_calculation(spark, awkward_folder, by, context):
     result = plans.ad_hoc_measure_query(spark, awkward_folder, by=by, context=context).collect()
@@ -270,12 +274,36 @@ def test_every_measure_matches_a_row_by_row_calculation(spark, awkward_folder, b
         assert all(row[name] for name in MESSAGES)
 
     present = {tuple(row[key] for key in by[: row.depth]) for row in result}
-    selected = brute.select(brute.issues if set(by) & set(ISSUE_PARTS) else brute.claims, {})
+    claims = brute.select(brute.claims, {}, ISSUE_PARTS)
+    selected = brute.select(brute.issues, {}) if set(by) & set(ISSUE_PARTS) else claims
     paths = {tuple(brute.caption(row, key) for key in by) for row in selected}
     assert paths and len(present) == len(result)
     assert {path[:depth] for path in paths for depth in range(len(by) + 1)} <= present
 
 
+def test_measures_can_be_shown_as_reports_format_them(spark):
+    claims = [
+        claim(1, claim_amount=1_234_567.89, paid_amount=-1_500.5, reserve_amount=-0.4),
+        claim(2, loss_date="2024-03-10", sla_met_flag=1),
+        *[claim(number, loss_date="2024-03-10") for number in range(3, 18)],
+    ]
+    expected = {
+        "claims": "1",
+        "total_claim_amount": "R 1,234,568",
+        "average_severity": "R 1,234,567.89",
+        "total_paid": "-R 1,501",
+        "outstanding_reserve": "R 0",
+        "claims_yoy": "-93.8%",
+        "sla_variance_pp": "-6.3 pp",
+        "severity_yoy": "1234467.9%",
+        "average_settlement_days": None,
+        "sla_message": "▼ SLA compliance -6.3 pp",
+    }
+    in_2025 = Context({"calendar_year": [2025]})
+    shown = summarize(star_of(spark, claims), list(expected), context=in_2025, as_text=True)
+    assert shown.drop("level").first().asDict() == expected
+
+
 def test_the_catalogue_has_79_distinct_measures():
     assert len({each.name for each in MEASURES}) == len({each.title for each in MEASURES}) == 79
 

@@ -151,7 +151,7 @@ def test_a_later_session_needs_no_ranking_of_its_own(
     assert not later.sql("FROM quality_issues JOIN risk_ranking USING (claim_id)").isEmpty()
 
 
-def test_the_stored_views_equal_the_jobs_of_the_same_figures(spark, awkward_folder, published_folder):
+def test_the_stored_views_give_the_figures_of_their_jobs(spark, awkward_folder, published_folder):
     later = sql_session(spark, published_folder)
     views = {
         "vw_monthly_claims_performance": "monthly_performance",
@@ -168,8 +168,9 @@ def test_the_stored_views_equal_the_jobs_of_the_same_figures(spark, awkward_fold
 )
 def test_all_measures_together_take_at_most_three_scans(spark, request, folder, context, scans):
     star = Star.open(spark, request.getfixturevalue(folder))
+    levels = rollup_levels(["calendar_year", "region"])
     with executed_frames() as frames:
-        frames.append(summarize(star, MEASURES, rollup_levels(["calendar_year", "region"]), context))
+        frames.append(summarize(star, MEASURES, levels, context))
     assert sum(len(fact_scans(each)) for each in frames) == scans
 
 

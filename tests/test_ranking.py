@@ -99,7 +99,8 @@ def test_a_cutoff_within_a_third_of_all_claims_takes_few_passes_and_no_sort_or_w
     )
     with executed_frames() as passes, written_frames() as written:
         tests = selection_tests(claims, QUEUE_ORDER, [10, 20])
-    assert not written and 3 < len(passes) < 7 and not any("Sort" in plan_of(each) for each in passes)
+    assert not written and 3 < len(passes) < 7
+    assert not any("Sort" in plan_of(each) for each in passes)
     assert claims.agg(*map(F.count_if, tests.values())).first() == (30_000, 60_000)
 
 

@@ -114,13 +114,14 @@ def deliveries(tmp_path) -> list[str]:
     stored = [claim(1, loss_date="2024-01-05"), claim(2, loss_date="2024-06-05"), claim(4)]
     earlier = {"fact_claims": stored, "quality_issues": [issue(7, "C0001")]}
     first = [raw_row(2, total_incurred="150", channel=" Agency"), raw_row(3)]
-    extracts = [[*first, raw_row(4, claim_amount="0")], [raw_row(2, total_incurred="900", region="")]]
+    second = [raw_row(2, total_incurred="900", region="")]
+    extracts = [[*first, raw_row(4, claim_amount="0")], second]
     entries = [
         correction(1, 2, "channel", "Whitespace", "Agency"),
         correction(1, 2, "region", "Missing Region", "Aldermark"),
     ]
     return [
-        write_tables(tmp_path / f"extract{n}", claims_raw=rows, claim_corrections=[entry], **earlier)
+        write_tables(tmp_path / f"load{n}", claims_raw=rows, claim_corrections=[entry], **earlier)
         for n, (rows, entry) in enumerate(zip(extracts, entries))
     ]
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lossrun.plans.extract.delivery import read_inferred_csv
 from lossrun.schemas import DATE, INT, MONEY, TEXT, schema_of
 from lossrun.session import temporary_settings
-from lossrun.sources import sizing
+from lossrun.sources import files, sizing
 from lossrun.sources.csv import read_text_csv, read_typed_csv, write_csv
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.scratch import materialize, shared_folder
+from lossrun.sources.scratch import discard, materialize, shared_folder
 from lossrun.sources.tables import constant_table
 
 HOSTILE_CELLS = [
@@ -91,6 +91,15 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert stored.count() == 3 and all(folder in path for path in stored.inputFiles())
 
 
+def test_only_an_intermediate_can_be_discarded(spark, awkward_star):
+    stored = materialize(spark.range(3).withColumn("part", F.col("id") % 2), ["part"])
+    paths = stored.inputFiles()
+    discard(stored)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    with pytest.raises(KeyError):
+        discard(awkward_star.claims)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

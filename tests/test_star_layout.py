@@ -1,4 +1,4 @@
-"""On a published star, slicers skip row groups and joins by claim leave the large tables in place."""
+"""On a published star, slicers skip row groups and joins leave the large tables in place."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,10 +18,10 @@ from tests.physical_plans import STATIC_SHUFFLE_JOINS, is_joined_in_place, rows_
 
 @pytest.fixture(scope="module")
 def source(spark, training_folder) -> Star:
-    """Four copies of a sample's claims in one loss month, which fill files like a large portfolio."""
+    """Four copies of a sample's claims in one loss month, so that files have many row groups."""
     star = Star.open(spark, training_folder)
     copies = star.claims.withColumn("copy", F.explode(F.lit(["", "b", "c", "d"])))
-    changes = {"claim_id": F.concat("claim_id", "copy"), "loss_date": F.lit("2025-03-10").cast("date")}
+    changes = {"claim_id": F.concat("claim_id", "copy"), "loss_date": F.expr("DATE '2025-03-10'")}
     return star.with_claims(copies.withColumns(changes).drop("copy"))
 
 
@@ -71,7 +71,8 @@ def test_a_slicer_reads_little_more_than_it_chooses(source, star, context, needl
 
 def test_only_the_issues_move_to_meet_their_claims(source, star):
     exposure = exposure_by_defect(star)
-    assert is_joined_in_place(exposure, "fact_claims") and is_joined_in_place(exposure, "risk_ranking")
+    assert is_joined_in_place(exposure, "fact_claims")
+    assert is_joined_in_place(exposure, "risk_ranking")
     by_region, expected = (summarize(each, ["issues"], [["region"]]) for each in (star, source))
     assert is_joined_in_place(by_region, "fact_claims")
     assert sorted(by_region.collect()) == sorted(expected.collect())
