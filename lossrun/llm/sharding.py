@@ -9,18 +9,14 @@ All choices are keyed hashes, so the result depends on neither the file layout n
 """
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lossrun.sources.tables import constant_table
-
-# The matrix, and the table of lanes that is about as large, are broadcast.
-MAX_MATRIX_CELLS = 1 << 22
+from lossrun.llm.hypergeometric import random_matrix
+from lossrun.operators.frames import computed_once
+from lossrun.sources.scratch import materialize
 
 ROWS_PER_PARTITION = 100_000
 MIN_PARTITIONS = 1024
@@ -44,9 +40,9 @@ def shuffle_into_shards(
     named like an added one. No rows give no rows.
     """
     if partitions is None:
-        partitions = partitions_for(rows.count(), shards)
-    if min(shards, partitions) < 1 or shards * partitions > MAX_MATRIX_CELLS:
-        raise ValueError(f"shards times partitions must lie between 1 and {MAX_MATRIX_CELLS}")
+        partitions = partitions_for(rows.count())
+    if min(shards, partitions) < 1:
+        raise ValueError("shards and partitions must be positive")
     lanes = math.ceil(partitions / shards)
 
     def keyed(purpose: str, *columns: Column | str) -> Column:
@@ -57,44 +53,34 @@ def shuffle_into_shards(
         keyed("local", key).alias("draw"),
         F.struct("*").alias("row"),
     )
-    sizes = sorted(placed.groupBy("partition").count().collect())
-    matrix = communication_matrix([size for _, size in sizes], shards, seed)
-    plan = constant_table(
-        rows.sparkSession,
-        [(partition, ends) for (partition, _), ends in zip(sizes, matrix.cumsum(axis=1).tolist())],
-        T.StructType.fromDDL("partition long, ends array<long>"),
-    )
-
-    def deal(ranked: DataFrame) -> DataFrame:
-        return ranked.withColumns(
-            {
-                "shard": F.size(F.filter("ends", lambda end: end < F.col("rank"))),
-                "lane": F.pmod(keyed("lane", "partition", "rank"), F.lit(lanes)),
-            }
-        )
+    sizes = materialize(placed.groupBy("partition").count())
+    matrix = communication_matrix(sizes, partitions, shards, seed)
+    last_rank = F.sum("count").over(W.partitionBy("partition").orderBy("shard"))
+    runs = matrix.withColumn("end", last_rank)
+    lane = F.pmod(keyed("lane", "partition", "rank"), F.lit(lanes))
 
     # Where a row goes depends only on its partition and rank, so lanes are sized without the data.
-    ranks = F.explode(F.sequence(F.lit(1), F.element_at("ends", -1))).alias("rank")
-    lane_sizes = deal(plan.repartition("partition").select("*", ranks)).groupBy("shard", "lane")
+    ranks = runs.withColumn("rank", F.explode(F.sequence(F.expr("end - count + 1"), "end")))
+    lane_sizes = ranks.groupBy("shard", lane.alias("lane")).count()
     before = F.sum("count").over(W.partitionBy("shard").orderBy("lane")) - F.col("count")
-    lane_starts = lane_sizes.count().select("shard", "lane", before.alias("lane_start"))
+    lane_starts = lane_sizes.select("shard", "lane", before.alias("lane_start"))
 
+    # Both joins are by the keys of the window beside them, and so move no row once more.
     local = W.partitionBy("partition").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     ranked = placed.withColumn("rank", F.row_number().over(local).cast("long"))
-    dealt = deal(ranked.join(F.broadcast(plan), "partition"))
+    dealt = _with_shard(ranked, runs, shards).withColumn("lane", lane)
     arrival = keyed("arrival", "partition", "rank")
     in_lane = W.partitionBy("shard", "lane").orderBy(arrival, "partition", "rank")
     slot = F.col("lane_start") + F.row_number().over(in_lane) - 1
     others = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return dealt.join(F.broadcast(lane_starts), ["shard", "lane"]).select(
+    return dealt.join(lane_starts.hint("shuffle_hash"), ["shard", "lane"]).select(
         *(F.col("row")[name].alias(name) for name in others), "shard", slot.alias("slot")
     )
 
 
-def partitions_for(count: int, shards: int) -> int:
-    """One partition for each ``ROWS_PER_PARTITION`` rows; larger ones once the matrix is full."""
-    wanted = max(math.ceil(count / ROWS_PER_PARTITION), MIN_PARTITIONS)
-    return min(wanted, MAX_MATRIX_CELLS // max(shards, 1))
+def partitions_for(count: int) -> int:
+    """One partition for each ``ROWS_PER_PARTITION`` rows, however many shards there are."""
+    return max(math.ceil(count / ROWS_PER_PARTITION), MIN_PARTITIONS)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -102,34 +88,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def communication_matrix(sizes: Sequence[int], shards: int, seed: int) -> np.ndarray:
-    """How many rows each partition sends to each shard. Earlier shards take the odd rows."""
-    random = np.random.default_rng(seed % 2**64)
-    room = [len(range(shard, sum(sizes), shards)) for shard in range(shards)]
-    matrix = np.zeros((len(sizes), shards), np.int64)
-    for partition, unsent in enumerate(sizes):
-        room_beyond = sum(room)
-        for shard in range(shards):
-            room_beyond -= room[shard]
-            sent = _hypergeometric(room[shard], room_beyond, unsent, random.random())
-            matrix[partition, shard] = sent
-            room[shard] -= sent
-            unsent -= sent
-    return matrix
-
-
-def _hypergeometric(good: int, bad: int, draws: int, uniform: float) -> int:
-    """Invert the distribution function; NumPy's own sampler stops at a billion items.
+def communication_matrix(sizes: DataFrame, partitions: int, shards: int, seed: int) -> DataFrame:
+    """From stored (partition, count), the count that each sends to each ``shard``, if any.
 
-    Values so far from the mean that a double can't express their chance are left out.
+    Earlier shards take the odd rows.
     """
-    mean = draws * good // max(good + bad, 1)
-    reach = 12 * math.isqrt(mean) + 40
-    least, most = max(0, draws - bad, mean - reach), min(good, draws, mean + reach)
-    if least == most:
-        return least
-    k = np.arange(least, most, dtype=np.float64)
-    steps = np.log((good - k) * (draws - k) / ((k + 1) * (bad - draws + k + 1)))
-    log_chances = np.append(0, steps.cumsum())
-    cumulative = np.exp(log_chances - log_chances.max()).cumsum()
-    return least + int(cumulative.searchsorted(uniform * cumulative[-1]))
+    each, odd = divmod(sizes.agg(F.sum("count")).first()[0] or 0, shards)
+    room = (F.lit(each).cast("long") + (F.col("id") < odd).cast("long")).alias("count")
+    targets = sizes.sparkSession.range(shards).select(F.col("id").alias("target"), room)
+    parts = sizes.withColumnRenamed("partition", "part")
+    cells = random_matrix(parts, targets, (partitions, shards), seed)
+    return cells.selectExpr("part AS partition", "int(target) AS shard", "count")
+
+
+def _with_shard(ranked: DataFrame, runs: DataFrame, shards: int) -> DataFrame:
+    """Find each rank's run by a binary search in its partition's row of the matrix."""
+    in_order = F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("runs")
+    plan = runs.groupBy("partition").agg(in_order, F.lit(0).alias("passed"))
+    dealt, passed = ranked.join(plan.hint("shuffle_hash"), "partition"), F.col("passed")
+    for step in (1 << bit for bit in reversed(range((shards - 1).bit_length()))):
+        is_beyond = F.get("runs", passed + step - 1)["end"] < F.col("rank")
+        dealt = dealt.withColumn("passed", F.when(is_beyond, passed + step).otherwise(passed))
+    found = computed_once(dealt, {"shard": F.get("runs", passed)["shard"]})
+    return found.select(*ranked.columns, "shard")

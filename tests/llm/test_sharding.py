@@ -1,14 +1,17 @@
 """The communication matrix against its law, and shards for exact sizes and uniform order."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lossrun.llm import queries, sharding
+from lossrun.llm.hypergeometric import hypergeometric
 from lossrun.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.samples import ODD_TEXTS, by_id, documents, keeps_clashes, table, with_clashes
 
@@ -18,18 +21,71 @@ def assert_exact(rows, shards):
     assert places == [divmod(number, shards) for number in range(len(rows))]
 
 
-@pytest.mark.parametrize("sizes", [[], [1], [5, 0, 41, 2], [4 * 10**9, 3 * 10**9 + 1]])
-def test_the_matrix_has_exact_margins(sizes):
-    matrix = communication_matrix(sizes, 4, seed=1)
+def matrix_of(spark, sizes, shards, seed=1):
+    given = table(spark, enumerate(sizes), "partition long, count long")
+    matrix = np.zeros((len(sizes), shards), np.int64)
+    for partition, shard, count in communication_matrix(given, len(sizes), shards, seed).collect():
+        matrix[partition, shard] = count
+    return matrix
+
+
+def drawn(spark, good, bad, draws):
+    urn = [F.lit(number).cast("long") for number in (good, bad, draws)]
+    return np.array(spark.range(20_000).select(hypergeometric(*urn, F.col("id"))).toArrow()[0])
+
+
+def chance(sent, good, bad, draws):
+    return math.comb(good, sent) * math.comb(bad, draws - sent) / math.comb(good + bad, draws)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "shards"),
+    [([], 4), ([1], 4), ([5, 0, 41, 2], 4), ([4 * 10**12, 3 * 10**9 + 1], 4), ([*range(40)], 70)],
+)
+def test_the_matrix_has_exact_margins(spark, sizes, shards):
+    matrix = matrix_of(spark, sizes, shards)
     assert matrix.sum(axis=1).tolist() == sizes
     assert np.ptp(matrix.sum(axis=0)) <= 1 and (matrix >= 0).all()
 
 
-def test_entries_follow_the_hypergeometric_law():
-    seen = Counter(communication_matrix([4, 6, 5], 3, seed)[1, 1] for seed in range(3000))
-    for sent in range(6):
-        chance = math.comb(5, sent) * math.comb(10, 6 - sent) / math.comb(15, 6)
-        assert seen[sent] / 3000 == pytest.approx(chance, abs=0.025)
+@pytest.mark.parametrize("urn", [(5, 10, 6), (1, 900, 30), (700, 300, 950)])
+def test_draws_follow_the_hypergeometric_law(spark, urn):
+    seen = np.bincount(drawn(spark, *urn), minlength=urn[2] + 1) / 20_000
+    assert seen == pytest.approx([chance(sent, *urn) for sent in range(urn[2] + 1)], abs=0.01)
+
+
+def test_draws_from_a_huge_urn_have_its_mean_and_variance(spark):
+    counts = drawn(spark, 10**13, 3 * 10**13, 2 * 10**13)
+    standardized = (counts - 5 * 10**12) / math.sqrt(5 * 10**12 * 0.75 * 0.5)
+    assert (standardized.mean(), standardized.std()) == pytest.approx((0, 1), abs=0.02)
+
+
+def test_entries_follow_that_law_through_all_levels(spark):
+    seen = np.bincount(matrix_of(spark, [80] * 200, 40).ravel(), minlength=81) / 8_000
+    assert seen == pytest.approx([chance(sent, 400, 15_600, 80) for sent in range(81)], abs=0.02)
+
+
+def test_the_shuffle_equals_a_plain_version_with_the_same_matrix(spark):
+    def keyed(purpose, *numbers):
+        state = 42
+        for part in (struct.pack("<q", 7), purpose, *(struct.pack("<q", n) for n in numbers)):
+            state = xxhash.xxh64_intdigest(part, state)
+        return state - (state >> 63 << 64)
+
+    parts, received = [[] for _ in range(12)], [[] for _ in range(5)]
+    for doc_id in sorted(range(999), key=lambda doc_id: keyed(b"local", doc_id)):
+        parts[keyed(b"partition", doc_id) % 12].append(doc_id)
+    for part, sent in enumerate(matrix_of(spark, [*map(len, parts)], 5, seed=7)):
+        for rank, (doc_id, shard) in enumerate(zip(parts[part], np.repeat(range(5), sent)), 1):
+            place = keyed(b"lane", part, rank) % 3, keyed(b"arrival", part, rank)
+            received[shard].append((place, doc_id))
+    expected = [
+        (doc_id, shard, slot)
+        for shard, rows in enumerate(received)
+        for slot, (_, doc_id) in enumerate(sorted(rows))
+    ]
+    shuffled = shuffle_into_shards(spark.range(999).toDF("doc_id"), 5, seed=7, partitions=12)
+    assert by_id(shuffled) == sorted(expected)
 
 
 def test_the_order_is_random_but_fixed_by_the_seed(spark):
@@ -45,9 +101,9 @@ def test_the_order_is_random_but_fixed_by_the_seed(spark):
     assert together == pytest.approx(1 / 4, abs=0.03)
 
 
-def test_partitions_grow_with_the_rows_as_far_as_the_matrix_allows(spark, monkeypatch):
-    counts = [sharding.partitions_for(rows, 16) for rows in (0, 10**10, 10**13)]
-    assert counts == [1024, 100_000, sharding.MAX_MATRIX_CELLS // 16]
+def test_partitions_grow_with_the_rows(spark, monkeypatch):
+    counts = [sharding.partitions_for(rows) for rows in (0, 10**10, 10**13)]
+    assert counts == [1024, 100_000, 10**8]
     monkeypatch.setattr(sharding, "ROWS_PER_PARTITION", 2)
     docs = spark.range(3001).toDF("doc_id")
     rows = by_id(shuffle_into_shards(docs, 4))
@@ -55,6 +111,11 @@ def test_partitions_grow_with_the_rows_as_far_as_the_matrix_allows(spark, monkey
     assert rows == by_id(shuffle_into_shards(docs, 4, partitions=1501))
 
 
+def test_very_many_shards_and_partitions_cost_only_their_filled_cells(spark):
+    docs = spark.range(300).toDF("doc_id")
+    assert_exact(shuffle_into_shards(docs, 65_536, partitions=1024).collect(), 65_536)
+
+
 def test_odd_rows_each_get_a_place_and_can_be_stored(spark, tmp_path):
     given = [*enumerate([*ODD_TEXTS, "long " * 10**5]), (3, "one"), (3, "two"), (None, "no id")]
     docs = with_clashes(table(spark, given, "doc_id long, text string"), "slot")
