@@ -1,5 +1,6 @@
 """An extract and its manifest as CSV files, the form in which they are delivered."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,10 +16,12 @@ from lossrun.operators.staging import coerce_types
 from lossrun.schemas import CLAIMS_RAW, CLAIM_CORRECTIONS, FACT_CLAIMS
 from lossrun.session import run_together
 from lossrun.sources import files
-from lossrun.sources.csv import land_csv, read_text_csv, read_typed_csv
+from lossrun.sources.csv import ROWS_PER_FILE, land_csv, read_text_csv, read_typed_csv
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
+FEWEST_ROWS_PER_FILE = 5_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -56,8 +59,13 @@ def read_inferred_csv(
 
 
 def export_csv(tables: Tables, name: str, outputs: Outputs) -> str:
-    """Write a stored table as CSV under its own name, and return the folder."""
-    return outputs.write_csv(name, tables[name])
+    """Write a stored table as CSV under its own name, and return the folder.
+
+    There is a file for each core, so that readers needn't shuffle or search to share the work.
+    """
+    share = math.ceil(tables[name].count() / outputs.spark.sparkContext.defaultParallelism)
+    rows_per_file = min(max(share, FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
+    return outputs.write_csv(name, tables[name], rows_per_file)
 
 
 def export_delivery(tables: Tables, outputs: Outputs) -> Delivery:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.functions.cells import read_cells
+from lossrun.functions.logic import any_of, first_match
 from lossrun.schemas import TEXT, schema_of
 from lossrun.sources.csv_ranges import can_seek, split_records
 from lossrun.sources.scratch import materialize
@@ -32,9 +33,11 @@ class BrokenFile(RuntimeError):
     """A delivered file's records can't be told apart, so none of it is used."""
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write ``rows`` with ISO dates and empty cells for nulls. Padding is kept."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(
         path,
         mode=mode,
         nullValue="",
@@ -123,17 +126,22 @@ def _parse(records: DataFrame, schema: T.StructType) -> DataFrame:
     names = [name for name in schema.names if name != _BROKEN]
     checked = schema_of(**dict.fromkeys([*names, _BROKEN], TEXT))
     cells = F.from_csv(_replaced(F.col("record"), escapes), checked.toDDL(), options)
-
-    # The generator keeps Spark from copying the parser into the filter and into every column.
-    parsed = records.select("*", F.explode(F.array(cells)).alias("cells"))
-    header = F.array(*[F.lower(F.col("cells")[name]) for name in checked.names])
+    expected = F.lit([*map(str.lower, names), None])
     mistake = F.concat(F.lit("CSV header does not conform to the schema: "), "record")
-    conforms = F.isnull(F.assert_true(header == F.lit([*map(str.lower, names), None]), mistake))
-    data = parsed.where(F.when(F.col("is_header"), ~conforms).otherwise(True))
+    has_escapes = any_of(F.col("record").contains(plain) for plain, _ in escapes)
     unescapes = [(escaped, plain) for plain, escaped in reversed(escapes)]
-    return data.select(
-        *[_replaced(F.col("cells")[name], unescapes).alias(name) for name in schema.names]
-    )
+
+    def listed(parsed: Column) -> Column:
+        values = F.array(*[parsed[name] for name in checked.names])
+        conforms = F.transform(values, F.lower) == expected
+        restored = F.transform(values, lambda value: _replaced(value, unescapes))
+        cases = [(F.col("is_header"), F.assert_true(conforms, mistake)), (has_escapes, restored)]
+        return first_match(cases, values)
+
+    # As the argument of a function and below a generator, each record is parsed only once.
+    data = F.explode(F.array_compact(F.transform(F.array(cells), listed))).alias("cells")
+    by_place = [F.col("cells")[place].alias(name) for place, name in enumerate(schema.names)]
+    return records.select(data).select(by_place)
 
 
 def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:

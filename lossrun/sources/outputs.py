@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lossrun.functions.dates import year_month
 from lossrun.sources import files
-from lossrun.sources.csv import write_csv
+from lossrun.sources.csv import ROWS_PER_FILE, write_csv
 from lossrun.sources.scratch import new_run_folder
 
 PASS = "PASS"
@@ -75,9 +75,9 @@ class Outputs:
         self.write_table(name, rows, partition_by)
         return self.read_table(name, rows.schema).select(*rows.columns)
 
-    def write_csv(self, name: str, rows: DataFrame) -> str:
+    def write_csv(self, name: str, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> str:
         """Store ``rows`` as headed CSV files and return their folder."""
-        write_csv(rows, self._target(name), mode="overwrite")
+        write_csv(rows, self._target(name), "overwrite", rows_per_file)
         return self.path(name)
 
     def save_json(self, name: str, summary: DataFrame) -> DataFrame:
