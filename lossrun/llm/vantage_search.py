@@ -6,42 +6,74 @@ triangle inequality bounds how near to a query each half can be. A half is skipp
 times ``relaxation``, is beyond the query's k-th neighbour so far. A factor of 1 is exact; a greater
 one skips more, and still finds neighbours at most that many times as far as the true ones.
 
-A tree is the order of its rows: a vantage point, then its near half, then its far half.
+A tree is the order of its rows: a vantage point, then its near half, then its far half. The shards
+are the cells of one more such tree, so the same bound keeps a query away from whole shards.
 """
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-
-from lossrun.llm.arrays import changes, mix
-from lossrun.llm.batches import store
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from lossrun.llm.arrays import changes, mix, offsets_of
+from lossrun.llm.batches import Columns, annotate, store
+from lossrun.llm.vantage_routes import (
+    CHORD_SLACK,
+    SAMPLE_PER_CELL,
+    Routes,
+    cells_within,
+    chord,
+    fit_routes,
+    home_cells,
+)
+from lossrun.sources.scratch import materialize
+from lossrun.sources.tables import constant_table
 
 LEAF_ROWS = 32
 
-# Covers the rounding of a cosine, and of a chord near zero, so that ties are never pruned.
-_COSINE_SLACK, _CHORD_SLACK = 1e-12, 1e-6
+# Covers the rounding of a cosine, so that ties are never passed over.
+_COSINE_SLACK = 1e-12
 
+_CELL, _SHARD = ["dimensions", "cell"], ["dimensions", "cell", "shard"]
 _INDEX_FIELDS = (
-    "dimensions int, shard int, position int, vec_id long, vector array<double>,"
+    "dimensions int, cell long, shard int, position int, vec_id long, vector array<double>,"
     " nearest double, farthest double"
 )
+_ROUTE_FIELDS = "dimensions int, cell long, vector array<double>, farthest double"
+_FOUND_FIELDS = "query_id long, found array<struct<vec_id: long, score: double>>"
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
-    """Index every usable row of (vec_id, embedding), in shards of about ``shard_rows`` by id.
+def build_index(vectors: DataFrame, shard_rows: int = 8192, sample_rows: int = 32_768) -> DataFrame:
+    """Index every usable row of (vec_id, embedding), in shards of at most about ``shard_rows``.
+
+    The cells are fitted on at most ``sample_rows`` vectors, drawn by hash. One that turns out too
+    large, as for the copies of one vector, is dealt into several shards by id.
 
     Rows take no part if the id or vector is null, or the vector is zero or holds a null or
     non-finite number. Repeated rows count once. The index is a stored table that may be saved;
-    ``nearest`` and ``farthest`` bound a subtree's distances from its parent's vantage point.
+    ``nearest`` and ``farthest`` bound a subtree's distances from its parent's vantage point, and
+    the rows without a shard are the tree above the cells.
     """
     usable = _usable(vectors)
-    placed = usable.withColumn("shard", _part_of(math.ceil(usable.count() / shard_rows)))
-    trees = placed.distinct().groupBy("dimensions", "shard")
-    return store(trees.applyInArrow(_build_tree, _INDEX_FIELDS))
+    count = usable.count()
+    wanted = min(math.ceil(count / shard_rows) * SAMPLE_PER_CELL, sample_rows)
+    lot = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(count, 1)))
+    sample = usable.where(lot < 2 * wanted).orderBy(lot, "vec_id").limit(wanted).toArrow()
+    routes = {size: fit_routes(units) for size, _, units in _by_size(sample["vector"])}
+
+    homed = _with_home(usable, routes)
+    placed = _dealt(homed, _parts(homed, _CELL, shard_rows), "shard").distinct()
+    trees = placed.groupBy(*_SHARD).applyInArrow(_build_tree, _INDEX_FIELDS)
+    nodes = [(size, n, v.tolist(), r) for size, own in routes.items() for n, (v, r) in own.items()]
+    top = constant_table(vectors.sparkSession, nodes, T.StructType.fromDDL(_ROUTE_FIELDS))
+    return store(trees.unionByName(top, allowMissingColumns=True))
 
 
 def search(
@@ -53,32 +85,94 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest found for each (vec_id, embedding): query_id, rank, vec_id and score.
 
-    Blocks of about ``block_rows`` queries visit every shard, so neither side is broadcast. The
-    score is the cosine in double precision, and ties go to the smaller id. A query never finds its
-    own id or a vector of another length, and gets fewer rows if there are fewer candidates. Queries
-    are screened like indexed rows, and those that share an id share one list. Other columns are
-    ignored.
+    A query searches a shard of its own cell first, and then only the cells that pass the bound. A
+    shard is copied only if it has over ``block_rows`` visitors, and neither side is broadcast.
+
+    The score is the cosine in double precision, and ties go to the smaller id. A query never finds
+    its own id or a vector of another length, and gets fewer rows if there are fewer candidates.
+    Queries are screened like indexed rows, and those that share an id share one list. Other columns
+    are ignored.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    asked = _usable(queries).distinct()
-    blocks = math.ceil(asked.count() / block_rows)
-    shards = index.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+    routes: dict[int, Routes] = {}
+    for node in index.where("shard IS NULL").collect():
+        routes.setdefault(node.dimensions, {})[node.cell] = np.array(node.vector), node.farthest
+    shards = index.where("position = 0").groupBy(*_CELL).agg((F.max("shard") + 1).alias("parts"))
+
+    def search_home(tree: pa.Table, block: pa.Table) -> pa.Table:
+        found, radii = _search_tree(tree, block, k, relaxation)
+        ((size, _, units),) = _by_size(block["vector"])
+        asking, cells = cells_within(routes.get(size, {}), units, radii / relaxation).T
+        reached = pa.ListArray.from_arrays(np.searchsorted(asking, range(len(block) + 1)), cells)
+        own = {name: block[name] for name in (*_SHARD, "vector")}
+        return pa.table({"query_id": block["vec_id"], "found": found, "reached": reached, **own})
+
+    def search_other(tree: pa.Table, block: pa.Table) -> pa.Table:
+        found, _ = _search_tree(tree, block, k, relaxation)
+        return pa.table({"query_id": block["vec_id"], "found": found})
+
+    asked = materialize(_dealt(_with_home(_usable(queries).distinct(), routes), shards, "shard"))
+    more = "reached array<long>, dimensions int, cell long, shard int, vector array<double>"
+    at_home = materialize(_visit(index, asked, block_rows, search_home, f"{_FOUND_FIELDS}, {more}"))
+    visits = (
+        at_home.withColumns({"home": F.struct("cell", "shard"), "vec_id": F.col("query_id")})
+        .withColumn("cell", F.explode("reached"))
+        .join(shards, _CELL)
+        .withColumn("shard", _every_part())
+        .where(F.struct("cell", "shard") != F.col("home"))
+        .select(asked.columns)
+    )
+    elsewhere = _visit(index, visits, block_rows, search_other, _FOUND_FIELDS)
+    found = elsewhere.union(at_home[elsewhere.columns]).select("query_id", F.inline("found"))
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))
+def _visit(
+    index: DataFrame,
+    visits: DataFrame,
+    block_rows: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    fields: str,
+) -> DataFrame:
+    """Run ``kernel`` on each block of a shard's visitors and that shard's tree."""
+    schema = T.StructType.fromDDL(fields)
+    nothing = to_arrow_schema(schema).empty_table()
 
     def search_shard(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tree(tree.sort_by("position"), block, k, relaxation)
+        return kernel(tree, block) if len(block) else nothing
 
-    cell = ("dimensions", "shard", "block")
-    trees = index.withColumn("block", every(blocks)).groupBy(*cell)
-    visits = asked.withColumn("block", _part_of(blocks)).withColumn("shard", every(shards))
-    found = trees.cogroup(visits.groupBy(*cell)).applyInArrow(
-        search_shard, "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    blocks = _parts(visits, _SHARD, block_rows)
+    trees = index.join(blocks, _SHARD).withColumn("block", _every_part())
+    guests = _dealt(visits, blocks, "block").groupBy(*_SHARD, "block")
+    return trees.groupBy(*_SHARD, "block").cogroup(guests).applyInArrow(search_shard, schema)
+
+
+def _with_home(vectors: DataFrame, routes: dict[int, Routes]) -> DataFrame:
+    def find_cells(vectors: pa.Array) -> Columns:
+        cells = np.empty(len(vectors), np.int64)
+        for size, rows, units in _by_size(vectors):
+            cells[rows] = home_cells(routes.get(size, {}), units)
+        return {"cell": cells}
+
+    return annotate(vectors, find_cells, "cell long", F.col("vector"), slice_bytes=None)
+
+
+def _parts(rows: DataFrame, by: list[str], part_rows: int) -> DataFrame:
+    """Into how many ``parts`` each group must be dealt. Stored, so that joins know its size."""
+    parts = F.ceil(F.count("*") / part_rows).cast("int").alias("parts")
+    return materialize(rows.groupBy(*by).agg(parts))
+
+
+def _dealt(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+    """Add the number of each row's part, by its id."""
+    own = F.pmod(F.xxhash64("vec_id", F.lit(name)), F.col("parts")).cast("int")
+    return rows.join(parts, parts.columns[:-1]).withColumn(name, own).drop("parts")
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -89,21 +183,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), dimensions)
 
 
-def _part_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(max(parts, 1))).cast("int")
+def _by_size(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each number of dimensions, with the places of such vectors and their unit vectors."""
+    sizes = pc.list_value_length(vectors).to_numpy()
+    for size in np.unique(sizes).tolist():
+        scaled, norms = _vectors(vectors.filter(sizes == size))
+        yield size, np.flatnonzero(sizes == size), scaled / norms[:, None]
 
 
-def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _vectors(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their norms, scaled by a power of two so that no square overflows."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    vectors = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
-def _chord(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
-
-
 def _halves(start: int, stop: int) -> list[tuple[int, int]]:
     """The rows of the near and the far half of a subtree; none for a leaf."""
     middle = (start + 1 + stop) // 2
@@ -112,7 +206,7 @@ def _halves(start: int, stop: int) -> list[tuple[int, int]]:
 
 def _build_tree(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    vectors, norms = _vectors(shard)
+    vectors, norms = _vectors(shard["vector"])
     units, lots = vectors / norms[:, None], mix(shard["vec_id"].to_numpy())
     order = np.arange(len(shard))
     nearest, farthest = np.zeros((2, len(shard)))
@@ -124,7 +218,7 @@ def _build_tree(shard: pa.Table) -> pa.Table:
         vantage = start + lots[order[start:stop]].argmin()
         order[[start, vantage]] = order[[vantage, start]]
         others = order[start + 1 : stop]
-        distances = _chord(units[others] @ units[order[start]])
+        distances = chord(units[others] @ units[order[start]])
         outwards = np.argsort(distances, kind="stable")
         others[:], distances = others[outwards], distances[outwards]
         for first, end in halves:
@@ -134,11 +228,13 @@ def _build_tree(shard: pa.Table) -> pa.Table:
     return tree.append_column("nearest", [nearest]).append_column("farthest", [farthest])
 
 
-def _search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    if not len(tree) or not len(block):
-        ids = np.empty(0, np.int64)
-        return pa.table({"query_id": ids, "vec_id": ids, "score": np.empty(0)})
-    walk = _Walk(tree, block, k, relaxation)
+def _search_tree(
+    tree: pa.Table, block: pa.Table, k: int, relaxation: float
+) -> tuple[pa.Array, np.ndarray]:
+    """Each query's list of neighbours, and the distance of its k-th."""
+    if not len(tree):
+        return _as_lists(np.zeros((len(block), k), np.int64), np.full((len(block), k), -np.inf))
+    walk = _Walk(tree.sort_by("position"), block, k, relaxation)
     # Each query first follows its own path to a leaf, which gives it a radius to prune with.
     everyone = np.arange(len(block))
     for home_only in (True, False):
@@ -146,13 +242,19 @@ def _search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) ->
     return walk.neighbours()
 
 
+def _as_lists(ids: np.ndarray, scores: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    filled = np.isfinite(scores)
+    pairs = pa.StructArray.from_arrays([ids[filled], scores[filled]], ["vec_id", "score"])
+    return pa.ListArray.from_arrays(offsets_of(filled.sum(axis=1)), pairs), chord(scores[:, -1])
+
+
 class _Walk:
     """A block of queries on its way through one tree, with the best neighbours of each so far."""
 
     def __init__(self, tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> None:
         self._ids, self._query_ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        self._vectors, self._norms = _vectors(tree)
-        self._queries, self._query_norms = _vectors(block)
+        self._vectors, self._norms = _vectors(tree["vector"])
+        self._queries, self._query_norms = _vectors(block["vector"])
         self._nearest, self._farthest = tree["nearest"].to_numpy(), tree["farthest"].to_numpy()
         self._relaxation = relaxation
         self._scores = np.full((len(block), k), -np.inf)
@@ -170,21 +272,19 @@ class _Walk:
         self._offer(queries[first_visit], start, cosines[first_visit])
         if not halves:
             return
-        distances = _chord(cosines[:, 0])
+        distances = chord(cosines[:, 0])
         is_near = distances <= self._farthest[start + 1]
         for (first, end), leads_here in zip(halves, (is_near, ~is_near)):
             home = at_home & leads_here
             bound = np.maximum(self._nearest[first] - distances, distances - self._farthest[first])
-            radius = _chord(self._scores[queries, -1])
-            in_reach = (bound - _CHORD_SLACK) * self._relaxation <= radius
+            radius = chord(self._scores[queries, -1])
+            in_reach = (bound - CHORD_SLACK) * self._relaxation <= radius
             wanted = home if home_only else home | in_reach
             if wanted.any():
                 self.descend(first, end, queries[wanted], home[wanted], home_only)
 
-    def neighbours(self) -> pa.Table:
-        query, place = np.nonzero(np.isfinite(self._scores))
-        ids, scores = self._found[query, place], self._scores[query, place]
-        return pa.table({"query_id": self._query_ids[query], "vec_id": ids, "score": scores})
+    def neighbours(self) -> tuple[pa.Array, np.ndarray]:
+        return _as_lists(self._found, self._scores)
 
     def _offer(self, queries: np.ndarray, start: int, cosines: np.ndarray) -> None:
         """Keep the rows that beat a query's k-th. Scored singly, equal vectors tie exactly."""

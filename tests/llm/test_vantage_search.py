@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lossrun.llm import queries
+from lossrun.llm import queries, vantage_search
 from lossrun.llm.vantage_search import build_index, search
 from tests.llm.samples import assert_matches_sql, table, with_clashes
 
@@ -46,6 +46,30 @@ def test_a_greater_factor_prunes_more_within_its_guarantee(case):
     assert recalls[0] >= 0.9 and recalls[1] < recalls[0]
 
 
+def test_on_clustered_vectors_an_exact_search_visits_few_shards(spark, monkeypatch):
+    visited = []
+
+    def count_visits(index, visits, *how, visit=vantage_search._visit):
+        visited.append(visits.count())
+        return visit(index, visits, *how)
+
+    monkeypatch.setattr(vantage_search, "_visit", count_visits)
+    draw = np.random.default_rng(2)
+    points = draw.choice(draw.normal(size=(80, 12)), 4000) + draw.normal(0, 0.02, (4000, 12))
+    vectors = table(spark, enumerate(points.tolist()), FIELDS)
+    index = build_index(vectors, shard_rows=100)
+    rows = sorted(map(tuple, search(index, vectors.where("vec_id % 25 = 0")).collect()))
+    assert rows == [pytest.approx(row) for row in brute_force(points)]
+    assert sum(visited) / 160 < index.where("position = 0").count() / 5
+
+
+def test_the_job_s_relaxation_keeps_nine_tenths_of_the_neighbours(spark, training_folder):
+    exact = queries.nearest_neighbours(spark, training_folder, relaxation=1)["query_id", "vec_id"]
+    found = queries.nearest_neighbours(spark, training_folder)["query_id", "vec_id"]
+    true_pairs = set(exact.collect())
+    assert len(true_pairs & set(found.collect())) >= 0.9 * len(true_pairs) > 0
+
+
 def test_odd_rows_have_their_defined_results(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
     rows = [*enumerate(unusable), (None, [1, 0]), (10, [1, 0]), (11, [1e300, 1e300])]
