@@ -34,6 +34,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 TRAINING_LINES = 32
+SPLICED_LINES = 3
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".?!。"
@@ -82,6 +83,9 @@ def fit_line_model(
     bad document's as boilerplate. At most ``max_examples`` documents are drawn by hash, and of them
     at most as many stretches of ``TRAINING_LINES`` lines. Labels with a null are skipped, and an id
     with both labels is bad. Without examples the result is ``PRIOR_MODEL``.
+
+    Whole documents would teach that labels never change. So the lines are cut into runs of
+    ``SPLICED_LINES`` and spliced in random order, which gives pages that hold both kinds.
     """
     judged = labels.select("doc_id", F.col("quality").cast("int")).dropna()
     verdicts = judged.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
@@ -93,9 +97,11 @@ def fit_line_model(
         "draw long, features array<double>, content array<boolean>",
     )
     sample = stretches.orderBy("draw").limit(max_examples).toArrow()
-    content, offsets = flat_lists(sample["content"].combine_chunks())
+    content = pc.list_flatten(sample["content"])
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-    return fit(features, np.asarray(content), offsets, PRIOR_MODEL, penalty)
+    spliced = np.argsort(mix(np.arange(len(content)) // SPLICED_LINES), kind="stable")
+    pages = np.append(np.arange(0, len(content), TRAINING_LINES), len(content))
+    return fit(features[spliced], np.asarray(content)[spliced], pages, PRIOR_MODEL, penalty)
 
 
 def label_lines(docs: DataFrame, model: ChainModel, min_content_share: float = 0.5) -> DataFrame:

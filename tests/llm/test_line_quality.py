@@ -93,10 +93,40 @@ def test_without_examples_the_model_is_the_prior(spark):
     assert label_lines(documents(spark, []), PRIOR_MODEL).collect() == []
 
 
-def test_held_out_documents_are_judged_like_their_labels(spark, training_folder):
+@pytest.fixture(scope="module")
+def fitted(spark, training_folder):
+    """A model, and the labelled documents that it hasn't seen."""
     docs, labels = (queries.read_table(spark, training_folder, n) for n in ("documents", "labels"))
-    model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
-    judged = label_lines(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
+    held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    return fit_line_model(docs, labels.where("doc_id % 2 = 0")), held_out
+
+
+def test_the_fitted_model_marks_menus_and_footers_inside_good_documents(spark, fitted):
+    model, held_out = fitted
+    hosts = label_lines(held_out.where("quality = 1"), model).where("boilerplate_lines = array()")
+    # Made-up page furniture.
+    menu, footer = "Home | About | Contact | Login | Privacy", "© 2026 Example | Terms | Cookies"
+    texts, planted = [], []
+    for number, lines in enumerate(row.text.split("\n") for row in hosts.collect()):
+        place = number % len(lines)
+        texts.append("\n".join([*lines[:place], menu, *lines[place:], footer]))
+        planted.append([place, len(lines) + 1])
+    rows = by_id(label_lines(documents(spark, texts), model))
+    assert np.mean([row.boilerplate_lines == lines for row, lines in zip(rows, planted)]) > 0.9
+
+    first, share = documents(spark, texts[:1]), rows[0].content_share
+    verdicts = [label_lines(first, model, limit).first().kept for limit in (share, share + 1e-9)]
+    assert share < 1 and verdicts == [True, False]
+
+
+def test_a_tie_goes_to_content():
+    indifferent = crf.ChainModel(np.zeros(3), np.zeros((2, 2)))
+    assert crf.viterbi(indifferent, np.ones((10, 3)), OFFSETS).all()
+
+
+def test_held_out_documents_are_judged_like_their_labels(spark, fitted):
+    model, held_out = fitted
+    judged = label_lines(held_out, model)
     kept = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(kept.collect())
     assert shares[1] > 0.98 and shares[0] < 0.1
