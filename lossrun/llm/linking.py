@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lossrun.llm.arrays import changes
 from lossrun.llm.batches import Columns, map_batches, store, whole_groups
-from lossrun.llm.components import least_connected
+from lossrun.llm.components import connected_components, least_connected
 from lossrun.sources.scratch import materialize
 
 PIVOTS = 12
@@ -85,6 +85,26 @@ def spanning_links(
     return links.where("node != root")
 
 
+def link_overlapping_groups(
+    members: DataFrame, payloads: DataFrame, compare: Comparison
+) -> DataFrame:
+    """``spanning_links`` where each node is in many groups, most of which would add nothing.
+
+    One group of each node is compared first. Of the others, only those follow whose members aren't
+    yet connected.
+    """
+
+    def link(groups: DataFrame) -> DataFrame:
+        chosen = members.join(materialize(groups.select("group").distinct()), "group")
+        return spanning_links(store(chosen), payloads, compare)
+
+    known = connected_components(link(members.groupBy("node").agg(F.min("group").alias("group"))))
+    root = F.coalesce("root", "node")
+    by_group = members.join(known, "node", "left").groupBy("group")
+    apart = by_group.agg((F.min(root) < F.max(root)).alias("apart")).where("apart")
+    return known.unionByName(link(apart))
+
+
 def link_whole_groups(members: DataFrame) -> DataFrame:
     """Links (node, root) from each of (group, node) to its group's least, without comparing."""
     roots = materialize(members.groupBy("group").agg(F.min("node").alias("root")))

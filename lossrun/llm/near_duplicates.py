@@ -6,7 +6,8 @@
 4. In each neighbourhood, links are confirmed on the full sets, and connected into components.
 
 Texts that share a template crowd the same buckets without being near duplicates. Such a crowd stays
-together in step 3, and is divided by its rarest shingles in step 4, which loses no link.
+together in step 3, and is divided by its rarest shingles in step 4, which loses no link. What
+still hangs together then, such as a long chain of revisions, is confirmed bucket by bucket.
 
 Shingles are compared by 64-bit hash.
 """
@@ -23,7 +24,7 @@ from lossrun.llm.arrays import binary_array, changes, factorize, flat_bytes, off
 from lossrun.llm.batches import Columns, annotate, store, unused_name, valid_text
 from lossrun.llm.components import connected_components
 from lossrun.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
-from lossrun.llm.linking import link_whole_groups, spanning_links
+from lossrun.llm.linking import link_overlapping_groups, link_whole_groups, spanning_links
 from lossrun.llm.rare_shingles import possible_links
 from lossrun.llm.words import split_words, window_hashes
 from lossrun.sources.scratch import materialize
@@ -68,8 +69,9 @@ def find_near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = linkable.groupBy("digest", "n_shingles")
     nodes = store(sets.agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers")))
-    neighbourhoods = connected_components(_plausible_links(nodes, percent / 100, block_rows))
-    links = _confirmed_links(texts, nodes, neighbourhoods, percent, shingle_words, block_rows)
+    buckets = _shared_buckets(nodes, percent / 100)
+    near = connected_components(_plausible_links(nodes, buckets, percent / 100, block_rows))
+    links = _confirmed_links(texts, nodes, buckets, near, percent, shingle_words, block_rows)
     links = links.unionByName(_links_by_id(linkable, nodes))
     roots = nodes.select("digest", "node").join(connected_components(links), "node", "left")
 
@@ -87,14 +89,16 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     """The kept rows of ``docs``, with all their columns.
 
     Of rows that share an id, the one with the least text stays. Rows with a null id all stay.
+    Only the rows of repeated ids are sorted.
     """
     verdicts = find_near_duplicates(docs, percent, shingle_words)
-    dropped = store(verdicts.where("NOT kept").select("doc_id").distinct())
+    special = store(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     place = unused_name(docs, "place")
     first = F.row_number().over(W.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    once = named.withColumn(place, first).where(F.col(place) == 1).drop(place)
-    return docs.where("doc_id IS NULL").unionByName(once)
+    repeated = docs.join(materialize(special.where("kept").select("doc_id")), "doc_id", "left_semi")
+    once = repeated.withColumn(place, first).where(F.col(place) == 1).drop(place)
+    single = docs.where("doc_id IS NOT NULL").join(special.select("doc_id"), "doc_id", "left_anti")
+    return docs.where("doc_id IS NULL").unionByName(single).unionByName(once)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,37 +123,45 @@ def band_rows_for(threshold: float) -> int:
     return max(safe, default=1)
 
 
-def _plausible_links(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Links between nodes that share a band and whose estimate is near the threshold or above."""
+def _shared_buckets(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The members (group, node) of each bucket of several nodes that agree in a band."""
     band_rows = band_rows_for(threshold)
-    least = threshold - ESTIMATE_DEVIATIONS * (threshold * (1 - threshold) / BUCKETS) ** 0.5
 
     def band_sketches(registers: pa.Array) -> Columns:
         keys = band_keys(_register_rows(registers), band_rows)
         offsets = np.arange(len(keys) + 1) * keys.shape[1]
         return {"bands": pa.ListArray.from_arrays(offsets, keys.ravel())}
 
-    def is_plausible(tile: pa.RecordBatch) -> np.ndarray:
-        registers = _register_rows(tile["registers"])
-        estimates, filled = estimate_jaccard(registers, tile["n_shingles"].to_numpy())
-        # In a tiny set, two shingles that share a bucket move the estimate by a whole register.
-        return estimates + 1 / filled >= least
-
     banded = annotate(nodes, band_sketches, "bands array<long>", F.col("registers"))
     entries = store(banded.select("node", "bands")).select("node", F.explode("bands").alias("band"))
     # Named after its members, a bucket that recurs in many bands is compared once.
     name = F.bit_xor(F.xxhash64("node")).alias("group")
     buckets = entries.groupBy("band").agg(name, F.count("*").alias("size")).where("size > 1")
     # Joined from storage, a crowded bucket can be split between tasks by adaptive execution.
-    members = store(entries.join(store(buckets), "band").select("group", "node").distinct())
+    return store(entries.join(store(buckets), "band").select("group", "node").distinct())
+
+
+def _plausible_links(
+    nodes: DataFrame, buckets: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """Links between nodes that share a bucket and whose estimate is near the threshold or above."""
+    least = threshold - ESTIMATE_DEVIATIONS * (threshold * (1 - threshold) / BUCKETS) ** 0.5
+
+    def is_plausible(tile: pa.RecordBatch) -> np.ndarray:
+        registers = _register_rows(tile["registers"])
+        estimates, filled = estimate_jaccard(registers, tile["n_shingles"].to_numpy())
+        # In a tiny set, two shingles that share a bucket move the estimate by a whole register.
+        return estimates + 1 / filled >= least
+
     payloads = nodes.select("node", "n_shingles", "registers")
-    seated = members.withColumn("load", F.lit(1 / block_rows))
+    seated = buckets.withColumn("load", F.lit(1 / block_rows))
     return spanning_links(seated, payloads, is_plausible, link_whole_groups)
 
 
 def _confirmed_links(
     texts: DataFrame,
     nodes: DataFrame,
+    buckets: DataFrame,
     neighbourhoods: DataFrame,
     percent: int,
     shingle_words: int,
@@ -170,7 +182,12 @@ def _confirmed_links(
         crowded = payloads.join(crowds, "node", "left_semi")
         sets = annotate(crowded, list_shingles, "shingles array<long>", F.col("text")).drop("text")
         parts = _seated(connected_components(possible_links(sets, percent)), nodes, block_rows)
-        return spanning_links(_named_after_smallest(store(parts)), payloads, is_similar)
+        parts = _named_after_smallest(store(parts))
+        return spanning_links(parts, payloads, is_similar, link_bucket_by_bucket)
+
+    def link_bucket_by_bucket(crowds: DataFrame) -> DataFrame:
+        loads = members.join(crowds, "node", "left_semi").select("node", "load").distinct()
+        return link_overlapping_groups(store(buckets.join(loads, "node")), payloads, is_similar)
 
     wanted = _seated(neighbourhoods, nodes, block_rows).drop("n_shingles")
     named = texts.withColumnRenamed("doc_id", "node")

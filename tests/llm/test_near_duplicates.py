@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from lossrun.llm import hyperminhash, near_duplicates, queries
+from lossrun.llm import hyperminhash, linking, near_duplicates, queries
 from lossrun.llm.arrays import offsets_of
 from lossrun.llm.components import connected_components
 from lossrun.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -138,6 +138,23 @@ def test_a_crowd_around_templates_is_divided_and_loses_no_link(spark):
     assert division.called and rows == brute_force(texts)
 
 
+def test_the_texts_moved_for_a_chain_of_revisions_grow_in_proportion(spark):
+    def texts_moved(count):
+        ids = random.Random(7).sample(range(count), count)
+        # Each revision moves on by five words, but one by so many that it breaks the chain.
+        starts = [5 * place + 12 * (place >= 100) for place in range(count)]
+        texts = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in starts]
+        docs = table(spark, zip(ids, texts), "doc_id long, text string")
+        with patch.object(linking, "map_batches", wraps=linking.map_batches) as comparisons:
+            found = by_id(find_near_duplicates(docs, block_rows=64))
+        expected = [min(ids[:100])] * 100 + [min(ids[100:])] * (count - 100)
+        assert [found[doc_id].component_id for doc_id in ids] == expected
+        tiles = [call.args[0] for call in comparisons.call_args_list]
+        return sum(rows.count() for rows in tiles if "text" in rows.columns)
+
+    assert texts_moved(2_000) < 2.3**2 * texts_moved(500)
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_without_an_id(spark):
     one, other = prose(4, 50), prose(5, 50)
     rows = [(1, one), (1, one), (2, one), (None, one), (None, one), (3, other), (4, None)]
