@@ -21,14 +21,18 @@ from lossrun.llm.vocabularies import tokenizer_file
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that fit none, are null or have no letter.
 
-    A row whose ``lang`` is null teaches nothing, but is judged like any other.
+    A row whose ``lang`` is null teaches nothing, but is judged like any other. Repeated rows all
+    teach and share one verdict, whichever of two equally close languages is named.
     """
     judged = identify_language(_set_aside(docs), fit_languages(docs))
     return judged.where("NOT rejected").select("document.*")
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or mostly boilerplate; change none."""
+    """Drop texts that are null, too short, repetitive or mostly boilerplate; change none.
+
+    A content share exactly at the limit passes, and repeated rows share one verdict.
+    """
     judged = label_lines(_set_aside(docs), line_model_for(spark, docs, sf_dir))
     return judged.where("kept").select("document.*")
 
@@ -41,7 +45,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes that occurs twice, and recount ``n_chars`` where one went.
 
-    No row goes, even if nothing is left of its text, and a null text stays null.
+    No row goes, even if nothing is left of its text, and a null text stays null. Repeated rows
+    repeat each other's passages, and no occurrence is preferred to another.
     """
     cut = remove_repeats(_set_aside(docs), whole_characters=True)
     text, document = F.col("remaining").cast("string"), F.col("document")
@@ -54,7 +59,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of 1024 tokens."""
+    """The documents' token ids in pieces, each with its place in a sequence of 1024 tokens.
+
+    A null or empty text is just the end id. Repeated rows are each packed, and pieces of equal
+    length in the order of their ids.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 

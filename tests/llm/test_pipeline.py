@@ -58,6 +58,16 @@ def test_later_stages_take_null_texts_too(spark, tmp_path):
     for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_repeated_passages):
         assert by_id(stage(spark, docs, str(tmp_path))) == by_id(docs)
     assert corpus_pipeline.keep_content(spark, docs, str(tmp_path)).collect() == []
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert [(row.doc_id, row.length) for row in by_id(packed)] == [(1, 1), (2, 1)]
+
+
+def test_later_stages_take_repeated_rows_too(spark, tmp_path):
+    docs = table(spark, [(1, PASSAGE, None, None, len(PASSAGE))] * 2, FIELDS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert cut.collect() == [(1, "", None, None, 0)] * 2
+    first, second = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
+    assert first.ids == second.ids and {first.offset, second.offset} == {0, first.length}
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
