@@ -1,4 +1,4 @@
-"""Token alignment against the tokenizer libraries and a comparison of all byte ranges."""
+"""Token alignment against the tokenizer libraries and a look at every byte."""
 
 import hashlib
 from collections import Counter
@@ -57,21 +57,19 @@ def plain_tokens(text):
 
 def plain_groups(a, b):
     cuts = sorted({0} | {end for *_, end in a} & {end for *_, end in b})
-    numbers = [np.searchsorted(cuts, [end for *_, end in side]) for side in (a, b)]
-    return [
-        [np.flatnonzero(side == group).tolist() for side in numbers]
-        for group in range(1, len(cuts))
-    ]
+    firsts = [np.searchsorted([first for _, first, _ in side], cuts) for side in (a, b)]
+    return [(range(*left), range(*right)) for left, right in zip(*map(pairwise, firsts))]
 
 
 def shared_bytes(a, b):
-    a, b = (np.array(side, np.int32).reshape(-1, 3) for side in (a, b))
-    return (np.minimum.outer(a[:, 2], b[:, 2]) - np.maximum.outer(a[:, 1], b[:, 1])).clip(0)
+    """For each two places of tokens, the number of bytes that lie in both."""
+    holders = [[n for n, (_, *span) in enumerate(side) for _ in range(*span)] for side in (a, b)]
+    return Counter(zip(*holders))
 
 
 def plain_rows(texts):
     sides = list(map(plain_tokens, texts))
-    links = [[(a[i][0], b[j][0]) for i, j in np.argwhere(shared_bytes(a, b))] for a, b in sides]
+    links = [[(a[i][0], b[j][0]) for i, j in shared_bytes(a, b)] for a, b in sides]
     counts, highest = Counter(pair for own in links for pair in set(own)), Counter()
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
@@ -131,7 +129,7 @@ def test_links_are_the_pairs_that_overlap_or_share_a_group(spark, monkeypatch, b
     for number, (a, b) in enumerate(map(plain_tokens, texts)):
         shared = shared_bytes(a, b)
         grouped = [(i, j) for left, right in plain_groups(a, b) for i in left for j in right]
-        pairs = grouped if by_group else np.argwhere(shared)
+        pairs = grouped if by_group else shared
         expected += [(number, i, j, a[i][0], b[j][0], shared[i, j]) for i, j in pairs]
     links = token_links(documents(spark, texts), TokenizerPair(*paths()), by_group)
     assert sorted(links.collect()) == expected
