@@ -117,7 +117,9 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell; it is null for null ids.
 
-    Control ids, nulls and numbers that are no id spell nothing, and stray bytes spell U+FFFD.
+    Control ids, nulls and numbers that are no id spell nothing, and stray bytes spell U+FFFD. Long
+    lists are decoded whole, and each row on its own. Other columns pass through unless named
+    ``decoded``, and no rows give no rows.
     """
 
     def decode(lists: pa.Array) -> Columns:

@@ -99,3 +99,11 @@ def test_the_job_is_accurate_on_held_out_documents(spark, training_folder):
     held_out = queries.language_id(spark, training_folder).where("held_out").join(docs, "doc_id")
     is_right = (F.col("lang") == F.col("lang_pred")) & ~F.col("rejected")
     assert held_out.agg(F.avg(is_right.cast("int"))).first()[0] > 0.97
+
+
+def test_held_out_labels_change_no_prediction(spark, sample_folder, tmp_path):
+    docs = queries.read_table(spark, sample_folder, "documents")
+    falsified = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")
+    docs.withColumn("lang", falsified).write.parquet(str(tmp_path / "documents.parquet"))
+    rows, expected = (by_id(queries.language_id(spark, each)) for each in (tmp_path, sample_folder))
+    assert [row.asDict() for row in rows] == [pytest.approx(row.asDict()) for row in expected]

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
 from lossrun.llm import merge_dropout, queries
+from lossrun.llm.arrays import mix
 from lossrun.llm.byte_pairs import WordEncoder, read_definition
 from lossrun.llm.merge_dropout import PieceModel, decode_pieces, encode_pieces
 from lossrun.llm.token_counts import LongestMatchAutomaton, count_tokens, read_word_pieces
@@ -81,6 +82,33 @@ def test_seed_and_id_decide_the_segmentation(spark, model):
     assert first[1].n_skipped / (first[1].n_skipped + merges) == pytest.approx(0.2, abs=0.02)
 
 
+def slow_agenda(library, text, key, dropout):
+    """Again and again, look at all neighbours and try the best pair that wasn't skipped before."""
+    text = "▁" + text.replace(" ", "▁")
+    cuts, skipped = list(range(len(text) + 1)), set()
+    while True:
+        spans = [span for span in zip(cuts, cuts[1:], cuts[2:]) if span not in skipped]
+        known = [(library[text[span[0] : span[2]]], span) for span in spans]
+        agenda = [(-library.get_score(n), span) for n, span in known if not library.is_unknown(n)]
+        if not agenda:
+            return [library[text[a:b]] for a, b in zip(cuts, cuts[1:])], len(skipped)
+        left, middle, end = span = min(agenda)[1]
+        coin = int(mix(np.array([key + left]))[0])
+        coin ^= (((middle - left) << 16) + end - left) * 0x9E3779B97F4A7C15
+        coin = coin * 0xBF58476D1CE4E5B9 % 2**64
+        if (coin ^ coin >> 29) * 0x94D049BB133111EB % 2**64 < dropout * 2**64:
+            skipped.add(span)
+        else:
+            cuts.remove(middle)
+
+
+def test_dropout_equals_a_slow_agenda_over_whole_texts(spark, model, library):
+    texts = [*(prose(6, 25, lang) for lang in SYLLABLES), prose(7, 25).replace(" ", "")]
+    docs = documents(spark, texts).selectExpr("*", "xxhash64(5L, doc_id) AS key")
+    for row in encode_pieces(docs, model, 0.25, seed=5).collect():
+        assert (row.ids, row.n_skipped) == slow_agenda(library, row.text, row.key, 0.25)
+
+
 def test_the_heap_and_the_matrix_skip_the_same_merges(spark, model, monkeypatch):
     docs = documents(spark, TEXTS)
     expected = by_id(encode_pieces(docs, model, 0.3))
