@@ -16,7 +16,7 @@ from lossrun.config import AS_OF, DEFAULT_CALENDAR, DEFAULT_REVIEW_CAPACITY, ROL
 from lossrun.measures import ANALYSIS_METRICS, MEASURES, Between, Context, summarize
 from lossrun.measures.summary import subtotal_levels
 from lossrun.operators.star import DATE_ROLES, Star
-from lossrun.plans.audit.builds import BUILT_TABLES, StoredBuild, compare_builds
+from lossrun.plans.audit.builds import BUILT_TABLES, StoredBuild, compare_builds, compare_releases
 from lossrun.plans.extract.build import BuildRejected, Gate, build_from_delivery
 from lossrun.plans.extract.delivery import Delivery
 from lossrun.plans.extract.validation import validate_delivery
@@ -139,8 +139,11 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Name the rows and cells in which a stored build differs from an earlier one."""
-    earlier = StoredBuild.open(spark, args.earlier or args.tables, args.table, args.earlier_release)
-    return compare_builds(earlier, StoredBuild.open(spark, args.tables, args.table))
+    if args.earlier:
+        folders = args.earlier, args.tables
+        return compare_builds(*[StoredBuild.open(spark, each, args.table) for each in folders])
+    releases = Releases(spark, args.tables)
+    return compare_releases(releases[args.earlier_release], releases[releases.count()], args.table)
 
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,5 +1,6 @@
 """Comparing stored builds of the fact, down to the cell."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ from lossrun.session import run_together
 from lossrun.sources import files
 from lossrun.sources.csv import land_csv
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.releases import Releases
+from lossrun.sources.releases import Release, Releases
 from lossrun.sources.scratch import materialize
 from lossrun.sources.tables import Tables
 
@@ -31,34 +32,30 @@ class StoredBuild:
     tree: HashTree
 
     @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        table: str = "fact_claims",
-        release: int | None = None,
-    ) -> "StoredBuild":
-        """The table in a folder of Parquet tables, in a CSV build, or in a published star.
-
-        Of a star, that is the current release unless another is named. A tree that was stored for
-        these very files is used, and otherwise one is made.
-        """
-        outputs, key = Outputs(spark, folder), BUILT_TABLES[table].names[0]
-        releases, path = Releases(spark, folder), outputs.path(f"{table}.parquet")
-        if number := release or releases.count():
-            rows = releases[number].read(table)
-            rows = rows.drop(releases[number].tables[table].layout.partition_by)
-        elif files.exists(spark, path):
-            rows, note = spark.read.parquet(path), outputs.read_note(f"{table}.tree")
-            if note.get("stamp") == files.stamp(spark, path):
-                nodes = spark.read.schema(NODE_COLUMNS).parquet(outputs.path(f"{table}.tree"))
-                return cls(rows, key, HashTree(nodes, note["leaf_bits"]))
-        else:
-            files.require(spark, outputs.path(table), f"table {table}")
-            rows = land_csv(spark, outputs.path(table), BUILT_TABLES[table])
+    def of(cls, rows: DataFrame, table: str) -> "StoredBuild":
+        """Stored rows that have no tree yet."""
+        key = BUILT_TABLES[table].names[0]
         nodes, leaf_bits = build_tree(rows, key)
         return cls(rows, key, HashTree(materialize(nodes, ["bits"]), leaf_bits))
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, table: str = "fact_claims") -> "StoredBuild":
+        """The table in a published star, in a folder of Parquet tables, or in a CSV build.
+
+        A tree that was stored for these very files is used, and otherwise one is made.
+        """
+        outputs = Outputs(spark, folder)
+        if release := Releases(spark, folder).current():
+            return cls.of(_partitions(release, table, release.tables[table].partitions), table)
+        if not files.exists(spark, path := outputs.path(f"{table}.parquet")):
+            files.require(spark, outputs.path(table), f"table {table}")
+            return cls.of(land_csv(spark, outputs.path(table), BUILT_TABLES[table]), table)
+        rows, note = spark.read.parquet(path), outputs.read_note(f"{table}.tree")
+        if note.get("stamp") != files.stamp(spark, path):
+            return cls.of(rows, table)
+        nodes = spark.read.schema(NODE_COLUMNS).parquet(outputs.path(f"{table}.tree"))
+        return cls(rows, BUILT_TABLES[table].names[0], HashTree(nodes, note["leaf_bits"]))
+
 
 def compare_builds(earlier: StoredBuild, later: StoredBuild) -> DataFrame:
     """Every added and removed row and every changed cell.
@@ -73,6 +70,14 @@ def compare_builds(earlier: StoredBuild, later: StoredBuild) -> DataFrame:
     return cell_differences(*sides, earlier.key)
 
 
+def compare_releases(earlier: Release, later: Release, table: str = "fact_claims") -> DataFrame:
+    """``compare_builds`` for two releases. The partitions that they share aren't read."""
+    one, other = (release.tables[table].partitions.items() for release in (earlier, later))
+    unshared = {value for value, _ in one ^ other}
+    sides = (_partitions(release, table, unshared) for release in (earlier, later))
+    return compare_builds(*[StoredBuild.of(rows, table) for rows in sides])
+
+
 def store_with_tree(rows: DataFrame, table: str, outputs: Outputs) -> None:
     """Store a table of a build, and beside it the hash tree of what was stored."""
     stored = outputs.save_table(f"{table}.parquet", rows)
@@ -116,3 +121,8 @@ def build_diff(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return corrected.select(F.lit("corrections").alias("comparison"), "*").union(
         rebuilt.select(F.lit("rebuild"), "*")
     )
+
+
+def _partitions(release: Release, table: str, values: Iterable[str]) -> DataFrame:
+    column = release.tables[table].layout.partition_by
+    return release.read(table).where(F.col(column).isin(sorted(values))).drop(column)

@@ -142,8 +142,9 @@ def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None
     fact = F.lit("fact_claims").alias("table_name")
     months = star.stored_claims.select(fact, "loss_month", "total_incurred")
     members = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(ALL).alias("loss_month"))
-        for name, rows in star.all_dimensions().items()
+        star.release.read(name).select(F.lit(name), F.lit(ALL)).toDF("table_name", "loss_month")
+        for name in star.release.tables
+        if name.startswith("dim_")
     ]
     return (
         union_all([months, *members])
