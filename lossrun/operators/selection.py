@@ -7,13 +7,13 @@ decide. No row is shuffled or stored, and a value that most rows share is a stre
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lossrun.functions.logic import any_of, first_match, holds
+from lossrun.functions.logic import all_of, any_of, first_match
 
 # About this many sort keys of each stretch reach Spark's driver in one pass.
 SAMPLE_ROWS = 10_000
@@ -32,10 +32,9 @@ class SortKey(NamedTuple):
         return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
 
     def comes_before(self, value: Any) -> Column:
+        """Whether the column sorts before ``value``, which is a constant or another column."""
         own = F.col(self.name)
-        if value is None:
-            return own.isNotNull()
-        return holds(own > value if self.descending else own < value)
+        return F.coalesce(own > value if self.descending else own < value, own.isNotNull())
 
     def sort(self, rows: list[Row]) -> None:
         """Put collected rows in this order, leaving ties as they are."""
@@ -63,32 +62,29 @@ def rows_at(
 ) -> dict[int, Row]:
     """The sort keys at each position, counted from 1. A position beyond the rows is left out.
 
-    ``stretches`` that hold the positions, and don't overlap, save passes if the caller knows them.
+    ``stretches`` that hold the positions, given in order, save passes if the caller knows them.
     ``rows`` is read several times, and may have ties and copies.
     """
     keys = rows.select(*[key.name for key in order])
     stretches = [Stretch(F.lit(True), 0, keys.count())] if stretches is None else stretches
     found: dict[int, Row] = {}
     while stretches := [stretch for stretch in stretches if stretch.among(positions)]:
-        number = first_match((stretch.condition, n) for n, stretch in enumerate(stretches))
-        inside = keys.where(any_of(stretch.condition for stretch in stretches))
-        inside = inside.withColumn("_stretch", number)
-
-        pivots = {}
-        for n, (stretch, sample) in enumerate(zip(stretches, _samples(inside, order, stretches))):
+        undecided, pivots = [], []
+        for stretch, sample in zip(stretches, _samples(keys, order, stretches)):
             places = {each: each - stretch.before - 1 for each in stretch.among(positions)}
             if len(sample) == stretch.size:
                 found |= {position: sample[place] for position, place in places.items()}
             else:
-                pivots[n] = _pivots(sample, [place / stretch.size for place in places.values()])
+                undecided.append(stretch)
+                pivots += _pivots(sample, [place / stretch.size for place in places.values()])
 
-        parts = list(_divide(inside, order, stretches, pivots)) if pivots else []
+        parts = list(_divide(keys, order, undecided, pivots)) if undecided else []
         found |= {at: pivot for part, pivot in parts if pivot for at in part.among(positions)}
         stretches = [part for part, pivot in parts if not pivot]
     return found
 
 
-def up_to(last: Row, order: Sequence[SortKey], included: bool = True) -> Column:
+def up_to(last: Row | Mapping, order: Sequence[SortKey], included: bool = True) -> Column:
     """True for the rows that sort before ``last`` and, if it is ``included``, for its equals."""
     earlier = F.lit(included)
     for key in reversed(order):
@@ -97,12 +93,18 @@ def up_to(last: Row, order: Sequence[SortKey], included: bool = True) -> Column:
     return earlier
 
 
+def _within(keys: DataFrame, stretches: Sequence[Stretch]) -> DataFrame:
+    """The rows of the stretches, each with the number of its own."""
+    number = first_match((stretch.condition, n) for n, stretch in enumerate(stretches))
+    return keys.where(any_of(each.condition for each in stretches)).withColumn("_stretch", number)
+
+
 def _samples(
-    inside: DataFrame, order: Sequence[SortKey], stretches: Sequence[Stretch]
+    keys: DataFrame, order: Sequence[SortKey], stretches: Sequence[Stretch]
 ) -> list[list[Row]]:
     """A sorted random sample of each stretch, from one scan."""
     rates = F.lit([SAMPLE_ROWS / stretch.size for stretch in stretches])
-    drawn = inside.where(F.rand() < F.get(rates, "_stretch")).collect()
+    drawn = _within(keys, stretches).where(F.rand() < F.get(rates, "_stretch")).collect()
     for key in reversed(order):
         key.sort(drawn)
     return [[row for row in drawn if row["_stretch"] == n] for n in range(len(stretches))]
@@ -120,20 +122,31 @@ def _pivots(sample: Sequence[Row], shares: Sequence[float]) -> list[Row]:
 
 
 def _divide(
-    inside: DataFrame,
-    order: Sequence[SortKey],
-    stretches: Sequence[Stretch],
-    pivots: dict[int, list[Row]],
+    keys: DataFrame, order: Sequence[SortKey], stretches: Sequence[Stretch], pivots: list[Row]
 ) -> Iterator[tuple[Stretch, Row | None]]:
     """Count the parts between pivots, and those equal to one, which come with that pivot."""
-    slots = {}
-    for n, own in pivots.items():
-        limits = [up_to(pivot, order, included) for pivot in own for included in (False, True)]
-        slots[n] = first_match((limit, slot) for slot, limit in enumerate([*limits, F.lit(True)]))
-    any_slot = first_match((F.col("_stretch") == n, slot) for n, slot in slots.items())
-    counts = inside.groupBy("_stretch", any_slot.alias("_slot")).count().dropna()
+    listed = {
+        name: F.lit([pivot[name] for pivot in pivots]).cast(f"array<{kind}>")
+        for name, kind in keys.dtypes
+    }
+
+    def pivot_at(place: Column) -> dict[str, Column]:
+        return {name: F.get(values, place) for name, values in listed.items()}
+
+    def bisect(passed: Column, step: Column) -> Column:
+        is_beyond = (passed + step <= len(pivots)) & ~up_to(pivot_at(passed + step - 1), order)
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(pivots).bit_length(), 1)))])
+    placed = _within(keys, stretches).withColumn("_passed", F.aggregate(steps, F.lit(0), bisect))
+    same = [F.col(name).eqNullSafe(value) for name, value in pivot_at(F.col("_passed")).items()]
+    is_pivot = all_of([F.col("_passed") < len(pivots), *same])
+    counts = placed.groupBy("_stretch", "_passed", is_pivot.alias("_is_pivot")).count()
+
     before = [stretch.before for stretch in stretches]
-    for n, slot, size in sorted(counts.collect()):
-        part = Stretch(stretches[n].condition & (slots[n] == slot), before[n], size)
-        yield part, pivots[n][slot // 2] if slot % 2 else None
+    for n, passed, equals_pivot, size in sorted(counts.collect()):
+        after = [~up_to(pivot, order) for pivot in pivots[:passed][-1:]]
+        until = [up_to(pivot, order, equals_pivot) for pivot in pivots[passed:][:1]]
+        part = Stretch(all_of([stretches[n].condition, *after, *until]), before[n], size)
+        yield part, pivots[passed] if equals_pivot else None
         before[n] += size

@@ -97,11 +97,12 @@ def test_a_cutoff_within_a_third_of_all_claims_takes_few_passes_and_no_sort_or_w
         "CAST(if(id % 3 = 0, 95, id % 100) AS decimal(5,2)) AS fraud_risk_score",
         "CAST(id % 5 AS decimal(18,2)) AS claim_amount",
     )
-    with executed_frames() as passes, written_frames() as written:
-        tests = selection_tests(claims, QUEUE_ORDER, [10, 20])
+    compiled = temporary_settings(spark, {"spark.sql.codegen.fallback": "false"})
+    with compiled, executed_frames() as passes, written_frames() as written:
+        tests = selection_tests(claims, QUEUE_ORDER, [5, 10, 15, 20])
     assert not written and 3 < len(passes) < 7
     assert not any("Sort" in plan_of(each) for each in passes)
-    assert claims.agg(*map(F.count_if, tests.values())).first() == (30_000, 60_000)
+    assert claims.agg(*map(F.count_if, tests.values())).first() == (15_000, 30_000, 45_000, 60_000)
 
 
 @pytest.mark.parametrize("levels", [cube_levels(["a", "b"]), [["a"], [], ["b"], ["a"]], [[]]])
