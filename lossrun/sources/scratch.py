@@ -2,18 +2,24 @@
 
 import logging
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossrun.session import temporary_settings
 from lossrun.sources import files
 
 log = logging.getLogger(__name__)
 
+# Otherwise Spark keeps a query's shuffle files until its plan happens to be garbage collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stage_paths: ContextVar[set[str]] = ContextVar("stage_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,11 +52,14 @@ def materialize(
     """Compute ``rows`` once into a Parquet table, and read from there.
 
     The table outlives any executor, later readers prune its columns, and Spark knows its true size
-    when it chooses a join. It is removed by ``discard``, or else when the application ends.
+    when it chooses a join. The shuffles that led to it are freed at once. The table is removed by
+    ``discard``, at the end of the ``run_stage`` that made it, or else when the application ends.
     """
     spark = rows.sparkSession
     path = f"{_intermediates_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
+    _stage_paths.get(set()).add(path)
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored_at[stored] = path
     return stored
@@ -60,3 +69,22 @@ def discard(*tables: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again."""
     for stored in tables:
         files.remove_own_folder(stored.sparkSession, _stored_at.pop(stored))
+
+
+def run_stage(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and free every table that it stored on the way.
+
+    Those are freed after a failure too, and tables from before the stage are left alone. Stages may
+    nest: the result of the inner one then lasts as long as the outer one.
+    """
+    made: set[str] = set()
+    outer, token = _stage_paths.get(set()), _stage_paths.set(made)
+    try:
+        result = materialize(build())
+        made.remove(_stored_at[result])
+        outer.add(_stored_at[result])
+        return result
+    finally:
+        _stage_paths.reset(token)
+        for path in made:
+            files.remove_own_folder(spark, path)
