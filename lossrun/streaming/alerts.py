@@ -6,40 +6,57 @@ from pyspark.sql import functions as F
 from lossrun.functions.claims import REFERRAL_SCORE, is_referred
 from lossrun.operators.duplicates import keep_first
 from lossrun.sources.outputs import Outputs
-from lossrun.sources.tables import Tables
+from lossrun.sources.tables import Tables, constant_table
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, batch_number, catch_up, stream_table
+from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.sightings import count_sightings, settle_sightings
 
 
-def new_alerts(feed: DataFrame) -> DataFrame:
-    """An update stream with each claim's first qualifying message, in the batch that brings it.
+def referral_sightings(feed: DataFrame) -> DataFrame:
+    """An update stream that counts each qualifying message, and each claim that has one."""
+    qualifying = feed.where(is_referred()).select(
+        "claim_id",
+        F.struct("message_id", "fraud_risk_score", "claim_amount").alias("value"),
+        F.explode(F.array("message_id", F.lit(None))).alias("message_id"),
+    )
+    return count_sightings(qualifying.withColumn("key", F.struct("claim_id", "message_id")))
+
+
+def new_alerts(sightings: DataFrame) -> DataFrame:
+    """Each claim's first qualifying message, if this batch of ``referral_sightings`` brings it.
 
     If files come out of order, an earlier message can follow the one that raised the alert. It then
     has ``is_amendment``, so that readers update the alert instead of raising another.
     """
-    qualifying = feed.where(is_referred()).withColumn("seen_in", batch_number())
-    sighting = F.struct("message_id", "seen_in", "fraud_risk_score", "claim_amount")
-    claims = qualifying.groupBy("claim_id").agg(
-        F.min(sighting).alias("first"),
-        F.min("seen_in").alias("raised_in"),
-        F.max("seen_in").alias("now"),
+    is_claim, is_new = F.isnull("key.message_id"), F.col("is_new")
+    claims = (
+        settle_sightings(sightings)
+        .groupBy("key.claim_id")
+        .agg(
+            F.min("value").alias("first"),
+            F.min(F.when(is_new, F.col("key.message_id"))).alias("first_new_id"),
+            F.bool_or(is_claim & ~is_new).alias("is_amendment"),
+        )
     )
     by_score = F.col("first.fraud_risk_score") >= REFERRAL_SCORE
-    return claims.where(F.col("first.seen_in") == F.col("now")).select(
+    return claims.where(F.col("first.message_id") == F.col("first_new_id")).select(
         "claim_id",
-        "first.message_id",
-        "first.fraud_risk_score",
-        "first.claim_amount",
+        "first.*",
         F.when(by_score, "score").otherwise("large_loss").alias("reason"),
-        (F.col("raised_in") < F.col("now")).alias("is_amendment"),
+        "is_amendment",
     )
 
 
 def raise_alerts(feed: DataFrame, outputs: Outputs) -> DataFrame:
     """Write each batch's new alerts, and return every claim's alert."""
-    alerts = new_alerts(feed)
-    log = BatchLog(outputs.within("alerts"), alerts.schema)
-    catch_up(alerts, outputs, lambda batch, number: log.save(number, batch), "update")
+    sightings = referral_sightings(feed)
+    schema = new_alerts(constant_table(outputs.spark, [], sightings.schema)).schema
+    log = BatchLog(outputs.within("alerts"), schema)
+
+    def write_alerts(batch: DataFrame, number: int) -> None:
+        log.save(number, new_alerts(batch))
+
+    catch_up(sightings, outputs, write_alerts, "update")
     return keep_first(log.read(), "claim_id", ["message_id"]).drop("is_amendment")
 
 

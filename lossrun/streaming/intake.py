@@ -8,7 +8,8 @@ from lossrun.schemas import DATE, LONG, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, batch_number, catch_up, stream_table
+from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.sightings import count_sightings, settle_sightings
 
 LATE_SECONDS = 86_400
 
@@ -16,12 +17,10 @@ _COUNTS = ("messages", "claims", "late_messages")
 _DAYS = schema_of(change_date=DATE, **dict.fromkeys(_COUNTS, LONG), longest_delay_seconds=LONG)
 
 
-def first_sightings(feed: DataFrame) -> DataFrame:
-    """An update stream with each message, and each claim on each day, when it is first seen.
+def intake_sightings(feed: DataFrame) -> DataFrame:
+    """An update stream that counts each message, with its delay, and each claim on each day.
 
-    This aggregates instead of calling ``dropDuplicates``, so that the rows of a very busy claim
-    collapse before the shuffle. There is no watermark: no message may be dropped for being late.
-    The state thus keeps about 100 bytes for every message and every day of a claim, on disk.
+    The state keeps about 100 bytes for every message and every day of a claim, on disk.
     """
     seconds = (F.col("received_at") - F.col("changed_at")).cast("decimal(24,6)")
     message_and_claim = rows_of(
@@ -32,25 +31,20 @@ def first_sightings(feed: DataFrame) -> DataFrame:
     )
     sightings = feed.select(
         F.to_date("changed_at").alias("change_date"),
-        F.floor(seconds).cast("long").alias("delay"),
-        batch_number().alias("seen_in"),
+        F.floor(seconds).cast("long").alias("value"),
         message_and_claim,
     )
-    is_new = F.min("seen_in") == F.max("seen_in")
-    return (
-        sightings.groupBy("change_date", "is_message", "id")
-        .agg(F.max("delay").alias("delay"), is_new.alias("is_new"))
-        .where("is_new")
-    )
+    return count_sightings(sightings.withColumn("key", F.struct("change_date", "is_message", "id")))
 
 
 def track_daily_intake(feed: DataFrame, outputs: Outputs) -> DataFrame:
     """Store what each batch adds to each day's messages and claims, and return the totals."""
     additions = BatchLog(outputs.within("daily_intake"), _DAYS)
-    delay = F.when(F.col("is_message"), F.col("delay"))
+    delay = F.when(F.col("is_message"), F.col("value"))
 
     def add_up(sightings: DataFrame, number: int) -> None:
-        days = sightings.groupBy("change_date").agg(
+        new = settle_sightings(sightings).where("is_new").select("key.*", "value")
+        days = new.groupBy("change_date").agg(
             F.count_if("is_message").alias("messages"),
             F.count_if(~F.col("is_message")).alias("claims"),
             F.count_if(delay > LATE_SECONDS).alias("late_messages"),
@@ -58,7 +52,7 @@ def track_daily_intake(feed: DataFrame, outputs: Outputs) -> DataFrame:
         )
         additions.save(number, days)
 
-    catch_up(first_sightings(feed), outputs, add_up, "update")
+    catch_up(intake_sightings(feed), outputs, add_up, "update")
     longest = F.max("longest_delay_seconds").alias("longest_delay_seconds")
     totals = [F.sum(name).alias(name) for name in _COUNTS]
     return additions.read().groupBy("change_date").agg(*totals, longest)

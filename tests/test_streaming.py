@@ -121,3 +121,24 @@ def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
     write_tables(tmp_path / "tables", claim_feed=[message(1, "F1"), message(2, "F2")])
     with pytest.raises(ValueError, match="has changed"):
         streaming.stream_claim_upsert(spark, folder, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("job", ["stream_daily_intake", "stream_referral_alerts"])
+def test_a_resent_batch_adds_nothing_and_needs_no_python(spark, tmp_path, monkeypatch, job):
+    started = []
+
+    def start_and_note(writer, start=DataStreamWriter.start):
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    add_file = growing_table(tmp_path / "tables", "claim_feed")
+    rows = [message(n, f"F{n % 7}", fraud_risk_score=90) for n in [*range(60), *[3] * 30]]
+    add_file(rows)
+    add_file(rows)
+    result = getattr(streaming, job)(spark, str(tmp_path / "tables"), str(tmp_path / "out"), 1)
+    assert_meets_specification(result, job, tmp_path / "tables")
+    (second,) = (tmp_path / "out").glob("*/batch=1")
+    assert sum(stored_rows(second).values()) == 0
+    plan = started[0]._jsq.explainInternal(False)
+    assert "partial_count" in plan and "Python" not in plan
