@@ -1,6 +1,7 @@
 """Running Arrow kernels over DataFrames in slices of bounded size, and storing their results."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossrun.llm.arrays import changes, offsets_of
+from lossrun.session import temporary_settings
 from lossrun.sources.scratch import materialize
 
 Columns = Mapping[str, Any]
@@ -36,14 +38,13 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 
 
 def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Cut the lineage with a table in the shared folder, and free the shuffles that led to it.
+    """Cut the lineage with a table in the shared folder, and free the shuffles that led to it."""
+    return materialize(rows, compression=compression)
 
-    Spark drops a shuffle's files only once the plan that owned it is garbage collected. Without a
-    collection here, a job of several steps would hold the shuffles of all of them on disk.
-    """
-    stored = materialize(rows, compression=compression)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+
+def bounded_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose operators leave the session's batch size as it was, if they also run in it."""
+    return temporary_settings(spark, {_BATCH_SETTING: str(BATCH_BYTES)})
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
