@@ -5,10 +5,12 @@ the one before kept. All but the last return the columns that they were given, e
 whatever their names. Long texts are used whole, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.llm.batches import store
+from lossrun.llm.batches import bounded_batches
 from lossrun.llm.language_id import fit_languages, identify_language
 from lossrun.llm.line_quality import label_lines
 from lossrun.llm.near_duplicates import drop_near_duplicates
@@ -16,6 +18,7 @@ from lossrun.llm.packing import pack_documents
 from lossrun.llm.queries import PACKING_TOKENIZER, line_model_for, read_table
 from lossrun.llm.repeated_spans import remove_repeats
 from lossrun.llm.vocabularies import tokenizer_file
+from lossrun.sources.scratch import discard, run_stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +80,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    A stage's input and working tables are freed when it ends, so only the last result stays.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), []
+    with bounded_batches(spark):
+        for _, stage in STAGES:
+            docs = run_stage(spark, partial(stage, spark, docs, sf_dir))
+            discard(*spent)
+            spent = [docs]
     return docs
 
 
