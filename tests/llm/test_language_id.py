@@ -3,19 +3,21 @@
 import math
 import re
 from collections import Counter
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lossrun.llm import queries
-from lossrun.llm.language_id import fit_languages, identify_language
+from lossrun.llm.language_id import CALIBRATION_FOLDS, fit_languages, identify_language
 from tests.llm.samples import ODD_TEXTS, by_id, documents, keeps_clashes, prose, table, with_clashes
 
 FIELDS = "text string, lang string"
 
 
 def grams_of(text):
-    padded = "  " + re.sub("[^a-z]+", " ", text.lower()).lstrip()
+    padded = "  " + re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
     return [padded[at : at + 3] for at in range(len(padded) - 2)]
 
 
@@ -54,6 +56,33 @@ def test_cross_entropy_matches_the_definition_and_ties_go_by_name(spark, max_gra
         assert row.lang_pred == "x"
 
 
+@pytest.mark.parametrize("foreign", [0, 1], ids=["halfway decides", "the quantile decides"])
+def test_rejection_limits_match_their_definition(spark, foreign):
+    rows = [(prose(seed, 12, lang), lang) for seed in range(60) for lang in ("aa", "bb")]
+    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))
+    # Mislabelled texts, made up so that the withheld ones have outliers.
+    mislabelled = table(spark, [(prose(seed, 12, "cc"), "aa") for seed in range(60)], FIELDS)
+    outliers = sorted(map(tuple, mislabelled.where(fold == 0).collect()))[:foreign]
+    docs = table(spark, rows + outliers, FIELDS)
+    folded = docs.withColumn("fold", fold).collect()
+    counts = {"aa": Counter(), "bb": Counter()}
+    for row in folded:
+        counts[row.lang].update(grams_of(row.text) if row.fold else [])
+    cost = cache(lambda lang, gram: -math.log2(kneser_ney(counts[lang], gram)))
+
+    def bits(texts, lang):
+        means = [np.mean([cost(lang, gram) for gram in grams_of(text)]) for text in texts]
+        return np.ceil(np.array(means) * 100) / 100
+
+    fitted = fit_languages(docs, order=3, false_rejections=0.05)
+    for (lang, other), calibration in zip([("aa", "bb"), ("bb", "aa")], fitted.calibrations):
+        withheld = [row.text for row in folded if row.lang == lang and not row.fold]
+        own, rival = bits(withheld, lang), bits(withheld, other)
+        quantile, halfway = np.quantile(own, 0.95), (np.median(own) + np.median(rival)) / 2
+        assert (quantile > halfway) == (foreign > 0 and lang == "aa")
+        assert calibration == pytest.approx((np.median(own), max(quantile, halfway)))
+
+
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, models):
     texts = [prose(99, 40, lang) for lang in ("aa", "bb", "cc")]
     rows = by_id(identify_language(documents(spark, texts), models))

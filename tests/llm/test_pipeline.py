@@ -1,5 +1,8 @@
 """The stages one after another, on documents with planted faults."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -75,7 +78,11 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_most_of_the_sample_reaches_the_sequences(spark, sample_folder):
+def test_most_of_the_sample_reaches_the_sequences_and_only_they_stay(spark, sample_folder):
+    space = Path(urlparse(store(spark.range(1)).inputFiles()[0]).path).parents[1]
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    before, settings = set(space.iterdir()), spark.conf.getAll
     packed = corpus_pipeline.run(spark, sample_folder)
+    assert len(set(space.iterdir()) - before) == 1 and spark.conf.getAll == settings
     total = spark.read.parquet(f"{sample_folder}/documents.parquet").count()
     assert 0.6 * total < packed.select("doc_id").distinct().count() < 0.9 * total
