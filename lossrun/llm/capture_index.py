@@ -15,15 +15,16 @@ from itertools import chain, islice
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.batches import Columns, map_batches
-from lossrun.sources.files import commit_note
 
 MANIFEST = "index.json"
+PART_SUFFIXES = (".cdx.gz", ".idx")
 
+_DRAFT_SUFFIX = ".open"
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)/?([^#]*)"
 
 
@@ -48,10 +49,16 @@ class Folder:
             self._files, self._path = FileSystem.from_uri(uri)
         self._open = lru_cache(64)(self._files.open_input_file)
 
-    def create(self, name: str) -> pa.NativeFile:
-        """Open a new file for writing."""
-        self._files.create_dir(self._path)
-        return self._files.open_output_stream(f"{self._path}/{name}", None, buffer_size=1 << 20)
+    def draft(self, name: str) -> pa.NativeFile:
+        """Open a new file for writing, which no reader takes for ``name`` until it is published."""
+        path = f"{self._path}/{name}{_DRAFT_SUFFIX}"
+        return self._files.open_output_stream(path, None, buffer_size=1 << 20)
+
+    def publish(self, name: str, target: "Folder") -> None:
+        """Give a draft its name in ``target``, unless an earlier attempt has done so."""
+        destination = f"{target._path}/{name}"
+        if self._files.get_file_info(destination).type == FileType.NotFound:
+            self._files.move(f"{self._path}/{name}{_DRAFT_SUFFIX}", destination)
 
     def read(self, name: str) -> bytes:
         """The whole of a small file."""
@@ -63,11 +70,11 @@ class Folder:
         return gzip.decompress(self._open(f"{self._path}/{name}").read_at(length, offset))
 
 
-def write_index(captures: DataFrame, uri: str, block_lines: int) -> None:
-    """Index stored rows of (key, file, offset, length), and then commit the list of parts.
+def draft_index(captures: DataFrame, uri: str, block_lines: int) -> list[tuple[str, str]]:
+    """Index stored rows of (key, file, offset, length), and return each part's first key and name.
 
-    Every task attempt writes under a name of its own, and only finished parts are listed. The list
-    has one entry for each shuffle partition at most.
+    Every task attempt writes drafts under a name of its own, and only finished parts are listed.
+    The list has one entry for each shuffle partition at most.
     """
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -75,7 +82,7 @@ def write_index(captures: DataFrame, uri: str, block_lines: int) -> None:
         if not (block := list(islice(lines, block_lines))):
             return
         folder, name, first_key = Folder(uri), f"index-{uuid4().hex}", block[0].partition("\t")[0]
-        with folder.create(f"{name}.cdx.gz") as blocks, folder.create(f"{name}.idx") as directory:
+        with folder.draft(f"{name}.cdx.gz") as blocks, folder.draft(f"{name}.idx") as directory:
             while block:
                 packed = gzip.compress("\n".join(block).encode(), 6)
                 key = block[0].partition("\t")[0]
@@ -86,8 +93,7 @@ def write_index(captures: DataFrame, uri: str, block_lines: int) -> None:
 
     lines = captures.select(F.concat_ws("\t", "key", "file", "offset", "length").alias("line"))
     ordered = lines.repartitionByRange("line").sortWithinPartitions("line")
-    parts = map_batches(ordered, write_part, "first_key string, name string").collect()
-    commit_note(captures.sparkSession, f"{uri}/{MANIFEST}", {"parts": parts})
+    return map_batches(ordered, write_part, "first_key string, name string").collect()
 
 
 class CaptureIndex:

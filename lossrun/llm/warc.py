@@ -2,24 +2,37 @@
 
 Each record is a gzip member of its own, so it can be read by byte range. A payload is stored once,
 in a response record; other pages with that payload get a revisit record that names it.
+
+Tasks write drafts in a hidden folder. Only those of the attempts that Spark accepted are listed and
+moved into the archive, so a reader that ignores the index meets no cut or doubled record either.
 """
 
 import gzip
 from base64 import b32encode
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 from typing import Any
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm.batches import BATCH_BYTES, Columns, map_batches, store, valid_text
-from lossrun.llm.capture_index import MANIFEST, CaptureIndex, Folder, url_key, write_index
-from lossrun.sources.files import exists, qualified
-
+from lossrun.llm.capture_index import (
+    MANIFEST,
+    PART_SUFFIXES,
+    CaptureIndex,
+    Folder,
+    draft_index,
+    url_key,
+)
+from lossrun.sources import files
+from lossrun.sources.scratch import discard
+
+FILE_LIST = "files.json"
 RESPONSE, REVISIT = "response", "revisit"
 
 # The profile that the standard gives a revisit of an identical payload.
@@ -28,6 +41,7 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BREAK = b"\r\n\r\n"
+_CONCURRENT_MOVES = 64
 _PLACE_FIELDS = "file string, offset long, length long"
 _RECORD_FIELDS = "page_id long, url string, record_type string, refers_to long, payload binary"
 
@@ -61,13 +75,52 @@ def write_archive(
     Of equal payloads with ``min_revisit_bytes`` or more, the greatest id has the response. Null
     html is an empty payload, a null URL is ``about:blank``, and a null id is the least. Repeated
     rows get a record each, long pages are stored whole, other columns are ignored, and no rows give
-    an empty archive. The archive exists once its index is committed; a folder that has one is
-    refused.
+    an empty archive. A folder that has an archive is refused; if its writer stopped while moving
+    the files into place, ``finish_archive`` completes it.
     """
     spark = pages.sparkSession
-    uri = qualified(spark, folder)
-    if exists(spark, f"{uri}/{MANIFEST}"):
+    uri = files.qualified(spark, folder)
+    if files.exists(spark, f"{uri}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds an archive")
+    if files.exists(spark, f"{uri}/{FILE_LIST}"):
+        raise FileExistsError(f"{folder} holds an archive that finish_archive can complete")
+    drafts = f"_drafts-{uuid4().hex}"
+    files.make_folder(spark, f"{uri}/{drafts}")
+    try:
+        records = _plan_records(pages, min_revisit_bytes)
+        captures = store(_draft_records(records, f"{uri}/{drafts}", captured_at))
+        parts = draft_index(captures, f"{uri}/{drafts}", block_lines)
+        # One name for each task that wrote records.
+        names = sorted(row.file for row in captures.select("file").distinct().collect())
+        discard(captures)
+    except Exception:
+        files.remove_own_folder(spark, f"{uri}/{drafts}")
+        raise
+    listing = {"drafts": drafts, "records": names, "parts": parts}
+    files.commit_note(spark, f"{uri}/{FILE_LIST}", listing)
+    finish_archive(spark, folder)
+    files.remove_own_folder(spark, f"{uri}/{drafts}")
+
+
+def finish_archive(spark: SparkSession, folder: str) -> None:
+    """Move the listed drafts into the archive, and then commit its index. Safe to repeat."""
+    uri = files.qualified(spark, folder)
+    if files.exists(spark, f"{uri}/{MANIFEST}"):
+        return
+    listing = files.read_note(spark, f"{uri}/{FILE_LIST}")
+    parts = listing["parts"]
+    names = [*listing["records"], *(name + suffix for _, name in parts for suffix in PART_SUFFIXES)]
+    drafts, archive = Folder(f"{uri}/{listing['drafts']}"), Folder(uri)
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(lambda name: drafts.publish(name, archive), names))
+    files.commit_note(spark, f"{uri}/{MANIFEST}", {"parts": parts})
+
+
+def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page with its key, and either its payload or the key of the page that it revisits.
+
+    The pages of one payload are spread over salts, and each salt is told the response.
+    """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -76,16 +129,23 @@ def write_archive(
         F.unhex(F.sha1(payload)).alias("sha1"),
         # SHA-1 collisions can be made on purpose, so equal payloads must agree in this too.
         F.xxhash64(payload).alias("check"),
+        F.pmod(F.xxhash64("page_id", "url"), F.lit(_tasks(pages))).alias("salt"),
     )
+    keys, same_payload = ["sha1", "check", "salt"], Window.partitionBy("sha1", "check")
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("sha1", "check")
+        .groupBy(*keys)
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .select(
+            *keys,
+            F.max("original").over(same_payload).alias("original"),
+            F.sum("copies").over(same_payload).alias("copies"),
+        )
         .where("copies > 1")
     )
     first_id, first_url = F.col("original.page_id"), F.col("original.url")
     revisits = first_id.isNotNull() & ~first_id.eqNullSafe(F.col("page_id"))
-    records = rows.join(store(originals), ["sha1", "check"], "left").select(
+    return rows.join(store(originals), keys, "left").select(
         "page_id",
         "url",
         "sha1",
@@ -96,12 +156,16 @@ def write_archive(
         first_url.alias("original_url"),
     )
 
+
+def _draft_records(records: DataFrame, uri: str, captured_at: str) -> DataFrame:
+    """Write a draft file for each task, and return every record's key and place."""
+
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
             return
         # A retried task writes a new file, and only the attempt that finishes is indexed.
         name = f"records-{uuid4().hex}.warc.gz"
-        with Folder(uri).create(name) as file:
+        with Folder(uri).draft(name) as file:
             for batch in chain([first], batches):
                 offsets, lengths = [], []
                 for page in batch.to_pylist():
@@ -111,8 +175,7 @@ def write_archive(
                 names = pa.repeat(name, len(batch))
                 yield {"key": batch["key"], "file": names, "offset": offsets, "length": lengths}
 
-    captures = map_batches(records, write_records, f"key string, {_PLACE_FIELDS}")
-    write_index(store(captures), uri, block_lines)
+    return map_batches(records, write_records, f"key string, {_PLACE_FIELDS}")
 
 
 def fetch(requests: DataFrame, folder: str, prefix: Column) -> DataFrame:
@@ -125,7 +188,7 @@ def fetch(requests: DataFrame, folder: str, prefix: Column) -> DataFrame:
     Prefixes are sorted so that a block is read once. The ranges found are then spread over tasks in
     file order, however many one prefix has.
     """
-    uri = qualified(requests.sparkSession, folder)
+    uri = files.qualified(requests.sparkSession, folder)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index = CaptureIndex(Folder(uri))

@@ -2,16 +2,20 @@
 
 import gzip
 import hashlib
+import json
 import re
 from base64 import b32encode
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lossrun.llm import queries
+from lossrun.llm import queries, warc
+from lossrun.llm.batches import map_batches
 from lossrun.llm.capture_index import CaptureIndex, Folder, url_key
-from lossrun.llm.warc import capture_key, fetch, write_archive
+from lossrun.llm.warc import FILE_LIST, capture_key, fetch, finish_archive, write_archive
+from lossrun.session import temporary_settings
 from tests.llm.samples import ODD_TEXTS, assert_matches_sql, by_id, table, with_clashes
 
 FIELDS = "page_id long, url string, html string"
@@ -106,3 +110,76 @@ def test_the_job_matches_its_sql_and_digests(spark, sample_folder):
     pages = by_id(queries.read_table(spark, sample_folder, "pages"))
     digests = [b32encode(hashlib.sha1(page.html.encode()).digest()).decode() for page in pages]
     assert [row.payload_digest for row in by_id(result)] == digests
+
+
+def numbered_pages(spark):
+    return table(spark, [(n, f"http://example.com/{n}", f"<p>{n}</p>") for n in range(40)], FIELDS)
+
+
+def ids_in_files(folder):
+    """The page ids that a reader meets who takes every WARC file below ``folder``."""
+    data = b"".join(gzip.decompress(file.read_bytes()) for file in folder.rglob("*.warc.gz"))
+    return sorted(map(int, re.findall(rb"Page-ID: (\d+)", data)))
+
+
+def test_the_files_of_lost_attempts_stay_out_of_the_archive(spark, tmp_path, monkeypatch):
+    def after_a_lost_attempt(rows, kernel, fields):
+        def twice(batches):
+            held = list(batches)
+            next(kernel(iter(held)), None)
+            return kernel(iter(held))
+
+        return map_batches(rows, twice, fields)
+
+    for module in ("warc", "capture_index"):
+        monkeypatch.setattr(f"lossrun.llm.{module}.map_batches", after_a_lost_attempt)
+    write_archive(numbered_pages(spark), str(tmp_path))
+    listing = json.loads((tmp_path / FILE_LIST).read_text())
+    assert ids_in_files(tmp_path) == list(range(40))
+    assert sorted(file.name for file in tmp_path.rglob("records-*")) == listing["records"]
+    assert len(list(tmp_path.rglob("index-*"))) == 2 * len(listing["parts"])
+
+
+def test_a_failed_task_leaves_no_file_and_the_folder_can_be_used(spark, tmp_path, monkeypatch):
+    def failing_late(rows, kernel, fields):
+        def fail(batches):
+            yield from kernel(batches)
+            raise InterruptedError("stopped after writing")
+
+        return map_batches(rows.coalesce(1), fail, fields)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(warc, "map_batches", failing_late)
+        write_archive(numbered_pages(spark), str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+    write_archive(numbered_pages(spark), str(tmp_path))
+    assert ids_in_files(tmp_path) == list(range(40))
+
+
+def test_a_stop_between_two_moves_can_be_finished(spark, tmp_path, monkeypatch):
+    def publish_records_only(drafts, name, target, publish=Folder.publish):
+        if name.startswith("index-"):
+            raise InterruptedError
+        publish(drafts, name, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", publish_records_only)
+        write_archive(numbered_pages(spark), str(tmp_path))
+    with pytest.raises(FileExistsError, match="finish_archive"):
+        write_archive(numbered_pages(spark), str(tmp_path))
+    for _ in range(2):
+        finish_archive(spark, str(tmp_path))
+    rows = by_id(fetch(spark.range(1), str(tmp_path), F.lit("")))
+    assert [row.page_id for row in rows] == ids_in_files(tmp_path) == list(range(40))
+
+
+def test_the_pages_of_one_payload_are_written_by_many_tasks(spark, tmp_path):
+    pages = table(spark, [(n, "http://example.com/", "Not found") for n in range(900)], FIELDS)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    plain["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    with temporary_settings(spark, plain):
+        write_archive(pages, str(tmp_path))
+    sizes = Counter(file for file, _, _ in CaptureIndex(Folder(f"file:{tmp_path}")).find(""))
+    assert sum(sizes.values()) == 900 and max(sizes.values()) < 450
+    rows = by_id(fetch(pages, str(tmp_path), F.lit("")))
+    assert [row.refers_to for row in rows] == [899] * 899 + [None]
