@@ -9,7 +9,7 @@ from lossrun import streaming
 from tests import awkward_tables
 from tests.builders import arrow_table, by_key, message, write_tables
 from tests.comparison import assert_meets_specification, written_frames
-from tests.physical_plans import plan_of
+from tests.physical_plans import plan_of, session_with
 
 
 def growing_table(folder, name: str):
@@ -142,3 +142,19 @@ def test_a_resent_batch_adds_nothing_and_needs_no_python(spark, tmp_path, monkey
     assert sum(stored_rows(second).values()) == 0
     plan = started[0]._jsq.explainInternal(False)
     assert "partial_count" in plan and "Python" not in plan
+
+
+def assert_state_follows_the_cores(spark, folder, job: str) -> None:
+    enough = max(2 * spark.sparkContext.defaultParallelism, 16)
+    setting = "spark.sql.shuffle.partitions"
+    session = session_with(spark.newSession(), {setting: str(3 * enough)})
+    add_file = growing_table(folder / "tables", "claim_feed")
+    add_file([message(n, f"F{n % 7}", fraud_risk_score=90) for n in range(20)])
+    result = getattr(streaming, job)(session, str(folder / "tables"), str(folder / "out"))
+    assert_meets_specification(result, job, folder / "tables")
+    assert len(list((folder / "out" / "checkpoint" / "state").glob("0/[0-9]*"))) == enough
+    assert session.conf.get(setting) == str(3 * enough)
+
+
+def test_the_intake_s_state_is_partitioned_by_the_cores(spark, tmp_path):
+    assert_state_follows_the_cores(spark, tmp_path, "stream_daily_intake")
