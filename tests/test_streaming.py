@@ -158,3 +158,7 @@ def assert_state_follows_the_cores(spark, folder, job: str) -> None:
 
 def test_the_intake_s_state_is_partitioned_by_the_cores(spark, tmp_path):
     assert_state_follows_the_cores(spark, tmp_path, "stream_daily_intake")
+
+
+def test_the_alerts_state_is_partitioned_by_the_cores(spark, tmp_path):
+    assert_state_follows_the_cores(spark, tmp_path, "stream_referral_alerts")
