@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.functions import ColumnOrName, column
+from lossrun.functions.logic import compiled_apart
+from lossrun.functions.text import PADDING, is_digit
 from lossrun.schemas import FACT_CLAIMS
 
 NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
@@ -21,7 +23,6 @@ _SHAPES = (
     (T.DateType, r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"),
     (T.BooleanType, f"({BOOLEAN})"),
 )
-_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def read_cell(cell: ColumnOrName, data_type: T.DataType) -> Column:
@@ -34,7 +35,7 @@ def read_cell(cell: ColumnOrName, data_type: T.DataType) -> Column:
         return column(cell)
     for kind, shape in _SHAPES:
         if isinstance(data_type, kind):
-            content = F.regexp_extract(cell, rf"\A{_PADDING}{shape}{_PADDING}\z", 1)
+            content = F.regexp_extract(cell, rf"\A{PADDING}{shape}{PADDING}\z", 1)
             return F.nullif(content, F.lit("")).try_cast(data_type.simpleString())
     raise TypeError(f"Cells can't be read as {data_type.simpleString()}")
 
@@ -42,9 +43,22 @@ def read_cell(cell: ColumnOrName, data_type: T.DataType) -> Column:
 def read_cells(schema: T.StructType) -> dict[str, Column]:
     """The reading of each column of ``schema`` that is not text, by name."""
     fields = [field for field in schema if not isinstance(field.dataType, T.StringType)]
-    return {field.name: read_cell(field.name, field.dataType) for field in fields}
+    return {field.name: _read_one_of_many(field) for field in fields}
 
 
 def typed(name: str) -> Column:
     """The extract cell ``name``, read with the type that the claims fact gives that column."""
     return read_cell(name, FACT_CLAIMS[name].dataType)
+
+
+def _read_one_of_many(field: T.StructField) -> Column:
+    """``read_cell`` for wide rows. Most cells have nothing to cut off, and are cast as they are."""
+    cell, data_type = F.col(field.name), field.dataType
+    careful = read_cell(cell, data_type)
+    if isinstance(data_type, T.IntegralType):
+        is_bare = is_digit(cell) | cell.rlike(r"\A[0-9]++\z")
+    else:
+        shape = next(shape for kind, shape in _SHAPES if isinstance(data_type, kind))
+        is_bare = cell.rlike(rf"\A{shape}\z")
+    quick = cell.try_cast(data_type.simpleString())
+    return compiled_apart(F.when(is_bare, quick).otherwise(careful))

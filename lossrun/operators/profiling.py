@@ -13,7 +13,7 @@ from lossrun.config import ALL, AS_OF
 from lossrun.functions.arithmetic import or_zero, rounded_ratio, sum_where
 from lossrun.functions.cells import BOOLEAN, NUMBER, typed
 from lossrun.functions.logic import first_match, look_up, rows_of
-from lossrun.functions.text import blank_to_null, or_empty, strip
+from lossrun.functions.text import blank_to_null, has_shape, is_digit, strip
 from lossrun.glossary import describe_column
 from lossrun.operators.corrections import DUPLICATE_ROW
 from lossrun.operators.frames import named, text_columns, union_all
@@ -47,6 +47,8 @@ _OVERRIDDEN_NAMES = {
     "double": "fraud_risk_score|settlement_days|latitude|longitude",
 }
 
+_CELL_KINDS = ("blank", "integer", "fraction", "boolean", "text")
+
 
 def overrides_for(columns: Iterable[str]) -> dict[str, str]:
     """The types that the model insists on among these columns."""
@@ -60,24 +62,29 @@ MODEL_OVERRIDES = overrides_for(FACT_CLAIMS.names)
 def infer_types(extract: DataFrame, overrides: Mapping[str, str] = MODEL_OVERRIDES) -> DataFrame:
     """For each text column, its cells by kind, the type that they suggest and the type to load."""
     cell = F.col("cell")
-    is_integer = ~cell.contains(".") & cell.try_cast("bigint").isNotNull()
+    is_integer = ~cell.contains(".") & strip(cell).try_cast("bigint").isNotNull()
+    code = _CELL_KINDS.index
+    # The commonest kinds come first. Any 18 digits fit a long, so those need no trial cast.
     kind = first_match(
         [
-            (cell == "", "blank"),
-            (cell.rlike(rf"\A{NUMBER}\z"), F.when(is_integer, "integer").otherwise("fraction")),
-            (cell.rlike(rf"\A{BOOLEAN}\z"), "boolean"),
+            (is_digit(cell) | has_shape(cell, "[+-]?[0-9]{1,18}+"), code("integer")),
+            (~has_shape(cell, f"{NUMBER}|{BOOLEAN}|"), code("text")),
+            (has_shape(cell, NUMBER) & is_integer, code("integer")),
+            (has_shape(cell, NUMBER), code("fraction")),
+            (has_shape(cell, BOOLEAN), code("boolean")),
         ],
-        "text",
+        code("blank"),
     )
+    columns = text_columns(extract)
     kinds = (
-        extract.unpivot([], text_columns(extract), "column_name", "cell")
-        .withColumn("cell", strip(or_empty("cell")))
-        .groupBy("column_name", kind.alias("kind"))
+        extract.select(F.posexplode(F.array(*columns)).alias("place", "cell"))
+        .groupBy("place", kind.alias("kind"))
         .count()
+        .select(F.get(F.lit(columns), "place").alias("column_name"), "kind", "count")
     )
 
     def cells(*among: str) -> Column:
-        return or_zero(sum_where(F.col("kind").isin(*among), "count"))
+        return or_zero(sum_where(F.col("kind").isin(*map(code, among)), "count"))
 
     filled = cells("integer", "fraction", "boolean", "text")
     inferred = first_match(
@@ -97,7 +104,7 @@ def infer_types(extract: DataFrame, overrides: Mapping[str, str] = MODEL_OVERRID
         "inferred_type": inferred,
         "model_type": F.coalesce(look_up(F.col("column_name"), overrides, "string"), inferred),
     }
-    names = [[name] for name in text_columns(extract)]
+    names = [[name] for name in columns]
     every_column = constant_table(extract.sparkSession, names, schema_of(column_name=TEXT))
     return union_all([kinds, every_column]).groupBy("column_name").agg(*named(figures))
 
@@ -121,8 +128,7 @@ def control_totals(table: DataFrame) -> DataFrame:
     All come from one count of each column's distinct values, so the table is scanned once.
     """
     types = model_types(table)
-    cells = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in types]
-    values = table.unpivot([], cells, "column_name", "cell").groupBy("column_name", "cell").count()
+    values = _value_counts(table)
     columns = constant_table(table.sparkSession, zip(types), schema_of(column_name=TEXT))
     kind, uses = F.col("model_type"), F.col("count")
 
@@ -145,6 +151,36 @@ def control_totals(table: DataFrame) -> DataFrame:
     return listed.groupBy("column_name", "model_type").agg(*named(figures))
 
 
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The ``count`` of each ``column_name`` and ``cell``, which is text and null if empty.
+
+    Integers and dates are counted as numbers, so only their distinct values are turned into text.
+    """
+    integers = [field.name for field in table.schema if isinstance(field.dataType, T.IntegralType)]
+    dates = [field.name for field in table.schema if field.dataType == DATE]
+    others = [name for name in table.columns if name not in (*integers, *dates)]
+    numbers = [*[F.lit(0)] * len(others), *map(F.col, integers), *map(F.unix_date, dates)]
+    texts = [*[F.col(name).cast("string") for name in others], F.lit("")]
+    lists = table.select(
+        F.array(*[number.cast("long") for number in numbers]).alias("numbers"),
+        F.array(*texts).alias("texts"),
+    )
+    # An inner explode would add a test for an empty array, which computes every cell again.
+    keys = lists.select("texts", F.posexplode_outer("numbers").alias("place", "number")).select(
+        "place", "number", F.get("texts", F.least("place", F.lit(len(others)))).alias("text")
+    )
+    name = F.get(F.lit([*others, *integers, *dates]), "place")
+    cell = first_match(
+        [
+            (name.isin(integers), F.col("number").cast("string")),
+            (name.isin(dates), F.date_from_unix_date("number").cast("string")),
+        ],
+        F.nullif("text", F.lit("")),
+    )
+    counted = keys.groupBy(keys.columns).count()
+    return counted.select(name.alias("column_name"), cell.alias("cell"), "count")
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A data dictionary: each column's type, nulls, first example and documentation.
 

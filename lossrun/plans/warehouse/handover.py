@@ -11,6 +11,7 @@ from lossrun.operators.profiling import control_totals, model_types, overrides_f
 from lossrun.operators.star import Star
 from lossrun.plans.extract.delivery import read_inferred_csv
 from lossrun.session import run_together
+from lossrun.sources.csv import rows_for_one_task
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 
@@ -20,7 +21,8 @@ def export_tables(tables: Mapping[str, DataFrame], outputs: Outputs) -> None:
 
     def export(name: str) -> None:
         doubles = [column for column, kind in tables[name].dtypes if kind == "double"]
-        outputs.write_csv(name, tables[name].withColumns({each: _plain(each) for each in doubles}))
+        rows = tables[name].withColumns({each: _plain(each) for each in doubles})
+        outputs.write_csv(name, rows, rows_for_one_task(rows))
 
     run_together(outputs.spark, *[partial(export, name) for name in tables])
 

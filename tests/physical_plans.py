@@ -1,5 +1,6 @@
 """Looking into the physical plans of results, and at what their scans read."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -15,6 +16,9 @@ STATIC_SHUFFLE_JOINS = {
     "spark.sql.adaptive.enabled": "false",
 }
 
+# The JVM only ever interprets a larger method.
+LARGEST_COMPILED_METHOD = 8_000
+
 
 def session_with(session, settings):
     """Apply settings to a session that no other test uses."""
@@ -27,6 +31,12 @@ def plan_of(result: DataFrame) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def largest_method(result: DataFrame) -> int:
+    """The bytes of the largest method that is generated for a static plan."""
+    code = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 def fact_scans(result: DataFrame) -> list[str]:
     return [part for part in plan_of(result).split("\n\n") if "fact_claims.parquet" in part]
 
