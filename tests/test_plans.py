@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossrun import plans
 from lossrun.measures import MEASURES, Context, rollup_levels, summarize
+from lossrun.operators import distinct
 from lossrun.operators.corrections import audit_corrections, corrections_without_target
 from lossrun.operators.defects import cell_rules, verify_manifest
 from lossrun.operators.duplicates import with_copies
@@ -14,6 +15,7 @@ from lossrun.operators.star import Star
 from lossrun.plans.warehouse.publishing import QUEUE_VIEW, register_views
 from lossrun.plans.warehouse.sql_access import sql_session
 from lossrun.session import temporary_settings
+from lossrun.sources.scratch import materialize
 from tests.builders import VOCABULARIES, correction, frame, raw_row
 from tests.comparison import assert_meets_specification, written_frames
 from tests.physical_plans import executed_frames, fact_scans, plan_of
@@ -188,3 +190,19 @@ def test_refreshing_all_pages_reads_the_fact_s_columns_six_times(spark, publishe
         plans.report_refresh_all_pages(spark, published_folder, str(tmp_path))
     scans = [scan for written in frames for scan in fact_scans(written)]
     assert len([scan for scan in scans if "ReadSchema: struct<>" not in scan]) == 6
+
+
+def test_the_tasks_that_count_policies_grow_with_the_fact(spark, awkward_star, monkeypatch):
+    monkeypatch.setattr(distinct, "COPIES_PER_LANE", 1_000)
+    levels = [["role_name", "region"], ["role_name", "product"]]
+
+    def tasks(claims: int) -> int:
+        rows = spark.range(claims).selectExpr(
+            "sha2(string(id), 256) AS policy_id", "id % 3 AS region_key", "id % 2 AS product_key"
+        )
+        star = awkward_star.with_claims(materialize(awkward_star.claims.unionByName(rows, True)))
+        plan = plan_of(summarize(star, ["Claims per Policy"], levels))
+        return int(re.search(r"_lane#\d+.*, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    few = tasks(5_000)
+    assert few >= 20 and tasks(50_000) > 5 * few
