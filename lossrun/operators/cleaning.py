@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.config import AS_OF
-from lossrun.functions.logic import any_of, first_match, names_where
+from lossrun.functions.logic import any_of, compiled_apart, first_match, names_where
 from lossrun.functions.text import is_blank
 from lossrun.operators.corrections import named_columns, patch_cells
 from lossrun.operators.duplicates import with_later_copy_flag
@@ -34,11 +34,12 @@ def screen_extract(
     """
     delivered = extract.withColumn("delivered_batch", delivered_batch())
     patched = patch_cells(delivered, corrections, named_columns(extract, corrections))
-    gate = {
+    failures = {
         **admission_failures(as_of),
         **{f"blank_{name}": is_blank(name) for name in ("region", "channel", "claim_status")},
-        "unknown_claim_type": ~claim_types.has_label("claim_type"),
     }
+    gate = {name: compiled_apart(F.when(failed, True)) for name, failed in failures.items()}
+    gate["unknown_claim_type"] = ~claim_types.has_label("claim_type")
     disposition = first_match(
         [
             (F.col("is_removed"), LISTED_DUPLICATE),
@@ -54,12 +55,11 @@ def screen_extract(
     )
     held_cells = F.when(F.col("disposition") == HELD_BACK, F.array(*EXTRACT_CELLS))
     fact_cells = [name for name in EXTRACT_CELLS if name in CLEAN_FACT.names]
+    # A projection that uses every input twice is compiled apart from the joins before it.
+    kept = ("raw_row_id", "delivered_batch", "disposition", "failed_rules")
     rows = assessed.select(
-        "raw_row_id",
-        "delivered_batch",
-        "disposition",
-        "failed_rules",
-        held_cells.alias("held_cells"),
+        *[F.least(name, name).alias(name) for name in kept],
+        compiled_apart(held_cells).alias("held_cells"),
         F.col("claim_status").alias("lifecycle_stage"),
         *fact_cells,
     )

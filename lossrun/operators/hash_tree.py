@@ -16,6 +16,7 @@ from lossrun.sources.sizing import broadcast_if_small
 
 ROWS_PER_LEAF = 64
 BITS_PER_LEVEL = 8
+_BITS_BELOW_LEAVES = 8
 
 NODE_COLUMNS = "node long, row_count long, digest decimal(38,0), bits int"
 
@@ -52,9 +53,8 @@ def node_of(key: str, bits: int) -> Column:
 def build_tree(rows: DataFrame, key: str) -> HashTree:
     """The tree of a stored table, from one scan. Its nodes should be stored by ``bits``."""
     leaf_bits = max((rows.count() // ROWS_PER_LEAF).bit_length(), 1)
-    content = F.xxhash64(F.lit(str(sorted(rows.dtypes))), row_hash(rows)).cast("decimal(28,0)")
     leaves = rows.groupBy(node_of(key, leaf_bits).alias("leaf")).agg(
-        F.count("*").alias("row_count"), F.sum(content).alias("digest")
+        F.count("*").alias("row_count"), F.sum(_content(rows)).alias("digest")
     )
     ancestor = F.call_function("shiftright", F.col("leaf"), leaf_bits - F.col("bits"))
     nodes = (
@@ -76,14 +76,36 @@ def differing_leaves(one: HashTree, other: HashTree) -> KeyRanges | None:
         both = one.level(bits).union(negated)
         if differing:
             both = _among(both, F.shiftright("node", bits - differing.bits), differing.nodes)
-        differs = (F.sum("row_count") != 0) | (F.sum("digest") != 0)
-        nodes = both.groupBy("node").agg(differs.alias("differs")).where("differs").select("node")
+        nodes = _unbalanced(both)
         if not differing and nodes.isEmpty():
             return None
         differing = KeyRanges(materialize(nodes), bits)
     return differing
 
 
+def differing_keys(one: DataFrame, other: DataFrame, key: str, leaf_bits: int) -> KeyRanges:
+    """The ranges in which these rows differ, on a level so fine that keys seldom share one.
+
+    Changes to a few rows in a hundred reach most leaves. Only hashes move to narrow those down.
+    """
+    bits = leaf_bits + _BITS_BELOW_LEAVES
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        figures = node_of(key, bits), F.lit(sign), _content(rows) if sign > 0 else -_content(rows)
+        return rows.select(*figures).toDF("node", "row_count", "digest")
+
+    return KeyRanges(materialize(_unbalanced(signed(one, 1).union(signed(other, -1)))), bits)
+
+
+def _content(rows: DataFrame) -> Column:
+    return F.xxhash64(F.lit(str(sorted(rows.dtypes))), row_hash(rows)).cast("decimal(28,0)")
+
+
+def _unbalanced(signed: DataFrame) -> DataFrame:
+    differs = (F.sum("row_count") != 0) | (F.sum("digest") != 0)
+    return signed.groupBy("node").agg(differs.alias("differs")).where("differs").select("node")
+
+
 def _levels(leaf_bits: int) -> list[int]:
     return [*range(0, leaf_bits, BITS_PER_LEVEL), leaf_bits]
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.functions.cells import read_cells, typed
-from lossrun.functions.logic import all_of, fails, flag, holds
+from lossrun.functions.logic import all_of, compiled_apart, fails, flag, holds
 from lossrun.functions.text import blank_to_null, caption, is_blank, normalize, or_empty, strip
 from lossrun.operators.duplicates import flag_duplicates, keep_first
 from lossrun.operators.frames import computed_once
 from lossrun.operators.vocabulary import Vocabulary
-from lossrun.schemas import FACT_CLAIMS, TEXT
+from lossrun.schemas import FACT_CLAIMS
 
 CATEGORY_COLUMNS = ("region", "channel", "claim_type", "claim_status")
 INTAKE_RULES = ("amount_rule", "date_rule", "region_rule")
@@ -60,11 +60,10 @@ def coerce_types(
 
 def as_fact_rows(cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Text columns, by default all, as the fact would hold them: typed, and null for blank text."""
-    not_text = {field.name for field in FACT_CLAIMS if field.dataType != TEXT}
     names = columns or cells.columns
-    return cells.withColumns(
-        {name: typed(name) if name in not_text else blank_to_null(name) for name in names}
-    )
+    values = read_cells(T.StructType([field for field in FACT_CLAIMS if field.name in names]))
+    texts = {name: compiled_apart(blank_to_null(name)) for name in names if name not in values}
+    return cells.withColumns(values | texts)
 
 
 def stage_raw(extract: DataFrame) -> DataFrame:
@@ -107,11 +106,13 @@ def with_intake_verdicts(extract: DataFrame, regions: Vocabulary) -> DataFrame:
 
 def admission_failures(as_of: date) -> dict[str, Column]:
     """What keeps an extract row out of the fact, whatever its labels say, by rule name."""
-    loss, report = typed("loss_date"), typed("report_date")
+    names = ("claim_amount", "loss_date", "report_date", "settlement_date")
+    values = read_cells(T.StructType([FACT_CLAIMS[name] for name in names]))
+    amount, loss, report, settlement = values.values()
     return {
         "blank_claim_id": is_blank("claim_id"),
-        "invalid_amount": fails(typed("claim_amount") > 0),
+        "invalid_amount": fails(amount > 0),
         "missing_date": loss.isNull() | report.isNull(),
         "report_before_loss": holds(report < loss),
-        "future_settlement": holds(typed("settlement_date") > as_of),
+        "future_settlement": holds(settlement > as_of),
     }

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.operators.differences import cell_differences
-from lossrun.operators.hash_tree import NODE_COLUMNS, HashTree, build_tree, differing_leaves
+from lossrun.operators.hash_tree import (
+    NODE_COLUMNS,
+    HashTree,
+    build_tree,
+    differing_keys,
+    differing_leaves,
+)
 from lossrun.plans.warehouse.refresh import Refresh
 from lossrun.schemas import CLEAN_FACT, QUALITY_ISSUES
 from lossrun.session import run_together
@@ -60,13 +66,17 @@ class StoredBuild:
 def compare_builds(earlier: StoredBuild, later: StoredBuild) -> DataFrame:
     """Every added and removed row and every changed cell.
 
-    Only rows under differing leaves of the trees are joined, and equal builds aren't read at all.
+    Rows under differing leaves of the trees are compared by their hashes, and only those that
+    differ are joined. Equal builds aren't read at all.
     """
     leaves = differing_leaves(earlier.tree, later.tree)
     sides = [
         leaves.restrict(build.rows, build.key) if leaves else build.rows.limit(0)
         for build in (earlier, later)
     ]
+    if leaves:
+        keys = differing_keys(*sides, earlier.key, leaves.bits)
+        sides = [keys.restrict(build.rows, build.key) for build in (earlier, later)]
     return cell_differences(*sides, earlier.key)
 
 

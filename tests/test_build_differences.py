@@ -44,6 +44,20 @@ def test_one_changed_cell_is_named_and_only_its_leaf_is_joined(original, tmp_pat
     ]
 
 
+def test_scattered_changes_join_little_more_than_their_rows(original, tmp_path, monkeypatch):
+    joined = []
+
+    def count_and_compare(earlier, later, key):
+        joined.extend([earlier.count(), later.count()])
+        return cell_differences(earlier, later, key)
+
+    monkeypatch.setattr(builds, "cell_differences", count_and_compare)
+    raised = F.col("paid_amount") + F.col("claim_id").endswith("17").cast("int")
+    later = stored(original.rows.withColumn("paid_amount", raised.cast("decimal(18,2)")), tmp_path)
+    assert compare_builds(original, later).count() == 500
+    assert max(joined) < 1_000
+
+
 def test_equal_builds_in_another_layout_are_not_read(original, tmp_path):
     reordered = original.rows.repartition(3).select("paid_amount", "claim_id")
     differences = compare_builds(original, stored(reordered, tmp_path))

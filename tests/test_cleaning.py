@@ -1,5 +1,6 @@
 """Corrections, defect rules and repairs on a few rows. The defects are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossrun.operators.cleaning import screen_extract
@@ -13,7 +14,24 @@ from lossrun.operators.labels import restore_labels, standardize_labels
 from lossrun.operators.staging import normalize_text, stage_clean
 from lossrun.operators.vocabulary import Vocabulary, load_vocabularies
 from lossrun.schemas import HANDLER, REGION
-from tests.builders import VOCABULARIES, by_key, claim, correction, frame, raw_row, star_of
+from lossrun.sources import sizing
+from lossrun.sources.tables import Tables
+from tests.builders import (
+    VOCABULARIES,
+    by_key,
+    claim,
+    correction,
+    frame,
+    raw_row,
+    star_of,
+    write_tables,
+)
+from tests.physical_plans import (
+    LARGEST_COMPILED_METHOD,
+    STATIC_SHUFFLE_JOINS,
+    largest_method,
+    session_with,
+)
 
 
 def test_the_last_patch_wins_and_applying_it_again_changes_nothing(spark):
@@ -136,3 +154,15 @@ def test_every_copy_of_a_key_or_label_is_a_violation(spark):
     report = count_violations(frame(spark, "dim_handler", rows), dimension_constraints(HANDLER))
     broken = by_key(report.where(F.col("violations") > 0), "constraint_type", "violations")
     assert broken == {"primary_key": 3, "unique": 2, "not_null": 2}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
+def test_screening_an_extract_can_be_compiled(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    columns = ["region", "channel", "claim_type", "claim_amount", "report_date", "settlement_date"]
+    entries = [correction(n, 1, name, "Whitespace") for n, name in enumerate(columns)]
+    folder = write_tables(tmp_path, claims_raw=[raw_row(1)], claim_corrections=entries)
+    tables = Tables(session_with(spark.newSession(), STATIC_SHUFFLE_JOINS), folder)
+    extract, corrections = tables["claims_raw"], tables["claim_corrections"]
+    screened = screen_extract(extract, corrections, VOCABULARIES["claim_type"])
+    assert largest_method(screened) <= LARGEST_COMPILED_METHOD
