@@ -29,6 +29,8 @@ from lossrun.plans.warehouse.refresh import Refresh
 from lossrun.session import run_together
 from lossrun.sources.outputs import FAIL, Outputs
 from lossrun.sources.releases import Release, Releases
+from lossrun.sources.scratch import materialize
+from lossrun.sources.sizing import hash_if_small
 from lossrun.sources.tables import Tables
 
 # The subfolder that holds the releases, as it does for ``release_verdict``.
@@ -101,7 +103,10 @@ def incremental_refresh(
 
 
 def _merge_claims(earlier: Release, incoming: Star, release: Release) -> None:
-    """Stored claims are joined in their buckets, so only the incoming ones move for the joins."""
+    """Stored claims are joined in their buckets, so only the incoming ones move for the joins.
+
+    Whole stored rows only meet the ids that replace one, so they needn't be sorted for that.
+    """
     stored, table = earlier.read(_FACT), earlier.tables[_FACT]
     release.write("claim_movements", claim_movements(stored, incoming.claims))
     movements = release.read("claim_movements")
@@ -115,7 +120,9 @@ def _merge_claims(earlier: Release, incoming: Star, release: Release) -> None:
     if grown.buckets >= 2 * layout.buckets:
         touched, layout = touched | set(table.partitions), grown
     in_touched = stored.where(F.col("loss_month").isin(sorted(touched)))
-    staying = in_touched.join(incoming.claims, "claim_id", "left_anti")
+    replaced = materialize(movements.where(F.isnotnull("old_month")).select("claim_id"))
+    replaced = hash_if_small(replaced, table.layout.buckets)
+    staying = in_touched.join(replaced, "claim_id", "left_anti")
     arriving = incoming.claims.withColumn("loss_month", year_month("loss_date"))
     shared = {month: version for month, version in table.partitions.items() if month not in touched}
     release.write(_FACT, union_all([staying, arriving]).select(stored.columns), layout, shared)

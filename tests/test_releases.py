@@ -14,10 +14,12 @@ from lossrun.plans.warehouse import incremental, layout, publishing
 from lossrun.plans.warehouse.publishing import publish_star
 from lossrun.plans.warehouse.refresh import Refresh
 from lossrun.plans.warehouse.sql_access import SCRIPT, sql_session
-from lossrun.sources import files
+from lossrun.sources import files, sizing
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.releases import Release, Releases
 from tests.builders import by_key, claim, correction, raw_row, star_of, write_tables
+from tests.comparison import written_frames
+from tests.physical_plans import plan_of, session_with
 from tests.test_deliveries import csv_rows, json_rows
 
 # A user's whole program: a new application that knows nothing but the script's path.
@@ -186,3 +188,17 @@ def test_a_fact_that_outgrows_its_buckets_is_laid_out_anew(spark, tmp_path, monk
     assert fact.layout.buckets == merged.tables["risk_ranking"].layout.buckets == 3
     assert fact.partitions == dict.fromkeys(["2024-01", "2025-03"], merged.version)
     assert (merged.read("fact_claims").count(), merged.read("quality_issues").count()) == (9, 8)
+
+
+@pytest.mark.parametrize(("is_small", "join"), [(True, "Broadcast"), (False, "Shuffled")])
+def test_a_load_doesn_t_sort_the_stored_claims_by_id(spark, tmp_path, monkeypatch, is_small, join):
+    monkeypatch.setattr(sizing, "is_small", lambda _: is_small)
+    session = session_with(spark.newSession(), {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = star_of(session, [claim(1, fraud_risk_score=90), claim(99, fraud_risk_score=90)])
+    earlier = publishing.publish_release(stored, Outputs(session, tmp_path))
+    with written_frames() as frames:
+        merged = incremental.merge_into(earlier, star_with(session, 2), "next")
+    (plan,) = [plan for plan in map(plan_of, frames) if "LeftAnti" in plan]
+    assert f"{join}HashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
+    scores = by_key(merged.read("fact_claims"), "claim_id", "fraud_risk_score")
+    assert scores == {"C0000": 0, "C0001": 1, "C0099": 90}
