@@ -8,7 +8,7 @@ from lossrun.operators.duplicates import keep_first
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables, constant_table
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.runner import catch_up, stream_table
 from lossrun.streaming.sightings import count_sightings, settle_sightings
 
 
@@ -61,7 +61,7 @@ def raise_alerts(feed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stream_referral_alerts(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise one review alert for each claim when its messages first meet the referral rule."""
     outputs = Outputs.for_job(spark, "stream_referral_alerts", out)

@@ -11,7 +11,7 @@ from lossrun.operators.duplicates import latest_messages
 from lossrun.sources.claim_table import ClaimTable
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
-from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.runner import catch_up, stream_table
 
 
 def upsert_claims(feed: DataFrame, outputs: Outputs) -> DataFrame:
@@ -22,7 +22,7 @@ def upsert_claims(feed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stream_claim_upsert(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a table of each claim's current state from a feed with late and resent messages.
 

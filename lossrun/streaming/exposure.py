@@ -20,7 +20,7 @@ from lossrun.sources.outputs import Outputs
 from lossrun.sources.scratch import discard, materialize
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.runner import catch_up, stream_table
 
 _EXPOSURE = schema_of(
     handler_key=LONG, open_claims=LONG, large_losses=LONG, unpaid_amount=MONEY_TOTAL
@@ -80,7 +80,7 @@ def track_open_exposure(feed: DataFrame, star: Star, outputs: Outputs) -> DataFr
 
 
 def stream_open_exposure(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each handler's open caseload and unpaid exposure current as claims change."""
     tables = Tables(spark, folder)

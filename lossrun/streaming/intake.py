@@ -8,7 +8,7 @@ from lossrun.schemas import DATE, LONG, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.runner import catch_up, stream_table
 from lossrun.streaming.sightings import count_sightings, settle_sightings
 
 LATE_SECONDS = 86_400
@@ -59,7 +59,7 @@ def track_daily_intake(feed: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def stream_daily_intake(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Track daily feed activity by event time, without resent rows, and how late it arrives."""
     outputs = Outputs.for_job(spark, "stream_daily_intake", out)

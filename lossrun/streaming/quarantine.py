@@ -10,7 +10,7 @@ from lossrun.schemas import LONG, REGION, TEXT, schema_of
 from lossrun.sources.outputs import Outputs
 from lossrun.sources.tables import Tables
 from lossrun.streaming.batch_log import BatchLog
-from lossrun.streaming.runner import FILES_PER_BATCH, catch_up, stream_table
+from lossrun.streaming.runner import catch_up, stream_table
 
 
 def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFrame:
@@ -41,7 +41,7 @@ def route_rows(rows: DataFrame, regions: Vocabulary, outputs: Outputs) -> DataFr
 
 
 def stream_quarantine(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Route arriving extract rows to accepted or quarantined output, counted by load batch."""
     tables = Tables(spark, folder)

@@ -6,6 +6,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from lossrun import streaming
+from lossrun.sources import files
+from lossrun.sources.outputs import Outputs
+from lossrun.sources.tables import Tables
+from lossrun.streaming import runner
 from tests import awkward_tables
 from tests.builders import arrow_table, by_key, message, write_tables
 from tests.comparison import assert_meets_specification, written_frames
@@ -162,3 +166,45 @@ def test_the_intake_s_state_is_partitioned_by_the_cores(spark, tmp_path):
 
 def test_the_alerts_state_is_partitioned_by_the_cores(spark, tmp_path):
     assert_state_follows_the_cores(spark, tmp_path, "stream_referral_alerts")
+
+
+def deliver_one_by_one(folder, messages: int) -> None:
+    """Make a feed with one qualifying message in each file, the highest id first."""
+    add_file = growing_table(folder, "claim_feed")
+    for number in reversed(range(messages)):
+        add_file([message(number, f"F{number % 7}", fraud_risk_score=90)])
+
+
+@pytest.mark.parametrize("job", ["stream_daily_intake", "stream_referral_alerts"])
+def test_many_small_files_make_few_batches(spark, tmp_path, job):
+    deliver_one_by_one(tmp_path / "tables", 40)
+    result = getattr(streaming, job)(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+    assert_meets_specification(result, job, tmp_path / "tables")
+    assert len(list((tmp_path / "out").glob("*/batch=*"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("files_per_batch", "files_that_fit", "expected"),
+    [(None, 11, [11, 11, 11, 7]), (None, 2, [8] * 5), (8, 11, [8] * 5)],
+)
+def test_a_batch_keeps_to_its_bytes_or_files(
+    spark, tmp_path, monkeypatch, files_per_batch, files_that_fit, expected
+):
+    deliver_one_by_one(tmp_path / "tables", 40)
+    tables, outputs = Tables(spark, tmp_path / "tables"), Outputs(spark, tmp_path / "out")
+    file_bytes = files.size(spark, tables.path("claim_feed")) // 40
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", files_that_fit * file_bytes)
+    feed = runner.stream_table(tables, "claim_feed", outputs, files_per_batch)
+    sizes = []
+    runner.catch_up(feed, outputs, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == expected
+
+
+def test_alerts_are_aggregated_apart_from_the_state_and_leave_no_copy(spark, tmp_path):
+    deliver_one_by_one(tmp_path / "tables", 3)
+    with written_frames() as frames:
+        streaming.stream_referral_alerts(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+    alerts = frames[-1]
+    assert "StateStoreRDD" not in alerts._jdf.queryExecution().toRdd().toDebugString()
+    copies = alerts.inputFiles()
+    assert copies and not any(files.exists(spark, path) for path in copies)
